@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiotrace.operators.cleaning import storable_detections
 from radiotrace.operators.deliveries import DATA_FOLDER, pending_files
-from radiotrace.schemas import DETECTION_COLUMNS, DETECTIONS, RAW_DETECTIONS, require_schema
+from radiotrace.schemas import DETECTION_COLUMNS, RAW_DETECTIONS, require_schema
 from radiotrace.session import checkpoint
 from radiotrace.sources.csv_files import stream_raw_folder
 from radiotrace.sources.files import list_files, path_in_folder, write_files
@@ -17,13 +15,15 @@ from radiotrace.sources.folders import child_names
 from radiotrace.sources.manifests import manifest_problems, offered_files
 from radiotrace.sources.problems import report_problems
 from radiotrace.sources.store import DetectionStore
-from radiotrace.sources.tables import empty_table
 from radiotrace.streaming.feeds import StoreFeed
 from radiotrace.study import Study
 
 
-def ingest(raw: DataFrame, roster: DataFrame, store: DetectionStore, study: Study) -> DataFrame:
-    """Clean raw detections and store those made during a deployment. Returns the rows added.
+def ingest(raw: DataFrame, roster: DataFrame, store: DetectionStore, study: Study) -> str:
+    """Clean raw detections and store those made during a deployment.
+
+    Returns:
+        The path of the rows added, for ``store.read_parts``.
 
     Raises:
         ValueError: If ``raw`` does not have the declared columns; nothing is written then.
@@ -49,11 +49,10 @@ def sync_files(
     """
     data = f"{folder}/{DATA_FOLDER}"
     report_problems(manifest_problems(responses), f"{folder}/unreadable_listings")
-    held = landed.select("file_path").union(list_files(landed.sparkSession, data).select("file_path"))
     pending = checkpoint(
-        pending_files(offered_files(responses), held).withColumn(
-            "file_path", path_in_folder("kind", "file_name")
-        )
+        pending_files(offered_files(responses), landed)
+        .withColumn("file_path", path_in_folder("kind", "file_name"))
+        .join(list_files(landed.sparkSession, data), "file_path", "left_anti")
     )
     fetched = downloads.selectExpr("file_name", "body AS text").where("text IS NOT NULL")
     written = write_files(fetched.join(pending.where("kind IS NOT NULL"), "file_name"), data)
@@ -81,8 +80,8 @@ def sync_then_ingest(
     """
     spark = roster.sparkSession
     sync_files(responses, landed, downloads, folder)
-    added = [empty_table(spark, DETECTIONS)]
+    added: list[str] = []
     if "raw" in child_names(spark, f"{folder}/{DATA_FOLDER}"):
         feed = StoreFeed(store, roster, f"{folder}/merged", study, on_added=added.append)
         feed.catch_up(stream_raw_folder(spark, f"{folder}/{DATA_FOLDER}/raw"))
-    return reduce(DataFrame.union, (rows.select(*DETECTION_COLUMNS) for rows in added))
+    return store.read_parts(added).select(*DETECTION_COLUMNS)

@@ -25,12 +25,12 @@ def audit(raw: DataFrame, roster: DataFrame, quarantine: str, study: Study) -> D
     return account_for_rows(raw, publish(rejected_rows(raw, roster, study), quarantine))
 
 
-def growth_by_date(store: DetectionStore, added: DataFrame) -> DataFrame:
+def growth_by_date(store: DetectionStore, added: str) -> DataFrame:
     """Per UTC date, the rows that a store held before an addition, gained by it, and holds now."""
     return (
         store.read()
         .selectExpr("utc_date", "false AS is_added")
-        .union(added.selectExpr("utc_date", "true"))
+        .union(store.read_parts([added]).selectExpr("utc_date", "true"))
         .groupBy("utc_date")
         .agg(F.expr("count_if(is_added) AS n_added"), F.expr("count_if(NOT is_added) AS n_after"))
         .selectExpr("utc_date", "n_after - n_added AS n_before", "n_added", "n_after")

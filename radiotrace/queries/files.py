@@ -26,7 +26,8 @@ def read_health_files(spark: SparkSession, data_dir: str, folder: str | None = N
 
 def read_roster_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployments in all the archived roster sheets, as one typed table."""
-    return csv_files.parse_roster_files(read_table(spark, data_dir, "field_files"))
+    sheets = read_table(spark, data_dir, "field_files")
+    return csv_files.parse_roster_files(sheets).drop("record_no")
 
 
 def read_node_kml(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

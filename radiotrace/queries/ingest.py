@@ -7,22 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from radiotrace.operators import cleaning
 from radiotrace.plans import upkeep
 from radiotrace.plans.ingest import ingest, sync_files, sync_then_ingest
+from radiotrace.queries.inputs import open_store
 from radiotrace.schemas import DETECTION_COLUMNS
 from radiotrace.session import work_folder
 from radiotrace.sources.exchange import export_detections, import_detections
-from radiotrace.sources.store import DetectionStore
 from radiotrace.sources.tables import read_table, read_table_as_stored, read_tables
 from radiotrace.study import Study
 
 _DELIVERIES = ("file_manifests", "landed_files", "station_downloads")
 
 
-def open_store(spark: SparkSession, data_dir: str, folder: str) -> DetectionStore:
-    """The store at ``FOLDER/store``. On first use it starts from the ``detection_store`` table."""
-    history = read_table(spark, data_dir, "detection_store")
-    return DetectionStore(spark, f"{folder}/store", history)
-
-
 def sync_station_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Land the files that are offered but not held, and say what became of each."""
     return sync_files(*read_tables(spark, data_dir, *_DELIVERIES), folder or work_folder(spark))

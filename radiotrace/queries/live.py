@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from radiotrace.queries.ingest import open_store
+from radiotrace.queries.inputs import open_store
 from radiotrace.session import work_folder
 from radiotrace.sources.tables import read_table, read_tables, stream_table
 from radiotrace.streaming.activity import LiveDailyActivity, StationaryAlerts

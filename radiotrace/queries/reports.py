@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from radiotrace.functions.signal import ACTIVITY_COLUMNS
 from radiotrace.plans import reports
-from radiotrace.queries.ingest import open_store
+from radiotrace.queries.inputs import open_store
 from radiotrace.session import work_folder
 from radiotrace.sources.tables import read_tables
 from radiotrace.study import Study

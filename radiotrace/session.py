@@ -17,13 +17,15 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # These only affect speed. Results are the same in any session, whatever its time zone.
 RECOMMENDED_SETTINGS = {
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
+}
+_STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -32,11 +34,18 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings; under spark-submit give no master."""
-    builder = SparkSession.builder.appName("radiotrace")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    """Get a session with the recommended settings, except where the cluster has chosen others.
+
+    Under spark-submit give no master. ``settings`` override everything.
+    """
+    settings = {**_STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("radiotrace").config(map=settings)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if not chosen.contains(name) and name not in settings:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

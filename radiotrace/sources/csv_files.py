@@ -20,7 +20,8 @@ from radiotrace.functions.text import (
     parse_number,
     without_byte_order_mark,
 )
-from radiotrace.sources.files import source_file_name
+from radiotrace.scaling.sequences import numbered
+from radiotrace.sources.files import read_documents, source_file_name
 from radiotrace.sources.tables import stream_options
 
 Layout = Sequence[tuple[str, str, str]]
@@ -67,7 +68,8 @@ def parse_raw_files(documents: DataFrame) -> DataFrame:
 
 def parse_health_files(documents: DataFrame) -> DataFrame:
     """The GPS reports in the node-health files among the documents, whatever their layout."""
-    return _by_header(_records(_of_kind(documents, "node_health"), multiline=False), HEALTH_LAYOUT)
+    files = _records(_of_kind(documents, "node_health"), multiline=False)
+    return _by_header(files, HEALTH_LAYOUT).drop("record_no")
 
 
 def health_file_problems(documents: DataFrame) -> DataFrame:
@@ -81,11 +83,18 @@ def health_file_problems(documents: DataFrame) -> DataFrame:
 
 
 def parse_roster_files(documents: DataFrame) -> DataFrame:
-    """The deployments in the ``.csv`` documents. A column that a sheet lacks is null."""
+    """The entries of the ``.csv`` documents, with their ``record_no``. A missing column is null."""
     sheets = documents.where("endswith(file_name, '.csv')")
     return _by_header(_records(sheets, multiline=True), ROSTER_LAYOUT)
 
 
+def read_roster_sheets(spark: SparkSession, path: str) -> DataFrame:
+    """A roster from a CSV sheet or a folder of them. Later files and lines are later entries."""
+    entries = parse_roster_files(read_documents(spark, path))
+    roster = numbered(entries, ["file_name", "record_no"], "roster_row")
+    return roster.withColumn("station_id", F.expr("bigint(NULL)")).drop("file_name", "record_no")
+
+
 def read_raw_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The detections in the raw files of a folder that match a glob. Large files are split."""
     reader = spark.read.schema(_RAW_CELLS).options(**_RAW_OPTIONS, pathGlobFilter=pattern)
@@ -115,7 +124,7 @@ def _header() -> Column:
 
 
 def _rows(files: DataFrame, *kept: str) -> DataFrame:
-    after_header = "explode(slice(records, 2, size(records))) AS record"
+    after_header = "posexplode(slice(records, 2, size(records))) AS (record_no, record)"
     return files.selectExpr("file_name", *kept, after_header).withColumn(
         "cells", csv_cells(F.col("record"))
     )
@@ -125,7 +134,7 @@ def _by_header(files: DataFrame, layout: Layout) -> DataFrame:
     places = ", ".join(f"int(array_position(header, '{header}')) - 1" for header, _, _ in layout)
     located = files.withColumn("header", _header()).withColumn("places", F.expr(f"array({places})"))
     cells = [f"get(cells, places[{i}]) AS {column}" for i, (_, column, _) in enumerate(layout)]
-    return _typed(_rows(located, "places").selectExpr("file_name", *cells), layout)
+    return _typed(_rows(located, "places").selectExpr("file_name", "record_no", *cells), layout)
 
 
 def _typed(cells: DataFrame, layout: Layout) -> DataFrame:
@@ -134,4 +143,4 @@ def _typed(cells: DataFrame, layout: Layout) -> DataFrame:
             return cell_text(column)
         return _PARSERS[kind](F.trim(column)) if kind in _PARSERS else F.trim(column).try_cast(kind)
 
-    return cells.select("file_name", *(value(name, kind).alias(name) for _, name, kind in layout))
+    return cells.withColumns({column: value(column, kind) for _, column, kind in layout})

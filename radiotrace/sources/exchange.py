@@ -13,7 +13,6 @@ _FORMAT = {
     "escape": '"',
     "lineSep": "\n",
     "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -26,7 +25,7 @@ def export_detections(detections: DataFrame, folder: str) -> str:
     )
     with Versions(detections.sparkSession, folder).write() as path:
         writer = ordered.write.options(**_FORMAT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-        writer.csv(path, nullValue="NA")
+        writer.csv(path, nullValue="NA", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     return path
 
 

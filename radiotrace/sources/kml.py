@@ -22,7 +22,7 @@ _OPENING = (
 )
 _CLOSING = "\n</Folder></Document>\n</kml>\n"
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-_NOT_XML = r"[^\t\n\r\x20-퟿-�\x{10000}-\x{10FFFF}]"
+_NOT_XML = r"[^\t\n\r\x20-\ud7ff\ue000-\ufffd\x{10000}-\x{10FFFF}]"
 
 # Spark's XML reader checks neither the root's name nor what follows the root.
 _ENDS_WITH_ROOT = r"(?s)\A(?>.*?</kml\s*>)(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z"
@@ -37,7 +37,7 @@ def write_kml(nodes: DataFrame, folder: str, per_file: int = PLACEMARKS_PER_FILE
     Returns:
         The files written.
     """
-    label = F.regexp_replace("node_id", _NOT_XML, "�")
+    label = F.regexp_replace("node_id", _NOT_XML, "\ufffd")
     for character, escape in _ESCAPES.items():
         label = F.replace(label, F.lit(character), F.lit(escape))
     placemarks = (

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiotrace.functions.clock import utc_date
-from radiotrace.scaling.joins import rows_not_in
+from radiotrace.scaling.joins import fits_broadcast
 from radiotrace.schemas import DETECTION_COLUMNS, DETECTIONS
-from radiotrace.session import checkpoint
+from radiotrace.session import checkpoint, side_by_side
 from radiotrace.sources.tables import empty_table
 from radiotrace.sources.versions import Versions
 
@@ -31,21 +34,35 @@ class DetectionStore:
     def read(self) -> DataFrame:
         """All stored rows. Filters on their ``utc_date`` skip whole folders."""
         paths = [version.path for version in self.versions.current()]
-        return self._read(paths) if paths or self.history is None else _dated(self.history)
+        return self.read_parts(paths) if paths or self.history is None else _dated(self.history)
+
+    def read_parts(self, paths: Sequence[str]) -> DataFrame:
+        """The rows of some additions, given the paths that ``add`` returned."""
+        if not paths:
+            return empty_table(self.spark, _SCHEMA)
+        reader = self.spark.read.schema(_SCHEMA).option("basePath", self.versions.folder)
+        return reader.parquet(*paths).select(*DETECTION_COLUMNS, "utc_date")
 
-    def add(self, detections: DataFrame) -> DataFrame:
-        """Store the distinct rows that are not held yet, and return those.
+    def add(self, detections: DataFrame) -> str:
+        """Store the distinct rows that are not held yet, and return the path that they are in.
 
-        Only the dates that the rows fall on are read, and nothing is rewritten, so the cost follows
-        the new data and not the history.
+        Nothing is rewritten, and only stored rows that could equal a new one are compared. So the
+        cost follows the new data and not the history.
         """
-        offered = checkpoint(detections.select(*DETECTION_COLUMNS).distinct())
-        [(days,)] = offered.agg(F.collect_set(F.unix_date(utc_date("ping_time")))).collect()
-        same_days = f"unix_date(utc_date) IN ({', '.join(map(str, days)) or 'NULL'})"
-        lacking = rows_not_in(offered, self.read().where(same_days))
+        stored = self.read()
+        steps = [partial(_possible_copies, stored, detections)]
         if self.history is not None and not self.versions.current():
-            self.replace(self.history)
-        return self._read([self._write(lacking, whole=False)])
+            steps.append(partial(self.replace, self.history))
+        rivals, *_ = side_by_side(self.spark, steps)
+        # One aggregate both removes repeats and subtracts the stored rows, with nulls equal.
+        lacking = (
+            rivals.selectExpr(*DETECTION_COLUMNS, "true AS held")
+            .union(detections.selectExpr(*DETECTION_COLUMNS, "false"))
+            .groupBy(*DETECTION_COLUMNS)
+            .agg(F.expr("bool_or(held) AS held"))
+            .where("NOT held")
+        )
+        return self._write(lacking, whole=False)
 
     def replace(self, detections: DataFrame) -> None:
         """Make the given distinct rows the whole content. They may derive from ``read()``."""
@@ -62,11 +79,15 @@ class DetectionStore:
             by_date.write.partitionBy("utc_date").parquet(path)
         return path
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return empty_table(self.spark, _SCHEMA)
-        reader = self.spark.read.schema(_SCHEMA).option("basePath", self.versions.folder)
-        return reader.parquet(*paths).select(*DETECTION_COLUMNS, "utc_date")
+
+def _possible_copies(stored: DataFrame, detections: DataFrame) -> DataFrame:
+    """The stored rows on the dates of the detections and, if these are few, of their tags."""
+    touched = checkpoint(_dated(detections).select("utc_date", "tag_id").distinct())
+    [(days,)] = touched.selectExpr("collect_set(unix_date(utc_date))").collect()
+    on_days = stored.where(f"unix_date(utc_date) IN ({', '.join(map(str, days)) or 'NULL'})")
+    if fits_broadcast(touched):
+        return on_days.join(F.broadcast(touched), touched.columns, "left_semi")
+    return on_days
 
 
 def _dated(detections: DataFrame) -> DataFrame:

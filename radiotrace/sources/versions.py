@@ -79,3 +79,9 @@ def publish(table: DataFrame, folder: str) -> DataFrame:
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The table that was last published to a folder."""
     return spark.read.parquet(Versions(spark, folder).latest_path())
+
+
+def newest_content(spark: SparkSession, path: str) -> str:
+    """The latest version below a path that has versions; otherwise the path itself."""
+    current = Versions(spark, path).current()
+    return current[-1].path if current else path

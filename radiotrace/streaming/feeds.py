@@ -25,7 +25,7 @@ class StoreFeed(StreamingJob):
     store takes only rows that it lacks.
 
     Args:
-        on_added: Called with the rows that each batch added.
+        on_added: Called with the path of the rows that each batch added.
     """
 
     def __init__(
@@ -34,7 +34,7 @@ class StoreFeed(StreamingJob):
         roster: DataFrame,
         folder: str,
         study: Study,
-        on_added: Callable[[DataFrame], None] | None = None,
+        on_added: Callable[[str], None] | None = None,
     ) -> None:
         super().__init__(folder)
         self.store = store

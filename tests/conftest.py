@@ -5,6 +5,7 @@ import os
 import pytest
 
 from radiotrace.session import build_session
+from tests.awkward_study import write_awkward_study
 from tests.support import settings
 
 
@@ -14,7 +15,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-Xmn600m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -28,6 +30,16 @@ def season_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_awkward_study(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture(params=["season_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make every table too large to broadcast, as it would be on a large study."""

@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+import re
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timezone
 from pathlib import Path
 from zoneinfo import ZoneInfo
@@ -36,7 +38,7 @@ def arrow_table(schema, rows):
 
 
 def table(spark, schema, rows):
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), TABLES.get(schema, schema))
 
 
 def roster_rows(*entries):
@@ -92,6 +94,19 @@ def run_sql(sql, data_dir):
         return database.sql(sql).to_arrow_table()
 
 
+def plan_of(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_scalable(result):
+    """Require a plan with no join of all pairs, no row-wise Python and no window over all rows."""
+    plan = plan_of(result)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\w+#\w+ (ASC|DESC))", plan)
+
+
 def records(data_dir, name):
     """A table of a data folder as a list of dicts."""
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()

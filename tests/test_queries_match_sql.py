@@ -22,7 +22,7 @@ from radiotrace.queries import (
     roster,
     roster_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_scalable, settings
 
 STATEMENTS = {
     activity.tracked_detections: activity_sql.TRACKED_DETECTIONS,
@@ -101,4 +101,12 @@ each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: quer
 
 @each_query
 def test_on_a_season_of_data(spark, season_dir, query):
-    assert_matches_sql(query(spark, season_dir), STATEMENTS[query], season_dir)
+    result = query(spark, season_dir)
+    assert_scalable(result)
+    assert_matches_sql(result, STATEMENTS[query], season_dir)
+
+
+@each_query
+def test_on_awkward_rows_without_broadcasts_in_a_foreign_zone(spark, awkward_dir, no_broadcast, query):
+    with settings(spark, {"spark.sql.session.timeZone": "Australia/Lord_Howe"}):
+        assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
