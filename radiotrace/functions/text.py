@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 # The words by which a station file's name tells its kind.
 FILE_KINDS = "gps|node-health|raw"
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = rf"(?: *+{_QUOTED})?[^,\n]*+(?:,(?: *+{_QUOTED})?[^,\n]*+)*+"
-_CELL_AND_COMMA = rf"((?: *+{_QUOTED})?[^,]*+),"
+# Possessive throughout, so that a very long cell neither backtracks nor overflows the stack. The
+# closing quote is optional for the sake of a file that was cut off.
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED_START = rf'(?: *+"{_INSIDE_QUOTES}"?+)?+'
+_RECORD = rf"{_QUOTED_START}[^,\n]*+(?:,{_QUOTED_START}[^,\n]*+)*+"
+_COMMA_AND_CELL = rf",({_QUOTED_START}[^,]*+)"
 _NUMBER = r"\A[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -47,11 +50,10 @@ def csv_cells(record: Column) -> Column:
     """The cells of one CSV record, with their quoting resolved."""
 
     def unquoted(cell: Column) -> Column:
-        inside = F.regexp_extract(cell, r'(?s)"(.*)"', 1)
-        resolved = F.replace(inside, F.lit('""'), F.lit('"'))
-        return F.when(cell.rlike(rf"\A *+{_QUOTED} *+\z"), resolved).otherwise(cell)
+        bare = F.regexp_replace(cell, rf'\A *+"({_INSIDE_QUOTES})"?', "$1")
+        return F.when(bare != cell, F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(cell)
 
-    quoted_cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
+    quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_CELL), 1)
     return F.when(record.contains('"'), F.transform(quoted_cells, unquoted)).otherwise(
         F.split(record, ",")
     )

@@ -173,16 +173,21 @@ def season_summary(pings: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def totals_by_nest_and_species(pings: DataFrame) -> DataFrame:
-    """Tags, pings and nodes per date for each nest, each species and the whole study."""
+    """Tags, pings and nodes per date for each nest, each species and the whole study.
+
+    A tag has one nest, so tags add up from grain to grain once each is counted at one node only.
+    """
     grain = "element_at(map(0, 'nest', 1, 'species', 3, 'all'), int(grouping_id())) AS grain"
     keys = ["local_date", "species", "nest_id"]
+    node_no = F.row_number().over(Window.partitionBy("tag_id", "local_date").orderBy("node_id"))
     return (
         pings.groupBy(*keys, "tag_id", "node_id")
         .agg(n_pings())
+        .withColumn("node_no", node_no)
         .groupingSets([keys, keys[:2], keys[:1]], *keys)
         .agg(
             F.expr(grain),
-            F.expr("count(DISTINCT tag_id) AS n_tags"),
+            F.expr("count_if(node_no = 1) AS n_tags"),
             F.expr("sum(n_pings) AS n_pings"),
             n_nodes(),
         )

@@ -11,6 +11,7 @@ from radiotrace.functions.clock import date_in, seconds_between
 from radiotrace.functions.text import base_name, file_kind
 from radiotrace.scaling.joins import fits_broadcast, join_lookup
 from radiotrace.scaling.medians import exact_medians
+from radiotrace.session import checkpoint
 
 DATA_FOLDER = "data"
 
@@ -81,14 +82,10 @@ def delays_by_file(
     landings = landed.groupBy(base_name("file_path").alias("file_name")).agg(
         F.expr("min(landed_at) AS landed_at")
     )
-    delays = join_lookup(
-        raw.select("file_name", "ping_time"),
-        landings,
-        ["file_name"],
-        "left",
-        spread_by="ping_time",
-        small=fits_broadcast(landed.select("file_path")),
-    ).withColumn("delay_s", seconds_between("ping_time", "landed_at"))
+    files = checkpoint(raw.groupBy("file_name").count().join(landings, "file_name", "left"))
+    delays = join_lookup(raw, files.drop("count"), ["file_name"], spread_by="ping_time").withColumn(
+        "delay_s", seconds_between("ping_time", "landed_at")
+    )
     return exact_medians(
         delays,
         "file_name",
@@ -97,4 +94,5 @@ def delays_by_file(
         F.expr("count(*) AS n_rows"),
         F.expr(f"count_if(delay_s > {late_after.total_seconds()}D) AS n_late"),
         F.expr("count_if(delay_s < 0) AS n_ahead"),
+        sizes=files,
     ).select("file_name", "landed_at", "n_rows", "n_late", "n_ahead", "median_delay_s")

@@ -81,7 +81,8 @@ def fix_quality(health: DataFrame, far_m: float = 50.0) -> DataFrame:
         F.when(is_fix, F.col("longitude")).alias("lon"),
         F.when(is_fix, F.col("latitude")).alias("lat"),
     )
-    centres = checkpoint(exact_medians(reports, "node_id", {"mid_lon": "lon", "mid_lat": "lat"}))
+    middle = {"mid_lon": "lon", "mid_lat": "lat"}
+    centres = checkpoint(exact_medians(reports, "node_id", middle, F.expr("count(*) AS count")))
     errors = join_lookup(reports, centres, ["node_id"], spread_by="lon").withColumn(
         "error_m", distance_m("mid_lon", "mid_lat", "lon", "lat")
     )
@@ -93,6 +94,7 @@ def fix_quality(health: DataFrame, far_m: float = 50.0) -> DataFrame:
         F.expr("count(error_m) AS n_fixes"),
         F.expr("max(error_m) AS max_error_m"),
         F.count_if(F.col("error_m") > far_m).alias("n_far"),
+        sizes=centres,
     ).select("node_id", "n_reports", "n_fixes", "median_error_m", "max_error_m", "n_far")
 
 

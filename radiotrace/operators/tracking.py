@@ -80,6 +80,7 @@ def before_report_day(pings: DataFrame, study: Study, since: date | None = None)
     return pings.where(" AND ".join(tests))
 
 
-def except_report_day(rows: DataFrame, study: Study) -> DataFrame:
+def except_report_day(pings: DataFrame, study: Study) -> DataFrame:
     """Leave out the unfinished report day, whose counts would look like a drop in activity."""
-    return rows.where(f"local_date <> DATE '{study.report_day}'")
+    start, end = (study.midnight(study.days_back(days)).isoformat() for days in (0, -1))
+    return pings.where(f"ping_time < TIMESTAMP '{start}' OR ping_time >= TIMESTAMP '{end}'")

@@ -48,7 +48,7 @@ def write_daily_report(
     details = ("species", "nest_id")
     tables = {
         "yesterday": status_of_yesterday(pings, active_tags(roster, study.season), study),
-        "daily": except_report_day(activity_by_day(pings, *details), study),
+        "daily": activity_by_day(except_report_day(pings, study), *details),
         "hourly": activity_by_hour(recent_daylight_pings(pings, study), *details),
         "last_seen": latest_pings(final).select(
             "tag_id", "ping_time", "local_time", "node_id", "rssi"
@@ -74,7 +74,7 @@ def write_daily_overview(
     pings = tracked_pings(stored, roster, study, reuse=True)
     final = checkpoint(final_window(pings, study.zone, window))
     tables = {
-        "daily": except_report_day(activity_by_day(pings, "nest_id"), study),
+        "daily": activity_by_day(except_report_day(pings, study), "nest_id"),
         "hourly": activity_by_hour(recent_daylight_pings(pings, study), "nest_id"),
         "tag_list": tag_list(roster, study.season),
         "last": final_window_activity(final, "nest_id"),

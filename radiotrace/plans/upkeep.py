@@ -27,12 +27,13 @@ def audit(raw: DataFrame, roster: DataFrame, quarantine: str, study: Study) -> D
 
 def growth_by_date(store: DetectionStore, added: str) -> DataFrame:
     """Per UTC date, the rows that a store held before an addition, gained by it, and holds now."""
+    gained = store.read_parts([added]).groupBy("utc_date").agg(F.expr("count(*) AS n_added"))
     return (
         store.read()
-        .selectExpr("utc_date", "false AS is_added")
-        .union(store.read_parts([added]).selectExpr("utc_date", "true"))
         .groupBy("utc_date")
-        .agg(F.expr("count_if(is_added) AS n_added"), F.expr("count_if(NOT is_added) AS n_after"))
+        .agg(F.expr("count(*) AS n_after"))
+        .join(gained, "utc_date", "left")
+        .fillna(0)
         .selectExpr("utc_date", "n_after - n_added AS n_before", "n_added", "n_after")
     )
 
@@ -50,7 +51,7 @@ def backfill(
     """
     stored = store.read().select(*DETECTION_COLUMNS)
     judged = flag_deployed(stored, roster, study)
-    inserts = rows_not_in(storable_detections(raw, roster, study).distinct(), stored)
+    inserts = rows_not_in(storable_detections(raw, roster, study), stored)
     changes = publish(
         inserts.selectExpr("'insert' AS action", "*").union(
             judged.where("NOT deployed").selectExpr("'delete'", *DETECTION_COLUMNS)

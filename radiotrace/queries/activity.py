@@ -27,8 +27,8 @@ def yesterday_status(spark: SparkSession, data_dir: str, study: Study = Study())
 
 def daily_activity(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """Pings, nodes and signal spread per tag and day, except the unfinished report day."""
-    days = activity.activity_by_day(read_tracked(spark, data_dir, study), "species", "nest_id")
-    return except_report_day(days, study)
+    pings = except_report_day(read_tracked(spark, data_dir, study), study)
+    return activity.activity_by_day(pings, "species", "nest_id")
 
 
 def hourly_daylight_activity(

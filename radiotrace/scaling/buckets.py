@@ -1,4 +1,4 @@
-"""Running a NumPy routine over many small groups at once."""
+"""Sharing out work that is costly per row or per group evenly among tasks."""
 
 from __future__ import annotations
 
@@ -46,3 +46,11 @@ def shipped(function: Callable) -> Callable:
     """Have a function's code travel with its tasks, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function
+
+
+def on_all_cores(rows: DataFrame, *spread_by: str) -> DataFrame:
+    """Shuffle freshly read rows that are costly to parse, but only if cores would stand idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores, *spread_by)

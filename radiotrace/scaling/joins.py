@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from radiotrace.session import checkpoint
 
-_BYTES_PER_ROW = 64
-_BYTES_PER_COLUMN = 16
+# What a row takes in Spark's binary format, apart from its text.
+_BYTES_PER_ROW = 16
+_BYTES_PER_COLUMN = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -66,8 +67,19 @@ def join_lookup(
 
 
 def rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows that ``others`` lacks, comparing all columns of ``rows`` with nulls equal."""
-    return _join(rows, others.select(*rows.columns), rows.columns, "left_anti", null_safe=True)
+    """The distinct rows that ``others`` lacks, comparing all columns of ``rows`` with nulls equal.
+
+    This is one aggregate, so copies collapse before the only shuffle. ``DataFrame.subtract`` would
+    shuffle every copy for a join, and then shuffle again.
+    """
+    return (
+        rows.selectExpr("*", "false AS _known")
+        .union(others.selectExpr(*rows.columns, "true"))
+        .groupBy(*rows.columns)
+        .agg(F.expr("bool_or(_known) AS _known"))
+        .where("NOT _known")
+        .drop("_known")
+    )
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -21,33 +21,47 @@ def exact_medians(
     key: str,
     medians: Mapping[str, str],
     *others: Column,
+    sizes: DataFrame | None = None,
     max_values: int = MAX_VALUES_PER_GROUP,
 ) -> DataFrame:
     """Group by a non-null key and take exact medians, which skip nulls and average the middle pair.
 
-    Spark's own median holds every distinct value of a group in one task. That is used as it is for
-    groups of up to ``max_values`` rows. The values of a larger group are first clamped to a narrow
-    bracket around its middle, which leaves the median alone but few values distinct.
+    No task holds more than ``max_values`` values of a group. A larger group first gets a narrow
+    bracket around its middle; then only the values inside are sorted, and the rest are counted.
 
     Args:
         medians: For each result column, the double column whose median it is.
-        others: Further aggregates, which see the original values.
+        others: Further aggregates.
+        sizes: The key and ``count`` of every group, if the caller has them already.
     """
-    large = rows.groupBy(key).count().where(F.col("count") > max_values).select(key)
-    sources = dict(medians)
-    clamped = rows
-    if not large.isEmpty():
-        for name, value in medians.items():
+    sizes = rows.groupBy(key).count() if sizes is None else sizes
+    large = sizes.where(f"count > {max_values:d}").select(key)
+    bracketed, needs_brackets = rows, not large.isEmpty()
+    tallies, results = [], {}
+    for name, value in medians.items():
+        low, high = f"_low_{name}", f"_high_{name}"
+        if needs_brackets:
             brackets = _brackets(rows.select(key, value), large, key, value, max_values)
-            sources[name] = f"_clamped_{value}"
-            clamp = f"CASE WHEN {value} < _low THEN _low WHEN {value} > _high THEN _high"
-            clamped = (
-                join_lookup(clamped, brackets, [key], "left", spread_by=value)
-                .withColumn(sources[name], F.expr(f"{clamp} ELSE {value} END"))
-                .drop("_low", "_high")
-            )
-    results = [F.median(source).alias(name) for name, source in sources.items()]
-    return clamped.groupBy(key).agg(*results, *others)
+            bounds = brackets.toDF(key, low, high)
+            bracketed = join_lookup(bracketed, bounds, [key], "left", spread_by=value)
+        else:
+            low = high = "double(NULL)"
+        tallies.append(f"""struct(
+            count({value}) AS n, count_if({value} <= {low}) AS n_below,
+            sort_array(collect_list(if({value} <= {low} OR {value} >= {high}, NULL, {value}))) AS inside,
+            max({low}) AS low, max({high}) AS high) AS {name}""")
+        lower, upper = (_value_at(name, f"({name}.n - {i}) div 2") for i in (1, 0))
+        results[name] = F.expr(f"if({name}.n > 0, {lower} / 2 + {upper} / 2, NULL)")
+    return bracketed.groupBy(key).agg(*map(F.expr, tallies), *others).withColumns(results)
+
+
+def _value_at(tally: str, rank: str) -> str:
+    """The value of a middle rank, counted from 0. Outside the bracket it can only be a bound."""
+    place = f"{rank} - {tally}.n_below"
+    return (
+        f"CASE WHEN {place} < 0 THEN {tally}.low WHEN {place} >= size({tally}.inside)"
+        f" THEN {tally}.high ELSE {tally}.inside[int({place})] END"
+    )
 
 
 def _brackets(rows: DataFrame, keys: DataFrame, key: str, value: str, max_values: int) -> DataFrame:

@@ -7,6 +7,7 @@ decide which neighbouring cubes hold a linked pair, and to connect those.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from radiotrace.functions.geometry import EARTH_RADIUS_M, cartesian
 from radiotrace.scaling.components import connected_components
 from radiotrace.session import checkpoint, staged
 
-MAX_COMPARISONS = 250_000
+MAX_COMPARISONS = 50_000
 
 _AXES = "xyz"
+_LINK = ["graph", "a", "b"]
 _CUBES_IN_REACH = 2
 _CUBES_PER_BLOCK = 8
 _SPLIT = 4
@@ -39,18 +41,20 @@ def cluster_points(
 
     members = placed.selectExpr(f"{key} AS graph", "cube", *_AXES)
     pairs = _neighbours(_boxes(members), side)
-    links = None
+    links = []
     while True:
         judged = staged(_judge(pairs, chord, max_comparisons))
-        found = _links(judged, members, chord)
-        links = found if links is None else links.unionByName(found)
-        crowded = judged.where("verdict = 'split'")
+        links.append(judged.where("verdict = 'linked'").select(*_LINK))
+        # After a split, one witness among the parts settles the whole pair.
+        doubtful = judged.join(links[-1], _LINK, "left_anti") if len(links) > 1 else judged
+        links.append(_compare(doubtful.where("verdict = 'compare'"), members, chord))
+        crowded = doubtful.where("verdict = 'split'")
         if crowded.isEmpty():
             break
         side /= _SPLIT
-        members, pairs = _split(crowded.join(found, found.columns, "left_anti"), members, side)
+        members, pairs = _split(crowded, members, side)
 
-    clusters = connected_components(links).selectExpr(
+    clusters = connected_components(reduce(DataFrame.union, links)).selectExpr(
         f"graph AS {key}", "vertex AS cube", "component AS cluster"
     )
     return placed.join(clusters, [key, "cube"]).select(*points.columns, "cluster")
@@ -86,31 +90,30 @@ def _neighbours(boxes: DataFrame, side: float) -> DataFrame:
 
 
 def _judge(pairs: DataFrame, chord: float, max_comparisons: int) -> DataFrame:
-    """Drop the pairs of boxes that are too far apart, and say what to do with the others."""
+    """The pairs of boxes that may be in reach, the emptier cube first, and what to do with each."""
     gaps = [f"greatest(p.min_{a} - q.max_{a}, q.min_{a} - p.max_{a}, 0)" for a in _AXES]
     witnesses = [f"p.witness.{axis} - q.witness.{axis}" for axis in _AXES]
     return pairs.where(_within(gaps, chord)).selectExpr(
         "graph",
         "a",
         "b",
-        "p.cube AS p_cube",
-        "q.cube AS q_cube",
+        "if(p.n <= q.n, p.cube, q.cube) AS p_cube",
+        "if(p.n <= q.n, q.cube, p.cube) AS q_cube",
         f"CASE WHEN {_within(witnesses, chord)} THEN 'linked'"
         f" WHEN double(p.n) * q.n <= {max_comparisons} THEN 'compare' ELSE 'split' END AS verdict",
     )
 
 
-def _links(judged: DataFrame, members: DataFrame, chord: float) -> DataFrame:
+def _compare(pairs: DataFrame, members: DataFrame, chord: float) -> DataFrame:
+    """The pairs of cubes, once for every two of their points that are in reach."""
     p_points = members.selectExpr("graph", "cube AS p_cube", "struct(x, y, z) AS p")
     q_points = members.selectExpr("graph AS q_graph", "cube", "struct(x, y, z) AS q")
     close = _within([f"p.{axis} - q.{axis}" for axis in _AXES], chord)
-    confirmed = (
-        judged.where("verdict = 'compare'")
-        .join(p_points, ["graph", "p_cube"])
-        .join(q_points, F.expr(f"graph = q_graph AND q_cube = cube AND {close}"), "left_semi")
+    return (
+        pairs.join(p_points, ["graph", "p_cube"])
+        .join(q_points, F.expr(f"graph = q_graph AND q_cube = cube AND {close}"))
+        .select(*_LINK)
     )
-    witnessed = judged.where("verdict = 'linked'")
-    return witnessed.select("graph", "a", "b").union(confirmed.select("graph", "a", "b"))
 
 
 def _split(crowded: DataFrame, members: DataFrame, side: float) -> tuple[DataFrame, DataFrame]:

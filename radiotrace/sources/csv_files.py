@@ -20,6 +20,7 @@ from radiotrace.functions.text import (
     parse_number,
     without_byte_order_mark,
 )
+from radiotrace.scaling.buckets import on_all_cores
 from radiotrace.scaling.sequences import numbered
 from radiotrace.sources.files import read_documents, source_file_name
 from radiotrace.sources.tables import stream_options
@@ -54,6 +55,7 @@ ROSTER_LAYOUT = (
     ("recovered_on", "recovered_on", "string"),
 )
 
+_RECORDS_PER_CHUNK = 10_000
 _PARSERS = {"timestamp": parse_utc, "date": parse_date, "double": parse_number}
 _RAW_CELLS = ", ".join(f"{column} string" for _, column, _ in RAW_LAYOUT)
 _RAW_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
@@ -124,9 +126,18 @@ def _header() -> Column:
 
 
 def _rows(files: DataFrame, *kept: str) -> DataFrame:
-    after_header = "posexplode(slice(records, 2, size(records))) AS (record_no, record)"
-    return files.selectExpr("file_name", *kept, after_header).withColumn(
-        "cells", csv_cells(F.col("record"))
+    """The ``cells`` of each record after the header. A long file is shared out in chunks."""
+    chunk = f"slice(records, first + 2, {_RECORDS_PER_CHUNK})"
+    firsts = f"sequence(0, greatest(size(records), 0), {_RECORDS_PER_CHUNK})"
+    chunks = files.selectExpr(
+        "file_name",
+        *kept,
+        f"inline(transform({firsts}, first -> struct(first, {chunk}))) AS (first, chunk)",
+    )
+    return (
+        on_all_cores(chunks, "file_name", "first")
+        .selectExpr("file_name", *kept, "first", "posexplode(chunk) AS (place, record)")
+        .withColumns({"record_no": F.expr("first + place"), "cells": csv_cells(F.col("record"))})
     )
 
 

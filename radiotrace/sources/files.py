@@ -27,6 +27,11 @@ from radiotrace.sources.tables import empty_table
 _UNFINISHED = "_unfinished"
 _LISTING = "file_path string, size_bytes bigint"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_NO_NAME = "%"
+# Hidden names, path and glob characters, and endings that Spark would try to decompress.
+_AWKWARD_NAME = (
+    r"\A[._]|[%/\\:*?\[\]{}\p{Cntrl}]|(?i:\.(gz|gzip|bz2|deflate|lz4|snappy|zstd?|_COPYING_))\z"
+)
 
 
 def safe_file_name(name: Column | str) -> Column:
@@ -35,11 +40,12 @@ def safe_file_name(name: Column | str) -> Column:
     Ordinary names stay as they are. One that could leave its folder, or that Spark would hide or
     misread, is percent-encoded; ``original_file_name`` undoes that.
     """
-    encoded = F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A"))
-    for pattern, code in ((r"\A\.", "%2E"), (r"\A_", "%5F")):
-        encoded = F.regexp_replace(encoded, pattern, code)
-    awkward = F.rlike(name, F.lit(r"\A[._]|[%/\\:*?\[\]{}\p{Cntrl}]"))
-    return F.coalesce(F.when(awkward, encoded), name)
+    encoded = F.url_encode(name)
+    for character in "._*":
+        encoded = F.replace(encoded, F.lit(character), F.lit(f"%{ord(character):X}"))
+    return F.coalesce(
+        F.when(F.length(name) == 0, _NO_NAME).when(F.rlike(name, F.lit(_AWKWARD_NAME)), encoded), name
+    )
 
 
 def path_in_folder(folder: Column | str, name: Column | str) -> Column:
@@ -49,7 +55,8 @@ def path_in_folder(folder: Column | str, name: Column | str) -> Column:
 
 def original_file_name(name: Column) -> Column:
     """The name that ``safe_file_name`` was given."""
-    return F.coalesce(F.when(name.contains("%"), F.try_url_decode(name)), name)
+    decoded = F.when(name == _NO_NAME, "").when(name.contains("%"), F.try_url_decode(name))
+    return F.coalesce(decoded, name)
 
 
 def write_files(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiotrace.functions.text import is_one_json_value, parse_json
+from radiotrace.scaling.buckets import on_all_cores
 
 # Declared level by level, so that one odd list or entry does not spoil the rest of its answer.
 RESPONSE_SCHEMA = "files map<string, string>"
@@ -16,10 +17,12 @@ ENTRY_SCHEMA = "id string, name string"
 def offered_files(responses: DataFrame) -> DataFrame:
     """One row per named entry: its response's columns, ``file_type``, ``file_id``, ``file_name``."""
     kept = [column for column in responses.columns if column != "body"]
+    one_by_one = F.transform(parse_json("entries", LIST_SCHEMA), lambda e: parse_json(e, ENTRY_SCHEMA))
+    entries = F.coalesce(parse_json("entries", f"array<struct<{ENTRY_SCHEMA}>>"), one_by_one)
     return (
-        responses.select(*kept, F.explode(_lists()).alias("file_type", "entries"))
-        .withColumn("entry", F.explode(parse_json("entries", LIST_SCHEMA)))
-        .select(*kept, "file_type", F.inline(F.array(parse_json("entry", ENTRY_SCHEMA))))
+        on_all_cores(responses, "response_id")
+        .select(*kept, F.explode(_lists()).alias("file_type", "entries"))
+        .select(*kept, "file_type", F.inline(entries))
         .where("name IS NOT NULL")
         .withColumnsRenamed({"id": "file_id", "name": "file_name"})
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiotrace.functions.clock import utc_date
-from radiotrace.scaling.joins import fits_broadcast
+from radiotrace.scaling.joins import fits_broadcast, rows_not_in
 from radiotrace.schemas import DETECTION_COLUMNS, DETECTIONS
 from radiotrace.session import checkpoint, side_by_side
 from radiotrace.sources.tables import empty_table
@@ -54,14 +54,7 @@ class DetectionStore:
         if self.history is not None and not self.versions.current():
             steps.append(partial(self.replace, self.history))
         rivals, *_ = side_by_side(self.spark, steps)
-        # One aggregate both removes repeats and subtracts the stored rows, with nulls equal.
-        lacking = (
-            rivals.selectExpr(*DETECTION_COLUMNS, "true AS held")
-            .union(detections.selectExpr(*DETECTION_COLUMNS, "false"))
-            .groupBy(*DETECTION_COLUMNS)
-            .agg(F.expr("bool_or(held) AS held"))
-            .where("NOT held")
-        )
+        lacking = rows_not_in(detections.select(*DETECTION_COLUMNS), rivals)
         return self._write(lacking, whole=False)
 
     def replace(self, detections: DataFrame) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiotrace.functions.clock import local_date, micros, round_local, shifted
@@ -16,7 +16,7 @@ from radiotrace.streaming.upserts import UpsertTable
 from radiotrace.streaming.warm_up import WarmUpGate
 from radiotrace.study import Study
 
-# Windows over a tag run after aggregation, on one row per node.
+# Windows over a tag run after aggregation, on one row per node and window of its last day.
 _OF_TAG = "OVER (PARTITION BY tag_id)"
 _LONGEST_CLOCK_CHANGE = timedelta(hours=3)
 
@@ -94,11 +94,11 @@ class LiveSignalMap(StreamingJob):
         )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        zone = self.study.zone
-        new = self.gate.admit(batch, batch_id).withColumn(
-            "time_round", round_local("ping_time", zone, self.window)
+        new = (
+            self.gate.admit(batch, batch_id)
+            .where(self._may_be_newest("latest_in_batch"))
+            .withColumn("time_round", round_local("ping_time", self.study.zone, self.window))
         )
-        # More than the newest window is kept: when the clock goes back, an earlier one opens again.
         recent = self.recent.replace(
             batch_id,
             new.select(*self.recent.columns)
@@ -106,7 +106,7 @@ class LiveSignalMap(StreamingJob):
             .groupBy("tag_id", "local_date", "time_round", "node_id")
             .agg(F.expr("max(rssi) AS rssi"), F.expr("max(ping_time) AS ping_time"))
             .selectExpr("*", f"max(ping_time) {_OF_TAG} AS latest")
-            .where(F.col("local_date") >= local_date(shifted("latest", -_LONGEST_CLOCK_CHANGE), zone)),
+            .where(self._may_be_newest("latest")),
         )
         newest = (
             recent.selectExpr(
@@ -120,6 +120,11 @@ class LiveSignalMap(StreamingJob):
     def read(self) -> DataFrame:
         return self.map.read()
 
+    def _may_be_newest(self, latest: str) -> Column:
+        """The whole last day is kept: when the clock goes back, an earlier window opens again."""
+        earliest_reading = shifted(latest, -_LONGEST_CLOCK_CHANGE)
+        return F.col("local_date") >= local_date(earliest_reading, self.study.zone)
+
 
 class SilenceAlerts(StreamingJob):
     """One alert per long gap in an active tag's pings; a late ping shortens or withdraws it.

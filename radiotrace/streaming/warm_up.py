@@ -29,7 +29,7 @@ class WarmUpGate:
         self.held = UpsertTable(roster.sparkSession, folder, ["tag_id"], schema)
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The pings that become tracked with this batch, with their local time and date."""
+        """The pings that become tracked now, with local time and their tag's ``latest_in_batch``."""
         arrived = batch.selectExpr(*self.held.columns, "true AS is_new")
         waiting = self.held.before(batch_id, batch.select("tag_id")).selectExpr("*", "false")
         pings = arrived.union(waiting)
@@ -38,6 +38,7 @@ class WarmUpGate:
             .agg(
                 shifted(F.min("ping_time"), self.study.warm_up).alias("warm_until"),
                 F.expr("min(if(is_new, ping_time, NULL)) AS earliest_new"),
+                F.expr("max(ping_time) AS latest_in_batch"),
             )
             .join(self.tags, "tag_id", "left_semi")
         )
@@ -45,5 +46,4 @@ class WarmUpGate:
         self.held.replace(
             batch_id, judged.where("ping_time <= warm_until AND earliest_new <= warm_until")
         )
-        released = judged.where("ping_time > warm_until").select(*self.held.columns)
-        return with_local_clock(released, self.study.zone)
+        return with_local_clock(judged.where("ping_time > warm_until"), self.study.zone)

@@ -81,7 +81,7 @@ def write_awkward_study(folder, seed):
         for row in rng.choices(pings(500) + stored[:200], k=3000)
     ]
     bodies = {name: "\r\n".join(["header", *(line(*row) for row in pings(40))]) for name in names}
-    bodies |= {"_s.raw": None, "s.gps-raw.2023-06-07": "", "boot": "é"}
+    bodies |= {"_s.raw": None, "s.gps-raw.2023-06-07": "", "boot": "é", "": "x"}
     bodies |= {"s.node-health": "﻿Latitude,NodeId\n1,007\n\ninf,NA"}
     listing = json.dumps({"files": {"data": [{"id": maybe("1"), "name": n} for n in bodies] * 2}})
     west, east = -78.0, -78.0 + 5 / 1024

@@ -102,6 +102,7 @@ def test_quoted_roster_cells_may_be_long_and_hold_anything(spark):
         "a.csv": f'notes,"tag_id",date\r\n"{long_note}",007,2023-02-30\r\n\r\n5" tall,"",2023-06-01',
         "b.csv": 'tag_id,notes\n" A ","""é"""\n,\n"NA"',
         "c.csv": None,
+        "cut off.csv": 'tag_id,notes\n"A"B,5"" tall\nC,"calm,\nthen ""gone',
     }
     parsed = csv_files.parse_roster_files(documents(spark, sheets))
     assert_rows(parsed.drop("record_no"), roster_by_csv_module(sheets))

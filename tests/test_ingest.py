@@ -204,8 +204,8 @@ def test_files_land_unchanged_and_once_while_missing_ones_stay_pending(spark, tm
 
 
 def test_a_run_that_stopped_after_landing_is_completed_by_the_next(spark, roster, store, tmp_path):
-    # The names are made up to be awkward: Spark hides one, and two could stray from their folder.
-    names = ["_s.raw.csv", "../../s.raw.csv", "s raw+1:[2]%41.csv"]
+    # The names are made up to be awkward: hidden, outside the folder, and seemingly compressed.
+    names = ["_s.raw.csv", "../../s.raw.csv", "s raw+1:[2]%41.gz"]
     body = "Time,RadioId,TagId,TagRSSI,NodeId,Validated\n2023-06-12T08:00:00Z,1, A ,-60,{},1"
     inputs = deliveries(spark, {name: body.format(i) for i, name in enumerate(names)})
     folder = tmp_path / "a project"
