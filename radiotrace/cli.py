@@ -122,7 +122,9 @@ def find(
     signals.orderBy("tag_id", "strength_rank").show(_ROWS_SHOWN, False)
 
 
-def backfill(spark: SparkSession, study: Study, raw: str, roster: str, store: str, out: str) -> None:
+def backfill(
+    spark: SparkSession, study: Study, raw: str, roster: str, store: str, out: str
+) -> None:
     """Correct the store after a roster edit, and write the list of changes."""
     inputs = csv_files.read_raw_folder(spark, raw), csv_files.read_roster_sheets(spark, roster)
     upkeep.backfill(DetectionStore(spark, store), *inputs, out, study)
@@ -178,8 +180,8 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
     command.set_defaults(run=function)
     for parameter in inspect.signature(function).parameters.values():
         if parameter.name in _OPTIONS:
-            required = parameter.default is parameter.empty
-            command.add_argument(f"--{parameter.name}", required=required, **_OPTIONS[parameter.name])
+            details = {**_OPTIONS[parameter.name], "required": parameter.default is parameter.empty}
+            command.add_argument(f"--{parameter.name}", **details)
         elif parameter.name == "study":
             for setting, details in _STUDY_OPTIONS.items():
                 command.add_argument(f"--{setting.replace('_', '-')}", **details)
@@ -187,7 +189,8 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
 
 
 def _study_of_today(settings: dict) -> Study:
-    day = settings.get("report_day") or datetime.now(ZoneInfo(settings.get("zone", Study.zone))).date()
+    today = datetime.now(ZoneInfo(settings.get("zone", Study.zone))).date()
+    day = settings.get("report_day", today)
     return Study(season=day.year, report_day=day)
 
 

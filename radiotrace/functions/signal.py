@@ -21,7 +21,7 @@ def n_nodes() -> Column:
 
 
 def activity() -> list[Column]:
-    """Pings, nodes, and the sample deviation of the signal pooled over nodes (null for one ping)."""
+    """Pings, nodes, and the signal's sample deviation pooled over nodes (null for one ping)."""
     return [n_pings(), n_nodes(), F.expr("stddev_samp(rssi) AS sd_rssi")]
 
 
@@ -35,7 +35,7 @@ def closest_ping() -> Column:
 
 
 def strongest_reading() -> list[Column]:
-    """``radio_id`` and ``rssi`` of the strongest reading; ties go to the lowest radio, null last."""
+    """``radio_id`` and ``rssi`` of the strongest reading; of ties the lowest radio, null last."""
     return [
         F.expr("min(struct(-rssi, radio_id IS NULL, radio_id)).radio_id AS radio_id"),
         F.expr("max(rssi) AS rssi"),
@@ -44,7 +44,12 @@ def strongest_reading() -> list[Column]:
 
 def is_low(limits: Limits) -> Column:
     """Whether a row of activity is within all three limits. A single ping has no spread."""
-    return F.expr(
+    return F.expr(low_condition(limits))
+
+
+def low_condition(limits: Limits) -> str:
+    """``is_low`` as SQL text."""
+    return (
         f"n_pings <= {limits.max_pings:d} AND n_nodes <= {limits.max_nodes:d}"
         f" AND (sd_rssi IS NULL OR sd_rssi < double('{float(limits.sd_below)}'))"
     )

@@ -1,9 +1,9 @@
 """Moving, resting and stopped: a hidden Markov model of each tag's hours.
 
-An hour is seen as one symbol. It is either silent, or it says how the strongest signal changed since
-the tag was last heard and by how many nodes it was heard. The model learns from all tags together
-how each state shows itself and how long it lasts (Baum-Welch), so no limits are set by hand, and a
-single odd hour does not overturn the hours around it.
+An hour is seen as one symbol. It is either silent, or it says how the strongest signal changed
+since the tag was last heard and by how many nodes it was heard. The model learns from all tags
+together how each state shows itself and how long it lasts (Baum-Welch), so no limits are set by
+hand, and a single odd hour does not overturn the hours around it.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def hourly_series(pings: DataFrame) -> DataFrame:
     )
     crowd = f"least(floor(log2(n_nodes)), {_CROWDS - 1})"
     return checkpoint(
-        pings.groupBy("tag_id", F.expr(f"floor(unix_micros(ping_time) / {HOUR}) AS hour"), "node_id")
+        pings.groupBy("tag_id", F.floor(F.unix_micros("ping_time") / HOUR).alias("hour"), "node_id")
         .agg(F.expr("count(*) AS n"), F.expr("avg(rssi) AS rssi"))
         .groupBy("hour", "tag_id")
         .agg(
@@ -184,7 +184,7 @@ def _smooth(model: BehaviourModel, block: np.ndarray) -> tuple[np.ndarray, np.nd
 def _expected_counts(
     frames: Iterator[pd.DataFrame], model: BehaviourModel
 ) -> Iterator[pd.DataFrame]:
-    """The log-likelihood, then the counts in the model's order. Every hour is used, week by week."""
+    """The log-likelihood, then the counts in the model's order, from all hours week by week."""
     for frame in frames:
         lines = (_timeline(*tag)[0] for tag in zip(frame["hours"], frame["symbols"]))
         weeks = [
@@ -198,7 +198,8 @@ def _expected_counts(
                 np.bincount(block.ravel(), weights.ravel(), _PADDING + 1)[:_PADDING]
                 for weights in np.moveaxis(states, -1, 0)
             ]
-            totals = np.concatenate([[log_likelihood], states[0].sum(axis=0), moves.ravel(), *shown])
+            starts = states[0].sum(axis=0)
+            totals = np.concatenate([[log_likelihood], starts, moves.ravel(), *shown])
             yield pd.DataFrame({"slot": np.arange(len(totals), dtype="int32"), "total": totals})
 
 
@@ -208,14 +209,12 @@ def _episodes(frames: Iterator[pd.DataFrame], model: BehaviourModel) -> Iterator
         timelines = [_timeline(tag.hours, tag.symbols) for tag in tags]
         for members, block in _in_blocks([line for line, _ in timelines]):
             states = _smooth(model, block)[0]
-            parts = [
-                _cut(tags[i], timelines[i][1], states[:, column]) for column, i in enumerate(members)
-            ]
-            yield pd.DataFrame({name: np.concatenate([p[name] for p in parts]) for name in parts[0]})
+            parts = [_cut(tags[i], timelines[i][1], states[:, k]) for k, i in enumerate(members)]
+            yield pd.DataFrame({c: np.concatenate([part[c] for part in parts]) for c in parts[0]})
 
 
 def _cut(tag: tuple, places: np.ndarray, states: np.ndarray) -> dict[str, np.ndarray]:
-    """One tag's episodes. A long silence ends an episode, unless the tag lies still on both sides."""
+    """One tag's episodes. A long silence ends one, unless the tag lies still on both sides."""
     steps = np.arange(places[-1] + 1)
     heard_last = np.searchsorted(places, steps, side="right") - 1
     hours = tag.hours[heard_last] + steps - places[heard_last]

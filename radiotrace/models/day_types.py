@@ -37,6 +37,7 @@ def cluster_days(days: DataFrame, n_clusters: int = 3, n_starts: int = 4) -> Dat
     models = side_by_side(days.sparkSession, [partial(start.fit, points) for start in starts])
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
-    by_nodes = sorted(assigned.groupBy("prediction").avg("n_nodes").collect(), key=lambda r: r[::-1])
+    clusters = assigned.groupBy("prediction").agg(F.expr("avg(n_nodes) AS nodes")).collect()
+    by_nodes = sorted(clusters, key=lambda row: (row.nodes, row.prediction))
     ranks = ", ".join(f"{row.prediction}, {rank}" for rank, row in enumerate(by_nodes))
     return assigned.selectExpr(*days.columns, f"map({ranks})[prediction] AS cluster")

@@ -31,6 +31,15 @@ class PathLoss(NamedTuple):
 OPEN_GRASSLAND = PathLoss(intercept=-40.0, slope=-25.0, rmse=4.0)
 MIN_CALIBRATION_SAMPLES = 30
 
+_FIT_COLUMNS = {
+    "tag_id": "string",
+    "last_ping": "bigint",
+    "n_nodes": "bigint",
+    "lon": "double",
+    "lat": "double",
+    "radius_m": "double",
+    "residual_db": "double",
+}
 _TAG_POWER_SD_DB = 3.0
 _GRID_STEPS = np.linspace(-1.0, 1.0, 41)
 _NODES_AT_ONCE = 256
@@ -86,39 +95,39 @@ def locate_tags(
     """Fit one position per tag to its mean signal at the mapped nodes that heard it.
 
     Candidate positions are weighted by how well they explain the signals, allowing for a tag that
-    is somewhat louder or fainter than usual. The result is their weighted mean, which stays sensible
-    when one or two nodes leave the direction open; the radius then says so.
+    is somewhat louder or fainter than usual. The result is their weighted mean, which stays
+    sensible when one or two nodes leave the direction open; the radius then says so.
 
     Args:
-        window_pings: Pings from a time in which each tag kept to one place.
+        window_pings: Pings from a time in which each tag stayed put, with its ``latest_ping``.
         path_loss: The result of ``fit_path_loss``.
 
     Returns:
-        ``tag_id``, ``n_nodes``, ``lon``, ``lat``, ``radius_m`` (the expected error) and
-        ``residual_db`` (how far the signals are from those that the position predicts).
+        ``tag_id``, ``last_ping``, ``n_nodes``, ``lon``, ``lat``, ``radius_m`` (the expected error)
+        and ``residual_db`` (how far the signals are from those that the position predicts).
     """
     trusted = path_loss.where(f"n_samples >= {MIN_CALIBRATION_SAMPLES} AND slope < -1")
     signals = checkpoint(
-        window_pings.groupBy("tag_id", "node_id")
+        window_pings.groupBy("tag_id", F.unix_micros("latest_ping").alias("last_ping"), "node_id")
         .agg(F.expr("avg(rssi) AS rssi"))
         .join(node_map.join(trusted, "station_id", "left"), "node_id")
         .fillna(fallback._asdict())
-        .select("tag_id", "node_id", "rssi", "lon", "lat", *PathLoss._fields)
+        .select("tag_id", "last_ping", "node_id", "rssi", "lon", "lat", *PathLoss._fields)
     )
-    schema = (
-        "tag_id string, n_nodes bigint, lon double, lat double, radius_m double, residual_db double"
-    )
-    return apply_in_buckets(signals, ["tag_id"], signals.count(), _locate_each, schema)
+    schema = ", ".join(" ".join(column) for column in _FIT_COLUMNS.items())
+    fits = apply_in_buckets(signals, ["tag_id"], signals.count(), _locate_each, schema)
+    return fits.withColumn("last_ping", F.timestamp_micros("last_ping"))
 
 
 def _locate_each(signals: pd.DataFrame) -> pd.DataFrame:
     signals = signals.sort_values(["tag_id", "rssi", "node_id"], ascending=[True, False, True])
     values = signals[["lon", "lat", "rssi", "intercept", "slope", "rmse"]].to_numpy()
+    last_pings = signals["last_ping"].to_numpy()
     fits = [
-        (tag, len(rows), *_locate(*values[rows].T))
+        (tag, last_pings[rows[0]], len(rows), *_locate(*values[rows].T))
         for tag, rows in signals.groupby("tag_id").indices.items()
     ]
-    return pd.DataFrame(fits, columns=["tag_id", "n_nodes", "lon", "lat", "radius_m", "residual_db"])
+    return pd.DataFrame(fits, columns=list(_FIT_COLUMNS))
 
 
 def _locate(

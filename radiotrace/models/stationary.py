@@ -82,7 +82,8 @@ class StationaryModel:
         terms = [f"({w!r}D) * {value}" for w, value in zip(self.weights, FEATURES.values())]
         odds = " + ".join([f"({self.intercept!r}D)", *terms])
         probability = f"1 / (1 + exp(-({odds})))" if terms else f"{self.base_rate!r}D"
-        return days.selectExpr("*", f"{probability} AS probability", "probability >= 0.5 AS predicted")
+        rated = days.withColumn("probability", F.expr(probability))
+        return rated.withColumn("predicted", F.expr("probability >= 0.5"))
 
 
 def quality(scored: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """How active each tag was, by day, by hour and over the season.
 
-Pings are aggregated first. A window over a tag or a species then sees one row per day or hour, which
-the calendar bounds however many pings there are.
+Pings are aggregated first. A window over a tag or a species then sees one row per day or hour,
+which the calendar bounds however many pings there are.
 """
 
 from __future__ import annotations
@@ -200,7 +200,9 @@ def daily_rhythm(pings: DataFrame, zone: str) -> DataFrame:
     hour_of_day = F.hour(round_local("ping_time", zone, "1 hour")).alias("hour_of_day")
     return (
         pings.groupBy("species", hour_of_day)
-        .agg(n_pings(), F.expr("count(DISTINCT tag_id) AS n_tags"), F.expr("avg(rssi) AS mean_rssi"))
+        .agg(
+            n_pings(), F.expr("count(DISTINCT tag_id) AS n_tags"), F.expr("avg(rssi) AS mean_rssi")
+        )
         .selectExpr("*", "n_pings / sum(n_pings) OVER (PARTITION BY species) AS share")
     )
 
@@ -223,7 +225,8 @@ def persistence_curves(pings: DataFrame, study: Study, lost_after_days: int = 3)
             F.expr(f"count_if(last_date < DATE '{study.days_back(lost_after_days)}') AS n_lost"),
         )
         .withColumn("n_at_risk", F.sum("n_tags").over(from_here_on))
-        .withColumn("share_remaining", F.product(F.expr("1 - n_lost / n_at_risk")).over(by_days_out))
+        .withColumn("share_kept", F.expr("1 - n_lost / n_at_risk"))
+        .withColumn("share_remaining", F.product("share_kept").over(by_days_out))
         .select("species", "days_out", "n_at_risk", "n_lost", "share_remaining")
     )
 

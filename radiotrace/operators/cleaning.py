@@ -79,7 +79,8 @@ def rejected_rows(raw: DataFrame, roster: DataFrame, study: Study) -> DataFrame:
     """
     cells = ("ping_time", "radio_id", "tag_id", "tag_rssi", "node_id", "validated", "file_name")
     distinct = raw.groupBy(*cells).agg(F.expr("count(*) AS n"))
-    flagged = flag_deployed(_join_season_tags(distinct, roster, study.season, "left"), roster, study)
+    with_known = _join_season_tags(distinct, roster, study.season, "left")
+    flagged = flag_deployed(with_known, roster, study)
     # Only the different readings of one ping at one node in one file compete; each other row is a
     # window of its own.
     rank = """row_number() OVER (

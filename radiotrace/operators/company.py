@@ -33,7 +33,7 @@ def daily_groups(pings: DataFrame, zone: str, slot: timedelta = SLOT) -> DataFra
 def meetings(
     pings: DataFrame, tags: DataFrame, slot: timedelta = SLOT, tags_per_tile: int = TAGS_PER_TILE
 ) -> DataFrame:
-    """One row per pair of tags that ever met: how often, where, when, and whether they share a nest.
+    """One row per pair of tags that ever met: how often, where, when, and if they share a nest.
 
     Pairs are not formed slot by slot. Only a tag that has just arrived at a node is matched with
     those present, and that one match accounts for all the slots until either leaves. A crowd is cut

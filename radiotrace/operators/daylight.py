@@ -36,7 +36,7 @@ def recent_daylight_pings(pings: DataFrame, study: Study) -> DataFrame:
         f"{study.site_lat}D AS lat",
     )
     # One row per day looked back on, whatever the size of the data.
-    limits = F.broadcast(_daylight_limits(days, study))
+    limits = F.broadcast(_sun(days, study))
     return (
         _with_local_hour(before_report_day(pings, study, since=first_day), study)
         .where(F.col("ping_time") > study.midnight(first_day))
@@ -46,28 +46,34 @@ def recent_daylight_pings(pings: DataFrame, study: Study) -> DataFrame:
 
 
 def daylight_pings_by_station(pings: DataFrame, stations: DataFrame, study: Study) -> DataFrame:
-    """All pings whose ``local_hour`` is in daylight at their tag's own station.
+    """All pings whose ``local_hour`` is in daylight at their tag's own station."""
+    return _with_station_sun(_with_local_hour(pings, study), stations, study).where(_IN_DAYLIGHT)
 
-    The sun is worked out once per station and date with pings, not once per ping.
-    """
-    days = pings.select("station_id", "local_date").distinct()
-    placed = days.join(stations.select("station_id", "lon", "lat"), "station_id")
-    return join_lookup(
-        _with_local_hour(pings, study),
-        checkpoint(_daylight_limits(placed, study)),
-        ["station_id", "local_date"],
-        spread_by="ping_time",
-        condition=F.expr(_IN_DAYLIGHT),
+
+def night_pings_by_station(pings: DataFrame, stations: DataFrame, study: Study) -> DataFrame:
+    """All pings between dusk and dawn at their tag's station, with the date the ``night`` began."""
+    return (
+        _with_station_sun(pings, stations, study)
+        .where("ping_time < dawn OR ping_time > dusk")
+        .withColumn("night", F.expr("if(ping_time < dawn, local_date - 1, local_date)"))
     )
 
 
+def _with_station_sun(pings: DataFrame, stations: DataFrame, study: Study) -> DataFrame:
+    """The sun is worked out once per station and date with pings, not once per ping."""
+    keys = ["station_id", "local_date"]
+    days = pings.select(*keys).distinct().join(stations, "station_id").select(*keys, "lon", "lat")
+    return join_lookup(pings, checkpoint(_sun(days, study)), keys, spread_by="ping_time")
+
+
 def _with_local_hour(pings: DataFrame, study: Study) -> DataFrame:
     return pings.withColumn("local_hour", round_local("ping_time", study.zone, "1 hour"))
 
 
-def _daylight_limits(days: DataFrame, study: Study) -> DataFrame:
+def _sun(days: DataFrame, study: Study) -> DataFrame:
+    """``dawn`` and ``dusk``, and the clock readings between which an hour counts as daylight."""
     limits = {
         "first_light": local_time("dawn", study.zone),
         "last_light": local_time(shifted("dusk", -study.dusk_margin), study.zone),
     }
-    return with_twilight(days).withColumns(limits).drop("lon", "lat", "dawn", "dusk")
+    return with_twilight(days).withColumns(limits).drop("lon", "lat")

@@ -24,16 +24,17 @@ def with_slot(pings: DataFrame, width: timedelta = SLOT) -> DataFrame:
     return pings.withColumn("slot", round_instant("ping_time", width))
 
 
-def nearest_nodes(pings: DataFrame, moment: str = "ping_time") -> DataFrame:
-    """Where each tag is at each moment: at the node with the strongest signal, then the lowest id."""
-    return pings.groupBy(moment, "tag_id").agg(
+def nearest_nodes(pings: DataFrame, moment: str = "ping_time", *details: str) -> DataFrame:
+    """Where each tag is at each moment: at its strongest node, and of ties at the lowest."""
+    return pings.groupBy(moment, "tag_id", *details).agg(
         F.expr("min(struct(-rssi, node_id)).node_id AS node_id"), F.expr("max(rssi) AS rssi")
     )
 
 
 def visits(pings: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
     """Each tag's stays at one node. A silence longer than ``max_gap`` ends a stay."""
-    return stays(nearest_nodes(pings), "tag_id", "ping_time", "node_id", "rssi", max_gap).selectExpr(
+    places = nearest_nodes(pings)
+    return stays(places, "tag_id", "ping_time", "node_id", "rssi", max_gap).selectExpr(
         "tag_id",
         "node_id",
         "first_time AS arrived_at",
@@ -57,6 +58,23 @@ def routes(pings: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
     )
 
 
+def roosts(night_pings: DataFrame) -> DataFrame:
+    """Per tag and night, the node it was nearest to most often, and that of the night before."""
+    night_before = "PARTITION BY tag_id ORDER BY night RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    return (
+        nearest_nodes(night_pings, "ping_time", "night")
+        .groupBy("tag_id", "night", "node_id")
+        .count()
+        .groupBy("tag_id", "night")
+        .agg(
+            F.expr("min(struct(-count, node_id)).node_id AS node_id"),
+            F.expr("sum(count) AS n_times"),
+            F.expr("max(count) / sum(count) AS share"),
+        )
+        .selectExpr("*", f"first(node_id) OVER ({night_before}) AS previous_node")
+    )
+
+
 def position_track(pings: DataFrame, node_map: DataFrame, slot: timedelta = SLOT) -> DataFrame:
     """Each tag's position per slot: the mean of the nodes that heard it, weighted by power."""
     return (

@@ -16,12 +16,14 @@ from radiotrace.session import checkpoint
 
 # The sign bit stays free, so that a word can be negated to find its lowest bit.
 _BITS_PER_WORD = 63
+# A battery that loses fewer volts a day than this outlasts any study.
+_LEAST_DRAIN = 0.0001
 
 
 def outages(
     health: DataFrame, until: datetime, longer_than: timedelta = timedelta(hours=72)
 ) -> DataFrame:
-    """The long gaps in each node's reports before ``until``; one that goes on has no next report."""
+    """The long gaps in each node's reports before ``until``; an open one has no next report."""
     reports = health.where("node_id IS NOT NULL").where(F.col("report_time") < until)
     extents = block_extents(reports, "node_id", "report_time", longer_than)
     hours = seconds_between("gap_start", F.coalesce("gap_end", F.lit(until))) / 3600
@@ -32,6 +34,38 @@ def outages(
     )
 
 
+def battery_trends(
+    health: DataFrame,
+    until: datetime,
+    look_back: timedelta = timedelta(days=28),
+    flat_volts: float = 3.3,
+    min_readings: int = 5,
+) -> DataFrame:
+    """Each node's recent battery trend, and the days from ``until`` to a flat battery at that rate.
+
+    Single readings are noisy, so ``volts`` is the value of the fitted line at ``until``. There is
+    no line for too few readings, and no ``days_left`` for a sound battery that is not falling.
+    """
+    recent = F.col("report_time").between(until - look_back, until)
+    fitted = f"count(*) >= {min_readings:d} AND min(days) < max(days)"
+    return (
+        health.dropna(subset=["node_id", "battery_volts"])
+        .where(recent)
+        .withColumn("days", seconds_between(F.lit(until), "report_time") / 86_400)
+        .groupBy("node_id")
+        .agg(
+            F.expr("count(*) AS n_readings"),
+            F.expr(f"if({fitted}, regr_intercept(battery_volts, days), NULL) AS volts"),
+            F.expr(f"if({fitted}, regr_slope(battery_volts, days), NULL) AS volts_per_day"),
+        )
+        .selectExpr(
+            "*",
+            f"CASE WHEN volts <= {flat_volts}D THEN 0 WHEN volts_per_day < -{_LEAST_DRAIN}D"
+            f" THEN floor((volts - {flat_volts}D) / -volts_per_day) END AS days_left",
+        )
+    )
+
+
 def coverage(node_map: DataFrame, health: DataFrame, store: DataFrame) -> DataFrame:
     """For every node that any table names: whether it is mapped, reports, and hears tags."""
     reporting = (

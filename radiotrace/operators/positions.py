@@ -45,7 +45,7 @@ def surveyed_nodes(health: DataFrame, areas: DataFrame, months: Sequence[str]) -
 
 
 def map_changes(node_map: DataFrame, surveyed: DataFrame) -> DataFrame:
-    """The map with surveyed positions laid over it, each node's ``action``, and how far it moved."""
+    """The map with surveyed positions laid over it, each node's ``action`` and how far it moved."""
     return (
         node_map.selectExpr("node_id", "station_id", "lon AS old_lon", "lat AS old_lat")
         .join(surveyed, "node_id", "full")
@@ -73,6 +73,34 @@ def map_bounds(node_map: DataFrame) -> DataFrame:
     return stations.union(node_map.agg(*measures).selectExpr("'all'", "bigint(NULL)", "*"))
 
 
+def check_stations(stations: DataFrame, node_map: DataFrame, near_m: float = 5000.0) -> DataFrame:
+    """Judge each station's hand-typed position against the median position of its nodes.
+
+    Returns:
+        ``station_id``, the ``finding``, the typed position's ``offset_m`` from the nodes, and the
+        ``lon`` and ``lat`` to use. The result can stand in for ``stations`` in the daylight jobs.
+    """
+    centres = exact_medians(node_map, "station_id", {"mid_lon": "lon", "mid_lat": "lat"})
+    finding = (
+        F.when(F.expr("lon IS NULL OR lat IS NULL"), "missing")
+        .when(F.isnull("mid_lon"), "no_nodes")
+        .when(F.col("offset_m") <= near_m, "ok")
+        .when(distance_m("lat", "lon", "mid_lon", "mid_lat") <= near_m, "swapped")
+        .otherwise("far")
+    )
+    mended = [
+        f"CASE WHEN finding IN ('missing', 'far') THEN mid_{axis}"
+        f" WHEN finding = 'swapped' THEN {other} ELSE {axis} END AS {axis}"
+        for axis, other in (("lon", "lat"), ("lat", "lon"))
+    ]
+    return (
+        stations.join(centres, "station_id", "left")
+        .withColumn("offset_m", distance_m("lon", "lat", "mid_lon", "mid_lat"))
+        .withColumn("finding", finding)
+        .selectExpr("station_id", "finding", "offset_m", *mended)
+    )
+
+
 def fix_quality(health: DataFrame, far_m: float = 50.0) -> DataFrame:
     """How far each node's fixes scatter around their median."""
     is_fix = is_position("longitude", "latitude")

@@ -24,7 +24,7 @@ TAG_DETAILS = (
 
 
 def in_season(roster: DataFrame, season: int) -> DataFrame:
-    """The entries of tags fitted in a year. A row without a tag can match nothing and is dropped."""
+    """The entries of tags fitted in a year. A row without a tag matches nothing and is dropped."""
     return roster.where(
         f"tag_id IS NOT NULL AND deploy_date >= make_date({season:d}, 1, 1)"
         f" AND deploy_date <= make_date({season:d}, 12, 31)"
@@ -102,7 +102,7 @@ def credit_deployments(detections: DataFrame, roster: DataFrame, zone: str) -> D
 
 
 def roster_problems(roster: DataFrame, zone: str) -> DataFrame:
-    """``roster_row``, ``tag_id`` and ``problem`` for each way an entry can lose or multiply pings."""
+    """``roster_row``, ``tag_id`` and ``problem`` for each way an entry can lose or double pings."""
     entries = with_deployment_times(roster, zone)
     checks = {
         "bad_tag": r"NOT nvl(tag_id RLIKE r'\A[0-9A-F]{8}\z', false)",

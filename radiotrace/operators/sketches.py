@@ -36,7 +36,7 @@ def signal_quantiles(store: DataFrame) -> DataFrame:
     return (
         store.groupBy("node_id")
         .agg(F.expr("count(*) AS n_pings"), levels.alias("q"))
-        .selectExpr("node_id", "n_pings", "q[0] AS rssi_p05", "q[1] AS rssi_p50", "q[2] AS rssi_p95")
+        .selectExpr("* EXCEPT (q)", "q[0] AS rssi_p05", "q[1] AS rssi_p50", "q[2] AS rssi_p95")
     )
 
 
@@ -73,7 +73,7 @@ def heavy_tags(raw: DataFrame, share: float = 0.005, tolerance: float = 0.001) -
     Every task keeps a frequent-items sketch, so the many misread ids are never shuffled. Sketches
     merge in two steps, as one task could not take those of a large cluster.
     """
-    # A sketch of m items is off by at most 3.5 / m of the rows; half the tolerance is spent on that.
+    # A sketch of m items is off by at most 3.5 / m of the rows; half the tolerance goes to that.
     tracked = math.ceil(7 / tolerance)
     threshold = share - tolerance / 2
     room = math.ceil(1 / (share - tolerance))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from radiotrace.functions.signal import is_low
+from radiotrace.functions.signal import is_low, low_condition
 from radiotrace.operators.activity import days_with_closest
 from radiotrace.operators.tracking import before_report_day
 from radiotrace.scaling.sequences import grouped_by_run
@@ -89,3 +91,58 @@ def search_list(pings: DataFrame, tags: DataFrame, node_map: DataFrame, study: S
         .join(node_map, "node_id", "left")
         .select("tag_id", "species", "reason", "last_date", "node_id", "lon", "lat")
     )
+
+
+def explain_silences(pings: DataFrame, store: DataFrame, study: Study) -> DataFrame:
+    """For each tag that was silent yesterday, whether the nodes of its last day were listening.
+
+    A node counts as listening if it logged any tag yesterday. Where none did, the ``cause`` may lie
+    with the receivers, and they are the thing to check before anyone searches for the bird.
+    """
+    listening = before_report_day(store, study, since=study.yesterday).selectExpr(
+        "node_id", "true AS listening"
+    )
+    return (
+        before_report_day(pings, study)
+        .groupBy("tag_id", "node_id")
+        .agg(F.expr("max(local_date) AS heard_on"))
+        .selectExpr("*", "max(heard_on) OVER (PARTITION BY tag_id) AS last_date")
+        .where(f"heard_on = last_date AND last_date < DATE '{study.yesterday}'")
+        .join(listening.distinct(), "node_id", "left")
+        .groupBy("tag_id", "last_date")
+        .agg(F.expr("count(*) AS n_nodes"), F.expr("count(listening) AS n_listening"))
+        .selectExpr(
+            "*",
+            "CASE n_listening WHEN 0 THEN 'nodes_quiet' WHEN n_nodes THEN 'tag_gone'"
+            " ELSE 'unclear' END AS cause",
+        )
+    )
+
+
+def score_limits(labelled: DataFrame, candidates: Sequence[Limits]) -> DataFrame:
+    """How well each candidate set of limits picks out the days whose ``label`` is true.
+
+    All candidates are counted in one pass, as the columns of a single aggregate. Without any
+    labelled day there are no scores.
+    """
+    outcomes = [
+        f"struct({limits.max_pings:d} AS max_pings, {limits.max_nodes:d} AS max_nodes,"
+        f" double('{limits.sd_below}') AS sd_below,"
+        f" count_if({low_condition(limits)}) AS n_flagged,"
+        f" count_if(label AND {low_condition(limits)}) AS n_found)"
+        for limits in candidates
+    ]
+    return (
+        labelled.where("label IS NOT NULL")
+        .selectExpr(
+            f"if(count(*) > 0, array({', '.join(outcomes)}), NULL) AS outcomes",
+            "count_if(label) AS n_stationary",
+        )
+        .selectExpr("inline(outcomes)", "n_stationary")
+        .selectExpr(
+            "*",
+            "try_divide(n_found, n_flagged) AS precision",
+            "try_divide(n_found, n_stationary) AS recall",
+            "try_divide(2 * n_found, n_flagged + n_stationary) AS f1",
+        )
+    )

@@ -57,7 +57,9 @@ def sync_files(
     fetched = downloads.selectExpr("file_name", "body AS text").where("text IS NOT NULL")
     written = write_files(fetched.join(pending.where("kind IS NOT NULL"), "file_name"), data)
     status = (
-        F.when(F.isnull("kind"), "no_kind").when(F.isnull("size_bytes"), "missing").otherwise("landed")
+        F.when(F.isnull("kind"), "no_kind")
+        .when(F.isnull("size_bytes"), "missing")
+        .otherwise("landed")
     )
     return pending.join(written, "file_path", "left").select(
         "file_name", "file_id", "kind", "target_path", status.alias("status")

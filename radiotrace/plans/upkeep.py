@@ -14,7 +14,6 @@ from radiotrace.operators.cleaning import (
 from radiotrace.operators.roster import flag_deployed
 from radiotrace.scaling.joins import rows_not_in
 from radiotrace.schemas import DETECTION_COLUMNS
-from radiotrace.session import staged
 from radiotrace.sources.store import DetectionStore
 from radiotrace.sources.versions import publish
 from radiotrace.study import Study
@@ -49,7 +48,7 @@ def backfill(
     Returns:
         One row per change, with its ``action``: ``insert`` or ``delete``.
     """
-    stored = store.read().select(*DETECTION_COLUMNS)
+    stored = store.read()
     judged = flag_deployed(stored, roster, study)
     inserts = rows_not_in(storable_detections(raw, roster, study), stored)
     changes = publish(
@@ -58,8 +57,7 @@ def backfill(
         ),
         change_log,
     )
-    kept = judged.where("deployed").drop("deployed")
-    store.replace(kept.unionByName(changes.where("action = 'insert'").drop("action")))
+    store.amend(judged.where("deployed"), changes.where("action = 'insert'"), changes)
     return changes
 
 
@@ -69,7 +67,8 @@ def compact(store: DetectionStore, change_log: str) -> DataFrame:
     Returns:
         The kept row of each ping that had several, as published to ``change_log``.
     """
-    collapsed = staged(collapse_repeats(store.read()))
-    changes = publish(collapsed.where("n_removed > 0"), change_log)
-    store.replace(collapsed)
+    stored = store.read()
+    changes = publish(collapse_repeats(stored).where("n_removed > 0"), change_log)
+    singles = stored.join(changes, ["ping_time", "tag_id", "node_id"], "left_anti")
+    store.amend(singles, changes, changes)
     return changes

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import product, starmap
+
 from pyspark.sql import DataFrame, SparkSession
 
+from radiotrace.models.stationary import labelled_days
 from radiotrace.operators import activity, daylight, stationarity
 from radiotrace.operators.tracking import before_report_day, except_report_day
 from radiotrace.queries.inputs import read_active_tags, read_tracked
 from radiotrace.schemas import DETECTION_COLUMNS
-from radiotrace.sources.tables import read_table
-from radiotrace.study import Study
+from radiotrace.sources.tables import read_table, read_tables
+from radiotrace.study import Limits, Study
+
+LIMITS_TO_TRY = tuple(starmap(Limits, product((30, 60, 240), (1, 2, 3), (2.05, 3.05, 6.05))))
 
 
 def tracked_detections(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
@@ -119,3 +125,20 @@ def tag_search_list(spark: SparkSession, data_dir: str, study: Study = Study())
     """The field crew's list: tags silent or still yesterday, and where to start searching."""
     pings, tags = read_tracked(spark, data_dir, study), read_active_tags(spark, data_dir, study)
     return stationarity.search_list(pings, tags, read_table(spark, data_dir, "node_map"), study)
+
+
+def silence_causes(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
+    """Whether a tag that was silent yesterday is gone, or its nodes heard nothing at all."""
+    store = read_table(spark, data_dir, "detection_store")
+    return stationarity.explain_silences(read_tracked(spark, data_dir, study), store, study)
+
+
+def stationary_limit_scores(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = Study(),
+    candidates: Sequence[Limits] = LIMITS_TO_TRY,
+) -> DataFrame:
+    """How well different limits for a low day match the crews' verdicts, to choose among them."""
+    stored, checks = read_tables(spark, data_dir, "detection_store", "field_checks")
+    return stationarity.score_limits(labelled_days(stored, checks, study.zone), candidates)

@@ -1,9 +1,13 @@
 """The results of the activity queries, in DuckDB SQL."""
 
-from radiotrace.queries.inputs_sql import ACTIVITY, CLOSEST_NODE, DETECTION, LOW_DAY, TRACKED, ZONE, twilight
-
-_STATION_DAYS = twilight(
-    "SELECT station_id, lon, lat, local_date FROM stations, (SELECT DISTINCT local_date FROM tracked)"
+from radiotrace.queries.inputs_sql import (
+    ACTIVITY,
+    CLOSEST_NODE,
+    DETECTION,
+    LOW_DAY,
+    STATION_DAYS,
+    TRACKED,
+    ZONE,
 )
 
 TRACKED_DETECTIONS = f"""
@@ -28,12 +32,12 @@ SELECT species, nest_id, tag_id, local_hour, {ACTIVITY} FROM recent_daylight GRO
 HOURLY_ACTIVITY_BY_STATION = f"""
 WITH {TRACKED}
 SELECT station_id, tag_id, local_hour, {ACTIVITY}
-FROM tracked JOIN ({_STATION_DAYS}) USING (station_id, local_date)
+FROM tracked JOIN ({STATION_DAYS}) USING (station_id, local_date)
 WHERE local_hour BETWEEN timezone({ZONE}, dawn) AND timezone({ZONE}, dusk - INTERVAL 60 MINUTE)
 GROUP BY ALL"""
 
 TWILIGHT_CALENDAR = f"""
-WITH {TRACKED} SELECT station_id, local_date, dawn, dusk FROM ({_STATION_DAYS})"""
+WITH {TRACKED} SELECT station_id, local_date, dawn, dusk FROM ({STATION_DAYS})"""
 
 MEAN_NODE_DEVIATION = f"""
 WITH {TRACKED}
@@ -76,11 +80,13 @@ pings AS (
     FROM tracked)
 SELECT tag_id, a.species, a.nest_id, min(ping_time) AS first_ping, max(ping_time) AS last_ping,
     count(ping_time) AS n_pings, count(DISTINCT node_id) AS n_nodes,
-    count(DISTINCT local_date) AS n_days, first(node_id ORDER BY at_node DESC, node_id) AS main_node,
+    count(DISTINCT local_date) AS n_days,
+    first(node_id ORDER BY at_node DESC, node_id) AS main_node,
     max(nullif(gap, 0)) / 1e6 AS longest_gap_s
 FROM active a LEFT JOIN pings USING (tag_id) GROUP BY ALL"""
 
-_TOTALS = "count(DISTINCT tag_id) AS n_tags, count(*) AS n_pings, count(DISTINCT node_id) AS n_nodes"
+_TOTALS = """
+    count(DISTINCT tag_id) AS n_tags, count(*) AS n_pings, count(DISTINCT node_id) AS n_nodes"""
 
 SPECIES_NEST_ROLLUP = f"""
 WITH {TRACKED}, pings AS (SELECT * FROM tracked WHERE local_date <> '2023-06-20')
@@ -148,3 +154,34 @@ SELECT tag_id, a.species,
     local_date AS last_date, closest_node AS node_id, lon, lat
 FROM active a LEFT JOIN last_days USING (tag_id) LEFT JOIN node_map m ON m.node_id = closest_node
 WHERE deploy_date < '2023-06-19' AND reason IS NOT NULL"""
+
+SILENCE_CAUSES = f"""
+WITH {TRACKED},
+last_days AS (
+    SELECT * FROM tracked WHERE local_date < '2023-06-20'
+    QUALIFY local_date = max(local_date) OVER (PARTITION BY tag_id)),
+listening AS (
+    SELECT node_id FROM detection_store WHERE timezone({ZONE}, ping_time)::DATE = '2023-06-19')
+SELECT tag_id, local_date AS last_date, count(DISTINCT node_id) AS n_nodes,
+    count(DISTINCT node_id) FILTER (node_id IN (FROM listening)) AS n_listening,
+    CASE n_listening WHEN 0 THEN 'nodes_quiet' WHEN n_nodes THEN 'tag_gone'
+        ELSE 'unclear' END AS cause
+FROM last_days WHERE local_date < '2023-06-19' GROUP BY 1, 2"""
+
+STATIONARY_LIMIT_SCORES = f"""
+WITH checked AS (
+    SELECT * FROM (
+        SELECT tag_id, timezone({ZONE}, ping_time)::DATE AS check_date, {ACTIVITY}
+        FROM detection_store GROUP BY ALL)
+    JOIN field_checks USING (tag_id, check_date) WHERE stationary IS NOT NULL
+    QUALIFY check_id = max(check_id) OVER (PARTITION BY tag_id, check_date)),
+tried AS (
+    SELECT *,
+        n_pings <= max_pings AND n_nodes <= max_nodes AND coalesce(sd_rssi, 0) < sd_below AS low
+    FROM checked, unnest([30, 60, 240]) a(max_pings), unnest([1, 2, 3]) b(max_nodes),
+        unnest([2.05e0, 3.05e0, 6.05e0]) c(sd_below))
+SELECT max_pings, max_nodes, sd_below, count(*) FILTER (low) AS n_flagged,
+    count(*) FILTER (low AND stationary) AS n_found, count(*) FILTER (stationary) AS n_stationary,
+    n_found / nullif(n_flagged, 0) AS precision, n_found / nullif(n_stationary, 0) AS recall,
+    2 * n_found / nullif(n_flagged + n_stationary, 0) AS f1
+FROM tried GROUP BY 1, 2, 3"""

@@ -66,10 +66,11 @@ def tag_multilateration(
     window: str = "1 hours",
     tags: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Where between the nodes each tag was in its final window, with a radius to search."""
+    """Where each tag was in its final window, a radius to search, and whether it is now lost."""
     final = final_window(read_tracked(spark, data_dir, study, tags=tags), study.zone, window)
     node_map = read_table(spark, data_dir, "node_map")
-    return ranging.locate_tags(final, node_map, signal_distance_model(spark, data_dir, study))
+    located = ranging.locate_tags(final, node_map, signal_distance_model(spark, data_dir, study))
+    return located.withColumn("lost", located["last_ping"] < study.midnight(study.yesterday))
 
 
 def stationary_classifier(

@@ -64,7 +64,8 @@ def station_file_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late the pings of each raw file arrived, exposing backlogs and wrong clocks."""
-    return deliveries.delays_by_file(*read_tables(spark, data_dir, "raw_detections", "landed_files"))
+    raw, landed = read_tables(spark, data_dir, "raw_detections", "landed_files")
+    return deliveries.delays_by_file(raw, landed)
 
 
 def _report(problems: DataFrame, folder: str | None, name: str) -> None:

@@ -69,7 +69,8 @@ def store_compaction(spark: SparkSession, data_dir: str, folder: str | None = No
 def store_csv_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the stored detections as time-ordered CSV, and return what the files hold."""
     stored = read_table(spark, data_dir, "detection_store")
-    return import_detections(spark, export_detections(stored, f"{folder or work_folder(spark)}/csv"))
+    path = export_detections(stored, f"{folder or work_folder(spark)}/csv")
+    return import_detections(spark, path)
 
 
 def clean_detections(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:

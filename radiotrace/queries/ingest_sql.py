@@ -33,7 +33,8 @@ pending AS (
 SYNCED_FILES = f"""
 WITH {_PENDING}
 SELECT file_name, file_id, kind, 'data/' || kind || '/' || file_name AS target_path,
-    CASE WHEN kind IS NULL THEN 'no_kind' WHEN body IS NULL THEN 'missing' ELSE 'landed' END AS status
+    CASE WHEN kind IS NULL THEN 'no_kind' WHEN body IS NULL THEN 'missing'
+        ELSE 'landed' END AS status
 FROM pending LEFT JOIN station_downloads USING (file_name)"""
 
 DETECTIONS_FROM_NEW_FILES = f"""
@@ -103,6 +104,7 @@ UNKNOWN_TAGS = f"""
 SELECT tag_id, count(*) AS n_rows, count(DISTINCT node_id) AS n_nodes,
     count(DISTINCT station_id) AS n_stations, min(ping_time) AS first_ping,
     max(ping_time) AS last_ping,
-    (SELECT max(year(deploy_date))::INTEGER FROM tag_roster e WHERE e.tag_id = d.tag_id) AS last_season
+    (SELECT max(year(deploy_date))::INTEGER FROM tag_roster e
+     WHERE e.tag_id = d.tag_id) AS last_season
 FROM raw_detections d WHERE validated = 1 AND tag_id IS NOT NULL AND NOT {_KNOWN}
 GROUP BY tag_id"""

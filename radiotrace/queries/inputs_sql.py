@@ -26,16 +26,15 @@ def distance(lon_a: str, lat_a: str, lon_b: str, lat_b: str) -> str:
 def _instant(text: str) -> str:
     """A hand-written local time as an instant. DuckDB alone would take a repeated one too late."""
     shape = r"'\d{4}-\d\d-\d\d ([01]?\d|2[0-3]):[0-5]\d'"
-    reading = f"if(regexp_full_match({text}, {shape}), try_strptime({text}, '%Y-%m-%d %H:%M'), NULL)"
+    readable = f"if(regexp_full_match({text}, {shape}), {text}, NULL)"
+    reading = f"try_strptime({readable}, '%Y-%m-%d %H:%M')"
     later = f"timezone({ZONE}, {reading})"
     earlier = f"({later} - INTERVAL 60 MINUTE)"
     return f"if(timezone({ZONE}, {earlier}) = {reading}, {earlier}, {later})"
 
 
-def twilight(places: str) -> str:
-    """A query that adds ``dawn`` and ``dusk`` to a query of ``local_date``, ``lon`` and ``lat``."""
-    return f"""
-    SELECT *,
+STATION_DAYS = """
+    SELECT station_id, local_date,
         (local_date - DATE '2000-01-01') + 0.0009e0 - lon / 360 AS d,
         357.5291 + 0.98560028 * d AS m,
         m + 1.9148 * sin(radians(m)) + 0.02 * sin(radians(2 * m)) + 0.0003 * sin(radians(3 * m))
@@ -47,19 +46,21 @@ def twilight(places: str) -> str:
             THEN degrees(acos(c)) / 360 END AS h,
         to_timestamp(946728000 + floor((noon - h) * 86400)) AS dawn,
         to_timestamp(946728000 + floor((noon + h) * 86400)) AS dusk
-    FROM ({places})"""
+    FROM stations, (SELECT DISTINCT local_date FROM tracked)"""
 
 
 def in_areas(points: str) -> str:
-    """A query of ``node_id`` and ``area_id`` for each point of a table and polygon that holds it."""
+    """A query of ``node_id`` and ``area_id`` for each point and each polygon that holds it."""
     return f"""
     SELECT node_id, area_id
     FROM {points}, (
-        SELECT area_id, ring[i][1] AS x1, ring[i][2] AS y1, ring[i + 1][1] AS x2, ring[i + 1][2] AS y2
+        SELECT area_id, ring[i][1] AS x1, ring[i][2] AS y1,
+            ring[i + 1][1] AS x2, ring[i + 1][2] AS y2
         FROM (SELECT *, unnest(range(1, len(ring))) AS i
               FROM (SELECT area_id, unnest(rings) AS ring FROM study_areas)))
     GROUP BY node_id, area_id
-    HAVING count_if((y1 > lat) <> (y2 > lat) AND lon < x1 + (lat - y1) / (y2 - y1) * (x2 - x1)) % 2 = 1
+    HAVING count_if((y1 > lat) <> (y2 > lat)
+            AND lon < x1 + (lat - y1) / (y2 - y1) * (x2 - x1)) % 2 = 1
         OR bool_or((x2 - x1) * (lat - y1) = (y2 - y1) * (lon - x1)
             AND (lon - x1) * (lon - x2) <= 0 AND (lat - y1) * (lat - y2) <= 0)"""
 
@@ -95,7 +96,8 @@ def final_window(time_round: str) -> str:
     return f"""
     SELECT * FROM (SELECT *, {time_round} AS time_round FROM tracked)
     WINDOW latest AS (PARTITION BY tag_id ORDER BY ping_time DESC)
-    QUALIFY local_date = first(local_date) OVER latest AND time_round = first(time_round) OVER latest"""
+    QUALIFY local_date = first(local_date) OVER latest
+        AND time_round = first(time_round) OVER latest"""
 
 
 OFFERS = """
@@ -120,8 +122,9 @@ station_lines AS (
     SELECT file_name, kind, lines[1] AS header, unnest(lines[2:]) AS cells FROM station_files),
 raw_lines AS (
     SELECT file_name,
-        timezone('UTC', try_cast(regexp_extract(cells[1],
-            '^(\\d{{4}}-\\d\\d-\\d\\d[ T]\\d\\d:\\d\\d:\\d\\d(\\.\\d+)?)Z?$', 1) AS TIMESTAMP)) AS ping_time,
+        timezone('UTC', try_cast(regexp_extract(
+            cells[1], '^(\\d{{4}}-\\d\\d-\\d\\d[ T]\\d\\d:\\d\\d:\\d\\d(\\.\\d+)?)Z?$', 1
+        ) AS TIMESTAMP)) AS ping_time,
         try_cast(regexp_extract(cells[2], '^[-+]?\\d+$') AS BIGINT) AS radio_id,
         cells[3] AS tag_id, try_cast(cells[4] AS DOUBLE) AS tag_rssi, cells[5] AS node_id,
         try_cast(regexp_extract(cells[6], '^[-+]?\\d+$') AS INTEGER) AS validated

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from radiotrace.operators import company, movement, sightings
+from radiotrace.operators.daylight import night_pings_by_station
 from radiotrace.queries.inputs import read_active_tags, read_tracked
 from radiotrace.schemas import DETECTION_COLUMNS
 from radiotrace.sources.tables import read_table, read_tables
@@ -94,3 +95,10 @@ def tag_co_presence(spark: SparkSession, data_dir: str, study: Study = Study())
 def tag_groups(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The groups of birds that keep company each day, to follow broods as they break up."""
     return company.daily_groups(read_tracked(spark, data_dir, study), study.zone)
+
+
+def night_roosts(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
+    """The node at which each bird spent each night, to find roosts and see when they change."""
+    pings = read_tracked(spark, data_dir, study, reuse=True)
+    stations = read_table(spark, data_dir, "stations")
+    return movement.roosts(night_pings_by_station(pings, stations, study))

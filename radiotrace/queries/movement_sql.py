@@ -1,6 +1,15 @@
 """The results of the movement queries, in DuckDB SQL."""
 
-from radiotrace.queries.inputs_sql import DETECTION, TRACKED, ZONE, distance, final_window, in_areas, rounded
+from radiotrace.queries.inputs_sql import (
+    DETECTION,
+    STATION_DAYS,
+    TRACKED,
+    ZONE,
+    distance,
+    final_window,
+    in_areas,
+    rounded,
+)
 
 _SLOT = "to_timestamp(floor((epoch_us(ping_time) + 120000000) / 240000000) * 240)"
 _ODD_DAY = "(local_date - ((day(local_date) - 1) % 2)::INTEGER)::TIMESTAMP"
@@ -39,7 +48,8 @@ SELECT {DETECTION}, nest_id, time_round FROM ({final_window(_ROUNDINGS["1 hours"
 
 LAST_SIGNAL_MAP = f"""
 WITH {TRACKED}
-SELECT *, row_number() OVER (PARTITION BY tag_id ORDER BY rssi DESC, node_id)::INTEGER AS strength_rank
+SELECT *,
+    row_number() OVER (PARTITION BY tag_id ORDER BY rssi DESC, node_id)::INTEGER AS strength_rank
 FROM (
     SELECT tag_id, node_id, max(rssi) AS rssi, lon, lat
     FROM ({final_window(_ROUNDINGS["6 hours"])}) JOIN node_map USING (node_id) GROUP BY ALL)"""
@@ -108,3 +118,18 @@ reach AS (
     UNION SELECT r.local_date, r.tag_id, m.other
     FROM reach r JOIN met m ON r.local_date = m.local_date AND r.other = m.tag_id)
 SELECT local_date, tag_id, min(other) AS group_id, count(*) AS group_size FROM reach GROUP BY ALL"""
+
+NIGHT_ROOSTS = f"""
+WITH {TRACKED},
+times AS (
+    SELECT tag_id, ping_time, local_date - (ping_time < dawn)::INTEGER AS night,
+        first(node_id ORDER BY rssi DESC, node_id) AS node_id
+    FROM tracked JOIN ({STATION_DAYS}) USING (station_id, local_date)
+    WHERE ping_time NOT BETWEEN dawn AND dusk GROUP BY 1, 2, 3),
+roosts AS (
+    SELECT tag_id, night, node_id, (sum(count(*)) OVER that_night)::BIGINT AS n_times,
+        count(*) / n_times AS share
+    FROM times GROUP BY 1, 2, 3 WINDOW that_night AS (PARTITION BY tag_id, night)
+    QUALIFY row_number() OVER (that_night ORDER BY count(*) DESC, node_id) = 1)
+SELECT r.*, p.node_id AS previous_node
+FROM roosts r LEFT JOIN roosts p ON p.tag_id = r.tag_id AND p.night = r.night - 1"""

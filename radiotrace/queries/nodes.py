@@ -81,3 +81,15 @@ def node_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def node_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The networks of receivers with unbroken coverage, from the pings they hear together."""
     return network.networks(read_table(spark, data_dir, "detection_store"))
+
+
+def node_battery_outlook(
+    spark: SparkSession, data_dir: str, until: datetime = END_OF_HEALTH_REPORTS
+) -> DataFrame:
+    """How fast each receiver's battery is draining, to change it before the node goes dark."""
+    return network.battery_trends(read_table(spark, data_dir, "node_health"), until)
+
+
+def station_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations whose typed position is missing, swapped or far off, which spoils their daylight."""
+    return positions.check_stations(*read_tables(spark, data_dir, "stations", "node_map"))

@@ -25,7 +25,8 @@ FROM (SELECT *, unnest(range(len(rings[r + 1]))) AS v
 NODE_MAP_CHANGES = f"""
 WITH {_SURVEYED}
 SELECT node_id,
-    CASE WHEN m.lon IS NULL THEN 'insert' WHEN s.lon IS NULL THEN 'keep' ELSE 'update' END AS action,
+    CASE WHEN m.lon IS NULL THEN 'insert' WHEN s.lon IS NULL THEN 'keep'
+        ELSE 'update' END AS action,
     coalesce(s.lon, m.lon) AS lon, coalesce(s.lat, m.lat) AS lat,
     {distance("m.lon", "m.lat", "s.lon", "s.lat")} AS moved_m
 FROM node_map m FULL JOIN surveyed s USING (node_id)"""
@@ -43,7 +44,7 @@ centred AS (
 SELECT node_id, n_reports, count(metres) AS n_fixes, median(metres) AS median_error_m,
     max(metres) AS max_error_m, count(*) FILTER (metres > 50) AS n_far
 FROM (SELECT node_id, count(*) AS n_reports FROM node_health WHERE node_id IS NOT NULL GROUP BY 1)
-LEFT JOIN (SELECT node_id, {distance("lon", "lat", "x", "y")} AS metres FROM centred) USING (node_id)
+LEFT JOIN (SELECT *, {distance("lon", "lat", "x", "y")} AS metres FROM centred) USING (node_id)
 GROUP BY ALL"""
 
 NODE_OUTAGES = """
@@ -73,3 +74,31 @@ reach AS (
 SELECT node_id, min(other) AS network_id, count(*) AS network_size,
     (SELECT count(*) - 1 FROM together t WHERE t.node_id = r.node_id) AS n_neighbours
 FROM reach r GROUP BY node_id"""
+
+NODE_BATTERY_OUTLOOK = """
+WITH readings AS (
+    SELECT node_id, battery_volts AS y,
+        (epoch_us(report_time) - epoch_us(TIMESTAMPTZ '2023-07-10 00:00:00+00')) / 86400e6 AS x
+    FROM node_health WHERE node_id IS NOT NULL AND y IS NOT NULL AND x BETWEEN -28 AND 0),
+lines AS (
+    SELECT node_id, regr_intercept(y, x) AS volts, regr_slope(y, x) AS volts_per_day
+    FROM readings GROUP BY node_id HAVING count(*) >= 5 AND count(DISTINCT x) > 1)
+SELECT node_id, count(*) AS n_readings, volts, volts_per_day,
+    CASE WHEN volts <= 3.3 THEN 0
+        WHEN volts_per_day < -0.0001 THEN floor((3.3 - volts) / volts_per_day)
+    END::BIGINT AS days_left
+FROM readings LEFT JOIN lines USING (node_id) GROUP BY node_id, volts, volts_per_day"""
+
+STATION_POSITION_AUDIT = f"""
+WITH judged AS (
+    SELECT *, {distance("lon", "lat", "x", "y")} AS offset_m,
+        CASE WHEN lon + lat IS NULL THEN ('missing', x, y)
+            WHEN x IS NULL THEN ('no_nodes', lon, lat)
+            WHEN offset_m <= 5000 THEN ('ok', lon, lat)
+            WHEN {distance("lat", "lon", "x", "y")} <= 5000 THEN ('swapped', lat, lon)
+            ELSE ('far', x, y) END AS verdict
+    FROM stations LEFT JOIN (
+        SELECT station_id, median(lon) AS x, median(lat) AS y FROM node_map GROUP BY station_id
+    ) USING (station_id))
+SELECT station_id, verdict[1] AS finding, offset_m, verdict[2] AS lon, verdict[3] AS lat
+FROM judged"""

@@ -5,7 +5,8 @@ from radiotrace.queries.inputs_sql import ACTIVITY, TRACKED, final_window, round
 
 DAILY_REPORT = f"""
 WITH {TRACKED}
-SELECT 'yesterday' AS section, a.species, a.nest_id, a.tag_id, TIMESTAMP '2023-06-19' AS period_start,
+SELECT 'yesterday' AS section, a.species, a.nest_id, a.tag_id,
+    TIMESTAMP '2023-06-19' AS period_start,
     coalesce(n_pings, 0) AS n_pings, coalesce(n_nodes, 0) AS n_nodes, sd_rssi,
     coalesce(closest_node, 'NA') AS closest_node
 FROM active a LEFT JOIN tag_days d ON a.tag_id = d.tag_id AND local_date = '2023-06-19'

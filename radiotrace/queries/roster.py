@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from radiotrace.operators import roster
 from radiotrace.operators.cleaning import valid_readings
+from radiotrace.operators.misreads import near_misses
 from radiotrace.sources.tables import read_table, read_tables
 from radiotrace.study import Study
 
@@ -32,3 +33,8 @@ def pings_by_deployment(spark: SparkSession, data_dir: str, study: Study = Study
     """The raw pings credited to the bird that wore the tag at the time, over all seasons."""
     raw, entries = read_tables(spark, data_dir, "raw_detections", "tag_roster")
     return roster.credit_deployments(valid_readings(raw), entries, study.zone)
+
+
+def misread_tags(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
+    """Heard ids that nearly match the roster, telling its typos from the receivers' misreads."""
+    return near_misses(*read_tables(spark, data_dir, "raw_detections", "tag_roster"), study.season)

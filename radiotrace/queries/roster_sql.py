@@ -14,14 +14,16 @@ FROM entries WHERE deploy_date IS NOT NULL"""
 ROSTER_PROBLEMS = f"""
 WITH {ENTRIES},
 lasting AS (
-    SELECT *, coalesce(recovered_at, 'infinity') AS ends_at FROM entries WHERE deployed_at < ends_at)
+    SELECT *, coalesce(recovered_at, 'infinity') AS ends_at
+    FROM entries WHERE deployed_at < ends_at)
 SELECT roster_row, tag_id, 'bad_tag' AS problem FROM entries
 WHERE tag_id IS NULL OR NOT regexp_full_match(tag_id, '[0-9A-F]{{8}}')
 UNION ALL SELECT roster_row, tag_id, 'bad_start' FROM entries WHERE deployed_at IS NULL
 UNION ALL SELECT roster_row, tag_id, 'bad_end' FROM entries
 WHERE recovered_on IS NOT NULL AND recovered_at IS NULL
 UNION ALL SELECT roster_row, tag_id, 'empty_interval' FROM entries WHERE recovered_at <= deployed_at
-UNION ALL SELECT DISTINCT a.roster_row, tag_id, 'overlap' FROM lasting a JOIN lasting b USING (tag_id)
+UNION ALL SELECT DISTINCT a.roster_row, tag_id, 'overlap'
+FROM lasting a JOIN lasting b USING (tag_id)
 WHERE a.roster_row <> b.roster_row AND a.deployed_at < b.ends_at AND b.deployed_at < a.ends_at"""
 
 PINGS_BY_DEPLOYMENT = f"""
@@ -36,3 +38,20 @@ credited AS (
 SELECT roster_row, entries.tag_id, season, count(ping_time) AS n_pings,
     count(DISTINCT node_id) AS n_nodes, min(ping_time) AS first_ping, max(ping_time) AS last_ping
 FROM entries LEFT JOIN credited USING (roster_row) GROUP BY ALL"""
+
+MISREAD_TAGS = """
+WITH listed AS (
+    SELECT DISTINCT tag_id AS roster_tag_id, upper(trim(tag_id, ' ')) AS b,
+        (SELECT count(*) FROM raw_detections r WHERE r.tag_id = e.tag_id) AS roster_tag_rows
+    FROM tag_roster e WHERE year(deploy_date) = 2023 AND tag_id IS NOT NULL),
+heard AS (
+    SELECT tag_id, upper(trim(tag_id, ' ')) AS a, count(*) AS n_rows FROM raw_detections
+    WHERE tag_id NOT IN (SELECT roster_tag_id FROM listed) GROUP BY tag_id)
+SELECT tag_id, n_rows, roster_tag_id, roster_tag_rows,
+    if(a = b, 'spelling', 'one_character') AS difference,
+    if(roster_tag_rows < n_rows, 'roster_typo', 'misread') AS likely_cause
+FROM heard, listed
+WHERE a = b
+    OR (length(a) = 8 AND length(b) = 8 AND len([i FOR i IN range(1, 9) IF a[i] <> b[i]]) = 1)
+QUALIFY row_number() OVER (
+    PARTITION BY tag_id ORDER BY a <> b, roster_tag_rows DESC, roster_tag_id) = 1"""

@@ -46,10 +46,12 @@ def exact_medians(
             bracketed = join_lookup(bracketed, bounds, [key], "left", spread_by=value)
         else:
             low = high = "double(NULL)"
-        tallies.append(f"""struct(
-            count({value}) AS n, count_if({value} <= {low}) AS n_below,
-            sort_array(collect_list(if({value} <= {low} OR {value} >= {high}, NULL, {value}))) AS inside,
-            max({low}) AS low, max({high}) AS high) AS {name}""")
+        inside = f"if({value} <= {low} OR {value} >= {high}, NULL, {value})"
+        tallies.append(
+            f"struct(count({value}) AS n, count_if({value} <= {low}) AS n_below,"
+            f" sort_array(collect_list({inside})) AS inside,"
+            f" max({low}) AS low, max({high}) AS high) AS {name}"
+        )
         lower, upper = (_value_at(name, f"({name}.n - {i}) div 2") for i in (1, 0))
         results[name] = F.expr(f"if({name}.n > 0, {lower} / 2 + {upper} / 2, NULL)")
     return bracketed.groupBy(key).agg(*map(F.expr, tallies), *others).withColumns(results)

@@ -30,7 +30,7 @@ def export_detections(detections: DataFrame, folder: str) -> str:
 
 
 def import_detections(spark: SparkSession, path: str) -> DataFrame:
-    """Read exported detections back. Ids are never null, so an id that reads ``NA`` is that text."""
+    """Read exported detections back. Ids are never null, so one that reads ``NA`` is that text."""
     schema = "time timestamp, radio_id bigint, tag_id string, rssi double, node_id string"
     reader = spark.read.schema(schema).options(**_FORMAT)
     return reader.csv(path, nullValue="NA", multiLine=True, mode="FAILFAST").selectExpr(

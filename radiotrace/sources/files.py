@@ -43,9 +43,8 @@ def safe_file_name(name: Column | str) -> Column:
     encoded = F.url_encode(name)
     for character in "._*":
         encoded = F.replace(encoded, F.lit(character), F.lit(f"%{ord(character):X}"))
-    return F.coalesce(
-        F.when(F.length(name) == 0, _NO_NAME).when(F.rlike(name, F.lit(_AWKWARD_NAME)), encoded), name
-    )
+    awkward = F.rlike(name, F.lit(_AWKWARD_NAME))
+    return F.coalesce(F.when(F.length(name) == 0, _NO_NAME).when(awkward, encoded), name)
 
 
 def path_in_folder(folder: Column | str, name: Column | str) -> Column:

@@ -15,9 +15,10 @@ ENTRY_SCHEMA = "id string, name string"
 
 
 def offered_files(responses: DataFrame) -> DataFrame:
-    """One row per named entry: its response's columns, ``file_type``, ``file_id``, ``file_name``."""
+    """Each named entry as ``file_type``, ``file_id`` and ``file_name``, beside its response."""
     kept = [column for column in responses.columns if column != "body"]
-    one_by_one = F.transform(parse_json("entries", LIST_SCHEMA), lambda e: parse_json(e, ENTRY_SCHEMA))
+    texts = parse_json("entries", LIST_SCHEMA)
+    one_by_one = F.transform(texts, lambda text: parse_json(text, ENTRY_SCHEMA))
     entries = F.coalesce(parse_json("entries", f"array<struct<{ENTRY_SCHEMA}>>"), one_by_one)
     return (
         on_all_cores(responses, "response_id")

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from radiotrace.functions.clock import utc_date
 from radiotrace.scaling.joins import fits_broadcast, rows_not_in
+from radiotrace.scaling.pruning import distinct_dates, on_dates
 from radiotrace.schemas import DETECTION_COLUMNS, DETECTIONS
 from radiotrace.session import checkpoint, side_by_side
+from radiotrace.sources.folders import child_names, create_marker
 from radiotrace.sources.tables import empty_table
 from radiotrace.sources.versions import Versions
 
-_SCHEMA = f"{DETECTIONS}, utc_date date"
+_SCHEMA = f"{DETECTIONS}, utc_date date, version int"
+_REPLACED_DATES = "_replaced_dates"
 
 
 class DetectionStore:
@@ -33,15 +36,24 @@ class DetectionStore:
 
     def read(self) -> DataFrame:
         """All stored rows. Filters on their ``utc_date`` skip whole folders."""
-        paths = [version.path for version in self.versions.current()]
-        return self.read_parts(paths) if paths or self.history is None else _dated(self.history)
+        current = self.versions.current()
+        if not current and self.history is not None:
+            return _dated(self.history)
+        rows = self._load([version.path for version in current])
+        rewritten_in = {
+            day: version.number
+            for version in current
+            if version.extent == "amendment"
+            for day in child_names(self.spark, f"{version.path}/{_REPLACED_DATES}")
+        }
+        if rewritten_in:
+            by_date = ", ".join(f"DATE '{day}', {number}" for day, number in rewritten_in.items())
+            rows = rows.where(f"version >= coalesce(map({by_date})[utc_date], 0)")
+        return rows.drop("version")
 
     def read_parts(self, paths: Sequence[str]) -> DataFrame:
         """The rows of some additions, given the paths that ``add`` returned."""
-        if not paths:
-            return empty_table(self.spark, _SCHEMA)
-        reader = self.spark.read.schema(_SCHEMA).option("basePath", self.versions.folder)
-        return reader.parquet(*paths).select(*DETECTION_COLUMNS, "utc_date")
+        return self._load(paths).drop("version")
 
     def add(self, detections: DataFrame) -> str:
         """Store the distinct rows that are not held yet, and return the path that they are in.
@@ -49,38 +61,59 @@ class DetectionStore:
         Nothing is rewritten, and only stored rows that could equal a new one are compared. So the
         cost follows the new data and not the history.
         """
-        stored = self.read()
-        steps = [partial(_possible_copies, stored, detections)]
+        steps = [partial(_possible_copies, self.read(), detections)]
         if self.history is not None and not self.versions.current():
             steps.append(partial(self.replace, self.history))
         rivals, *_ = side_by_side(self.spark, steps)
-        lacking = rows_not_in(detections.select(*DETECTION_COLUMNS), rivals)
-        return self._write(lacking, whole=False)
+        with self.versions.write("increment") as path:
+            _write_by_date(rows_not_in(detections.select(*DETECTION_COLUMNS), rivals), path)
+        return path
 
     def replace(self, detections: DataFrame) -> None:
-        """Make the given distinct rows the whole content. They may derive from ``read()``."""
-        self._write(detections, whole=True)
-
-    def _write(self, detections: DataFrame, whole: bool) -> str:
-        # Rebalancing gives each date few files, yet splits a date that is too large for one task.
-        by_date = (
-            _dated(detections)
-            .hint("rebalance", "utc_date")
-            .sortWithinPartitions("utc_date", "ping_time", "tag_id")
-        )
-        with self.versions.write(whole) as path:
-            by_date.write.partitionBy("utc_date").parquet(path)
-        return path
+        """Make the given distinct rows the whole content.
+
+        They may derive from ``read()``. Passing just that merges the files of many small additions.
+        """
+        with self.versions.write() as path:
+            _write_by_date(detections, path)
+
+    def amend(self, kept: DataFrame, added: DataFrame, changes: DataFrame) -> None:
+        """Make ``kept`` and ``added`` the content, rewriting only the dates of ``changes``.
+
+        Args:
+            kept: The rows of ``read()`` that stay.
+            changes: A detection from every date on which a row is added or does not stay.
+        """
+        content = kept.select(*DETECTION_COLUMNS, "utc_date").union(_dated(added))
+        if not self.versions.current():
+            self.replace(content)
+        elif dates := distinct_dates(_dated(changes), "utc_date"):
+            with self.versions.write("amendment") as path:
+                _write_by_date(on_dates(content, "utc_date", dates), path)
+                for day in dates:
+                    create_marker(self.spark, f"{path}/{_REPLACED_DATES}/{day}")
+
+    def _load(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, _SCHEMA)
+        reader = self.spark.read.schema(_SCHEMA).option("basePath", self.versions.folder)
+        return reader.parquet(*paths).select(*DETECTION_COLUMNS, "utc_date", "version")
 
 
 def _possible_copies(stored: DataFrame, detections: DataFrame) -> DataFrame:
     """The stored rows on the dates of the detections and, if these are few, of their tags."""
     touched = checkpoint(_dated(detections).select("utc_date", "tag_id").distinct())
-    [(days,)] = touched.selectExpr("collect_set(unix_date(utc_date))").collect()
-    on_days = stored.where(f"unix_date(utc_date) IN ({', '.join(map(str, days)) or 'NULL'})")
+    same_dates = on_dates(stored, "utc_date", distinct_dates(touched, "utc_date"))
     if fits_broadcast(touched):
-        return on_days.join(F.broadcast(touched), touched.columns, "left_semi")
-    return on_days
+        return same_dates.join(F.broadcast(touched), touched.columns, "left_semi")
+    return same_dates
+
+
+def _write_by_date(detections: DataFrame, path: str) -> None:
+    # Rebalancing gives each date few files, yet splits a date that is too large for one task.
+    balanced = _dated(detections).hint("rebalance", "utc_date")
+    ordered = balanced.sortWithinPartitions("utc_date", "ping_time", "tag_id")
+    ordered.write.partitionBy("utc_date").parquet(path)
 
 
 def _dated(detections: DataFrame) -> DataFrame:

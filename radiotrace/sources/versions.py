@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,12 +18,15 @@ from radiotrace.sources.folders import child_names, create_marker
 
 NO_BATCH = -1
 
+# A version is the whole content, rows to add to what came before, or rows that replace some of it.
+Extent = Literal["whole", "increment", "amendment"]
+
 
 class Version(NamedTuple):
-    """A finished write: the ``whole`` content or an increment, by a stream's ``batch`` or not."""
+    """A finished write, with the micro-batch that made it if there was one."""
 
     number: int
-    whole: bool
+    extent: Extent
     batch: int
     path: str
 
@@ -40,8 +43,8 @@ class Versions:
         finished = sorted(map(self._parse, child_names(self.spark, f"{self.folder}/_finished")))
         if before_batch is not None:
             finished = [version for version in finished if version.batch < before_batch]
-        base = max((i for i, version in enumerate(finished) if version.whole), default=0)
-        return finished[base:]
+        wholes = [i for i, version in enumerate(finished) if version.extent == "whole"]
+        return finished[max(wholes, default=0) :]
 
     def latest_path(self) -> str:
         """The folder of the latest version."""
@@ -51,18 +54,17 @@ class Versions:
         return current[-1].path
 
     @contextmanager
-    def write(self, whole: bool = True, batch: int = NO_BATCH) -> Iterator[str]:
+    def write(self, extent: Extent = "whole", batch: int = NO_BATCH) -> Iterator[str]:
         """Yield an unused path, and make it the latest version if the block succeeds."""
         names = child_names(self.spark, self.folder)
         taken = [int(name.partition("=")[2]) for name in names if name.startswith("version=")]
         number = max(taken, default=0) + 1
         yield self._path(number)
-        extent = "whole" if whole else "increment"
         create_marker(self.spark, f"{self.folder}/_finished/{number}.{extent}.{batch}")
 
     def _parse(self, marker: str) -> Version:
         number, extent, batch = marker.split(".")
-        return Version(int(number), extent == "whole", int(batch), self._path(int(number)))
+        return Version(int(number), extent, int(batch), self._path(int(number)))
 
     def _path(self, number: int) -> str:
         return f"{self.folder}/version={number}"

@@ -11,7 +11,7 @@ from radiotrace.streaming.upserts import UpsertTable
 from radiotrace.streaming.warm_up import WarmUpGate
 from radiotrace.study import Study
 
-_DAY = ["tag_id", "local_date"]
+_DAY = ["local_date", "tag_id"]
 
 
 class LiveDailyActivity(StreamingJob):
@@ -55,7 +55,10 @@ class LiveDailyActivity(StreamingJob):
         old = self.moments.before(batch_id, new.select(*_DAY))
         by_node = self.moments.replace(batch_id, _pool(new.unionByName(old), [*_DAY, "node_id"]))
         days = _pool(by_node, _DAY).selectExpr(
-            *_DAY, "n AS n_pings", "n_parts AS n_nodes", "sqrt(try_divide(squares, n - 1)) AS sd_rssi"
+            *_DAY,
+            "n AS n_pings",
+            "n_parts AS n_nodes",
+            "sqrt(try_divide(squares, n - 1)) AS sd_rssi",
         )
         return self.days.replace(batch_id, days)
 

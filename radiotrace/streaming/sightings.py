@@ -33,7 +33,9 @@ class LastSeenBoard(StreamingJob):
         self.latest = UpsertTable(
             spark, f"{folder}/latest_by_node", ["tag_id"], f"{sighting}, first_ping timestamp"
         )
-        self.board = UpsertTable(spark, f"{folder}/board", ["tag_id"], f"{sighting}, n_nodes bigint")
+        self.board = UpsertTable(
+            spark, f"{folder}/board", ["tag_id"], f"{sighting}, n_nodes bigint"
+        )
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         new = batch.selectExpr(
@@ -149,7 +151,9 @@ class SilenceAlerts(StreamingJob):
         self.until = until
         self.longer_than = longer_than
         self.tags = active_entries(roster, study.season).select("tag_id")
-        schema = "tag_id string, heard_from timestamp, silent_since timestamp, heard_again timestamp"
+        schema = (
+            "tag_id string, heard_from timestamp, silent_since timestamp, heard_again timestamp"
+        )
         self.spells = UpsertTable(roster.sparkSession, f"{folder}/alerts", ["tag_id"], schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -168,7 +172,7 @@ class SilenceAlerts(StreamingJob):
             "tag_id",
             "timestamp_micros(start) AS heard_from",
             "timestamp_micros(stop) AS silent_since",
-            "timestamp_micros(lead(start) OVER (PARTITION BY tag_id ORDER BY start)) AS heard_again",
+            "timestamp_micros(lead(start) OVER (PARTITION BY tag_id ORDER BY stop)) AS heard_again",
         )
         self.spells.replace(batch_id, spells)
 

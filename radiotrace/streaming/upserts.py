@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from radiotrace.scaling.joins import fits_broadcast
+from radiotrace.scaling.pruning import distinct_dates, on_dates
+from radiotrace.session import checkpoint
 from radiotrace.sources.tables import empty_table
-from radiotrace.sources.versions import Version, Versions
+from radiotrace.sources.versions import Extent, Version, Versions
 
-MAX_INCREMENTS = 32
+MAX_AMENDMENTS = 32
 
 
 class UpsertTable:
     """A table in which each micro-batch replaces all the rows of some keys.
 
-    After ``max_increments`` batches the table is written whole again, which keeps reads cheap.
+    Files are sorted by the key, so a date is best put first in it. After ``max_amendments`` batches
+    the table is written whole again, which keeps reads cheap.
     """
 
     def __init__(
@@ -26,12 +30,12 @@ class UpsertTable:
         folder: str,
         key: Sequence[str],
         schema: str,
-        max_increments: int = MAX_INCREMENTS,
+        max_amendments: int = MAX_AMENDMENTS,
     ) -> None:
         self.spark = spark
         self.key = list(key)
         self.columns = StructType.fromDDL(schema).names
-        self.max_increments = max_increments
+        self.max_amendments = max_amendments
         self._schema = f"{schema}, _batch bigint, _cleared boolean"
         self._versions = Versions(spark, folder)
 
@@ -55,11 +59,10 @@ class UpsertTable:
             if clear is not None and versions:
                 cleared = clear.selectExpr(*self.key, "true AS _cleared").distinct()
                 change = change.unionByName(cleared, allowMissingColumns=True)
-            with self._versions.write(whole=not versions, batch=batch_id) as path:
-                change.selectExpr("*", f"{batch_id}L AS _batch").write.parquet(path)
-            if len(versions) >= self.max_increments:
-                with self._versions.write(whole=True, batch=batch_id) as path:
-                    self._resolve(self._versions.current()).write.parquet(path)
+            stamped = change.selectExpr("*", f"{batch_id}L AS _batch")
+            self._write(stamped, batch_id, "amendment" if versions else "whole")
+            if len(versions) >= self.max_amendments:
+                self._write(self._resolve(self._versions.current()), batch_id, "whole")
         written = self._load(self._versions.current()[-1:])
         return written.where(f"_batch = {batch_id} AND NOT _cleared").select(*self.columns)
 
@@ -71,9 +74,21 @@ class UpsertTable:
 
     def _resolve(self, versions: list[Version], keys: DataFrame | None = None) -> DataFrame:
         rows = self._load(versions)
-        if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+        if versions and keys is not None:
+            rows = _of_keys(rows, checkpoint(keys.distinct()))
         if len(versions) > 1:
             newest = rows.groupBy(*self.key).agg(F.expr("max(_batch) AS _batch"))
             rows = rows.join(newest, newest.columns, "left_semi")
         return rows.where("NOT _cleared")
+
+    def _write(self, rows: DataFrame, batch_id: int, extent: Extent) -> None:
+        with self._versions.write(extent, batch_id) as path:
+            rows.sortWithinPartitions(*self.key).write.parquet(path)
+
+
+def _of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of some keys. Dates among these skip the parts of the files that hold others."""
+    for column, kind in keys.dtypes:
+        if kind == "date":
+            rows = on_dates(rows, column, distinct_dates(keys, column))
+    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")

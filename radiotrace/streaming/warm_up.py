@@ -29,7 +29,7 @@ class WarmUpGate:
         self.held = UpsertTable(roster.sparkSession, folder, ["tag_id"], schema)
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The pings that become tracked now, with local time and their tag's ``latest_in_batch``."""
+        """The newly tracked pings, with their local time and their tag's ``latest_in_batch``."""
         arrived = batch.selectExpr(*self.held.columns, "true AS is_new")
         waiting = self.held.before(batch_id, batch.select("tag_id")).selectExpr("*", "false")
         pings = arrived.union(waiting)

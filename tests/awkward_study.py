@@ -66,18 +66,19 @@ def write_awkward_study(folder, seed):
     def report():
         node = rng.choice([*NODES, "deaf"])
         lon = -78.0 + (len(node) + rng.choice([0, 0, 0, 1 / 16])) / 1024
-        lon, lat = rng.choices([(lon, 39.0), (0.0, 0.0), (0.0, 39.0), (500.0, 39.0)], [20, 1, 1, 1])[0]
+        lon, lat = rng.choice([(lon, 39.0)] * 20 + [(0.0, 0.0), (0.0, 39.0), (500.0, 39.0)])
         at = utc("2023-07-10") - timedelta(hours=72 * rng.randint(-1, 25))
         name = f"s.node-health.2023-0{rng.randint(4, 7)}-01.csv"
-        return maybe(at), maybe(node), maybe(lon), maybe(lat), maybe(rng.choice([3.5, 4.0])), name, 1
+        return *map(maybe, (at, node, lon, lat, rng.choice([3.5, 4.0]))), name, 1
 
     def line(at, radio, tag, rssi, node):
         return f"{at:%Y-%m-%dT%H:%M:%S.%fZ},{radio or 'NA'},{tag},{rssi},{node.split(',')[0]},1"
 
     stored = list(dict.fromkeys(pings(2500)))
     names = [f"s.raw.2023-06-{day:02}.csv" for day in (1, 2, 5, 9, 31)]
+    flags = [1, 1, 1, 1, 0, 2, None]
     raw = [
-        (*map(maybe, row), rng.choice([1, 1, 1, 1, 0, 2, None]), rng.choice(names), rng.randint(1, 2))
+        (*map(maybe, row), rng.choice(flags), rng.choice(names), rng.randint(1, 2))
         for row in rng.choices(pings(500) + stored[:200], k=3000)
     ]
     bodies = {name: "\r\n".join(["header", *(line(*row) for row in pings(40))]) for name in names}
@@ -94,13 +95,20 @@ def write_awkward_study(folder, seed):
         node_health=[report() for _ in range(400)],
         node_map=[(n, i % 2, west + i / 1024, 39 + i * i / 4096) for i, n in enumerate(NODES[1:])],
         study_areas=[(1, 1, None, [box]), (2, 1, "", [box[::-1]])],
-        stations=[(1, "a", -78.0, 39.0), (2, "b", 39.0, -78.0), (3, "c", None, 1.0), (4, "d", 110.0, 0.0)],
-        file_manifests=[(i, i % 2, ANCHORS[i], b) for i, b in enumerate([listing] * 3 + ["{", None])],
+        stations=[
+            (1, "sound", -78.0, 39.0),
+            (2, "swapped", 39.0, -78.0),
+            (3, "half typed", None, 1.0),
+            (4, "sunny at local midnight", 110.0, 0.0),
+        ],
+        file_manifests=[
+            (i, i % 2, ANCHORS[i], body) for i, body in enumerate([listing] * 3 + ["{", None])
+        ],
         landed_files=[(f"{place}{names[0]}", ANCHORS[9], 0) for place in ("", "data/raw/", "gps/")],
         station_downloads=[(name, 1, body) for name, body in bodies.items()],
         field_files=[(f"empty.{suffix}", 1, "") for suffix in ("kml", "geojson", "csv")],
         field_checks=[
-            (i, maybe(rng.choice(TAGS)), maybe(date(2023, 6, rng.randint(12, 19))), maybe(i % 2 == 0))
+            (i, *map(maybe, (rng.choice(TAGS), date(2023, 6, rng.randint(12, 19)), i % 2 == 0)))
             for i in range(80)
         ],
     )

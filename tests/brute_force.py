@@ -9,7 +9,8 @@ import numpy as np
 def metres(lon_a, lat_a, lon_b, lat_b):
     lon_a, lat_a, lon_b, lat_b = map(np.radians, (lon_a, lat_a, lon_b, lat_b))
     across = np.cos(lat_a) * np.cos(lat_b) * np.sin((lon_b - lon_a) / 2) ** 2
-    return 2 * 6_371_000 * np.arcsin(np.sqrt(np.minimum(np.sin((lat_b - lat_a) / 2) ** 2 + across, 1)))
+    along = np.sin((lat_b - lat_a) / 2) ** 2
+    return 2 * 6_371_000 * np.arcsin(np.sqrt(np.minimum(along + across, 1)))
 
 
 def grouped(rows, key):

@@ -31,7 +31,7 @@ def local(text):
 
 
 def arrow_table(schema, rows):
-    """Rows, as tuples or as dicts that may leave out nulls, under a DDL schema or a table's name."""
+    """Rows, as tuples or dicts that may leave out nulls, under a DDL schema or a table's name."""
     struct = StructType.fromDDL(TABLES.get(schema, schema))
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(struct))

@@ -7,7 +7,15 @@ import numpy as np
 import pytest
 
 from radiotrace import Limits, Study
-from radiotrace.operators import activity, company, daylight, movement, positions, sightings, stationarity
+from radiotrace.operators import (
+    activity,
+    company,
+    daylight,
+    movement,
+    positions,
+    sightings,
+    stationarity,
+)
 from radiotrace.operators.network import networks
 from radiotrace.operators.roster import active_tags
 from radiotrace.operators.tracking import tracked_pings
@@ -16,7 +24,17 @@ from radiotrace.queries.inputs import read_active_tags, read_tracked
 from radiotrace.queries.movement import home_range
 from radiotrace.queries.nodes import node_placements
 from tests import brute_force
-from tests.support import STUDY, assert_matches_sql, assert_rows, local, records, roster_of, run_sql, table, utc
+from tests.support import (
+    STUDY,
+    assert_matches_sql,
+    assert_rows,
+    local,
+    records,
+    roster_of,
+    run_sql,
+    table,
+    utc,
+)
 
 
 def track(spark, pings, study=STUDY, **options):
@@ -39,7 +57,7 @@ def nodes_of(pings):
 
 def test_the_warm_up_runs_from_the_first_ping_and_the_latest_entry_gives_the_nest(spark):
     times = [local(f"2023-06-01 {t}") for t in ("10:00", "11:00", "11:00:01")]
-    store = table(spark, "detection_store", [(t, 1, tag, -70.0, "n") for tag in "AB" for t in times])
+    store = table(spark, "detection_store", [(t, 1, g, -70.0, "n") for g in "AB" for t in times])
     roster = roster_of(
         spark,
         {"tag_id": "A", "nest_id": "typed first"},
@@ -65,7 +83,8 @@ def test_pooled_spread_is_large_where_spread_within_nodes_is_small(spark):
     signals = [("a", -60.0), ("a", -62.0), ("b", -90.0), ("b", -92.0)]
     pings = track(spark, [("A", "2023-06-10 12:00", *signal) for signal in signals])
     assert activity.activity_by_day(pings).first().sd_rssi == pytest.approx(17.358955)
-    assert activity.deviation_within_nodes(pings, STUDY).first().mean_node_sd == pytest.approx(2**0.5)
+    within = activity.deviation_within_nodes(pings, STUDY)
+    assert within.first().mean_node_sd == pytest.approx(2**0.5)
 
 
 def test_daylight_is_judged_by_the_rounded_hour_on_any_day_at_any_site(spark):
@@ -86,7 +105,8 @@ def test_daylight_is_judged_by_the_rounded_hour_on_any_day_at_any_site(spark):
     ],
 )
 def test_the_final_window_is_fixed_on_the_local_clock(spark, unit, times, kept):
-    assert nodes_of(sightings.final_window(track(spark, at_times(*times)), STUDY.zone, unit)) == kept
+    pings = track(spark, at_times(*times))
+    assert nodes_of(sightings.final_window(pings, STUDY.zone, unit)) == kept
 
 
 def test_a_look_up_of_some_tags_keeps_ties_and_drops_unmapped_nodes_from_the_map(spark):
@@ -146,7 +166,8 @@ def test_neighbours_are_counted_exactly_when_a_ping_spans_many_words(spark):
 
 
 def test_home_ranges_of_a_study_equal_gift_wrapped_hulls(spark, data_dir):
-    visited = f"SELECT DISTINCT tag_id, node_map.* FROM ({movement_sql.NODE_VISITS}) NATURAL JOIN node_map"
+    visits = movement_sql.NODE_VISITS
+    visited = f"SELECT DISTINCT tag_id, node_map.* FROM ({visits}) JOIN node_map USING (node_id)"
     by_tag = brute_force.grouped(run_sql(visited, data_dir).to_pylist(), lambda row: row["tag_id"])
     assert_rows(
         home_range(spark, data_dir),
@@ -167,7 +188,10 @@ def test_home_ranges_of_degenerate_and_large_shapes(spark):
     }
     nodes = [(f"{tag} {i}", 1, *p) for tag, points in shapes.items() for i, p in enumerate(points)]
     noon = utc("2023-06-01 12:00")
-    pings = [(n.split()[0], noon + timedelta(seconds=i), n, -70.0) for i, (n, *_) in enumerate(nodes)]
+    pings = [
+        (node.split()[0], noon + timedelta(seconds=i), node, -70.0)
+        for i, (node, *_) in enumerate(nodes)
+    ]
     assert_rows(
         movement.home_ranges(track(spark, pings), table(spark, "node_map", nodes)),
         [(tag, len(points), brute_force.hull_hectares(points)) for tag, points in shapes.items()],

@@ -12,7 +12,11 @@ from radiotrace.sources.versions import read_published
 from tests.support import assert_rows
 
 REPORT_DAY = date(2024, 6, 3)
-ROSTER = "tag_id,date,time,species,recovered_on\n00000071,2024-06-01,8:00,WREN,{}\n1E500000,2024-06-01,8:00,LARK,\n"
+ROSTER = """tag_id,date,time,species,recovered_on
+00000071,2024-06-01,8:00,WREN,{}
+1E500000,2024-06-01,8:00,LARK,
+"""
+HEALTH_HEADER = "NodeId,Latitude,Longitude\n"
 
 
 def raw_file(*pings):
@@ -27,8 +31,8 @@ def project(spark, tmp_path):
     contents = {
         "raw/s.raw.2024-06-02.csv": raw_file(("12:00", "004500", -90), ("14:00", "004500", -80)),
         "roster/tags.csv": ROSTER.format(""),
-        "health/s.node-health.2024-05-01.csv": "NodeId,Latitude,Longitude\n004500,1,1.5\n7e7000,9,9\n",
-        "health/s.node-health.2024-04-01.csv": "NodeId,Latitude,Longitude\n004500,9,9\n",
+        "health/s.node-health.2024-05-01.csv": HEALTH_HEADER + "004500,1,1.5\n7e7000,9,9\n",
+        "health/s.node-health.2024-04-01.csv": HEALTH_HEADER + "004500,9,9\n",
         "areas/site.geojson": json.dumps(
             {"features": [{"geometry": {"type": "Polygon", "coordinates": square}}]}
         ),
@@ -47,7 +51,8 @@ def project(spark, tmp_path):
 
 def test_a_report_is_replaced_when_run_again_after_a_late_file(spark, project, tmp_path):
     def report(day):
-        project("report", f"--report-day={day}", store="store", roster="roster", nodes="nodes", out="out")
+        inputs = {"store": "store", "roster": "roster", "nodes": "nodes"}
+        project("report", f"--report-day={day}", out="out", **inputs)
 
     def status(day):
         written = read_report(spark, str(tmp_path / "out"), day, "yesterday")
@@ -84,7 +89,8 @@ def test_a_store_moves_through_csv_and_follows_a_roster_edit(spark, project, tmp
     project("export", store="store", out="csv")
     (tmp_path / "new").mkdir()
     (tmp_path / "new/s.raw.csv").write_text(raw_file(("12:00", "004500", -85)))
-    project("ingest-files", "--season=2024", raw="new", roster="roster", store="copy", history="csv")
+    inputs = {"raw": "new", "roster": "roster", "history": "csv"}
+    project("ingest-files", "--season=2024", store="copy", **inputs)
     copy = DetectionStore(spark, str(tmp_path / "copy"))
     project("compact", store="copy", out="collapsed")
     assert_rows(copy.read().select("rssi"), [(-85.0,), (-80.0,)])
@@ -95,7 +101,8 @@ def test_a_store_moves_through_csv_and_follows_a_roster_edit(spark, project, tmp
 
 
 def test_any_query_can_be_run_by_name(spark, season_dir, tmp_path):
-    main(["query", "active_tag_list", "--tables", season_dir, "--out", str(tmp_path)])
+    command = ["query", "active_tag_list", "--tables", season_dir, "--out", str(tmp_path)]
+    main(command)
     assert read_published(spark, str(tmp_path)).count() > 0
-    main(["query", "active_tag_list", "--tables", season_dir, "--out", str(tmp_path), "--season=1999"])
+    main([*command, "--season=1999"])
     assert read_published(spark, str(tmp_path)).count() == 0

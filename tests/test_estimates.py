@@ -9,11 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from radiotrace.functions.geometry import distance_m
 from radiotrace.models import behaviour, ranging
 from radiotrace.models.day_types import cluster_days
 from radiotrace.models.geometric_median import geometric_medians
 from radiotrace.models.stationary import StationaryModel, labelled_days
 from radiotrace.operators import sketches
+from radiotrace.operators.roster import with_deployment_times
+from radiotrace.operators.sightings import signal_map
 from radiotrace.plans.learning import train_and_score
 from radiotrace.queries import estimates
 from radiotrace.sources.tables import read_tables
@@ -59,7 +62,8 @@ def test_estimated_signal_levels_are_near_the_quantiles(spark, data_dir):
 
 
 def test_distinct_tags_are_estimated_at_every_grain(spark, data_dir):
-    raw = [r for r in records(data_dir, "raw_detections") if None not in (r["tag_id"], r["ping_time"])]
+    raw = records(data_dir, "raw_detections")
+    raw = [r for r in raw if None not in (r["tag_id"], r["ping_time"])]
     groups = {
         **grouped(raw, lambda r: ("day", r["station_id"], r["ping_time"].date())),
         **grouped(raw, lambda r: ("station", r["station_id"], None)),
@@ -136,7 +140,9 @@ def test_geometric_medians_of_hard_shapes(spark, max_spots):
 def test_fitted_positions_beat_the_strongest_node_and_know_their_error(spark):
     rng = random.Random(2)
     nodes = [(f"{i}/{j}", 1, -78 + i * 0.0017, 39 + j * 0.0013) for i in range(6) for j in range(6)]
-    truth = {str(t): (rng.uniform(-77.998, -77.993), rng.uniform(39.001, 39.005)) for t in range(150)}
+    truth = {
+        str(tag): (rng.uniform(-77.998, -77.993), rng.uniform(39.001, 39.005)) for tag in range(150)
+    }
     signals = [
         (tag, node, -30 - 30 * math.log10(brute_force.metres(*at, lon, lat)) + rng.gauss(0, 3))
         for tag, at in truth.items()
@@ -145,7 +151,7 @@ def test_fitted_positions_beat_the_strongest_node_and_know_their_error(spark):
     heard = [signal for signal in signals if signal[2] > -103] + [("one node", "0/0", -90.0)]
     fit = "station_id long, n_samples long, intercept double, slope double, rmse double"
     result = ranging.locate_tags(
-        table(spark, "tag_id string, node_id string, rssi double", heard),
+        table(spark, "tag_id string, node_id string, rssi double, latest_ping timestamp", heard),
         table(spark, "node_map", nodes),
         table(spark, fit, [(1, 99, -30.0, -30.0, 3.0)]),
     )
@@ -160,6 +166,23 @@ def test_fitted_positions_beat_the_strongest_node_and_know_their_error(spark):
     assert (errors < [2 * row.radius_m for row in found.values()]).mean() > 0.9
 
 
+def test_fitted_positions_find_the_known_release_points_of_a_study(spark, season_dir):
+    names = ("detection_store", "tag_roster", "node_map")
+    stored, roster, node_map = read_tables(spark, season_dir, *names)
+    releases = with_deployment_times(roster, STUDY.zone).dropna(subset=["longitude", "latitude"])
+    in_the_hand = stored.join(releases.where("roster_row % 2 = 0"), "tag_id").where(
+        "ping_time BETWEEN deployed_at AND deployed_at + INTERVAL 1 HOUR"
+    )
+    learned = ranging.fit_path_loss(stored, roster.where("roster_row % 2 = 1"), node_map, STUDY)
+    windows = in_the_hand.selectExpr("*", "deployed_at AS latest_ping")
+    fits = ranging.locate_tags(windows, node_map, learned)
+    naive = signal_map(in_the_hand, node_map).where("strength_rank = 1")
+    truth = in_the_hand.select("tag_id", "longitude", "latitude").distinct()
+    error = F.median(distance_m("lon", "lat", "longitude", "latitude"))
+    fitted_m, naive_m = (p.join(truth, "tag_id").agg(error).first()[0] for p in (fits, naive))
+    assert fitted_m < 0.5 * naive_m
+
+
 def test_the_classifier_ranks_held_out_days_well_and_can_be_loaded(spark, season_dir, tmp_path):
     scored = estimates.stationary_classifier(spark, season_dir, folder=str(tmp_path))
     by_label = grouped(scored.collect(), lambda row: row.label)
@@ -172,7 +195,8 @@ def test_the_classifier_ranks_held_out_days_well_and_can_be_loaded(spark, season
     assert quality.auc == pytest.approx(auc, abs=0.005)
 
     model = StationaryModel.load(spark, f"{tmp_path}/stationary_classifier/model")
-    days = labelled_days(*read_tables(spark, season_dir, "detection_store", "field_checks"), STUDY.zone)
+    stored, checks = read_tables(spark, season_dir, "detection_store", "field_checks")
+    days = labelled_days(stored, checks, STUDY.zone)
     again = model.score(days.where("local_date BETWEEN '2023-06-14' AND '2023-06-19'"))
     assert_rows(again.select(*scored.columns), rows_of(scored))
 
@@ -233,8 +257,12 @@ def test_behaviour_states_date_planted_deaths_and_find_the_nights(spark):
             dead = hour >= deaths.get(tag, math.inf)
             if rng.random() < (0.7 if dead or 6 <= hour % 24 < 20 else 0.08):
                 at = start + timedelta(hours=hour, minutes=rng.randrange(60))
-                for node in "ab" if dead else rng.sample("abcdefgh", rng.randint(1, 5)):
-                    pings.append((at, 1, tag, rng.gauss(-ord(node) * 9 + 800, 1) if dead else rng.gauss(-85, 8), node))
+                if dead:
+                    signals = {"a": rng.gauss(-73, 1), "b": rng.gauss(-82, 1)}
+                else:
+                    nodes = rng.sample("abcdefgh", rng.randint(1, 5))
+                    signals = {node: rng.gauss(-85, 8) for node in nodes}
+                pings += [(at, 1, tag, rssi, node) for node, rssi in signals.items()]
     pings.append((utc("2023-11-05 06:00"), 1, "alive 0", -80.0, "a"))
     series = behaviour.hourly_series(table(spark, "detection_store", pings))
     model = behaviour.learn_behaviour(series)
@@ -247,5 +275,22 @@ def test_behaviour_states_date_planted_deaths_and_find_the_nights(spark):
     assert found == pytest.approx(deaths, abs=4)
     assert np.median([abs(found[tag] - hour) for tag, hour in deaths.items()]) <= 1
     assert sum(e["n_pings"] for e in episodes) == len(pings)
-    rests = [hour_of(e) + h for e in episodes if e["state"] == "resting" for h in range(e["n_hours"])]
+    resting = [episode for episode in episodes if episode["state"] == "resting"]
+    rests = [hour_of(episode) + hour for episode in resting for hour in range(episode["n_hours"])]
     assert np.mean([not 6 <= hour % 24 < 20 for hour in rests]) > 0.8
+
+
+def test_behaviour_states_agree_with_the_crews_verdicts_that_they_never_saw(spark, season_dir):
+    episodes = estimates.behaviour_states(spark, season_dir).toArrow().to_pylist()
+    by_tag = grouped(episodes, lambda episode: episode["tag_id"])
+    stopped_by_verdict = {True: [], False: [], None: []}
+    for check in records(season_dir, "field_checks"):
+        noon = check["check_date"] and local(f"{check['check_date']} 12:00")
+        stopped_by_verdict[check["stationary"]] += [
+            e["state"] == "stopped"
+            for e in by_tag[check["tag_id"]]
+            if noon and e["started_at"] <= noon < e["ended_at"]
+        ]
+    # Some of the verdicts are wrong, so full agreement is out of reach.
+    assert np.mean(stopped_by_verdict[True]) > 0.7
+    assert np.mean(stopped_by_verdict[False]) < 0.05

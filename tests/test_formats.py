@@ -75,7 +75,8 @@ def test_health_columns_are_found_by_each_files_own_header(spark):
         csv_files.parse_health_files(health).drop("file_name"),
         [("007", None, 1.5), ("008", None, 2.0), ("009", None, 4.0)],
     )
-    assert_rows(csv_files.health_file_problems(health), [("node-health.2", "lacks column Longitude")])
+    problems = csv_files.health_file_problems(health)
+    assert_rows(problems, [("node-health.2", "lacks column Longitude")])
 
 
 def roster_by_csv_module(sheets):
@@ -83,7 +84,7 @@ def roster_by_csv_module(sheets):
     kinds = {"date": date.fromisoformat, "double": float, "string": lambda text: text}
     for name, body in sheets.items():
         for record in csv.DictReader(io.StringIO((body or "").lstrip("\ufeff"), newline="")):
-            cells = [(record.get(header) or "").strip(" ") for header, _, _ in csv_files.ROSTER_LAYOUT]
+            cells = [(record.get(title) or "").strip(" ") for title, *_ in csv_files.ROSTER_LAYOUT]
             values = [
                 None if cell in ("", "NA") else or_none(kinds[kind], cell)
                 for cell, (_, _, kind) in zip(cells, csv_files.ROSTER_LAYOUT)
@@ -99,7 +100,9 @@ def test_roster_sheets_read_as_with_the_csv_module(spark, season_dir):
 def test_quoted_roster_cells_may_be_long_and_hold_anything(spark):
     long_note = 'wing 5"", calm,\r\n\r\n' * 20_000
     sheets = {
-        "a.csv": f'notes,"tag_id",date\r\n"{long_note}",007,2023-02-30\r\n\r\n5" tall,"",2023-06-01',
+        "a.csv": (
+            f'notes,"tag_id",date\r\n"{long_note}",007,2023-02-30\r\n\r\n5" tall,"",2023-06-01'
+        ),
         "b.csv": 'tag_id,notes\n" A ","""é"""\n,\n"NA"',
         "c.csv": None,
         "cut off.csv": 'tag_id,notes\n"A"B,5"" tall\nC,"calm,\nthen ""gone',
@@ -125,7 +128,8 @@ def test_exported_csv_is_ordered_and_reads_back_unchanged(spark, tmp_path):
 
 
 def test_one_odd_entry_does_not_spoil_a_listing(spark):
-    whole = '{"files": {"a": [{"name": "x"}, 3, null, {"id": "1"}], "b": "none", "c": [{"id": "2", "name": "y", "n": []}]}}'
+    lists = {"a": [{"name": "x"}, 3, None, {"id": "1"}], "c": [{"id": "2", "name": "y", "n": []}]}
+    whole = json.dumps({"files": {"b": "none", **lists}})
     bodies = [whole, whole[:-1], whole + " and more", '{"error": "busy"}', None]
     responses = table(spark, "response_id int, body string", enumerate(bodies))
     assert_rows(offered_files(responses), [(0, "a", None, "x"), (0, "c", "2", "y")])
@@ -167,11 +171,13 @@ def test_damaged_kml_gives_no_rows_and_is_reported(spark):
     expected = list(placemarks_by_element_tree(bodies))
     assert len(expected) == 3
     assert_rows(kml.parse_kml(given).drop("name", "description"), expected)
-    assert {row.file_name for row in kml.kml_problems(given).collect()} == set(bodies) - {"whole.kml"}
+    reported = {row.file_name for row in kml.kml_problems(given).collect()}
+    assert reported == set(bodies) - {"whole.kml"}
 
 
 def test_written_kml_is_well_formed_and_split_into_small_documents(spark, tmp_path):
-    nodes = [(name, i * 1e-7, 38.1 + i) for i, name in enumerate(["004500", "1e5", "<a&b>", "é", "z"])]
+    names = ["004500", "1e5", "<a&b>", "é", "z"]
+    nodes = [(name, i * 1e-7, 38.1 + i) for i, name in enumerate(names)]
     kml.write_kml(table(spark, "node_id string, lon double, lat double", nodes), str(tmp_path), 2)
     bodies = {path.name: path.read_bytes() for path in tmp_path.glob("*.kml")}
     assert len(bodies) >= 3

@@ -37,7 +37,8 @@ def roster(spark):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    history = table(spark, DETECTIONS, [(NOON, None, "A", -70.0, "n"), (NOON, 1, "gone", -9.0, "n")])
+    rows = [(NOON, None, "A", -70.0, "n"), (NOON, 1, "gone", -9.0, "n")]
+    history = table(spark, DETECTIONS, rows)
     return DetectionStore(spark, str(tmp_path / "store"), history)
 
 
@@ -69,7 +70,8 @@ def test_deployments_exclude_both_ends_and_need_a_readable_start(spark):
         {"tag_id": "C", "deploy_date": date(2022, 6, 1)},
     )
     times = [local(f"2023-06-01 {t}") for t in ("10:00", "10:00:01", "11:59:59", "12:00", "13:00")]
-    pings = table(spark, "tag_id string, ping_time timestamp", [(g, t) for g in "ABC" for t in times])
+    rows = [(tag, time) for tag in "ABC" for time in times]
+    pings = table(spark, "tag_id string, ping_time timestamp", rows)
     assert_rows(while_deployed(pings, entries, STUDY), [("A", times[i]) for i in (1, 2, 4)])
 
 
@@ -175,6 +177,21 @@ def test_compaction_keeps_the_strongest_and_then_finds_nothing(spark, roster, st
     assert upkeep.compact(store, log).count() == 0
 
 
+def test_a_correction_rewrites_only_its_dates_and_can_empty_one(spark, roster, store, tmp_path):
+    raw = raw_of(spark, {"ping_time": NEXT_NOON})
+    ingest(raw, roster, store, STUDY)
+    before = files_in(store.versions.folder)
+
+    fitted_later = roster_of(spark, {"tag_id": "A", "deploy_date": NEXT_NOON.date()})
+    assert upkeep.backfill(store, raw, fitted_later, str(tmp_path / "changes"), STUDY).count() == 2
+    assert_rows(store.read().select("ping_time"), [(NEXT_NOON,)])
+    new_files = files_in(store.versions.folder).keys() - before.keys()
+    assert not [path for path in new_files if path.suffix == ".parquet"]
+
+    ingest(raw_of(spark, {"radio_id": None}), roster, store, STUDY)
+    assert_rows(store.read().select("ping_time"), [(NOON,), (NEXT_NOON,)])
+
+
 def deliveries(spark, bodies, held=()):
     """A listing that offers the given files, one that was cut off, and their downloads."""
     listing = json.dumps({"files": {"data": [{"id": "7", "name": name} for name in bodies]}})

@@ -42,6 +42,8 @@ STATEMENTS = {
     activity.stationary_runs: activity_sql.STATIONARY_RUNS,
     activity.stationary_onset: activity_sql.STATIONARY_ONSET,
     activity.tag_search_list: activity_sql.TAG_SEARCH_LIST,
+    activity.silence_causes: activity_sql.SILENCE_CAUSES,
+    activity.stationary_limit_scores: activity_sql.STATIONARY_LIMIT_SCORES,
     estimates.signal_distance_model: estimates_sql.SIGNAL_DISTANCE_MODEL,
     files.read_raw_files: files_sql.RAW_FILE_ROWS,
     files.read_health_files: files_sql.HEALTH_FILE_ROWS,
@@ -79,6 +81,7 @@ STATEMENTS = {
     movement.area_use: movement_sql.AREA_USE,
     movement.tag_co_presence: movement_sql.TAG_CO_PRESENCE,
     movement.tag_groups: movement_sql.TAG_GROUPS,
+    movement.night_roosts: movement_sql.NIGHT_ROOSTS,
     nodes.node_survey: nodes_sql.SURVEYED_PLACEMARKS,
     nodes.study_area_export: nodes_sql.STUDY_AREA_VERTICES,
     nodes.node_map_refresh: nodes_sql.NODE_MAP_CHANGES,
@@ -87,6 +90,8 @@ STATEMENTS = {
     nodes.node_outages: nodes_sql.NODE_OUTAGES,
     nodes.node_coverage: nodes_sql.NODE_COVERAGE,
     nodes.node_networks: nodes_sql.NODE_NETWORKS,
+    nodes.node_battery_outlook: nodes_sql.NODE_BATTERY_OUTLOOK,
+    nodes.station_position_audit: nodes_sql.STATION_POSITION_AUDIT,
     reports.daily_report: reports_sql.DAILY_REPORT,
     reports.daily_overview: reports_sql.DAILY_OVERVIEW,
     reports.ingest_then_report: reports_sql.STATUS_AFTER_INGEST,
@@ -94,6 +99,7 @@ STATEMENTS = {
     roster.deployment_intervals: roster_sql.DEPLOYMENT_INTERVALS,
     roster.roster_validation: roster_sql.ROSTER_PROBLEMS,
     roster.pings_by_deployment: roster_sql.PINGS_BY_DEPLOYMENT,
+    roster.misread_tags: roster_sql.MISREAD_TAGS,
 }
 
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
@@ -107,6 +113,6 @@ def test_on_a_season_of_data(spark, season_dir, query):
 
 
 @each_query
-def test_on_awkward_rows_without_broadcasts_in_a_foreign_zone(spark, awkward_dir, no_broadcast, query):
+def test_on_awkward_rows_when_salted_and_in_a_foreign_zone(spark, awkward_dir, no_broadcast, query):
     with settings(spark, {"spark.sql.session.timeZone": "Australia/Lord_Howe"}):
         assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)

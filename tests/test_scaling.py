@@ -116,7 +116,7 @@ def test_each_instant_finds_the_highest_claim_that_covers_it(spark, small):
         claims.append((rng.choice("ab"), start, stop, claim))
     instants = [(key, i * step + d) for key in "abc" for i in range(-42, 52) for d in (-1, 0, 1)]
     given = table(spark, "key string, start long, stop long, claim int", claims)
-    events = table(spark, "key string, t long", instants).selectExpr("*", "timestamp_micros(t) AS at")
+    events = table(spark, "key string, t long", instants).withColumn("at", F.timestamp_micros("t"))
 
     def matched(spans, column):
         found = intervals.join_spans(events, spans, "key", "at", "left", small=small)

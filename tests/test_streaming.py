@@ -17,7 +17,17 @@ from radiotrace.streaming.nodes import NodeStatusBoard
 from radiotrace.streaming.sightings import LastSeenBoard, LiveSignalMap, SilenceAlerts
 from radiotrace.streaming.upserts import UpsertTable
 from tests.brute_force import grouped
-from tests.support import STUDY, arrow_table, assert_matches_sql, assert_rows, local, records, roster_of, table, utc
+from tests.support import (
+    STUDY,
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    local,
+    records,
+    roster_of,
+    table,
+    utc,
+)
 
 
 class Inbox:
@@ -53,7 +63,9 @@ def make_job(kind, spark, data_dir, folder):
         return LiveSignalMap(roster, read_table(spark, data_dir, "node_map"), folder, STUDY)
     if kind is SilenceAlerts:
         return SilenceAlerts(roster, folder, STUDY, until=utc("2023-06-20 13:00"))
-    return kind(spark, folder) if kind in (FileRouter, NodeStatusBoard) else kind(roster, folder, STUDY)
+    if kind in (FileRouter, NodeStatusBoard):
+        return kind(spark, folder)
+    return kind(roster, folder, STUDY)
 
 
 JOBS = {
@@ -157,14 +169,15 @@ def test_the_signal_map_follows_a_window_that_opens_again_in_autumn(spark, tmp_p
 
 def test_an_upsert_table_keeps_its_history_straight_across_rewrites(spark, tmp_path):
     schema = "key int, value int"
-    upserts = UpsertTable(spark, str(tmp_path), ["key"], schema, max_increments=2)
+    upserts = UpsertTable(spark, str(tmp_path), ["key"], schema, max_amendments=2)
     keys = table(spark, "key int", [(0,), (1,), (2,)])
     expected = []
     for batch in range(6):
         before, rows = expected, [(batch % 3, batch), (batch % 3, -batch - 1)] if batch != 4 else []
         expected = [row for row in before if row[0] != batch % 3] + rows
         for _ in range(2):
-            written = upserts.replace(batch, table(spark, schema, rows), keys.where(f"key = {batch % 3}"))
+            cleared = keys.where(f"key = {batch % 3}")
+            written = upserts.replace(batch, table(spark, schema, rows), cleared)
             assert_rows(written, rows)
         assert_rows(upserts.before(batch, keys), before)
         assert_rows(upserts.read(), expected)
