@@ -58,7 +58,7 @@ def ingest_files(
     spark: SparkSession, study: Study, raw: str, roster: str, store: str, history: str | None = None
 ) -> None:
     """Add the detections of raw files not seen before to the store."""
-    earlier = import_detections(spark, newest_content(spark, history)) if history else None
+    earlier = history and import_detections(spark, newest_content(spark, history)).distinct()
     target = DetectionStore(spark, store, earlier)
     feed = StoreFeed(target, csv_files.read_roster_sheets(spark, roster), f"{store}/_feed", study)
     feed.catch_up(csv_files.stream_raw_folder(spark, raw))

@@ -115,7 +115,9 @@ def locate_tags(
         .select("tag_id", "last_ping", "node_id", "rssi", "lon", "lat", *PathLoss._fields)
     )
     schema = ", ".join(" ".join(column) for column in _FIT_COLUMNS.items())
-    fits = apply_in_buckets(signals, ["tag_id"], signals.count(), _locate_each, schema)
+    fits = apply_in_buckets(
+        signals, ["tag_id"], signals.count(), _locate_each, schema, rows_worth_a_task=1_000
+    )
     return fits.withColumn("last_ping", F.timestamp_micros("last_ping"))
 
 

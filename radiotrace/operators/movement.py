@@ -95,13 +95,13 @@ def position_track(pings: DataFrame, node_map: DataFrame, slot: timedelta = SLOT
     )
 
 
-def dispersal(pings: DataFrame, tags: DataFrame, node_map: DataFrame) -> DataFrame:
+def dispersal(pings: DataFrame, node_map: DataFrame) -> DataFrame:
     """Per tag and day, how far from the release point its closest and its farthest node stand."""
+    release = ("species", "est_fledge_date", "longitude", "latitude")
     return (
-        pings.groupBy("tag_id", "local_date", "node_id")
+        pings.groupBy("tag_id", "local_date", "node_id", *release)
         .agg(closest_ping().alias("closest"))
         .join(node_map.select("node_id", "lon", "lat"), "node_id")
-        .join(tags, "tag_id")
         .withColumn("metres", distance_m("longitude", "latitude", "lon", "lat"))
         .groupBy(
             "tag_id",

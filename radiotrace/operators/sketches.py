@@ -77,20 +77,15 @@ def heavy_tags(raw: DataFrame, share: float = 0.005, tolerance: float = 0.001) -
     tracked = math.ceil(7 / tolerance)
     threshold = share - tolerance / 2
     room = math.ceil(1 / (share - tolerance))
-    # Spark cannot merge zero sketches, so one row without a tag always provides one.
-    no_tag = raw.sparkSession.range(1, numPartitions=1).selectExpr("string(NULL)")
     return (
-        raw.select("tag_id")
-        .dropna()
-        .union(no_tag)
+        raw.where("tag_id IS NOT NULL")
         .selectExpr("tag_id", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
-        .agg(
-            F.expr("count(tag_id) AS n"),
-            F.expr(f"approx_top_k_accumulate(tag_id, {tracked}) AS tags"),
-        )
-        .selectExpr("sum(n) AS total_rows", f"approx_top_k_combine(tags, {tracked}) AS tags")
-        .selectExpr(f"inline(approx_top_k_estimate(tags, {room}))", "total_rows")
-        .where(f"item IS NOT NULL AND count >= total_rows * {threshold!r}D")
+        .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(tag_id, {tracked}) AS tags"))
+        # Without a grouping key Spark merges in empty partitions too, and fails there.
+        .groupBy(F.lit("all"))
+        .agg(F.expr("sum(n) AS n"), F.expr(f"approx_top_k_combine(tags, {tracked}) AS tags"))
+        .selectExpr(f"inline(approx_top_k_estimate(tags, {room}))", "n")
         .toDF("tag_id", "est_rows", "total_rows")
+        .where(F.col("est_rows") >= F.col("total_rows") * threshold)
     )

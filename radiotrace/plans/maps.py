@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from radiotrace.operators.positions import map_changes, surveyed_nodes
 from radiotrace.session import checkpoint
@@ -45,8 +46,12 @@ def refresh_node_map(
 ) -> DataFrame:
     """Publish the map with freshly surveyed positions laid over it, and return what changed.
 
-    A node that is new to the map has no station until someone assigns it.
+    A node that is new to the map goes to the station that collected its reports, or the lowest.
     """
     changes = checkpoint(map_changes(node_map, surveyed_nodes(health, areas, months)))
-    publish(changes.select("node_id", "station_id", "lon", "lat"), folder)
+    collectors = health.groupBy("node_id").agg(F.expr("min(station_id) AS collector"))
+    updated = changes.join(collectors, "node_id", "left").selectExpr(
+        "node_id", "nvl(station_id, collector) AS station_id", "lon", "lat"
+    )
+    publish(updated, folder)
     return changes.drop("station_id")

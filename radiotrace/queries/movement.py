@@ -60,8 +60,8 @@ def tag_position_track(spark: SparkSession, data_dir: str, study: Study = Study(
 
 def dispersal_from_release(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """How far from its release point each bird is heard, day by day after fledging."""
-    pings, tags = read_tracked(spark, data_dir, study), read_active_tags(spark, data_dir, study)
-    return movement.dispersal(pings, tags, read_table(spark, data_dir, "node_map"))
+    node_map = read_table(spark, data_dir, "node_map")
+    return movement.dispersal(read_tracked(spark, data_dir, study), node_map)
 
 
 def node_visits(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:

@@ -5,15 +5,15 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Callable, Sequence
-from functools import partial
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from radiotrace.scaling.joins import shuffle_partitions
+
 ROWS_PER_BUCKET = 250_000
-_FEWEST_ROWS_WORTH_A_TASK = 10_000
 
 
 def apply_in_buckets(
@@ -22,21 +22,21 @@ def apply_in_buckets(
     n_rows: int,
     routine: Callable[..., pd.DataFrame],
     schema: str,
-    **arguments: object,
+    rows_worth_a_task: int = 25_000,
 ) -> DataFrame:
-    """Call ``routine(frame, **arguments)`` on hash buckets that each hold many whole groups.
+    """Call a routine on hash buckets that each hold many whole groups.
 
     One call per group would spend its time in Python overhead when groups are tiny. The number of
     buckets follows ``n_rows``, the size of the table; the caller must bound the size of a group.
+    Starting Python has its price, so a core is used only for ``rows_worth_a_task`` or more.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_buckets = max(
-        math.ceil(n_rows / ROWS_PER_BUCKET), min(cores, n_rows // _FEWEST_ROWS_WORTH_A_TASK + 1)
-    )
-    call = partial(shipped(routine), **arguments)
+    n_buckets = max(math.ceil(n_rows / ROWS_PER_BUCKET), min(cores, n_rows // rows_worth_a_task), 1)
+    n_tasks = min(n_buckets, max(cores, shuffle_partitions(rows.sparkSession)))
+    call = shipped(routine)
     return (
         rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int"))
-        .repartitionById(n_buckets, "_bucket")
+        .repartitionById(n_tasks, "_bucket")
         .groupBy("_bucket")
         .applyInPandas(lambda frame: call(frame.drop(columns="_bucket")), schema)
     )

@@ -15,6 +15,8 @@ from radiotrace.session import checkpoint
 # What a row takes in Spark's binary format, apart from its text.
 _BYTES_PER_ROW = 16
 _BYTES_PER_COLUMN = 8
+# A salt takes only part of a partition, so that two of them in one partition do no harm.
+_SALTS_PER_PARTITION = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -88,10 +90,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keys with more than one partition's share of the rows: fewer than there are partitions."""
+    """The keys that need several salts. Each has a fixed share of the rows, so they are few."""
     counts = rows.groupBy(*keys).count()
     shares = F.col("count") / counts.agg(F.sum("count")).scalar()
-    n_salts = F.ceil(shares * shuffle_partitions(rows.sparkSession))
+    n_salts = F.ceil(shares * shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION)
     return checkpoint(counts.select(*keys, n_salts.alias("_n_salts")).where("_n_salts > 1"))
 
 

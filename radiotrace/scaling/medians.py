@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from radiotrace.scaling.joins import join_lookup
 from radiotrace.session import staged
 
-MAX_VALUES_PER_GROUP = 1_000_000
+MAX_VALUES_PER_GROUP = 250_000
 
 _QUANTILES = 1000
 _ACCURACY = 10 * _QUANTILES
@@ -74,12 +74,13 @@ def _brackets(rows: DataFrame, keys: DataFrame, key: str, value: str, max_values
     """
     inside = f"{value} > _low AND {value} < _high"
     steps = ", ".join(f"{step / _QUANTILES}D" for step in range(_QUANTILES + 1))
-
-    def quantile_at(rank: str, rounding: str, margin: int) -> str:
-        step = f"{rounding}(try_divide({rank} - n_below, n_inside) * {_QUANTILES}) + {margin}"
-        return f"least({step}, {_QUANTILES})" if margin < 0 else f"greatest({step}, 0)"
-
-    low, high = quantile_at("(n + 1) div 2", "floor", -1), quantile_at("n div 2 + 1", "ceil", 1)
+    lower_middle, upper_middle = (
+        f"try_divide({rank} - n_below, n_inside) * {_QUANTILES}"
+        for rank in ("(n + 1) div 2", "n div 2 + 1")
+    )
+    # A step beyond either end finds no quantile, and then the old bound stays.
+    low = f"least(floor({lower_middle}) - 1, {_QUANTILES})"
+    high = f"greatest(ceil({upper_middle}) + 1, 0)"
     brackets = staged(keys.selectExpr(key, "double('-inf') AS _low", "double('inf') AS _high"))
     while True:
         narrowed = staged(

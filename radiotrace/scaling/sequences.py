@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from radiotrace.functions.clock import shifted, time_block
@@ -47,35 +47,32 @@ def stays(
     Returns:
         The key and place, ``first_time``, ``last_time``, ``n_rows`` and the highest ``value``.
     """
-
-    def joined_up(pieces: DataFrame, scope: str, apart: Column) -> DataFrame:
-        in_order = Window.partitionBy(key, scope).orderBy("first_time")
-        before = {f"_last_{c}": F.lag(c).over(in_order) for c in (place, "last_time", "_block")}
-        opens = (
-            apart
-            | F.expr(f"{place} <> _last_{place}")
-            | (F.col("first_time") > shifted("_last_last_time", max_gap))
-        )
-        return (
-            pieces.withColumns(before)
-            .withColumn("_no", F.count_if(opens).over(in_order))
-            .groupBy(key, scope, "_no", place)
-            .agg(
-                F.expr("min(first_time) AS first_time"),
-                F.expr("max(last_time) AS last_time"),
-                F.expr("sum(n_rows) AS n_rows"),
-                F.expr(f"max({value}) AS {value}"),
-            )
+    in_block = Window.partitionBy(key, "block").orderBy(instant)
+    pieces = (
+        rows.withColumn("block", time_block(instant, BLOCK))
+        .withColumns(
+            {
+                "opens": _breaks_off(in_block, place, instant, instant, max_gap),
+                "at_edge": F.isnull(F.lag(instant).over(in_block))
+                | F.isnull(F.lead(instant).over(in_block)),
+            }
         )
-
-    singles = rows.selectExpr(
-        key, place, value, f"{instant} AS first_time", f"{instant} AS last_time", "1L AS n_rows"
-    ).withColumn("_block", time_block("first_time", BLOCK))
-    in_blocks = joined_up(singles, "_block", F.lit(False)).selectExpr(
-        "* EXCEPT (_no)",
-        f"if(_no > 0 AND _no < max(_no) OVER (PARTITION BY {key}, _block), _block, NULL) AS _scope",
+        .withColumn("piece_no", F.count_if("opens").over(in_block))
+        .groupBy(key, "block", "piece_no", place)
+        .agg(*_series_totals(instant, instant, "1L", value), F.expr("bool_or(at_edge) AS at_edge"))
+    )
+    # Inner pieces stay with their block. Two pieces of one block never join.
+    in_turn = Window.partitionBy(key, "inner_block").orderBy("first_time")
+    same_block = F.col("block") == F.lag("block").over(in_turn)
+    opens = same_block | _breaks_off(in_turn, place, "first_time", "last_time", max_gap)
+    return (
+        pieces.withColumn("inner_block", F.expr("if(at_edge, NULL, block)"))
+        .withColumn("opens", opens)
+        .withColumn("series_no", F.count_if("opens").over(in_turn))
+        .groupBy(key, "inner_block", "series_no", place)
+        .agg(*_series_totals("first_time", "last_time", "n_rows", value))
+        .drop("inner_block", "series_no")
     )
-    return joined_up(in_blocks, "_scope", F.expr("_block = _last__block")).drop("_scope", "_no")
 
 
 def block_extents(rows: DataFrame, key: str, instant: str, width: timedelta) -> DataFrame:
@@ -122,3 +119,17 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     offsets = {part: first - lowest for (part, lowest, _), first in zip(parts, firsts)}
     by_part = ", ".join(f"{offsets.get(part, 0)}L" for part in range(max(offsets, default=0) + 1))
     return ranked.selectExpr(f"_id + array({by_part})[_part] AS {name}", *rows.columns)
+
+
+def _breaks_off(order: WindowSpec, place: str, first: str, last: str, max_gap: timedelta) -> Column:
+    moved = F.col(place) != F.lag(place).over(order)
+    return moved | (F.col(first) > shifted(F.lag(last).over(order), max_gap))
+
+
+def _series_totals(first: str, last: str, n_rows: str, value: str) -> list[Column]:
+    return [
+        F.expr(f"min({first}) AS first_time"),
+        F.expr(f"max({last}) AS last_time"),
+        F.expr(f"sum({n_rows}) AS n_rows"),
+        F.expr(f"max({value}) AS {value}"),
+    ]

@@ -57,7 +57,7 @@ ROSTER_LAYOUT = (
 
 _RECORDS_PER_CHUNK = 10_000
 _PARSERS = {"timestamp": parse_utc, "date": parse_date, "double": parse_number}
-_RAW_CELLS = ", ".join(f"{column} string" for _, column, _ in RAW_LAYOUT)
+_RAW_CELLS = ", ".join(f"{header} string" for header, _, _ in RAW_LAYOUT)
 _RAW_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
 
 
@@ -100,7 +100,7 @@ def read_roster_sheets(spark: SparkSession, path: str) -> DataFrame:
 def read_raw_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The detections in the raw files of a folder that match a glob. Large files are split."""
     reader = spark.read.schema(_RAW_CELLS).options(**_RAW_OPTIONS, pathGlobFilter=pattern)
-    return _typed(reader.csv(folder).withColumn("file_name", source_file_name()), RAW_LAYOUT)
+    return _from_raw_cells(reader.csv(folder))
 
 
 def stream_raw_folder(
@@ -108,8 +108,12 @@ def stream_raw_folder(
 ) -> DataFrame:
     """Like ``read_raw_folder``, as a stream that takes each file once and whole."""
     options = {**_RAW_OPTIONS, **stream_options(max_files_per_batch)}
-    cells = spark.readStream.schema(_RAW_CELLS).options(**options).csv(folder)
-    return _typed(cells.withColumn("file_name", source_file_name()), RAW_LAYOUT)
+    return _from_raw_cells(spark.readStream.schema(_RAW_CELLS).options(**options).csv(folder))
+
+
+def _from_raw_cells(scan: DataFrame) -> DataFrame:
+    named = scan.withColumn("file_name", source_file_name())
+    return _typed(named.toDF(*(column for _, column, _ in RAW_LAYOUT), "file_name"), RAW_LAYOUT)
 
 
 def _of_kind(documents: DataFrame, kind: str) -> DataFrame:

@@ -11,7 +11,6 @@ MAX_ROWS_PER_FILE = 5_000_000
 _FORMAT = {
     "header": "true",
     "escape": '"',
-    "lineSep": "\n",
     "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -20,19 +19,23 @@ _FORMAT = {
 
 def export_detections(detections: DataFrame, folder: str) -> str:
     """Write detections as CSV files ordered by time, then tag, and return the path they are in."""
-    ordered = detections.orderBy("ping_time", "tag_id").selectExpr(
+    # The further sort keys let Spark split a tag's rows of one instant between tasks.
+    ordered = detections.orderBy("ping_time", "tag_id", "node_id", "rssi").selectExpr(
         "ping_time AS time", "radio_id", "tag_id", "rssi", "node_id"
     )
     with Versions(detections.sparkSession, folder).write() as path:
-        writer = ordered.write.options(**_FORMAT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+        writer = ordered.write.options(**_FORMAT, lineSep="\n", maxRecordsPerFile=MAX_ROWS_PER_FILE)
         writer.csv(path, nullValue="NA", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     return path
 
 
 def import_detections(spark: SparkSession, path: str) -> DataFrame:
-    """Read exported detections back. Ids are never null, so one that reads ``NA`` is that text."""
+    """Read detections that this or another tool exported. A wrong header or cell is an error.
+
+    Ids are never null, so one that reads ``NA`` is that text.
+    """
     schema = "time timestamp, radio_id bigint, tag_id string, rssi double, node_id string"
-    reader = spark.read.schema(schema).options(**_FORMAT)
+    reader = spark.read.schema(schema).options(**_FORMAT, enforceSchema=False)
     return reader.csv(path, nullValue="NA", multiLine=True, mode="FAILFAST").selectExpr(
         "time AS ping_time",
         "radio_id",

@@ -9,7 +9,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -24,7 +24,7 @@ from radiotrace.session import checkpoint
 from radiotrace.sources.folders import child_names, create_folder, locate
 from radiotrace.sources.tables import empty_table
 
-_UNFINISHED = "_unfinished"
+_DRAFT = ".draft-"
 _LISTING = "file_path string, size_bytes bigint"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _NO_NAME = "%"
@@ -82,7 +82,7 @@ def write_files(
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path``, relative to the folder, and ``size_bytes`` of all files below it."""
-    children = [name for name in child_names(spark, folder) if name != _UNFINISHED]
+    children = child_names(spark, folder)
     if not children:
         return empty_table(spark, _LISTING)
     walk = partial(shipped(_list_partition), uri=_uri(spark, folder))
@@ -114,15 +114,15 @@ def _write_partition(
     batches: Iterator[pa.RecordBatch], uri: str, frame: tuple[bytes, bytes, bytes]
 ) -> Iterator[pa.RecordBatch]:
     file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
+    create_dir = cache(file_system.create_dir)
     opening, separator, closing = frame
     pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values()))
     files = []
     for path, texts in groupby(pieces, key=itemgetter(0)):
         target = f"{root}/{path}"
         if not file_system.get_file_info(target).is_file:
-            draft = f"{root}/{_UNFINISHED}/{uuid.uuid4().hex}"
-            for file in (draft, target):
-                file_system.create_dir(posixpath.dirname(file))
+            create_dir(posixpath.dirname(target))
+            draft = f"{posixpath.dirname(target)}/{_DRAFT}{uuid.uuid4().hex}"
             with file_system.open_output_stream(draft, buffer_size=1 << 16) as out:
                 out.write(opening)
                 for position, (_, text) in enumerate(texts):
@@ -142,7 +142,8 @@ def _list_partition(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.
                 found = file_system.get_file_info(
                     pyarrow.fs.FileSelector(found[0].path, recursive=True)
                 )
-            yield _listing([entry for entry in found if entry.is_file], root)
+            files = [f for f in found if f.is_file and not f.base_name.startswith(_DRAFT)]
+            yield _listing(files, root)
 
 
 def _listing(files: list[pyarrow.fs.FileInfo], root: str) -> pa.RecordBatch:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiotrace.functions.text import parse_number
+from radiotrace.scaling.buckets import on_all_cores
 from radiotrace.sources.files import write_files
 
 PLACEMARKS_PER_FILE = 10_000
@@ -64,7 +65,8 @@ def parse_kml(documents: DataFrame) -> DataFrame:
     coordinates = F.split("Point.coordinates", ",")
     lon, lat = (parse_number(_stripped(F.get(coordinates, i))) for i in (0, 1))
     return (
-        _parsed(documents)
+        on_all_cores(_kml_files(documents).where(_ends_with_root()), "file_name")
+        .withColumn("kml", _as_xml())
         .selectExpr("file_name", "inline(if(kml.damage IS NULL, kml.Document, NULL))")
         .selectExpr("file_name", "inline(Folder)")
         .selectExpr("file_name", "inline(Placemark)")
@@ -76,17 +78,25 @@ def parse_kml(documents: DataFrame) -> DataFrame:
 
 def kml_problems(documents: DataFrame) -> DataFrame:
     """``file_name`` and ``problem`` of the ``.kml`` documents that cannot be read."""
+    readable = F.when(_ends_with_root(), F.isnull(_as_xml()["damage"])).otherwise(False)
     return (
-        _parsed(documents)
-        .where("kml IS NULL OR kml.damage IS NOT NULL")
+        _kml_files(documents)
+        .where(~readable)
         .selectExpr("file_name", "if(body IS NULL, 'no body', 'not well-formed KML') AS problem")
     )
 
 
-def _parsed(documents: DataFrame) -> DataFrame:
+def _kml_files(documents: DataFrame) -> DataFrame:
+    return documents.where("endswith(file_name, '.kml')")
+
+
+def _ends_with_root() -> Column:
+    return F.col("body").rlike(_ENDS_WITH_ROOT)
+
+
+def _as_xml() -> Column:
     options = {"columnNameOfCorruptRecord": "damage", "ignoreSurroundingSpaces": "false"}
-    kml = F.when(F.col("body").rlike(_ENDS_WITH_ROOT), F.from_xml("body", KML_SCHEMA, options))
-    return documents.where("endswith(file_name, '.kml')").withColumn("kml", kml)
+    return F.from_xml("body", KML_SCHEMA, options)
 
 
 def _stripped(text: Column | str) -> Column:

@@ -12,7 +12,7 @@ from radiotrace.scaling.joins import fits_broadcast
 from radiotrace.scaling.pruning import distinct_dates, on_dates
 from radiotrace.session import checkpoint
 from radiotrace.sources.tables import empty_table
-from radiotrace.sources.versions import Extent, Version, Versions
+from radiotrace.sources.versions import NO_BATCH, Extent, Version, Versions
 
 MAX_AMENDMENTS = 32
 
@@ -54,7 +54,10 @@ class UpsertTable:
             clear: Keys whose old rows go even if ``rows`` has none for them.
         """
         versions = self._versions.current()
-        if not versions or versions[-1].batch < batch_id:
+        last_batch = versions[-1].batch if versions else NO_BATCH
+        if last_batch > batch_id:
+            raise RuntimeError(f"{self._versions.folder} is ahead of its stream's progress.")
+        if last_batch < batch_id:
             change = rows.selectExpr(*self.columns, "false AS _cleared")
             if clear is not None and versions:
                 cleared = clear.selectExpr(*self.key, "true AS _cleared").distinct()

@@ -16,7 +16,12 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-Xmn600m",
+            # The tests run thousands of tiny jobs, which favours small pages and quick compiling.
+            "spark.driver.extraJavaOptions": (
+                "-Xmn600m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+            ),
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -19,10 +19,13 @@ from radiotrace.operators import (
 from radiotrace.operators.network import networks
 from radiotrace.operators.roster import active_tags
 from radiotrace.operators.tracking import tracked_pings
+from radiotrace.plans.maps import refresh_node_map
 from radiotrace.queries import movement_sql
 from radiotrace.queries.inputs import read_active_tags, read_tracked
 from radiotrace.queries.movement import home_range
 from radiotrace.queries.nodes import node_placements
+from radiotrace.sources.tables import read_tables
+from radiotrace.sources.versions import read_published
 from tests import brute_force
 from tests.support import (
     STUDY,
@@ -31,6 +34,7 @@ from tests.support import (
     local,
     records,
     roster_of,
+    rows_of,
     run_sql,
     table,
     utc,
@@ -209,3 +213,15 @@ def test_placements_equal_those_from_comparing_all_fixes(spark, data_dir):
                 centre = points[members].mean(axis=0).tolist()
                 expected.append((node, len(members), *centre, min(times), max(times)))
     assert_rows(node_placements(spark, data_dir), expected)
+
+
+def test_refreshing_a_refreshed_map_changes_nothing(spark, season_dir, tmp_path):
+    node_map, *inputs = read_tables(spark, season_dir, "node_map", "node_health", "study_areas")
+    first = refresh_node_map(node_map, *inputs, STUDY.survey_months, str(tmp_path))
+    refreshed = read_published(spark, str(tmp_path))
+    assert first.where("action = 'insert'").count() > 0
+    assert refreshed.dropna().count() == first.count()
+
+    second = refresh_node_map(refreshed, *inputs, STUDY.survey_months, str(tmp_path))
+    assert second.where("action = 'insert' OR moved_m > 0").count() == 0
+    assert rows_of(read_published(spark, str(tmp_path))) == rows_of(refreshed)

@@ -23,7 +23,7 @@ from radiotrace.sources.tables import read_tables
 from radiotrace.sources.versions import read_published
 from tests import brute_force
 from tests.brute_force import grouped
-from tests.support import STUDY, assert_rows, local, records, rows_of, table, utc
+from tests.support import STUDY, assert_rows, local, records, rows_of, settings, table, utc
 
 DAYS = "n_pings bigint, n_nodes bigint, sd_rssi double"
 
@@ -81,7 +81,9 @@ def test_heavy_tags_stand_out_among_far_more_ids_than_the_sketch_holds(spark):
         "CASE WHEN id % 3 = 0 THEN 'flood' WHEN id < 3750 THEN 'just enough'"
         " WHEN id > 497010 THEN 'too few' ELSE hex(id) END AS tag_id"
     )
-    found = {row.tag_id: row.est_rows for row in sketches.heavy_tags(raw).collect()}
+    # Without coalescing, some of the tasks that merge sketches get none.
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = {row.tag_id: row.est_rows for row in sketches.heavy_tags(raw).collect()}
     assert found == pytest.approx({"flood": 166_667, "just enough": 2_500}, abs=500)
 
 

@@ -127,6 +127,18 @@ def test_exported_csv_is_ordered_and_reads_back_unchanged(spark, tmp_path):
     assert ["2023-06-01T08:00:00.000001Z", "NA", "NA", "-70.0", "NA"] in lines
 
 
+@pytest.mark.parametrize("start", ["", "\ufeff"])
+def test_csv_from_other_tools_may_have_crlf_and_whole_seconds(spark, tmp_path, start):
+    text = "time,radio_id,tag_id,rssi,node_id\r\n2023-06-01T08:00:00Z,NA,007,-70,1e5\r\n"
+    (tmp_path / "old.csv").write_bytes((start + text).encode())
+    imported = import_detections(spark, str(tmp_path))
+    assert_rows(imported, [(utc("2023-06-01 08:00"), None, "007", -70.0, "1e5")])
+
+    (tmp_path / "other.csv").write_text(text.replace("tag_id", "bird"))
+    with pytest.raises(Exception, match="other.csv"):
+        import_detections(spark, str(tmp_path)).collect()
+
+
 def test_one_odd_entry_does_not_spoil_a_listing(spark):
     lists = {"a": [{"name": "x"}, 3, None, {"id": "1"}], "c": [{"id": "2", "name": "y", "n": []}]}
     whole = json.dumps({"files": {"b": "none", **lists}})

@@ -181,3 +181,5 @@ def test_an_upsert_table_keeps_its_history_straight_across_rewrites(spark, tmp_p
             assert_rows(written, rows)
         assert_rows(upserts.before(batch, keys), before)
         assert_rows(upserts.read(), expected)
+    with pytest.raises(RuntimeError, match="ahead of its stream"):
+        upserts.replace(0, table(spark, schema, [(0, 0)]))
