@@ -38,12 +38,12 @@ def micros(duration: timedelta) -> int:
 
 def local_time(instant: Column | str, zone: str) -> Column:
     """What the zone's clock shows at an instant."""
-    return _reading(_clock_micros(instant, zone))
+    return _reading(clock_micros(instant, zone))
 
 
 def local_date(instant: Column | str, zone: str) -> Column:
     """The zone's calendar date at an instant."""
-    return _date(_clock_micros(instant, zone))
+    return _date(clock_micros(instant, zone))
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -77,19 +77,27 @@ def round_local(instant: Column | str, zone: str, unit: str) -> Column:
     ``unit`` reads like ``"4 minutes"`` or ``"2 days"``. Boundaries restart with each minute, hour,
     day or month, so two days means the 1st, 3rd, 5th and so on, and then the next month's 1st.
     """
+    return round_clock(clock_micros(instant, zone), unit)
+
+
+def clock_micros(instant: Column | str, zone: str) -> Column:
+    """The local reading of an instant, as microseconds since the reading 1970-01-01 00:00."""
+    return F.unix_micros(F.from_utc_timestamp(instant, zone))
+
+
+def round_clock(now: Column, unit: str) -> Column:
+    """``round_local`` from ``clock_micros``, for rounding one instant in several ways."""
     width, period = _parse_unit(unit)
-    now = _clock_micros(instant, zone)
     if (period or DAY) % width == 0:
         return _reading(_nearest_multiple(now, width))
     if period:
-        period_start = now - F.pmod(now, F.lit(period))
-        period_end = period_start + period
+        start = now - F.pmod(now, F.lit(period))
+        end = start + period
     else:
-        period_start = F.unix_date(F.trunc(_date(now), "month")) * DAY
-        period_end = (F.unix_date(F.last_day(_date(now))) + 1) * DAY
-    below = now - (now - period_start) % width
-    above = F.least(below + width, period_end)
-    return _reading(F.when(now - below < above - now, below).otherwise(above))
+        start = F.unix_date(F.trunc(_date(now), "month")) * DAY
+        end = (F.unix_date(F.last_day(_date(now))) + 1) * DAY
+    multiple = start + _nearest_multiple(now - start, width)
+    return _reading(F.when(end - now <= F.abs(multiple - now), end).otherwise(multiple))
 
 
 def parse_local(text: Column, zone: str) -> Column:
@@ -128,23 +136,23 @@ def _parse_unit(unit: str) -> tuple[int, int | None]:
     return width, period
 
 
-def _clock_micros(instant: Column | str, zone: str) -> Column:
-    return F.unix_micros(F.from_utc_timestamp(instant, zone))
-
-
-def _reading(clock_micros: Column) -> Column:
+def _reading(now: Column) -> Column:
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return epoch + clock_micros * F.expr("INTERVAL 1 MICROSECOND")
+    return epoch + now * F.expr("INTERVAL 1 MICROSECOND")
 
 
-def _date(clock_micros: Column) -> Column:
-    return F.date_from_unix_date(_floor_div(clock_micros, DAY).cast("int"))
+def _date(now: Column) -> Column:
+    return F.date_from_unix_date(_floor_div(now, DAY).cast("int"))
 
 
 def _floor_div(value: Column, divisor: int) -> Column:
-    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
+    """Spark's division cuts towards zero, so times before 1970 are lifted above it first.
+
+    ``value`` is named only once, because filters and joins would compute it again each time.
+    """
+    lift = 2**62 // divisor
+    return F.call_function("div", value + lift * divisor, F.lit(divisor)) - lift
 
 
 def _nearest_multiple(value: Column, width: int) -> Column:
-    raised = value + width // 2
-    return raised - F.pmod(raised, F.lit(width))
+    return _floor_div(value + width // 2, width) * width

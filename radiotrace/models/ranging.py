@@ -41,6 +41,9 @@ _FIT_COLUMNS = {
     "residual_db": "double",
 }
 _TAG_POWER_SD_DB = 3.0
+# How far a tag tends to be from the weighted centre of the nodes that hear it, as a share of the
+# longest range among them.
+_SPREAD_AMONG_NODES = 0.25
 _GRID_STEPS = np.linspace(-1.0, 1.0, 41)
 _NODES_AT_ONCE = 256
 
@@ -95,8 +98,9 @@ def locate_tags(
     """Fit one position per tag to its mean signal at the mapped nodes that heard it.
 
     Candidate positions are weighted by how well they explain the signals, allowing for a tag that
-    is somewhat louder or fainter than usual. The result is their weighted mean, which stays
-    sensible when one or two nodes leave the direction open; the radius then says so.
+    is somewhat louder or fainter than usual, and by how well the nodes surround them. The result is
+    their weighted mean, which stays sensible when one or two nodes leave the direction open; the
+    radius then says so.
 
     Args:
         window_pings: Pings from a time in which each tag stayed put, with its ``latest_ping``.
@@ -140,19 +144,25 @@ def _locate(
     slope: np.ndarray,
     rmse: np.ndarray,
 ) -> tuple[float, float, float, float]:
-    """Weigh a coarse grid around the strongest (first) node, then a finer one around the result.
+    """Weigh a coarse grid among the nodes, strongest first, then a finer one around the result.
 
-    Positions are complex numbers: metres east and north of the strongest node.
+    Positions are complex numbers, metres east and north. A node that the map puts out of earshot of
+    the others is misplaced. It is left out of the fit, but shows in the residual.
     """
-    metres_east = METRES_PER_DEGREE * max(np.cos(np.radians(lat[0])), 1e-6)
+    metres_east = METRES_PER_DEGREE * max(np.cos(np.radians(np.median(lat))), 1e-6)
     nodes = (lon - lon[0]) * metres_east + 1j * (lat - lat[0]) * METRES_PER_DEGREE
-    precision = np.maximum(rmse, 1.0) ** -2
+    ranges = 10 ** np.clip((rssi - intercept) / slope, 1, 4)
+    middle = np.median(nodes.real) + 1j * np.median(nodes.imag)
+    credible = np.abs(nodes - middle) <= 3 * ranges.max()
+    credible[np.argmax(credible)] = True
+    guess, earshot = np.average(nodes, weights=credible / ranges), ranges[credible].max()
+    precision = credible / np.maximum(rmse, 1.0) ** 2
 
     def surprise(places: np.ndarray, part: slice) -> np.ndarray:
         metres = np.maximum(np.abs(places[:, None] - nodes[part]), 1.0)
         return rssi[part] - intercept[part] - slope[part] * np.log10(metres)
 
-    centre, reach = 0j, 3 * 10 ** np.clip((rssi[0] - intercept[0]) / slope[0], 1, 4)
+    centre, reach = guess, 2 * earshot
     for _ in range(2):
         places = centre + reach * (_GRID_STEPS[:, None] + 1j * _GRID_STEPS).ravel()
         misfit, excess = np.zeros((2, len(places)))
@@ -162,6 +172,7 @@ def _locate(
             misfit += residuals**2 @ precision[part]
             excess += residuals @ precision[part]
         misfit -= excess**2 / (precision.sum() + _TAG_POWER_SD_DB**-2)
+        misfit += np.abs((places - guess) / (_SPREAD_AMONG_NODES * earshot)) ** 2
         weights = np.exp((misfit.min() - misfit) / 2)
         centre = np.average(places, weights=weights)
         radius = np.sqrt(np.average(np.abs(places - centre) ** 2, weights=weights))

@@ -14,8 +14,9 @@ def near_misses(raw: DataFrame, roster: DataFrame, season: int) -> DataFrame:
     """Match each heard id that the season's roster lacks to the roster id it probably stands for.
 
     The two differ in case and outer spaces (``spelling``) or, beyond that, in ``one_character``.
-    Of several matches the closest wins, then the one heard most, then the lowest. If the roster's
-    id is the rarer of the two, the sheet is probably wrong and the ingest is losing a bird's pings.
+    Of several matches the closest wins, then the one heard most, then the lowest. If an id is heard
+    more than its roster id and all other near misses of that, the sheet is probably wrong and the
+    ingest is losing a bird's pings.
 
     Ids are never compared in pairs. Each is listed under its forms with one character left out, and
     each form keeps only its best roster id.
@@ -34,6 +35,8 @@ def near_misses(raw: DataFrame, roster: DataFrame, season: int) -> DataFrame:
         .groupBy("gap", "form")
         .agg(F.expr("min(struct(gap > 0 AS differs, -n_rows AS rarity, tag_id)) AS best"))
     )
+    most_rows = "max(n_rows) OVER (PARTITION BY roster_tag_id)"
+    commonest = f"n_rows > roster_tag_rows AND n_rows = {most_rows}"
     return (
         forms.where("listed IS NULL")
         .join(best, ["gap", "form"])
@@ -45,6 +48,6 @@ def near_misses(raw: DataFrame, roster: DataFrame, season: int) -> DataFrame:
             "best.tag_id AS roster_tag_id",
             "-best.rarity AS roster_tag_rows",
             "if(best.differs, 'one_character', 'spelling') AS difference",
-            "if(-best.rarity < n_rows, 'roster_typo', 'misread') AS likely_cause",
         )
+        .selectExpr("*", f"if({commonest}, 'roster_typo', 'misread') AS likely_cause")
     )

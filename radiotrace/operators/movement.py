@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from radiotrace.functions.clock import round_instant, seconds_between
 from radiotrace.functions.geometry import convex_hull, distance_m, ring_hectares
 from radiotrace.functions.signal import closest_ping, n_nodes, n_pings
+from radiotrace.scaling.joins import join_lookup
 from radiotrace.scaling.polygons import points_in_areas
 from radiotrace.scaling.sequences import stays, with_previous
 
@@ -77,11 +78,10 @@ def roosts(night_pings: DataFrame) -> DataFrame:
 
 def position_track(pings: DataFrame, node_map: DataFrame, slot: timedelta = SLOT) -> DataFrame:
     """Each tag's position per slot: the mean of the nodes that heard it, weighted by power."""
+    by_node = with_slot(pings, slot).groupBy("slot", "tag_id", "node_id")
+    signals = by_node.agg(F.expr("max(rssi) AS rssi"))
     return (
-        with_slot(pings, slot)
-        .groupBy("slot", "tag_id", "node_id")
-        .agg(F.expr("max(rssi) AS rssi"))
-        .join(node_map, "node_id")
+        join_lookup(signals, node_map, ["node_id"], spread_by="slot")
         .selectExpr("*", "max(rssi) OVER (PARTITION BY slot, tag_id) AS max_rssi")
         # Power relative to the strongest node can neither overflow nor vanish.
         .selectExpr("*", "pow(10, (rssi - max_rssi) / 10) AS weight")

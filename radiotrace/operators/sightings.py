@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from radiotrace.functions.clock import local_date, round_local, shifted
+from radiotrace.functions.clock import clock_micros, local_date, round_clock, shifted
 from radiotrace.functions.signal import activity, n_nodes, n_pings
 
 # The window widths at which tags are looked up in the daily report.
@@ -40,9 +40,10 @@ def final_window(pings: DataFrame, zone: str, unit: str) -> DataFrame:
     This is a fixed window on the local clock (``time_round``), not a trailing interval: with a unit
     of one hour, a ping at 10:29 is not in the window of one at 10:31.
     """
+    now, last = clock_micros("ping_time", zone), clock_micros("latest_ping", zone)
     return (
         last_day(pings, zone)
-        .withColumn("time_round", _rounded_if_final(zone, unit))
+        .withColumn("time_round", _rounded_if_final(now, last, unit))
         .where("time_round IS NOT NULL")
     )
 
@@ -56,12 +57,15 @@ def final_windows_compared(
     pings: DataFrame, zone: str, units: Sequence[str] = REPORT_UNITS
 ) -> DataFrame:
     """The size of each tag's final window at several widths, from one pass over its last day."""
+    now, last = clock_micros("ping_time", zone), clock_micros("latest_ping", zone)
     moments = (
         last_day(pings, zone)
-        .groupBy("tag_id", "latest_ping", "ping_time", "node_id")
+        .groupBy("tag_id", "node_id", now.alias("now"), last.alias("last"))
         .agg(n_pings(), F.expr("max(rssi) AS rssi"))
     )
-    rounded = moments.withColumns({unit: _rounded_if_final(zone, unit) for unit in units})
+    rounded = moments.withColumns(
+        {unit: _rounded_if_final(F.col("now"), F.col("last"), unit) for unit in units}
+    )
     return (
         rounded.unpivot(["tag_id", "node_id", "n_pings", "rssi"], list(units), "unit", "time_round")
         .where("time_round IS NOT NULL")
@@ -82,6 +86,7 @@ def signal_map(window_pings: DataFrame, node_map: DataFrame) -> DataFrame:
     )
 
 
-def _rounded_if_final(zone: str, unit: str) -> Column:
-    final = round_local("latest_ping", zone, unit)
-    return F.when(round_local("ping_time", zone, unit) == final, final)
+def _rounded_if_final(now: Column, last: Column, unit: str) -> Column:
+    # Spark would make a bare equality a join key, and compute it for every ping of the season.
+    final = round_clock(last, unit)
+    return F.when(round_clock(now, unit) == final, final)

@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from radiotrace.scaling.joins import shuffle_partitions
 
@@ -29,16 +30,24 @@ def apply_in_buckets(
     One call per group would spend its time in Python overhead when groups are tiny. The number of
     buckets follows ``n_rows``, the size of the table; the caller must bound the size of a group.
     Starting Python has its price, so a core is used only for ``rows_worth_a_task`` or more.
+
+    The routine sees text as bytes, because pandas groups strings only up to a NUL character.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(math.ceil(n_rows / ROWS_PER_BUCKET), min(cores, n_rows // rows_worth_a_task), 1)
     n_tasks = min(n_buckets, max(cores, shuffle_partitions(rows.sparkSession)))
-    call = shipped(routine)
+    call, result = shipped(routine), StructType.fromDDL(schema)
+    texts = [field.name for field in result if field.dataType == StringType()]
+    returned = StructType(
+        [StructField(f.name, BinaryType()) if f.name in texts else f for f in result]
+    )
     return (
-        rows.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int"))
+        rows.withColumns({c: F.expr(f"binary({c})") for c, kind in rows.dtypes if kind == "string"})
+        .withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int"))
         .repartitionById(n_tasks, "_bucket")
         .groupBy("_bucket")
-        .applyInPandas(lambda frame: call(frame.drop(columns="_bucket")), schema)
+        .applyInPandas(lambda frame: call(frame.drop(columns="_bucket")), returned)
+        .withColumns({c: F.expr(f"string({c})") for c in texts})
     )
 
 

@@ -77,10 +77,10 @@ def checkpoint(table: DataFrame) -> DataFrame:
 
 
 def staged(table: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but through Parquet, for use inside loops.
+    """Like ``checkpoint``, but through Parquet, for large tables and for use inside loops.
 
-    A checkpoint inherits the size estimate of its plan, which multiplies with every pass of a loop
-    that joins. A written table starts again from its true size.
+    Readers get only the columns they need, and the table's true size. A checkpoint would inherit
+    the size estimate of its plan, which multiplies with every pass of a loop that joins.
     """
     spark = table.sparkSession
     path = work_folder(spark)

@@ -12,7 +12,7 @@ from radiotrace.functions.clock import utc_date
 from radiotrace.scaling.joins import fits_broadcast, rows_not_in
 from radiotrace.scaling.pruning import distinct_dates, on_dates
 from radiotrace.schemas import DETECTION_COLUMNS, DETECTIONS
-from radiotrace.session import checkpoint, side_by_side
+from radiotrace.session import checkpoint, side_by_side, staged
 from radiotrace.sources.folders import child_names, create_marker
 from radiotrace.sources.tables import empty_table
 from radiotrace.sources.versions import Versions
@@ -61,12 +61,13 @@ class DetectionStore:
         Nothing is rewritten, and only stored rows that could equal a new one are compared. So the
         cost follows the new data and not the history.
         """
-        steps = [partial(_possible_copies, self.read(), detections)]
+        steps = [partial(staged, detections.select(*DETECTION_COLUMNS))]
         if self.history is not None and not self.versions.current():
             steps.append(partial(self.replace, self.history))
-        rivals, *_ = side_by_side(self.spark, steps)
+        stored = self.read()
+        offered, *_ = side_by_side(self.spark, steps)
         with self.versions.write("increment") as path:
-            _write_by_date(rows_not_in(detections.select(*DETECTION_COLUMNS), rivals), path)
+            _write_by_date(rows_not_in(offered, _possible_copies(stored, offered)), path)
         return path
 
     def replace(self, detections: DataFrame) -> None:

@@ -16,10 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "3g",
-            # The tests run thousands of tiny jobs, which favours small pages and quick compiling.
-            "spark.driver.extraJavaOptions": (
-                "-Xmn600m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
-            ),
+            # The tests run thousands of tiny jobs, for which Spark's defaults are too generous.
+            "spark.driver.extraJavaOptions": "-Xmn600m",
             "spark.buffer.pageSize": "1m",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.shuffle.partitions": "8",

@@ -26,6 +26,8 @@ from tests.brute_force import grouped
 from tests.support import STUDY, assert_rows, local, records, rows_of, settings, table, utc
 
 DAYS = "n_pings bigint, n_nodes bigint, sd_rssi double"
+SIGNALS = "tag_id string, node_id string, rssi double, latest_ping timestamp"
+PATH_LOSS = "station_id long, n_samples long, intercept double, slope double, rmse double"
 
 
 def assert_is_quantile(estimate, values, p):
@@ -151,11 +153,10 @@ def test_fitted_positions_beat_the_strongest_node_and_know_their_error(spark):
         for node, _, lon, lat in nodes
     ]
     heard = [signal for signal in signals if signal[2] > -103] + [("one node", "0/0", -90.0)]
-    fit = "station_id long, n_samples long, intercept double, slope double, rmse double"
     result = ranging.locate_tags(
-        table(spark, "tag_id string, node_id string, rssi double, latest_ping timestamp", heard),
+        table(spark, SIGNALS, heard),
         table(spark, "node_map", nodes),
-        table(spark, fit, [(1, 99, -30.0, -30.0, 3.0)]),
+        table(spark, PATH_LOSS, [(1, 99, -30.0, -30.0, 3.0)]),
     )
     found = {row.tag_id: row for row in result.collect()}
     assert found.pop("one node").radius_m == pytest.approx(100, rel=0.5)
@@ -168,6 +169,22 @@ def test_fitted_positions_beat_the_strongest_node_and_know_their_error(spark):
     assert (errors < [2 * row.radius_m for row in found.values()]).mean() > 0.9
 
 
+@pytest.mark.parametrize("stray_rssi", [-95.0, -70.0])
+def test_a_node_that_is_misplaced_on_the_map_does_not_move_the_fit(spark, stray_rssi):
+    corners = [(f"{x}{y}", 1, x * 0.002, y * 0.002) for x in (0, 1) for y in (0, 1)]
+    heard = [
+        ("A", node, -40 - 25 * math.log10(brute_force.metres(0.0005, 0.001, lon, lat)))
+        for node, _, lon, lat in corners
+    ]
+    [fit] = ranging.locate_tags(
+        table(spark, SIGNALS, [*heard, ("A", "stray", stray_rssi)]),
+        table(spark, "node_map", [*corners, ("stray", 1, 0.1, 0.0)]),
+        table(spark, PATH_LOSS, []),
+    ).collect()
+    assert brute_force.metres(0.0005, 0.001, fit.lon, fit.lat) < 20
+    assert fit.residual_db > 10
+
+
 def test_fitted_positions_find_the_known_release_points_of_a_study(spark, season_dir):
     names = ("detection_store", "tag_roster", "node_map")
     stored, roster, node_map = read_tables(spark, season_dir, *names)

@@ -7,10 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from radiotrace import Study
 from radiotrace.operators import cleaning
 from radiotrace.operators.roster import credit_deployments, roster_problems, while_deployed
 from radiotrace.plans import upkeep
 from radiotrace.plans.ingest import ingest, sync_files, sync_then_ingest
+from radiotrace.plans.reports import morning_run
 from radiotrace.schemas import DETECTIONS, RAW_DETECTIONS
 from radiotrace.sources.store import DetectionStore
 from radiotrace.sources.versions import read_published
@@ -236,3 +238,12 @@ def test_a_run_that_stopped_after_landing_is_completed_by_the_next(spark, roster
     assert sync_files(*inputs, str(folder)).count() == 0
     assert sync_then_ingest(*inputs, roster, store, str(folder), STUDY).count() == 0
     assert store.versions.current() == versions
+
+
+def test_a_morning_run_that_stopped_before_its_report_counts_each_ping_once(
+    spark, roster, store, tmp_path
+):
+    raw, study = raw_of(spark, {"ping_time": NEXT_NOON}), Study(report_day=date(2023, 6, 12))
+    ingest(raw, roster, store, study)
+    status = morning_run(raw, roster, store, str(tmp_path / "status"), study)
+    assert_rows(status.select("tag_id", "n_pings", "closest_node"), [("A", 1, "n")])

@@ -91,7 +91,8 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, max_edges):
     graphs = {
         1: [(f"{i:04}", f"{i + 1:04}") for i in range(400)],
         2: [("hub", f"é{i}") for i in range(200)] + [("alone", "alone"), ("Z", "\U0001f426")],
-        3: [(str(rng.randrange(300)), str(rng.randrange(300))) for _ in range(200)],
+        3: [("a", "a"), ("a\0b", "a\0c")],
+        4: [(str(rng.randrange(300)), str(rng.randrange(300))) for _ in range(200)],
     }
     edges = [(graph, a, b) for graph, pairs in graphs.items() for a, b in pairs]
     assert_rows(
