@@ -28,14 +28,15 @@ def sync_and_ingest(
     """Land the new station files and store their detections; return the detections added."""
     folder = folder or work_folder(spark)
     inputs = read_tables(spark, data_dir, *_DELIVERIES, "tag_roster")
-    return sync_then_ingest(*inputs, open_store(spark, data_dir, folder), folder, study)
+    store = open_store(spark, data_dir, folder, drop_repeats=True)
+    return sync_then_ingest(*inputs, store, folder, study)
 
 
 def ingest_detections(
     spark: SparkSession, data_dir: str, study: Study = Study(), folder: str | None = None
 ) -> DataFrame:
     """Clean the raw detections into the store, and return all that it then holds."""
-    store = open_store(spark, data_dir, folder or work_folder(spark))
+    store = open_store(spark, data_dir, folder or work_folder(spark), drop_repeats=True)
     raw = read_table_as_stored(spark, data_dir, "raw_detections")
     ingest(raw, read_table(spark, data_dir, "tag_roster"), store, study)
     return store.read().select(*DETECTION_COLUMNS)

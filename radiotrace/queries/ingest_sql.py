@@ -44,7 +44,7 @@ SELECT * FROM added"""
 
 MERGED_STORE = f"""
 WITH {_added("raw_detections")}
-SELECT * FROM added UNION ALL SELECT {DETECTION} FROM detection_store"""
+SELECT * FROM added UNION SELECT {DETECTION} FROM detection_store"""
 
 STORE_GROWTH_BY_DATE = f"""
 WITH {_added("raw_detections")}

@@ -31,7 +31,14 @@ def read_active_tags(spark: SparkSession, data_dir: str, study: Study) -> DataFr
     return active_tags(read_table(spark, data_dir, "tag_roster"), study.season)
 
 
-def open_store(spark: SparkSession, data_dir: str, folder: str) -> DetectionStore:
-    """The store at ``FOLDER/store``. On first use it starts from the ``detection_store`` table."""
+def open_store(
+    spark: SparkSession, data_dir: str, folder: str, *, drop_repeats: bool = False
+) -> DetectionStore:
+    """The store at ``FOLDER/store``. On first use it starts from the ``detection_store`` table.
+
+    Args:
+        drop_repeats: Take a row that the table holds twice only once, as a merge must. Jobs that
+            account for the stored rows see the table as it is.
+    """
     history = read_table(spark, data_dir, "detection_store")
-    return DetectionStore(spark, f"{folder}/store", history)
+    return DetectionStore(spark, f"{folder}/store", history.distinct() if drop_repeats else history)

@@ -27,7 +27,8 @@ def ingest_stream(
     """Keep the store current as raw detections arrive, however late, and return what it holds."""
     folder = folder or work_folder(spark)
     roster = read_table(spark, data_dir, "tag_roster")
-    feed = StoreFeed(open_store(spark, data_dir, folder), roster, f"{folder}/store_feed", study)
+    store = open_store(spark, data_dir, folder, drop_repeats=True)
+    feed = StoreFeed(store, roster, f"{folder}/store_feed", study)
     return feed.catch_up(stream_table(spark, data_dir, "raw_detections")).read()
 
 

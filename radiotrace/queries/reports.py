@@ -67,7 +67,7 @@ def ingest_then_report(
     """The morning run: ingest, then report from the updated store who was heard yesterday."""
     folder = folder or work_folder(spark)
     raw, roster = read_tables(spark, data_dir, "raw_detections", "tag_roster")
-    store = open_store(spark, data_dir, folder)
+    store = open_store(spark, data_dir, folder, drop_repeats=True)
     return reports.morning_run(raw, roster, store, f"{folder}/morning_status", study).select(
         "species", "tag_id", "nest_id", "n_pings", "n_nodes", "closest_node_rssi", "closest_node"
     )

@@ -1,4 +1,4 @@
-"""The season's store of clean detections: Parquet, divided by UTC date, no row twice."""
+"""The season's store of clean detections: Parquet, divided by UTC date."""
 
 from __future__ import annotations
 
@@ -25,8 +25,8 @@ class DetectionStore:
     """A folder of detections. Additions and rewrites each take effect wholly or not at all.
 
     Args:
-        history: The distinct rows that a store holds before its first write, such as a table kept
-            by earlier tools. That write copies them in, after which they are ignored.
+        history: The rows that a store holds before its first write, such as a table kept by
+            earlier tools. That write copies them in as they are, after which they are ignored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame | None = None) -> None:
@@ -64,14 +64,13 @@ class DetectionStore:
         steps = [partial(staged, detections.select(*DETECTION_COLUMNS))]
         if self.history is not None and not self.versions.current():
             steps.append(partial(self.replace, self.history))
-        stored = self.read()
         offered, *_ = side_by_side(self.spark, steps)
         with self.versions.write("increment") as path:
-            _write_by_date(rows_not_in(offered, _possible_copies(stored, offered)), path)
+            _write_by_date(rows_not_in(offered, _possible_copies(self.read(), offered)), path)
         return path
 
     def replace(self, detections: DataFrame) -> None:
-        """Make the given distinct rows the whole content.
+        """Make the given rows the whole content.
 
         They may derive from ``read()``. Passing just that merges the files of many small additions.
         """

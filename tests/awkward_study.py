@@ -1,4 +1,4 @@
-"""A small made-up study that is all edge cases: ties, boundaries, clock changes and nulls."""
+"""A small made-up study that is all edge cases: ties, repeats, boundaries and nulls."""
 
 import json
 import random
@@ -89,7 +89,7 @@ def write_awkward_study(folder, seed):
     box = [[west, 38.0], [east, 38.0], [east, 40.0], [west, 40.0], [west, 38.0]]
     return write_tables(
         folder,
-        detection_store=stored,
+        detection_store=stored + stored[:100],
         raw_detections=raw,
         tag_roster=[entry(row) for row in range(40)],
         node_health=[report() for _ in range(400)],

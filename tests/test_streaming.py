@@ -58,7 +58,8 @@ def pings_of(tag, *times, node="n", rssi=-70.0):
 def make_job(kind, spark, data_dir, folder):
     roster = read_table(spark, data_dir, "tag_roster")
     if kind is StoreFeed:
-        return StoreFeed(open_store(spark, data_dir, folder), roster, folder, STUDY)
+        store = open_store(spark, data_dir, folder, drop_repeats=True)
+        return StoreFeed(store, roster, folder, STUDY)
     if kind is LiveSignalMap:
         return LiveSignalMap(roster, read_table(spark, data_dir, "node_map"), folder, STUDY)
     if kind is SilenceAlerts:
