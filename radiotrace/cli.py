@@ -38,6 +38,7 @@ _OPTIONS = {
     "nodes": {"help": "KML file of node positions, or the folder that 'locate-nodes' wrote"},
     "store": {"help": "folder of the detection store"},
     "history": {"help": "exported CSV of earlier detections that a new store starts from"},
+    "every": {"help": "keep running, and look for new files this often, such as '5 minutes'"},
     "out": {"help": "folder to write the result to"},
     "tables": {"help": "folder of Parquet tables"},
     "folder": {"help": "folder in which a query keeps what it writes, from run to run"},
@@ -55,13 +56,23 @@ _STUDY_OPTIONS = {
 
 
 def ingest_files(
-    spark: SparkSession, study: Study, raw: str, roster: str, store: str, history: str | None = None
+    spark: SparkSession,
+    study: Study,
+    raw: str,
+    roster: str,
+    store: str,
+    history: str | None = None,
+    every: str | None = None,
 ) -> None:
     """Add the detections of raw files not seen before to the store."""
     earlier = history and import_detections(spark, newest_content(spark, history)).distinct()
     target = DetectionStore(spark, store, earlier)
     feed = StoreFeed(target, csv_files.read_roster_sheets(spark, roster), f"{store}/_feed", study)
-    feed.catch_up(csv_files.stream_raw_folder(spark, raw))
+    arrivals = csv_files.stream_raw_folder(spark, raw)
+    if every:
+        feed.follow(arrivals, every).awaitTermination()
+    else:
+        feed.catch_up(arrivals)
 
 
 def locate_nodes(

@@ -32,7 +32,7 @@ def geometric_medians(fixes: DataFrame, max_spots: int = MAX_SPOTS_PER_NODE) ->
     Repeated fixes become one weighted spot. Nodes with up to ``max_spots`` are solved inside tasks,
     many at a time. The spots of a larger node never meet in one task; see ``_from_summaries``.
     """
-    spots = checkpoint(fixes.groupBy("node_id", "lon", "lat").agg(F.expr("count(*) AS n")))
+    spots = staged(fixes.groupBy("node_id", "lon", "lat").agg(F.expr("count(*) AS n")))
     sizes = spots.groupBy("node_id").count()
     [(largest, total)] = sizes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").collect()
     if largest <= max_spots:

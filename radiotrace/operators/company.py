@@ -11,7 +11,7 @@ from radiotrace.functions.clock import local_date, micros
 from radiotrace.functions.signal import n_nodes
 from radiotrace.operators.movement import SLOT, nearest_nodes, with_slot
 from radiotrace.scaling.components import connected_components
-from radiotrace.session import checkpoint
+from radiotrace.session import staged
 
 TAGS_PER_TILE = 256
 
@@ -39,7 +39,7 @@ def meetings(
     those present, and that one match accounts for all the slots until either leaves. A crowd is cut
     into tiles that different tasks match, so no task takes a whole crowd and nobody is left out.
     """
-    present = checkpoint(_presence_with_stays(pings, slot))
+    present = staged(_presence_with_stays(pings, slot))
     crowds = (
         present.groupBy("slot", "node_id")
         .agg(F.expr("count(*) AS n_tags"), F.expr("bool_or(arrives) AS changed"))

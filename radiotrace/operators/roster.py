@@ -22,6 +22,8 @@ TAG_DETAILS = (
     "latitude",
 )
 
+_SIZE_OF_A_SPAN = ("tag_id", "start", "stop", "roster_row", "deployed_at")
+
 
 def in_season(roster: DataFrame, season: int) -> DataFrame:
     """The entries of tags fitted in a year. A row without a tag matches nothing and is dropped."""
@@ -81,7 +83,8 @@ def credit_deployments(detections: DataFrame, roster: DataFrame, zone: str) -> D
     wearers = flatten_intervals(claims, "tag_id", "claim").selectExpr(
         "tag_id", "start", "stop", "claim.roster_row"
     )
-    small = fits_broadcast(roster.selectExpr("explode(array(tag_id, tag_id)) AS tag_id"))
+    # Each entry has two ends, so it adds at most two spans.
+    small = fits_broadcast(claims.select(*_SIZE_OF_A_SPAN), times=2)
     totals = (
         join_spans(detections, wearers, "tag_id", "ping_time", "inner", small=small)
         .select("ping_time", "roster_row", "node_id")
@@ -128,9 +131,9 @@ def _worn(entries: DataFrame) -> DataFrame:
 
 
 def _join_deployed_time(rows: DataFrame, roster: DataFrame, study: Study, how: str) -> DataFrame:
-    entries = in_season(roster, study.season)
-    spans = merge_intervals(_worn(with_deployment_times(entries, study.zone)), "tag_id")
-    small = fits_broadcast(entries.select("tag_id"))
+    worn = _worn(with_deployment_times(in_season(roster, study.season), study.zone))
+    spans = merge_intervals(worn, "tag_id")
+    small = fits_broadcast(worn.select(*_SIZE_OF_A_SPAN))
     return join_spans(rows, spans, "tag_id", "ping_time", how, small=small)
 
 

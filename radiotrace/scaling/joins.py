@@ -19,15 +19,15 @@ _BYTES_PER_COLUMN = 8
 _SALTS_PER_PARTITION = 8
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of flat columns against the session's broadcast limit."""
+def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
+    """Whether a table of flat columns, so many times over, is within the broadcast limit."""
     limit = _broadcast_limit(table.sparkSession)
     if limit <= 0:
         return False
     widths = [str(_BYTES_PER_ROW + _BYTES_PER_COLUMN * len(table.columns)) + "L"]
     widths += [f"nvl(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
     [(size,)] = table.selectExpr(f"nvl(sum({' + '.join(widths)}), 0)").collect()
-    return size <= limit
+    return size * times <= limit
 
 
 def join_lookup(
@@ -53,7 +53,9 @@ def join_lookup(
         small: The verdict of ``fits_broadcast`` on a cheaper table that bounds the lookup's size.
             By default the lookup itself is measured.
     """
-    if fits_broadcast(lookup) if small is None else small:
+    if small is None:
+        small = fits_broadcast(lookup)
+    if small:
         return _join(rows, F.broadcast(lookup), keys, how, condition)
     hot = F.broadcast(_hot_keys(rows, keys))
     salted = _join(rows, hot, keys, "left", null_safe=True).withColumn(

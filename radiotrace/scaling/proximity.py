@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from radiotrace.functions.geometry import EARTH_RADIUS_M, cartesian
 from radiotrace.scaling.components import connected_components
-from radiotrace.session import checkpoint, staged
+from radiotrace.session import staged
 
 MAX_COMPARISONS = 50_000
 
@@ -37,7 +37,7 @@ def cluster_points(
     """
     chord = 2 * EARTH_RADIUS_M * math.sin(link_m / (2 * EARTH_RADIUS_M))
     side = 0.999 * chord / math.sqrt(3)
-    placed = checkpoint(_in_cubes(points.withColumns(cartesian("lon", "lat")), side))
+    placed = staged(_in_cubes(points.withColumns(cartesian("lon", "lat")), side))
 
     members = placed.selectExpr(f"{key} AS graph", "cube", *_AXES)
     pairs = _neighbours(_boxes(members), side)

@@ -1,9 +1,9 @@
 """Building small tables and comparing results."""
 
-import io
 import math
 import re
-from contextlib import contextmanager, redirect_stdout
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
 from zoneinfo import ZoneInfo
@@ -95,9 +95,9 @@ def run_sql(sql, data_dir):
 
 
 def plan_of(result):
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """The text that ``explain("formatted")`` prints."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 def assert_scalable(result):
@@ -118,6 +118,17 @@ def write_tables(data_dir, **tables):
     return str(data_dir)
 
 
+def run_side_by_side(request, check):
+    """Run ``check(query)`` for all selected tests that use a fixture, and return the outcomes.
+
+    A small query leaves most cores idle, so this is several times faster than one after another.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    queries = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {query: pool.submit(check, query) for query in queries}
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name) for name in values}

@@ -4,17 +4,17 @@ import pytest
 
 from radiotrace.queries.catalog import named_queries
 from radiotrace.schemas import TABLES
-from tests.support import write_tables
+from tests.support import run_side_by_side, write_tables
 
 HAVE_A_GRAND_TOTAL = {"node_map_bounds", "approx_distinct_tags"}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
+def rows_without_data(request, spark, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, ()))
+    return run_side_by_side(request, lambda query: query(spark, empty_dir).collect())
 
 
-@pytest.mark.parametrize("name", named_queries())
-def test_a_study_without_data_gives_no_rows_and_no_error(spark, empty_dir, name):
-    rows = named_queries()[name](spark, empty_dir).collect()
-    assert len(rows) == (name in HAVE_A_GRAND_TOTAL)
+@pytest.mark.parametrize("query", list(named_queries().values()))
+def test_a_study_without_data_gives_no_rows_and_no_error(rows_without_data, query):
+    assert len(rows_without_data[query].result()) == (query.__name__ in HAVE_A_GRAND_TOTAL)

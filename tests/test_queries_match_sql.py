@@ -22,7 +22,7 @@ from radiotrace.queries import (
     roster,
     roster_sql,
 )
-from tests.support import assert_matches_sql, assert_scalable, settings
+from tests.support import assert_matches_sql, assert_scalable, run_side_by_side, settings
 
 STATEMENTS = {
     activity.tracked_detections: activity_sql.TRACKED_DETECTIONS,
@@ -105,14 +105,34 @@ STATEMENTS = {
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
+@pytest.fixture(scope="module")
+def season_outcomes(request, spark, season_dir):
+    def check(query):
+        result = query(spark, season_dir)
+        assert_scalable(result)
+        assert_matches_sql(result, STATEMENTS[query], season_dir)
+
+    return run_side_by_side(request, check)
+
+
+@pytest.fixture(scope="module")
+def awkward_outcomes(request, spark, awkward_dir):
+    def check(query):
+        assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+
+    unusual = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "Australia/Lord_Howe",
+    }
+    with settings(spark, unusual):
+        return run_side_by_side(request, check)
+
+
 @each_query
-def test_on_a_season_of_data(spark, season_dir, query):
-    result = query(spark, season_dir)
-    assert_scalable(result)
-    assert_matches_sql(result, STATEMENTS[query], season_dir)
+def test_on_a_season_of_data(season_outcomes, query):
+    season_outcomes[query].result()
 
 
 @each_query
-def test_on_awkward_rows_when_salted_and_in_a_foreign_zone(spark, awkward_dir, no_broadcast, query):
-    with settings(spark, {"spark.sql.session.timeZone": "Australia/Lord_Howe"}):
-        assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+def test_on_awkward_rows_when_salted_and_in_a_foreign_zone(awkward_outcomes, query):
+    awkward_outcomes[query].result()
