@@ -6,11 +6,12 @@ from pyspark.sql import SparkSession
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
+    """The names directly inside a folder, without Hadoop's checksums; none if it is missing."""
     file_system, path = _resolve(spark, folder)
     if not file_system.exists(path):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+    names = (status.getPath().getName() for status in file_system.listStatus(path))
+    return [name for name in names if not (name.startswith(".") and name.endswith(".crc"))]
 
 
 def create_folder(spark: SparkSession, folder: str) -> None:
