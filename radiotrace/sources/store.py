@@ -15,7 +15,7 @@ from radiotrace.schemas import DETECTION_COLUMNS, DETECTIONS
 from radiotrace.session import checkpoint, side_by_side, staged
 from radiotrace.sources.folders import child_names, create_marker
 from radiotrace.sources.tables import empty_table
-from radiotrace.sources.versions import Versions
+from radiotrace.sources.versions import Version, Versions
 
 _SCHEMA = f"{DETECTIONS}, utc_date date, version int"
 _REPLACED_DATES = "_replaced_dates"
@@ -27,29 +27,27 @@ class DetectionStore:
     Args:
         history: The rows that a store holds before its first write, such as a table kept by
             earlier tools. That write copies them in as they are, after which they are ignored.
+        bundle_every: So many additions are merged into one, which keeps small files in check.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, history: DataFrame | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        history: DataFrame | None = None,
+        bundle_every: int = 64,
+    ) -> None:
         self.spark = spark
         self.versions = Versions(spark, folder)
         self.history = history
+        self.bundle_every = bundle_every
 
     def read(self) -> DataFrame:
         """All stored rows. Filters on their ``utc_date`` skip whole folders."""
         current = self.versions.current()
         if not current and self.history is not None:
             return _dated(self.history)
-        rows = self._load([version.path for version in current])
-        rewritten_in = {
-            day: version.number
-            for version in current
-            if version.extent == "amendment"
-            for day in child_names(self.spark, f"{version.path}/{_REPLACED_DATES}")
-        }
-        if rewritten_in:
-            by_date = ", ".join(f"DATE '{day}', {number}" for day, number in rewritten_in.items())
-            rows = rows.where(f"version >= coalesce(map({by_date})[utc_date], 0)")
-        return rows.drop("version")
+        return self._still_valid(current, current)
 
     def read_parts(self, paths: Sequence[str]) -> DataFrame:
         """The rows of some additions, given the paths that ``add`` returned."""
@@ -58,7 +56,7 @@ class DetectionStore:
     def add(self, detections: DataFrame) -> str:
         """Store the distinct rows that are not held yet, and return the path that they are in.
 
-        Nothing is rewritten, and only stored rows that could equal a new one are compared. So the
+        Only stored rows that could equal a new one are compared, and no file is changed. So the
         cost follows the new data and not the history.
         """
         steps = [partial(staged, detections.select(*DETECTION_COLUMNS))]
@@ -67,13 +65,11 @@ class DetectionStore:
         offered, *_ = side_by_side(self.spark, steps)
         with self.versions.write("increment") as path:
             _write_by_date(rows_not_in(offered, _possible_copies(self.read(), offered)), path)
+        self._bundle_additions()
         return path
 
     def replace(self, detections: DataFrame) -> None:
-        """Make the given rows the whole content.
-
-        They may derive from ``read()``. Passing just that merges the files of many small additions.
-        """
+        """Make the given rows the whole content. They may derive from ``read()``."""
         with self.versions.write() as path:
             _write_by_date(detections, path)
 
@@ -93,6 +89,27 @@ class DetectionStore:
                 for day in dates:
                     create_marker(self.spark, f"{path}/{_REPLACED_DATES}/{day}")
 
+    def _bundle_additions(self) -> None:
+        current = self.versions.current()
+        additions = [version for version in current if version.extent == "increment"]
+        if len(additions) >= self.bundle_every:
+            with self.versions.write("bundle") as path:
+                _write_by_date(self._still_valid(additions, current), path)
+
+    def _still_valid(self, versions: list[Version], current: list[Version]) -> DataFrame:
+        """The rows of some versions, except on dates that were rewritten since."""
+        rows = self._load([version.path for version in versions])
+        rewritten_in = {
+            day: version.number
+            for version in current
+            if version.extent == "amendment"
+            for day in child_names(self.spark, f"{version.path}/{_REPLACED_DATES}")
+        }
+        if rewritten_in:
+            by_date = ", ".join(f"DATE '{day}', {number}" for day, number in rewritten_in.items())
+            rows = rows.where(f"version >= coalesce(map({by_date})[utc_date], 0)")
+        return rows.drop("version")
+
     def _load(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return empty_table(self.spark, _SCHEMA)

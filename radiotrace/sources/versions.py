@@ -18,8 +18,9 @@ from radiotrace.sources.folders import child_names, create_marker
 
 NO_BATCH = -1
 
-# A version is the whole content, rows to add to what came before, or rows that replace some of it.
-Extent = Literal["whole", "increment", "amendment"]
+# A version is the whole content, rows to add to what came before, rows that replace some of that,
+# or a bundle that stands in for all the increments before it.
+Extent = Literal["whole", "increment", "amendment", "bundle"]
 
 
 class Version(NamedTuple):
@@ -39,12 +40,17 @@ class Versions:
         self.folder = folder.rstrip("/")
 
     def current(self, before_batch: int | None = None) -> list[Version]:
-        """The latest whole version and the increments after it, oldest first."""
+        """The versions that make up the content, oldest first."""
         finished = sorted(map(self._parse, child_names(self.spark, f"{self.folder}/_finished")))
         if before_batch is not None:
             finished = [version for version in finished if version.batch < before_batch]
-        wholes = [i for i, version in enumerate(finished) if version.extent == "whole"]
-        return finished[max(wholes, default=0) :]
+        latest = {version.extent: version.number for version in finished}
+        return [
+            version
+            for version in finished
+            if version.number >= latest.get("whole", 0)
+            and (version.extent != "increment" or version.number > latest.get("bundle", 0))
+        ]
 
     def latest_path(self) -> str:
         """The folder of the latest version."""

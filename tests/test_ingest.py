@@ -194,6 +194,19 @@ def test_a_correction_rewrites_only_its_dates_and_can_empty_one(spark, roster, s
     assert_rows(store.read().select("ping_time"), [(NOON,), (NEXT_NOON,)])
 
 
+def test_bundling_additions_neither_loses_rows_nor_revives_removed_ones(spark, roster, tmp_path):
+    store = DetectionStore(spark, str(tmp_path / "store"), bundle_every=3)
+    for rssi in (-80.0, -70.0):
+        ingest(raw_of(spark, {"tag_rssi": rssi}), roster, store, STUDY)
+    upkeep.compact(store, str(tmp_path / "changes"))
+    for node in "ab":
+        ingest(raw_of(spark, {"node_id": node}), roster, store, STUDY)
+
+    extents = [version.extent for version in store.versions.current()]
+    assert extents == ["amendment", "bundle", "increment"]
+    assert_rows(store.read().select("node_id", "rssi"), [(node, -70.0) for node in "abn"])
+
+
 def deliveries(spark, bodies, held=()):
     """A listing that offers the given files, one that was cut off, and their downloads."""
     listing = json.dumps({"files": {"data": [{"id": "7", "name": name} for name in bodies]}})
