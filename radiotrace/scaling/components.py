@@ -1,26 +1,51 @@
-"""Connected components of graphs of any size and diameter."""
+"""Connected components of graphs of any size and diameter.
+
+Graphs are contracted by joins and aggregates: every vertex merges into the neighbour that a hash
+ranks first, which removes a constant share of the vertices in expectation whatever the shape
+(randomised contraction; Boegeholz, Brand and Todor, 2020).
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from radiotrace.scaling.buckets import apply_in_buckets
+from radiotrace.scaling.buckets import apply_in_buckets, shipped
 from radiotrace.scaling.joins import fits_broadcast, join_lookup
-from radiotrace.session import checkpoint, staged
+from radiotrace.session import Stage, checkpoint, staged
 
 MAX_EDGES_PER_TASK = 500_000
 
 
+def component_labels(edges: DataFrame, stage: Stage = staged) -> DataFrame:
+    """Label every vertex of one graph with some vertex of its component.
+
+    No task ever holds the graph or one of its components.
+
+    Args:
+        edges: Non-null ``a`` and ``b`` of one flat type. They are read more than once. A star
+            collapses in the first pass if its hub is given as ``a``.
+        stage: Where each pass leaves its tables.
+
+    Returns:
+        ``vertex`` and ``component``.
+    """
+    _, merges = _contract_until(edges.selectExpr("0 AS graph", "a", "b"), DataFrame.isEmpty, stage)
+    if not merges:
+        return edges.selectExpr("a AS vertex", "a AS component").limit(0)
+    last = merges.pop().selectExpr("graph", "vertex", "target AS component")
+    return _expand(last, merges, stage).drop("graph")
+
+
 def connected_components(edges: DataFrame, max_edges: int = MAX_EDGES_PER_TASK) -> DataFrame:
-    """Label every vertex with the lowest vertex of its component, and the component's size.
+    """Label the vertices of many graphs with the lowest vertex of their component, and its size.
 
-    While any graph has more than ``max_edges`` edges, all are contracted by joins and aggregates:
-    every vertex merges into the neighbour that a hash ranks first, which removes a constant share
-    of the vertices in expectation whatever the shape (randomised contraction; Boegeholz, Brand and
-    Todor, 2020). What is left is small enough to finish graph by graph inside tasks.
+    While any graph has more than ``max_edges`` edges, all are contracted. What is left is small
+    enough to finish graph by graph inside tasks.
 
     Args:
         edges: Non-null ``graph``, ``a`` and ``b``. Vertices are strings and belong to one graph. An
@@ -30,35 +55,61 @@ def connected_components(edges: DataFrame, max_edges: int = MAX_EDGES_PER_TASK)
         ``graph``, ``vertex``, ``component`` and ``size``.
     """
     schema = f"graph {dict(edges.dtypes)['graph']}, vertex string, component string, size bigint"
-    edges = checkpoint(edges.select("graph", "a", "b").distinct())
+    edges, merges = _contract_until(
+        checkpoint(edges.select("graph", "a", "b").distinct()),
+        lambda left: left.groupBy("graph").count().where(f"count > {max_edges}").isEmpty(),
+        staged,
+    )
+    labels = apply_in_buckets(edges, ["graph"], edges.count(), _label_small_graphs, schema)
+    return named_by_lowest(_expand(labels, merges, staged), "graph") if merges else labels
+
+
+def named_by_lowest(labels: DataFrame, *within: str) -> DataFrame:
+    """Rename each ``component`` after its lowest ``vertex``, and add its ``size``."""
+    keys = [*within, "component"]
+    totals = labels.groupBy(*keys).agg(F.expr("min(vertex) AS lowest"), F.expr("count(*) AS size"))
+    return join_lookup(labels, totals, keys, spread_by="vertex").selectExpr(
+        *within, "vertex", "lowest AS component", "size"
+    )
+
+
+@shipped
+def lowest_reachable(n_vertices: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For vertices numbered from 0, the lowest vertex that the edges ``a``-``b`` lead to."""
+    root = np.arange(n_vertices)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _contract_until(
+    edges: DataFrame, done: Callable[[DataFrame], bool], stage: Stage
+) -> tuple[DataFrame, list[DataFrame]]:
     merges = []
-    while True:
-        sizes = edges.groupBy("graph").count()
-        [(largest, total)] = sizes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").collect()
-        if largest <= max_edges:
-            break
-        merges.append(staged(_choose_targets(edges, seed=len(merges))))
-        edges = staged(_contract(edges, merges[-1]))
-    labels = apply_in_buckets(edges, ["graph"], total, _label_small_graphs, schema)
-    return _expand(labels, merges) if merges else labels
+    while not done(edges):
+        merges.append(stage(_choose_targets(edges, seed=len(merges))))
+        edges = stage(_contract(edges, merges[-1]))
+    return edges, merges
 
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = edges.selectExpr(
-        "graph",
-        "explode(array(a, b)) AS vertex",
-        f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS target",
-    )
+    offer = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)" if seed else "a"
+    ends = edges.selectExpr("graph", "explode(array(a, b)) AS vertex", f"{offer} AS target")
     return ends.groupBy("graph", "vertex").agg(
-        F.expr(f"min_by(target, struct(xxhash64({seed}, target), target)) AS target")
+        F.expr(f"min_by(target, struct(xxhash64({seed}, target), target)) AS target"),
+        F.expr("count(*) AS count"),
     )
 
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     small = fits_broadcast(targets)
     for end, other in ("ab", "ba"):
-        moved = targets.selectExpr("graph", f"vertex AS {end}", f"target AS new_{end}")
-        edges = join_lookup(edges, moved, ["graph", end], spread_by=other, small=small)
+        moved = targets.selectExpr("graph", f"vertex AS {end}", f"target AS new_{end}", "count")
+        edges = join_lookup(
+            edges, moved.drop("count"), ["graph", end], spread_by=other, small=small, counts=moved
+        )
     return (
         edges.where("new_a <> new_b")
         .selectExpr("graph", "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
@@ -66,32 +117,20 @@ def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def _expand(labels: DataFrame, merges: list[DataFrame]) -> DataFrame:
+def _expand(labels: DataFrame, merges: list[DataFrame], stage: Stage) -> DataFrame:
     """Undo the contractions, handing each label down to the vertices that were merged into it."""
     for targets in reversed(merges):
         known = labels.selectExpr("graph", "vertex AS target", "component")
-        labels = staged(
-            targets.join(known, ["graph", "target"], "left").selectExpr(
-                "graph", "vertex", "nvl(component, target) AS component"
-            )
-        )
-    totals = labels.groupBy("graph", "component").agg(
-        F.expr("min(vertex) AS lowest"), F.expr("count(*) AS size")
-    )
-    return join_lookup(labels, totals, ["graph", "component"], spread_by="vertex").selectExpr(
-        "graph", "vertex", "lowest AS component", "size"
-    )
+        found = join_lookup(targets, known, ["graph", "target"], "left", spread_by="vertex")
+        labels = stage(found.selectExpr("graph", "vertex", "nvl(component, target) AS component"))
+    return labels
 
 
 def _label_small_graphs(edges: pd.DataFrame) -> pd.DataFrame:
     ends = edges.melt(id_vars="graph", value_name="vertex").groupby(["graph", "vertex"])
     a, b = ends.ngroup().to_numpy().reshape(2, -1)
     vertices = ends.size().index.to_frame(index=False)
-    root = np.arange(len(vertices))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = lowest_reachable(len(vertices), a, b)
     return vertices.assign(
         component=vertices["vertex"].to_numpy()[root], size=np.bincount(root)[root]
     )

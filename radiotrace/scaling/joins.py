@@ -25,7 +25,8 @@ def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
     if limit <= 0:
         return False
     widths = [str(_BYTES_PER_ROW + _BYTES_PER_COLUMN * len(table.columns)) + "L"]
-    widths += [f"nvl(octet_length({name}), 0)" for name, kind in table.dtypes if kind == "string"]
+    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    widths += [f"nvl(octet_length({name}), 0)" for name in texts]
     [(size,)] = table.selectExpr(f"nvl(sum({' + '.join(widths)}), 0)").collect()
     return size * times <= limit
 
@@ -39,6 +40,7 @@ def join_lookup(
     spread_by: str,
     condition: Column | None = None,
     small: bool | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key, without piling up hot keys.
 
@@ -52,12 +54,14 @@ def join_lookup(
         condition: A further join condition.
         small: The verdict of ``fits_broadcast`` on a cheaper table that bounds the lookup's size.
             By default the lookup itself is measured.
+        counts: The keys with the ``count`` of their rows, if that is known. It spares the salted
+            join a pass over ``rows``.
     """
     if small is None:
         small = fits_broadcast(lookup)
     if small:
         return _join(rows, F.broadcast(lookup), keys, how, condition)
-    hot = F.broadcast(_hot_keys(rows, keys))
+    hot = F.broadcast(_hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys))
     salted = _join(rows, hot, keys, "left", null_safe=True).withColumn(
         "_salt", F.expr(f"pmod(xxhash64({spread_by}), nvl(_n_salts, 1))")
     )
@@ -91,11 +95,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that need several salts. Each has a fixed share of the rows, so they are few."""
-    counts = rows.groupBy(*keys).count()
     shares = F.col("count") / counts.agg(F.sum("count")).scalar()
-    n_salts = F.ceil(shares * shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION)
+    n_salts = F.ceil(shares * shuffle_partitions(counts.sparkSession) * _SALTS_PER_PARTITION)
     return checkpoint(counts.select(*keys, n_salts.alias("_n_salts")).where("_n_salts > 1"))
 
 

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from radiotrace.sources.folders import temporary_folder
+
 Result = TypeVar("Result")
+Stage = Callable[[DataFrame], DataFrame]
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -82,10 +86,27 @@ def staged(table: DataFrame) -> DataFrame:
     Readers get only the columns they need, and the table's true size. A checkpoint would inherit
     the size estimate of its plan, which multiplies with every pass of a loop that joins.
     """
-    spark = table.sparkSession
-    path = work_folder(spark)
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return _through_parquet(table, work_folder(table.sparkSession))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Yield a function like ``staged`` whose tables last only until the block ends."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        yield lambda table: _through_parquet(table, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session until the block ends."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -93,3 +114,8 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _through_parquet(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +24,18 @@ def create_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name inside another, and remove just that one afterwards."""
+    folder = f"{parent}/radiotrace-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def create_marker(spark: SparkSession, file: str) -> None:
     """Create an empty file, failing if it exists."""
     file_system, path = _resolve(spark, file)
