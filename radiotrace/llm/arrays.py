@@ -8,10 +8,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
+BATCH_BYTES = 7 << 20
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -80,6 +81,16 @@ def slices(weights: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise(cuts.tolist())]
 
 
+def use_small_batches() -> None:
+    """Have the session send Python ``BATCH_BYTES`` at a time, unless a size has been chosen.
+
+    Spark's default is nine times that, and every task holds several copies of a batch outside the
+    heap. The setting affects no result, and must outlast this call because DataFrames are lazy.
+    """
+    conf, setting = SparkSession.active().conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    conf.set(setting, conf.get(setting, str(BATCH_BYTES)))
+
+
 def sliced_udf(
     routine: Callable[[pa.Array], pa.Array],
     returns: str,
@@ -91,6 +102,7 @@ def sliced_udf(
     This bounds the routine's working memory whatever the size of Spark's batches. ``row_weight``
     stands for the memory that even an empty row needs.
     """
+    use_small_batches()
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -28,6 +28,7 @@ from radiotrace.llm.arrays import (
     sliced_udf,
     slices,
     strings_of,
+    use_small_batches,
 )
 from radiotrace.llm.rows import lottery, text_or_empty
 from radiotrace.llm.words import Words, byte_classes, words_where
@@ -65,6 +66,7 @@ def train(
         max_features: The bound on the model's size, shared equally among languages and kinds of
             feature. Each keeps its most frequent ones, and on a tie the first in text order.
     """
+    use_small_batches()
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(
         "lang", "text", lottery("doc_id", "text").alias("draw")
     )

@@ -24,7 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from radiotrace.llm.arrays import bounds_of, flat_lists, lists_of, owners, ranges, scramble
+from radiotrace.llm.arrays import (
+    bounds_of,
+    flat_lists,
+    lists_of,
+    ranges,
+    scramble,
+    use_small_batches,
+)
 from radiotrace.llm.rows import doc_id, text_or_empty
 from radiotrace.llm.words import SEGMENT_BYTES, alphanumeric_words, segments
 from radiotrace.scaling.joins import shuffle_partitions
@@ -124,6 +131,7 @@ def _segments(docs: DataFrame, limit: int) -> DataFrame:
             cells = segment, rows["doc_id"], np.diff(words.bounds), words.hashes().tobytes()
             yield pa.record_batch([[cell] for cell in (*cells, planes.tobytes())], schema=_SEGMENTS)
 
+    use_small_batches()
     rows = docs.select(doc_id(), text_or_empty().alias("text"))
     return rows.mapInArrow(pack, from_arrow_schema(_SEGMENTS))
 
@@ -179,21 +187,35 @@ def _score_segment(rows: pa.Table, joined: pa.Table, order: int, total: int, own
     """Back off word by word, and sum. ``own`` says if the counts include these documents."""
     segment = rows.to_struct_array()[0]
     lengths = segment["lengths"].values.to_numpy()
-    document = owners(bounds_of(lengths))
+    document = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+
+    def counts_by_last_word(n: int) -> np.ndarray:
+        entry, at = _in_key_order(*_explode(segment, n))
+        listed = joined.filter(joined["n"].to_numpy() == n).sort_by("part")["counts"]
+        counts = np.zeros(len(document))
+        counts[at] = flat_lists(listed)[0].to_numpy()[entry]
+        if own:
+            changes = np.diff(entry << 32 | document[at], prepend=-1, append=-1)
+            repeats = np.diff(np.flatnonzero(changes))
+            counts[at] -= np.repeat(repeats, repeats)
+        return counts
+
     context = np.maximum(total - lengths * own, 1)[document]
     scores, n_known = 1 / context, []
     for n in range(1, order + 1):
-        keys, at = _explode(segment, n)
-        counts, _ = flat_lists(joined.filter(joined["n"].to_numpy() == n).sort_by("part")["counts"])
-        entry = np.unique(keys, return_inverse=True)[1]
-        count = counts.to_numpy()[entry]
-        if own:
-            within, _ = pd.factorize(document[at] << 32 | entry)
-            count -= np.bincount(within)[within]
-        scores[at] = np.where(count > 0, count / np.maximum(context[at], 1), BACKOFF * scores[at])
-        n_known.append(np.bincount(document[at[count > 0]], minlength=len(lengths)))
-        context = np.zeros(len(document) + 1, np.int64)
-        context[at + 1] = count
+        counts = counts_by_last_word(n)
+        scores[ranges(0, lengths) >= n - 1] *= BACKOFF
+        np.divide(counts, context, out=scores, where=counts > 0)
+        n_known.append(np.bincount(document[counts > 0], minlength=len(lengths)))
+        context = np.roll(counts, 1)
     sums = np.bincount(document, np.log10(scores), len(lengths))
     n_known = lists_of(np.ravel(n_known, "F"), order * np.arange(len(lengths) + 1))
     return pa.table([segment["doc_ids"].values, lengths, sums, n_known], schema=_SUMS)
+
+
+def _in_key_order(keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort n-grams by key, then by place. Returns the number of each one's key, and its place."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    packed = np.sort(np.cumsum(np.diff(keys, prepend=keys[:1]) != 0) << 32 | at[order])
+    return packed >> 32, packed.astype(np.int32)

@@ -31,6 +31,7 @@ from radiotrace.llm.arrays import (
     owners,
     ranges,
     slices,
+    use_small_batches,
 )
 from radiotrace.llm.rows import doc_id, text_key, text_or_empty
 from radiotrace.llm.words import SEGMENT_BYTES, segments, words_where
@@ -67,6 +68,7 @@ def build_index(docs: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES
 
     This takes no shuffle. A later job can read the folder as Parquet and search it again.
     """
+    use_small_batches()
     rows = docs.select(doc_id(), text_key().alias("text_key"), text_or_empty().alias("text"))
     index = rows.mapInArrow(partial(_postings, limit=segment_bytes), from_arrow_schema(_INDEX))
     index.write.option("parquet.enable.dictionary", "false").parquet(folder, compression="zstd")
