@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -53,7 +54,8 @@ def apply_in_buckets(
 
 def shipped(function: Callable) -> Callable:
     """Have a function's code travel with its tasks, so executors need not install this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    defined = function.func if isinstance(function, partial) else function
+    cloudpickle.register_pickle_by_value(sys.modules[defined.__module__])
     return function
 
 

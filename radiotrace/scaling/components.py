@@ -2,15 +2,17 @@
 
 Graphs are contracted by joins and aggregates: every vertex merges into the neighbour that a hash
 ranks first, which removes a constant share of the vertices in expectation whatever the shape
-(randomised contraction; Boegeholz, Brand and Todor, 2020).
+(randomised contraction; Boegeholz, Brand and Todor, 2020). Each batch of edges is first closed up
+where it is read, so that a vertex can merge further than to a neighbour and passes are few.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +26,10 @@ MAX_EDGES_PER_TASK = 500_000
 def component_labels(edges: DataFrame, stage: Stage = staged) -> DataFrame:
     """Label every vertex of one graph with some vertex of its component.
 
-    No task ever holds the graph or one of its components.
+    No task holds more than one Arrow batch of edges at a time, however large a component is.
 
     Args:
-        edges: Non-null ``a`` and ``b`` of one flat type. They are read more than once. A star
-            collapses in the first pass if its hub is given as ``a``.
+        edges: Non-null ``a`` and ``b`` of one flat type. They are read more than once.
         stage: Where each pass leaves its tables.
 
     Returns:
@@ -95,14 +96,31 @@ def _contract_until(
 
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    offer = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)" if seed else "a"
-    ends = edges.selectExpr("graph", "explode(array(a, b)) AS vertex", f"{offer} AS target")
-    return ends.groupBy("graph", "vertex").agg(
-        F.expr(f"min_by(target, struct(xxhash64({seed}, target), target)) AS target"),
-        F.expr("count(*) AS count"),
+    ranked = edges.selectExpr("*", *(f"xxhash64({seed}, {end}) AS rank_{end}" for end in "ab"))
+    offered = edges.selectExpr("graph", "a AS vertex", "a AS target", "0L AS rank", "0L AS count")
+    return (
+        ranked.mapInArrow(_offer_targets, offered.schema)
+        .groupBy("graph", "vertex")
+        .agg(F.expr("min(struct(rank, target)).target AS target"), F.expr("sum(count) AS count"))
     )
 
 
+def _offer_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each vertex the first-ranked one that a batch connects it to, and count its edges."""
+    for batch in batches:
+        graph, vertex, rank = (
+            pa.concat_arrays([batch[a], batch[b]])
+            for a, b in (("graph", "graph"), ("a", "b"), ("rank_a", "rank_b"))
+        )
+        codes = [key.dictionary_encode().indices.to_numpy().astype(int) for key in (graph, vertex)]
+        by_rank, number = np.argsort(rank), np.empty(len(rank), int)
+        number[by_rank] = pd.factorize((codes[0] << 32 | codes[1])[by_rank])[0]
+        _, own, counts = np.unique(number, return_index=True, return_counts=True)
+        best = own[lowest_reachable(len(own), *number.reshape(2, -1))]
+        offers = {"target": vertex.take(best), "rank": rank.take(best), "count": counts}
+        yield pa.record_batch({"graph": graph.take(own), "vertex": vertex.take(own), **offers})
+
+
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
     small = fits_broadcast(targets)
     for end, other in ("ab", "ba"):

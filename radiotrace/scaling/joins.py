@@ -21,14 +21,16 @@ _SALTS_PER_PARTITION = 8
 
 def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
     """Whether a table of flat columns, so many times over, is within the broadcast limit."""
-    limit = _broadcast_limit(table.sparkSession)
-    if limit <= 0:
-        return False
+    limit = broadcast_limit(table.sparkSession)
+    return limit > 0 and table.select(table_bytes(table)).collect()[0][0] * times <= limit
+
+
+def table_bytes(table: DataFrame) -> Column:
+    """An aggregate that gives the size in memory of a table of flat columns."""
     widths = [str(_BYTES_PER_ROW + _BYTES_PER_COLUMN * len(table.columns)) + "L"]
     texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
     widths += [f"nvl(octet_length({name}), 0)" for name in texts]
-    [(size,)] = table.selectExpr(f"nvl(sum({' + '.join(widths)}), 0)").collect()
-    return size * times <= limit
+    return F.expr(f"nvl(sum({' + '.join(widths)}), 0)")
 
 
 def join_lookup(
@@ -99,7 +101,8 @@ def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that need several salts. Each has a fixed share of the rows, so they are few."""
     shares = F.col("count") / counts.agg(F.sum("count")).scalar()
     n_salts = F.ceil(shares * shuffle_partitions(counts.sparkSession) * _SALTS_PER_PARTITION)
-    return checkpoint(counts.select(*keys, n_salts.alias("_n_salts")).where("_n_salts > 1"))
+    n_salts = F.least(n_salts, "count").alias("_n_salts")
+    return checkpoint(counts.select(*keys, n_salts).where("_n_salts > 1"))
 
 
 def _join(
@@ -119,7 +122,8 @@ def _join(
     return joined.drop(*renamed.values())
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session wants broadcast; negative for none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(prefix)

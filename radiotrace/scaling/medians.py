@@ -22,6 +22,7 @@ def exact_medians(
     medians: Mapping[str, str],
     *others: Column,
     sizes: DataFrame | None = None,
+    spread_by: str | None = None,
     max_values: int = MAX_VALUES_PER_GROUP,
 ) -> DataFrame:
     """Group by a non-null key and take exact medians, which skip nulls and average the middle pair.
@@ -33,17 +34,19 @@ def exact_medians(
         medians: For each result column, the double column whose median it is.
         others: Further aggregates.
         sizes: The key and ``count`` of every group, if the caller has them already.
+        spread_by: Columns that vary within a group even if its values do not; by default all.
     """
     sizes = rows.groupBy(key).count() if sizes is None else sizes
     large = sizes.where(f"count > {max_values:d}").select(key)
+    spread_by = spread_by or ", ".join(rows.columns)
     bracketed, needs_brackets = rows, not large.isEmpty()
     tallies, results = [], {}
     for name, value in medians.items():
         low, high = f"_low_{name}", f"_high_{name}"
         if needs_brackets:
-            brackets = _brackets(rows.select(key, value), large, key, value, max_values)
+            brackets = _brackets(rows, large, key, value, spread_by, max_values)
             bounds = brackets.toDF(key, low, high)
-            bracketed = join_lookup(bracketed, bounds, [key], "left", spread_by=value)
+            bracketed = join_lookup(bracketed, bounds, [key], "left", spread_by=spread_by)
         else:
             low = high = "double(NULL)"
         inside = f"if({value} <= {low} OR {value} >= {high}, NULL, {value})"
@@ -66,7 +69,9 @@ def _value_at(tally: str, rank: str) -> str:
     )
 
 
-def _brackets(rows: DataFrame, keys: DataFrame, key: str, value: str, max_values: int) -> DataFrame:
+def _brackets(
+    rows: DataFrame, keys: DataFrame, key: str, value: str, spread_by: str, max_values: int
+) -> DataFrame:
     """Bounds that hold each key's middle values, with at most ``max_values`` strictly between.
 
     Each pass sketches the quantiles of what is inside the bracket, and keeps those from one step
@@ -84,7 +89,7 @@ def _brackets(rows: DataFrame, keys: DataFrame, key: str, value: str, max_values
     brackets = staged(keys.selectExpr(key, "double('-inf') AS _low", "double('inf') AS _high"))
     while True:
         narrowed = staged(
-            join_lookup(rows, brackets, [key], spread_by=value)
+            join_lookup(rows, brackets, [key], spread_by=spread_by)
             .groupBy(key, "_low", "_high")
             .agg(
                 F.expr(f"count({value}) AS n"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from radiotrace.functions.clock import shifted, time_block
 from radiotrace.session import checkpoint
 
-BLOCK = timedelta(hours=6)
+BLOCK = timedelta(hours=1)
 
 
 def with_previous(
