@@ -37,14 +37,18 @@ def low_hour_runs(hours: DataFrame, limits: Limits, min_hours: int = 3) -> DataF
 
 def low_day_runs(days: DataFrame, limits: Limits, min_days: int = 3) -> DataFrame:
     """Runs of consecutive low days; a silent day ends a run."""
+    return runs_of_days(days.where(is_low(limits))).where(F.col("n_days") >= min_days)
+
+
+def runs_of_days(days: DataFrame) -> DataFrame:
+    """The ``first_date``, ``last_date`` and ``n_days`` of each tag's runs of consecutive dates."""
     return (
-        grouped_by_run(days.where(is_low(limits)), "tag_id", F.unix_date("local_date"))
+        grouped_by_run(days, "tag_id", F.unix_date("local_date"))
         .agg(
             F.expr("min(local_date) AS first_date"),
             F.expr("max(local_date) AS last_date"),
             F.expr("int(count(*)) AS n_days"),
         )
-        .where(F.col("n_days") >= min_days)
         .drop("run_no")
     )
 
@@ -93,15 +97,21 @@ def search_list(pings: DataFrame, tags: DataFrame, node_map: DataFrame, study: S
     )
 
 
-def explain_silences(pings: DataFrame, store: DataFrame, study: Study) -> DataFrame:
+def explain_silences(
+    pings: DataFrame, store: DataFrame, health: DataFrame, study: Study
+) -> DataFrame:
     """For each tag that was silent yesterday, whether the nodes of its last day were listening.
 
-    A node counts as listening if it logged any tag yesterday. Where none did, the ``cause`` may lie
-    with the receivers, and they are the thing to check before anyone searches for the bird.
+    A node counts as listening if it logged any tag or sent a health report yesterday. Where none
+    did, the ``cause`` may lie with the receivers, and they are the thing to check before anyone
+    searches for the bird.
     """
-    listening = before_report_day(store, study, since=study.yesterday).selectExpr(
-        "node_id", "true AS listening"
+    signs_of_life = (store, health.withColumnRenamed("report_time", "ping_time"))
+    heard, reported = (
+        before_report_day(rows, study, since=study.yesterday).select("node_id")
+        for rows in signs_of_life
     )
+    listening = heard.union(reported).withColumn("listening", F.lit(True))
     return (
         before_report_day(pings, study)
         .groupBy("tag_id", "node_id")

@@ -128,9 +128,9 @@ def tag_search_list(spark: SparkSession, data_dir: str, study: Study = Study())
 
 
 def silence_causes(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
-    """Whether a tag that was silent yesterday is gone, or its nodes heard nothing at all."""
-    store = read_table(spark, data_dir, "detection_store")
-    return stationarity.explain_silences(read_tracked(spark, data_dir, study), store, study)
+    """Whether a tag that was silent yesterday is gone, or its nodes gave no sign of life."""
+    signs = read_tables(spark, data_dir, "detection_store", "node_health")
+    return stationarity.explain_silences(read_tracked(spark, data_dir, study), *signs, study)
 
 
 def stationary_limit_scores(

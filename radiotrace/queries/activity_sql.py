@@ -161,7 +161,8 @@ last_days AS (
     SELECT * FROM tracked WHERE local_date < '2023-06-20'
     QUALIFY local_date = max(local_date) OVER (PARTITION BY tag_id)),
 listening AS (
-    SELECT node_id FROM detection_store WHERE timezone({ZONE}, ping_time)::DATE = '2023-06-19')
+    SELECT node_id FROM detection_store WHERE timezone({ZONE}, ping_time)::DATE = '2023-06-19'
+    UNION SELECT node_id FROM node_health WHERE timezone({ZONE}, report_time)::DATE = '2023-06-19')
 SELECT tag_id, local_date AS last_date, count(DISTINCT node_id) AS n_nodes,
     count(DISTINCT node_id) FILTER (node_id IN (FROM listening)) AS n_listening,
     CASE n_listening WHEN 0 THEN 'nodes_quiet' WHEN n_nodes THEN 'tag_gone'

@@ -2,82 +2,88 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from radiotrace.operators.stationarity import low_day_runs
-from radiotrace.streaming.job import StreamingJob
+from radiotrace.functions.clock import local_date, micros
+from radiotrace.functions.signal import is_low
+from radiotrace.operators.stationarity import runs_of_days
+from radiotrace.streaming.job import StatefulJob
+from radiotrace.streaming.tag_state import fold_by_tag
 from radiotrace.streaming.upserts import UpsertTable
-from radiotrace.streaming.warm_up import WarmUpGate
+from radiotrace.streaming.warm_up import SUMMARY, split_at_warm_up, summarise_pings
 from radiotrace.study import Study
 
 _DAY = ["local_date", "tag_id"]
 
 
-class LiveDailyActivity(StreamingJob):
+class LiveDailyActivity(StatefulJob):
     """Pings, nodes and signal spread per tag and day, restated when late pings come in.
 
-    No pings are kept beyond the warm-up: per tag, day and node, the count, mean and sum of squared
-    deviations are enough to add more.
+    Spark's state holds only each tag's warm-up, and passes on every tracked ping exactly once. A
+    day's row has its nodes, mean and sum of squared deviations, which are enough to add more.
     """
 
     def __init__(self, roster: DataFrame, folder: str, study: Study) -> None:
         super().__init__(folder)
-        spark, day = roster.sparkSession, "tag_id string, local_date date"
-        self.gate = WarmUpGate(roster, f"{folder}/warming_up", study)
-        self.moments = UpsertTable(
-            spark,
-            f"{folder}/moments",
-            _DAY,
-            f"{day}, node_id string, n bigint, mean double, squares double",
-        )
-        self.days = UpsertTable(
-            spark, f"{folder}/days", _DAY, f"{day}, n_pings bigint, n_nodes bigint, sd_rssi double"
+        self.roster = roster
+        self.study = study
+        schema = (
+            "tag_id string, local_date date, n_pings bigint, n_nodes bigint, sd_rssi double, "
+            "nodes array<string>, mean double, squares double"
         )
+        self.days = UpsertTable(roster.sparkSession, f"{folder}/days", _DAY, schema)
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.restate_days(batch, batch_id)
-
-    def read(self) -> DataFrame:
-        return self.days.read()
-
-    def restate_days(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Apply one micro-batch and return the days that it changed."""
-        new = (
-            self.gate.admit(batch, batch_id)
-            .groupBy(*_DAY, "node_id")
-            .agg(
-                F.expr("count(*) AS n"),
-                F.expr("avg(rssi) AS mean"),
-                F.expr("var_pop(rssi) * count(*) AS squares"),
-            )
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        pings = stream.withColumn("day", F.unix_date(local_date("ping_time", self.study.zone)))
+        pings = pings.selectExpr(
+            "tag_id", "node_id", "day", "0 AS window", "unix_micros(ping_time) AS at", "rssi"
+        )
+        steps = (
+            partial(step, warm_up=micros(self.study.warm_up))
+            for step in (summarise_pings, split_at_warm_up)
         )
-        old = self.moments.before(batch_id, new.select(*_DAY))
-        by_node = self.moments.replace(batch_id, _pool(new.unionByName(old), [*_DAY, "node_id"]))
-        days = _pool(by_node, _DAY).selectExpr(
-            *_DAY,
+        return fold_by_tag(pings, self.roster, self.study, SUMMARY, *steps).selectExpr(
+            "tag_id",
+            "date_from_unix_date(int(day)) AS local_date",
             "n AS n_pings",
-            "n_parts AS n_nodes",
-            "sqrt(try_divide(squares, n - 1)) AS sd_rssi",
+            "array(node_id) AS nodes",
+            "mean",
+            "n * variance AS squares",
         )
-        return self.days.replace(batch_id, days)
 
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        parts = self.days.before(batch_id, changes).select(*changes.columns).union(changes)
+        self.days.replace(batch_id, _pooled(parts), changes)
+
+    def read(self) -> DataFrame:
+        return self.days.read().drop("nodes", "mean", "squares")
 
-class StationaryAlerts(StreamingJob):
-    """One alert per run of low days before the report day; late pings revise or withdraw it."""
+
+class StationaryAlerts(LiveDailyActivity):
+    """One alert per run of low days before the report day; late pings revise or withdraw it.
+
+    Runs of any length are kept, so that they can be revised from the restated days alone.
+    """
 
     def __init__(self, roster: DataFrame, folder: str, study: Study, min_days: int = 3) -> None:
-        super().__init__(folder)
-        self.study = study
+        super().__init__(roster, folder, study)
         self.min_days = min_days
-        self.activity = LiveDailyActivity(roster, folder, study)
         schema = "tag_id string, first_date date, last_date date, n_days int"
         self.runs = UpsertTable(roster.sparkSession, f"{folder}/alerts", ["tag_id"], schema)
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        tags = self.activity.restate_days(batch, batch_id).select("tag_id")
-        days = self.activity.days.before(batch_id + 1, tags)
-        self.runs.replace(batch_id, low_day_runs(days, self.study.low_day, self.min_days), tags)
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        super().apply(changes, batch_id)
+        now_low = self.days.before(batch_id + 1, changes).where(is_low(self.study.low_day))
+        low_days = (
+            self.runs.before(batch_id, changes)
+            .selectExpr("explode(sequence(first_date, last_date)) AS local_date", "tag_id")
+            .join(changes, _DAY, "left_anti")
+            .union(now_low.select(*_DAY))
+        )
+        self.runs.replace(batch_id, runs_of_days(low_days), changes)
 
     def read(self) -> DataFrame:
         # Runs are kept whole and cut here, so the table stays right as the report day moves on.
@@ -89,16 +95,21 @@ class StationaryAlerts(StreamingJob):
         )
 
 
-def _pool(moments: DataFrame, keys: list[str]) -> DataFrame:
-    """Combine the moments of parts. Going through the pooled mean avoids cancellation."""
-    whole = f"OVER (PARTITION BY {', '.join(keys)})"
+def _pooled(parts: DataFrame) -> DataFrame:
+    """Combine the parts of each day. Going through the pooled mean avoids cancellation."""
+    day = f"OVER (PARTITION BY {', '.join(_DAY)})"
     return (
-        moments.selectExpr("*", f"sum(n * mean) {whole} / sum(n) {whole} AS pooled_mean")
-        .groupBy(*keys)
+        parts.selectExpr("*", f"sum(n_pings * mean) {day} / sum(n_pings) {day} AS pooled_mean")
+        .groupBy(*_DAY)
         .agg(
-            F.expr("count(*) AS n_parts"),
-            F.expr("sum(n) AS n"),
+            F.expr("sum(n_pings) AS n_pings"),
+            F.expr("array_distinct(flatten(collect_set(nodes))) AS nodes"),
             F.expr("max(pooled_mean) AS mean"),
-            F.expr("sum(squares + n * pow(mean - pooled_mean, 2)) AS squares"),
+            F.expr("sum(squares + n_pings * pow(mean - pooled_mean, 2)) AS squares"),
+        )
+        .selectExpr(
+            "*",
+            "bigint(size(nodes)) AS n_nodes",
+            "sqrt(try_divide(squares, n_pings - 1)) AS sd_rssi",
         )
     )

@@ -8,6 +8,8 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from radiotrace.session import staging
+
 
 class StreamingJob(ABC):
     """A job that applies each micro-batch to its output exactly once.
@@ -49,3 +51,16 @@ class StreamingJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self.update)
         )
+
+
+class StatefulJob(StreamingJob):
+    """A job whose ``prepare`` keeps its state in Spark's state store and emits what has changed."""
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark commits its state as the batch is read, so even a replay must read all of it, once.
+        with staging(batch.sparkSession) as stage:
+            self.apply(stage(batch), batch_id)
+
+    @abstractmethod
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Bring the output up to date with what one micro-batch emitted."""

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiotrace.session import checkpoint
-from radiotrace.streaming.job import StreamingJob
+from radiotrace.streaming.job import StatefulJob
 from radiotrace.streaming.upserts import UpsertTable
 
 
-class NodeStatusBoard(StreamingJob):
+class NodeStatusBoard(StatefulJob):
     """Each node's latest report with its battery level, and its latest position.
 
     Both are plain maxima, so Spark's own state store keeps them and emits the nodes that a batch
@@ -47,9 +46,8 @@ class NodeStatusBoard(StreamingJob):
             )
         )
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark commits its state only as the batch is read, so even a replay must read all of it.
-        self.board.replace(batch_id, checkpoint(batch))
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        self.board.replace(batch_id, changes, changes)
 
     def read(self) -> DataFrame:
         return self.board.read()

@@ -1,76 +1,64 @@
-"""Live views of when and where each tag was last heard, and alerts on silent tags."""
+"""Live views of when and where each tag was last heard, and alerts on silent tags.
+
+Spark's state holds what there is to know of each tag, and gives all of it whenever a batch touches
+the tag. Instants and clock readings are microseconds there.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from radiotrace.functions.clock import local_date, micros, round_local, shifted
-from radiotrace.operators.roster import active_entries
-from radiotrace.scaling.intervals import merge_intervals
-from radiotrace.scaling.sequences import block_extents
-from radiotrace.streaming.job import StreamingJob
+from radiotrace.functions.clock import local_date, micros, round_local, shifted, time_block
+from radiotrace.streaming.job import StatefulJob
+from radiotrace.streaming.tag_state import fold_by_tag, of_tag, reduced
 from radiotrace.streaming.upserts import UpsertTable
-from radiotrace.streaming.warm_up import WarmUpGate
+from radiotrace.streaming.warm_up import SUMMARY, split_at_warm_up, summarise_pings
 from radiotrace.study import Study
 
-# Windows over a tag run after aggregation, on one row per node and window of its last day.
-_OF_TAG = "OVER (PARTITION BY tag_id)"
-_LONGEST_CLOCK_CHANGE = timedelta(hours=3)
+_FIRST_READING = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_AS_SPAN = ("unix_micros(ping_time) AS first", "unix_micros(ping_time) AS last")
+_SPAN = {"first": ("first", "min"), "last": ("last", "max")}
+_STRONGEST = {**_SPAN, "strongest": ("strongest", "max")}
+
+_SPELL = pa.schema(map(SUMMARY.field, ["tag_id", *_SPAN]))
+_SIGHTING = pa.schema(map(SUMMARY.field, ["tag_id", "node_id", *_STRONGEST]))
+_SIGNAL = pa.schema(map(SUMMARY.field, [*_SIGHTING.names, "day", "window"]))
 
 
-class LastSeenBoard(StreamingJob):
+class LastSeenBoard(StatefulJob):
     """Each active tag's latest ping and its strongest node, once the tag is past its warm-up."""
 
     def __init__(self, roster: DataFrame, folder: str, study: Study) -> None:
         super().__init__(folder)
+        self.roster = roster
         self.study = study
-        self.tags = active_entries(roster, study.season).select("tag_id")
-        spark = roster.sparkSession
-        sighting = "tag_id string, last_ping timestamp, node_id string, rssi double"
-        self.latest = UpsertTable(
-            spark, f"{folder}/latest_by_node", ["tag_id"], f"{sighting}, first_ping timestamp"
-        )
-        self.board = UpsertTable(
-            spark, f"{folder}/board", ["tag_id"], f"{sighting}, n_nodes bigint"
-        )
+        schema = "tag_id string, last_ping timestamp, node_id string, rssi double, n_nodes bigint"
+        self.board = UpsertTable(roster.sparkSession, f"{folder}/board", ["tag_id"], schema)
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.selectExpr(
-            "tag_id", "ping_time AS last_ping", "node_id", "rssi", "ping_time AS first_ping"
-        )
-        latest = (
-            new.unionByName(self.latest.before(batch_id, batch.select("tag_id")))
-            .groupBy("tag_id", "node_id")
-            .agg(F.expr("max(struct(last_ping, rssi)) AS last"), F.expr("min(first_ping) AS first"))
-            .selectExpr(
-                "*",
-                "last.rssi",
-                f"min(first) {_OF_TAG} AS first_ping",
-                f"max(last.last_ping) {_OF_TAG} AS last_ping",
-            )
-            .where("last.last_ping = last_ping")
-            .join(self.tags, "tag_id", "left_semi")
-        )
-        board = (
-            self.latest.replace(batch_id, latest)
-            .where(F.col("last_ping") > shifted("first_ping", self.study.warm_up))
-            .groupBy("tag_id", "last_ping")
-            .agg(
-                F.expr("min(struct(-rssi, node_id)).node_id AS node_id"),
-                F.expr("max(rssi) AS rssi"),
-                F.expr("count(*) AS n_nodes"),
-            )
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        pings = stream.selectExpr("tag_id", "node_id", *_AS_SPAN, "rssi AS strongest")
+        step = partial(_last_sighting, warm_up=micros(self.study.warm_up))
+        return fold_by_tag(pings, self.roster, self.study, _SIGHTING, _latest_by_node, step)
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        board = changes.groupBy("tag_id", F.expr("timestamp_micros(last) AS last_ping")).agg(
+            F.expr("min(struct(-strongest, node_id)).node_id AS node_id"),
+            F.expr("max(strongest) AS rssi"),
+            F.expr("count(*) AS n_nodes"),
         )
-        self.board.replace(batch_id, board)
+        self.board.replace(batch_id, board, changes)
 
     def read(self) -> DataFrame:
         return self.board.read()
 
 
-class LiveSignalMap(StreamingJob):
+class LiveSignalMap(StatefulJob):
     """Per tag, the strongest signal at each mapped node in its newest window."""
 
     def __init__(
@@ -82,57 +70,52 @@ class LiveSignalMap(StreamingJob):
         window: str = "1 hours",
     ) -> None:
         super().__init__(folder)
+        self.roster = roster
         self.study = study
         self.window = window
         self.node_map = node_map
-        self.gate = WarmUpGate(roster, f"{folder}/warming_up", study)
-        spark = roster.sparkSession
-        signal = "tag_id string, node_id string, time_round timestamp_ntz, rssi double"
-        self.recent = UpsertTable(
-            spark, f"{folder}/recent", ["tag_id"], f"{signal}, local_date date, ping_time timestamp"
-        )
-        self.map = UpsertTable(
-            spark, f"{folder}/map", ["tag_id"], f"{signal}, lon double, lat double"
+        schema = (
+            "tag_id string, node_id string, time_round timestamp_ntz, rssi double, "
+            "lon double, lat double"
         )
+        self.map = UpsertTable(roster.sparkSession, f"{folder}/map", ["tag_id"], schema)
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        new = (
-            self.gate.admit(batch, batch_id)
-            .where(self._may_be_newest("latest_in_batch"))
-            .withColumn("time_round", round_local("ping_time", self.study.zone, self.window))
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        clock = {
+            "day": F.unix_date(local_date("ping_time", self.study.zone)),
+            "time_round": round_local("ping_time", self.study.zone, self.window),
+        }
+        pings = stream.withColumns(clock).selectExpr(
+            "tag_id",
+            "node_id",
+            "day",
+            f"(time_round - {_FIRST_READING}) div INTERVAL 1 MICROSECOND AS window",
+            "unix_micros(ping_time) AS at",
+            "rssi",
         )
-        recent = self.recent.replace(
-            batch_id,
-            new.select(*self.recent.columns)
-            .unionByName(self.recent.before(batch_id, batch.select("tag_id")))
-            .groupBy("tag_id", "local_date", "time_round", "node_id")
-            .agg(F.expr("max(rssi) AS rssi"), F.expr("max(ping_time) AS ping_time"))
-            .selectExpr("*", f"max(ping_time) {_OF_TAG} AS latest")
-            .where(self._may_be_newest("latest")),
+        steps = (
+            partial(step, warm_up=micros(self.study.warm_up))
+            for step in (summarise_pings, _newest_window)
         )
-        newest = (
-            recent.selectExpr(
-                "*", f"max_by(struct(local_date, time_round), ping_time) {_OF_TAG} AS newest"
-            )
-            .where("struct(local_date, time_round) = newest")
-            .join(self.node_map, "node_id")
+        return fold_by_tag(pings, self.roster, self.study, _SIGNAL, *steps).selectExpr(
+            "tag_id",
+            "node_id",
+            f"{_FIRST_READING} + window * INTERVAL 1 MICROSECOND AS time_round",
+            "strongest AS rssi",
         )
-        self.map.replace(batch_id, newest, clear=recent)
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        self.map.replace(batch_id, changes.join(self.node_map, "node_id"), changes)
 
     def read(self) -> DataFrame:
         return self.map.read()
 
-    def _may_be_newest(self, latest: str) -> Column:
-        """The whole last day is kept: when the clock goes back, an earlier window opens again."""
-        earliest_reading = shifted(latest, -_LONGEST_CLOCK_CHANGE)
-        return F.col("local_date") >= local_date(earliest_reading, self.study.zone)
-
 
-class SilenceAlerts(StreamingJob):
+class SilenceAlerts(StatefulJob):
     """One alert per long gap in an active tag's pings; a late ping shortens or withdraws it.
 
-    The table holds each spell in which a tag was heard and when it was heard again. Whether the
-    silence after the last spell is long enough yet is decided when the alerts are read.
+    The table holds the end of each spell in which a tag was heard, and when it was heard again.
+    Whether the silence after the last spell is long enough yet is decided when the alerts are read.
 
     Args:
         until: Ignore pings from this instant on, and measure open silences up to it. By default
@@ -148,35 +131,67 @@ class SilenceAlerts(StreamingJob):
         longer_than: timedelta = timedelta(hours=24),
     ) -> None:
         super().__init__(folder)
+        self.roster = roster
+        self.study = study
         self.until = until
         self.longer_than = longer_than
-        self.tags = active_entries(roster, study.season).select("tag_id")
-        schema = (
-            "tag_id string, heard_from timestamp, silent_since timestamp, heard_again timestamp"
-        )
-        self.spells = UpsertTable(roster.sparkSession, f"{folder}/alerts", ["tag_id"], schema)
+        schema = "tag_id string, silent_since timestamp, heard_again timestamp"
+        self.silences = UpsertTable(roster.sparkSession, f"{folder}/alerts", ["tag_id"], schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        pings = stream.select("tag_id", "ping_time")
-        return pings.where(F.col("ping_time") < self.until) if self.until else pings
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        new = block_extents(batch, "tag_id", "ping_time", self.longer_than).join(
-            self.tags, "tag_id", "left_semi"
-        )
-        old = self.spells.before(batch_id, new.select("tag_id")).drop("heard_again")
-        pieces = new.union(old).selectExpr(
-            "tag_id", "unix_micros(first_time) AS start", "unix_micros(last_time) AS stop"
-        )
-        spells = merge_intervals(pieces, "tag_id", slack=micros(self.longer_than)).selectExpr(
+        if self.until:
+            stream = stream.where(F.col("ping_time") < self.until)
+        blocked = stream.withColumn("block", time_block("ping_time", self.longer_than))
+        pings = blocked.selectExpr("tag_id", "block", *_AS_SPAN)
+        step = partial(_merge_spells, slack=micros(self.longer_than))
+        return fold_by_tag(pings, self.roster, self.study, _SPELL, _block_spans, step)
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        silences = changes.selectExpr(
             "tag_id",
-            "timestamp_micros(start) AS heard_from",
-            "timestamp_micros(stop) AS silent_since",
-            "timestamp_micros(lead(start) OVER (PARTITION BY tag_id ORDER BY stop)) AS heard_again",
+            "timestamp_micros(last) AS silent_since",
+            "timestamp_micros(lead(first) OVER (PARTITION BY tag_id ORDER BY last)) AS heard_again",
         )
-        self.spells.replace(batch_id, spells)
+        self.silences.replace(batch_id, silences, changes)
 
     def read(self) -> DataFrame:
         now = F.lit(self.until) if self.until else F.current_timestamp()
         long_enough = F.coalesce("heard_again", now) > shifted("silent_since", self.longer_than)
-        return self.spells.read().where(long_enough).drop("heard_from")
+        return self.silences.read().where(long_enough)
+
+
+def _latest_by_node(rows: pa.Table) -> pa.Table:
+    """The nodes that heard each tag at its latest instant, all with the tag's ``first`` instant."""
+    latest = rows["last"].to_numpy() == of_tag(rows, "last", "max")
+    rows = rows.drop_columns("first").append_column("first", [of_tag(rows, "first", "min")])
+    return reduced(rows.filter(latest), ["tag_id", "node_id"], **_STRONGEST)
+
+
+def _last_sighting(rows: pa.Table, warm_up: int) -> tuple[pa.Table, pa.Table]:
+    kept = _latest_by_node(rows)
+    return kept, kept.filter(kept["last"].to_numpy() > kept["first"].to_numpy() + warm_up)
+
+
+def _newest_window(rows: pa.Table, warm_up: int) -> tuple[pa.Table, pa.Table]:
+    held, tracked = split_at_warm_up(rows, warm_up)
+    if not len(tracked):
+        return held, tracked
+    tracked = reduced(tracked, ["tag_id", "node_id", "day", "window"], **_STRONGEST)
+    day, window, last = (tracked[column].to_numpy() for column in ("day", "window", "last"))
+    newest = last.argmax()
+    # More than the window is kept: when the clock goes back, an earlier one opens again.
+    recent = tracked.select(held.column_names).filter(day >= day[newest] - 1)
+    shown = tracked.filter((day == day[newest]) & (window == window[newest]))
+    return pa.concat_tables([held, recent]), shown
+
+
+def _block_spans(pings: pa.Table) -> pa.Table:
+    return reduced(pings, ["tag_id", "block"], **_SPAN)
+
+
+def _merge_spells(spans: pa.Table, slack: int) -> tuple[pa.Table, pa.Table]:
+    spans = spans.sort_by("first")
+    heard_until = np.maximum.accumulate(spans["last"].to_numpy())
+    opens = np.r_[True, spans["first"].to_numpy()[1:] > heard_until[:-1] + slack]
+    spells = reduced(spans.append_column("spell", [opens.cumsum()]), ["tag_id", "spell"], **_SPAN)
+    return spells, spells

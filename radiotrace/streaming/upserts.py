@@ -1,27 +1,26 @@
-"""Upserts on plain Parquet: a batch writes only the keys it changes, and the newest write wins."""
+"""The written tables that streaming jobs keep current."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from radiotrace.scaling.joins import fits_broadcast
-from radiotrace.scaling.pruning import distinct_dates, on_dates
-from radiotrace.session import checkpoint
+from radiotrace.sources.folders import child_names, create_folder, create_marker
 from radiotrace.sources.tables import empty_table
-from radiotrace.sources.versions import NO_BATCH, Extent, Version, Versions
 
-MAX_AMENDMENTS = 32
+KEY_BUCKETS = 16
 
 
 class UpsertTable:
-    """A table in which each micro-batch replaces all the rows of some keys.
+    """A Parquet table in which each micro-batch replaces all the rows of some keys.
 
-    Files are sorted by the key, so a date is best put first in it. After ``max_amendments`` batches
-    the table is written whole again, which keeps reads cheap.
+    It is divided by the first column of the key: by its value if that is a date, and otherwise into
+    ``n_buckets`` by its hash. A batch reads and rewrites only the parts that it touches. It writes
+    them as a new edition beside the old one, and a marker then publishes them all at once.
     """
 
     def __init__(
@@ -30,68 +29,69 @@ class UpsertTable:
         folder: str,
         key: Sequence[str],
         schema: str,
-        max_amendments: int = MAX_AMENDMENTS,
+        n_buckets: int = KEY_BUCKETS,
     ) -> None:
         self.spark = spark
+        self.folder = folder
         self.key = list(key)
-        self.columns = StructType.fromDDL(schema).names
-        self.max_amendments = max_amendments
-        self._schema = f"{schema}, _batch bigint, _cleared boolean"
-        self._versions = Versions(spark, folder)
+        self.schema = schema
+        fields = StructType.fromDDL(schema)
+        self.columns = fields.names
+        by_date = fields[key[0]].dataType == DateType()
+        self._part = f"string({key[0] if by_date else f'pmod(hash({key[0]}), {n_buckets})'})"
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._resolve(self._versions.current()).select(*self.columns)
+        names = child_names(self.spark, self.folder)
+        parts = [name.removeprefix("part=") for name in names if name.startswith("part=")]
+        return self._load(parts, self._published())
 
     def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
         """The rows of some keys as a batch found them, even if it is replayed after writing."""
-        return self._resolve(self._versions.current(batch_id), keys).select(*self.columns)
-
-    def replace(self, batch_id: int, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
-        """Replace the rows of every key in ``rows``, once per batch, and return them as written.
-
-        Args:
-            clear: Keys whose old rows go even if ``rows`` has none for them.
-        """
-        versions = self._versions.current()
-        last_batch = versions[-1].batch if versions else NO_BATCH
+        earlier = {edition: by for edition, by in self._published().items() if by < batch_id}
+        rows = self._load(self._parts_of(keys) if earlier else [], earlier)
+        return rows.join(keys, self.key, "left_semi")
+
+    def replace(self, batch_id: int, rows: DataFrame, keys: DataFrame) -> None:
+        """Make ``rows`` the only rows of the ``keys``, unless this batch has done so already."""
+        published = self._published()
+        last_batch = max(published.values(), default=-1)
         if last_batch > batch_id:
-            raise RuntimeError(f"{self._versions.folder} is ahead of its stream's progress.")
-        if last_batch < batch_id:
-            change = rows.selectExpr(*self.columns, "false AS _cleared")
-            if clear is not None and versions:
-                cleared = clear.selectExpr(*self.key, "true AS _cleared").distinct()
-                change = change.unionByName(cleared, allowMissingColumns=True)
-            stamped = change.selectExpr("*", f"{batch_id}L AS _batch")
-            self._write(stamped, batch_id, "amendment" if versions else "whole")
-            if len(versions) >= self.max_amendments:
-                self._write(self._resolve(self._versions.current()), batch_id, "whole")
-        written = self._load(self._versions.current()[-1:])
-        return written.where(f"_batch = {batch_id} AND NOT _cleared").select(*self.columns)
-
-    def _load(self, versions: list[Version]) -> DataFrame:
-        if not versions:
-            return empty_table(self.spark, self._schema)
-        reader = self.spark.read.schema(self._schema).option("basePath", self._versions.folder)
-        return reader.parquet(*(version.path for version in versions)).drop("version")
-
-    def _resolve(self, versions: list[Version], keys: DataFrame | None = None) -> DataFrame:
-        rows = self._load(versions)
-        if versions and keys is not None:
-            rows = _of_keys(rows, checkpoint(keys.distinct()))
-        if len(versions) > 1:
-            newest = rows.groupBy(*self.key).agg(F.expr("max(_batch) AS _batch"))
-            rows = rows.join(newest, newest.columns, "left_semi")
-        return rows.where("NOT _cleared")
-
-    def _write(self, rows: DataFrame, batch_id: int, extent: Extent) -> None:
-        with self._versions.write(extent, batch_id) as path:
-            rows.sortWithinPartitions(*self.key).write.parquet(path)
-
-
-def _of_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of some keys. Dates among these skip the parts of the files that hold others."""
-    for column, kind in keys.dtypes:
-        if kind == "date":
-            rows = on_dates(rows, column, distinct_dates(keys, column))
-    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
+            raise RuntimeError(f"{self.folder} is ahead of its stream's progress.")
+        if last_batch == batch_id:
+            return
+        touched = self._parts_of(keys) if published else []
+        edition = f"{batch_id}-{uuid.uuid4().hex}"
+        (
+            self._load(touched, published)
+            .join(keys, self.key, "left_anti")
+            .unionByName(rows.select(*self.columns))
+            .withColumns({"part": F.expr(self._part), "edition": F.lit(edition)})
+            .hint("rebalance", "part")
+            .write.partitionBy("part", "edition")
+            .parquet(self.folder, mode="append")
+        )
+        # A part that has lost all its rows needs an edition as well.
+        for part in touched:
+            create_folder(self.spark, f"{self.folder}/part={part}/edition={edition}")
+        create_marker(self.spark, f"{self.folder}/_finished/{edition}")
+
+    def _published(self) -> dict[str, int]:
+        """The finished editions, each with the batch that wrote it."""
+        editions = child_names(self.spark, f"{self.folder}/_finished")
+        return {edition: int(edition.partition("-")[0]) for edition in editions}
+
+    def _parts_of(self, keys: DataFrame) -> list[str]:
+        """The calendar or the number of buckets bounds this list."""
+        return keys.selectExpr(f"collect_set({self._part})").collect()[0][0]
+
+    def _load(self, parts: Sequence[str], published: dict[str, int]) -> DataFrame:
+        batch_of = {f"edition={edition}": batch for edition, batch in published.items()}
+        paths = [
+            f"{folder}/{max(editions, key=batch_of.get)}"
+            for folder in (f"{self.folder}/part={part}" for part in parts)
+            if (editions := batch_of.keys() & child_names(self.spark, folder))
+        ]
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)

@@ -1,49 +1,45 @@
-"""Leaving out each tag's warm-up when pings arrive in any order."""
+"""Leaving out each tag's warm-up when pings arrive in any order.
+
+A tag's earliest ping can only move back in time, so a ping that is past the warm-up stays so, and
+may be summed with others at once. The rest are held until a late, older ping releases them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from radiotrace.functions.clock import shifted
-from radiotrace.operators.roster import active_entries
-from radiotrace.operators.tracking import with_local_clock
-from radiotrace.scaling.joins import join_lookup
-from radiotrace.session import checkpoint
-from radiotrace.streaming.upserts import UpsertTable
-from radiotrace.study import Study
-
-
-class WarmUpGate:
-    """Passes on each tracked ping exactly once.
-
-    A tag's earliest ping can only move back in time, so a ping that is past the warm-up stays so.
-    The gate holds the others until a late, older ping releases them. Whatever follows the gate only
-    ever has to add pings.
-    """
-
-    def __init__(self, roster: DataFrame, folder: str, study: Study) -> None:
-        self.study = study
-        self.tags = active_entries(roster, study.season).select("tag_id")
-        schema = "tag_id string, ping_time timestamp, node_id string, rssi double"
-        self.held = UpsertTable(roster.sparkSession, folder, ["tag_id"], schema)
-
-    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The newly tracked pings, with their local time and their tag's ``latest_in_batch``."""
-        arrived = batch.selectExpr(*self.held.columns, "true AS is_new")
-        waiting = self.held.before(batch_id, batch.select("tag_id")).selectExpr("*", "false")
-        pings = arrived.union(waiting)
-        limits = checkpoint(
-            pings.groupBy("tag_id")
-            .agg(
-                shifted(F.min("ping_time"), self.study.warm_up).alias("warm_until"),
-                F.expr("min(if(is_new, ping_time, NULL)) AS earliest_new"),
-                F.expr("max(ping_time) AS latest_in_batch"),
-            )
-            .join(self.tags, "tag_id", "left_semi")
-        )
-        judged = join_lookup(pings, limits, ["tag_id"], spread_by="ping_time")
-        self.held.replace(
-            batch_id, judged.where("ping_time <= warm_until AND earliest_new <= warm_until")
-        )
-        return with_local_clock(judged.where("ping_time > warm_until"), self.study.zone)
+import pyarrow as pa
+
+from radiotrace.scaling.buckets import shipped
+from radiotrace.streaming.tag_state import of_tag, reduced
+
+# Some pings of one tag at one node, on one local ``day`` and in one ``window``.
+SUMMARY = pa.schema(
+    {
+        **dict.fromkeys(["tag_id", "node_id"], pa.binary()),
+        **dict.fromkeys(["day", "window", "first", "last", "n"], pa.int64()),
+        **dict.fromkeys(["mean", "variance", "strongest"], pa.float64()),
+    }
+)
+
+
+@shipped
+def summarise_pings(pings: pa.Table, warm_up: int) -> pa.Table:
+    """Sum up the pings that are surely past the warm-up; the others keep their instant, ``at``."""
+    at = pings["at"].to_numpy()
+    undecided = pa.array(at, mask=at > of_tag(pings, "at", "min") + warm_up)
+    return reduced(
+        pings.append_column("undecided", undecided),
+        ["tag_id", "node_id", "day", "window", "undecided"],
+        first=("at", "min"),
+        last=("at", "max"),
+        n=("at", "count"),
+        mean=("rssi", "mean"),
+        variance=("rssi", "variance"),
+        strongest=("rssi", "max"),
+    )
+
+
+def split_at_warm_up(summaries: pa.Table, warm_up: int) -> tuple[pa.Table, pa.Table]:
+    """One tag's summaries that lie in its warm-up, and those past it."""
+    first = summaries["first"].to_numpy()
+    past = first > first.min() + warm_up
+    return summaries.filter(~past), summaries.filter(past)
