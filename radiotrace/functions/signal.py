@@ -25,6 +25,15 @@ def activity() -> list[Column]:
     return [n_pings(), n_nodes(), F.expr("stddev_samp(rssi) AS sd_rssi")]
 
 
+def ping_extents() -> list[Column]:
+    """The ``first_ping``, the ``latest_ping`` and the ``count`` of detections."""
+    return [
+        F.expr("min(ping_time) AS first_ping"),
+        F.expr("max(ping_time) AS latest_ping"),
+        F.expr("count(*) AS count"),
+    ]
+
+
 def closest_ping() -> Column:
     """The strongest detection as ``(weakness, ping_time, node_id)``.
 

@@ -6,10 +6,12 @@ which the calendar bounds however many pings there are.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from radiotrace.functions.clock import round_local, seconds_between
+from radiotrace.functions.clock import round_local, seconds_between, time_block
 from radiotrace.functions.signal import activity, closest_ping, n_nodes, n_pings
 from radiotrace.operators.daylight import recent_daylight_pings
 from radiotrace.operators.tracking import before_report_day, except_report_day
@@ -144,7 +146,7 @@ def season_summary(pings: DataFrame, tags: DataFrame) -> DataFrame:
             F.expr("min(struct(-count, node_id)).node_id AS main_node"),
         )
     )
-    # Gaps are measured within each day and then between days, so no task sorts a tag's season.
+    # Gaps are measured within each minute, then between minutes, then between days.
     moments = pings.selectExpr(
         "tag_id",
         "local_date",
@@ -152,7 +154,9 @@ def season_summary(pings: DataFrame, tags: DataFrame) -> DataFrame:
         "ping_time AS last_ping",
         "double(NULL) AS longest_gap_s",
     ).distinct()
-    days = _combine_stretches(moments, ["tag_id", "local_date"])
+    moments = moments.withColumn("minute", time_block("first_ping", timedelta(minutes=1)))
+    minutes = _combine_stretches(moments, ["tag_id", "local_date", "minute"])
+    days = _combine_stretches(minutes, ["tag_id", "local_date"])
     times = _combine_stretches(days, ["tag_id"], F.expr("count(*) AS n_days"))
     return (
         tags.join(places.join(times, "tag_id"), "tag_id", "left")

@@ -11,10 +11,13 @@ from radiotrace.functions.clock import local_date, micros
 from radiotrace.functions.signal import n_nodes
 from radiotrace.operators.movement import SLOT, nearest_nodes, with_slot
 from radiotrace.scaling.components import connected_components
+from radiotrace.scaling.joins import join_lookup
 from radiotrace.session import staged
 
 TAGS_PER_TILE = 256
 
+_MEETING = ["slot", "node_id"]
+
 
 def daily_groups(pings: DataFrame, zone: str, slot: timedelta = SLOT) -> DataFrame:
     """Per local date, the groups of tags that chains of meetings connect.
@@ -22,10 +25,13 @@ def daily_groups(pings: DataFrame, zone: str, slot: timedelta = SLOT) -> DataFra
     Everyone at a meeting is linked to its lowest tag. That connects the same tags as linking every
     pair would, with one edge per tag.
     """
-    presence = nearest_nodes(with_slot(pings, slot), "slot")
-    hosts = presence.groupBy("slot", "node_id").agg(F.expr("min(tag_id) AS a"))
-    edges = presence.join(hosts, ["slot", "node_id"]).select(
-        local_date("slot", zone).alias("graph"), "a", F.expr("tag_id AS b")
+    presence = staged(nearest_nodes(with_slot(pings, slot), "slot").select(*_MEETING, "tag_id"))
+    hosts = presence.groupBy(*_MEETING).agg(F.expr("min(tag_id) AS a"), F.expr("count(*) AS count"))
+    hosts = staged(hosts.where("count > 1"))
+    edges = join_lookup(presence, hosts, _MEETING, "left", spread_by="tag_id", counts=hosts).select(
+        local_date("slot", zone).alias("graph"),
+        F.expr("nvl(a, tag_id) AS a"),
+        F.expr("tag_id AS b"),
     )
     return connected_components(edges).toDF("local_date", "tag_id", "group_id", "group_size")
 
@@ -40,13 +46,15 @@ def meetings(
     into tiles that different tasks match, so no task takes a whole crowd and nobody is left out.
     """
     present = staged(_presence_with_stays(pings, slot))
-    crowds = (
-        present.groupBy("slot", "node_id")
-        .agg(F.expr("count(*) AS n_tags"), F.expr("bool_or(arrives) AS changed"))
-        .where("n_tags > 1 AND changed")
-        .selectExpr("slot", "node_id", f"int(ceil(n_tags / {tags_per_tile})) AS n_tiles")
+    crowds = staged(
+        present.groupBy(*_MEETING)
+        .agg(F.expr("count(*) AS count"), F.expr("bool_or(arrives) AS changed"))
+        .where("count > 1")
+        .withColumn("n_tiles", F.expr(f"int(ceil(count / {tags_per_tile}))"))
+    )
+    crowded = join_lookup(
+        present, crowds.where("changed"), _MEETING, spread_by="tag_id", counts=crowds
     )
-    crowded = present.join(crowds, ["slot", "node_id"])
     own_tile, every_tile = "pmod(hash(tag_id), n_tiles)", "explode(sequence(0, n_tiles - 1))"
     newcomers = crowded.where("arrives").selectExpr(
         "slot", "node_id", "struct(tag_id, until) AS new", f"{own_tile} AS i", f"{every_tile} AS j"

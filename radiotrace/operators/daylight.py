@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from radiotrace.functions.clock import local_time, round_local, shifted
 from radiotrace.functions.solar import with_twilight
 from radiotrace.operators.tracking import before_report_day
-from radiotrace.scaling.joins import join_lookup
+from radiotrace.scaling.joins import join_lookup, shuffle_partitions
 from radiotrace.session import checkpoint
 from radiotrace.study import Study
 
@@ -21,7 +21,8 @@ def station_twilight(stations: DataFrame, pings: DataFrame) -> DataFrame:
     The dates, which the calendar bounds, reach the stations as a single value.
     """
     dates = pings.select("local_date").distinct().agg(F.collect_list("local_date")).scalar()
-    days = stations.withColumn("dates", dates).selectExpr(
+    spread = stations.repartition(shuffle_partitions(stations.sparkSession), "station_id")
+    days = spread.withColumn("dates", dates).selectExpr(
         "station_id", "lon", "lat", "explode(dates) AS local_date"
     )
     return with_twilight(days).drop("lon", "lat")
@@ -51,18 +52,25 @@ def daylight_pings_by_station(pings: DataFrame, stations: DataFrame, study: Stud
 
 
 def night_pings_by_station(pings: DataFrame, stations: DataFrame, study: Study) -> DataFrame:
-    """All pings between dusk and dawn at their tag's station, with the date the ``night`` began."""
+    """All pings between dusk and dawn at their tag's station, with the date the ``night`` began.
+
+    Where a station or its position is unknown, the study's site stands in for it.
+    """
+    site = {"lon": study.site_lon, "lat": study.site_lat}
     return (
-        _with_station_sun(pings, stations, study)
+        _with_station_sun(pings, stations.dropna(subset=list(site)), study, site)
         .where("ping_time < dawn OR ping_time > dusk")
         .withColumn("night", F.expr("if(ping_time < dawn, local_date - 1, local_date)"))
     )
 
 
-def _with_station_sun(pings: DataFrame, stations: DataFrame, study: Study) -> DataFrame:
+def _with_station_sun(
+    pings: DataFrame, stations: DataFrame, study: Study, elsewhere: dict[str, float] | None = None
+) -> DataFrame:
     """The sun is worked out once per station and date with pings, not once per ping."""
     keys = ["station_id", "local_date"]
-    days = pings.select(*keys).distinct().join(stations, "station_id").select(*keys, "lon", "lat")
+    days = pings.select(*keys).distinct().join(stations, "station_id", "left")
+    days = (days.fillna(elsewhere) if elsewhere else days).select(*keys, "lon", "lat")
     return join_lookup(pings, checkpoint(_sun(days, study)), keys, spread_by="ping_time")
 
 

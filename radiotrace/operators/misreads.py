@@ -10,22 +10,32 @@ from radiotrace.operators.roster import in_season
 TAG_LENGTH = 8
 
 
-def near_misses(raw: DataFrame, roster: DataFrame, season: int) -> DataFrame:
+def near_misses(raw: DataFrame, roster: DataFrame, season: int, min_pings: int = 10) -> DataFrame:
     """Match each heard id that the season's roster lacks to the roster id it probably stands for.
 
     The two differ in case and outer spaces (``spelling``) or, beyond that, in ``one_character``.
-    Of several matches the closest wins, then the one heard most, then the lowest. If an id is heard
-    more than its roster id and all other near misses of that, the sheet is probably wrong and the
-    ingest is losing a bird's pings.
+    Of several matches the closest wins, then the one heard most, then the lowest.
+
+    The ``likely_cause`` is a ``roster_typo``, which loses a bird's pings, only on good evidence: the
+    id passed the receivers' check at ``min_pings`` or more instants (``n_validated``), and is heard
+    more than its roster id and than any other near miss of it with such evidence.
 
     Ids are never compared in pairs. Each is listed under its forms with one character left out, and
     each form keeps only its best roster id.
     """
-    heard = raw.where("tag_id IS NOT NULL").groupBy("tag_id").agg(F.expr("count(*) AS n_rows"))
+    heard = (
+        raw.where("tag_id IS NOT NULL")
+        .groupBy("tag_id")
+        .agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("count(DISTINCT if(validated = 1, ping_time, NULL)) AS n_validated"),
+        )
+    )
     listed = in_season(roster, season).selectExpr("tag_id", "true AS listed").distinct()
     forms = (
         heard.join(listed, "tag_id", "full")
-        .selectExpr("tag_id", "listed", "nvl(n_rows, 0) AS n_rows", "upper(trim(tag_id)) AS tidy")
+        .fillna(0)
+        .selectExpr("*", "upper(trim(tag_id)) AS tidy")
         .selectExpr("*", f"if(length(tidy) = {TAG_LENGTH}, {TAG_LENGTH}, 0) AS n_gaps")
         .selectExpr("*", "explode(sequence(0, n_gaps)) AS gap")
         .selectExpr("*", "if(gap = 0, tidy, overlay(tidy, '', gap, 1)) AS form")
@@ -35,16 +45,18 @@ def near_misses(raw: DataFrame, roster: DataFrame, season: int) -> DataFrame:
         .groupBy("gap", "form")
         .agg(F.expr("min(struct(gap > 0 AS differs, -n_rows AS rarity, tag_id)) AS best"))
     )
-    most_rows = "max(n_rows) OVER (PARTITION BY roster_tag_id)"
-    commonest = f"n_rows > roster_tag_rows AND n_rows = {most_rows}"
+    attested = f"if(n_validated >= {min_pings:d}, n_rows, NULL)"
+    most_rows = f"max({attested}) OVER (PARTITION BY roster_tag_id)"
+    commonest = f"n_rows > roster_tag_rows AND {attested} = {most_rows}"
     return (
         forms.where("listed IS NULL")
         .join(best, ["gap", "form"])
-        .groupBy("tag_id", "n_rows")
+        .groupBy("tag_id", "n_rows", "n_validated")
         .agg(F.expr("min(best) AS best"))
         .selectExpr(
             "tag_id",
             "n_rows",
+            "n_validated",
             "best.tag_id AS roster_tag_id",
             "-best.rarity AS roster_tag_rows",
             "if(best.differs, 'one_character', 'spelling') AS difference",

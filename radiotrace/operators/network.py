@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from radiotrace.functions.clock import seconds_between
 from radiotrace.functions.signal import n_pings
-from radiotrace.scaling.components import connected_components
+from radiotrace.scaling.components import component_labels, named_by_lowest
 from radiotrace.scaling.joins import join_lookup
 from radiotrace.scaling.sequences import block_extents, gaps_between, numbered
-from radiotrace.session import checkpoint
+from radiotrace.session import checkpoint, staged
 
 # The sign bit stays free, so that a word can be negated to find its lowest bit.
 _BITS_PER_WORD = 63
@@ -95,13 +95,14 @@ def networks(store: DataFrame) -> DataFrame:
     ping = ["ping_time", "tag_id"]
     heard = store.select(*ping, "node_id")
     nodes = _bit_per_node(store)
-    words = (
+    words = staged(
         join_lookup(heard, nodes, ["node_id"], spread_by="ping_time")
         .groupBy(*ping, "word")
-        .agg(F.expr("bit_or(bit) AS bits"))
+        .agg(F.expr("bit_or(bit) AS bits"), F.expr("count(*) AS n"))
     )
+    hearers = words.groupBy(*ping).agg(F.expr("sum(n) AS count"))
     earshot = checkpoint(
-        heard.join(words, ping)
+        join_lookup(heard, words, ping, spread_by="node_id", counts=hearers)
         .groupBy("node_id", "word", F.expr("bits & -bits AS lowest_bit"))
         .agg(F.expr("bit_or(bits) AS bits"))
     )
@@ -111,10 +112,10 @@ def networks(store: DataFrame) -> DataFrame:
         .groupBy("node_id")
         .agg(F.expr("sum(n) - 1 AS n_neighbours"))
     )
-    hubs = nodes.selectExpr("word", "bit AS lowest_bit", "node_id AS b")
-    links = earshot.join(hubs, ["word", "lowest_bit"]).selectExpr("0 AS graph", "node_id AS a", "b")
+    hubs = nodes.selectExpr("word", "bit AS lowest_bit", "node_id AS a")
+    links = staged(earshot.join(hubs, ["word", "lowest_bit"]).selectExpr("a", "node_id AS b"))
     return (
-        connected_components(links)
+        named_by_lowest(component_labels(links))
         .selectExpr("vertex AS node_id", "component AS network_id", "size AS network_size")
         .join(neighbours, "node_id")
     )

@@ -106,14 +106,14 @@ def fix_quality(health: DataFrame, far_m: float = 50.0) -> DataFrame:
     is_fix = is_position("longitude", "latitude")
     reports = health.where("node_id IS NOT NULL").select(
         "node_id",
+        F.xxhash64("report_time", "file_name", "longitude").alias("report"),
         F.when(is_fix, F.col("longitude")).alias("lon"),
         F.when(is_fix, F.col("latitude")).alias("lat"),
     )
     middle = {"mid_lon": "lon", "mid_lat": "lat"}
     centres = checkpoint(exact_medians(reports, "node_id", middle, F.expr("count(*) AS count")))
-    errors = join_lookup(reports, centres, ["node_id"], spread_by="lon").withColumn(
-        "error_m", distance_m("mid_lon", "mid_lat", "lon", "lat")
-    )
+    centred = join_lookup(reports, centres, ["node_id"], spread_by="report", counts=centres)
+    errors = centred.withColumn("error_m", distance_m("mid_lon", "mid_lat", "lon", "lat"))
     return exact_medians(
         errors,
         "node_id",
@@ -123,6 +123,7 @@ def fix_quality(health: DataFrame, far_m: float = 50.0) -> DataFrame:
         F.expr("max(error_m) AS max_error_m"),
         F.count_if(F.col("error_m") > far_m).alias("n_far"),
         sizes=centres,
+        spread_by="report",
     ).select("node_id", "n_reports", "n_fixes", "median_error_m", "max_error_m", "n_far")
 
 

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from radiotrace.functions.clock import clock_micros, local_date, round_clock, shifted
 from radiotrace.functions.signal import activity, n_nodes, n_pings
+from radiotrace.scaling.joins import join_lookup
+from radiotrace.schemas import DETECTION_COLUMNS
+from radiotrace.session import staged
 
 # The window widths at which tags are looked up in the daily report.
 REPORT_UNITS = ("1 minutes", "4 minutes", "1 hours", "6 hours", "1 days", "2 days")
@@ -86,6 +89,52 @@ def signal_map(window_pings: DataFrame, node_map: DataFrame) -> DataFrame:
     )
 
 
+def look_up(
+    pings: DataFrame, requests: DataFrame, node_map: DataFrame, zone: str, unit: str
+) -> DataFrame:
+    """Answer requests of ``tag_id`` and ``check_date`` with the final window as of that date.
+
+    Each window is found once, however many requests end in it.
+
+    Returns:
+        The request's columns with each distinct ping of the window: its ``time_round``, whether it
+        ``is_last``, and its node's strongest signal (``node_rssi``), ``lon`` and ``lat``. A request
+        that no ping answers has one row, of nulls.
+    """
+    heard = pings.groupBy("tag_id", F.col("local_date").alias("check_date")).agg(
+        F.expr("max(ping_time) AS last")
+    )
+    so_far = Window.partitionBy("tag_id").orderBy("check_date")
+    ends = staged(
+        requests.selectExpr("tag_id", "check_date", "true AS asked")
+        .dropna()
+        .distinct()
+        .join(heard, ["tag_id", "check_date"], "full")
+        .withColumn("latest_ping", F.max("last").over(so_far))
+        .where("asked AND latest_ping IS NOT NULL")
+        .drop("asked", "last")
+    )
+    days = ends.select("tag_id", "latest_ping", local_date("latest_ping", zone).alias("local_date"))
+    on_last_days = join_lookup(
+        pings.drop("latest_ping"), days.distinct(), ["tag_id", "local_date"], spread_by="ping_time"
+    )
+    windows = staged(
+        final_window(on_last_days, zone, unit)
+        .selectExpr(*DETECTION_COLUMNS, "time_round", "latest_ping")
+        .distinct()
+        .withColumn("is_last", F.expr("ping_time = latest_ping"))
+    )
+    at_node = ["tag_id", "latest_ping", "node_id"]
+    nodes = windows.groupBy(*at_node).agg(F.expr("max(rssi) AS node_rssi"))
+    nodes = nodes.join(node_map.select("node_id", "lon", "lat"), "node_id", "left")
+    answers = join_lookup(windows, nodes, at_node, spread_by="ping_time")
+    return (
+        requests.join(ends, ["tag_id", "check_date"], "left")
+        .join(answers, ["tag_id", "latest_ping"], "left")
+        .select(*requests.columns, *answers.drop("tag_id", "latest_ping").columns)
+    )
+
+
 def _rounded_if_final(now: Column, last: Column, unit: str) -> Column:
     # Spark would make a bare equality a join key, and compute it for every ping of the season.
     final = round_clock(last, unit)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiotrace.functions.clock import local_date, local_time, shifted
+from radiotrace.functions.signal import ping_extents
 from radiotrace.operators.roster import TAG_DETAILS, active_entries, active_tags
 from radiotrace.scaling.joins import fits_broadcast, join_lookup
 from radiotrace.session import checkpoint
@@ -22,6 +23,7 @@ def tracked_pings(
     *,
     tags: Sequence[str] | None = None,
     reuse: bool = False,
+    extents: DataFrame | None = None,
 ) -> DataFrame:
     """The stored pings of tags still out, without each tag's warm-up.
 
@@ -32,6 +34,7 @@ def tracked_pings(
     Args:
         tags: Look at these tags only.
         reuse: Compute the per-tag table once, because the result will be read several times.
+        extents: The result of ``DetectionStore.extents``, which spares a pass over all history.
 
     Returns:
         The store's columns, the tag's roster details, its ``latest_ping``, and each ping's
@@ -40,21 +43,21 @@ def tracked_pings(
     if tags is not None:
         chosen = F.col("tag_id").isin(list(tags))
         store, roster = store.where(chosen), roster.where(chosen)
-    per_tag = (
-        store.groupBy("tag_id")
-        .agg(
-            shifted(F.min("ping_time"), study.warm_up).alias("warm_until"),
-            F.expr("max(ping_time) AS latest_ping"),
-        )
-        .join(active_tags(roster, study.season), "tag_id")
-    )
+    extents = store.groupBy("tag_id").agg(*ping_extents()) if extents is None else extents
+    small = fits_broadcast(active_entries(roster, study.season).select("tag_id", *TAG_DETAILS))
+    if not small:
+        extents = checkpoint(extents)
+    per_tag = extents.select(
+        "tag_id", shifted("first_ping", study.warm_up).alias("warm_until"), "latest_ping"
+    ).join(active_tags(roster, study.season), "tag_id")
     pings = join_lookup(
         store,
         checkpoint(per_tag) if reuse else per_tag,
         ["tag_id"],
         spread_by="ping_time",
         condition=F.expr("ping_time > warm_until"),
-        small=fits_broadcast(active_entries(roster, study.season).select("tag_id", *TAG_DETAILS)),
+        small=small,
+        counts=extents,
     )
     return with_local_clock(pings.drop("warm_until"), study.zone)
 

@@ -13,6 +13,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from radiotrace.functions.clock import local_date
+from radiotrace.functions.signal import activity
 from radiotrace.operators.activity import activity_by_day, activity_by_hour, status_of_yesterday
 from radiotrace.operators.daylight import recent_daylight_pings
 from radiotrace.operators.roster import active_tags, tag_list
@@ -22,13 +24,15 @@ from radiotrace.operators.sightings import (
     latest_pings,
     signal_map,
 )
-from radiotrace.operators.tracking import except_report_day, tracked_pings
+from radiotrace.operators.tracking import tracked_pings, with_local_clock
 from radiotrace.plans.ingest import ingest
-from radiotrace.session import checkpoint, side_by_side
+from radiotrace.session import side_by_side, staged
 from radiotrace.sources.store import DetectionStore
 from radiotrace.sources.versions import Versions
 from radiotrace.study import Study
 
+_DETAILS = ("species", "nest_id")
+
 
 def write_daily_report(
     stored: DataFrame,
@@ -37,19 +41,20 @@ def write_daily_report(
     folder: str,
     study: Study,
     window: str = "1 hours",
+    extents: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Write the update that the field crews read each morning, and return its tables.
 
     ``yesterday``, ``daily`` and ``hourly`` are divided by species. ``last_seen`` and ``signal_map``
-    say where to look for each tag, from its final window of the given width.
+    say where to look for each tag, from its final window of the given width. Given the store's
+    ``extents``, this reads the stored rows once.
     """
-    pings = tracked_pings(stored, roster, study, reuse=True)
-    final = checkpoint(final_window(pings, study.zone, window))
-    details = ("species", "nest_id")
+    daily, pings = _read_once(tracked_pings(stored, roster, study, extents=extents), study)
+    final = final_window(pings, study.zone, window)
     tables = {
         "yesterday": status_of_yesterday(pings, active_tags(roster, study.season), study),
-        "daily": activity_by_day(except_report_day(pings, study), *details),
-        "hourly": activity_by_hour(recent_daylight_pings(pings, study), *details),
+        "daily": daily,
+        "hourly": activity_by_hour(recent_daylight_pings(pings, study), *_DETAILS),
         "last_seen": latest_pings(final).select(
             "tag_id", "ping_time", "local_time", "node_id", "rssi"
         ),
@@ -65,16 +70,17 @@ def write_daily_overview(
     folder: str,
     study: Study,
     window: str = "6 hours",
+    extents: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Write the overview of all species together, and return its tables.
 
     They are ``daily`` and ``hourly`` activity by nest and tag, the ``tag_list``, the activity in
     each tag's ``last`` window, and that window's ``signal_map``.
     """
-    pings = tracked_pings(stored, roster, study, reuse=True)
-    final = checkpoint(final_window(pings, study.zone, window))
+    daily, pings = _read_once(tracked_pings(stored, roster, study, extents=extents), study)
+    final = final_window(pings, study.zone, window)
     tables = {
-        "daily": activity_by_day(except_report_day(pings, study), "nest_id"),
+        "daily": daily.drop("species"),
         "hourly": activity_by_hour(recent_daylight_pings(pings, study), "nest_id"),
         "tag_list": tag_list(roster, study.season),
         "last": final_window_activity(final, "nest_id"),
@@ -91,7 +97,7 @@ def morning_run(
     Both stages can be repeated, so after a failure in either the whole run is simply started again.
     """
     ingest(raw, roster, store, study)
-    pings = tracked_pings(store.read(), roster, study)
+    pings = tracked_pings(store.read(), roster, study, extents=store.extents())
     status = status_of_yesterday(pings, active_tags(roster, study.season), study)
     return _write_report(store.spark, {"yesterday": status}, folder, study.report_day)["yesterday"]
 
@@ -117,6 +123,25 @@ def stack_sections(sections: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
 
 
+def _read_once(pings: DataFrame, study: Study) -> tuple[DataFrame, DataFrame]:
+    """The activity of all days but the report day, and the pings of the days that need a closer look.
+
+    Those are the recent days and each tag's last one. A single aggregate leaves their pings apart
+    and reduces every other day to one row.
+    """
+    recent = F.col("local_date").between(study.days_back(study.recent_days), study.yesterday)
+    closer = recent | (F.col("local_date") == local_date("latest_ping", study.zone))
+    apart = [F.when(closer, F.col(name)).alias(name) for name in ("ping_time", "node_id", "rssi")]
+    day = [*_DETAILS, "tag_id", "local_date"]
+    digest = staged(pings.groupBy(*day, "latest_ping", *apart).agg(*activity()))
+    singles = digest.where("ping_time IS NOT NULL").selectExpr(
+        *day, "latest_ping", "ping_time", "node_id", "rssi", "explode(sequence(1, n_pings)) AS copy"
+    )
+    days = activity_by_day(singles, *_DETAILS)
+    days = days.union(digest.where("ping_time IS NULL").select(*days.columns))
+    return days.where(F.col("local_date") != study.report_day), with_local_clock(singles, study.zone)
+
+
 def _editions(spark: SparkSession, folder: str, report_day: date) -> Versions:
     return Versions(spark, f"{folder}/report_day={report_day}")
 
@@ -132,7 +157,10 @@ def _write_report(
 def _write_table(table: DataFrame, path: str) -> DataFrame:
     if "species" in table.columns:
         # Folders are named after a copy, since a folder name cannot tell an empty text from null.
-        labelled = table.withColumn("for_species", F.expr("left(url_encode(species), 64)"))
+        name = F.url_encode("species")
+        shortened = F.concat(F.left(name, F.lit(64)), F.lit("~"), F.md5("species"))
+        label = F.when(F.length(name) <= 64, name).otherwise(shortened)
+        labelled = table.withColumn("for_species", label)
         labelled.hint("rebalance", "for_species").write.partitionBy("for_species").parquet(path)
     else:
         table.write.parquet(path)

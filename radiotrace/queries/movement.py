@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from radiotrace.operators import company, movement, sightings
 from radiotrace.operators.daylight import night_pings_by_station
+from radiotrace.operators.positions import check_stations
 from radiotrace.queries.inputs import read_active_tags, read_tracked
 from radiotrace.schemas import DETECTION_COLUMNS
+from radiotrace.session import work_folder
 from radiotrace.sources.tables import read_table, read_tables
+from radiotrace.sources.versions import publish
 from radiotrace.study import Study
 
 
@@ -100,5 +103,20 @@ def tag_groups(spark: SparkSession, data_dir: str, study: Study = Study()) -> Da
 def night_roosts(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The node at which each bird spent each night, to find roosts and see when they change."""
     pings = read_tracked(spark, data_dir, study, reuse=True)
-    stations = read_table(spark, data_dir, "stations")
+    stations = check_stations(*read_tables(spark, data_dir, "stations", "node_map"))
     return movement.roosts(night_pings_by_station(pings, stations, study))
+
+
+def tag_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = Study(),
+    window: str = "1 hours",
+    folder: str | None = None,
+) -> DataFrame:
+    """For each field check, write the tag's final window of pings as it stood on that date."""
+    checks, node_map = read_tables(spark, data_dir, "field_checks", "node_map")
+    requests = checks.select("check_id", "tag_id", "check_date")
+    pings = read_tracked(spark, data_dir, study, reuse=True)
+    answers = sightings.look_up(pings, requests, node_map, study.zone, window)
+    return publish(answers, f"{folder or work_folder(spark)}/look_ups")

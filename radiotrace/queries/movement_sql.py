@@ -10,6 +10,7 @@ from radiotrace.queries.inputs_sql import (
     in_areas,
     rounded,
 )
+from radiotrace.queries.nodes_sql import STATION_POSITION_AUDIT
 
 _SLOT = "to_timestamp(floor((epoch_us(ping_time) + 120000000) / 240000000) * 240)"
 _ODD_DAY = "(local_date - ((day(local_date) - 1) % 2)::INTEGER)::TIMESTAMP"
@@ -121,10 +122,14 @@ SELECT local_date, tag_id, min(other) AS group_id, count(*) AS group_size FROM r
 
 NIGHT_ROOSTS = f"""
 WITH {TRACKED},
+mended AS (
+    SELECT station_id, coalesce(lon, -78.12) AS lon, coalesce(lat, 38.98) AS lat
+    FROM (SELECT DISTINCT station_id FROM active)
+        LEFT JOIN ({STATION_POSITION_AUDIT}) USING (station_id)),
 times AS (
     SELECT tag_id, ping_time, local_date - (ping_time < dawn)::INTEGER AS night,
         first(node_id ORDER BY rssi DESC, node_id) AS node_id
-    FROM tracked JOIN ({STATION_DAYS}) USING (station_id, local_date)
+    FROM tracked JOIN (WITH stations AS (FROM mended) {STATION_DAYS}) USING (station_id, local_date)
     WHERE ping_time NOT BETWEEN dawn AND dusk GROUP BY 1, 2, 3),
 roosts AS (
     SELECT tag_id, night, node_id, (sum(count(*)) OVER that_night)::BIGINT AS n_times,
@@ -133,3 +138,16 @@ roosts AS (
     QUALIFY row_number() OVER (that_night ORDER BY count(*) DESC, node_id) = 1)
 SELECT r.*, p.node_id AS previous_node
 FROM roosts r LEFT JOIN roosts p ON p.tag_id = r.tag_id AND p.night = r.night - 1"""
+
+TAG_LOOK_UPS = f"""
+WITH {TRACKED},
+answers AS (
+    SELECT DISTINCT check_id, ping_time, radio_id, rssi, node_id, local_hour AS time_round,
+        ping_time = first(ping_time) OVER latest AS is_last
+    FROM field_checks JOIN tracked USING (tag_id) WHERE local_date <= check_date
+    WINDOW latest AS (PARTITION BY check_id ORDER BY ping_time DESC)
+    QUALIFY local_date = first(local_date) OVER latest
+        AND local_hour = first(local_hour) OVER latest)
+SELECT check_id, tag_id, check_date, ping_time, radio_id, rssi, node_id, time_round, is_last,
+    max(rssi) OVER (PARTITION BY check_id, node_id) AS node_rssi, lon, lat
+FROM field_checks LEFT JOIN answers USING (check_id) LEFT JOIN node_map USING (node_id)"""

@@ -45,15 +45,18 @@ WITH listed AS (
         (SELECT count(*) FROM raw_detections r WHERE r.tag_id = e.tag_id) AS roster_tag_rows
     FROM tag_roster e WHERE year(deploy_date) = 2023 AND tag_id IS NOT NULL),
 heard AS (
-    SELECT tag_id, upper(trim(tag_id, ' ')) AS a, count(*) AS n_rows FROM raw_detections
+    SELECT tag_id, upper(trim(tag_id, ' ')) AS a, count(*) AS n_rows,
+        count(DISTINCT ping_time) FILTER (validated = 1) AS n_validated
+    FROM raw_detections
     WHERE tag_id NOT IN (SELECT roster_tag_id FROM listed) GROUP BY tag_id),
 matched AS (
     SELECT DISTINCT ON (tag_id) * FROM heard, listed
     WHERE a = b
         OR (length(a) = 8 AND length(b) = 8 AND len([i FOR i IN range(1, 9) IF a[i] <> b[i]]) = 1)
     ORDER BY a <> b, roster_tag_rows DESC, roster_tag_id)
-SELECT tag_id, n_rows, roster_tag_id, roster_tag_rows,
+SELECT tag_id, n_rows, n_validated, roster_tag_id, roster_tag_rows,
     if(a = b, 'spelling', 'one_character') AS difference,
-    if(n_rows > roster_tag_rows AND rank() OVER (PARTITION BY roster_tag_id ORDER BY -n_rows) = 1,
+    if(n_rows > roster_tag_rows AND n_validated >= 10
+        AND rank() OVER (PARTITION BY roster_tag_id, n_validated >= 10 ORDER BY -n_rows) = 1,
         'roster_typo', 'misread') AS likely_cause
 FROM matched"""

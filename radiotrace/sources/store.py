@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -9,15 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiotrace.functions.clock import utc_date
-from radiotrace.scaling.joins import fits_broadcast, rows_not_in
+from radiotrace.functions.signal import ping_extents
+from radiotrace.scaling.joins import broadcast_limit, rows_not_in, table_bytes
 from radiotrace.scaling.pruning import distinct_dates, on_dates
 from radiotrace.schemas import DETECTION_COLUMNS, DETECTIONS
-from radiotrace.session import checkpoint, side_by_side, staged
+from radiotrace.session import side_by_side, staging
 from radiotrace.sources.folders import child_names, create_marker
 from radiotrace.sources.tables import empty_table
 from radiotrace.sources.versions import Version, Versions
 
 _SCHEMA = f"{DETECTIONS}, utc_date date, version int"
+_SUMMARY = (
+    "tag_id string, utc_date date, version int, "
+    "first_ping timestamp, latest_ping timestamp, count bigint"
+)
 _REPLACED_DATES = "_replaced_dates"
 
 
@@ -47,7 +53,28 @@ class DetectionStore:
         current = self.versions.current()
         if not current and self.history is not None:
             return _dated(self.history)
-        return self._still_valid(current, current)
+        return self._still_valid(self._load([version.path for version in current]), current)
+
+    def extents(self) -> DataFrame:
+        """Each tag's ``first_ping``, ``latest_ping`` and ``count``, without a pass over history.
+
+        A version is summed up by tag and date the first time that this is asked, and the summary is
+        kept in its folder. Versions never change, so a late ping or a backfill cannot outdate it.
+        """
+        current = self.versions.current()
+        if not current:
+            return self.read().groupBy("tag_id").agg(*ping_extents())
+        paths = side_by_side(self.spark, [partial(self._summary_of, v) for v in current])
+        summaries = self.spark.read.schema(_SUMMARY).parquet(*paths)
+        return (
+            self._still_valid(summaries, current)
+            .groupBy("tag_id")
+            .agg(
+                F.expr("min(first_ping) AS first_ping"),
+                F.expr("max(latest_ping) AS latest_ping"),
+                F.expr("sum(count) AS count"),
+            )
+        )
 
     def read_parts(self, paths: Sequence[str]) -> DataFrame:
         """The rows of some additions, given the paths that ``add`` returned."""
@@ -59,15 +86,20 @@ class DetectionStore:
         Only stored rows that could equal a new one are compared, and no file is changed. So the
         cost follows the new data and not the history.
         """
-        steps = [partial(staged, detections.select(*DETECTION_COLUMNS))]
-        if self.history is not None and not self.versions.current():
-            steps.append(partial(self.replace, self.history))
-        offered, *_ = side_by_side(self.spark, steps)
-        with self.versions.write("increment") as path:
-            _write_by_date(rows_not_in(offered, _possible_copies(self.read(), offered)), path)
+        with staging(self.spark) as stage:
+            steps = [partial(stage, detections.select(*DETECTION_COLUMNS))]
+            if self.history is not None and not self.versions.current():
+                steps.append(partial(self.replace, self.history))
+            offered, *_ = side_by_side(self.spark, steps)
+            with self.versions.write("increment") as path:
+                _write_by_date(self.lacking(offered), path)
         self._bundle_additions()
         return path
 
+    def lacking(self, detections: DataFrame) -> DataFrame:
+        """The distinct detections that are not stored."""
+        return rows_not_in(detections, _possible_copies(self.read(), detections))
+
     def replace(self, detections: DataFrame) -> None:
         """Make the given rows the whole content. They may derive from ``read()``."""
         with self.versions.write() as path:
@@ -91,14 +123,24 @@ class DetectionStore:
 
     def _bundle_additions(self) -> None:
         current = self.versions.current()
-        additions = [version for version in current if version.extent == "increment"]
+        additions = [version.path for version in current if version.extent == "increment"]
         if len(additions) >= self.bundle_every:
             with self.versions.write("bundle") as path:
-                _write_by_date(self._still_valid(additions, current), path)
-
-    def _still_valid(self, versions: list[Version], current: list[Version]) -> DataFrame:
-        """The rows of some versions, except on dates that were rewritten since."""
-        rows = self._load([version.path for version in versions])
+                _write_by_date(self._still_valid(self._load(additions), current), path)
+
+    def _summary_of(self, version: Version) -> str:
+        """The path of a version's extents. Readers that race each write their own."""
+        folder = f"{version.path}/_extents"
+        name = min(child_names(self.spark, f"{folder}/finished"), default=None)
+        if name is None:
+            name, rows = uuid.uuid4().hex, self._load([version.path])
+            summary = rows.groupBy("tag_id", "utc_date", "version").agg(*ping_extents())
+            summary.write.parquet(f"{folder}/{name}")
+            create_marker(self.spark, f"{folder}/finished/{name}")
+        return f"{folder}/{name}"
+
+    def _still_valid(self, rows: DataFrame, current: list[Version]) -> DataFrame:
+        """Rows of any versions, except on dates that were rewritten since."""
         rewritten_in = {
             day: version.number
             for version in current
@@ -119,9 +161,10 @@ class DetectionStore:
 
 def _possible_copies(stored: DataFrame, detections: DataFrame) -> DataFrame:
     """The stored rows on the dates of the detections and, if these are few, of their tags."""
-    touched = checkpoint(_dated(detections).select("utc_date", "tag_id").distinct())
-    same_dates = on_dates(stored, "utc_date", distinct_dates(touched, "utc_date"))
-    if fits_broadcast(touched):
+    touched = _dated(detections).select("utc_date", "tag_id").distinct()
+    [(dates, size)] = touched.select(F.collect_set("utc_date"), table_bytes(touched)).collect()
+    same_dates = on_dates(stored, "utc_date", dates)
+    if size <= broadcast_limit(stored.sparkSession):
         return same_dates.join(F.broadcast(touched), touched.columns, "left_semi")
     return same_dates
 
