@@ -33,16 +33,20 @@ _CHANGES = 5
 _CROWDS = 3
 _N_SYMBOLS = 1 + _CHANGES * _CROWDS
 _PADDING = _N_SYMBOLS
-_TRAINING_HOURS = 7 * 24
 _HOURS_AT_ONCE = 1_000_000
 
 
 class BehaviourModel(NamedTuple):
-    """Probabilities of the first state, of each next state, and of each symbol in a state."""
+    """Probabilities of the first state, of each next state, and of each symbol in a state.
+
+    A silence of more than ``longest_rest`` hours is no evidence of any state. Its hours still pass,
+    so the longer it lasts, the less the state before it says about the state after it.
+    """
 
     start: np.ndarray
     transitions: np.ndarray
     emissions: np.ndarray
+    longest_rest: int = LONGEST_REST_HOURS
 
 
 def hourly_series(pings: DataFrame) -> DataFrame:
@@ -75,11 +79,18 @@ def hourly_series(pings: DataFrame) -> DataFrame:
 
 
 def learn_behaviour(
-    series: DataFrame, max_passes: int = 30, tolerance: float = 1e-3
+    series: DataFrame,
+    longest_rest: int = LONGEST_REST_HOURS,
+    max_passes: int = 30,
+    tolerance: float = 1e-3,
 ) -> BehaviourModel:
-    """Fit the model. Each pass sums a few dozen expected counts over all tags on the cluster."""
-    model, best = _first_guess(), -np.inf
-    prior = np.concatenate([table.ravel() for table in model])
+    """Fit the model to every tag's whole series.
+
+    Each pass sums a few dozen expected counts on the cluster. Passes end when one raises the
+    log-likelihood by less than the share ``tolerance``, or after ``max_passes``.
+    """
+    model, best = BehaviourModel(*_first_guess(), longest_rest), -np.inf
+    prior = np.concatenate([table.ravel() for table in _first_guess()])
     for _ in range(max_passes):
         count = partial(shipped(_expected_counts), model=model)
         totals = series.mapInPandas(count, "slot int, total double").groupBy("slot").sum("total")
@@ -87,7 +98,8 @@ def learn_behaviour(
         if not len(sums):
             break
         start, transitions, emissions = np.split(sums[1:] + prior, [3, 12])
-        model = _normalised(start, transitions.reshape(3, 3), emissions.reshape(3, _N_SYMBOLS))
+        tables = _normalised(start, transitions.reshape(3, 3), emissions.reshape(3, _N_SYMBOLS))
+        model = BehaviourModel(*tables, longest_rest)
         if sums[0] - best <= tolerance * abs(sums[0]):
             break
         best = sums[0]
@@ -124,7 +136,7 @@ def behaviour_episodes(series: DataFrame, model: BehaviourModel, zone: str) -> D
     )
 
 
-def _first_guess() -> BehaviourModel:
+def _first_guess() -> list[np.ndarray]:
     """A rough sketch that only gives each state its meaning; the data decide the numbers."""
     restless, steady = np.array([1, 1, 1, 1, 6]), np.array([6, 3, 1, 0.2, 1])
     many, few = np.array([1, 2, 3]), np.array([3, 2, 0.5])
@@ -136,64 +148,92 @@ def _first_guess() -> BehaviourModel:
     return _normalised(np.array([0.6, 0.3, 0.1]), np.array(transitions), np.array(emissions))
 
 
-def _normalised(*tables: np.ndarray) -> BehaviourModel:
-    return BehaviourModel(*(table / table.sum(axis=-1, keepdims=True) for table in tables))
+def _normalised(*tables: np.ndarray) -> list[np.ndarray]:
+    return [table / table.sum(axis=-1, keepdims=True) for table in tables]
+
+
+class _Timeline(NamedTuple):
+    """A tag's symbols with the short silences filled in.
+
+    ``elapsed`` has the hours from the symbol before, and ``places`` says where the heard hours stand.
+    """
 
+    symbols: np.ndarray
+    elapsed: np.ndarray
+    places: np.ndarray
 
-def _timeline(hours: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A tag's symbols with the short silences filled in, and where its heard hours now stand."""
+
+def _timeline(hours: np.ndarray, symbols: np.ndarray, longest_rest: int) -> _Timeline:
     steps = np.diff(hours, prepend=hours[0])
-    places = np.cumsum(np.where(steps > LONGEST_REST_HOURS + 1, 1, steps))
-    line = np.full(places[-1] + 1, _SILENT)
-    line[places] = symbols
-    return line, places
+    unobserved = steps > longest_rest + 1
+    places = np.cumsum(np.where(unobserved, 1, steps))
+    line, elapsed = np.full(places[-1] + 1, _SILENT), np.ones(places[-1] + 1, int)
+    line[places], elapsed[places[unobserved]] = symbols, steps[unobserved]
+    return _Timeline(line, elapsed, places)
 
 
-def _in_blocks(lines: list[np.ndarray]) -> Iterator[tuple[list[int], np.ndarray]]:
-    """Lines of similar length side by side, as hour-by-line matrices of bounded size."""
-    waiting = sorted(range(len(lines)), key=lambda i: -len(lines[i]))
+def _in_blocks(lines: list[_Timeline]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+    """Whole lines of similar length side by side, as step-by-line matrices of bounded size."""
+    waiting = sorted(range(len(lines)), key=lambda i: -len(lines[i].symbols))
     while waiting:
-        length = len(lines[waiting[0]])
+        length = len(lines[waiting[0]].symbols)
         width = max(_HOURS_AT_ONCE // length, 1)
         members, waiting = waiting[:width], waiting[width:]
         block = np.full((length, len(members)), _PADDING)
-        for column, i in enumerate(members):
-            block[: len(lines[i]), column] = lines[i]
-        yield members, block
+        elapsed = np.ones_like(block)
+        for column, (symbols, hours, _) in enumerate(lines[i] for i in members):
+            block[: len(symbols), column], elapsed[: len(symbols), column] = symbols, hours
+        yield members, block, elapsed
+
 
+def _smooth(
+    model: BehaviourModel, block: np.ndarray, elapsed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """Forward-backward: state probabilities per step, expected transitions and log-likelihood.
 
-def _smooth(model: BehaviourModel, block: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Forward-backward: state probabilities per hour, expected transitions and log-likelihood."""
+    A step of several hours takes that power of the transition matrix.
+    """
+    spans = np.unique(elapsed)
+    span = np.searchsorted(spans, elapsed)
+    powers = np.array([np.linalg.matrix_power(model.transitions, hours) for hours in spans])
     evidence = np.vstack([model.emissions.T, np.ones(len(STATES))])[block]
     forward, backward = np.empty_like(evidence), np.ones_like(evidence)
     scale = np.empty((*block.shape, 1))
-    expected = model.start
     for t in range(len(block)):
+        expected = np.einsum("li,lij->lj", forward[t - 1], powers[span[t]]) if t else model.start
         joint = expected * evidence[t]
         scale[t] = joint.sum(axis=1, keepdims=True)
         forward[t] = joint / scale[t]
-        expected = forward[t] @ model.transitions
     evidence /= scale
     for t in range(len(block) - 1, 0, -1):
-        backward[t - 1] = (evidence[t] * backward[t]) @ model.transitions.T
+        backward[t - 1] = np.einsum("lij,lj->li", powers[span[t]], evidence[t] * backward[t])
     arriving = (evidence * backward * (block != _PADDING)[..., None])[1:]
-    moves = model.transitions * np.tensordot(forward[:-1], arriving, axes=([0, 1], [0, 1]))
+    ends = np.zeros_like(powers)
+    for i, j in np.ndindex(model.transitions.shape):
+        weights = forward[:-1, :, i] * arriving[..., j]
+        ends[:, i, j] = np.bincount(span[1:].ravel(), weights.ravel(), len(spans))
+    moves = sum(_moves_within(model.transitions, *steps) for steps in zip(ends, spans))
     return forward * backward, moves, np.log(scale).sum()
 
 
+def _moves_within(transitions: np.ndarray, ends: np.ndarray, hours: int) -> np.ndarray:
+    """The expected hourly transitions in steps of some hours, given the weights of their two ends.
+
+    The corner of a block matrix's power sums over the hour at which a transition may fall.
+    """
+    back, n = transitions.T, len(transitions)
+    spread = np.linalg.matrix_power(np.block([[back, ends], [np.zeros((n, n)), back]]), hours)
+    return transitions * spread[:n, n:]
+
+
 def _expected_counts(
     frames: Iterator[pd.DataFrame], model: BehaviourModel
 ) -> Iterator[pd.DataFrame]:
-    """The log-likelihood, then the counts in the model's order, from all hours week by week."""
+    """The log-likelihood, then the counts in the model's order."""
     for frame in frames:
-        lines = (_timeline(*tag)[0] for tag in zip(frame["hours"], frame["symbols"]))
-        weeks = [
-            line[first : first + _TRAINING_HOURS]
-            for line in lines
-            for first in range(0, len(line), _TRAINING_HOURS)
-        ]
-        for _, block in _in_blocks(weeks):
-            states, moves, log_likelihood = _smooth(model, block)
+        lines = [_timeline(t.hours, t.symbols, model.longest_rest) for t in frame.itertuples()]
+        for _, block, elapsed in _in_blocks(lines):
+            states, moves, log_likelihood = _smooth(model, block, elapsed)
             shown = [
                 np.bincount(block.ravel(), weights.ravel(), _PADDING + 1)[:_PADDING]
                 for weights in np.moveaxis(states, -1, 0)
@@ -206,10 +246,10 @@ def _expected_counts(
 def _episodes(frames: Iterator[pd.DataFrame], model: BehaviourModel) -> Iterator[pd.DataFrame]:
     for frame in frames:
         tags = list(frame.itertuples())
-        timelines = [_timeline(tag.hours, tag.symbols) for tag in tags]
-        for members, block in _in_blocks([line for line, _ in timelines]):
-            states = _smooth(model, block)[0]
-            parts = [_cut(tags[i], timelines[i][1], states[:, k]) for k, i in enumerate(members)]
+        lines = [_timeline(tag.hours, tag.symbols, model.longest_rest) for tag in tags]
+        for members, block, elapsed in _in_blocks(lines):
+            states = _smooth(model, block, elapsed)[0]
+            parts = [_cut(tags[i], lines[i].places, states[:, k]) for k, i in enumerate(members)]
             yield pd.DataFrame({c: np.concatenate([part[c] for part in parts]) for c in parts[0]})
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -12,74 +13,104 @@ from pyspark.sql import functions as F
 from radiotrace.functions.geometry import EARTH_RADIUS_M, cartesian, distance_m
 from radiotrace.scaling.buckets import apply_in_buckets
 from radiotrace.scaling.joins import join_lookup
-from radiotrace.session import checkpoint, staged
-
-MAX_SPOTS_PER_NODE = 200_000
+from radiotrace.session import staged
 
 _SCHEMA = "node_id string, n_fixes bigint, lon double, lat double, mean_distance_m double"
-_SUMMARY_PASSES = 3
-_CUBES_PER_DISTANCE = 16
-_MAX_STEPS = 1000
-# A mean pull this weak means a mean distance within 0.02% of the least possible.
+_CUBES_PER_DISTANCE = (16, 32, 64, 128, 128, 128)
+# With a mean pull g, the mean distance is at most (1 + g) / (1 - g) times the least possible.
+# Taking fixes within a share s of that distance to be at the point itself adds at most 2s.
+_ACCEPTED_PULL = 4e-4
+_AT_THE_POINT = 5e-5
+_STEPS_PER_PASS = 1000
 _SETTLED_PULL = 1e-4
 _SAME_POINT = 1e-13
 _FAR_RADIANS = 0.1
 
 
-def geometric_medians(fixes: DataFrame, max_spots: int = MAX_SPOTS_PER_NODE) -> DataFrame:
+def geometric_medians(fixes: DataFrame) -> DataFrame:
     """Per node: ``n_fixes``, the best ``lon`` and ``lat``, and their ``mean_distance_m``.
 
-    Repeated fixes become one weighted spot. Nodes with up to ``max_spots`` are solved inside tasks,
-    many at a time. The spots of a larger node never meet in one task; see ``_from_summaries``.
+    That distance is within 0.1% of the least possible, for a node of any size. A pass solves on a
+    bounded summary of each node's fixes, and an aggregate over all the fixes then tests the result.
+    Nodes that fail go round again with a finer summary. For fixes strewn over much of the globe the
+    test can vouch only for a local optimum, so the best of many starts is taken.
+
+    Raises:
+        RuntimeError: If some node still fails after the last pass.
     """
     spots = staged(fixes.groupBy("node_id", "lon", "lat").agg(F.expr("count(*) AS n")))
-    sizes = spots.groupBy("node_id").count()
-    [(largest, total)] = sizes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").collect()
-    if largest <= max_spots:
-        return apply_in_buckets(spots, ["node_id"], total, _solve, _SCHEMA)
-    large = checkpoint(sizes.where(F.col("count") > max_spots).select("node_id"))
-    of_large, of_small = (
-        join_lookup(spots, large, ["node_id"], how, spread_by="lon")
-        for how in ("left_semi", "left_anti")
+    centres = spots.groupBy("node_id").agg(
+        *(F.percentile_approx(axis, 0.5).alias(axis) for axis in ("lon", "lat")),
+        F.expr("0D AS mean_distance_m"),
+    )
+    accepted = []
+    for fineness in _CUBES_PER_DISTANCE:
+        cubes = staged(_summary(_around(spots, centres), fineness))
+        solved = apply_in_buckets(cubes, ["node_id"], cubes.count(), _solve, _SCHEMA)
+        tested = staged(_with_pull(_around(spots, solved)))
+        accepted.append(tested.where(F.col("pull") <= _ACCEPTED_PULL).drop("pull"))
+        centres = tested.where(F.col("pull") > _ACCEPTED_PULL)
+        if centres.isEmpty():
+            return reduce(DataFrame.union, accepted)
+    raise RuntimeError(f"The position of node {centres.first().node_id!r} does not settle.")
+
+
+def _around(spots: DataFrame, centres: DataFrame) -> DataFrame:
+    """The spots of some nodes with their centre, their ``metres`` from it, and ``x``, ``y``, ``z``."""
+    mids = centres.selectExpr("node_id", "lon AS mid_lon", "lat AS mid_lat", "mean_distance_m")
+    return join_lookup(spots, staged(mids), ["node_id"], spread_by="lon, lat").withColumns(
+        {"metres": distance_m("lon", "lat", "mid_lon", "mid_lat"), **cartesian("lon", "lat")}
     )
-    solved = apply_in_buckets(of_small, ["node_id"], total, _solve, _SCHEMA)
-    return solved.unionByName(_from_summaries(of_large))
 
 
-def _from_summaries(spots: DataFrame) -> DataFrame:
-    """Solve on the centres of mass of cubes that grow with their distance from the last estimate.
+def _summary(spots: DataFrame, fineness: int) -> DataFrame:
+    """The centres of mass of cubes that grow with their distance from the last estimate.
 
     A far group of fixes pulls the same whether or not it is merged, and a near one is hardly merged
     at all. The number of cubes depends only on the logarithm of the range of distances.
     """
-    metres = distance_m("lon", "lat", "mid_lon", "mid_lat")
+    x, y, z = (f"sum(n * {axis})" for axis in "xyz")
+    return (
+        spots.selectExpr("*", f"pow(2, floor(log2(metres + 1e-6))) / {fineness} AS side")
+        .groupBy("node_id", "side", *(F.expr(f"floor({axis} / side)") for axis in "xyz"))
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr(f"if(count(*) = 1, max(lon), degrees(atan2({y}, {x}))) AS lon"),
+            F.expr(f"if(count(*) = 1, max(lat), degrees(atan2({z}, hypot({x}, {y})))) AS lat"),
+            F.expr("max(mid_lon) AS mid_lon"),
+            F.expr("max(mid_lat) AS mid_lat"),
+        )
+        .select("node_id", "n", "lon", "lat", "mid_lon", "mid_lat")
+    )
 
-    def around(centres: DataFrame) -> DataFrame:
-        mids = staged(centres.selectExpr("node_id", "lon AS mid_lon", "lat AS mid_lat"))
-        return join_lookup(spots, mids, ["node_id"], spread_by="lon").withColumn("metres", metres)
 
-    centres = spots.groupBy("node_id").agg(
-        *(F.percentile_approx(axis, 0.5).alias(axis) for axis in ("lon", "lat"))
-    )
-    for _ in range(_SUMMARY_PASSES):
-        cubes = staged(
-            around(centres)
-            .withColumns(cartesian("lon", "lat"))
-            .selectExpr("*", f"pow(2, floor(log2(metres + 1e-6))) / {_CUBES_PER_DISTANCE} AS side")
-            .groupBy("node_id", "side", *(F.expr(f"floor({axis} / side)") for axis in "xyz"))
-            .agg(F.expr("sum(n) AS n"), *(F.expr(f"sum(n * {a}) AS {a}") for a in "xyz"))
-            .selectExpr(
-                "node_id",
-                "n",
-                "degrees(atan2(y, x)) AS lon",
-                "degrees(atan2(z, hypot(x, y))) AS lat",
-            )
-        )
-        centres = apply_in_buckets(cubes, ["node_id"], cubes.count(), _solve, _SCHEMA)
+def _with_pull(spots: DataFrame) -> DataFrame:
+    """Each centre's true mean distance, and the ``pull``: the length of its mean heading to a fix.
+
+    The fixes at the centre have no heading, and resist that of the others with their whole weight.
+    """
+    up = {axis: value / EARTH_RADIUS_M for axis, value in cartesian("mid_lon", "mid_lat").items()}
+    level = {axis: F.col(axis) - F.col("height") * up[axis] for axis in up}
+    there = f"metres <= {_AT_THE_POINT} * mean_distance_m + {2 * _SAME_POINT * EARTH_RADIUS_M}"
+    force = (f"nvl(sum(if({there}, 0, n * try_divide({a}, hypot(hypot(x, y), z)))), 0)" for a in up)
     return (
-        around(centres)
-        .groupBy("node_id", F.expr("mid_lon AS lon"), F.expr("mid_lat AS lat"))
-        .agg(F.expr("sum(n) AS n_fixes"), F.expr("sum(n * metres) / sum(n) AS mean_distance_m"))
+        spots.withColumn("height", sum(F.col(axis) * up[axis] for axis in up))
+        .withColumns(level)
+        .groupBy("node_id", "mid_lon", "mid_lat")
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("sum(n * metres) AS total_m"),
+            F.expr(f"sum(if({there}, n, 0)) AS resistance"),
+            reduce(F.hypot, map(F.expr, force)).alias("force"),
+        )
+        .selectExpr(
+            "node_id",
+            "n AS n_fixes",
+            "mid_lon AS lon",
+            "mid_lat AS lat",
+            "total_m / n AS mean_distance_m",
+            "(force - resistance) / n AS pull",
+        )
     )
 
 
@@ -122,13 +153,13 @@ def _solve(frame: pd.DataFrame) -> pd.DataFrame:
         n_spots=("n", "size"), n_fixes=("n", "sum"), lon=("lon", "first"), lat=("lat", "first")
     )
     counts = nodes.pop("n_spots").to_numpy()
-    lon, lat = np.radians(frame[["lon", "lat"]].to_numpy().T)
     spots = _Spots(
-        np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]),
+        _on_sphere(frame[["lon", "lat"]]),
         frame["n"].to_numpy() / np.repeat(nodes["n_fixes"].to_numpy(), counts),
         counts,
     )
-    centres = _descend(spots, spots.best_of(spots.samples(5)))
+    last_estimates = _on_sphere(frame[["mid_lon", "mid_lat"]].iloc[counts.cumsum() - 1])
+    centres = _descend(spots, spots.best_of([last_estimates, *spots.samples(5)]))
 
     # Fixes strewn over the globe can have several local optima, so these get many starts.
     strewn = spots.per_node(spots.shares * (spots.angles(centres) > _FAR_RADIANS)) > 0.25
@@ -148,7 +179,7 @@ def _solve(frame: pd.DataFrame) -> pd.DataFrame:
 def _descend(spots: _Spots, start: np.ndarray) -> np.ndarray:
     """Weiszfeld steps on the sphere, lengthened while that helps, until each node has settled."""
     result, moving, stride = start.copy(), np.arange(start.shape[1]), np.full(start.shape[1], 2.0)
-    for _ in range(_MAX_STEPS):
+    for _ in range(_STEPS_PER_PASS):
         here = result[:, moving]
         step, pull, nearest = _weiszfeld_step(spots, here)
         unsettled = pull > _SETTLED_PULL
@@ -180,6 +211,11 @@ def _weiszfeld_step(spots: _Spots, here: np.ndarray) -> tuple[np.ndarray, np.nda
     return _unit(force) * pull / np.maximum(stiffness, _SAME_POINT), pull, spots.points[:, nearest]
 
 
+def _on_sphere(positions: pd.DataFrame) -> np.ndarray:
+    lon, lat = np.radians(positions.to_numpy().T)
+    return np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
 def _length(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt((vectors * vectors).sum(axis=0))
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiotrace.functions.clock import micros
 from radiotrace.functions.geometry import METRES_PER_DEGREE, distance_m
-from radiotrace.operators.roster import with_deployment_times
+from radiotrace.operators.roster import active_tags, with_deployment_times
+from radiotrace.operators.sightings import final_window
+from radiotrace.operators.tracking import tracked_pings
 from radiotrace.scaling.buckets import apply_in_buckets
 from radiotrace.scaling.intervals import flatten_intervals, join_spans
 from radiotrace.scaling.joins import fits_broadcast, join_lookup
@@ -27,9 +30,10 @@ class PathLoss(NamedTuple):
     rmse: float
 
 
-# Usual values for a small tag near the ground, for stations without a fit of their own.
+# Usual values for a small tag near the ground, from which a study's own fit starts out.
 OPEN_GRASSLAND = PathLoss(intercept=-40.0, slope=-25.0, rmse=4.0)
-MIN_CALIBRATION_SAMPLES = 30
+# A fit from this many samples counts as much as the one that it is drawn towards.
+PRIOR_SAMPLES = 10
 
 _FIT_COLUMNS = {
     "tag_id": "string",
@@ -89,11 +93,36 @@ def fit_path_loss(
     )
 
 
+def shrink_path_loss(
+    path_loss: DataFrame, nodes: DataFrame, usual: PathLoss = OPEN_GRASSLAND
+) -> DataFrame:
+    """Add to each of the ``nodes`` the path loss to assume at its ``station_id``.
+
+    A station's line is drawn towards that of the whole study, and that one towards ``usual``, each
+    the less the more samples it has. A line along which signal does not fall counts for nothing.
+    """
+    fits = path_loss.where("slope < 0")
+
+    def blend(weighted_sum: str, n_samples: str, prior: Column) -> Column:
+        total, n = (F.expr(f"nvl({value}, 0)") for value in (weighted_sum, n_samples))
+        return (total + PRIOR_SAMPLES * prior) / (n + PRIOR_SAMPLES)
+
+    means = [
+        blend(f"sum(n_samples * {name})", "sum(n_samples)", F.lit(value)).alias(name)
+        for name, value in usual._asdict().items()
+    ]
+    study = fits.agg(F.struct(*means)).scalar()
+    return nodes.join(fits, "station_id", "left").withColumns(
+        {name: blend(f"n_samples * {name}", "n_samples", study[name]) for name in PathLoss._fields}
+    )
+
+
 def locate_tags(
     window_pings: DataFrame,
     node_map: DataFrame,
     path_loss: DataFrame,
-    fallback: PathLoss = OPEN_GRASSLAND,
+    usual: PathLoss = OPEN_GRASSLAND,
+    earshot_m: tuple[float, float] = (10.0, 10_000.0),
 ) -> DataFrame:
     """Fit one position per tag to its mean signal at the mapped nodes that heard it.
 
@@ -104,33 +133,69 @@ def locate_tags(
 
     Args:
         window_pings: Pings from a time in which each tag stayed put, with its ``latest_ping``.
-        path_loss: The result of ``fit_path_loss``.
+        path_loss: The result of ``fit_path_loss``; see ``shrink_path_loss`` for it and ``usual``.
+        earshot_m: The least and the greatest range that a signal may stand for. Ranges set where the
+            search starts and how far it goes; the signals themselves are never clipped.
 
     Returns:
         ``tag_id``, ``last_ping``, ``n_nodes``, ``lon``, ``lat``, ``radius_m`` (the expected error)
         and ``residual_db`` (how far the signals are from those that the position predicts).
     """
-    trusted = path_loss.where(f"n_samples >= {MIN_CALIBRATION_SAMPLES} AND slope < -1")
+    calibrated = shrink_path_loss(checkpoint(path_loss), node_map, usual)
     signals = checkpoint(
         window_pings.groupBy("tag_id", F.unix_micros("latest_ping").alias("last_ping"), "node_id")
         .agg(F.expr("avg(rssi) AS rssi"))
-        .join(node_map.join(trusted, "station_id", "left"), "node_id")
-        .fillna(fallback._asdict())
+        .join(calibrated, "node_id")
         .select("tag_id", "last_ping", "node_id", "rssi", "lon", "lat", *PathLoss._fields)
     )
     schema = ", ".join(" ".join(column) for column in _FIT_COLUMNS.items())
+
+    def locate(frame: pd.DataFrame) -> pd.DataFrame:
+        return _locate_each(frame, earshot_m)
+
     fits = apply_in_buckets(
-        signals, ["tag_id"], signals.count(), _locate_each, schema, rows_worth_a_task=1_000
+        signals, ["tag_id"], signals.count(), locate, schema, rows_worth_a_task=1_000
     )
     return fits.withColumn("last_ping", F.timestamp_micros("last_ping"))
 
 
-def _locate_each(signals: pd.DataFrame) -> pd.DataFrame:
+def locate_last_windows(
+    store: DataFrame,
+    roster: DataFrame,
+    node_map: DataFrame,
+    study: Study,
+    window: str = "1 hours",
+    tags: Sequence[str] | None = None,
+) -> DataFrame:
+    """``locate_tags`` on the final window of every tag still out, and whether the tag is ``lost``.
+
+    A tag is lost if it was out all of yesterday and has not been heard since before then. Pings
+    dated after the report day come from a wrong clock and are ignored. A tag that was never heard,
+    or last heard only by unmapped nodes, keeps its row with no position.
+    """
+    so_far = store.where(F.col("ping_time") < study.midnight(study.days_back(-1)))
+    final = final_window(tracked_pings(so_far, roster, study, tags=tags), study.zone, window)
+    final = checkpoint(final.select("tag_id", "latest_ping", "node_id", "rssi"))
+    fits = locate_tags(final, node_map, fit_path_loss(store, roster, node_map, study))
+    out = active_tags(roster, study.season).select("tag_id", "deploy_date")
+    if tags is not None:
+        out = out.where(F.col("tag_id").isin(list(tags)))
+    unheard = F.coalesce(F.col("last_ping") < study.midnight(study.yesterday), F.lit(True))
+    return (
+        out.join(final.selectExpr("tag_id", "latest_ping AS last_ping").distinct(), "tag_id", "left")
+        .join(fits.drop("last_ping"), "tag_id", "left")
+        .fillna(0, ["n_nodes"])
+        .withColumn("lost", unheard & (F.col("deploy_date") < study.yesterday))
+        .drop("deploy_date")
+    )
+
+
+def _locate_each(signals: pd.DataFrame, earshot_m: tuple[float, float]) -> pd.DataFrame:
     signals = signals.sort_values(["tag_id", "rssi", "node_id"], ascending=[True, False, True])
     values = signals[["lon", "lat", "rssi", "intercept", "slope", "rmse"]].to_numpy()
     last_pings = signals["last_ping"].to_numpy()
     fits = [
-        (tag, last_pings[rows[0]], len(rows), *_locate(*values[rows].T))
+        (tag, last_pings[rows[0]], len(rows), *_locate(*values[rows].T, earshot_m))
         for tag, rows in signals.groupby("tag_id").indices.items()
     ]
     return pd.DataFrame(fits, columns=list(_FIT_COLUMNS))
@@ -143,6 +208,7 @@ def _locate(
     intercept: np.ndarray,
     slope: np.ndarray,
     rmse: np.ndarray,
+    earshot_m: tuple[float, float],
 ) -> tuple[float, float, float, float]:
     """Weigh a coarse grid among the nodes, strongest first, then a finer one around the result.
 
@@ -151,7 +217,7 @@ def _locate(
     """
     metres_east = METRES_PER_DEGREE * max(np.cos(np.radians(np.median(lat))), 1e-6)
     nodes = (lon - lon[0]) * metres_east + 1j * (lat - lat[0]) * METRES_PER_DEGREE
-    ranges = 10 ** np.clip((rssi - intercept) / slope, 1, 4)
+    ranges = 10 ** np.clip((rssi - intercept) / slope, *np.log10(earshot_m))
     middle = np.median(nodes.real) + 1j * np.median(nodes.imag)
     credible = np.abs(nodes - middle) <= 3 * ranges.max()
     credible[np.argmax(credible)] = True

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from radiotrace.functions.clock import local_date
 from radiotrace.functions.signal import activity
+from radiotrace.scaling.sequences import numbered
 from radiotrace.sources.versions import publish, read_published
 
 # What the model sees of a day. Nothing here looks beyond the day's end.
@@ -21,8 +22,6 @@ FEATURES = {
     "single_ping": "double(n_pings = 1)",
 }
 
-_SCORE_STEPS = 10_000
-
 
 def labelled_days(store: DataFrame, checks: DataFrame, zone: str) -> DataFrame:
     """The activity of every tag-day, with the latest definite verdict on it as ``label``."""
@@ -90,28 +89,27 @@ def quality(scored: DataFrame) -> DataFrame:
     """One row on how scores agree with labels: counts, ``accuracy``, ``brier`` score and ``auc``.
 
     The area under the ROC curve is the chance that a stationary day outscores a moving one. It is
-    taken from a histogram of the scores, so that no task has to sort them all.
+    exact: it follows from the sum of the stationary days' ranks, with ties sharing their mean rank.
     """
-    histogram = (
-        scored.where("label IS NOT NULL")
-        .groupBy(F.expr(f"floor(probability * {_SCORE_STEPS}) AS step"))
+    scores = scored.where("label IS NOT NULL").selectExpr(
+        "probability", "label", "predicted", "xxhash64(*) AS tie_break"
+    )
+    ties = (
+        numbered(scores, ["probability", "tie_break"], "rank")
+        .groupBy("probability")
         .agg(
+            F.expr("avg(rank) AS rank"),
             F.expr("count_if(label) AS still"),
             F.expr("count_if(NOT label) AS moving"),
             F.expr("count_if(label = predicted) AS correct"),
             F.expr("sum(pow(probability - double(label), 2)) AS error"),
         )
     )
-    wins = """aggregate(
-        sort_array(collect_list(struct(step, still, moving))),
-        struct(0D AS below, 0D AS wins),
-        (so_far, s) -> struct(
-            so_far.below + s.moving AS below,
-            so_far.wins + s.still * (so_far.below + s.moving / 2) AS wins)).wins"""
-    return histogram.selectExpr(
+    return ties.selectExpr(
         "nvl(sum(still), 0) AS n_stationary",
         "nvl(sum(moving), 0) AS n_moving",
         "sum(correct) / sum(still + moving) AS accuracy",
         "sum(error) / sum(still + moving) AS brier",
-        f"try_divide({wins}, double(sum(still)) * sum(moving)) AS auc",
+        "try_divide(try_divide(sum(still * rank), sum(still)) - (sum(still) + 1) / 2, sum(moving))"
+        " AS auc",
     )

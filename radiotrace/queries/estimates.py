@@ -12,7 +12,6 @@ from radiotrace.models.geometric_median import geometric_medians
 from radiotrace.operators import sketches
 from radiotrace.operators.activity import activity_by_day
 from radiotrace.operators.positions import gps_fixes, reports_of_months
-from radiotrace.operators.sightings import final_window
 from radiotrace.operators.tracking import before_report_day
 from radiotrace.plans.learning import train_and_score
 from radiotrace.queries.inputs import read_tracked
@@ -67,10 +66,8 @@ def tag_multilateration(
     tags: Sequence[str] | None = None,
 ) -> DataFrame:
     """Where each tag was in its final window, a radius to search, and whether it is now lost."""
-    final = final_window(read_tracked(spark, data_dir, study, tags=tags), study.zone, window)
-    node_map = read_table(spark, data_dir, "node_map")
-    located = ranging.locate_tags(final, node_map, signal_distance_model(spark, data_dir, study))
-    return located.withColumn("lost", located["last_ping"] < study.midnight(study.yesterday))
+    inputs = read_tables(spark, data_dir, "detection_store", "tag_roster", "node_map")
+    return ranging.locate_last_windows(*inputs, study, window, tags)
 
 
 def stationary_classifier(
