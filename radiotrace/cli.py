@@ -7,30 +7,31 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from functools import partial
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from radiotrace.operators.sightings import final_window, latest_pings, signal_map
+from radiotrace.operators import sightings
 from radiotrace.operators.tracking import tracked_pings
-from radiotrace.plans import maps, upkeep
+from radiotrace.plans import maps, routine, upkeep
 from radiotrace.plans.reports import write_daily_overview, write_daily_report
 from radiotrace.queries.catalog import named_queries
-from radiotrace.session import build_session
+from radiotrace.schemas import DETECTION_COLUMNS
+from radiotrace.session import build_session, checkpoint
 from radiotrace.sources import csv_files
 from radiotrace.sources.exchange import export_detections, import_detections
-from radiotrace.sources.files import read_documents
-from radiotrace.sources.geojson import parse_geojson
-from radiotrace.sources.kml import parse_kml
 from radiotrace.sources.store import DetectionStore
 from radiotrace.sources.versions import newest_content, publish
-from radiotrace.streaming.feeds import StoreFeed
+from radiotrace.streaming.feeds import LiveRosterFeed
 from radiotrace.study import Study
 
-_ROWS_SHOWN = 50
+# A query without --out only gives a preview.
+_PREVIEW_ROWS = 50
 
 _OPTIONS = {
+    "project": {"help": "the study's folder, with listings, downloads, roster and areas in it"},
+    "requests": {"help": "CSV sheet with the columns tag_id and date, or a folder of them"},
     "raw": {"help": "folder of the stations' raw CSV files"},
     "health": {"help": "folder of the stations' node-health CSV files"},
     "roster": {"help": "roster CSV sheet, or a folder of them"},
@@ -55,6 +56,18 @@ _STUDY_OPTIONS = {
 }
 
 
+def run(spark: SparkSession, study: Study, project: str, history: str | None = None) -> None:
+    """Do the whole routine in a study's folder: sync, ingest, locate the nodes and report."""
+    routine.run_study_folder(spark, project, study, _earlier_detections(spark, history))
+
+
+def sync(spark: SparkSession, study: Study, project: str, history: str | None = None) -> None:
+    """Land the offered files that a study's folder lacks, and add their detections to its store."""
+    store = DetectionStore(spark, f"{project}/store", _earlier_detections(spark, history))
+    roster = csv_files.read_roster_sheets(spark, f"{project}/roster")
+    routine.sync_folder(store, roster, project, study)
+
+
 def ingest_files(
     spark: SparkSession,
     study: Study,
@@ -64,10 +77,11 @@ def ingest_files(
     history: str | None = None,
     every: str | None = None,
 ) -> None:
-    """Add the detections of raw files not seen before to the store."""
-    earlier = history and import_detections(spark, newest_content(spark, history)).distinct()
-    target = DetectionStore(spark, store, earlier)
-    feed = StoreFeed(target, csv_files.read_roster_sheets(spark, roster), f"{store}/_feed", study)
+    """Add the detections of new raw files to the store; those of tags not yet entered wait."""
+    load_roster = partial(csv_files.read_roster_sheets, spark, roster)
+    target = DetectionStore(spark, store, _earlier_detections(spark, history))
+    feed = LiveRosterFeed(target, load_roster, f"{store}/_feed", study)
+    feed.admit_waiting(load_roster())
     arrivals = csv_files.stream_raw_folder(spark, raw)
     if every:
         feed.follow(arrivals, every).awaitTermination()
@@ -85,9 +99,8 @@ def locate_nodes(
 ) -> None:
     """Locate the receivers in the study areas from their GPS reports, and write them as KML."""
     months = months or study.survey_months
-    documents = read_documents(spark, health, f"*{{{','.join(months)}}}-*")
-    polygons = parse_geojson(read_documents(spark, newest_content(spark, areas)))
-    maps.publish_node_survey(csv_files.parse_health_files(documents), polygons, months, out)
+    reports = checkpoint(csv_files.read_health_folder(spark, health, months))
+    maps.publish_node_survey(reports, maps.read_areas(spark, areas), months, out)
 
 
 def report(
@@ -100,7 +113,8 @@ def report(
     window: str = "1 hours",
 ) -> None:
     """Write the daily report by species."""
-    write_daily_report(*_report_inputs(spark, store, roster, nodes), out, study, window)
+    *inputs, extents = _report_inputs(spark, store, roster, nodes)
+    write_daily_report(*inputs, out, study, window, extents)
 
 
 def overview(
@@ -113,7 +127,8 @@ def overview(
     window: str = "6 hours",
 ) -> None:
     """Write the daily overview of all species."""
-    write_daily_overview(*_report_inputs(spark, store, roster, nodes), out, study, window)
+    *inputs, extents = _report_inputs(spark, store, roster, nodes)
+    write_daily_overview(*inputs, out, study, window, extents)
 
 
 def find(
@@ -124,13 +139,40 @@ def find(
     nodes: str,
     tags: Sequence[str],
     window: str = "1 hours",
+    out: str | None = None,
+) -> None:
+    """Show, or write, when some tags were last heard, their final pings and the best nodes then."""
+    stored, entries, node_map, extents = _report_inputs(spark, store, roster, nodes)
+    pings = tracked_pings(stored, entries, study, tags=tags, extents=extents)
+    final = checkpoint(sightings.final_window(pings, study.zone, window))
+    latest = sightings.latest_pings(final).select("tag_id", "local_time", "node_id", "rssi")
+    tables = {
+        "last_seen": latest.orderBy("tag_id", "node_id"),
+        "signal_map": sightings.signal_map(final, node_map).orderBy("tag_id", "strength_rank"),
+        "pings": final.select(*DETECTION_COLUMNS, "local_time").orderBy("tag_id", "ping_time"),
+    }
+    for name, rows in tables.items():
+        if out:
+            publish(rows, f"{out}/{name}")
+        else:
+            _print_all(rows)
+
+
+def look_up(
+    spark: SparkSession,
+    study: Study,
+    store: str,
+    roster: str,
+    nodes: str,
+    requests: str,
+    out: str,
+    window: str = "1 hours",
 ) -> None:
-    """Show when some tags were last heard, and the nodes that heard them best then."""
-    stored, entries, node_map = _report_inputs(spark, store, roster, nodes)
-    pings = tracked_pings(stored, entries, study, tags=tags, reuse=True)
-    latest_pings(pings).select("tag_id", "local_time", "node_id", "rssi").show(_ROWS_SHOWN, False)
-    signals = signal_map(final_window(pings, study.zone, window), node_map)
-    signals.orderBy("tag_id", "strength_rank").show(_ROWS_SHOWN, False)
+    """For each tag and date on a list, write the tag's final window of pings as of that date."""
+    stored, entries, node_map, extents = _report_inputs(spark, store, roster, nodes)
+    pings = tracked_pings(stored, entries, study, reuse=True, extents=extents)
+    asked = csv_files.read_requests(spark, requests)
+    publish(sightings.look_up(pings, asked, node_map, study.zone, window), out)
 
 
 def backfill(
@@ -154,27 +196,28 @@ def export(spark: SparkSession, store: str, out: str) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run the job or query that it names."""
     given = {k: v for k, v in vars(_parser().parse_args(argv)).items() if v is not None}
-    run = given.pop("run")
+    job = given.pop("job")
     settings = {name: given.pop(name) for name in _STUDY_OPTIONS if name in given}
-    study = inspect.signature(run).parameters.get("study")
+    study = inspect.signature(job).parameters.get("study")
     if study is not None:
         usual = _study_of_today(settings) if study.default is study.empty else study.default
         given["study"] = replace(usual, **settings)
     if "tables" not in given:
-        run(build_session(), **given)
+        job(build_session(), **given)
         return
     tables, out = given.pop("tables"), given.pop("out", None)
-    result = run(build_session(), tables, **given)
+    result = job(build_session(), tables, **given)
     if out:
         publish(result, out)
     else:
-        result.show(_ROWS_SHOWN, False)
+        result.show(_PREVIEW_ROWS, False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="radiotrace", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in (ingest_files, locate_nodes, report, overview, find, backfill, compact, export):
+    daily = (run, sync, ingest_files, locate_nodes, report, overview, find, look_up)
+    for job in (*daily, backfill, compact, export):
         _add_command(commands, job.__name__.replace("_", "-"), job)
     query = commands.add_parser("query", help="Run a ready-made query on a folder of tables.")
     names = query.add_subparsers(required=True, metavar="NAME")
@@ -188,7 +231,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
     """A command with one option for each parameter of a function that the command line can set."""
     command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-    command.set_defaults(run=function)
+    command.set_defaults(job=function)
     for parameter in inspect.signature(function).parameters.values():
         if parameter.name in _OPTIONS:
             details = {**_OPTIONS[parameter.name], "required": parameter.default is parameter.empty}
@@ -205,13 +248,19 @@ def _study_of_today(settings: dict) -> Study:
     return Study(season=day.year, report_day=day)
 
 
-def _report_inputs(
-    spark: SparkSession, store: str, roster: str, nodes: str
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    placemarks = parse_kml(read_documents(spark, newest_content(spark, nodes)))
-    node_map = placemarks.groupBy("node_id").agg(F.expr("min(struct(lon, lat)) AS point"))
-    return (
-        DetectionStore(spark, store).read(),
-        csv_files.read_roster_sheets(spark, roster),
-        node_map.select("node_id", "point.*"),
-    )
+def _earlier_detections(spark: SparkSession, history: str | None) -> DataFrame | None:
+    return import_detections(spark, newest_content(spark, history)).distinct() if history else None
+
+
+def _report_inputs(spark: SparkSession, store: str, roster: str, nodes: str) -> list[DataFrame]:
+    """The stored rows, the roster, the node map and the store's extents."""
+    detections, entries = DetectionStore(spark, store), csv_files.read_roster_sheets(spark, roster)
+    return [detections.read(), entries, maps.read_node_map(spark, nodes), detections.extents()]
+
+
+def _print_all(rows: DataFrame) -> None:
+    """Print every row, holding only one partition at a time."""
+    print("", *rows.columns, "", sep="|")
+    for row in rows.selectExpr(*(f"string({name})" for name in rows.columns)).toLocalIterator():
+        print("", *row, "", sep="|")
+    print()

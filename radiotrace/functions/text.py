@@ -42,7 +42,7 @@ def csv_records(text: Column, multiline: bool) -> Column:
     records = F.regexp_extract_all(text, F.lit(_RECORD), 0) if multiline else F.split(text, "\n")
     return F.filter(
         F.transform(records, lambda record: F.rtrim(record, F.lit("\r"))),
-        lambda record: F.trim(record) != "",
+        lambda record: record.rlike(r"[^\x00- ]"),
     )
 
 

@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from radiotrace.functions.text import file_kind
 from radiotrace.operators.cleaning import storable_detections
 from radiotrace.operators.deliveries import DATA_FOLDER, pending_files
-from radiotrace.schemas import DETECTION_COLUMNS, RAW_DETECTIONS, require_schema
-from radiotrace.session import checkpoint
-from radiotrace.sources.csv_files import stream_raw_folder
-from radiotrace.sources.files import list_files, path_in_folder, write_files
-from radiotrace.sources.folders import child_names
+from radiotrace.scaling.joins import join_lookup
+from radiotrace.schemas import DETECTION_COLUMNS, RAW_DETECTIONS, TABLES, require_schema
+from radiotrace.session import checkpoint, staging
+from radiotrace.sources import csv_files
+from radiotrace.sources.files import folder_and_name, list_files, path_in_folder, write_files
 from radiotrace.sources.manifests import manifest_problems, offered_files
 from radiotrace.sources.problems import report_problems
 from radiotrace.sources.store import DetectionStore
-from radiotrace.streaming.feeds import StoreFeed
+from radiotrace.sources.versions import GrowingTable
 from radiotrace.study import Study
 
 
@@ -36,7 +37,8 @@ def sync_files(
 ) -> DataFrame:
     """Land the offered files that are not held yet, unchanged, as ``FOLDER/data/KIND/NAME``.
 
-    Unreadable answers are listed in ``FOLDER/unreadable_listings``.
+    Unreadable answers are listed in ``FOLDER/unreadable_listings``. For names that no file can
+    have, see ``path_in_folder``.
 
     Args:
         responses: The vendor's listings, ``response_id`` and ``body``.
@@ -62,7 +64,11 @@ def sync_files(
         .otherwise("landed")
     )
     return pending.join(written, "file_path", "left").select(
-        "file_name", "file_id", "kind", "target_path", status.alias("status")
+        "file_name",
+        "file_id",
+        "kind",
+        F.concat(F.lit(f"{DATA_FOLDER}/"), "file_path").alias("target_path"),
+        status.alias("status"),
     )
 
 
@@ -80,10 +86,39 @@ def sync_then_ingest(
     Landing does not mark a file as done. That happens only after its rows are stored, so a run that
     stops between the two is completed by the next.
     """
-    spark = roster.sparkSession
+    spark, data = roster.sparkSession, f"{folder}/{DATA_FOLDER}"
     sync_files(responses, landed, downloads, folder)
-    added: list[str] = []
-    if "raw" in child_names(spark, f"{folder}/{DATA_FOLDER}"):
-        feed = StoreFeed(store, roster, f"{folder}/merged", study, on_added=added.append)
-        feed.catch_up(stream_raw_folder(spark, f"{folder}/{DATA_FOLDER}/raw"))
+    merged = GrowingTable(spark, f"{folder}/merged_files", "file_path string")
+    new_files = checkpoint(
+        list_files(spark, data)
+        .where(folder_and_name("file_path")["folder"] == "raw")
+        .join(merged.read(), "file_path", "left_anti")
+    )
+    added = []
+    if not new_files.isEmpty():
+        added.append(ingest(csv_files.read_raw_logs(new_files, data), roster, store, study))
+        merged.append(new_files)
     return store.read_parts(added).select(*DETECTION_COLUMNS)
+
+
+def ingest_health(downloads: DataFrame, history: DataFrame, folder: str) -> DataFrame:
+    """Add the reports of node-health files that are new to ``FOLDER/node_health``, and return it.
+
+    The table starts as ``history``. Lines that are no reports, and the columns that a file lacks,
+    are listed in ``FOLDER/rejected_health``. A run takes effect wholly or not at all.
+    """
+    table = GrowingTable(history.sparkSession, f"{folder}/node_health", TABLES["node_health"])
+    if not table.versions.current():
+        table.append(history)
+    new_files = downloads.join(table.read().select("file_name").distinct(), "file_name", "left_anti")
+    with staging(history.sparkSession) as stage:
+        new_files = stage(new_files.where(file_kind("file_name") == "node_health"))
+        lines = stage(csv_files.parse_health_reports(new_files))
+        lacking = csv_files.health_file_problems(new_files, csv_files.FULL_HEALTH_LAYOUT)
+        rejected = lines.where("problem IS NOT NULL").select("file_name", "problem", "line")
+        report_problems(rejected.unionByName(lacking, True), f"{folder}/rejected_health")
+        reports = lines.where("problem IS NULL")
+        if not reports.isEmpty():
+            stations = new_files.select("file_name", "station_id")
+            table.append(join_lookup(reports, stations, ["file_name"], spread_by="line"))
+    return table.read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiotrace.operators.positions import map_changes, surveyed_nodes
@@ -12,7 +12,19 @@ from radiotrace.session import checkpoint
 from radiotrace.sources.files import read_documents
 from radiotrace.sources.geojson import parse_geojson, station_of_file, write_geojson
 from radiotrace.sources.kml import parse_kml, write_kml
-from radiotrace.sources.versions import Versions, publish
+from radiotrace.sources.versions import Versions, newest_content, publish
+
+
+def read_areas(spark: SparkSession, path: str) -> DataFrame:
+    """The polygons of a GeoJSON file, a folder of them, or the folder that they were published to."""
+    return parse_geojson(read_documents(spark, newest_content(spark, path)))
+
+
+def read_node_map(spark: SparkSession, path: str) -> DataFrame:
+    """One position per node from KML, likewise. Of several placemarks the westernmost counts."""
+    placemarks = parse_kml(read_documents(spark, newest_content(spark, path)))
+    points = placemarks.groupBy("node_id").agg(F.expr("min(struct(lon, lat)) AS point"))
+    return points.select("node_id", "point.*")
 
 
 def publish_node_survey(

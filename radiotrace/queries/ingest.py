@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from radiotrace.operators import cleaning
 from radiotrace.plans import upkeep
-from radiotrace.plans.ingest import ingest, sync_files, sync_then_ingest
+from radiotrace.plans.ingest import ingest, ingest_health, sync_files, sync_then_ingest
 from radiotrace.queries.inputs import open_store
 from radiotrace.schemas import DETECTION_COLUMNS
 from radiotrace.session import work_folder
@@ -42,6 +42,12 @@ def ingest_detections(
     return store.read().select(*DETECTION_COLUMNS)
 
 
+def ingest_node_health(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge the newly fetched node-health files into the health table, and return all it holds."""
+    inputs = read_tables(spark, data_dir, "station_downloads", "node_health")
+    return ingest_health(*inputs, folder or work_folder(spark))
+
+
 def store_append_by_date(
     spark: SparkSession, data_dir: str, study: Study = Study(), folder: str | None = None
 ) -> DataFrame:

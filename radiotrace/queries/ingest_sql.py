@@ -46,6 +46,30 @@ MERGED_STORE = f"""
 WITH {_added("raw_detections")}
 SELECT * FROM added UNION SELECT {DETECTION} FROM detection_store"""
 
+STORED_AND_WAITING = f"""
+WITH {_added("raw_detections")},
+kept AS (SELECT * FROM added UNION SELECT {DETECTION} FROM detection_store),
+candidates AS (
+    SELECT {_READING} FROM raw_detections
+    WHERE {_VALID} AND ping_time IS NOT NULL AND tag_id IS NOT NULL QUALIFY {_STRONGEST_IN_FILE})
+SELECT *, 'stored' AS status FROM kept
+UNION ALL SELECT *, 'waiting' FROM (FROM candidates EXCEPT FROM kept)"""
+
+MERGED_HEALTH = rf"""
+WITH {STATION_LINES},
+reports AS (
+    SELECT file_name, cells[list_position(header, 'NodeId')] AS node_id,
+        regexp_extract(cells[list_position(header, 'Time')],
+            '^(\d{{4}}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?)Z?$', 1) AS stamp,
+        [if(isfinite(x), x, NULL) FOR x IN [try_cast(cells[list_position(header, c)] AS DOUBLE)
+            FOR c IN ['Longitude', 'Latitude', 'Battery']]] AS numbers
+    FROM station_lines ANTI JOIN node_health USING (file_name)
+    WHERE kind = 'node_health' AND cells IS DISTINCT FROM header)
+SELECT * FROM node_health
+UNION ALL SELECT timezone('UTC', try_cast(stamp AS TIMESTAMP)), node_id,
+    numbers[1], numbers[2], numbers[3], file_name, station_id
+FROM reports JOIN station_downloads USING (file_name) WHERE node_id IS NOT NULL"""
+
 STORE_GROWTH_BY_DATE = f"""
 WITH {_added("raw_detections")}
 SELECT timezone('UTC', ping_time)::DATE AS utc_date, count(*) FILTER (NOT is_new) AS n_before,

@@ -13,7 +13,7 @@ from radiotrace.queries.inputs import open_store
 from radiotrace.session import work_folder
 from radiotrace.sources.tables import read_table, read_tables, stream_table
 from radiotrace.streaming.activity import LiveDailyActivity, StationaryAlerts
-from radiotrace.streaming.feeds import FileRouter, StoreFeed
+from radiotrace.streaming.feeds import FileRouter, RosterStreamFeed, StoreFeed
 from radiotrace.streaming.nodes import NodeStatusBoard
 from radiotrace.streaming.sightings import LastSeenBoard, LiveSignalMap, SilenceAlerts
 from radiotrace.study import Study
@@ -32,6 +32,17 @@ def ingest_stream(
     return feed.catch_up(stream_table(spark, data_dir, "raw_detections")).read()
 
 
+def ingest_live_roster(
+    spark: SparkSession, data_dir: str, study: Study = Study(), folder: str | None = None
+) -> DataFrame:
+    """Ingest while the roster grows: a ping of a bird not entered yet waits, and is not lost."""
+    folder = folder or work_folder(spark)
+    entries = stream_table(spark, data_dir, "tag_roster")
+    store = open_store(spark, data_dir, folder, drop_repeats=True)
+    feed = RosterStreamFeed(store, entries, f"{folder}/live_roster_feed", study)
+    return feed.catch_up(stream_table(spark, data_dir, "raw_detections")).read()
+
+
 def stream_file_routing(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Route each arriving station file to the folder of its kind, and list what these hold."""
     router = FileRouter(spark, f"{folder or work_folder(spark)}/routed")

@@ -6,6 +6,7 @@ null and never costs its row or its file.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,13 @@ from radiotrace.functions.text import (
 )
 from radiotrace.scaling.buckets import on_all_cores
 from radiotrace.scaling.sequences import numbered
-from radiotrace.sources.files import read_documents, source_file_name
+from radiotrace.sources.files import (
+    PIECE_BYTES,
+    list_files,
+    read_documents,
+    read_pieces,
+    source_file_name,
+)
 from radiotrace.sources.tables import stream_options
 
 Layout = Sequence[tuple[str, str, str]]
@@ -41,6 +48,11 @@ HEALTH_LAYOUT = (
     ("Longitude", "longitude", "double"),
     ("Latitude", "latitude", "double"),
 )
+FULL_HEALTH_LAYOUT = (
+    ("Time", "report_time", "timestamp"),
+    *HEALTH_LAYOUT,
+    ("Battery", "battery_volts", "double"),
+)
 ROSTER_LAYOUT = (
     ("tag_id", "tag_id", "string"),
     ("date", "deploy_date", "date"),
@@ -54,18 +66,17 @@ ROSTER_LAYOUT = (
     ("notes", "notes", "string"),
     ("recovered_on", "recovered_on", "string"),
 )
+REQUEST_LAYOUT = (("tag_id", "tag_id", "string"), ("date", "check_date", "date"))
 
 _RECORDS_PER_CHUNK = 10_000
 _PARSERS = {"timestamp": parse_utc, "date": parse_date, "double": parse_number}
-_RAW_CELLS = ", ".join(f"{header} string" for header, _, _ in RAW_LAYOUT)
-_RAW_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
+# Spark's CSV reader only skips the header and hands on whole lines, so that one parser cuts all cells.
+_WHOLE_LINES = {"header": "true", "lineSep": "\n", "sep": "\uffff", "quote": "\ufffe"}
 
 
 def parse_raw_files(documents: DataFrame) -> DataFrame:
     """The detections in the raw files among the documents, each with its ``file_name``."""
-    cells = [f"get(cells, {i}) AS {column}" for i, (_, column, _) in enumerate(RAW_LAYOUT)]
-    rows = _rows(_records(_of_kind(documents, "raw"), multiline=False))
-    return _typed(rows.selectExpr("file_name", *cells), RAW_LAYOUT)
+    return _raw_rows(_rows(_records(_of_kind(documents, "raw"), multiline=False)))
 
 
 def parse_health_files(documents: DataFrame) -> DataFrame:
@@ -74,9 +85,26 @@ def parse_health_files(documents: DataFrame) -> DataFrame:
     return _by_header(files, HEALTH_LAYOUT).drop("record_no")
 
 
-def health_file_problems(documents: DataFrame) -> DataFrame:
+def parse_health_reports(documents: DataFrame) -> DataFrame:
+    """Like ``parse_health_files``, with each report's time, battery level and ``line``.
+
+    A line that is no report has the reason as its ``problem``.
+    """
+    files = _records(_of_kind(documents, "node_health"), multiline=False)
+    problem = (
+        "CASE WHEN transform(cells, cell -> trim(cell)) = header THEN 'repeats the header'"
+        " WHEN node_id IS NULL THEN 'lacks a node' END"
+    )
+    return (
+        _by_header(files, FULL_HEALTH_LAYOUT, "record AS line", "cells", "header")
+        .withColumn("problem", F.expr(problem))
+        .drop("record_no", "cells", "header")
+    )
+
+
+def health_file_problems(documents: DataFrame, layout: Layout = HEALTH_LAYOUT) -> DataFrame:
     """``file_name`` and ``problem`` for each needed column that a node-health file lacks."""
-    needed = F.lit([header for header, _, _ in HEALTH_LAYOUT])
+    needed = F.lit([header for header, _, _ in layout])
     return (
         _records(_of_kind(documents, "node_health"), multiline=False)
         .select("file_name", F.explode(F.array_except(needed, _header())).alias("header"))
@@ -97,23 +125,53 @@ def read_roster_sheets(spark: SparkSession, path: str) -> DataFrame:
     return roster.withColumn("station_id", F.expr("bigint(NULL)")).drop("file_name", "record_no")
 
 
-def read_raw_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The detections in the raw files of a folder that match a glob. Large files are split."""
-    reader = spark.read.schema(_RAW_CELLS).options(**_RAW_OPTIONS, pathGlobFilter=pattern)
-    return _from_raw_cells(reader.csv(folder))
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Look-ups from CSV sheets of ``tag_id`` and ``date``, with their file and ``record_no``."""
+    return _by_header(_records(read_documents(spark, path), multiline=True), REQUEST_LAYOUT)
+
+
+def read_log_pieces(files: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Listed station files as documents of bounded size, each of which starts with the header.
+
+    The ``file_name`` is the file's path within the folder.
+    """
+    pieces = read_pieces(files, folder, piece_bytes)
+    return pieces.selectExpr("file_path AS file_name", "concat(head, body) AS body")
+
+
+def read_raw_logs(files: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The detections in some listed raw files, whatever their names. Large files are split."""
+    return _raw_rows(_rows(_records(read_log_pieces(files, folder, piece_bytes), multiline=False)))
+
+
+def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The detections in all the files of a folder of raw files."""
+    return read_raw_logs(list_files(spark, folder), folder)
+
+
+def read_health_folder(spark: SparkSession, folder: str, months: Sequence[str]) -> DataFrame:
+    """The GPS reports in a folder's node-health files that are dated in one of the ``yyyy-MM``."""
+    dated = F.col("file_path").rlike("|".join(re.escape(f"{month}-") for month in months))
+    return parse_health_files(read_log_pieces(list_files(spark, folder).where(dated), folder))
 
 
 def stream_raw_folder(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like ``read_raw_folder``, as a stream that takes each file once and whole."""
-    options = {**_RAW_OPTIONS, **stream_options(max_files_per_batch)}
-    return _from_raw_cells(spark.readStream.schema(_RAW_CELLS).options(**options).csv(folder))
+    """Like ``read_raw_folder``, as a stream that takes each file once and whole.
+
+    This is Spark's file source, which takes a name that starts with ``_`` or ``.`` for a file that
+    is still being written.
+    """
+    reader = spark.readStream.options(**_WHOLE_LINES, **stream_options(max_files_per_batch))
+    lines = reader.csv(folder, "line string").withColumn("file_name", source_file_name())
+    records = lines.withColumn("record", F.explode(csv_records(F.col("line"), multiline=False)))
+    return _raw_rows(records.withColumn("cells", csv_cells(F.col("record"))))
 
 
-def _from_raw_cells(scan: DataFrame) -> DataFrame:
-    named = scan.withColumn("file_name", source_file_name())
-    return _typed(named.toDF(*(column for _, column, _ in RAW_LAYOUT), "file_name"), RAW_LAYOUT)
+def _raw_rows(rows: DataFrame) -> DataFrame:
+    cells = [f"get(cells, {i}) AS {column}" for i, (_, column, _) in enumerate(RAW_LAYOUT)]
+    return _typed(rows.selectExpr("file_name", *cells), RAW_LAYOUT)
 
 
 def _of_kind(documents: DataFrame, kind: str) -> DataFrame:
@@ -145,11 +203,12 @@ def _rows(files: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def _by_header(files: DataFrame, layout: Layout) -> DataFrame:
+def _by_header(files: DataFrame, layout: Layout, *kept: str) -> DataFrame:
     places = ", ".join(f"int(array_position(header, '{header}')) - 1" for header, _, _ in layout)
     located = files.withColumn("header", _header()).withColumn("places", F.expr(f"array({places})"))
     cells = [f"get(cells, places[{i}]) AS {column}" for i, (_, column, _) in enumerate(layout)]
-    return _typed(_rows(located, "places").selectExpr("file_name", "record_no", *cells), layout)
+    rows = _rows(located, "places", "header")
+    return _typed(rows.selectExpr("file_name", "record_no", *cells, *kept), layout)
 
 
 def _typed(cells: DataFrame, layout: Layout) -> DataFrame:

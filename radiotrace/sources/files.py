@@ -1,12 +1,16 @@
 """Whole files under names of our choosing: writing, listing and reading them on the executors.
 
-Spark's own writers choose the file names and add line ends, and its listings leave out empty files.
-So files are written and listed through Arrow's file systems (local, HDFS, S3, GCS, Azure).
+Spark's own writers choose the file names and add line ends. Its readers pass over empty files and
+names that start with ``_`` or ``.``, and take a name's ending for a codec. So files are written,
+listed and read through Arrow's file systems (local, HDFS, S3, GCS, Azure).
 """
 
 from __future__ import annotations
 
+import gzip
+import io
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from functools import cache, partial
@@ -20,42 +24,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiotrace.scaling.buckets import shipped
+from radiotrace.scaling.joins import shuffle_partitions
 from radiotrace.session import checkpoint
 from radiotrace.sources.folders import child_names, create_folder, locate
 from radiotrace.sources.tables import empty_table
 
+PIECE_BYTES = 4 << 20
+
 _DRAFT = ".draft-"
 _LISTING = "file_path string, size_bytes bigint"
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_NO_NAME = "%"
-# Hidden names, path and glob characters, and endings that Spark would try to decompress.
-_AWKWARD_NAME = (
-    r"\A[._]|[%/\\:*?\[\]{}\p{Cntrl}]|(?i:\.(gz|gzip|bz2|deflate|lz4|snappy|zstd?|_COPYING_))\z"
-)
+_WHOLE = 1 << 62
+_GZIP_MAGIC = b"\x1f\x8b"
+_RENAMED = ".renamed/"
+_NO_SEGMENT = r"\A\.{0,2}\z|[/\x00]"
+_LONGEST_SEGMENT = 255
 
 
-def safe_file_name(name: Column | str) -> Column:
-    """A name from the data as a name on disk.
+def path_in_folder(folder: Column | str, name: Column | str) -> Column:
+    """The relative path of a file in a subfolder: ``FOLDER/NAME``.
 
-    Ordinary names stay as they are. One that could leave its folder, or that Spark would hide or
-    misread, is percent-encoded; ``original_file_name`` undoes that.
+    A name that cannot be one segment of a path, such as ``../x``, must not lead anywhere else. It is
+    spelled in hex below ``FOLDER.renamed`` instead.
     """
-    encoded = F.url_encode(name)
-    for character in "._*":
-        encoded = F.replace(encoded, F.lit(character), F.lit(f"%{ord(character):X}"))
-    awkward = F.rlike(name, F.lit(_AWKWARD_NAME))
-    return F.coalesce(F.when(F.length(name) == 0, _NO_NAME).when(awkward, encoded), name)
-
-
-def path_in_folder(folder: Column | str, name: Column | str) -> Column:
-    """The relative path at which a file of that name is kept in a subfolder."""
-    return F.concat(folder, F.lit("/"), safe_file_name(name))
+    unfit = F.rlike(name, F.lit(_NO_SEGMENT)) | (F.octet_length(name) > _LONGEST_SEGMENT)
+    spelled = F.concat(F.lit(_RENAMED), F.regexp_replace(F.hex(name), ".{200}", "$0/"), F.lit("x"))
+    return F.concat(folder, F.when(unfit, spelled).otherwise(F.concat(F.lit("/"), name)))
 
 
-def original_file_name(name: Column) -> Column:
-    """The name that ``safe_file_name`` was given."""
-    decoded = F.when(name == _NO_NAME, "").when(name.contains("%"), F.try_url_decode(name))
-    return F.coalesce(decoded, name)
+def folder_and_name(file_path: str) -> dict[str, Column]:
+    """The ``folder`` and ``file_name`` that ``path_in_folder`` was given."""
+    folder, renamed, rest = (
+        F.regexp_extract(file_path, rf"(?s)\A([^/]*?)(?:({re.escape(_RENAMED)})|/)(.*)", group)
+        for group in (1, 2, 3)
+    )
+    restored = F.unhex(F.translate(rest, "/x", "")).cast("string")
+    return {"folder": folder, "file_name": F.when(renamed == "", rest).otherwise(restored)}
 
 
 def write_files(
@@ -90,6 +94,24 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return roots.mapInArrow(walk, _LISTING)
 
 
+def read_pieces(files: DataFrame, folder: str, piece_bytes: int | None = PIECE_BYTES) -> DataFrame:
+    """The text of some files of ``list_files``, as pieces of whole lines that tasks share out.
+
+    A gzip file, known by its content, is one task's work. Without ``piece_bytes`` a file is one piece.
+
+    Returns:
+        ``file_path``, a piece's ``body``, and ``head``: the file's first line that is not blank if
+        it came before this piece, and otherwise nothing.
+    """
+    step = piece_bytes or _WHOLE
+    read = partial(shipped(_read_partition), uri=_uri(files.sparkSession, folder), step=step)
+    return (
+        files.selectExpr("file_path", f"explode(sequence(0L, size_bytes, {step}L)) AS start")
+        .repartition(shuffle_partitions(files.sparkSession), "file_path", "start")
+        .mapInArrow(read, "file_path string, head string, body string")
+    )
+
+
 def read_documents(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``file_name`` and whole ``body`` of the non-empty files below a folder that match a glob."""
     texts = spark.read.text(
@@ -99,9 +121,8 @@ def read_documents(spark: SparkSession, folder: str, pattern: str = "*") -> Data
 
 
 def source_file_name() -> Column:
-    """The original name of the file that a row was read from. Spark reports it as part of a URI."""
-    on_disk = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    return original_file_name(on_disk)
+    """The name of the file that a row was read from. Spark reports it as part of a URI."""
+    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
 
 
 def _uri(spark: SparkSession, folder: str) -> str:
@@ -133,17 +154,48 @@ def _write_partition(
     yield _listing(files, root)
 
 
+def _read_partition(
+    batches: Iterator[pa.RecordBatch], uri: str, step: int
+) -> Iterator[pa.RecordBatch]:
+    file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
+    for path, start in (row for batch in batches for row in zip(*batch.to_pydict().values())):
+        with io.BufferedReader(file_system.open_input_file(f"{root}/{path}")) as file:
+            for piece in _pieces(file, start, step):
+                head, body = (text.decode(errors="replace") for text in piece)
+                yield pa.record_batch({"file_path": [path], "head": [head], "body": [body]})
+
+
+def _pieces(file: io.BufferedReader, start: int, step: int) -> Iterator[tuple[bytes, bytes]]:
+    """A range of bytes has the lines that begin after its start, up to and including its end."""
+    zipped = file.peek(2).startswith(_GZIP_MAGIC)
+    if zipped and start:
+        return
+    text = gzip.GzipFile(fileobj=file) if zipped else file
+    head = next((line for line in text if line.decode("utf-8-sig", "replace").strip()), b"")
+    head_end = text.tell()
+    text.seek(start)
+    if start:
+        text.readline()
+    while (at := text.tell()) <= start + step:
+        body = text.read(start + step - at if step < _WHOLE else -1) + text.readline()
+        yield head if at >= head_end else b"", body
+        if not zipped or not text.peek(1):
+            return
+        start = text.tell()
+
+
 def _list_partition(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
+    is_draft = re.compile(re.escape(_DRAFT) + "[0-9a-f]{32}").fullmatch
+
+    def walk(found: list[pyarrow.fs.FileInfo]) -> Iterator[pa.RecordBatch]:
+        yield _listing([f for f in found if f.is_file and not is_draft(f.base_name)], root)
+        for folder in (f.path for f in found if f.type == pyarrow.fs.FileType.Directory):
+            yield from walk(file_system.get_file_info(pyarrow.fs.FileSelector(folder)))
+
     for batch in batches:
-        for name in batch.column("name").to_pylist():
-            found = [file_system.get_file_info(f"{root}/{name}")]
-            if not found[0].is_file:
-                found = file_system.get_file_info(
-                    pyarrow.fs.FileSelector(found[0].path, recursive=True)
-                )
-            files = [f for f in found if f.is_file and not f.base_name.startswith(_DRAFT)]
-            yield _listing(files, root)
+        paths = [f"{root}/{name}" for name in batch["name"].to_pylist()]
+        yield from walk(file_system.get_file_info(paths))
 
 
 def _listing(files: list[pyarrow.fs.FileInfo], root: str) -> pa.RecordBatch:

@@ -13,7 +13,7 @@ from radiotrace.sources.files import write_files
 COLLECTION_SCHEMA = "features array<string>"
 FEATURE_SCHEMA = "properties string, geometry struct<type string, coordinates string>"
 PROPERTIES_SCHEMA = "area_id string, feature_type string"
-RINGS_SCHEMA = "array<array<array<double>>>"
+RINGS_SCHEMA = "array<array<array<string>>>"
 
 
 def write_geojson(areas: DataFrame, folder: str) -> DataFrame:
@@ -49,8 +49,9 @@ def parse_geojson(documents: DataFrame) -> DataFrame:
 
     Returns:
         ``file_name``, ``feature_no`` (from 0, other features counted), ``rings``, and the
-        properties ``area_id`` and ``feature_type``.
+        properties ``area_id`` and ``feature_type``. A coordinate that is not a number is null.
     """
+    rings = parse_json("geometry.coordinates", RINGS_SCHEMA)
     return (
         _geojson_files(documents)
         .select("file_name", F.posexplode(_features()).alias("feature_no", "feature"))
@@ -59,7 +60,7 @@ def parse_geojson(documents: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "properties": parse_json("properties", PROPERTIES_SCHEMA),
-                "rings": parse_json("geometry.coordinates", RINGS_SCHEMA),
+                "rings": rings.try_cast("array<array<array<double>>>"),
             }
         )
         .selectExpr(
@@ -73,14 +74,18 @@ def parse_geojson(documents: DataFrame) -> DataFrame:
 
 
 def geojson_problems(documents: DataFrame) -> DataFrame:
-    """``file_name`` and ``problem`` of the ``.geojson`` documents that cannot be read."""
+    """``file_name`` and ``problem`` of the ``.geojson`` documents that cannot be read in full."""
     problem = (
         F.when(F.isnull("body"), "no body")
         .when(~is_one_json_value("body"), "malformed JSON")
         .otherwise("no list of features")
     )
     unreadable = _geojson_files(documents).where(_features().isNull())
-    return unreadable.select("file_name", problem.alias("problem"))
+    placed = "forall(flatten(rings), v -> get(v, 0) + get(v, 1) IS NOT NULL)"
+    broken = parse_geojson(documents).where(f"NOT nvl({placed}, false)")
+    return unreadable.select("file_name", problem.alias("problem")).union(
+        broken.selectExpr("file_name", "concat('unreadable coordinates in feature ', feature_no)")
+    )
 
 
 def vertices(polygons: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from radiotrace.sources.files import write_files
 
 PLACEMARKS_PER_FILE = 10_000
 
-_PLACEMARK = "struct<name string, description string, Point struct<coordinates string>>"
+_PLACEMARK = "struct<_id string, name string, description string, Point struct<coordinates string>>"
 KML_SCHEMA = (
     f"Document array<struct<Folder array<struct<Placemark array<{_PLACEMARK}>>>>>, damage string"
 )
@@ -25,29 +25,37 @@ _CLOSING = "\n</Folder></Document>\n</kml>\n"
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _NOT_XML = r"[^\t\n\r\x20-\ud7ff\ue000-\ufffd\x{10000}-\x{10FFFF}]"
 
+# A placemark whose name XML cannot hold has this, and the name's UTF-8 in hex, as its id.
+_EXACT_NAME = "exact-name-"
+
 # Spark's XML reader checks neither the root's name nor what follows the root.
-_ENDS_WITH_ROOT = r"(?s)\A(?>.*?</kml\s*>)(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z"
+_ASIDE = r"<!--.*?-->|<\?.*?\?>"
+_CONTENT = rf"[^<]++|<!\[CDATA\[.*?]]>|{_ASIDE}|<(?!/kml\s*>)"
+_ENDS_WITH_ROOT = rf"(?s)\A(?:{_CONTENT})*+</kml\s*>(?:\s++|{_ASIDE})*+\z"
 
 
 def write_kml(nodes: DataFrame, folder: str, per_file: int = PLACEMARKS_PER_FILE) -> DataFrame:
     """Write ``node_id``, ``lon`` and ``lat`` as point placemarks into an unused folder.
 
     Every task writes its own documents, each small enough for a map tool to open. Control
-    characters that XML cannot hold are replaced.
+    characters that XML cannot hold are shown as U+FFFD, and ``parse_kml`` restores them.
 
     Returns:
         The files written.
     """
     label = F.regexp_replace("node_id", _NOT_XML, "\ufffd")
+    exact = F.concat(F.lit(f' id="{_EXACT_NAME}'), F.hex("node_id"), F.lit('"'))
+    attributes = F.when(F.col("node_id").rlike(_NOT_XML), exact).otherwise("")
     for character, escape in _ESCAPES.items():
         label = F.replace(label, F.lit(character), F.lit(escape))
     placemarks = (
         nodes.repartition("node_id")
         .sortWithinPartitions("node_id")
-        .withColumn("label", label)
+        .withColumns({"label": label, "attributes": attributes})
         .selectExpr(
             f"concat('nodes-', monotonically_increasing_id() div {per_file}, '.kml') AS file_path",
-            "concat('<Placemark><name>', label, '</name><description>', label, '</description>',"
+            "concat('<Placemark', attributes,"
+            " '><name>', label, '</name><description>', label, '</description>',"
             " '<Point><coordinates>', lon, ',', lat, '</coordinates></Point></Placemark>') AS text",
         )
     )
@@ -61,6 +69,8 @@ def parse_kml(documents: DataFrame) -> DataFrame:
         ``file_name``, ``name`` and ``description`` as written, ``node_id`` (the trimmed name, null
         if empty), ``lon`` and ``lat``.
     """
+    spelled = F.regexp_extract("_id", rf"\A{_EXACT_NAME}(\p{{XDigit}}+)\z", 1)
+    exact = F.when(spelled != "", F.unhex(spelled).cast("string"))
     node_id = _stripped("name")
     coordinates = F.split("Point.coordinates", ",")
     lon, lat = (parse_number(_stripped(F.get(coordinates, i))) for i in (0, 1))
@@ -70,6 +80,7 @@ def parse_kml(documents: DataFrame) -> DataFrame:
         .selectExpr("file_name", "inline(if(kml.damage IS NULL, kml.Document, NULL))")
         .selectExpr("file_name", "inline(Folder)")
         .selectExpr("file_name", "inline(Placemark)")
+        .withColumns({label: F.coalesce(exact, label) for label in ("name", "description")})
         .withColumns({"node_id": F.when(node_id != "", node_id), "lon": lon, "lat": lat})
         .where("lon IS NOT NULL AND lat IS NOT NULL")
         .select("file_name", "node_id", "name", "description", "lon", "lat")

@@ -15,8 +15,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from radiotrace.sources.folders import child_names, create_marker
-
-NO_BATCH = -1
+from radiotrace.sources.tables import empty_table
 
 # A version is the whole content, rows to add to what came before, rows that replace some of that,
 # or a bundle that stands in for all the increments before it.
@@ -24,11 +23,10 @@ Extent = Literal["whole", "increment", "amendment", "bundle"]
 
 
 class Version(NamedTuple):
-    """A finished write, with the micro-batch that made it if there was one."""
+    """A finished write."""
 
     number: int
     extent: Extent
-    batch: int
     path: str
 
 
@@ -39,11 +37,9 @@ class Versions:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def current(self, before_batch: int | None = None) -> list[Version]:
+    def current(self) -> list[Version]:
         """The versions that make up the content, oldest first."""
         finished = sorted(map(self._parse, child_names(self.spark, f"{self.folder}/_finished")))
-        if before_batch is not None:
-            finished = [version for version in finished if version.batch < before_batch]
         latest = {version.extent: version.number for version in finished}
         return [
             version
@@ -60,22 +56,41 @@ class Versions:
         return current[-1].path
 
     @contextmanager
-    def write(self, extent: Extent = "whole", batch: int = NO_BATCH) -> Iterator[str]:
+    def write(self, extent: Extent = "whole") -> Iterator[str]:
         """Yield an unused path, and make it the latest version if the block succeeds."""
         names = child_names(self.spark, self.folder)
         taken = [int(name.partition("=")[2]) for name in names if name.startswith("version=")]
         number = max(taken, default=0) + 1
         yield self._path(number)
-        create_marker(self.spark, f"{self.folder}/_finished/{number}.{extent}.{batch}")
+        create_marker(self.spark, f"{self.folder}/_finished/{number}.{extent}")
 
     def _parse(self, marker: str) -> Version:
-        number, extent, batch = marker.split(".")
-        return Version(int(number), extent, int(batch), self._path(int(number)))
+        number, extent, *_ = marker.split(".")
+        return Version(int(number), extent, self._path(int(number)))
 
     def _path(self, number: int) -> str:
         return f"{self.folder}/version={number}"
 
 
+class GrowingTable:
+    """A Parquet table to which rows are only added, each addition wholly or not at all."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+        self.versions = Versions(spark, folder)
+        self._empty = empty_table(spark, schema)
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        paths = [version.path for version in self.versions.current()]
+        reader = self.versions.spark.read.schema(self._empty.schema)
+        return reader.parquet(*paths) if paths else self._empty
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, of which only the table's columns are kept."""
+        with self.versions.write("increment") as path:
+            rows.select(*self._empty.columns).write.parquet(path)
+
+
 def publish(table: DataFrame, folder: str) -> DataFrame:
     """Write a table as the new content of a folder, and return what was written."""
     spark = table.sparkSession

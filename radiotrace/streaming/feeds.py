@@ -7,11 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiotrace.functions.text import base_name, file_kind
-from radiotrace.operators.cleaning import storable_detections
-from radiotrace.schemas import DETECTION_COLUMNS, RAW_DETECTIONS, require_schema
-from radiotrace.sources.files import list_files, original_file_name, path_in_folder, write_files
+from radiotrace.functions.text import file_kind
+from radiotrace.operators.cleaning import storable_detections, strongest_per_file, valid_readings
+from radiotrace.operators.roster import flag_deployed
+from radiotrace.schemas import DETECTION_COLUMNS, RAW_DETECTIONS, TABLES, require_schema
+from radiotrace.session import staging
+from radiotrace.sources.files import folder_and_name, list_files, path_in_folder, write_files
 from radiotrace.sources.store import DetectionStore
+from radiotrace.sources.versions import GrowingTable
 from radiotrace.streaming.job import StreamingJob
 from radiotrace.study import Study
 
@@ -23,35 +26,101 @@ class StoreFeed(StreamingJob):
 
     The rows of one raw file must arrive in one batch. A replayed batch adds nothing, because the
     store takes only rows that it lacks.
+    """
+
+    def __init__(self, store: DetectionStore, roster: DataFrame, folder: str, study: Study) -> None:
+        super().__init__(folder)
+        self.store = store
+        self.roster = roster
+        self.study = study
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return require_schema(stream, RAW_DETECTIONS)
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.add(storable_detections(batch, self.roster, self.study))
+
+    def read(self) -> DataFrame:
+        return self.store.read().select(*DETECTION_COLUMNS)
+
 
-    Args:
-        on_added: Called with the path of the rows that each batch added.
+class LiveRosterFeed(StreamingJob):
+    """Like ``StoreFeed``, for a roster that changes as birds are tagged all season.
+
+    Every batch calls ``load_roster``. A clean detection that fits no deployment is kept in
+    ``FOLDER/waiting``, and moves to the store once the roster has one for it.
     """
 
     def __init__(
-        self,
-        store: DetectionStore,
-        roster: DataFrame,
-        folder: str,
-        study: Study,
-        on_added: Callable[[str], None] | None = None,
+        self, store: DetectionStore, load_roster: Callable[[], DataFrame], folder: str, study: Study
     ) -> None:
         super().__init__(folder)
         self.store = store
-        self.roster = roster
+        self.waiting = DetectionStore(store.spark, f"{folder}/waiting")
+        self.load_roster = load_roster
         self.study = study
-        self.on_added = on_added
+        self._roster_applied = None
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return require_schema(stream, RAW_DETECTIONS)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        added = self.store.add(storable_detections(batch, self.roster, self.study))
-        if self.on_added:
-            self.on_added(added)
+        roster = self.load_roster()
+        self.admit_waiting(roster)
+        readings = valid_readings(batch).dropna(subset=["ping_time", "tag_id"])
+        with staging(self.store.spark) as stage:
+            judged = stage(flag_deployed(strongest_per_file(readings), roster, self.study))
+            self.store.add(judged.where("deployed"))
+            self.waiting.add(judged.where("NOT deployed"))
+
+    def admit_waiting(self, roster: DataFrame) -> None:
+        """Store the waiting rows that the roster covers, unless it is the same as last time.
+
+        They are stored before they stop waiting, so a crash in between loses none.
+        """
+        entries = roster.select(F.xxhash64(F.to_json(F.struct("*"))).alias("entry"))
+        fingerprint = entries.selectExpr("sum(CAST(entry AS decimal(38)))").collect()
+        if fingerprint != self._roster_applied:
+            with staging(self.store.spark) as stage:
+                judged = flag_deployed(self.waiting.read(), roster, self.study)
+                admitted = stage(judged.where("deployed"))
+                if not admitted.isEmpty():
+                    self.store.add(admitted)
+                    self.waiting.amend(judged.where("NOT deployed"), admitted.limit(0), admitted)
+        self._roster_applied = fingerprint
 
     def read(self) -> DataFrame:
-        return self.store.read().select(*DETECTION_COLUMNS)
+        """Every distinct detection, with its ``status``: ``stored`` or ``waiting``."""
+        return (
+            self.store.read()
+            .withColumn("status", F.lit("stored"))
+            .union(self.waiting.read().withColumn("status", F.lit("waiting")))
+            .groupBy(*DETECTION_COLUMNS)
+            .agg(F.expr("min(status) AS status"))
+        )
+
+
+class RosterStreamFeed(LiveRosterFeed):
+    """A ``LiveRosterFeed`` whose roster arrives as a second stream, of new ``entries``.
+
+    A batch may hold either kind of row, so an entry takes effect even if no file follows it.
+    """
+
+    def __init__(self, store: DetectionStore, entries: DataFrame, folder: str, study: Study) -> None:
+        self.entries = entries
+        self.roster = GrowingTable(store.spark, f"{folder}/roster", TABLES["tag_roster"])
+        super().__init__(store, self.roster.read, folder, study)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        entries = self.entries.select(F.struct("*").alias("entry"))
+        return super().prepare(stream).unionByName(entries, allowMissingColumns=True)
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        # A replay enters them twice, which changes no deployment.
+        entries = batch.where("entry IS NOT NULL").select("entry.*")
+        if not entries.isEmpty():
+            self.roster.append(entries)
+        super().update(batch.where("entry IS NULL").drop("entry"), batch_id)
 
 
 class FileRouter(StreamingJob):
@@ -71,8 +140,6 @@ class FileRouter(StreamingJob):
         write_files(batch, f"{self.folder}/data")
 
     def read(self) -> DataFrame:
-        return list_files(self.spark, f"{self.folder}/data").select(
-            original_file_name(base_name("file_path")).alias("file_name"),
-            F.expr("substring_index(file_path, '/', 1) AS folder"),
-            F.expr("size_bytes AS n_bytes"),
-        )
+        files = list_files(self.spark, f"{self.folder}/data")
+        named = files.withColumns(folder_and_name("file_path"))
+        return named.selectExpr("file_name", "folder", "size_bytes AS n_bytes")
