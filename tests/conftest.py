@@ -4,9 +4,8 @@ import os
 
 import pytest
 
-from radiotrace.session import build_session
+from radiotrace.session import build_session, settings
 from tests.awkward_study import write_awkward_study
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

@@ -11,6 +11,7 @@ from zoneinfo import ZoneInfo
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -130,15 +131,22 @@ def run_side_by_side(request, check):
 
 
 @contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def every_step_scalable(spark):
+    """Hold whatever is written or checkpointed to ``assert_scalable``, and yield those plans."""
+    frame, plans = type(spark.range(0)), []
+
+    def checked(action):
+        def run(rows, *arguments):
+            assert_scalable(rows)
+            plans.append(plan_of(rows))
+            return action(rows, *arguments)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(checked(frame.write.fget)))
+        patch.setattr(frame, "checkpoint", checked(frame.checkpoint))
+        yield plans
 
 
 def _same(a, b):

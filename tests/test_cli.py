@@ -25,8 +25,7 @@ def raw_file(*pings):
 
 
 @pytest.fixture
-def project(spark, tmp_path):
-    """Runs a command in a project folder; each option names the entry that it points to."""
+def study_files(tmp_path):
     square = [[[0, 0], [2, 0], [2, 2], [0, 2], [0, 0]]]
     contents = {
         "raw/s.raw.2024-06-02.csv": raw_file(("12:00", "004500", -90), ("14:00", "004500", -80)),
@@ -40,6 +39,12 @@ def project(spark, tmp_path):
     for name, text in contents.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text)
+    return tmp_path
+
+
+@pytest.fixture
+def project(spark, study_files, tmp_path):
+    """Runs a command in a project folder; each option names the entry that it points to."""
 
     def run(command, *extra, **paths):
         main([command, *extra, *(f"--{option}={tmp_path / to}" for option, to in paths.items())])
@@ -82,7 +87,7 @@ def test_the_overview_and_the_look_up_of_a_tag(spark, project, tmp_path, capsys)
     assert_rows(tag_list, [(1, "00000071"), (2, "1E500000")])
 
     project("find", "--season=2024", "--zone=Europe/Oslo", "--tags", "00000071", **inputs)
-    assert "|00000071|2024-06-02 16:00:00|004500 |-80.0|" in capsys.readouterr().out
+    assert "|00000071|2024-06-02 16:00:00|004500|-80.0|" in capsys.readouterr().out
 
 
 def test_a_store_moves_through_csv_and_follows_a_roster_edit(spark, project, tmp_path):
@@ -106,3 +111,40 @@ def test_any_query_can_be_run_by_name(spark, season_dir, tmp_path):
     assert read_published(spark, str(tmp_path)).count() > 0
     main([*command, "--season=1999"])
     assert read_published(spark, str(tmp_path)).count() == 0
+
+
+def test_look_ups_give_every_row(spark, project, tmp_path, capsys):
+    (tmp_path / "raw/more.csv").write_text(raw_file(*(("14:00", n, -70) for n in range(60))))
+    project("ingest-files", "--season=2024", raw="raw", roster="roster", store="store")
+    inputs = {"store": "store", "roster": "roster", "nodes": "nodes"}
+    project("find", "--season=2024", "--tags", "00000071", out="found", **inputs)
+    tables = ("last_seen", "pings", "signal_map")
+    assert [read_published(spark, f"{tmp_path}/found/{t}").count() for t in tables] == [61, 61, 1]
+
+    (tmp_path / "asked.csv").write_text("tag_id,date\n00000071,2024-06-09\n00000071,2024-06-01\n")
+    project("look-up", "--season=2024", requests="asked.csv", out="answers", **inputs)
+    answers = read_published(spark, f"{tmp_path}/answers").groupBy("record_no", "is_last").count()
+    assert_rows(answers, [(0, True, 61), (1, None, 1)])
+
+
+def test_a_study_folder_is_synced_and_then_run_as_a_whole(spark, study_files):
+    downloads = [*study_files.glob("raw/*"), *study_files.glob("health/*")]
+    offered = [{"id": "1", "name": file.name} for file in downloads]
+    for folder in ("downloads", "listings"):
+        (study_files / folder).mkdir()
+    for file in downloads:
+        (study_files / "downloads" / file.name).write_text(file.read_text())
+    (study_files / "downloads/not-offered.raw.csv").write_text(raw_file(("15:00", "x", -50)))
+    (study_files / "listings/s.json").write_text(json.dumps({"files": {"data": offered}}, indent=1))
+
+    main(["sync", "--season=2024", f"--project={study_files}"])
+    assert (study_files / "data/raw/s.raw.2024-06-02.csv").exists()
+    store = DetectionStore(spark, str(study_files / "store"))
+    assert_rows(store.read().select("rssi"), [(-90.0,), (-80.0,)])
+
+    main(["run", f"--report-day={REPORT_DAY}", f"--project={study_files}"])
+    assert len(store.versions.current()) == 1
+    assert_rows(
+        read_report(spark, str(study_files / "reports"), REPORT_DAY, "signal_map"),
+        [("00000071", "004500", -80.0, 1.5, 1.0, 1)],
+    )

@@ -6,11 +6,12 @@ from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from radiotrace.functions.geometry import distance_m
-from radiotrace.models import behaviour, ranging
+from radiotrace.models import behaviour, geometric_median, ranging
 from radiotrace.models.day_types import cluster_days
 from radiotrace.models.geometric_median import geometric_medians
 from radiotrace.models.stationary import StationaryModel, labelled_days
@@ -19,11 +20,12 @@ from radiotrace.operators.roster import with_deployment_times
 from radiotrace.operators.sightings import signal_map
 from radiotrace.plans.learning import train_and_score
 from radiotrace.queries import estimates
+from radiotrace.session import settings
 from radiotrace.sources.tables import read_tables
 from radiotrace.sources.versions import read_published
 from tests import brute_force
 from tests.brute_force import grouped
-from tests.support import STUDY, assert_rows, local, records, rows_of, settings, table, utc
+from tests.support import STUDY, assert_rows, local, records, rows_of, table, utc
 
 DAYS = "n_pings bigint, n_nodes bigint, sd_rssi double"
 SIGNALS = "tag_id string, node_id string, rssi double, latest_ping timestamp"
@@ -119,8 +121,7 @@ def test_geometric_medians_of_a_study(spark, data_dir):
     assert_nearest_to_all(estimates.node_geometric_median(spark, data_dir), points)
 
 
-@pytest.mark.parametrize("max_spots", [10, 1_000_000])
-def test_geometric_medians_of_hard_shapes(spark, max_spots):
+def test_geometric_medians_of_hard_shapes(spark):
     rng = random.Random(1)
 
     def cloud(n, lon, lat, sd=3e-5):
@@ -138,7 +139,36 @@ def test_geometric_medians_of_hard_shapes(spark, max_spots):
     }
     rows = [(node, *point) for node, fixes in points.items() for point in fixes]
     fixes = table(spark, "node_id string, lon double, lat double", rows)
-    assert_nearest_to_all(geometric_medians(fixes, max_spots), points)
+    assert_nearest_to_all(geometric_medians(fixes), points)
+
+
+def test_a_node_with_a_quarter_of_a_million_distinct_fixes_meets_the_bound(spark):
+    # Three equal clouds around the corners of an equilateral triangle: the optimum is its centre.
+    corner = "radians(id % 3 * 120)"
+    fixes = spark.range(250_002).selectExpr(
+        "'busy' AS node_id",
+        f"0.01 * cos({corner}) + 3e-5 * randn(1) AS lon",
+        f"0.01 * sin({corner}) + 3e-5 * randn(2) AS lat",
+    )
+    [found] = geometric_medians(fixes).collect()
+    least = brute_force.metres(0, 0, *fixes.select("lon", "lat").toPandas().to_numpy().T).mean()
+    assert found.n_fixes == 250_002 and found.mean_distance_m == pytest.approx(least, rel=1e-4)
+
+
+def test_a_position_that_fails_its_test_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(geometric_median, "_STEPS_PER_PASS", 0)
+    monkeypatch.setattr(geometric_median, "_CUBES_PER_DISTANCE", (16, 32))
+    triangle = [("n", 0.0, 1.0), ("n", 0.01, 1.0), ("n", 0.005, 1.008)]
+    with pytest.raises(RuntimeError, match="does not settle"):
+        geometric_medians(table(spark, "node_id string, lon double, lat double", triangle))
+
+
+def test_a_station_trusts_its_own_fit_more_with_every_sample(spark):
+    fits = [(n, n, -30.0, -30.0, 3.0) for n in (3, 29, 30)] + [(99, 10**9, -50.0, -20.0, 3.0)]
+    nodes = table(spark, "node_map", [(str(n), n, 0.0, 0.0) for n in (0, 3, 29, 30)])
+    shrunk = ranging.shrink_path_loss(table(spark, PATH_LOSS, fits), nodes)
+    slopes = dict(shrunk.select("station_id", "slope").collect())
+    assert slopes == pytest.approx({0: -20, 3: -22.31, 29: -27.44, 30: -27.5}, abs=0.01)
 
 
 def test_fitted_positions_beat_the_strongest_node_and_know_their_error(spark):
@@ -211,7 +241,7 @@ def test_the_classifier_ranks_held_out_days_well_and_can_be_loaded(spark, season
 
     [quality] = read_published(spark, f"{tmp_path}/stationary_classifier/quality").collect()
     assert (quality.n_stationary, quality.n_moving) == (len(still), len(moving))
-    assert quality.auc == pytest.approx(auc, abs=0.005)
+    assert quality.auc == pytest.approx(auc, abs=1e-12)
 
     model = StationaryModel.load(spark, f"{tmp_path}/stationary_classifier/model")
     stored, checks = read_tables(spark, season_dir, "detection_store", "field_checks")
@@ -313,3 +343,19 @@ def test_behaviour_states_agree_with_the_crews_verdicts_that_they_never_saw(spar
     # Some of the verdicts are wrong, so full agreement is out of reach.
     assert np.mean(stopped_by_verdict[True]) > 0.7
     assert np.mean(stopped_by_verdict[False]) < 0.05
+
+
+def test_a_long_gap_counts_as_unobserved_hours_in_one_unbroken_series():
+    model = behaviour.BehaviourModel(*behaviour._first_guess(), longest_rest=3)
+    hours, symbols = np.r_[0:200, 240:400], np.random.default_rng(0).integers(1, 16, 360)
+    evidence = np.ones((400, 3))
+    evidence[hours] = model.emissions.T[symbols]
+    belief, log_likelihood = model.start, 0.0
+    for seen in evidence:
+        log_likelihood += math.log(belief @ seen)
+        belief = (belief * seen / (belief @ seen)) @ model.transitions
+
+    series = pd.DataFrame({"hours": [hours], "symbols": [symbols]})
+    totals = next(behaviour._expected_counts([series], model))["total"]
+    assert totals[0] == pytest.approx(log_likelihood)
+    assert (totals[1:4].sum(), totals[4:13].sum()) == pytest.approx((1, 399))

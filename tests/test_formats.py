@@ -1,6 +1,7 @@
 """CSV, JSON, KML and GeoJSON. The damaged documents here are made up for the tests."""
 
 import csv
+import gzip
 import io
 import json
 from datetime import date
@@ -12,7 +13,7 @@ from radiotrace.queries import files
 from radiotrace.schemas import DETECTIONS
 from radiotrace.sources import csv_files, geojson, kml
 from radiotrace.sources.exchange import export_detections, import_detections
-from radiotrace.sources.files import read_documents
+from radiotrace.sources.files import list_files, read_documents
 from radiotrace.sources.manifests import manifest_problems, offered_files
 from tests.support import assert_rows, records, table, utc
 
@@ -39,12 +40,16 @@ RAW_BODY = (
     "\r\n"
     "Time,RadioId,TagId,TagRSSI,NodeId,Validated\n"
     '#?,1.5,"a,""b""",1e999,NA,2\n'
+    ',, "AA" ,,lone\rreturn\n'
+    '\x00\x00,3,"stray,\n'
     "2023-06-01 08:00:01,2"
 )
 RAW_ROWS = [
     (utc("2023-06-01 08:00:00.5"), 1, "120e12", -70.5, "004500", 1),
     (None, None, "TagId", None, "NodeId", None),
     (None, None, 'a,"b"', None, None, 2),
+    (None, None, "AA", None, "lone\rreturn", None),
+    (None, 3, "stray,", None, None, None),
     (utc("2023-06-01 08:00:01"), 2, None, None, None, None),
 ]
 
@@ -55,11 +60,19 @@ def test_a_bad_cell_of_a_raw_file_costs_only_that_cell(spark):
     assert_rows(parsed, [("s.raw", *row) for row in RAW_ROWS])
 
 
-def test_raw_files_read_the_same_from_disk(spark, tmp_path):
-    (tmp_path / "a b+c.raw.csv").write_bytes(RAW_BODY.encode())
-    (tmp_path / "notes.txt").write_bytes(RAW_BODY.encode())
-    parsed = csv_files.read_raw_folder(spark, str(tmp_path), "*.csv")
-    assert_rows(parsed, [(*row, "a b+c.raw.csv") for row in RAW_ROWS])
+@pytest.mark.parametrize("piece_bytes", [1, 50, 1000, "stream"])
+def test_raw_files_read_the_same_from_disk(spark, tmp_path, piece_bytes):
+    contents = {"a b+c.raw.csv": RAW_BODY.encode(), "z.csv.gz": gzip.compress(RAW_BODY.encode())}
+    for name, content in {**contents, "empty.csv": b""}.items():
+        (tmp_path / name).write_bytes(content)
+    if piece_bytes == "stream":
+        writer = csv_files.stream_raw_folder(spark, str(tmp_path)).writeStream.format("memory")
+        writer.trigger(availableNow=True).queryName("raw_rows").start().awaitTermination()
+        parsed = spark.table("raw_rows")
+    else:
+        listed = list_files(spark, str(tmp_path))
+        parsed = csv_files.read_raw_logs(listed, str(tmp_path), piece_bytes)
+    assert_rows(parsed, [(name, *row) for name in contents for row in RAW_ROWS])
 
 
 def test_health_columns_are_found_by_each_files_own_header(spark):
@@ -252,3 +265,31 @@ def test_written_geojson_is_one_valid_collection_per_station(spark, tmp_path, ki
     read_back = geojson.parse_geojson(read_documents(spark, str(tmp_path)))
     station = geojson.station_of_file("file_name")
     assert_rows(read_back.select("area_id", station, "feature_type", "rings"), areas)
+
+
+def test_an_end_tag_inside_cdata_or_a_comment_does_not_end_a_kml_document(spark):
+    placemark = (
+        "<Placemark><name>n</name><description><![CDATA[</kml>]]></description><!-- </kml> -->"
+        "<Point><coordinates>1,2</coordinates></Point></Placemark>"
+    )
+    body = f"<kml><Document><Folder>{placemark * 3000}</Folder></Document></kml>"
+    parsed = kml.parse_kml(documents(spark, {"a.kml": body, "trailing.kml": body + "</kml>"}))
+    assert_rows(parsed.groupBy("file_name", "node_id").count(), [("a.kml", "n", 3000)])
+
+
+def test_ids_that_xml_cannot_hold_come_back_from_well_formed_kml(spark, tmp_path):
+    ids = ["a\x00", "a\x01", "a\ufffd", "<\uffff"]
+    kml.write_kml(table(spark, "node_map", [(node, 1, 1.0, 2.0) for node in ids]), str(tmp_path))
+    assert all(ElementTree.parse(file) for file in tmp_path.glob("*.kml"))
+    read_back = kml.parse_kml(read_documents(spark, str(tmp_path)))
+    assert_rows(read_back.select("node_id", "description"), zip(ids, ids))
+
+
+def test_text_as_a_height_costs_no_vertex_and_text_as_a_position_is_reported(spark):
+    rings = [[[0, 1.5, "high"], [2, 3]]], [[["east", 1]]]
+    features = [{"geometry": {"type": "Polygon", "coordinates": ring}} for ring in rings]
+    given = documents(spark, {"a.geojson": json.dumps({"features": features})})
+    corners = geojson.vertices(geojson.parse_geojson(given)).select("feature_no", "lon", "lat")
+    assert_rows(corners, [(0, 0.0, 1.5), (0, 2.0, 3.0), (1, None, 1.0)])
+    problem = "unreadable coordinates in feature 1"
+    assert_rows(geojson.geojson_problems(given), [("a.geojson", problem)])

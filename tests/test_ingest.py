@@ -11,7 +11,7 @@ from radiotrace import Study
 from radiotrace.operators import cleaning
 from radiotrace.operators.roster import credit_deployments, roster_problems, while_deployed
 from radiotrace.plans import upkeep
-from radiotrace.plans.ingest import ingest, sync_files, sync_then_ingest
+from radiotrace.plans.ingest import ingest, ingest_health, sync_files, sync_then_ingest
 from radiotrace.plans.reports import morning_run
 from radiotrace.schemas import DETECTIONS, RAW_DETECTIONS
 from radiotrace.sources.store import DetectionStore
@@ -237,15 +237,17 @@ def test_files_land_unchanged_and_once_while_missing_ones_stay_pending(spark, tm
 
 def test_a_run_that_stopped_after_landing_is_completed_by_the_next(spark, roster, store, tmp_path):
     # The names are made up to be awkward: hidden, outside the folder, and seemingly compressed.
-    names = ["_s.raw.csv", "../../s.raw.csv", "s raw+1:[2]%41.gz"]
+    kept = ["_s.raw.csv", ".draft-s.raw", "a%b.raw", "s raw+1:[2]%41.csv.gz"]
+    names = [*kept, "../../s.raw.csv", "raw" * 100]
     body = "Time,RadioId,TagId,TagRSSI,NodeId,Validated\n2023-06-12T08:00:00Z,1, A ,-60,{},1"
     inputs = deliveries(spark, {name: body.format(i) for i, name in enumerate(names)})
     folder = tmp_path / "a project"
-    sync_files(*inputs, str(folder))
-    assert {path.parent for path in files_in(folder / "data")} == {folder / "data" / "raw"}
+    targets = {folder / row.target_path for row in sync_files(*inputs, str(folder)).collect()}
+    assert targets == set(files_in(folder / "data")) and len(targets) == len(names)
+    assert {path.name for path in (folder / "data" / "raw").iterdir()} == set(kept)
 
     added = sync_then_ingest(*inputs, roster, store, str(folder), STUDY)
-    assert_rows(added, [(utc("2023-06-12 08:00"), 1, "A", -60.0, node) for node in "012"])
+    assert_rows(added, [(utc("2023-06-12 08:00"), 1, "A", -60.0, node) for node in "012345"])
 
     versions = store.versions.current()
     assert sync_files(*inputs, str(folder)).count() == 0
@@ -260,3 +262,36 @@ def test_a_morning_run_that_stopped_before_its_report_counts_each_ping_once(
     ingest(raw, roster, store, study)
     status = morning_run(raw, roster, store, str(tmp_path / "status"), study)
     assert_rows(status.select("tag_id", "n_pings", "closest_node"), [("A", 1, "n")])
+
+
+def test_the_extents_follow_a_late_ping_and_a_backfill(spark, roster, tmp_path):
+    store, early = DetectionStore(spark, str(tmp_path / "store")), local("2023-06-02 12:00")
+    ingest(raw_of(spark, {}, {"ping_time": NEXT_NOON}), roster, store, STUDY)
+    assert_rows(store.extents(), [("A", NOON, NEXT_NOON, 2)])
+    ingest(raw_of(spark, {"ping_time": early}), roster, store, STUDY)
+    assert_rows(store.extents(), [("A", early, NEXT_NOON, 3)])
+    recovered = roster_of(spark, {"tag_id": "A", "recovered_on": "2023-06-11 8:00"})
+    upkeep.backfill(store, raw_of(spark), recovered, str(tmp_path / "changes"), STUDY)
+    assert_rows(store.extents(), [("A", early, NOON, 2)])
+
+
+def test_an_addition_leaves_no_copy_of_its_rows_behind(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("radiotrace-*"))
+    DetectionStore(spark, str(tmp_path)).add(table(spark, DETECTIONS, [(NOON, 1, "A", -70.0, "n")]))
+    assert set(shared.glob("radiotrace-*")) == before
+
+
+def test_health_files_are_merged_once_and_bad_lines_are_reported(spark, tmp_path):
+    header = "Battery,NodeId,Time,Longitude"
+    body = f"{header}\n3.5, 0045 ,2023-06-01T08:00:00Z,x\n{header}\n3.4,NA,,1\n"
+    files = [("new.node-health", 2, body), ("old.node-health", 1, body), ("s.raw", 1, body)]
+    old = (NOON, "n", 1.0, 2.0, None, "old.node-health", 1)
+    inputs = table(spark, "station_downloads", files), table(spark, "node_health", [old, old])
+    new = (utc("2023-06-01 08:00"), "0045", None, None, 3.5, "new.node-health", 2)
+    assert_rows(ingest_health(*inputs, str(tmp_path)), [old, old, new])
+    assert_rows(
+        read_published(spark, f"{tmp_path}/rejected_health").select("problem"),
+        [("repeats the header",), ("lacks a node",), ("lacks column Latitude",)],
+    )
+    assert_rows(ingest_health(*inputs, str(tmp_path)), [old, old, new])

@@ -1,15 +1,21 @@
 """The physical plans have the shape that large data needs."""
 
 import re
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
-
-from radiotrace.operators.tracking import before_report_day
-from radiotrace.queries import activity, movement
-from radiotrace.session import shared_folder, work_folder
+from pyspark.sql import functions as F
+
+from radiotrace.operators import positions
+from radiotrace.operators.activity import status_of_yesterday
+from radiotrace.operators.tracking import before_report_day, tracked_pings
+from radiotrace.plans.reports import write_daily_report
+from radiotrace.queries import activity, movement, nodes
+from radiotrace.scaling.joins import join_lookup
+from radiotrace.session import settings, shared_folder, work_folder
 from radiotrace.sources.store import DetectionStore
-from tests.support import STUDY, plan_of, table, utc
+from tests.support import STUDY, every_step_scalable, plan_of, roster_of, table, utc
 
 
 def store_scans(result):
@@ -42,6 +48,60 @@ def test_recent_days_open_only_their_own_folders_of_a_store(spark, tmp_path):
     assert recent.count() == 1
 
 
+def test_the_salted_join_adds_no_scan(spark, season_dir, no_broadcast):
+    with every_step_scalable(spark) as plans:
+        plans.append(plan_of(movement.last_seen(spark, season_dir)))
+    assert len(re.findall("Location: .*detection_store.parquet", "\n".join(plans))) == 2
+
+
+def test_a_report_reads_the_store_once_and_a_status_only_its_dates(spark, tmp_path):
+    store, roster = DetectionStore(spark, f"{tmp_path}/store"), roster_of(spark, {"tag_id": "A"})
+    pings = [(utc(f"2023-06-{day} 12:00"), 1, "A", -70.0, "n") for day in (10, 11, 19)]
+    store.add(table(spark, "detection_store", pings))
+    extents, no_map = store.extents(), table(spark, "node_map", [])
+    scan_of_pings = r"(?:PartitionFilters.*\n)?(?:Pushed.*\n)?ReadSchema: struct<ping_time:"
+    with every_step_scalable(spark) as plans:
+        write_daily_report(store.read(), roster, no_map, f"{tmp_path}/out", STUDY, extents=extents)
+    assert len(re.findall(scan_of_pings, "\n".join(plans))) == 1
+
+    tracked = tracked_pings(store.read(), roster, STUDY, extents=extents)
+    [scan] = re.findall(scan_of_pings, plan_of(status_of_yesterday(tracked, roster, STUDY)))
+    assert re.match(r"PartitionFilters: .*<= 2023-06-20.*>= 2023-06-19", scan)
+
+
+@pytest.mark.parametrize(
+    ("query", "spread"),
+    [
+        (activity.tag_season_summary, r"tag_id\S+ local_date\S+ minute"),
+        (activity.twilight_calendar, r"station_id"),
+        (movement.tag_groups, r"slot\S+ node_id\S+ _salt"),
+        (movement.tag_co_presence, r"slot\S+ node_id\S+ _salt"),
+        (nodes.node_networks, r"ping_time\S+ tag_id\S+ _salt"),
+        (nodes.node_fix_quality, r"node_id\S+ _salt"),
+    ],
+)
+def test_a_key_that_may_be_hot_is_spread_over_tasks(spark, awkward_dir, no_broadcast, query, spread):
+    with every_step_scalable(spark) as plans:
+        plans.append(plan_of(query(spark, awkward_dir)))
+    assert re.search(rf"hashpartitioning\({spread}", "\n".join(plans))
+
+
+def test_a_node_that_repeats_one_fix_lands_in_several_partitions(spark, no_broadcast, monkeypatch):
+    joined = []
+
+    def watched(*arguments, **options):
+        joined.append(join_lookup(*arguments, **options))
+        return joined[-1]
+
+    monkeypatch.setattr(positions, "join_lookup", watched)
+    start = utc("2023-06-01")
+    reports = [(start + timedelta(hours=i), "n", 1.0, 2.0, 3.0, "file", 1) for i in range(400)]
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        positions.fix_quality(table(spark, "node_health", reports))
+        sizes = joined[0].groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in sizes) < 150
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark):
     assert work_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
     assert work_folder(spark) != work_folder(spark)

@@ -22,7 +22,13 @@ from radiotrace.queries import (
     roster,
     roster_sql,
 )
-from tests.support import assert_matches_sql, assert_scalable, run_side_by_side, settings
+from radiotrace.session import settings
+from tests.support import (
+    assert_matches_sql,
+    assert_scalable,
+    every_step_scalable,
+    run_side_by_side,
+)
 
 STATEMENTS = {
     activity.tracked_detections: activity_sql.TRACKED_DETECTIONS,
@@ -52,6 +58,7 @@ STATEMENTS = {
     files.station_file_gaps: files_sql.STATION_FILE_GAPS,
     files.arrival_delay: files_sql.ARRIVAL_DELAY,
     ingest.sync_station_files: ingest_sql.SYNCED_FILES,
+    ingest.ingest_node_health: ingest_sql.MERGED_HEALTH,
     ingest.sync_and_ingest: ingest_sql.DETECTIONS_FROM_NEW_FILES,
     ingest.ingest_detections: ingest_sql.MERGED_STORE,
     ingest.store_append_by_date: ingest_sql.STORE_GROWTH_BY_DATE,
@@ -62,6 +69,7 @@ STATEMENTS = {
     ingest.strongest_across_files: ingest_sql.STRONGEST_ACROSS_FILES,
     ingest.ingest_audit: ingest_sql.INGEST_AUDIT,
     ingest.unknown_tags: ingest_sql.UNKNOWN_TAGS,
+    live.ingest_live_roster: ingest_sql.STORED_AND_WAITING,
     live.ingest_stream: ingest_sql.MERGED_STORE,
     live.stream_file_routing: live_sql.ROUTED_FILES,
     live.stream_daily_activity: live_sql.ACTIVITY_OF_ALL_DAYS,
@@ -81,6 +89,7 @@ STATEMENTS = {
     movement.area_use: movement_sql.AREA_USE,
     movement.tag_co_presence: movement_sql.TAG_CO_PRESENCE,
     movement.tag_groups: movement_sql.TAG_GROUPS,
+    movement.tag_lookup: movement_sql.TAG_LOOK_UPS,
     movement.night_roosts: movement_sql.NIGHT_ROOSTS,
     nodes.node_survey: nodes_sql.SURVEYED_PLACEMARKS,
     nodes.study_area_export: nodes_sql.STUDY_AREA_VERTICES,
@@ -112,7 +121,8 @@ def season_outcomes(request, spark, season_dir):
         assert_scalable(result)
         assert_matches_sql(result, STATEMENTS[query], season_dir)
 
-    return run_side_by_side(request, check)
+    with every_step_scalable(spark):
+        return run_side_by_side(request, check)
 
 
 @pytest.fixture(scope="module")

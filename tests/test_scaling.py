@@ -14,8 +14,9 @@ from radiotrace.scaling.joins import fits_broadcast, join_lookup, rows_not_in
 from radiotrace.scaling.medians import exact_medians
 from radiotrace.scaling.polygons import points_in_areas
 from radiotrace.scaling.proximity import cluster_points
+from radiotrace.session import settings
 from tests import brute_force
-from tests.support import assert_rows, rows_of, settings, table, utc
+from tests.support import assert_rows, rows_of, table, utc
 
 
 @pytest.fixture

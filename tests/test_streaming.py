@@ -2,6 +2,8 @@
 
 import os
 import random
+from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,10 +11,12 @@ import pytest
 
 from radiotrace.queries import ingest_sql, live_sql
 from radiotrace.queries.inputs import open_store
-from radiotrace.sources import versions
+from radiotrace.sources import csv_files
+from radiotrace.sources.store import DetectionStore
 from radiotrace.sources.tables import read_table, stream_table
+from radiotrace.streaming import upserts
 from radiotrace.streaming.activity import LiveDailyActivity, StationaryAlerts
-from radiotrace.streaming.feeds import FileRouter, StoreFeed
+from radiotrace.streaming.feeds import FileRouter, LiveRosterFeed, RosterStreamFeed, StoreFeed
 from radiotrace.streaming.nodes import NodeStatusBoard
 from radiotrace.streaming.sightings import LastSeenBoard, LiveSignalMap, SilenceAlerts
 from radiotrace.streaming.upserts import UpsertTable
@@ -25,6 +29,7 @@ from tests.support import (
     local,
     records,
     roster_of,
+    roster_rows,
     table,
     utc,
 )
@@ -113,13 +118,13 @@ def test_shuffled_arrival_with_restarts_and_a_replayed_batch(spark, awkward_dir,
     assert_matches_sql(restarted().catch_up(inbox.stream()).read(), statement, awkward_dir)
 
 
-@pytest.mark.parametrize("unfinished", ["warming_up", "moments", "days"])
+@pytest.mark.parametrize("unfinished", ["days", "alerts"])
 def test_a_crash_between_two_tables_doubles_nothing(spark, tmp_path, monkeypatch, unfinished):
-    job = LiveDailyActivity(roster_of(spark, {"tag_id": "A"}), str(tmp_path / "out"), STUDY)
+    job = StationaryAlerts(roster_of(spark, {"tag_id": "A"}), str(tmp_path / "out"), STUDY, 1)
     inbox = Inbox(spark, tmp_path / "in", "detection_store")
     job.catch_up(inbox.deliver(pings_of("A", local("2023-06-10 10:00"), local("2023-06-10 12:00"))))
-    assert_rows(job.read().select("n_pings"), [(1,)])
-    create_marker = versions.create_marker
+    assert_rows(job.days.read().select("n_pings"), [(1,)])
+    create_marker = upserts.create_marker
 
     def fail_for_one_table(session, file):
         if f"/{unfinished}/" in file:
@@ -129,9 +134,10 @@ def test_a_crash_between_two_tables_doubles_nothing(spark, tmp_path, monkeypatch
     # The older ping moves the warm-up, which releases the one at 10:00.
     late = pings_of("A", local("2023-06-10 08:00"), local("2023-06-10 13:00"))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(versions, "create_marker", fail_for_one_table)
+        patch.setattr(upserts, "create_marker", fail_for_one_table)
         job.catch_up(inbox.deliver(late))
-    assert_rows(job.catch_up(inbox.stream()).read().select("n_pings"), [(3,)])
+    assert_rows(job.catch_up(inbox.stream()).read().select("n_days"), [(1,)])
+    assert_rows(job.days.read().select("n_pings"), [(3,)])
 
 
 def test_a_late_ping_withdraws_a_stationary_alert(spark, tmp_path):
@@ -170,17 +176,75 @@ def test_the_signal_map_follows_a_window_that_opens_again_in_autumn(spark, tmp_p
 
 def test_an_upsert_table_keeps_its_history_straight_across_rewrites(spark, tmp_path):
     schema = "key int, value int"
-    upserts = UpsertTable(spark, str(tmp_path), ["key"], schema, max_amendments=2)
+    values = UpsertTable(spark, str(tmp_path), ["key"], schema)
     keys = table(spark, "key int", [(0,), (1,), (2,)])
     expected = []
     for batch in range(6):
         before, rows = expected, [(batch % 3, batch), (batch % 3, -batch - 1)] if batch != 4 else []
         expected = [row for row in before if row[0] != batch % 3] + rows
         for _ in range(2):
-            cleared = keys.where(f"key = {batch % 3}")
-            written = upserts.replace(batch, table(spark, schema, rows), cleared)
-            assert_rows(written, rows)
-        assert_rows(upserts.before(batch, keys), before)
-        assert_rows(upserts.read(), expected)
+            values.replace(batch, table(spark, schema, rows), keys.where(f"key = {batch % 3}"))
+        assert_rows(values.before(batch, keys), before)
+        assert_rows(values.read(), expected)
     with pytest.raises(RuntimeError, match="ahead of its stream"):
-        upserts.replace(0, table(spark, schema, [(0, 0)]))
+        values.replace(0, table(spark, schema, [(0, 0)]), keys)
+
+
+def test_what_a_batch_reads_and_writes_does_not_grow_with_history(spark, tmp_path):
+    schema = "day date, tag_id string"
+    days, written = UpsertTable(spark, str(tmp_path), ["day", "tag_id"], schema), set()
+    for batch in range(42):
+        day = date(2023, 5, 1) + timedelta(days=batch // 2)
+        change = table(spark, schema, [(day, "AB"[batch % 2])])
+        assert len(days.before(batch, change).inputFiles()) == batch % 2
+        days.replace(batch, change, change)
+        [new] = set(tmp_path.rglob("*.parquet")) - written
+        assert f"part={day}" in new.parts and pq.read_metadata(new).num_rows == 1 + batch % 2
+        written.add(new)
+    assert days.read().count() == 42
+
+
+def test_a_tag_entered_while_the_feed_runs_loses_no_ping(spark, tmp_path):
+    sheet, raw = tmp_path / "tags.csv", tmp_path / "raw"
+    raw.mkdir()
+    store = DetectionStore(spark, str(tmp_path / "store"))
+    load_roster = partial(csv_files.read_roster_sheets, spark, str(sheet))
+    feed = LiveRosterFeed(store, load_roster, str(tmp_path / "feed"), STUDY)
+    running = feed.follow(csv_files.stream_raw_folder(spark, str(raw)), "100 milliseconds")
+    try:
+        for hour, tags, stored in ((10, "A", "A"), (11, "AB", "AABB")):
+            sheet.write_text("tag_id,date,time" + "".join(f"\n{t},2023-06-01,8:00" for t in tags))
+            lines = (f"\n2023-06-02 {hour}:00:00,1,{tag},-70,n,1" for tag in "ABC")
+            (raw / "_draft").write_text("header" + "".join(lines))
+            (raw / "_draft").rename(raw / f"{hour}.csv")
+            running.processAllAvailable()
+            assert_rows(store.read().select("tag_id"), zip(stored))
+    finally:
+        running.stop()
+    assert_rows(feed.waiting.read().select("tag_id"), zip("CC"))
+
+
+def test_a_roster_entry_that_arrives_last_still_admits_its_pings(spark, tmp_path):
+    raw, roster = (Inbox(spark, tmp_path / name, name) for name in ("raw_detections", "tag_roster"))
+
+    def statuses():
+        store = DetectionStore(spark, str(tmp_path / "store"))
+        feed = RosterStreamFeed(store, roster.stream(), str(tmp_path / "feed"), STUDY)
+        return feed.catch_up(raw.stream()).read().select("node_id", "status")
+
+    times = {"early": local("2023-06-01 05:00"), "later": local("2023-06-01 07:00")}
+    raw.deliver([(at, None, "A", -70.0, node, 1, "file", 1) for node, at in times.items()])
+    assert_rows(statuses(), [("early", "waiting"), ("later", "waiting")])
+    roster.deliver(roster_rows({"tag_id": "A"}))
+    assert_rows(statuses(), [("early", "waiting"), ("later", "stored")])
+
+
+def test_routed_files_keep_their_names_and_stay_in_their_folder(spark, tmp_path):
+    kept, unfit = ["_x", ".x", "a%b", "a:b", "x.csv.gz"], ["../../x", "..", ""]
+    stream = Inbox(spark, tmp_path / "in", "station_downloads").deliver(
+        [(name, 1, "é") for name in kept + unfit]
+    )
+    routed = FileRouter(spark, str(tmp_path / "out")).catch_up(stream).read()
+    assert_rows(routed, [(name, "unrouted", 2) for name in kept + unfit])
+    assert sorted(os.listdir(tmp_path / "out/data/unrouted")) == sorted(kept)
+    assert sorted(os.listdir(tmp_path / "out")) == ["data", "progress"]
