@@ -135,11 +135,12 @@ def _link(docs: DataFrame, distinct: DataFrame, similarity: Similarity, stage: S
     """The ``component`` of each ``vertex``, a text's key, that shares a bucket with another."""
     members = stage(_members_of_shared_buckets(distinct, stage))
     keyed = docs.select(doc_id(), text_key().alias("key"), text_or_empty().alias("text"))
-    involved = stage(members.select("key").distinct())
+    hubs_of = stage(members.groupBy("key").agg(F.expr("collect_set(hub) AS hubs")))
+    involved = hubs_of.select("key")
     texts = join_lookup(keyed, involved, ["key"], "left_semi", spread_by="doc_id", counts=distinct)
     texts = stage(texts.select("key", "text").distinct())
 
-    spokes = stage(members.where("key <> hub").select("key", "hub").distinct())
+    spokes = hubs_of.selectExpr("key", "explode(hubs) AS hub").where("key <> hub")
     hubs, n_spokes = texts.toDF("hub", "hub_text"), spokes.groupBy("hub").count()
     pairs = join_lookup(
         spokes.join(texts, "key"), hubs, ["hub"], spread_by="key", counts=n_spokes
@@ -257,10 +258,11 @@ def _tiles(texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
         .distinct()
         .withColumn("cell", F.explode("tile"))
     )
+    cells = texts.groupBy("cell").agg(F.expr("collect_list(struct(label, text)) AS members"))
     return (
-        join_lookup(tiles, texts.select("cell", "label", "text"), ["cell"], spread_by="tile")
+        join_lookup(tiles, cells, ["cell"], spread_by="tile", small=False)
         .groupBy("tile")
-        .agg(F.expr("collect_list(struct(label, text)) AS members"))
+        .agg(F.expr("flatten(collect_list(members)) AS members"))
         .selectExpr("members.label AS labels", "members.text AS texts")
     )
 
