@@ -48,6 +48,9 @@ _SLACK = 1e-12
 _LEAST_WEIGHT = 500
 _MATRIX_COLUMNS = 8192
 
+# For a lookup that is a fixed share of the corpus, and so is not worth measuring for a broadcast.
+_salted_join = partial(join_lookup, small=False)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -137,12 +140,12 @@ def _link(docs: DataFrame, distinct: DataFrame, similarity: Similarity, stage: S
     keyed = docs.select(doc_id(), text_key().alias("key"), text_or_empty().alias("text"))
     hubs_of = stage(members.groupBy("key").agg(F.expr("collect_set(hub) AS hubs")))
     involved = hubs_of.select("key")
-    texts = join_lookup(keyed, involved, ["key"], "left_semi", spread_by="doc_id", counts=distinct)
+    texts = _salted_join(keyed, involved, ["key"], "left_semi", spread_by="doc_id", counts=distinct)
     texts = stage(texts.select("key", "text").distinct())
 
     spokes = hubs_of.selectExpr("key", "explode(hubs) AS hub").where("key <> hub")
     hubs, n_spokes = texts.toDF("hub", "hub_text"), spokes.groupBy("hub").count()
-    pairs = join_lookup(
+    pairs = _salted_join(
         spokes.join(texts, "key"), hubs, ["hub"], spread_by="key", counts=n_spokes
     ).selectExpr("array(hub, key) AS labels", "array(hub_text, text) AS texts")
     first = component_labels(stage(_verified_links(pairs, similarity)), stage)
@@ -170,10 +173,10 @@ def _members_of_shared_buckets(distinct: DataFrame, stage: Stage) -> DataFrame:
     """
     members = distinct.selectExpr("key", "weight", "explode(buckets) AS bucket")
     shared = stage(members.groupBy("bucket").count().where("count > 1"))
-    members = join_lookup(members, shared, ["bucket"], spread_by="key", counts=shared)
+    members = _salted_join(members, shared, ["bucket"], spread_by="key", counts=shared)
     members = stage(members.withColumn("company", F.expr("sum(count) OVER (PARTITION BY key)")))
     hubs = stage(members.groupBy("bucket").agg(F.expr("max(struct(company, key)).key AS hub")))
-    return join_lookup(members.drop("company"), hubs, ["bucket"], spread_by="key", counts=shared)
+    return _salted_join(members.drop("company"), hubs, ["bucket"], spread_by="key", counts=shared)
 
 
 def _cells_of_unsettled(members: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
@@ -222,7 +225,7 @@ def _tiles(texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     shared = stage(listed.groupBy("unit").count().where("count > 1"))
     commonest_first = Window.partitionBy("key").orderBy(F.desc("count"), "unit")
     entries = stage(
-        join_lookup(listed, shared, ["unit"], spread_by="key", counts=shared)
+        _salted_join(listed, shared, ["unit"], spread_by="key", counts=shared)
         .withColumn("left", F.row_number().over(commonest_first))
         .join(texts.drop("text"), "key")
         .where(F.col("left") >= (similarity.threshold - _SLACK) * F.col("weight"))
@@ -260,7 +263,7 @@ def _tiles(texts: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     )
     cells = texts.groupBy("cell").agg(F.expr("collect_list(struct(label, text)) AS members"))
     return (
-        join_lookup(tiles, cells, ["cell"], spread_by="tile", small=False)
+        _salted_join(tiles, cells, ["cell"], spread_by="tile")
         .groupBy("tile")
         .agg(F.expr("flatten(collect_list(members)) AS members"))
         .selectExpr("members.label AS labels", "members.text AS texts")
