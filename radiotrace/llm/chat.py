@@ -55,7 +55,7 @@ def render_maximal(
             more where a range is crowded with ties, so that no task holds an endless one.
 
     Returns:
-        ``conv_id``; ``part``, from 0; the part's ``text`` and its ``assistant_spans``, the ranges of
+        ``conv_id``; ``part``, from 0; the part's ``text`` and ``assistant_spans``, the ranges of
         characters to train on, closer included; the whole conversation's ``n_turns``; and
         ``n_copies``, the number of logged conversations that equal it.
     """

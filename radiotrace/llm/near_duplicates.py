@@ -75,12 +75,12 @@ class Similarity:
 def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Give every row its class of exact and near copies, judged by whole texts.
 
-    A null text is empty, and a text without words is a copy only of equal texts. Rows with a null or
-    repeated id are classed each by its own text. Other columns are ignored, and an empty table
+    A null text is empty, and a text without words is a copy only of equal texts. Rows with a null
+    or repeated id are classed each by its own text. Other columns are ignored, and an empty table
     gives no rows.
 
     Returns:
-        ``doc_id``, ``text_key``, ``class_size`` in rows, and the ``class_id`` and ``class_key``: the
+        ``doc_id``, ``text_key``, ``class_size`` in rows, and ``class_id`` and ``class_key``: the
         id and text key of the class's first row, by id with null last and then by text key.
     """
     with staging(docs.sparkSession) as stage:

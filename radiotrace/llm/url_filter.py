@@ -33,14 +33,14 @@ def judge_pages(
 
     A rule fits a URL on its host or any subdomain whose path starts with the rule's. The longest
     rule wins; on a tie allow does, and then the first in text order. A URL that no rule fits is
-    blocked if it is an alias of a blocked one. A null URL, or one without ``://``, has an empty host
-    and path and is allowed. Null HTML has no links. Rows with a null or repeated id are judged each
-    on their own, other columns are ignored, and an empty table gives no rows.
+    blocked if it is an alias of a blocked one. A null URL, or one without ``://``, has an empty
+    host and path and is allowed. Null HTML has no links. Rows with a null or repeated id are judged
+    each on their own, other columns are ignored, and an empty table gives no rows.
 
     Args:
         pages: ``page_id``, ``url`` and ``html``, which is read whole for links.
-        rules: Any number of ``verdict`` (``allow`` or ``block``), ``host`` and ``path``. A null path
-            fits all paths; a rule without a host or one of these verdicts is ignored.
+        rules: Any number of ``verdict`` (``allow`` or ``block``), ``host`` and ``path``. A null
+            path fits all paths; a rule without a host or one of these verdicts is ignored.
         redirects: A crawler's log of ``url`` and ``target``. Neither need be one of the pages.
 
     Returns:
@@ -98,7 +98,7 @@ def _best_rules(distinct_urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _aliases_of_blocked(links: DataFrame, ruled: DataFrame, stage: Stage) -> DataFrame:
-    """Each ``address`` that edges connect to a blocked URL, with the lowest such as ``alias_of``."""
+    """Each ``address`` that edges connect to blocked URLs, with the lowest as ``alias_of``."""
     decided = stage(
         ruled.groupBy(urls.address(F.col("url")).alias("vertex")).agg(
             F.expr("bool_or(verdict = 'allow') AS allowed"), F.expr("min(url) AS url")

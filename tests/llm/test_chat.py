@@ -38,7 +38,8 @@ def test_just_the_maximal_conversations_remain(spark, no_broadcast, turns_per_pa
         numbers = sorted(chance.sample(range(-4, 12), chance.randint(1, 6)))
         for i, number in enumerate(numbers):
             rows.append((conv_id, number, ["user", "assistant"][i % 2], chance.choice("ab")))
-    rendered = render_maximal(documents(spark, rows + rows[:50], TURNS), turns_per_part=turns_per_part)
+    logged = documents(spark, rows + rows[:50], TURNS)
+    rendered = render_maximal(logged, turns_per_part=turns_per_part)
     assert whole(rendered) == sorted(by_comparing_all(rows))
     assert_scalable(rendered)
 

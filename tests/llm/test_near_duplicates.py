@@ -80,7 +80,7 @@ def test_no_link_is_lost_among_borderline_texts(spark, no_broadcast):
     ]
     expected = classes_of_all_pairs(texts)
     assert 5 < len({label for _, label, _ in expected[:60]}) < 55
-    found = duplicate_classes(documents(spark, list(enumerate(texts))), Similarity(cell_weight=4000))
+    found = duplicate_classes(documents(spark, enumerate(texts)), Similarity(cell_weight=4000))
     assert_rows(found.select("doc_id", "class_id", "class_size"), expected)
 
 

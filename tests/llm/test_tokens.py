@@ -114,8 +114,7 @@ def test_tables_without_any_text(spark, rows):
 def test_the_queries_match_the_library_without_a_shuffle(spark, corpus_dir, sample, library):
     rows = [(r["doc_id"], r["text"], ids_of(library, r["text"])) for r in sample("documents")]
     round_trip, counts = bpe_round_trip(spark, corpus_dir), token_counts(spark, corpus_dir)
-    assert_rows(
-        round_trip, [(i, len(ids), sha256(",".join(map(str, ids))), sha256(t)) for i, t, ids in rows]
-    )
+    digests = [(i, len(ids), sha256(",".join(map(str, ids))), sha256(t)) for i, t, ids in rows]
+    assert_rows(round_trip, digests)
     assert_rows(counts, [(i, len(t.encode()), len(ids), len(ids) > 1024) for i, t, ids in rows])
     assert "Exchange" not in plan_of(round_trip) + plan_of(counts)
