@@ -2,8 +2,8 @@
 
     spark-submit corpus_pipeline.py TABLES OUT
 
-``TABLES`` holds ``documents.parquet`` and ``benchmark.parquet``. Each stage reads what the one before
-it wrote to the folder ``spark.checkpoint.dir``, so a lost executor costs only part of one stage.
+``TABLES`` holds ``documents.parquet`` and ``benchmark.parquet``. Each stage reads what the last one
+wrote to the folder ``spark.checkpoint.dir``, so a lost executor costs only part of one stage.
 
 All stages but the last only drop rows, and leave every column as it is, whatever its name. Texts
 are taken whole, a null id is an id like any other, and an empty table gives an empty result.
