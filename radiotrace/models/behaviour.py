@@ -155,7 +155,7 @@ def _normalised(*tables: np.ndarray) -> list[np.ndarray]:
 class _Timeline(NamedTuple):
     """A tag's symbols with the short silences filled in.
 
-    ``elapsed`` has the hours from the symbol before, and ``places`` says where the heard hours stand.
+    ``elapsed`` has the hours since the symbol before; ``places`` says where the heard hours stand.
     """
 
     symbols: np.ndarray

@@ -56,7 +56,7 @@ def geometric_medians(fixes: DataFrame) -> DataFrame:
 
 
 def _around(spots: DataFrame, centres: DataFrame) -> DataFrame:
-    """The spots of some nodes with their centre, their ``metres`` from it, and ``x``, ``y``, ``z``."""
+    """The spots of some nodes with their centre, ``metres`` from it, ``x``, ``y`` and ``z``."""
     mids = centres.selectExpr("node_id", "lon AS mid_lon", "lat AS mid_lat", "mean_distance_m")
     return join_lookup(spots, staged(mids), ["node_id"], spread_by="lon, lat").withColumns(
         {"metres": distance_m("lon", "lat", "mid_lon", "mid_lat"), **cartesian("lon", "lat")}

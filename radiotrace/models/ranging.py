@@ -134,8 +134,8 @@ def locate_tags(
     Args:
         window_pings: Pings from a time in which each tag stayed put, with its ``latest_ping``.
         path_loss: The result of ``fit_path_loss``; see ``shrink_path_loss`` for it and ``usual``.
-        earshot_m: The least and the greatest range that a signal may stand for. Ranges set where the
-            search starts and how far it goes; the signals themselves are never clipped.
+        earshot_m: The least and the greatest range that a signal may stand for. Ranges set where
+            the search starts and how far it goes; the signals themselves are never clipped.
 
     Returns:
         ``tag_id``, ``last_ping``, ``n_nodes``, ``lon``, ``lat``, ``radius_m`` (the expected error)
@@ -181,8 +181,9 @@ def locate_last_windows(
     if tags is not None:
         out = out.where(F.col("tag_id").isin(list(tags)))
     unheard = F.coalesce(F.col("last_ping") < study.midnight(study.yesterday), F.lit(True))
+    heard = final.selectExpr("tag_id", "latest_ping AS last_ping").distinct()
     return (
-        out.join(final.selectExpr("tag_id", "latest_ping AS last_ping").distinct(), "tag_id", "left")
+        out.join(heard, "tag_id", "left")
         .join(fits.drop("last_ping"), "tag_id", "left")
         .fillna(0, ["n_nodes"])
         .withColumn("lost", unheard & (F.col("deploy_date") < study.yesterday))

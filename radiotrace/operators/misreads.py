@@ -16,9 +16,9 @@ def near_misses(raw: DataFrame, roster: DataFrame, season: int, min_pings: int =
     The two differ in case and outer spaces (``spelling``) or, beyond that, in ``one_character``.
     Of several matches the closest wins, then the one heard most, then the lowest.
 
-    The ``likely_cause`` is a ``roster_typo``, which loses a bird's pings, only on good evidence: the
-    id passed the receivers' check at ``min_pings`` or more instants (``n_validated``), and is heard
-    more than its roster id and than any other near miss of it with such evidence.
+    The ``likely_cause`` is a ``roster_typo``, which loses a bird's pings, only on good evidence:
+    the id passed the receivers' check at ``min_pings`` or more instants (``n_validated``), and is
+    heard more than its roster id and than any other near miss of it with such evidence.
 
     Ids are never compared in pairs. Each is listed under its forms with one character left out, and
     each form keeps only its best roster id.

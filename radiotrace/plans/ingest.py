@@ -110,7 +110,8 @@ def ingest_health(downloads: DataFrame, history: DataFrame, folder: str) -> Data
     table = GrowingTable(history.sparkSession, f"{folder}/node_health", TABLES["node_health"])
     if not table.versions.current():
         table.append(history)
-    new_files = downloads.join(table.read().select("file_name").distinct(), "file_name", "left_anti")
+    merged = table.read().select("file_name").distinct()
+    new_files = downloads.join(merged, "file_name", "left_anti")
     with staging(history.sparkSession) as stage:
         new_files = stage(new_files.where(file_kind("file_name") == "node_health"))
         lines = stage(csv_files.parse_health_reports(new_files))

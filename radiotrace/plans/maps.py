@@ -16,7 +16,7 @@ from radiotrace.sources.versions import Versions, newest_content, publish
 
 
 def read_areas(spark: SparkSession, path: str) -> DataFrame:
-    """The polygons of a GeoJSON file, a folder of them, or the folder that they were published to."""
+    """The polygons of a GeoJSON file, a folder of them, or the folder they were published to."""
     return parse_geojson(read_documents(spark, newest_content(spark, path)))
 
 

@@ -124,7 +124,7 @@ def stack_sections(sections: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def _read_once(pings: DataFrame, study: Study) -> tuple[DataFrame, DataFrame]:
-    """The activity of all days but the report day, and the pings of the days that need a closer look.
+    """The activity of all days but the report day, and the pings of days that need a closer look.
 
     Those are the recent days and each tag's last one. A single aggregate leaves their pings apart
     and reduces every other day to one row.
@@ -139,7 +139,7 @@ def _read_once(pings: DataFrame, study: Study) -> tuple[DataFrame, DataFrame]:
     )
     days = activity_by_day(singles, *_DETAILS)
     days = days.union(digest.where("ping_time IS NULL").select(*days.columns))
-    return days.where(F.col("local_date") != study.report_day), with_local_clock(singles, study.zone)
+    return days.where(days["local_date"] != study.report_day), with_local_clock(singles, study.zone)
 
 
 def _editions(spark: SparkSession, folder: str, report_day: date) -> Versions:

@@ -70,7 +70,7 @@ REQUEST_LAYOUT = (("tag_id", "tag_id", "string"), ("date", "check_date", "date")
 
 _RECORDS_PER_CHUNK = 10_000
 _PARSERS = {"timestamp": parse_utc, "date": parse_date, "double": parse_number}
-# Spark's CSV reader only skips the header and hands on whole lines, so that one parser cuts all cells.
+# Spark's CSV reader only skips the header and hands on whole lines, so one parser cuts all cells.
 _WHOLE_LINES = {"header": "true", "lineSep": "\n", "sep": "\uffff", "quote": "\ufffe"}
 
 

@@ -44,8 +44,8 @@ _LONGEST_SEGMENT = 255
 def path_in_folder(folder: Column | str, name: Column | str) -> Column:
     """The relative path of a file in a subfolder: ``FOLDER/NAME``.
 
-    A name that cannot be one segment of a path, such as ``../x``, must not lead anywhere else. It is
-    spelled in hex below ``FOLDER.renamed`` instead.
+    A name that cannot be one segment of a path, such as ``../x``, must not lead anywhere else. It
+    is spelled in hex below ``FOLDER.renamed`` instead.
     """
     unfit = F.rlike(name, F.lit(_NO_SEGMENT)) | (F.octet_length(name) > _LONGEST_SEGMENT)
     spelled = F.concat(F.lit(_RENAMED), F.regexp_replace(F.hex(name), ".{200}", "$0/"), F.lit("x"))
@@ -97,7 +97,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_pieces(files: DataFrame, folder: str, piece_bytes: int | None = PIECE_BYTES) -> DataFrame:
     """The text of some files of ``list_files``, as pieces of whole lines that tasks share out.
 
-    A gzip file, known by its content, is one task's work. Without ``piece_bytes`` a file is one piece.
+    A gzip file, known by its content, is one task's work. Without ``piece_bytes`` nothing is cut.
 
     Returns:
         ``file_path``, a piece's ``body``, and ``head``: the file's first line that is not blank if

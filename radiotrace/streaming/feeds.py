@@ -106,7 +106,9 @@ class RosterStreamFeed(LiveRosterFeed):
     A batch may hold either kind of row, so an entry takes effect even if no file follows it.
     """
 
-    def __init__(self, store: DetectionStore, entries: DataFrame, folder: str, study: Study) -> None:
+    def __init__(
+        self, store: DetectionStore, entries: DataFrame, folder: str, study: Study
+    ) -> None:
         self.entries = entries
         self.roster = GrowingTable(store.spark, f"{folder}/roster", TABLES["tag_roster"])
         super().__init__(store, self.roster.read, folder, study)

@@ -80,7 +80,7 @@ def test_a_report_reads_the_store_once_and_a_status_only_its_dates(spark, tmp_pa
         (nodes.node_fix_quality, r"node_id\S+ _salt"),
     ],
 )
-def test_a_key_that_may_be_hot_is_spread_over_tasks(spark, awkward_dir, no_broadcast, query, spread):
+def test_a_key_that_may_be_hot_is_spread(spark, awkward_dir, no_broadcast, query, spread):
     with every_step_scalable(spark) as plans:
         plans.append(plan_of(query(spark, awkward_dir)))
     assert re.search(rf"hashpartitioning\({spread}", "\n".join(plans))
