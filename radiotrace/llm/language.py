@@ -37,6 +37,9 @@ from radiotrace.session import staging
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 5
+# These bound the model in bytes. A longer word is learned and judged by its n-grams alone.
+LONGEST_WORD = 64
+MAX_LANGUAGES = 5_000
 
 _WHOLE_WORD = 0
 _MARK, _LETTER = 1, 2
@@ -65,6 +68,9 @@ def train(
             ``doc_id`` and ``text``. Copies of a text count once.
         max_features: The bound on the model's size, shared equally among languages and kinds of
             feature. Each keeps its most frequent ones, and on a tie the first in text order.
+
+    Raises:
+        ValueError: If ``lang`` has more than ``MAX_LANGUAGES`` values.
     """
     use_small_batches()
     rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(
@@ -72,7 +78,10 @@ def train(
     )
     with staging(labelled.sparkSession) as stage:
         census = stage(rows.groupBy("lang").count())
-        languages = [row.lang for row in census.orderBy(F.desc("count"), "lang").collect()]
+        commonest = census.orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1)
+        languages = [row.lang for row in commonest]
+        if len(languages) > MAX_LANGUAGES:
+            raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
         words = (
             join_lookup(rows, census, ["lang"], spread_by="draw", counts=census)
             .where(f"draw * count < {docs_per_language}")
@@ -165,7 +174,8 @@ def _with_ngrams(words: DataFrame) -> DataFrame:
         .groupBy("lang", "n", "text")
         .agg(F.expr("sum(count) AS count"))
     )
-    return ngrams.union(words.selectExpr("lang", str(_WHOLE_WORD), "word", "count"))
+    whole = words.where(F.length("word") <= LONGEST_WORD)
+    return ngrams.union(whole.selectExpr("lang", str(_WHOLE_WORD), "word", "count"))
 
 
 def _predict(languages: list[str], by_kind: list[pa.Table], texts: pa.Array) -> pa.Array:

@@ -46,7 +46,7 @@ from radiotrace.session import Stage, staged, staging
 _SLACK = 1e-12
 # However short, a text takes up so many shingles' worth of a cell.
 _LEAST_WEIGHT = 500
-_MATRIX_COLUMNS = 8192
+_MATRIX_CELLS = 1 << 22
 
 # For a lookup that is a fixed share of the corpus, and so is not worth measuring for a broadcast.
 _salted_join = partial(join_lookup, small=False)
@@ -312,9 +312,9 @@ def _roots(units: np.ndarray, bounds: np.ndarray, similarity: Similarity) -> np.
     unit, _ = pd.factorize(units[bounds[0] : bounds[-1]])
     shared = np.bincount(unit) > 1
     bag, column = owners(bounds)[shared[unit]], np.cumsum(shared)[unit[shared[unit]]] - 1
-    overlaps = np.zeros((len(weights), len(weights)))
-    for start in range(0, shared.sum(), _MATRIX_COLUMNS):
-        block = (column >= start) & (column < start + _MATRIX_COLUMNS)
+    overlaps, width = np.zeros((len(weights), len(weights))), _MATRIX_CELLS // len(weights)
+    for start in range(0, shared.sum(), width):
+        block = (column >= start) & (column < start + width)
         holds = np.zeros((len(weights), column[block].max() + 1 - start), np.float32)
         holds[bag[block], column[block] - start] = 1
         overlaps += holds @ holds.T

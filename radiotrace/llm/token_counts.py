@@ -131,6 +131,7 @@ def _add_counts(
     for rows in slices(sizes(batch["text"]), SLICE_BYTES):
         words = pre_tokens(vocabulary, batch["text"][rows])
         counts = pa.table({"word": words.distinct, "n": np.bincount(words.ids)})
+        counts = counts.filter(sizes(words.distinct) < _KEY_BYTES)
         totals = pa.concat_tables([top, counts]).group_by("word").aggregate([("n", "sum")])
         top = totals.rename_columns({"n_sum": "n"}).sort_by([("n", "descending")])[:keep]
     return top
