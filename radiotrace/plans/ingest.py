@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,24 +83,29 @@ def sync_then_ingest(
     folder: str,
     study: Study,
 ) -> DataFrame:
-    """Land the new files, then merge the raw ones into the store. Returns the rows added.
+    """Land the new files, then merge the raw ones into the store. Returns the rows added."""
+    sync_files(responses, landed, downloads, folder)
+    added: list[str] = []
+    merge_landed(store.spark, folder, lambda raw: added.append(ingest(raw, roster, store, study)))
+    return store.read_parts(added).select(*DETECTION_COLUMNS)
+
 
-    Landing does not mark a file as done. That happens only after its rows are stored, so a run that
+def merge_landed(spark: SparkSession, folder: str, merge: Callable[[DataFrame], None]) -> None:
+    """Call ``merge`` on the detections of the landed raw files that are not done, if there are any.
+
+    Landing does not mark a file as done. That happens only after its rows are merged, so a run that
     stops between the two is completed by the next.
     """
-    spark, data = roster.sparkSession, f"{folder}/{DATA_FOLDER}"
-    sync_files(responses, landed, downloads, folder)
-    merged = GrowingTable(spark, f"{folder}/merged_files", "file_path string")
+    data = f"{folder}/{DATA_FOLDER}"
+    done = GrowingTable(spark, f"{folder}/merged_files", "file_path string")
     new_files = checkpoint(
         list_files(spark, data)
         .where(folder_and_name("file_path")["folder"] == "raw")
-        .join(merged.read(), "file_path", "left_anti")
+        .join(done.read(), "file_path", "left_anti")
     )
-    added = []
     if not new_files.isEmpty():
-        added.append(ingest(csv_files.read_raw_logs(new_files, data), roster, store, study))
-        merged.append(new_files)
-    return store.read_parts(added).select(*DETECTION_COLUMNS)
+        merge(csv_files.read_raw_logs(new_files, data))
+        done.append(new_files)
 
 
 def ingest_health(downloads: DataFrame, history: DataFrame, folder: str) -> DataFrame:

@@ -17,20 +17,22 @@ from pyspark.sql import functions as F
 
 from radiotrace.functions.text import base_name
 from radiotrace.operators.deliveries import DATA_FOLDER
-from radiotrace.plans.ingest import sync_then_ingest
+from radiotrace.plans.ingest import merge_landed, sync_files
 from radiotrace.plans.maps import publish_node_survey, read_areas
 from radiotrace.plans.reports import write_daily_report
 from radiotrace.session import checkpoint
 from radiotrace.sources import csv_files
 from radiotrace.sources.files import list_files, read_pieces
 from radiotrace.sources.store import DetectionStore
+from radiotrace.streaming.feeds import LiveRosterFeed
 from radiotrace.study import Study
 
 
-def sync_folder(store: DetectionStore, roster: DataFrame, folder: str, study: Study) -> DataFrame:
-    """Land the offered downloads that are new, store their detections, and return those added.
+def sync_folder(store: DetectionStore, roster: DataFrame, folder: str, study: Study) -> None:
+    """Land the offered downloads that are new, and store their detections.
 
     Downloads that are landed already are not opened. Of several with one name, the first counts.
+    Pings of a bird that the roster lacks wait until it has been entered.
     """
     spark = store.spark
     listings, downloads = f"{folder}/listings", f"{folder}/downloads"
@@ -45,7 +47,10 @@ def sync_folder(store: DetectionStore, roster: DataFrame, folder: str, study: St
     )
     fetched = read_pieces(new.select("file.*"), downloads, piece_bytes=None).select(name, "body")
     responses = checkpoint(responses.withColumnRenamed("file_path", "response_id"))
-    return sync_then_ingest(responses, held, fetched, roster, store, folder, study)
+    sync_files(responses, held, fetched, folder)
+    feed = LiveRosterFeed(store, lambda: roster, f"{store.versions.folder}/_feed", study)
+    feed.admit_waiting(roster)
+    merge_landed(spark, folder, feed.take)
 
 
 def run_study_folder(

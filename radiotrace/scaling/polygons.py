@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiotrace.functions.geometry import covers, polygon_edges
+from radiotrace.scaling.joins import fits_broadcast, join_lookup
 
 _FINEST_CELL_DEGREES = 2.0**-16
+# A vertex is held in its ring and in two edges, in each of up to four cells.
+_COPIES_OF_A_VERTEX = 12
 
 
 def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
@@ -15,7 +18,8 @@ def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
 
     This is an equi-join on grid cells. A polygon takes the power-of-two grid on which its bounding
     box touches at most four cells, so neither tiny nor huge polygons are copied often. A point is
-    looked up once in each grid that is in use, and only box matches reach the exact test.
+    looked up once in each grid that is in use, and only box matches reach the exact test. The
+    points of a crowded cell are spread over tasks.
     """
     boxes = areas.selectExpr(
         "area_id",
@@ -40,8 +44,10 @@ def points_in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
         .selectExpr(*points.columns, "explode(grids) AS grid")
         .selectExpr("*", f"{cell('lon')} AS cell_x", f"{cell('lat')} AS cell_y")
     )
+    corners = areas.selectExpr("explode(flatten(rings)) AS v").selectExpr("v[0]", "v[1]")
+    keys, small = ["grid", "cell_x", "cell_y"], fits_broadcast(corners, _COPIES_OF_A_VERTEX)
     return (
-        point_cells.join(area_cells, ["grid", "cell_x", "cell_y"])
+        join_lookup(point_cells, area_cells, keys, spread_by="lon, lat", small=small)
         .where("lon BETWEEN west AND east AND lat BETWEEN south AND north")
         .where(covers("edges", "lon", "lat"))
         .select(*points.columns, "area_id")

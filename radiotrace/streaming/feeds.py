@@ -65,9 +65,13 @@ class LiveRosterFeed(StreamingJob):
         return require_schema(stream, RAW_DETECTIONS)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
+        self.take(batch)
+
+    def take(self, raw: DataFrame) -> None:
+        """Store or hold back the clean detections of some whole raw files."""
         roster = self.load_roster()
         self.admit_waiting(roster)
-        readings = valid_readings(batch).dropna(subset=["ping_time", "tag_id"])
+        readings = valid_readings(raw).dropna(subset=["ping_time", "tag_id"])
         with staging(self.store.spark) as stage:
             judged = stage(flag_deployed(strongest_per_file(readings), roster, self.study))
             self.store.add(judged.where("deployed"))
