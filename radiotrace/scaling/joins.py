@@ -17,6 +17,7 @@ _BYTES_PER_ROW = 16
 _BYTES_PER_COLUMN = 8
 # A salt takes only part of a partition, so that two of them in one partition do no harm.
 _SALTS_PER_PARTITION = 8
+_BITMAP_WORDS = 1 << 20
 
 
 def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
@@ -76,6 +77,19 @@ def join_lookup(
     return joined.drop("_salt")
 
 
+def probably_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``others``, and some more, without a shuffle of ``rows``.
+
+    This thins wide rows before an exact join. The keys are hashed into a bitmap of 8 MB at most,
+    which can always be broadcast; the more keys there are, the more other rows it lets through.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64({key}), 6), {_BITMAP_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The distinct rows that ``others`` lacks, comparing all columns of ``rows`` with nulls equal.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from radiotrace.scaling import intervals, sequences
 from radiotrace.scaling.components import connected_components
-from radiotrace.scaling.joins import fits_broadcast, join_lookup, rows_not_in
+from radiotrace.scaling.joins import fits_broadcast, join_lookup, probably_in, rows_not_in
 from radiotrace.scaling.medians import exact_medians
 from radiotrace.scaling.polygons import points_in_areas
 from radiotrace.scaling.proximity import cluster_points
@@ -234,3 +234,10 @@ def test_clusters_equal_those_from_comparing_all_pairs(spark, max_comparisons):
         for name, points in groups.items()
         for members in brute_force.linked_clusters(points, 15.0)
     )
+
+
+def test_a_bitmap_keeps_every_wanted_row_and_few_others(spark):
+    rows, wanted = spark.range(100_000), spark.range(0, 100_000, 10)
+    kept = probably_in(rows, wanted, "id").selectExpr("count_if(id % 10 = 0)", "count(*)")
+    [(n_wanted, n_kept)] = kept.collect()
+    assert n_wanted == 10_000 and n_kept < 10_100
