@@ -39,7 +39,7 @@ from radiotrace.llm.arrays import (
 from radiotrace.llm.bag_minhash import shingle_bags, signatures
 from radiotrace.llm.rows import doc_id, other_columns, text_key, text_or_empty
 from radiotrace.scaling.components import component_labels, lowest_reachable
-from radiotrace.scaling.joins import join_lookup
+from radiotrace.scaling.joins import join_lookup, probably_in
 from radiotrace.session import Stage, staged, staging
 
 # Keeps a similarity of exactly the threshold from falling short by rounding.
@@ -137,9 +137,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _link(docs: DataFrame, distinct: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """The ``component`` of each ``vertex``, a text's key, that shares a bucket with another."""
     members = stage(_members_of_shared_buckets(distinct, stage))
-    keyed = docs.select(doc_id(), text_key().alias("key"), text_or_empty().alias("text"))
     hubs_of = stage(members.groupBy("key").agg(F.expr("collect_set(hub) AS hubs")))
     involved = hubs_of.select("key")
+    keyed = docs.select(doc_id(), text_key().alias("key"), text_or_empty().alias("text"))
+    keyed = probably_in(keyed, involved, "key")
     texts = _salted_join(keyed, involved, ["key"], "left_semi", spread_by="doc_id", counts=distinct)
     texts = stage(texts.select("key", "text").distinct())
 
