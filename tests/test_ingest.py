@@ -295,3 +295,10 @@ def test_health_files_are_merged_once_and_bad_lines_are_reported(spark, tmp_path
         [("repeats the header",), ("lacks a node",), ("lacks column Latitude",)],
     )
     assert_rows(ingest_health(*inputs, str(tmp_path)), [old, old, new])
+
+
+def test_long_species_names_get_folders_of_their_own(spark, tmp_path):
+    roster = roster_of(spark, *({"tag_id": tag, "species": "x" * 300 + tag} for tag in "AB"))
+    store = DetectionStore(spark, str(tmp_path / "store"))
+    morning_run(raw_of(spark), roster, store, str(tmp_path / "status"), STUDY)
+    assert len(list(tmp_path.rglob("for_species=*"))) == 2
