@@ -45,14 +45,8 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
         tokenizer: The path of the tokenizer's file; see ``load_vocabulary``.
     """
     shared = broadcast_vocabulary(docs.sparkSession, tokenizer)
-
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        vocabulary = Vocabulary(*shared.value)
-        words = pre_tokens(vocabulary, texts)
-        tokens, bounds = flat_lists(encode_words(vocabulary, words.distinct).take(words.ids))
-        return lists_of(tokens, bounds[words.bounds])
-
-    return docs.withColumn("token_ids", sliced_udf(encode_texts, "array<int>")(text_or_empty()))
+    to_ids = sliced_udf(lambda texts: _encode_texts(Vocabulary(*shared.value), texts), "array<int>")
+    return docs.withColumn("token_ids", to_ids(text_or_empty()))
 
 
 def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -62,17 +56,25 @@ def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
     U+FFFD. Every row is kept, and an input column named ``decoded`` is replaced.
     """
     shared = rows.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer).spellings)
+    spell = sliced_udf(lambda lists: _decode_lists(shared.value, lists), "string", SLICE_BYTES // 8)
+    return rows.withColumn("decoded", spell("token_ids"))
 
-    def decode_lists(lists: pa.Array) -> pa.Array:
-        ids, bounds = flat_lists(lists)
-        ids = ids.fill_null(NO_TOKEN).to_numpy()
-        known = pa.array(ids, mask=(ids < 0) | (ids >= len(shared.value)))
-        data, token_bounds = flat_bytes(shared.value.take(known))
-        spelled = strings_of(data, token_bounds[bounds]).cast(pa.large_binary())
-        return pa.array([raw.decode(errors="replace") for raw in spelled.to_pylist()], pa.string())
 
-    spell = sliced_udf(decode_lists, "string", SLICE_BYTES // 8)
-    return rows.withColumn("decoded", spell("token_ids"))
+def encode_checked(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Like ``encode``, and add or replace ``lossless``: whether the tokens decode to the text.
+
+    This needs one Python worker per task, where ``decode`` after ``encode`` needs two.
+    """
+    shared = broadcast_vocabulary(docs.sparkSession, tokenizer)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        vocabulary = Vocabulary(*shared.value)
+        ids = _encode_texts(vocabulary, texts)
+        lossless = pc.equal(_decode_lists(vocabulary.spellings, ids), texts)
+        return pa.StructArray.from_arrays([ids, lossless], ["token_ids", "lossless"])
+
+    both = sliced_udf(there_and_back, "token_ids array<int>, lossless boolean")(text_or_empty())
+    return docs.withColumns({name: both[name] for name in ("token_ids", "lossless")})
 
 
 def broadcast_vocabulary(spark: SparkSession, tokenizer: str | None) -> Broadcast:
@@ -136,6 +138,21 @@ def compatible(vocabulary: Vocabulary, left: np.ndarray, right: np.ndarray) -> n
     return fits[which]
 
 
+def _encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    words = pre_tokens(vocabulary, texts)
+    tokens, bounds = flat_lists(encode_words(vocabulary, words.distinct).take(words.ids))
+    return lists_of(tokens, bounds[words.bounds])
+
+
+def _decode_lists(spellings: pa.Array, lists: pa.Array) -> pa.Array:
+    ids, bounds = flat_lists(lists)
+    ids = ids.fill_null(NO_TOKEN).to_numpy()
+    known = pa.array(ids, mask=(ids < 0) | (ids >= len(spellings)))
+    data, token_bounds = flat_bytes(spellings.take(known))
+    spelled = strings_of(data, token_bounds[bounds]).cast(pa.large_binary())
+    return pa.array([raw.decode(errors="replace") for raw in spelled.to_pylist()], pa.string())
+
+
 def _propose(
     vocabulary: Vocabulary, slots: np.ndarray, data: np.ndarray, start: np.ndarray, end: np.ndarray
 ) -> None:

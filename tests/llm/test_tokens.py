@@ -73,6 +73,12 @@ def test_odd_rows_are_encoded_counted_and_decoded(spark, library):
     assert_extras_kept(result)
 
 
+def test_checked_encoding_is_lossless_and_calls_python_once(spark, library):
+    checked = bpe.encode_checked(documents(spark, ROWS)).select("doc_id", "token_ids", "lossless")
+    assert plan_of(checked).count("in_slices(") == 1
+    assert_rows(checked, [(i, ids_of(library, text), True) for i, text in ROWS])
+
+
 def test_decoding_broken_and_unknown_ids(spark, library):
     chance = random.Random(0)
     lists = [[chance.randrange(300) for _ in range(6)] for _ in range(300)] + [[64, 60_000, 50_256]]
