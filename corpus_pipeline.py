@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from radiotrace.llm import bpe, language, quality
 from radiotrace.llm.decontamination import drop_contaminated
 from radiotrace.llm.near_duplicates import drop_near_duplicates
-from radiotrace.llm.rows import text_or_empty
 from radiotrace.session import build_session, staged, staging
 from radiotrace.sources.tables import read_table_as_stored
 
@@ -52,14 +51,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     ``lossless`` says that the tokens decode to the text. Columns of these names are replaced.
     """
-    rows = docs.drop("token_ids", "n_tokens", "lossless")
-    rows = rows.select("text", F.struct("*").dropFields("text").alias("others"))
-    return bpe.decode(bpe.encode(rows)).select(
-        "others.*",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == text_or_empty()).alias("lossless"),
-    )
+    encoded = bpe.encode_checked(docs).drop("text")
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
