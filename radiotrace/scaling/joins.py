@@ -17,7 +17,8 @@ _BYTES_PER_ROW = 16
 _BYTES_PER_COLUMN = 8
 # A salt takes only part of a partition, so that two of them in one partition do no harm.
 _SALTS_PER_PARTITION = 8
-_BITMAP_WORDS = 1 << 20
+_BITMAP_ROWS = 1 << 12
+_WORDS_PER_ROW = 1 << 8
 
 
 def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
@@ -80,13 +81,24 @@ def join_lookup(
 def probably_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose key is in ``others``, and some more, without a shuffle of ``rows``.
 
-    This thins wide rows before an exact join. The keys are hashed into a bitmap of 8 MB at most,
-    which can always be broadcast; the more keys there are, the more other rows it lets through.
+    This thins rows before an exact join. The keys are hashed into a bitmap of 8 MB whatever their
+    number, so it can always be broadcast; the more keys there are, the more other rows get through.
     """
-    word = F.expr(f"pmod(shiftright(xxhash64({key}), 6), {_BITMAP_WORDS})")
+    row = F.expr(f"pmod(shiftright(xxhash64({key}), 32), {_BITMAP_ROWS})")
+    word = F.expr(f"int(pmod(shiftright(xxhash64({key}), 6), {_WORDS_PER_ROW}))")
     bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
-    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    blank = rows.sparkSession.range(0, _BITMAP_ROWS, 1, 1).selectExpr("id", "0", "0L")
+    dense = f"transform(sequence(0, {_WORDS_PER_ROW - 1}), word -> nvl(sparse[word], 0L))"
+    bitmap = (
+        others.select(row.alias("_row"), word.alias("word"), bit.alias("bits"))
+        .union(blank)
+        .groupBy("_row", "word")
+        .agg(F.expr("bit_or(bits) AS bits"))
+        .groupBy("_row")
+        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS sparse"))
+        .selectExpr("_row", f"{dense} AS _words")
+    )
+    is_set = (row == F.col("_row")) & (bit.bitwiseAND(F.get("_words", word)) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
