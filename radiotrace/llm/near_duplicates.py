@@ -137,26 +137,22 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _link(docs: DataFrame, distinct: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """The ``component`` of each ``vertex``, a text's key, that shares a bucket with another."""
     members = stage(_members_of_shared_buckets(distinct, stage))
-    hubs_of = stage(members.groupBy("key").agg(F.expr("collect_set(hub) AS hubs")))
-    involved = hubs_of.select("key")
-    keyed = docs.select(doc_id(), text_key().alias("key"), text_or_empty().alias("text"))
-    keyed = probably_in(keyed, involved, "key")
-    texts = _salted_join(keyed, involved, ["key"], "left_semi", spread_by="doc_id", counts=distinct)
-    texts = stage(texts.select("key", "text").distinct())
-
-    spokes = hubs_of.selectExpr("key", "explode(hubs) AS hub").where("key <> hub")
-    hubs, n_spokes = texts.toDF("hub", "hub_text"), spokes.groupBy("hub").count()
-    pairs = _salted_join(
-        spokes.join(texts, "key"), hubs, ["hub"], spread_by="key", counts=n_spokes
-    ).selectExpr("array(hub, key) AS labels", "array(hub_text, text) AS texts")
+    texts = stage(_texts_of_members(docs, members, stage))
+
+    spokes = texts.selectExpr("key", "text", "explode(hubs) AS hub")
+    hubs = texts.where("count > 0").selectExpr("key AS hub", "text AS hub_text", "count")
+    pairs = _salted_join(spokes, hubs, ["hub"], spread_by="key", counts=hubs).selectExpr(
+        "array(hub, key) AS labels", "array(hub_text, text) AS texts"
+    )
     first = component_labels(stage(_verified_links(pairs, similarity)), stage)
 
     cells = stage(_cells_of_unsettled(stage(_relabelled(members, first)), similarity, stage))
-    tiles = _tiles(stage(cells.join(texts, "key")), similarity, stage)
+    unsettled = cells.join(probably_in(texts.select("key", "text"), cells, "key"), "key")
+    tiles = _tiles(stage(unsettled), similarity, stage)
     second = component_labels(stage(_verified_links(tiles, similarity)), stage)
     merged = second.selectExpr("vertex AS label", "component")
     return join_lookup(
-        stage(_relabelled(involved, first)), merged, ["label"], "left", spread_by="key"
+        stage(_relabelled(texts.select("key"), first)), merged, ["label"], "left", spread_by="key"
     ).selectExpr("key AS vertex", "nvl(component, label) AS component")
 
 
@@ -174,12 +170,26 @@ def _members_of_shared_buckets(distinct: DataFrame, stage: Stage) -> DataFrame:
     """
     members = distinct.selectExpr("key", "weight", "explode(buckets) AS bucket")
     shared = stage(members.groupBy("bucket").count().where("count > 1"))
+    members = probably_in(members, shared, "bucket")
     members = _salted_join(members, shared, ["bucket"], spread_by="key", counts=shared)
     members = stage(members.withColumn("company", F.expr("sum(count) OVER (PARTITION BY key)")))
     hubs = stage(members.groupBy("bucket").agg(F.expr("max(struct(company, key)).key AS hub")))
     return _salted_join(members.drop("company"), hubs, ["bucket"], spread_by="key", counts=shared)
 
 
+def _texts_of_members(docs: DataFrame, members: DataFrame, stage: Stage) -> DataFrame:
+    """Each member's ``text``, its ``hubs`` but itself, and the ``count`` of those whose hub it is.
+
+    Exact copies collapse where they are read, and all three tables meet on the key, so the texts
+    take a single shuffle.
+    """
+    hubs_of = stage(members.groupBy("key").agg(F.expr("collect_set(nullif(hub, key)) AS hubs")))
+    n_spokes = hubs_of.selectExpr("explode(hubs) AS key").groupBy("key").count()
+    keyed = docs.select(text_key().alias("key"), text_or_empty().alias("text"))
+    texts = probably_in(keyed, hubs_of, "key").dropDuplicates(["key"])
+    return texts.join(hubs_of, "key").join(n_spokes, "key", "left")
+
+
 def _cells_of_unsettled(members: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """The texts in buckets that may hide a link, each with a ``cell`` that holds few others.
 
