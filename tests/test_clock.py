@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from radiotrace.functions import clock
 from radiotrace.functions.solar import with_twilight
-from tests import support
+from radiotrace.session import settings as session_settings
 from tests.support import STUDY, assert_rows, local, table, utc
 
 
@@ -78,7 +78,7 @@ def test_hand_written_times_do_not_depend_on_the_session_zone(spark, session_zon
         **dict.fromkeys(["2023-02-30 8:05", "2023-06-01 24:00", "2023-06-01 8:5", "lost", ""]),
         **dict.fromkeys(["2023-06-01 8:05\n", " 2023-06-01 8:05", "2023-06-01 8:05:00", None]),
     }
-    with support.settings(spark, {"spark.sql.session.timeZone": session_zone}):
+    with session_settings(spark, {"spark.sql.session.timeZone": session_zone}):
         parsed = evaluate(spark, "string", cases, clock.parse_local(F.col("x"), STUDY.zone))
         late_evening = [utc("2024-01-02 03:00"), utc("1969-12-31 03:00")]
         dates = evaluate(spark, "timestamp", late_evening, clock.local_date("x", STUDY.zone))
