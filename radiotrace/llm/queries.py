@@ -1,27 +1,31 @@
 """Each operator applied to a whole table of a folder, with a digest of its outcome per row.
 
 The tables are ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``pages``
-(page_id, url, html) and ``conversations`` (conv_id, turn, role, text), each as ``NAME.parquet``.
+(page_id, url, html), ``conversations`` (conv_id, turn, role, text), ``labels`` (doc_id, quality) and
+``embeddings`` (vec_id, embedding), each as ``NAME.parquet``.
 """
 
 from __future__ import annotations
 
 import operator
 from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiotrace.llm import bpe, language, quality
+from radiotrace.llm import bpe, language, quality, quality_classifier, whitening
 from radiotrace.llm.chat import render_maximal
+from radiotrace.llm.clustering import cluster_summary, k_means
 from radiotrace.llm.decontamination import contamination
+from radiotrace.llm.matrices import on_grid
 from radiotrace.llm.near_duplicates import duplicate_classes
 from radiotrace.llm.ngram_scoring import score_documents
 from radiotrace.llm.positional_index import build_index
 from radiotrace.llm.sharding import write_shards
 from radiotrace.llm.token_counts import count_tokens
 from radiotrace.llm.url_filter import judge_pages, rule_table
-from radiotrace.session import work_folder
+from radiotrace.session import staged, work_folder
 from radiotrace.sources.tables import read_table_as_stored
 
 N_SHARDS = 40
@@ -33,6 +37,9 @@ URL_RULES = (
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 )
+# Embeddings are put on an integer grid, so that sums over them are exact.
+GRID_SCALE = 64
+GRID_OFFSET = 1_000_000
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -136,6 +143,69 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = Non
     )
 
 
-def held_out() -> Column:
-    """Whether a document is in the quarter that is kept from training. One without an id is not."""
-    return F.expr("crc32(string(doc_id)) % 4 <=> 2")
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's whitened coordinate on each of the 32 leading components.
+
+    Beside it are the component's share of the variance, the check of the whole result against the
+    identity, and ``deviation``: the vector's exact squared distance from the mean, times ``n``
+    squared, or null if that does not fit a long.
+    """
+    on_far_grid = F.transform(on_grid(F.col("embedding"), GRID_SCALE), lambda x: x + GRID_OFFSET)
+    embeddings = read_table_as_stored(spark, data_dir, "embeddings")
+    points = embeddings.select("vec_id", on_far_grid.alias("x"))
+    model = whitening.fit(points, n_components=32, vector="x")
+    points = points.where(model.accepts(F.col("x")))
+    whitened = whitening.whiten(points, model, vector="x")
+    by_dimension = points.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col"))
+    sums = _array_of([total for _, total in sorted(by_dimension.collect())], "long")
+    n = F.lit(model.n_rows).cast("long")
+    offsets = F.zip_with("x", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(offsets, n * 0, lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    coordinates = whitened.withColumn("deviation", deviation).select("*", F.posexplode("whitened"))
+    return coordinates.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(_array_of(model.explained.tolist(), "double"), "pos").alias("explained"),
+        F.lit(whitening.identity_error(whitened, model)).alias("identity_error"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, by a model that never saw the third marked ``held_out``."""
+    docs, labels = (read_table_as_stored(spark, data_dir, name) for name in ("documents", "labels"))
+    measured, unseen = staged(quality_classifier.measure(docs)), held_out(parts=3, part=1)
+    model = quality_classifier.train(measured, labels.where(~unseen))
+    return measured.select(
+        "doc_id", unseen.alias("held_out"), model.score(F.col("statistics")).alias("score")
+    ).withColumn("predicted", F.expr("int(score >= 0.5)"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster of 16 after three rounds, with the inertias and a centroid digest.
+
+    An inertia that does not fit a long is null.
+    """
+    embeddings = read_table_as_stored(spark, data_dir, "embeddings")
+    found = k_means(embeddings, k=16, width=64, rounds=3, scale=GRID_SCALE, seed=1)
+    filled = dict(cluster_summary(found.assignments).select("cluster", "inertia").collect())
+    inertias = [str(filled.get(cluster, 0)) for cluster in range(len(found.centroids))]
+    digests = [sha256(",".join(map(str, row)).encode()).hexdigest() for row in found.centroids]
+    return found.assignments.withColumns(
+        {
+            "cluster_inertia": F.get(_array_of(inertias, "long"), "cluster"),
+            "inertia": F.lit(str(sum(map(int, inertias)))).try_cast("long"),
+            "centroid_sha256": F.get(_array_of(digests, "string"), "cluster"),
+        }
+    )
+
+
+def held_out(parts: int = 4, part: int = 2) -> Column:
+    """Whether a document is in the part that is kept from training. One without an id is not."""
+    return F.expr(f"crc32(string(doc_id)) % {parts} <=> {part}")
+
+
+def _array_of(values: list, kind: str) -> Column:
+    return F.lit(values).try_cast(f"array<{kind}>")

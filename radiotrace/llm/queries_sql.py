@@ -85,3 +85,33 @@ WITH RECURSIVE texts AS (
 )
 SELECT doc_id, min(other) AS class_id, count(*) AS class_size FROM reached GROUP BY doc_id
 """
+
+
+def _lloyd_round(number: int) -> str:
+    """Every point's nearest centroid by comparing it with all, and the centroids that follow."""
+    return f"""
+nearest{number} AS MATERIALIZED (
+    SELECT vec_id, x, cluster, list_sum([(x[i] - c[i]) * (x[i] - c[i]) FOR i IN range(1, 65)]) AS d
+    FROM points, centroids{number}
+    QUALIFY row_number() OVER (PARTITION BY place ORDER BY d, cluster) = 1),
+centroids{number + 1} AS MATERIALIZED (
+    SELECT cluster, coalesce(mean, c) AS c FROM centroids{number} LEFT JOIN (
+        SELECT cluster, list(((total - (total % n + n) % n) // n)::BIGINT ORDER BY i) AS mean
+        FROM (SELECT cluster, i, sum(x[i]) AS total, count(*) AS n
+              FROM nearest{number}, range(1, 65) dimensions(i) GROUP BY ALL)
+        GROUP BY cluster) USING (cluster))"""
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH points AS MATERIALIZED (
+    SELECT row_number() OVER () AS place, vec_id,
+        [floor(64 * e::DOUBLE)::BIGINT FOR e IN embedding] AS x
+    FROM embeddings WHERE len(embedding) = 64 AND len([e FOR e IN embedding IF isfinite(e)]) = 64),
+centroids0 AS (
+    SELECT row_number() OVER (ORDER BY sha256('1:' || vec_id), x) - 1 AS cluster, x AS c
+    FROM points QUALIFY cluster < 16),
+{",".join(map(_lloyd_round, range(4)))}
+SELECT vec_id, cluster::INTEGER AS cluster, d::BIGINT AS distance,
+    (sum(d) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(d) OVER ())::BIGINT AS inertia, sha256(array_to_string(c, ',')) AS centroid_sha256
+FROM nearest3 JOIN centroids3 USING (cluster)"""

@@ -1,5 +1,6 @@
 """Small corpora for the tests. All their text is made up."""
 
+import math
 import random
 import unicodedata
 from pathlib import Path
@@ -9,10 +10,11 @@ import duckdb
 from tests.support import assert_rows, rows_of, table
 
 DOCUMENTS = "doc_id long, text string"
+EMBEDDINGS = "vec_id long, embedding array<double>"
 # Names that the operators use for columns of their own.
 CLASHING = (
     "address block bucket copy count draw fingerprint key label n order part place record row "
-    "segment size span term text_key weight word a.b"
+    "segment size span term text_key weight word a.b cell cluster fold point statistics x"
 ).split()
 
 
@@ -55,10 +57,22 @@ def assert_extras_kept(result):
     assert all(set(result[name].to_pylist()) <= {"mine"} for name in CLASHING)
 
 
-def assert_matches_sql(result, sql, data_dir):
-    """Require the columns and rows of a DuckDB statement over the folder's documents."""
+def embeddings(spark, rows):
+    """Like ``documents``, for rows of an id and a vector."""
+    return documents(spark, rows, EMBEDDINGS)
+
+
+def unusable_vectors(width):
+    """Rows whose vector is missing, of another length, or has an entry that is no finite number."""
+    entries = (None, math.nan, math.inf, -math.inf)
+    vectors = [None, [], [1.0] * (width + 1), *([1.0] * (width - 1) + [odd] for odd in entries)]
+    return list(enumerate(vectors, 9000))
+
+
+def assert_matches_sql(result, sql, data_dir, name="documents"):
+    """Require the columns and rows of a DuckDB statement over one table of the folder."""
     with duckdb.connect() as database:
-        database.read_parquet(str(Path(data_dir, "documents.parquet"))).create_view("documents")
+        database.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
         expected = database.sql(sql).to_arrow_table()
     assert result.columns == expected.column_names
     assert_rows(result, rows_of(expected))
