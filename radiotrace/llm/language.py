@@ -2,26 +2,33 @@
 
 A word that any language knows is scored by its log frequency in each language. Any other word is
 scored by the mean over its known 5-grams; if it has none, over its 4-grams, and so on down to
-single letters (Jauhiainen, Linden and Jauhiainen, 2016). Prediction takes no shuffle.
+single letters (Jauhiainen, Linden and Jauhiainen, 2016).
+
+The model keeps every word and n-gram that it was trained on, each by a 64-bit hash. If it is
+measured to fit, it is broadcast and prediction takes no shuffle. Otherwise only its commonest words
+are, and the other words are joined to it, with the same result.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import accumulate, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiotrace.llm.arrays import (
-    SLICE_BYTES,
     bounds_of,
     flat_bytes,
     flat_lists,
+    lists_of,
     owners,
     ranges,
     sizes,
@@ -30,44 +37,62 @@ from radiotrace.llm.arrays import (
     strings_of,
     use_small_batches,
 )
-from radiotrace.llm.rows import lottery, text_or_empty
+from radiotrace.llm.matrices import matrix_of, vectors_of
+from radiotrace.llm.rows import lottery, text_key, text_or_empty
 from radiotrace.llm.words import Words, byte_classes, words_where
 from radiotrace.scaling.joins import join_lookup
-from radiotrace.session import staging
+from radiotrace.session import Stage, staged, staging
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 5
-# These bound the model in bytes. A longer word is learned and judged by its n-grams alone.
-LONGEST_WORD = 64
 MAX_LANGUAGES = 5_000
+BROADCAST_BYTES = 64 << 20
 
-_WHOLE_WORD = 0
+_WHOLE_WORD = LONGEST_NGRAM + 1
 _MARK, _LETTER = 1, 2
 # The relative frequency that a language is taken to have for a feature that it lacks.
 _FLOOR = 1e-7
+# A text is credited with so many familiar words, so that a few rare ones do not make it foreign.
+_BENEFIT_OF_DOUBT = 3
+_BYTES_PER_ENTRY = 14
+_SLICE_BYTES = 2 << 20
+_SPARK_HASH_SEED = 42
+# A text's evidence is these three numbers, its gain in each language, and its words known to each.
+_HAS_LETTER, _N_WORDS, _N_KNOWN, _GAINS = range(4)
 
 
 class LanguageModel(NamedTuple):
     """The languages, most common first, and their features.
 
-    Each feature has an ``n`` (0 for a word), its ``text``, and lists of the ``languages`` that have
-    it and their ``gains``: the log of its frequency over that of a missing feature.
+    Attributes:
+        coverage: For each language, the share of a new text's words that it can expect to know.
+        features: Each one's ``key``, its ``n`` (one more than any n-gram's for a word), and lists of
+            the ``languages`` that have it and their ``gains``: the log of its frequency over that
+            of a missing feature.
     """
 
     languages: list[str]
-    features: pa.Table
+    coverage: np.ndarray
+    features: DataFrame
+
+
+class _Entries(NamedTuple):
+    """An entry per feature and language that has it, in the order of the keys."""
+
+    keys: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
+    n_languages: int
 
 
-def train(
-    labelled: DataFrame, docs_per_language: int = 10_000, max_features: int = 600_000
-) -> LanguageModel:
+def train(labelled: DataFrame, docs_per_language: int = 10_000) -> LanguageModel:
     """Learn from the whole ``text`` of rows with a ``lang``; rows that lack either are skipped.
 
+    An empty table gives a model without languages.
+
     Args:
         docs_per_language: A language with more rows is sampled down to about so many, by a hash of
-            ``doc_id`` and ``text``. Copies of a text count once.
-        max_features: The bound on the model's size, shared equally among languages and kinds of
-            feature. Each keeps its most frequent ones, and on a tie the first in text order.
+            ``doc_id`` and ``text``. Copies of a text count once. Nothing of the sample is dropped.
 
     Raises:
         ValueError: If ``lang`` has more than ``MAX_LANGUAGES`` values.
@@ -91,56 +116,87 @@ def train(
             .groupBy("lang", "word")
             .agg(F.expr("sum(count) AS count"))
         )
-        features = stage(_with_ngrams(words))
-        totals = features.groupBy("lang", "n").agg(F.expr("sum(count) AS total"))
-        by_count = Window.partitionBy("lang", "n").orderBy(F.desc("count"), "text")
-        share = max_features // (max(len(languages), 1) * (LONGEST_NGRAM + 1))
-        best = features.withColumn("rank", F.row_number().over(by_count)).where(f"rank <= {share}")
+        occurrences = _features_of(words, "lang", "count").groupBy("lang", "n", "key")
+        counts = stage(occurrences.agg(F.expr("sum(count) AS count")))
+        # By Good and Turing, unseen words are as likely as all those that were seen just once.
+        totals = counts.groupBy("lang", "n").agg(
+            F.expr("sum(count) AS total"), F.expr("1 - count_if(count = 1) / sum(count) AS seen")
+        )
+        seen = dict(totals.where(F.col("n") == _WHOLE_WORD).select("lang", "seen").collect())
         number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-        gain = F.expr(f"greatest(ln(count / total / {_FLOOR}), 0)")
-        entry = F.struct(number.alias("i"), gain.alias("gain"))
-        table = (
-            best.join(totals, ["lang", "n"])
-            .groupBy("n", "text")
+        gain = F.expr(f"float(greatest(ln(count / total / {_FLOOR}), 0))")
+        entry = F.struct(number.cast("short").alias("i"), gain.alias("gain"))
+        features = staged(
+            counts.join(totals, ["lang", "n"])
+            .groupBy("n", "key")
             .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-            .selectExpr("n", "text", "entries.i AS languages", "entries.gain AS gains")
+            .selectExpr("key", "n", "entries.i AS languages", "entries.gain AS gains")
         )
-        return LanguageModel(languages, table.toArrow().combine_chunks())
+    return LanguageModel(languages, np.array([seen.get(name, 0.0) for name in languages]), features)
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify(
+    docs: DataFrame, model: LanguageModel, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 to 1, judged by the whole text and nothing else.
 
     The score is the best language's share of the evidence, times the share of the words about
-    which the model knows anything. A null text, one without letters, and any text under a model
-    that learned nothing get ``und`` and 0. Ties, as for an unknown script, go to the more common
-    language. Every row is kept, and input columns of the two names are replaced.
+    which the model knows anything. It is lowered further if more words had to back off than is usual
+    for that language, which gives away a language that was never learned.
+
+    A null text, one without letters, and any text under a model that learned nothing get ``und``
+    and 0. Ties, as for an unknown script, go to the more common language. Every row is kept, input
+    columns of the two names are replaced, and an empty table gives no rows.
+
+    Args:
+        broadcast_bytes: How much of the model each worker may hold. It does not affect the result.
     """
-    by_kind = [
-        model.features.filter(pc.field("n") == n).combine_chunks() for n in range(LONGEST_NGRAM + 1)
-    ]
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, by_kind))
-    predict = sliced_udf(
-        lambda texts: _predict(*shared.value, texts),
-        "lang_pred string, score double",
-        limit=SLICE_BYTES * 8 // max(len(model.languages), 8),
-    )
-    verdict = predict(text_or_empty())
-    return docs.withColumns({name: verdict[name] for name in ("lang_pred", "score")})
+    docs = docs.drop("lang_pred", "score")
+    if not model.languages:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    entries, complete = _entries_that_fit(model, broadcast_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast(entries)
+    width = _GAINS + 2 * len(model.languages)
+    limit = _SLICE_BYTES * 8 // max(len(model.languages), 8)
+    judge = partial(_verdicts, model.languages, model.coverage)
+
+    def verdict(evidence_of: Callable[[pa.Array], np.ndarray], source: Column) -> Column:
+        returns = "lang_pred string, score double"
+        return sliced_udf(lambda batch: judge(evidence_of(batch)), returns, limit, 1)(source)
+
+    if complete:
+        found = verdict(lambda texts: _all_evidence(shared.value, texts), text_or_empty())
+        return docs.withColumns({name: found[name] for name in ("lang_pred", "score")})
+    returns = "evidence array<double>, words array<string>, counts array<long>"
+    split = sliced_udf(lambda texts: _common_evidence(shared.value, texts), returns, limit, 1)
+    key = text_key().alias("text_key")
+    with staging(docs.sparkSession) as stage:
+        texts = docs.select(key, split(text_or_empty()).alias("split"))
+        texts = stage(texts.select("text_key", "split.*").dropDuplicates(["text_key"]))
+        found = verdict(partial(matrix_of, width=width), F.col("evidence")).alias("verdict")
+        verdicts = staged(_add_rare_words(texts, model, stage).select("text_key", found))
+    records = docs.select(F.struct("*").alias("record"), key, F.xxhash64("doc_id").alias("draw"))
+    judged = join_lookup(records, verdicts, ["text_key"], spread_by="draw")
+    return judged.select("record.*", "verdict.*")
 
 
 def keep_languages(
     docs: DataFrame, model: LanguageModel, wanted: list[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """The unchanged rows that are confidently in a ``wanted`` language, by default any learned one.
+    """The rows that are confidently in a ``wanted`` language, by default any learned one.
 
-    A model that learned nothing has no grounds to reject a text, unless it has no letters.
+    A null in a column ``lang`` is filled with the prediction; all else stays as it is. Null texts
+    and those without letters go. A model that learned nothing has no grounds to reject any other.
     """
     if not model.languages:
         return docs.where(text_or_empty().rlike(r"\p{L}"))
-    judged = identify(docs.select(F.struct("*").alias("record"), "text"), model)
+    judged = identify(docs.select(F.struct("*").alias("record"), "doc_id", "text"), model)
     accepted = F.col("lang_pred").isin(model.languages if wanted is None else wanted)
-    return judged.where(accepted & (F.col("score") >= min_score)).select("record.*")
+    record = F.col("record")
+    if "lang" in docs.columns:
+        record = record.withField("lang", F.coalesce(record["lang"], "lang_pred"))
+    kept = judged.where(accepted & (F.col("score") >= min_score))
+    return kept.select(record.alias("record")).select("record.*")
 
 
 def _letter_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -156,7 +212,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for rows in slices(sizes(texts), SLICE_BYTES):
+            for rows in slices(sizes(texts), _SLICE_BYTES):
                 words, _ = _letter_words(texts[rows])
                 lowered, counts = pa.array(words.lowered(), pa.string()), np.bincount(words.ids)
                 yield pa.record_batch(
@@ -164,49 +220,133 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _with_ngrams(words: DataFrame) -> DataFrame:
-    """Counts of the words and of their n-grams. Blanks mark a word's ends, but are no 1-grams."""
-    ngrams = (
-        words.selectExpr("lang", "count", "concat(' ', word, ' ') AS padded")
-        .selectExpr("*", f"explode(sequence(1, {LONGEST_NGRAM})) AS n")
-        .selectExpr("*", "explode(regexp_extract_all(padded, '(?=(.{' || n || '}))')) AS text")
+def _features_of(words: DataFrame, *kept: str) -> DataFrame:
+    """``n`` and ``key`` of each word and its n-grams. Blanks mark its ends, but are no 1-grams."""
+    ngrams = "regexp_extract_all(concat(' ', word, ' '), '(?=(.{' || n || '}))')"
+    return (
+        words.selectExpr("*", f"explode(sequence(1, {_WHOLE_WORD})) AS n")
+        .selectExpr(*kept, "n", f"explode(if(n = {_WHOLE_WORD}, array(word), {ngrams})) AS text")
         .where("text <> ' '")
-        .groupBy("lang", "n", "text")
-        .agg(F.expr("sum(count) AS count"))
+        .selectExpr(*kept, "n", "xxhash64(text) ^ n AS key")
     )
-    whole = words.where(F.length("word") <= LONGEST_WORD)
-    return ngrams.union(whole.selectExpr("lang", str(_WHOLE_WORD), "word", "count"))
 
 
-def _predict(languages: list[str], by_kind: list[pa.Table], texts: pa.Array) -> pa.Array:
-    words, has_letter = _letter_words(texts)
-    gains = _word_gains(by_kind, words.lowered(), max(len(languages), 1))
-    text_at, n_words = owners(words.bounds), np.maximum(np.diff(words.bounds), 1)
-    sums = np.array([np.bincount(text_at, column[words.ids], len(texts)) for column in gains.T])
-    known = np.bincount(text_at, gains.any(axis=1)[words.ids], len(texts)) / n_words
+def _entries_that_fit(model: LanguageModel, limit: int) -> tuple[_Entries, bool]:
+    """All features if they fit in so many bytes, else the commonest words; and which it is."""
+    rank = F.expr(f"if(n = {_WHOLE_WORD}, floor(array_max(gains)), -1)")
+    classes = sorted(model.features.groupBy(rank).agg(F.sum(F.size("gains"))).collect())[::-1]
+    needed = accumulate(n_entries * _BYTES_PER_ENTRY for _, n_entries in classes)
+    fitting = [value for (value, _), size in zip(classes, needed) if size <= limit]
+    table = model.features.where(rank.isin(fitting)).drop("n").toArrow()
+    (languages, bounds), (gains, _) = flat_lists(table["languages"]), flat_lists(table["gains"])
+    keys = table["key"].to_numpy()[owners(bounds)]
+    order = np.argsort(keys)
+    columns = keys[order], languages.to_numpy()[order], gains.to_numpy()[order]
+    return _Entries(*columns, len(model.languages)), len(fitting) == len(classes)
+
+
+def _verdicts(languages: list[str], coverage: np.ndarray, evidence: np.ndarray) -> pa.Array:
+    gains, familiar = np.hsplit(evidence[:, _GAINS:], 2)
+    has_letter, n_words = evidence[:, _HAS_LETTER] > 0, np.maximum(evidence[:, _N_WORDS], 1)
+    best = gains.round(6).argmax(axis=1)
     # Words are far from independent, so the evidence grows only with the root of their number.
-    score = known / np.exp((sums - sums.max(axis=0)) / np.sqrt(n_words)).sum(axis=0)
-    best = np.where(has_letter, sums.argmax(axis=0), len(languages))
-    columns = [pa.array([*languages, UNDETERMINED]).take(best), score * has_letter]
-    return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+    rivals = np.exp((gains - gains.max(axis=1)[:, None]) / np.sqrt(n_words)[:, None]).sum(axis=1)
+    found, expected = familiar[np.arange(len(best)), best], coverage[best] * n_words
+    as_usual = np.minimum((found + _BENEFIT_OF_DOUBT) / (expected + _BENEFIT_OF_DOUBT), 1)
+    score = evidence[:, _N_KNOWN] / n_words * as_usual / rivals
+    names = pa.array([*languages, UNDETERMINED]).take(np.where(has_letter, best, len(languages)))
+    return pa.StructArray.from_arrays([names, score * has_letter], ["lang_pred", "score"])
+
+
+def _all_evidence(entries: _Entries, texts: pa.Array) -> np.ndarray:
+    words, has_letter = _letter_words(texts)
+    by_word = _word_evidence(entries, pa.array(words.lowered(), pa.string()), shortest=1)
+    return _sum_by_text(by_word, words, has_letter)
+
+
+def _common_evidence(entries: _Entries, texts: pa.Array) -> pa.Array:
+    """Each text's ``evidence`` from the words at hand, and its other ``words`` with ``counts``."""
+    words, has_letter = _letter_words(texts)
+    lowered = pa.array(words.lowered(), pa.string())
+    by_word = _word_evidence(entries, lowered, shortest=_WHOLE_WORD)
+    rare = by_word[words.ids, _N_KNOWN] == 0
+    pairs, counts = np.unique(owners(words.bounds)[rare] << 32 | words.ids[rare], return_counts=True)
+    bounds = bounds_of(np.bincount(pairs >> 32, minlength=len(texts)))
+    others = lists_of(lowered.take(pairs.astype(np.int32)), bounds), lists_of(counts, bounds)
+    evidence = vectors_of(_sum_by_text(by_word, words, has_letter))
+    return pa.StructArray.from_arrays([evidence, *others], ["evidence", "words", "counts"])
+
+
+def _add_rare_words(texts: DataFrame, model: LanguageModel, stage: Stage) -> DataFrame:
+    """Complete the result of ``_common_evidence``. Each distinct word backs off just once."""
+    uses = texts.selectExpr("text_key", "inline(arrays_zip(words, counts)) AS (word, n_uses)")
+    uses = uses.withColumn("word_key", F.xxhash64("word"))
+    tried = _features_of(uses.select("word", "word_key").distinct(), "word_key")
+    found = stage(join_lookup(tried, model.features, ["n", "key"], spread_by="word_key"))
+    longest = (
+        found.groupBy("word_key", "n")
+        .count()
+        .groupBy("word_key")
+        .agg(F.expr("max(n) AS n"), F.expr("max_by(count, n) AS n_found"))
+    )
+    slots = (
+        f"stack(2, {_GAINS} + language, double(gain) / n_found,"
+        f" {_GAINS + len(model.languages)} + language, double(n = {_WHOLE_WORD})) AS (slot, value)"
+    )
+    by_word = stage(
+        found.join(longest, ["word_key", "n"])
+        .selectExpr("*", "inline(arrays_zip(languages, gains)) AS (language, gain)")
+        .selectExpr("word_key", slots)
+        .union(longest.selectExpr("word_key", str(_N_KNOWN), "1D"))
+        .groupBy("word_key", "slot")
+        .agg(F.expr("sum(value) AS value"))
+    )
+    return (
+        join_lookup(uses.drop("word"), by_word, ["word_key"], spread_by="text_key")
+        .selectExpr("text_key", "slot", "n_uses * value AS value")
+        .union(texts.select("text_key", F.posexplode("evidence")))
+        .groupBy("text_key", "slot")
+        .agg(F.expr("sum(value) AS value"))
+        .groupBy("text_key")
+        .agg(F.expr("sort_array(collect_list(struct(slot, value))).value AS evidence"))
+    )
+
+
+def _sum_by_text(by_word: np.ndarray, words: Words, has_letter: np.ndarray) -> np.ndarray:
+    text = owners(words.bounds)
+    sums = [np.bincount(text, column[words.ids], len(has_letter)) for column in by_word.T[_N_KNOWN:]]
+    return np.column_stack([has_letter, np.diff(words.bounds), *sums]).astype(float)
 
 
-def _word_gains(by_kind: list[pa.Table], words: list[str], n_languages: int) -> np.ndarray:
-    """Each word's gain in each language, from the longest kind of feature that knows part of it."""
-    gains = np.zeros((len(words), n_languages))
-    words, pending = pa.array(words, pa.string()), np.arange(len(words))
-    for n in (_WHOLE_WORD, *range(LONGEST_NGRAM, 0, -1)):
+def _word_evidence(entries: _Entries, words: pa.Array, shortest: int) -> np.ndarray:
+    """Each word's evidence, from the longest kind of feature that knows part of it."""
+    evidence = np.zeros((len(words), _GAINS + 2 * entries.n_languages), order="F")
+    pending = np.arange(len(words))
+    for n in range(_WHOLE_WORD, shortest - 1, -1):
         if not len(pending):
             break
         texts, word = (words, pending) if n == _WHOLE_WORD else _ngrams(words.take(pending), n)
-        found = pc.index_in(texts.cast(pa.string()), by_kind[n]["text"])
-        word, entries = word[np.asarray(found.is_valid())], by_kind[n].take(found.drop_null())
-        (language, bounds), (gain, _) = map(flat_lists, (entries["languages"], entries["gains"]))
-        n_found, word = np.bincount(word, minlength=len(pending)), word[owners(bounds)]
-        cells = pending[word] * n_languages + language.to_numpy()
-        np.add.at(gains.ravel(), cells, gain.to_numpy() / n_found[word])
+        first, n_entries = _look_up(entries, texts, n)
+        n_found = np.bincount(word[n_entries > 0], minlength=len(pending))
+        entry, word = ranges(first, n_entries), np.repeat(word, n_entries)
+        slot = _GAINS + entries.languages[entry].astype(np.int64)
+        np.add.at(evidence, (pending[word], slot), entries.gains[entry] / n_found[word])
+        evidence[pending[word], slot + entries.n_languages] = n == _WHOLE_WORD
+        evidence[pending, _N_KNOWN] = n_found > 0
         pending = pending[n_found == 0]
-    return gains
+    return evidence
+
+
+def _look_up(entries: _Entries, texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the entries of each feature begin, and how many there are."""
+    distinct = texts.cast(pa.large_binary()).dictionary_encode()
+    hashes = map(xxhash.xxh64_intdigest, np.asarray(distinct.dictionary), repeat(_SPARK_HASH_SEED))
+    keys = np.fromiter(hashes, np.uint64).view(np.int64) ^ n
+    # Searching in order keeps the table in the processor's cache.
+    keys, place = np.unique(keys, return_inverse=True)
+    first, end = (np.searchsorted(entries.keys, keys, side) for side in ("left", "right"))
+    place = place[distinct.indices.to_numpy()]
+    return first[place], (end - first)[place]
 
 
 def _ngrams(words: pa.Array, n: int) -> tuple[pa.Array, np.ndarray]:

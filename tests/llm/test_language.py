@@ -1,6 +1,9 @@
 """Language identification: words first, then ever shorter n-grams."""
 
+import math
+import re
 import zlib
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,8 +12,8 @@ from pyspark.sql import functions as F
 
 from radiotrace.llm import language
 from radiotrace.llm.queries import predicted_languages
-from tests.llm.corpus import ODD_ROWS, assert_extras_kept, documents
-from tests.support import assert_rows
+from tests.llm.corpus import ODD_ROWS, assert_extras_kept, documents, prose
+from tests.support import assert_rows, plan_of, rows_of
 
 LABELLED = "doc_id long, text string, lang string"
 # Two made-up languages. The word "kiki" belongs to the one whose other words it does not resemble.
@@ -60,8 +63,96 @@ def test_the_filter_keeps_confident_and_wanted_languages(spark, model):
     assert_rows(language.keep_languages(docs, model, ["spiky"]).select("doc_id"), [(2,)])
 
 
-def test_the_model_stays_within_its_bound(spark):
-    assert 0 < len(language.train(documents(spark, TRAINING, LABELLED), 10, 24).features) <= 24
+def features_of(word):
+    """The word, then its n-grams from the longest to the shortest."""
+    padded = f" {word} "
+    ngrams = [[padded[i : i + n] for i in range(len(word) + 3 - n)] for n in (5, 4, 3, 2)]
+    return [[word], *ngrams, list(word)]
+
+
+def by_definition(training, texts):
+    """Each text's language and score, for ``(text, lang)`` with the commonest language first."""
+    counts = {lang: [Counter() for _ in range(6)] for _, lang in training}
+    for text, lang in set(training):
+        for word in re.findall(r"[^\W\d_]+", text.lower()):
+            for counter, features in zip(counts[lang], features_of(word)):
+                counter.update(features)
+    totals = {lang: [counter.total() for counter in counts[lang]] for lang in counts}
+    for text in texts:
+        words, gains, n_known = re.findall(r"[^\W\d_]+", text.lower()), dict.fromkeys(counts, 0), 0
+        for word in words:
+            for kind, features in enumerate(features_of(word)):
+                if known := [f for f in features if any(f in c[kind] for c in counts.values())]:
+                    n_known += 1
+                    for lang in counts:
+                        shares = (counts[lang][kind][f] / totals[lang][kind] for f in known)
+                        gains[lang] += sum(math.log(max(s * 1e7, 1)) for s in shares) / len(known)
+                    break
+        best = max(gains, key=gains.get)
+        vocabulary = counts[best][0]
+        expected = len(words) * (1 - list(vocabulary.values()).count(1) / totals[best][0])
+        as_usual = min((sum(word in vocabulary for word in words) + 3) / (expected + 3), 1)
+        rivals = sum(math.exp((gain - gains[best]) / len(words) ** 0.5) for gain in gains.values())
+        yield text, best, n_known / len(words) * as_usual / rivals
+
+
+@pytest.fixture(scope="module")
+def two_dialects(spark):
+    training = [(prose(i, 150, 900), "wide") for i in range(3)] + [(prose(9, 200, 150), "narrow")]
+    return training, language.train(documents(spark, [(1, *row) for row in training], LABELLED))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [language.BROADCAST_BYTES, 3000, 0])
+def test_any_share_of_the_model_may_be_broadcast(spark, two_dialects, broadcast_bytes):
+    training, dialects = two_dialects
+    texts = [f"{prose(-i, i, 40 * i)} xwaex Xe qqq" for i in range(1, 40)] * 2
+    judged = language.identify(documents(spark, list(enumerate(texts))), dialects, broadcast_bytes)
+    assert ("Join" in plan_of(judged)) == (broadcast_bytes < language.BROADCAST_BYTES)
+    rows = judged.toArrow()
+    for found, expected in zip(
+        rows_of(rows.select(["text", "lang_pred", "score"])),
+        rows_of(pa.table(list(zip(*by_definition(training, texts))), ["text", "lang", "score"])),
+        strict=True,
+    ):
+        assert found == (*expected[:2], pytest.approx(expected[2], abs=1e-5))
+    assert_extras_kept(rows)
+
+
+def test_odd_rows_are_judged_alike_when_words_are_joined(spark, two_dialects):
+    docs, (_, dialects) = documents(spark, ODD_ROWS), two_dialects
+    assert_rows(language.identify(docs, dialects, 0), rows_of(language.identify(docs, dialects)))
+
+
+def test_a_very_long_word_is_learned_whole_and_a_tie_goes_to_the_commoner_language(spark):
+    long_word = "ab" * 500
+    training = [(1, f"{long_word} same", "a"), (2, "abab", "z"), (3, "same", "z")]
+    learned = language.train(documents(spark, training, LABELLED))
+    docs = documents(spark, [(1, long_word), (2, "same"), (3, "ab")])
+    judged = language.identify(docs, learned).select("doc_id", "lang_pred", F.round("score", 2))
+    assert rows_of(judged)[:2] == [(1, "a", 1.0), (2, "z", 0.5)]
+
+
+def test_a_large_language_is_sampled_and_a_small_one_is_not(spark):
+    rows = [(i, "x" + "a" * i, "large") for i in range(400)] + [(1, "b", "small")]
+    learned = language.train(documents(spark, rows, LABELLED), docs_per_language=40)
+    words = learned.features.where(f"n > {language.LONGEST_NGRAM}")
+    n_words = Counter(row.languages[0] for row in words.collect())
+    assert 20 < n_words[0] < 60 and n_words[1] == 1
+
+
+def test_latin_script_in_a_language_that_was_not_learned_is_dropped(spark, corpus_dir, sample):
+    # Made-up Polish and Finnish sentences, and a walk over the keyboard.
+    foreign = [
+        "Wczoraj wieczorem poszliśmy do lasu, a potem długo rozmawialiśmy o planach na wakacje.",
+        "Eilen illalla kävelimme metsässä ja puhuimme pitkään ensi kesän suunnitelmista.",
+        "asdf qwer zxcv uiop hjkl mnbv",
+    ]
+    corpus = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    learned = language.train(corpus.where("doc_id > 30"))
+    unseen = [(row["doc_id"], row["text"]) for row in sample("documents") if row["doc_id"] <= 30]
+    docs = documents(spark, [(None, text) for text in foreign] + unseen)
+    kept = [row.doc_id for row in language.keep_languages(docs, learned).collect()]
+    assert None not in kept and len(kept) >= 0.9 * len(unseen)
 
 
 def test_empty_tables(spark, model):
