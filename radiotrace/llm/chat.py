@@ -4,25 +4,25 @@ A chat service that logs the whole history with every request holds each convers
 at every length. A rolling hash over the turns gives each prefix of a conversation a 128-bit name.
 A conversation whose own name is that of another one's proper prefix is a snapshot of it, and an
 anti join drops it. Only digests are shuffled for this; the turns' text is shuffled once, to render.
+
+A conversation is one row of the result, so like a document it must fit in a task. Repeated messages
+collapse before the shuffle, and so do the hashes of an opening that many conversations share.
 """
 
 from __future__ import annotations
 
+import operator
 import re
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from radiotrace.llm.rows import text_or_empty
-from radiotrace.scaling.joins import join_lookup
-from radiotrace.session import staged
-
-TURNS_PER_PART = 512
+from radiotrace.llm.rows import let, text_or_empty
 
 # The order of the roles among messages that share a turn number.
 _ROLES = ["system", "user", "assistant"]
-_LANES = ("low", "high")
 
 
 class Template(NamedTuple):
@@ -37,41 +37,87 @@ class Template(NamedTuple):
 CHATML = Template("<|im_start|>", "\n", "<|im_end|>", "\n")
 
 
-def render_maximal(
-    turns: DataFrame, template: Template = CHATML, turns_per_part: int = TURNS_PER_PART
-) -> DataFrame:
-    """Render the conversations that no longer one begins with; of equal ones, the lowest id.
+def render_maximal(turns: DataFrame, template: Template = CHATML) -> DataFrame:
+    """``render`` the conversations that ``collapse_snapshots`` leaves, one row each."""
+    return render(collapse_snapshots(turns), template).select(
+        "conv_id", "text", "assistant_spans", "n_turns", "n_copies"
+    )
+
+
+def collapse_snapshots(turns: DataFrame) -> DataFrame:
+    """The conversations that no longer one begins with; of equal ones, that with the lowest id.
 
     Messages are in the order of ``turn``, with null last. Ties go by role (system, user, assistant,
     any other) and then by a hash of the text. A repeated row counts once. A null text is empty, a
     null role is ``unknown``, and a row without ``conv_id`` belongs to no conversation and is left
-    out. Texts of any length are compared and rendered whole, but the template's markers within them
-    get a zero-width space, so that a message cannot forge a turn. Other columns are ignored, and an
+    out. Texts and conversations of any length are compared whole. Other columns are ignored, and an
     empty table gives no rows.
 
     Args:
         turns: Integer ``conv_id`` and ``turn``, ``role`` and ``text``.
-        turns_per_part: A longer conversation gets a row for each such range of turn numbers, and
-            more where a range is crowded with ties, so that no task holds an endless one.
 
     Returns:
-        ``conv_id``; ``part``, from 0; the part's ``text`` and ``assistant_spans``, the ranges of
-        characters to train on, closer included; the whole conversation's ``n_turns``; and
+        ``conv_id``, its ``messages`` of ``role`` and ``text``, their number ``n_turns``, and
         ``n_copies``, the number of logged conversations that equal it.
     """
-    messages = _in_parts(_messages(turns), turns_per_part)
-    parts = staged(_number_parts(messages))
-    maximal = staged(_maximal(_prefix_hashes(parts)))
-    numbers = parts.select("conv_id", "span", "part")
-    kept = join_lookup(numbers, maximal, ["conv_id"], spread_by="part")
-    bodies = messages.groupBy("conv_id", "span").agg(
-        F.expr("sort_array(collect_set(struct(place, role, text))) AS messages")
-    )
-    return bodies.join(kept, ["conv_id", "span"]).select(
-        "conv_id", "part", *_rendered(F.col("messages"), template), "n_turns", "n_copies"
+    messages = _messages(turns).groupBy("conv_id")
+    digests = messages.agg(F.expr("sort_array(collect_set(place)).digest AS digests"))
+    bodies = messages.agg(F.expr("sort_array(collect_set(struct(place, message))) AS placed"))
+    return bodies.join(_maximal(_prefix_hashes(digests)), "conv_id").selectExpr(
+        "conv_id", "placed.message AS messages", "bigint(size(placed)) AS n_turns", "n_copies"
     )
 
 
+def split_between_exchanges(conversations: DataFrame, exchanges_per_part: int) -> DataFrame:
+    """Cut the ``messages`` of ``collapse_snapshots`` into rows with a ``part``, counted from 0.
+
+    An exchange ends where a user speaks after the assistant, so no answer loses its question. A
+    conversation of up to ``exchanges_per_part`` exchanges stays whole, as part 0.
+    """
+    if exchanges_per_part < 1:
+        raise ValueError("A part must hold at least one exchange.")
+    opens = "i = 0 OR m.role = 'user' AND get(messages, i - 1).role = 'assistant'"
+    exchanges = f"array_compact(transform(messages, (m, i) -> if({opens}, i, NULL)))"
+    length = "nvl(get(cuts, i + 1), size(messages)) - cut"
+    parts = f"transform(cuts, (cut, i) -> slice(messages, cut + 1, {length}))"
+    return conversations.selectExpr(
+        "*", f"filter({exchanges}, (_, i) -> i % {exchanges_per_part:d} = 0) AS cuts"
+    ).selectExpr("conv_id", f"posexplode({parts}) AS (part, messages)", "n_turns", "n_copies")
+
+
+def render(conversations: DataFrame, template: Template = CHATML) -> DataFrame:
+    """Replace ``messages`` with their ``text`` and its ``assistant_spans``.
+
+    The spans are the ranges of characters to train on, closer included. The template's markers
+    within a message get a zero-width space, so that it cannot forge a turn.
+    """
+    markers = [marker for marker in template if marker.strip()]
+    forged = f"(?s)(?={'|'.join(map(re.escape, markers)) or '(?!)'})."
+
+    def pieces(message: Column) -> Column:
+        role, text = (F.regexp_replace(message[f], forged, "$0\u200b") for f in ("role", "text"))
+        return F.struct(
+            F.concat(F.lit(template.opener), role, F.lit(template.separator)).alias("head"),
+            F.concat(text, F.lit(template.closer)).alias("body"),
+            (message["role"] == "assistant").alias("trained"),
+        )
+
+    def span(turn: Column, line_end: Column) -> Column:
+        end = line_end - len(template.trailer)
+        bounds = F.struct((end - F.length(turn["body"])).alias("start"), end.alias("end"))
+        return F.when(turn["trained"], bounds)
+
+    def joined(turns: Column) -> Column:
+        trailer = F.lit(template.trailer)
+        lines = F.transform(turns, lambda turn: F.concat(turn["head"], turn["body"], trailer))
+        line_ends = _running(F.transform(lines, lambda line: F.length(line)), operator.add)
+        spans = F.array_compact(F.zip_with(turns, line_ends, span))
+        return F.struct(F.array_join(lines, "").alias("text"), spans.alias("assistant_spans"))
+
+    rendered = let(F.transform("messages", pieces), joined)
+    return conversations.select("*", F.inline(F.array(rendered))).drop("messages")
+
+
 def _messages(turns: DataFrame) -> DataFrame:
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
     place = F.struct(
@@ -79,68 +125,25 @@ def _messages(turns: DataFrame) -> DataFrame:
         F.pmod(F.array_position(F.lit(_ROLES), role) - 1, F.lit(len(_ROLES) + 1)).alias("rank"),
         F.sha2(F.concat_ws(":", F.length(role), role, text_or_empty()), 256).alias("digest"),
     )
+    message = F.struct(role.alias("role"), text_or_empty().alias("text"))
     return turns.where("conv_id IS NOT NULL").select(
-        "conv_id", role.alias("role"), text_or_empty().alias("text"), place.alias("place")
-    )
-
-
-def _in_parts(messages: DataFrame, size: int) -> DataFrame:
-    """Add a ``span``, which rises with a message's place and is shared by a bounded number."""
-    messages = messages.withColumn("block", F.expr(f"place.turn div {size}"))
-    counts = staged(
-        messages.groupBy("conv_id", "block")
-        .agg(F.expr("count(*) AS count"), F.expr("count(DISTINCT place) AS n"))
-        .withColumn("length", F.expr("sum(n) OVER (PARTITION BY conv_id)"))
-    )
-    of_long_ones = counts.where(f"length > {size}").select("conv_id", "block", "n")
-    split = f"shiftright(bigint(conv(left(place.digest, 8), 16, 10)) * (n div {size}), 32)"
-    span = f"""CASE WHEN n IS NULL THEN array() WHEN n <= 4 * {size} THEN array(block)
-        ELSE array(block, place.turn, place.rank, {split}) END"""
-    return join_lookup(
-        messages, of_long_ones, ["conv_id", "block"], "left", spread_by="place", counts=counts
-    ).withColumn("span", F.expr(span))
-
-
-def _number_parts(messages: DataFrame) -> DataFrame:
-    """For each span: its ``part``, its messages' ``digests``, and how many messages precede it."""
-    in_order = Window.partitionBy("conv_id").orderBy("span")
-    return (
-        messages.groupBy("conv_id", "span")
-        .agg(F.expr("sort_array(collect_set(place)).digest AS digests"))
-        .select(
-            "*",
-            (F.row_number().over(in_order) - 1).alias("part"),
-            (F.sum(F.size("digests")).over(in_order) - F.size("digests")).alias("before"),
-            F.lead("span").over(in_order).isNull().alias("last"),
-        )
+        "conv_id", place.alias("place"), message.alias("message")
     )
 
 
-def _prefix_hashes(parts: DataFrame) -> DataFrame:
+def _prefix_hashes(conversations: DataFrame) -> DataFrame:
     """A row for every ``prefix`` of every conversation, which says if it is the ``whole``.
 
-    The hash is the running exclusive or of each message hashed with its position. That operation is
-    associative, so parts roll on their own, and only their totals are carried along a conversation.
+    Each half of the hash is the running exclusive or of the messages hashed with their positions.
     """
-    earlier_parts = "PARTITION BY conv_id ORDER BY part"
-    steps = ", ".join(f"xxhash64('{lane}', before + i, d) AS {lane}" for lane in _LANES)
-    totals = {lane: f"aggregate(steps, 0L, (all, step) -> all ^ step.{lane})" for lane in _LANES}
-    so_far = "PARTITION BY conv_id, part ORDER BY pos"
-    rolled = ", ".join(f"carried_{lane} ^ bit_xor({lane}) OVER ({so_far})" for lane in _LANES)
-    return (
-        parts.withColumn("steps", F.expr(f"transform(digests, (d, i) -> struct({steps}))"))
-        .withColumns(
-            {
-                f"carried_{lane}": F.expr(f"{total} ^ bit_xor({total}) OVER ({earlier_parts})")
-                for lane, total in totals.items()
-            }
-        )
-        .selectExpr("*", "if(last, size(steps) - 1, -1) AS end", "posexplode(steps) AS (pos, step)")
-        .selectExpr("*", "step.*")
-        .selectExpr(
-            "conv_id", f"array(before + pos + 1, {rolled}) AS prefix", "pos = `end` AS whole"
-        )
+    steps = "transform(digests, (digest, i) -> xxhash64('{}', i, digest))"
+    halves = (
+        _running(F.expr(steps.format(half)), lambda a, b: a.bitwiseXOR(b)).alias(half)
+        for half in ("low", "high")
     )
+    return conversations.select(
+        "conv_id", F.size("digests").alias("length"), F.posexplode(F.arrays_zip(*halves))
+    ).selectExpr("conv_id", "col AS prefix", "pos + 1 = length AS whole")
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
@@ -151,35 +154,19 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
         .agg(F.expr("min(conv_id) AS conv_id"), F.expr("count(*) AS n_copies"))
     )
     continued = prefixes.where("NOT whole").select("prefix").distinct()
-    return wholes.join(continued, "prefix", "left_anti").selectExpr(
-        "conv_id", "prefix[0] AS n_turns", "n_copies"
-    )
+    return wholes.join(continued, "prefix", "left_anti").drop("prefix")
 
 
-def _rendered(messages: Column, template: Template) -> tuple[Column, Column]:
-    markers = [marker for marker in template if marker.strip()]
-    forged = f"(?s)(?={'|'.join(map(re.escape, markers)) or '(?!)'})."
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running totals of an array that is not empty, in ``n log n`` steps by doubling."""
 
-    def pieces(message: Column) -> Column:
-        role, text = (F.regexp_replace(message[f], forged, "$0\u200b") for f in ("role", "text"))
-        return F.struct(
-            F.concat(F.lit(template.opener), role, F.lit(template.separator)).alias("head"),
-            F.concat(text, F.lit(template.closer)).alias("body"),
-            (message["role"] == "assistant").alias("trained"),
+    def doubled(totals: Column, level: Column) -> Column:
+        reach = F.pow(2, level).cast("int")
+        return F.transform(
+            totals, lambda total, i: F.coalesce(combine(total, F.get(totals, i - reach)), total)
         )
 
-    def state(at: Column, spans: Column) -> Column:
-        return F.struct(at.alias("at"), spans.alias("spans"))
-
-    def advance(so_far: Column, turn: Column) -> Column:
-        start = so_far["at"] + F.length(turn["head"])
-        end = start + F.length(turn["body"])
-        more = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(turn["trained"], more).otherwise(so_far["spans"])
-        return state(end + len(template.trailer), spans)
-
-    turns = F.transform(messages, pieces)
-    lines = F.transform(turns, lambda t: F.concat(t["head"], t["body"], F.lit(template.trailer)))
-    nothing = state(F.lit(0), F.array().cast("array<struct<start: int, end: int>>"))
-    spans = F.aggregate(turns, nothing, advance)["spans"]
-    return F.array_join(lines, "").alias("text"), spans.alias("assistant_spans")
+    def scan(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(start)))), start, doubled)
+
+    return let(values, scan)

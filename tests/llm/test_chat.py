@@ -5,7 +5,13 @@ from collections import defaultdict
 
 import pytest
 
-from radiotrace.llm.chat import Template, render_maximal
+from radiotrace.llm.chat import (
+    Template,
+    collapse_snapshots,
+    render,
+    render_maximal,
+    split_between_exchanges,
+)
 from radiotrace.llm.queries import maximal_conversations
 from tests.llm.corpus import documents
 from tests.support import assert_rows, assert_scalable
@@ -24,22 +30,18 @@ def by_comparing_all(rows):
             yield conv_id, "".join(chat), len(chat), len(alike)
 
 
-def whole(parts):
-    texts = defaultdict(str)
-    for row in sorted(parts.collect()):
-        texts[row.conv_id, row.n_turns, row.n_copies] += row.text
-    return sorted((conv_id, text, *counts) for (conv_id, *counts), text in texts.items())
+def whole(rendered):
+    return sorted(map(tuple, rendered.drop("assistant_spans").collect()))
 
 
-@pytest.mark.parametrize("turns_per_part", [2, 512])
-def test_just_the_maximal_conversations_remain(spark, no_broadcast, turns_per_part):
+def test_just_the_maximal_conversations_remain(spark, no_broadcast):
     chance, rows = random.Random(0), []
     for conv_id in range(150):
         numbers = sorted(chance.sample(range(-4, 12), chance.randint(1, 6)))
         for i, number in enumerate(numbers):
             rows.append((conv_id, number, ["user", "assistant"][i % 2], chance.choice("ab")))
     logged = documents(spark, rows + rows[:50], TURNS)
-    rendered = render_maximal(logged, turns_per_part=turns_per_part)
+    rendered = render_maximal(logged)
     assert whole(rendered) == sorted(by_comparing_all(rows))
     assert_scalable(rendered)
 
@@ -60,12 +62,33 @@ def test_nulls_ties_and_long_texts(spark):
     )
 
 
-def test_a_conversation_crowded_with_ties_is_split(spark):
-    rows = [(conv_id, None, "user", str(i)) for conv_id in (1, 2) for i in range(600)]
-    parts = render_maximal(documents(spark, rows, TURNS), BARE, turns_per_part=20).collect()
-    assert {(row.conv_id, row.n_turns, row.n_copies) for row in parts} == {(1, 600, 2)}
-    sizes = [row.text.count(";") for row in parts]
-    assert sum(sizes) == 600 and max(sizes) < 45
+def test_a_conversation_crowded_with_ties_is_one_row(spark):
+    rows = [(conv_id, None, "user", str(i)) for conv_id in (1, 2) for i in range(3000)]
+    [row] = render_maximal(documents(spark, rows, TURNS), BARE).collect()
+    assert (row.conv_id, row.n_turns, row.n_copies, row.text.count(";")) == (1, 3000, 2, 3000)
+
+
+@pytest.mark.parametrize("length", [512, 513, 20_000])
+def test_sparsely_numbered_turns_give_one_row_at_every_length(spark, length):
+    roles = ["user", "assistant"]
+    rows = [(cut, 1000 * i, roles[i % 2], str(i)) for cut in (0, 1) for i in range(length - cut)]
+    [row] = render_maximal(documents(spark, rows, TURNS), BARE).collect()
+    assert row.text == "".join(f"{role}:{text};" for *_, role, text in rows[:length])
+    assert [row.text[a:b] for a, b in row.assistant_spans] == [f"{i};" for i in range(1, length, 2)]
+
+
+def test_splitting_keeps_each_answer_with_its_question(spark):
+    roles = "system user assistant user user assistant tool assistant user assistant user".split()
+    rows = [(1, 1000 * i, role, "") for i, role in enumerate(roles)] + [(2, 0, "assistant", "")]
+    parts = split_between_exchanges(collapse_snapshots(documents(spark, rows, TURNS)), 2)
+    assert_rows(
+        render(parts, Template("", "", " ")).select("conv_id", "part", "text"),
+        [
+            (1, 0, "system user assistant user user assistant tool assistant "),
+            (1, 1, "user assistant user "),
+            (2, 0, "assistant "),
+        ],
+    )
 
 
 def test_spans_cover_the_answers_and_a_message_cannot_forge_one(spark):
