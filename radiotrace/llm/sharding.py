@@ -16,28 +16,34 @@ from pyspark.sql import functions as F
 
 from radiotrace.llm.rows import let, other_columns, text_or_empty
 from radiotrace.scaling.joins import join_lookup
-from radiotrace.session import staged
+from radiotrace.session import Stage, staged, staging
 
 BUCKET_BYTES = 16 << 20
 
 # What a record takes in memory beside its text.
 _RECORD_OVERHEAD = 128
-# Identical records hash alike. Up to this many stay together; more are numbered and scattered.
-_COPIES_TOGETHER = 16
 _COPIES_PER_TASK = 100_000
 # Bucket offsets are summed within so many ranges of buckets, and then across the ranges.
 _RANGES = 256
 
 
 def shuffle_into_shards(
-    docs: DataFrame, n_shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame,
+    n_shards: int,
+    seed: int = 0,
+    bucket_bytes: int = BUCKET_BYTES,
+    stage: Stage = staged,
 ) -> DataFrame:
     """Give every row a ``shard`` and a ``slot``, its place from 0 within the shard.
 
     Shards differ by at most one row. The order depends only on the rows and the arguments, not on
-    how the input is partitioned. Every row is kept as it is, including repeated rows and those with
-    a null id or text, and a text larger than ``bucket_bytes`` only enlarges its bucket. An empty
-    table gives no rows. Input columns named ``shard`` or ``slot`` are replaced.
+    how the input is partitioned. Every row is kept as it is, including those with a null id or
+    text. Repeated rows are placed independently, and a text larger than ``bucket_bytes`` only
+    enlarges its bucket. An empty table gives no rows. Input columns named ``shard`` or ``slot`` are
+    replaced.
+
+    Args:
+        stage: Where the tables go that the result reads.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -49,15 +55,15 @@ def shuffle_into_shards(
         F.xxhash64(content, F.isnull("text")).alias("fingerprint"),
         (F.octet_length(text_or_empty()).cast("long") + _RECORD_OVERHEAD).alias("size"),
     )
-    census = staged(
+    census = stage(
         records.groupBy("fingerprint").agg(F.expr("count(*) AS count"), F.expr("sum(size) AS size"))
     )
     [(total_bytes,)] = census.selectExpr("nvl(sum(size), 0)").collect()
     n_buckets = max(n_shards, math.ceil(total_bytes / bucket_bytes))
     bucket = F.pmod(F.xxhash64(F.lit(seed), "fingerprint", "copy"), F.lit(n_buckets)).cast("int")
 
-    records, census = _number_copies(records, census)
-    counts = staged(census.groupBy(bucket.alias("bucket")).agg(F.expr("int(sum(count)) AS n")))
+    records, census = _number_copies(records, census, stage)
+    counts = stage(census.groupBy(bucket.alias("bucket")).agg(F.expr("int(sum(count)) AS n")))
     buckets, n_rows = _with_offsets(counts, n_buckets)
     orders = buckets.repartitionById(n_buckets, "bucket").select(
         "bucket", "offset", fisher_yates(F.col("n"), F.lit(seed), F.col("bucket")).alias("places")
@@ -85,8 +91,9 @@ def write_shards(
 
     Each file is one shuffled bucket, or the part of it that falls into the shard, in slot order.
     """
-    shuffled = shuffle_into_shards(docs, n_shards, seed, bucket_bytes)
-    shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    with staging(docs.sparkSession) as stage:
+        shuffled = shuffle_into_shards(docs, n_shards, seed, bucket_bytes, stage)
+        shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
     return docs.sparkSession.read.schema(shuffled.schema).parquet(folder)
 
 
@@ -132,17 +139,19 @@ def fisher_yates(n: Column, *seeds: Column) -> Column:
     return let(let(swaps, with_next_steps), follow)
 
 
-def _number_copies(records: DataFrame, census: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add a ``copy`` to both tables that tells apart the copies of an often repeated record."""
+def _number_copies(
+    records: DataFrame, census: DataFrame, stage: Stage
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``copy`` to both tables, counted from 0, since identical records would hash alike."""
     first = F.lit(0).cast("long").alias("copy")
-    crowded = census.where(F.col("count") > _COPIES_TOGETHER).select("fingerprint")
+    crowded = census.where("count > 1").select("fingerprint")
     if crowded.isEmpty():
         return records.select("*", first), census.select("*", first)
     usual, repeated = (
         join_lookup(records, crowded, ["fingerprint"], how, spread_by="size", counts=census)
         for how in ("left_anti", "left_semi")
     )
-    numbered = staged(
+    numbered = stage(
         repeated.groupBy("fingerprint", "content")
         .agg(F.expr("first(record) AS record"), F.expr("count(*) AS n"))
         .selectExpr("*", f"explode(sequence(0L, n - 1, {_COPIES_PER_TASK})) AS start")
@@ -153,7 +162,7 @@ def _number_copies(records: DataFrame, census: DataFrame) -> tuple[DataFrame, Da
             f"explode(sequence(start, least(start + {_COPIES_PER_TASK}, n) - 1)) AS copy",
         )
     )
-    others = census.where(F.col("count") <= _COPIES_TOGETHER).select("fingerprint", first, "count")
+    others = census.where("count = 1").select("fingerprint", first, "count")
     return (
         usual.select("record", "fingerprint", first).union(numbered),
         others.union(numbered.selectExpr("fingerprint", "copy", "1")),

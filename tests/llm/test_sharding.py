@@ -1,15 +1,18 @@
 """The external shuffle loses nothing, balances its shards and really is Fisher-Yates."""
 
+import os
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import functions as F
 
 from radiotrace.llm.queries import shuffled_shards
 from radiotrace.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
+from radiotrace.session import shared_folder
 from tests.llm.corpus import ODD_ROWS, assert_extras_kept, documents
 from tests.support import assert_rows, assert_scalable, plan_of, rows_of
 
@@ -31,13 +34,49 @@ def test_the_places_are_those_of_swapping_step_by_step(spark):
         assert [items.index(item) for item in sorted(items)] == places
 
 
+def spark_hash(*values):
+    """Spark's xxhash64 of texts and of ``(integer, width in bytes)``."""
+    state = 42
+    for value in values:
+        is_text = isinstance(value, str)
+        data = value.encode() if is_text else value[0].to_bytes(value[1], "little", signed=True)
+        state = xxhash.xxh64_intdigest(data, state)
+    return state - (state >> 63 << 64)
+
+
+def test_shards_and_slots_are_those_of_a_plain_two_pass_shuffle(spark):
+    rows, n_shards, seed = [(i % 40, f"text {i % 40}") for i in range(70)], 6, 5
+    buckets, copies = [[] for _ in range(n_shards)], Counter()
+    for row in sorted(rows):
+        fingerprint = spark_hash(row[1], f'{{"doc_id":{row[0]}}}', (0, 4))
+        buckets[spark_hash((seed, 4), (fingerprint, 8), (copies[row], 8)) % n_shards].append(row)
+        copies[row] += 1
+    for number, bucket in enumerate(buckets):
+        for i in range(len(bucket)):
+            j = spark_hash((seed, 4), (number, 4), (i, 4)) % (i + 1)
+            bucket[i], bucket[j] = bucket[j], bucket[i]
+    shards = [place * n_shards // len(rows) for place in range(len(rows))]
+    placed = enumerate(zip(sum(buckets, []), shards))
+    expected = [(*row, shard, place - shards.index(shard)) for place, (row, shard) in placed]
+    docs = documents(spark, rows).select("doc_id", "text")
+    assert_rows(shuffle_into_shards(docs, n_shards, seed), expected)
+
+
+def test_two_identical_rows_are_placed_independently(spark):
+    docs = spark.range(1000).selectExpr("id div 2 AS doc_id", "'twice' AS text")
+    together = shuffle_into_shards(docs, 10).groupBy("doc_id", "shard").count().where("count = 2")
+    assert 25 < together.count() < 80
+
+
 def test_all_orders_are_equally_likely(spark):
     orders = spark.range(12_000).groupBy(fisher_yates(F.lit(4), F.col("id"))).count().collect()
     assert len(orders) == 24 and all(400 < n < 600 for _, n in orders)
 
 
 def test_odd_rows_are_all_written_in_slot_order(spark, tmp_path):
+    before = set(os.listdir(shared_folder(spark)))
     written = write_shards(documents(spark, ODD_ROWS), str(tmp_path / "out"), 3).toArrow()
+    assert set(os.listdir(shared_folder(spark))) == before
     assert_rows(written.select(["doc_id", "text"]), ODD_ROWS)
     assert_even_and_gapless(written, 3)
     assert_extras_kept(written)
