@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiotrace.llm import urls
-from radiotrace.scaling.components import component_labels
+from radiotrace.llm.aliases import alias_sets
 from radiotrace.scaling.joins import join_lookup
 from radiotrace.session import Stage, staged, staging
 
@@ -100,19 +100,15 @@ def _best_rules(distinct_urls: DataFrame, rules: DataFrame) -> DataFrame:
 def _aliases_of_blocked(links: DataFrame, ruled: DataFrame, stage: Stage) -> DataFrame:
     """Each ``address`` that edges connect to blocked URLs, with the lowest as ``alias_of``."""
     decided = stage(
-        ruled.groupBy(urls.address(F.col("url")).alias("vertex")).agg(
+        ruled.groupBy(urls.address(F.col("url")).alias("address")).agg(
             F.expr("bool_or(verdict = 'allow') AS allowed"), F.expr("min(url) AS url")
         )
     )
     ends = urls.address(F.col("target")).alias("a"), urls.address(F.col("url")).alias("b")
     edges = stage(links.select(*ends).distinct()).where("a <> b")
     for end, other in ("ab", "ba"):
-        allowed = decided.where("allowed").select(F.col("vertex").alias(end))
+        allowed = decided.where("allowed").select(F.col("address").alias(end))
         edges = join_lookup(edges, allowed, [end], "left_anti", spread_by=other)
-    labels = component_labels(stage(edges), stage)
-    blocked = stage(
-        labels.join(decided, "vertex").groupBy("component").agg(F.expr("min(url) AS alias_of"))
-    )
-    return join_lookup(labels, blocked, ["component"], spread_by="vertex").selectExpr(
-        "vertex AS address", "alias_of"
-    )
+    sets = alias_sets(edges, stage)
+    blocked = sets.join(decided, "address").groupBy("root").agg(F.expr("min(url) AS alias_of"))
+    return join_lookup(sets, stage(blocked), ["root"], spread_by="address").drop("root")

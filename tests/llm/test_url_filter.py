@@ -1,5 +1,6 @@
 """URL rules, and how blocks spread to aliases. All addresses and pages are made up."""
 
+import random
 from urllib.parse import urljoin, urlsplit
 
 from pyspark.sql import functions as F
@@ -82,6 +83,30 @@ def test_chains_cycles_and_stars_of_logged_redirects(spark, no_broadcast):
     )
 
 
+def test_blocks_spread_as_by_union_find_on_a_random_graph(spark):
+    chance = random.Random(4)
+    sites = chance.choices(["plain.com/", "spam.net/", "example.net/en/"], [85, 3, 12], k=600)
+    addresses = [f"http://{site}{number}" for number, site in enumerate(sites)]
+    log = [tuple(chance.choices(addresses, k=2)) for _ in range(420)]
+    leader = {url: url for url in addresses}
+
+    def find(url):
+        return url if leader[url] == url else find(leader[url])
+
+    for a, b in log:
+        if "/en/" not in a + b:
+            leader[find(a)] = find(b)
+    cause = {find(url): url for url in sorted(addresses, reverse=True) if "spam" in url}
+    expected = [
+        (url, "block" if blocked else "allow", blocked if "plain" in url else None)
+        for url, blocked in zip(addresses, map(cause.get, map(find, addresses)))
+    ]
+    pages = table(spark, PAGES, [(number, url, None) for number, url in enumerate(addresses)])
+    judged = judge_pages(pages, rule_table(spark, URL_RULES), table(spark, REDIRECTS, log))
+    assert_rows(judged.select("url", "verdict", "alias_of"), expected)
+    assert sum(bool(alias_of) for *_, alias_of in expected) > 50
+
+
 def test_links_resolve_as_in_a_browser(spark):
     bases = ["https://h.com", "https://h.com/a/b/c?q=1"]
     links = ["x", "./x", "../x", "../../../x", "/x?y", "//o.com/x", "?p=2", "ftp://o.com/"]
