@@ -22,12 +22,6 @@ from radiotrace.session import staging
 REPEAT_WINDOW = 5
 SAMPLE_SIZE = 1_000
 
-# English terms of personal abuse. Some are harmless alone, so the rule asks for several.
-INSULTS = (
-    "asshole bastard bitch clown cretin dimwit disgusting dumbass halfwit idiot imbecile jackass "
-    "loser lowlife moron pathetic scum scumbag stupid trash twat vermin wanker worthless"
-).split()
-
 _WORD = r"[^\x20\x09-\x0D]+"
 
 Measure = Callable[[Column], Column]
@@ -58,12 +52,6 @@ def n_capitals(text: Column) -> Column:
     return _n_matching(text, r"\p{Lu}")
 
 
-def n_insults(text: Column) -> Column:
-    """The number of occurrences of ``INSULTS`` as words, in any case."""
-    pattern = F.lit(rf"\b(?:{'|'.join(INSULTS)})\b")
-    return F.size(F.regexp_extract_all(F.lower(text), pattern, 0))
-
-
 def n_lines(text: Column) -> Column:
     """The number of lines that hold a word."""
     return F.size(_lines(text))
@@ -128,7 +116,6 @@ RULES = (
     Rule("word_length", [word_chars, n_words], lambda chars, n: ~chars.between(2 * n, 15 * n)),
     Rule("few_letters", [n_letters, word_chars], lambda letters, chars: 5 * letters < 2 * chars),
     Rule("shouting", [n_capitals, word_chars], lambda capitals, chars: 2 * capitals > chars),
-    Rule("abusive", [n_insults, n_words], lambda hits, words: (hits > 1) & (1000 * hits > words)),
 )
 
 
@@ -189,7 +176,8 @@ def judge(
 
     Each row is judged alone by its whole text, so repeated rows get one verdict. A null text is
     empty, and so too short. If several rules would reject a text, the one named depends on the
-    measured order. Every row is kept, and input columns of the added names are replaced.
+    measured order. Every row is kept, input columns of the added names are replaced, and an empty
+    table gives no rows.
     """
     order = [profile.rule for profile in profile_rules(docs, rules, report, sample_size)]
     return _with_measures(docs, report).withColumn("rejected_by", first_rejection(order, report))
@@ -198,7 +186,10 @@ def judge(
 def keep_good(
     docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size: int = SAMPLE_SIZE
 ) -> DataFrame:
-    """The unchanged rows that no rule rejects."""
+    """The unchanged rows whose whole text no rule rejects; an empty table gives none.
+
+    A null text is empty, and so too short. Repeated rows all stay or all go.
+    """
     order = [profile.rule for profile in profile_rules(docs, rules, sample_size=sample_size)]
     return docs.where(first_rejection(order).isNull())
 

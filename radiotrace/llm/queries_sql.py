@@ -1,7 +1,5 @@
 """The results of some corpus queries in plain DuckDB SQL, for tables with unique ids."""
 
-from radiotrace.llm.quality import INSULTS
-
 _WORDS = r"regexp_extract_all(lower(coalesce(text, '')), '[\pL\pM\pN]+')"
 
 BACKOFF_SCORES = f"""
@@ -58,9 +56,7 @@ SELECT doc_id, len(w) AS n_words,
     NOT base_failed AND 2 * n_dup_lines <= len(l) AND 10 * n_symbols <= n_words + 20
         AND word_chars BETWEEN 2 * n_words AND 15 * n_words
         AND 5 * length(regexp_replace(t, '[^\pL\pM]', '', 'g')) >= 2 * word_chars
-        AND 2 * len(regexp_extract_all(t, '\p{{Lu}}')) <= word_chars
-        AND len(regexp_extract_all(lower(t), '\b({"|".join(INSULTS)})\b'))
-            <= greatest(1, n_words / 1000) AS kept
+        AND 2 * len(regexp_extract_all(t, '\p{{Lu}}')) <= word_chars AS kept
 FROM split LEFT JOIN repeats USING (doc_id)
 """
 

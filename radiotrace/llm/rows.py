@@ -48,6 +48,7 @@ def lottery(*columns: Column | str) -> Column:
 
 
 def sample_texts(docs: DataFrame, size: int) -> DataFrame:
-    """The ``text`` of about ``size`` rows from all over a table, and never of more."""
-    share = min(1.0, size / max(docs.count(), 1))
-    return docs.select(text_or_empty().alias("text")).sample(share, seed=0).limit(size)
+    """The ``text`` of about ``size`` rows, and never of more. One table always gives the same."""
+    draw = lottery(text_or_empty(), *{"doc_id"}.intersection(docs.columns))
+    drawn = docs.select(text_or_empty().alias("text"), draw.alias("draw"))
+    return drawn.where(F.col("draw") * docs.count() < size).orderBy("draw").limit(size).drop("draw")

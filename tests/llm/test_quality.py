@@ -9,11 +9,12 @@ from radiotrace.llm import quality
 from radiotrace.llm.quality import Rule
 from radiotrace.llm.queries import quality_verdicts
 from radiotrace.llm.queries_sql import QUALITY_VERDICTS
+from radiotrace.llm.rows import sample_texts
 from tests.llm.corpus import ODD_ROWS, assert_extras_kept, assert_matches_sql, documents, prose
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, rows_of
 
 GOOD = prose("good", 60)
-# Text that is spoiled on purpose, and made-up abuse.
+# Text that is spoiled on purpose.
 BAD = {
     "too_short": prose("short", 9),
     "repetitive": f"{GOOD} {GOOD}",
@@ -22,7 +23,6 @@ BAD = {
     "word_length": " ".join(word * 5 for word in GOOD.split()),
     "few_letters": " ".join(map(str, range(1000, 1060))),
     "shouting": GOOD.upper(),
-    "abusive": f"{GOOD}, you Stupid halfwit",
 }
 
 
@@ -48,7 +48,7 @@ def test_the_measures_of_odd_and_repetitive_texts(spark):
 
 
 def test_each_rule_catches_its_own_kind_in_any_order(spark):
-    cases = [*BAD.items(), (None, GOOD), (None, f"{GOOD} take out the trash")]
+    cases = [*BAD.items(), (None, GOOD), (None, f"{GOOD} put trash in the trash bin")]
     docs = documents(spark, cases, "kind string, text string")
     for rules in (quality.RULES, quality.RULES[::-1]):
         assert all(a == b for a, b in docs.select("kind", quality.first_rejection(rules)).collect())
@@ -85,6 +85,12 @@ def test_rules_are_ordered_by_rejections_per_cost(spark):
     assert [round(profile.selectivity, 1) for profile in profiles] == [0.5, 0.6, 0.0]
 
 
+def test_the_sample_does_not_depend_on_the_partitioning(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "string(id) AS text")
+    sample = rows_of(sample_texts(docs, 50))
+    assert 30 < len(sample) <= 50 and sample == rows_of(sample_texts(docs.repartition(7), 50))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert quality.keep_good(documents(spark, []), quality.BASE_RULES).isEmpty()
 
