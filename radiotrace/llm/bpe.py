@@ -39,7 +39,8 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Add ``token_ids``: the whole ``text`` as the tokenizers library encodes it.
 
     No special tokens are added, but their strings in a text become those tokens. A null or empty
-    text has no tokens. Every row is kept, and an input column named ``token_ids`` is replaced.
+    text has no tokens. Every row is kept, and an input column named ``token_ids`` is replaced. An
+    empty table gives no rows.
 
     Args:
         tokenizer: The path of the tokenizer's file; see ``load_vocabulary``.
@@ -53,7 +54,8 @@ def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Add ``decoded``: the text that ``token_ids`` spell, special tokens included.
 
     Unknown and null ids are skipped, a null list is empty, and bytes that are not UTF-8 become
-    U+FFFD. Every row is kept, and an input column named ``decoded`` is replaced.
+    U+FFFD. Every row is kept, and an input column named ``decoded`` is replaced. An empty table
+    gives no rows.
     """
     shared = rows.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer).spellings)
     spell = sliced_udf(lambda lists: _decode_lists(shared.value, lists), "string", SLICE_BYTES // 8)

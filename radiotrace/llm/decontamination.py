@@ -37,7 +37,8 @@ def contamination(
 
     Rows with a null or repeated id are judged each by its own text, of any length. A null or empty
     text has no words and is clean, as is every text if the benchmark is empty. Items that share an
-    id are one item; an item without an id hits words, but is not listed. Other columns are ignored.
+    id are one item; an item without an id hits words, but is not listed. Other columns are ignored,
+    and an empty corpus gives no rows.
 
     Returns:
         ``doc_id``, ``text_key``, ``n_words``; ``n_hit``, the words inside an exact occurrence of a
@@ -83,7 +84,10 @@ def contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
 ) -> DataFrame:
-    """The rows, with all their columns, in which no window of a benchmark item occurs exactly."""
+    """The rows, with all their columns, in which no window of a benchmark item occurs exactly.
+
+    Each row is judged by its whole text. Null and empty texts stay, and an empty table gives none.
+    """
     spark = docs.sparkSession
     with temporary_folder(spark, shared_folder(spark)) as folder:
         report = contamination(build_index(docs, f"{folder}/index"), benchmark, window, slop=0)

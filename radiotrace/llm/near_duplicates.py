@@ -121,7 +121,11 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one unchanged row of each class: its first, and among repeats the lowest in all."""
+    """Exactly one unchanged row of each class: its first, and among repeats the lowest in all.
+
+    Texts of any length are compared whole. Null and empty texts are one class, a null id sorts
+    last, and an empty table gives no rows.
+    """
     classes = duplicate_classes(docs, similarity)
     losers = classes.where("text_key <> class_key").select("text_key").distinct()
     order = F.struct(F.isnull("doc_id"), "doc_id", other_columns(docs), F.isnull("text"))

@@ -80,7 +80,7 @@ def count_tokens(
     """Add ``n_tokens``: the exact length of the encoding that ``bpe.encode`` gives the whole text.
 
     A null or empty text has 0. Every row is kept, and an input column named ``n_tokens`` is
-    replaced. The last three arguments affect only speed and memory.
+    replaced. An empty table gives no rows. The last three arguments affect only speed and memory.
 
     Args:
         tokenizer: The path of the tokenizer's file; see ``load_vocabulary``.

@@ -16,13 +16,22 @@ ROWS = [
     (3, f"{prose(3, 50)} {ITEM} {prose(4, 50)}", "xx"),
     (4, prose(5, 10) * 20, "xx"),
     (5, "это слова на языке которого модель никогда не видела и потому не знает", None),
+    (6, prose(6, 20_000), "xx"),
+    (7, "these latin letters are all familiar while not one whole term in them is known", None),
     *((*row, None) for row in ODD_ROWS),
 ]
 LEFT_AFTER = {
-    "language_id": [1, 2, 3, 4, None, 9005, 9005, 9005, 9006, 9007],
-    "quality_rules": [1, 2, 3, None, 9005, 9005, 9005, 9007],
-    "near_dedup": [1, 3, None, 9005, 9005, 9007],
-    "decontamination": [1, None, 9005, 9005, 9007],
+    "language_id": [1, 2, 3, 4, 6, None, 9005, 9005, 9005, 9007],
+    "quality_rules": [1, 2, 3, 6, None, 9005, 9005, 9005, 9007],
+    "near_dedup": [1, 3, 6, None, 9005, 9005, 9007],
+    "decontamination": [1, 6, None, 9005, 9005, 9007],
+}
+# What each stage leaves of the odd rows when they reach it directly.
+ODD_ROWS_LEFT = {
+    "quality_rules": [None, 9005, 9005, 9005, 9007],
+    "near_dedup": [9001, 9003, 9004, None, 9005, 9005, 9006, 9007],
+    "decontamination": [doc_id for doc_id, _ in ODD_ROWS],
+    "bpe_encoding": [doc_id for doc_id, _ in ODD_ROWS],
 }
 
 
@@ -47,5 +56,17 @@ def test_each_stage_drops_its_own_cases(spark, folder, library):
     assert_extras_kept(encoded)
 
 
+@pytest.mark.parametrize("name", ODD_ROWS_LEFT)
+def test_each_later_stage_takes_null_and_empty_texts(spark, folder, name):
+    kept = dict(STAGES)[name](spark, documents(spark, ODD_ROWS), folder)
+    assert_rows(kept.select("doc_id"), zip(ODD_ROWS_LEFT[name]))
+
+
+def test_a_whole_run_encodes_what_is_left_and_names_its_language(spark, folder):
+    pq.write_table(arrow_table(SCHEMA, ROWS), f"{folder}/documents.parquet")
+    expected = [(doc_id, "xx", True) for doc_id in LEFT_AFTER["decontamination"]]
+    assert_rows(run(spark, folder).select("doc_id", "lang", "lossless"), expected)
+
+
 def test_an_empty_corpus_gives_no_rows(spark, folder):
     assert run(spark, folder).isEmpty()
