@@ -5,8 +5,8 @@
 ``TABLES`` holds ``documents.parquet`` and ``benchmark.parquet``. Each stage reads what the last one
 wrote to the folder ``spark.checkpoint.dir``, so a lost executor costs only part of one stage.
 
-All stages but the last only drop rows, and leave every column as it is, whatever its name. Texts
-are taken whole, a null id is an id like any other, and an empty table gives an empty result.
+All stages but the last drop rows, and keep every column, whatever its name. Texts are taken whole,
+a null id is an id like any other, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from radiotrace.sources.tables import read_table_as_stored
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows with a ``lang``, and drop texts that are in none of them.
 
-    Null texts and those without letters go. If no row has a ``lang``, all other texts stay.
+    Null texts and those without letters go. If no row has a ``lang``, all other texts stay;
+    otherwise a kept row without one gets the predicted language.
     """
     return language.keep_languages(docs, language.train(docs))
 
