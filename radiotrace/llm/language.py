@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiotrace.llm.arrays import (
+    SPARK_HASH_SEED,
     bounds_of,
     flat_bytes,
     flat_lists,
@@ -56,7 +57,6 @@ _FLOOR = 1e-7
 _BENEFIT_OF_DOUBT = 3
 _BYTES_PER_ENTRY = 14
 _SLICE_BYTES = 2 << 20
-_SPARK_HASH_SEED = 42
 # A text's evidence is these three numbers, its gain in each language, and its words known to each.
 _HAS_LETTER, _N_WORDS, _N_KNOWN, _GAINS = range(4)
 
@@ -340,7 +340,7 @@ def _word_evidence(entries: _Entries, words: pa.Array, shortest: int) -> np.ndar
 def _look_up(entries: _Entries, texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the entries of each feature begin, and how many there are."""
     distinct = texts.cast(pa.large_binary()).dictionary_encode()
-    hashes = map(xxhash.xxh64_intdigest, np.asarray(distinct.dictionary), repeat(_SPARK_HASH_SEED))
+    hashes = map(xxhash.xxh64_intdigest, np.asarray(distinct.dictionary), repeat(SPARK_HASH_SEED))
     keys = np.fromiter(hashes, np.uint64).view(np.int64) ^ n
     # Searching in order keeps the table in the processor's cache.
     keys, place = np.unique(keys, return_inverse=True)

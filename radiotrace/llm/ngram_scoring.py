@@ -1,83 +1,89 @@
 """Scoring documents under a word n-gram model with stupid backoff (Brants and others, 2007).
 
 A word scores ``count(n-gram) / count(its context)`` for the longest known n-gram that ends in it,
-times 0.4 for each word of context given up. The counts grow with the corpus and are never gathered
-in one place. For each n, the documents' exploded n-grams are partitioned by hash; each partition
-aggregates its share of the count table and joins it to them; the counts go back to their documents,
-where the scores are summed.
-
-A row for every n-gram would shuffle many times the corpus. So documents are taken in *segments*,
-each of which lists an n-gram once, and a row carries all that one segment has for one partition.
-That also leaves no hot key. Words are runs of letters, marks and digits, in any case, and n-grams
-are known by a 64-bit hash.
+times 0.4 for each word of context given up. If an n-gram is known, so are its parts. A document's
+log score is therefore that of wholly unknown words, plus a *gain* for each known n-gram: how much
+better it scores its last word than the next shorter one does. Gains need no order, so for each n
+the documents' exploded n-grams are joined by hash to the count table, and summed per document.
+
+The count tables grow with the corpus and are never gathered in one place. Counts are summed before
+they are shuffled, a document lists each of its n-grams once, and common n-grams are salted. Words
+are runs of letters, marks and digits, in any case, and n-grams are known by a 64-bit hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from radiotrace.llm.arrays import (
-    bounds_of,
-    flat_lists,
-    lists_of,
-    ranges,
-    scramble,
-    use_small_batches,
-)
+from radiotrace.llm.arrays import hash_longs, ranges, scramble, use_small_batches
 from radiotrace.llm.rows import doc_id, text_or_empty
-from radiotrace.llm.words import SEGMENT_BYTES, alphanumeric_words, segments
-from radiotrace.scaling.joins import shuffle_partitions
-from radiotrace.session import settings, staged, staging
+from radiotrace.llm.words import alphanumeric_words, segments
+from radiotrace.scaling.joins import join_lookup, shuffle_partitions
+from radiotrace.session import Stage, settings, staged, staging
 
 BACKOFF = 0.4
+SEGMENT_BYTES = 1 << 20
 NGRAMS_PER_PARTITION = 1_000_000
+BROADCAST_ENTRIES = 500_000
 
+# Documents are joined in so many waves, each of which frees its shuffle files for the next.
+_WAVES = 2
 _LONGS = pa.list_(pa.int64())
 _SEGMENTS = pa.schema(
     {
-        "segment": pa.int64(),
+        "first_row": pa.int64(),
         "doc_ids": _LONGS,
         "lengths": _LONGS,
         "word_hashes": pa.binary(),
         "word_ids": pa.binary(),
     }
 )
-_NGRAMS = pa.schema({"part": pa.int64(), "segment": pa.int64(), "keys": _LONGS, "counts": _LONGS})
-_JOINED = _NGRAMS.remove(2)
-_SUMS = pa.schema(
-    {"doc_id": pa.int64(), "n_words": pa.int64(), "log10_score": pa.float64(), "n_known": _LONGS}
-)
 _SETTINGS = {
-    # One order's shuffle files are freed before those of the next are written.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A row holds megabytes, so the usual thousands of rows are too many for one batch.
-    "spark.sql.parquet.columnarReaderBatchSize": "8",
+    # A row of the corpus holds many documents, so the usual thousands are too many for one batch.
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
 }
 
 
+class _Segment(NamedTuple):
+    """Some whole documents. Each word has its document's ``row``, its ``place`` and its ``key``."""
+
+    row: np.ndarray
+    place: np.ndarray
+    key: np.ndarray
+
+    def keys_up_to(self, order: int) -> list[np.ndarray]:
+        """For each n from 0, the key of the n-gram that ends in each word, where there is one."""
+        keys = [np.zeros_like(self.key), self.key]
+        while len(keys) <= order:
+            keys.append(hash_longs(np.roll(keys[-1], 1), keys[-1]))
+        return keys
+
+
 def count_ngrams(docs: DataFrame, order: int = 3, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """The ``count`` in all texts of each ``n``-gram up to ``order``, by its hash ``key``.
 
-    Save this table to score other documents against a corpus that is known to be good.
+    Beside it are the counts of its ``prefix`` (all but its last word), its ``suffix`` (all but its
+    first) and its ``middle``. Save this table to score other documents against a corpus that is
+    known to be good.
     """
-    corpus = staged(_segments(docs, segment_bytes))
-    listed = (
-        _ngrams(corpus, n, 1).selectExpr(f"{n} AS n", "inline(arrays_zip(keys, counts))")
-        for n in range(1, order + 1)
-    )
-    return (
-        reduce(DataFrame.union, listed)
-        .groupBy("n", F.col("keys").alias("key"))
-        .agg(F.expr("sum(counts) AS count"))
-    )
+    with staging(docs.sparkSession) as stage:
+        corpus = stage(_segments(docs, segment_bytes))
+        n_words = _total(_documents(corpus), "n_words")
+        with _sized_for(corpus, n_words):
+            tables = _count_tables(corpus, order, n_words, 1, stage)
+            return staged(reduce(DataFrame.union, tables))
 
 
 def score_documents(
@@ -101,121 +107,166 @@ def score_documents(
         ``doc_id``, ``n_words``, ``log10_score``, ``n_known`` (how many of the text's 1-grams,
         2-grams and so on have a count) and ``perplexity`` (lower is more typical).
     """
-    spark = docs.sparkSession
-    with staging(spark) as stage:
+    own, sizes = counts is None, range(1, order + 1)
+    with staging(docs.sparkSession) as stage:
         corpus = stage(_segments(docs, segment_bytes))
-        n_words = _sum(corpus.selectExpr("explode(lengths) AS count"))
-        total = n_words if counts is None else _sum(counts.where("n = 1"))
-        n_parts = max(max(n_words, total) // NGRAMS_PER_PARTITION + 1, shuffle_partitions(spark))
-        with settings(spark, _SETTINGS):
-            found = [stage(_with_counts(corpus, counts, n, n_parts)) for n in range(order, 0, -1)]
-            score = partial(_score_segment, order=order, total=total, own=counts is None)
-            sums = staged(
-                corpus.groupBy("segment")
-                .cogroup(reduce(DataFrame.union, found).groupBy("segment"))
-                .applyInArrow(lambda rows, joined: score(rows, joined), from_arrow_schema(_SUMS))
+        n_words = _total(_documents(corpus), "n_words")
+        total = n_words if own else _total(counts.where("n = 1"), "count")
+        with _sized_for(corpus, max(n_words, total)):
+            if own:
+                # What occurs just once is unknown to every document but its own, and so to all.
+                tables = _count_tables(corpus, order, n_words, 2, stage)
+            else:
+                tables = [counts.where(F.col("n") == n) for n in sizes]
+            waves = [corpus.where(f"pmod(hash(first_row), {_WAVES}) = {i}") for i in range(_WAVES)]
+            gains = [stage(_gains(wave, tables[n - 1], n, own)) for n in sizes for wave in waves]
+        known = ", ".join(f"sum(if(n = {n}, n_known, 0))" for n in sizes)
+        backoffs = " + ".join(f"greatest(n_words - {n - 1}, 0)" for n in sizes)
+        others = f"greatest({total} - {own:d} * n_words, 1)"
+        unknown = f"({backoffs}) * log10({BACKOFF}) - n_words * log10({others})"
+        scores = staged(
+            reduce(DataFrame.union, gains)
+            .unionByName(_documents(corpus), allowMissingColumns=True)
+            .groupBy("row")
+            .agg(
+                F.expr("max(doc_id) AS doc_id"),
+                F.expr("max(n_words) AS n_words"),
+                F.expr("nvl(sum(gain), 0) AS gain"),
+                F.expr(f"array({known}) AS n_known"),
             )
-    return sums.withColumn("perplexity", F.expr("pow(10, -log10_score / nullif(n_words, 0))"))
+            .selectExpr("doc_id", "n_words", f"gain + {unknown} AS log10_score", "n_known")
+        )
+    return scores.withColumn("perplexity", F.expr("pow(10, -log10_score / nullif(n_words, 0))"))
+
+
+def _count_tables(
+    corpus: DataFrame, order: int, n_words: int, min_count: int, stage: Stage
+) -> list[DataFrame]:
+    """The tables of ``count_ngrams``, one for each n."""
+
+    def counted(n: int) -> DataFrame:
+        listed = _explode(corpus, partial(_distinct_ngrams, n=n), "head long, tail long, count long")
+        totals = listed.groupBy("head", "tail").agg(F.expr("sum(count) AS count"))
+        return totals.where(F.col("count") >= min_count)
+
+    parts = (f"{n_words}L AS {part}" for part in ("prefix", "suffix", "middle"))
+    tables = [stage(counted(1).selectExpr("1 AS n", "tail AS key", "count", *parts))]
+    for n in range(2, order + 1):
+        shorter = tables[-1]
+        with staging(corpus.sparkSession) as scratch:
+            rows = scratch(counted(n)).selectExpr("*", "xxhash64(head, tail) AS key")
+            rows = _join(rows, "head", shorter, ["count AS prefix"], "key").drop("head")
+            rows = _join(rows, "tail", shorter, ["count AS suffix", "prefix AS middle"], "key")
+            tables.append(stage(rows.selectExpr(f"{n} AS n", *shorter.columns[1:])))
+    return tables
+
+
+def _gains(corpus: DataFrame, table: DataFrame, n: int, own: bool) -> DataFrame:
+    """Per ``row``, its known n-grams and their gain. ``own`` says if the counts include them."""
+    parts = ["count", "prefix", "suffix", "middle"][: 4 if n > 1 else 1]
+    schema = ", ".join(["row long, ngram long", *(f"own_{part} int" for part in parts)])
+    ngrams = _explode(corpus, partial(_ngrams_by_document, n=n), schema)
+    others = (f"double({part} - {own:d} * own_{part}) AS {part}" for part in parts)
+    ratio = "count / prefix / (suffix / middle)" if n > 1 else "count"
+    return (
+        _join(ngrams, "ngram", table, parts, "row")
+        .selectExpr("row", "own_count", *others)
+        .where("count > 0")
+        .groupBy("row")
+        .agg(
+            F.lit(n).alias("n"),
+            F.expr("sum(own_count) AS n_known"),
+            F.expr(f"sum(own_count * log10({ratio} / {BACKOFF})) AS gain"),
+        )
+    )
+
 
+def _join(rows: DataFrame, key: str, table: DataFrame, wanted: list[str], spread: str) -> DataFrame:
+    """Look up a key in a count table, whose counts also say which keys are hot."""
+    entries, counts = (table.selectExpr(f"key AS {key}", *rest) for rest in (wanted, ["count"]))
+    small = table.count() <= BROADCAST_ENTRIES
+    how = {"small": small, "counts": counts, "strategy": "shuffle_hash"}
+    return join_lookup(rows, entries, [key], spread_by=spread, **how)
 
-def _sum(table: DataFrame) -> int:
-    return table.selectExpr("nvl(sum(count), 0)").collect()[0][0]
+
+def _sized_for(corpus: DataFrame, n_ngrams: int) -> AbstractContextManager:
+    spark = corpus.sparkSession
+    n_partitions = max(n_ngrams // NGRAMS_PER_PARTITION, shuffle_partitions(spark))
+    return settings(spark, {**_SETTINGS, "spark.sql.shuffle.partitions": str(n_partitions)})
+
+
+def _total(table: DataFrame, column: str) -> int:
+    return table.selectExpr(f"nvl(sum({column}), 0)").first()[0]
+
+
+def _documents(corpus: DataFrame) -> DataFrame:
+    listed = corpus.selectExpr("first_row", "posexplode(arrays_zip(doc_ids, lengths))")
+    return listed.selectExpr("first_row + pos", "col.*").toDF("row", "doc_id", "n_words")
 
 
 def _segments(docs: DataFrame, limit: int) -> DataFrame:
+    """The words of all texts in a compact form, so that they are split only once."""
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segment, rows in segments(batches, limit):
+        first_row = TaskContext.get().partitionId() << 32
+        for _, rows in segments(batches, limit):
             words = alphanumeric_words(rows["text"])
             # Laid out byte plane by byte plane, the ids' high bytes compress to nearly nothing.
             planes = words.ids.astype("<i4").view(np.uint8).reshape(-1, 4).T
-            cells = segment, rows["doc_id"], np.diff(words.bounds), words.hashes().tobytes()
+            cells = first_row, rows["doc_id"], np.diff(words.bounds), words.hashes().tobytes()
             yield pa.record_batch([[cell] for cell in (*cells, planes.tobytes())], schema=_SEGMENTS)
+            first_row += len(rows)
 
     use_small_batches()
     rows = docs.select(doc_id(), text_or_empty().alias("text"))
     return rows.mapInArrow(pack, from_arrow_schema(_SEGMENTS))
 
 
-def _explode(segment: pa.StructScalar, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of a segment's n-grams, and the places of their last words."""
-    planes = np.frombuffer(segment["word_ids"].as_buffer(), np.uint8).reshape(4, -1)
-    hashes = np.frombuffer(segment["word_hashes"].as_buffer(), np.uint64)
-    words = hashes[np.ascontiguousarray(planes.T).view("<i4").ravel()]
-    at = np.flatnonzero(ranges(0, segment["lengths"].values.to_numpy()) >= n - 1)
-    keys = words[at]
-    for back in range(1, n):
-        keys = scramble(keys) ^ words[at - back]
-    return keys.view(np.int64), at
-
-
-def _ngrams(corpus: DataFrame, n: int, n_parts: int) -> DataFrame:
-    """Each segment's distinct n-grams in ascending order, cut into ranges of their hash."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segment in (row for batch in batches for row in batch.to_struct_array()):
-            keys, counts = np.unique(_explode(segment, n)[0], return_counts=True)
-            parts, sizes = np.unique((keys >> 32) * n_parts >> 32, return_counts=True)
-            lists = [lists_of(values, bounds_of(sizes)) for values in (keys, counts)]
-            origin = pa.repeat(segment["segment"], len(parts))
-            yield pa.record_batch([parts, origin, *lists], schema=_NGRAMS)
-
-    return corpus.mapInArrow(distinct, from_arrow_schema(_NGRAMS))
-
-
-def _with_counts(corpus: DataFrame, counts: DataFrame | None, n: int, n_parts: int) -> DataFrame:
-    """Join the n-grams to the count table. Their order stays, so only the counts need return."""
-    rows, given = _ngrams(corpus, n, n_parts), counts is not None
-    if given:
-        part = f"shiftright(shiftright(key, 32) * {n_parts}, 32)"
-        table = counts.where(F.col("n") == n).selectExpr(part, "NULL", "array(key)", "array(count)")
-        rows = rows.union(table)
-
-    def count_and_join(partition: pa.Table) -> pa.Table:
-        (keys, bounds), (seen, _) = flat_lists(partition["keys"]), flat_lists(partition["counts"])
-        asking = partition["segment"].is_valid().to_numpy()
-        entry, _ = pd.factorize(keys.to_numpy())
-        totals = np.bincount(entry, seen.to_numpy() * np.repeat(asking != given, np.diff(bounds)))
-        joined = lists_of(totals.astype(np.int64)[entry], bounds)
-        columns = [partition["part"], partition["segment"], joined]
-        return pa.table(columns, schema=_JOINED).filter(asking)
-
-    joined = rows.groupBy("part").applyInArrow(count_and_join, from_arrow_schema(_JOINED))
-    return joined.withColumn("n", F.lit(n))
-
-
-def _score_segment(rows: pa.Table, joined: pa.Table, order: int, total: int, own: bool) -> pa.Table:
-    """Back off word by word, and sum. ``own`` says if the counts include these documents."""
-    segment = rows.to_struct_array()[0]
-    lengths = segment["lengths"].values.to_numpy()
-    document = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-
-    def counts_by_last_word(n: int) -> np.ndarray:
-        entry, at = _in_key_order(*_explode(segment, n))
-        listed = joined.filter(joined["n"].to_numpy() == n).sort_by("part")["counts"]
-        counts = np.zeros(len(document))
-        counts[at] = flat_lists(listed)[0].to_numpy()[entry]
-        if own:
-            changes = np.diff(entry << 32 | document[at], prepend=-1, append=-1)
-            repeats = np.diff(np.flatnonzero(changes))
-            counts[at] -= np.repeat(repeats, repeats)
-        return counts
-
-    context = np.maximum(total - lengths * own, 1)[document]
-    scores, n_known = 1 / context, []
-    for n in range(1, order + 1):
-        counts = counts_by_last_word(n)
-        scores[ranges(0, lengths) >= n - 1] *= BACKOFF
-        np.divide(counts, context, out=scores, where=counts > 0)
-        n_known.append(np.bincount(document[counts > 0], minlength=len(lengths)))
-        context = np.roll(counts, 1)
-    sums = np.bincount(document, np.log10(scores), len(lengths))
-    n_known = lists_of(np.ravel(n_known, "F"), order * np.arange(len(lengths) + 1))
-    return pa.table([segment["doc_ids"].values, lengths, sums, n_known], schema=_SUMS)
-
-
-def _in_key_order(keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort n-grams by key, then by place. Returns the number of each one's key, and its place."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    packed = np.sort(np.cumsum(np.diff(keys, prepend=keys[:1]) != 0) << 32 | at[order])
-    return packed >> 32, packed.astype(np.int32)
+def _explode(corpus: DataFrame, columns_of: Callable[[_Segment], list], schema: str) -> DataFrame:
+    names = [field.split()[0] for field in schema.split(",")]
+
+    def exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for packed in (row for batch in batches for row in batch.to_struct_array()):
+            planes = np.frombuffer(packed["word_ids"].as_buffer(), np.uint8).reshape(4, -1)
+            hashes = np.frombuffer(packed["word_hashes"].as_buffer(), np.int64)
+            words = hashes[np.ascontiguousarray(planes.T).view("<i4").ravel()]
+            lengths = packed["lengths"].values.to_numpy()
+            rows = packed["first_row"].as_py() + np.repeat(np.arange(len(lengths)), lengths)
+            yield pa.record_batch(columns_of(_Segment(rows, ranges(0, lengths), words)), names)
+
+    return corpus.mapInArrow(exploded, schema)
+
+
+def _distinct_ngrams(segment: _Segment, n: int) -> list[np.ndarray]:
+    """The keys of the prefix and suffix of each distinct n-gram, and its count.
+
+    A single word stands as its own suffix.
+    """
+    keys, at = segment.keys_up_to(n), np.flatnonzero(segment.place >= n - 1)
+    _, first, counts = _grouped(keys[n][at])
+    return [keys[n - 1][at[first] - 1], keys[max(n - 1, 1)][at[first]], counts]
+
+
+def _ngrams_by_document(segment: _Segment, n: int) -> list[np.ndarray]:
+    """Each document's distinct n-grams, with its own counts of them and of their parts."""
+    keys, document = segment.keys_up_to(n), scramble(segment.row.view(np.uint64)).view(np.int64)
+
+    def own_counts(size: int) -> tuple[np.ndarray, np.ndarray]:
+        at, by_word = np.flatnonzero(segment.place >= size - 1), np.zeros(len(document), np.int32)
+        group, first, counts = _grouped((keys[size] ^ document)[at])
+        by_word[at] = counts[group]
+        return by_word, at[first]
+
+    whole, at = own_counts(n)
+    columns = [segment.row[at], keys[n][at], whole[at]]
+    if n == 1:
+        return columns
+    (shorter, _), (middle, _) = own_counts(n - 1), own_counts(n - 2)
+    return [*columns, shorter[at - 1], shorter[at], middle[at - 1]]
+
+
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The group of each key, and the first member and the size of each group."""
+    group, _ = pd.factorize(keys)
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(group), prepend=-1))
+    return group, first, np.bincount(group)
