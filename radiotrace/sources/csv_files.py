@@ -1,13 +1,16 @@
 """Station logs and roster sheets: dirty CSV to typed tables.
 
 The ``parse_`` functions take *documents*, rows of ``file_name`` and ``body``. A bad cell becomes
-null and never costs its row or its file.
+null and never costs its row or its file. A file on disk that cannot be read to its end, such as a
+gzip file that was cut off, gives no row at all, and costs no other file.
 """
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +25,11 @@ from radiotrace.functions.text import (
     without_byte_order_mark,
 )
 from radiotrace.scaling.buckets import on_all_cores
+from radiotrace.scaling.joins import fits_broadcast, join_lookup
 from radiotrace.scaling.sequences import numbered
-from radiotrace.sources.files import (
-    PIECE_BYTES,
-    list_files,
-    read_documents,
-    read_pieces,
-    source_file_name,
-)
+from radiotrace.session import staged
+from radiotrace.sources.files import inspect_files, list_files, read_documents, source_file_name
+from radiotrace.sources.lines import WHOLE_LINES, file_batches, read_lines
 from radiotrace.sources.tables import stream_options
 
 Layout = Sequence[tuple[str, str, str]]
@@ -70,8 +70,9 @@ REQUEST_LAYOUT = (("tag_id", "tag_id", "string"), ("date", "check_date", "date")
 
 _RECORDS_PER_CHUNK = 10_000
 _PARSERS = {"timestamp": parse_utc, "date": parse_date, "double": parse_number}
-# Spark's CSV reader only skips the header and hands on whole lines, so one parser cuts all cells.
-_WHOLE_LINES = {"header": "true", "lineSep": "\n", "sep": "\uffff", "quote": "\ufffe"}
+_HADOOP_CHECKSUM = r"(\A|/)\.[^/]*\.crc\z"
+
+_log = logging.getLogger(__name__)
 
 
 def parse_raw_files(documents: DataFrame) -> DataFrame:
@@ -130,43 +131,72 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
     return _by_header(_records(read_documents(spark, path), multiline=True), REQUEST_LAYOUT)
 
 
-def read_log_pieces(files: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Listed station files as documents of bounded size, each of which starts with the header.
-
-    The ``file_name`` is the file's path within the folder.
-    """
-    pieces = read_pieces(files, folder, piece_bytes)
-    return pieces.selectExpr("file_path AS file_name", "concat(head, body) AS body")
-
-
-def read_raw_logs(files: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The detections in some listed raw files, whatever their names. Large files are split."""
-    return _raw_rows(_rows(_records(read_log_pieces(files, folder, piece_bytes), multiline=False)))
+def read_raw_logs(batch: DataFrame, folder: str, scratch: str | None = None) -> DataFrame:
+    """The detections in a batch of raw files, whatever their names; see ``read_lines``."""
+    return _raw_rows(_with_cells(read_lines(batch, folder, scratch)))
 
 
 def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The detections in all the files of a folder of raw files."""
-    return read_raw_logs(list_files(spark, folder), folder)
+    """The detections in all the readable files below a folder. Others are warned of."""
+    return _read_readable(list_files(spark, folder), folder, read_raw_logs)
 
 
-def read_health_folder(spark: SparkSession, folder: str, months: Sequence[str]) -> DataFrame:
-    """The GPS reports in a folder's node-health files that are dated in one of the ``yyyy-MM``."""
+def read_health_folder(
+    spark: SparkSession, folder: str, months: Sequence[str], files: DataFrame | None = None
+) -> DataFrame:
+    """The GPS reports in a folder's node-health files that are dated in one of the ``yyyy-MM``.
+
+    Args:
+        files: The folder's files, if they are known without listing it.
+    """
+    files = list_files(spark, folder) if files is None else files
     dated = F.col("file_path").rlike("|".join(re.escape(f"{month}-") for month in months))
-    return parse_health_files(read_log_pieces(list_files(spark, folder).where(dated), folder))
+    chosen = files.where(dated & (file_kind("file_path") == "node_health"))
+    return _read_readable(chosen, folder, _read_health_logs)
 
 
 def stream_raw_folder(
-    spark: SparkSession, folder: str, max_files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    batch_bytes: int | None = None,
+    max_files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Like ``read_raw_folder``, as a stream that takes each file once and whole.
+    """The detections of a folder's raw files, as a stream that takes each file once and whole.
 
     This is Spark's file source, which takes a name that starts with ``_`` or ``.`` for a file that
-    is still being written.
+    is still being written, and stops at a damaged one. ``RawFolderFeed`` sets those aside instead.
     """
-    reader = spark.readStream.options(**_WHOLE_LINES, **stream_options(max_files_per_batch))
-    lines = reader.csv(folder, "line string").withColumn("file_name", source_file_name())
+    options = stream_options(spark, batch_bytes, max_files_per_batch)
+    lines = spark.readStream.options(**WHOLE_LINES, **options).csv(folder, "line string")
+    return _raw_rows(_with_cells(lines.withColumn("file_name", source_file_name())))
+
+
+def _read_readable(
+    files: DataFrame, folder: str, read: Callable[[DataFrame, str], DataFrame]
+) -> DataFrame:
+    inspected = inspect_files(files.where(~F.col("file_path").rlike(_HADOOP_CHECKSUM)), folder)
+    unreadable, sound = (inspected.where(f"problem IS {test}") for test in ("NOT NULL", "NULL"))
+    n_unreadable, example = unreadable.selectExpr("count(*)", "min(file_path)").first()
+    if n_unreadable:
+        _log.warning("Left out %d unreadable files in %s, such as %s", n_unreadable, folder, example)
+    batches = file_batches(sound)
+    if len(batches) <= 1:
+        return read(sound, folder)
+    return reduce(DataFrame.union, (staged(read(batch, folder)) for batch in batches))
+
+
+def _read_health_logs(batch: DataFrame, folder: str) -> DataFrame:
+    headers = batch.selectExpr("file_path AS file_name", "array(header) AS records")
+    layouts = _with_places(headers, HEALTH_LAYOUT).select("file_name", "places")
+    small = fits_broadcast(batch.select("file_path", "header"))
+    rows = _with_cells(read_lines(batch, folder))
+    placed = join_lookup(rows, layouts, ["file_name"], spread_by="record", small=small)
+    return _at_places(placed, HEALTH_LAYOUT)
+
+
+def _with_cells(lines: DataFrame) -> DataFrame:
     records = lines.withColumn("record", F.explode(csv_records(F.col("line"), multiline=False)))
-    return _raw_rows(records.withColumn("cells", csv_cells(F.col("record"))))
+    return records.withColumn("cells", csv_cells(F.col("record")))
 
 
 def _raw_rows(rows: DataFrame) -> DataFrame:
@@ -204,11 +234,19 @@ def _rows(files: DataFrame, *kept: str) -> DataFrame:
 
 
 def _by_header(files: DataFrame, layout: Layout, *kept: str) -> DataFrame:
+    rows = _rows(_with_places(files, layout), "places", "header")
+    return _at_places(rows, layout, "record_no", *kept)
+
+
+def _with_places(files: DataFrame, layout: Layout) -> DataFrame:
+    """Add each file's ``header``, and the ``places`` in it of the layout's columns."""
     places = ", ".join(f"int(array_position(header, '{header}')) - 1" for header, _, _ in layout)
-    located = files.withColumn("header", _header()).withColumn("places", F.expr(f"array({places})"))
+    return files.withColumn("header", _header()).withColumn("places", F.expr(f"array({places})"))
+
+
+def _at_places(rows: DataFrame, layout: Layout, *kept: str) -> DataFrame:
     cells = [f"get(cells, places[{i}]) AS {column}" for i, (_, column, _) in enumerate(layout)]
-    rows = _rows(located, "places", "header")
-    return _typed(rows.selectExpr("file_name", "record_no", *cells, *kept), layout)
+    return _typed(rows.selectExpr("file_name", *kept, *cells), layout)
 
 
 def _typed(cells: DataFrame, layout: Layout) -> DataFrame:

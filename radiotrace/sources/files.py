@@ -1,20 +1,22 @@
-"""Whole files under names of our choosing: writing, listing and reading them on the executors.
+"""Whole files under names of our choosing: writing, copying, listing and inspecting them.
 
-Spark's own writers choose the file names and add line ends. Its readers pass over empty files and
-names that start with ``_`` or ``.``, and take a name's ending for a codec. So files are written,
-listed and read through Arrow's file systems (local, HDFS, S3, GCS, Azure).
+Spark's own writers choose the file names and add line ends, and its listings pass over empty files
+and names that start with ``_`` or ``.``. So these jobs run on the executors through Arrow's file
+systems (local, HDFS, S3, GCS, Azure). They stream bytes, and never hold a file.
 """
 
 from __future__ import annotations
 
-import gzip
+import hashlib
 import io
+import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from functools import cache, partial
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from functools import cache, partial, reduce
+from itertools import groupby, islice
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -22,19 +24,24 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from radiotrace.scaling.buckets import shipped
 from radiotrace.scaling.joins import shuffle_partitions
 from radiotrace.session import checkpoint
-from radiotrace.sources.folders import child_names, create_folder, locate
-from radiotrace.sources.tables import empty_table
+from radiotrace.sources.folders import create_folder, locate
 
-PIECE_BYTES = 4 << 20
+NOT_FOUND = "not found"
+NAMES_PER_PAGE = 10_000
 
+_CHUNK_BYTES = 1 << 20
 _DRAFT = ".draft-"
-_LISTING = "file_path string, size_bytes bigint"
+_LISTING = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64()})
+_FINDINGS = pa.schema(
+    [*_LISTING, ("zipped", pa.bool_())]
+    + [(name, pa.string()) for name in ("header", "sha256", "problem")]
+)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_WHOLE = 1 << 62
 _GZIP_MAGIC = b"\x1f\x8b"
 _RENAMED = ".renamed/"
 _NO_SEGMENT = r"\A\.{0,2}\z|[/\x00]"
@@ -48,7 +55,7 @@ def path_in_folder(folder: Column | str, name: Column | str) -> Column:
     is spelled in hex below ``FOLDER.renamed`` instead.
     """
     unfit = F.rlike(name, F.lit(_NO_SEGMENT)) | (F.octet_length(name) > _LONGEST_SEGMENT)
-    spelled = F.concat(F.lit(_RENAMED), F.regexp_replace(F.hex(name), ".{200}", "$0/"), F.lit("x"))
+    spelled = F.concat(F.lit(_RENAMED), to_hex_path(name))
     return F.concat(folder, F.when(unfit, spelled).otherwise(F.concat(F.lit("/"), name)))
 
 
@@ -58,14 +65,24 @@ def folder_and_name(file_path: str) -> dict[str, Column]:
         F.regexp_extract(file_path, rf"(?s)\A([^/]*?)(?:({re.escape(_RENAMED)})|/)(.*)", group)
         for group in (1, 2, 3)
     )
-    restored = F.unhex(F.translate(rest, "/x", "")).cast("string")
-    return {"folder": folder, "file_name": F.when(renamed == "", rest).otherwise(restored)}
+    name = F.when(renamed == "", rest).otherwise(from_hex_path(rest))
+    return {"folder": folder, "file_name": name}
+
+
+def to_hex_path(text: Column | str) -> Column:
+    """Any text as a relative path that every file system and reader accepts."""
+    return F.concat(F.regexp_replace(F.hex(text), ".{200}", "$0/"), F.lit("x"))
+
+
+def from_hex_path(path: Column) -> Column:
+    """The text that ``to_hex_path`` was given. A suffix that was added since is ignored."""
+    return F.unhex(F.translate(F.substring_index(path, "x", 1), "/", "")).cast("string")
 
 
 def write_files(
     pieces: DataFrame, folder: str, opening: str = "", separator: str = "", closing: str = ""
 ) -> DataFrame:
-    """Write rows of ``file_path`` and ``text`` as UTF-8 files under a folder.
+    """Write rows of ``file_path`` and ``text``, as UTF-8 or bytes, to files under a folder.
 
     The pieces of one file must be adjacent within a partition; they are streamed, never gathered. A
     file gets its name only when it is complete, and one that exists is left alone. So retried tasks
@@ -81,35 +98,53 @@ def write_files(
         frame=(opening.encode(), separator.encode(), closing.encode()),
     )
     as_bytes = pieces.selectExpr("file_path", "CAST(text AS binary) AS text")
-    return checkpoint(as_bytes.mapInArrow(write, _LISTING))
+    return checkpoint(as_bytes.mapInArrow(write, from_arrow_schema(_LISTING)))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, relative to the folder, and ``size_bytes`` of all files below it."""
-    children = child_names(spark, folder)
-    if not children:
-        return empty_table(spark, _LISTING)
-    walk = partial(shipped(_list_partition), uri=_uri(spark, folder))
-    roots = spark.createDataFrame(pa.table({"name": children}))
-    return roots.mapInArrow(walk, _LISTING)
+def copy_files(files: DataFrame, source: str, folder: str) -> DataFrame:
+    """Like ``write_files``, with the bytes of each row's ``source_path`` below another folder.
 
+    A row's ``sha256`` may be null. Otherwise it is checked on the way, and a file that has changed
+    since it was inspected is not copied. Neither is one that has gone; both are left out of the
+    result.
+    """
+    spark = files.sparkSession
+    create_folder(spark, folder)
+    copy = partial(shipped(_copy_partition), source=_uri(spark, source), uri=_uri(spark, folder))
+    wanted = _dealt_out(files.select("file_path", "source_path", "sha256"))
+    return checkpoint(wanted.mapInArrow(copy, from_arrow_schema(_LISTING)))
 
-def read_pieces(files: DataFrame, folder: str, piece_bytes: int | None = PIECE_BYTES) -> DataFrame:
-    """The text of some files of ``list_files``, as pieces of whole lines that tasks share out.
 
-    A gzip file, known by its content, is one task's work. Without ``piece_bytes`` nothing is cut.
+def list_files(spark: SparkSession, folder: str, page: int = NAMES_PER_PAGE) -> DataFrame:
+    """``file_path``, relative to the folder, and ``size_bytes`` of all files below it.
+
+    The folders of each level are shared out among tasks, which pass on a ``page`` of names at a
+    time; none reaches the driver. A mounted folder is also read page by page, whereas Arrow fetches
+    the names of one remote folder at once. A missing folder has no files.
+    """
+    scan = partial(shipped(_list_partition), uri=_uri(spark, folder), page=page)
+    folders, levels = spark.range(0, 1, 1, 1).selectExpr("'' AS file_path"), []
+    while True:
+        levels.append(checkpoint(folders.mapInArrow(scan, from_arrow_schema(_LISTING))))
+        below = levels[-1].where("size_bytes IS NULL").select("file_path")
+        if below.isEmpty():
+            return reduce(DataFrame.union, levels).where("size_bytes IS NOT NULL")
+        folders = _dealt_out(below)
+
+
+def inspect_files(files: DataFrame, folder: str, digests: bool = False) -> DataFrame:
+    """Find out whether each ``file_path`` below a folder can be read to its end.
+
+    A gzip file, known by its content and not by its name, is unpacked in full to test it.
 
     Returns:
-        ``file_path``, a piece's ``body``, and ``head``: the file's first line that is not blank if
-        it came before this piece, and otherwise nothing.
+        ``file_path``, ``size_bytes``, whether it is ``zipped``, its ``header`` (the first line that
+        is not blank), its ``sha256`` if ``digests`` are asked for, and its ``problem`` or null.
     """
-    step = piece_bytes or _WHOLE
-    read = partial(shipped(_read_partition), uri=_uri(files.sparkSession, folder), step=step)
-    return (
-        files.selectExpr("file_path", f"explode(sequence(0L, size_bytes, {step}L)) AS start")
-        .repartition(shuffle_partitions(files.sparkSession), "file_path", "start")
-        .mapInArrow(read, "file_path string, head string, body string")
-    )
+    uri = _uri(files.sparkSession, folder)
+    inspect = partial(shipped(_inspect_partition), uri=uri, digests=digests)
+    findings = _dealt_out(files.select("file_path")).mapInArrow(inspect, from_arrow_schema(_FINDINGS))
+    return checkpoint(findings)
 
 
 def read_documents(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -122,7 +157,23 @@ def read_documents(spark: SparkSession, folder: str, pattern: str = "*") -> Data
 
 def source_file_name() -> Column:
     """The name of the file that a row was read from. Spark reports it as part of a URI."""
-    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    return _unquoted(F.col("_metadata.file_name"))
+
+
+def source_file_path(spark: SparkSession, folder: str) -> Column:
+    """The path, relative to a folder above it, of the file that a row was read from."""
+    depth = locate(spark, folder)[2].rstrip("/").count("/")
+    above = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{depth}}}/"
+    return _unquoted(F.regexp_replace("_metadata.file_path", above, ""))
+
+
+def _unquoted(part_of_uri: Column) -> Column:
+    return F.url_decode(F.replace(part_of_uri, F.lit("+"), F.lit("%2B")))
+
+
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """A row is small but its file is not, so Spark must not judge the work by the rows."""
+    return files.repartition(shuffle_partitions(files.sparkSession), "file_path")
 
 
 def _uri(spark: SparkSession, folder: str) -> str:
@@ -131,77 +182,148 @@ def _uri(spark: SparkSession, folder: str) -> str:
     return f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}"
 
 
+class _Changed(Exception):
+    """A file is no longer what it was when it was inspected."""
+
+
+class _Folder:
+    """A folder as a task sees it. All paths are relative to it."""
+
+    def __init__(self, uri: str) -> None:
+        self.file_system, self.root = pyarrow.fs.FileSystem.from_uri(uri)
+        self._create_dir = cache(self.file_system.create_dir)
+
+    def open(self, path: str) -> pa.NativeFile:
+        return self.file_system.open_input_file(f"{self.root}/{path}")
+
+    def create(self, path: str, chunks: Iterable[bytes]) -> dict:
+        """Write a file unless it exists, and return its row of a listing."""
+        target = f"{self.root}/{path}"
+        if not self.file_system.get_file_info(target).is_file:
+            self._create_dir(posixpath.dirname(target))
+            draft = f"{posixpath.dirname(target)}/{_DRAFT}{uuid.uuid4().hex}"
+            try:
+                with self.file_system.open_output_stream(draft, buffer_size=1 << 16) as out:
+                    out.writelines(chunks)
+            except _Changed:
+                self.file_system.delete_file(draft)
+                raise
+            self.file_system.move(draft, target)
+        return {"file_path": path, "size_bytes": self.file_system.get_file_info(target).size}
+
+    def children(self, path: str) -> Iterator[tuple[str, int | None]]:
+        """The names directly inside a folder, each with its size, or none if it is a folder."""
+        folder = f"{self.root}/{path}"
+        if not isinstance(self.file_system, pyarrow.fs.LocalFileSystem):
+            selector = pyarrow.fs.FileSelector(folder, allow_not_found=True)
+            for info in self.file_system.get_file_info(selector):
+                yield info.base_name, info.size if info.is_file else None
+        elif os.path.isdir(folder):
+            with os.scandir(folder) as entries:
+                for entry in entries:
+                    with suppress(FileNotFoundError):
+                        size = None if entry.is_dir() else entry.stat().st_size
+                        yield os.fsencode(entry.name).decode(errors="replace"), size
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*batch.to_pydict().values()))
+
+
+def _pages(rows: Iterator[dict], schema: pa.Schema, size: int) -> Iterator[pa.RecordBatch]:
+    while page := list(islice(rows, size)):
+        yield pa.RecordBatch.from_pylist(page, schema)
+
+
+def _chunks(file: pa.NativeFile | io.BufferedReader) -> Iterator[bytes]:
+    return iter(partial(file.read, _CHUNK_BYTES), b"")
+
+
 def _write_partition(
     batches: Iterator[pa.RecordBatch], uri: str, frame: tuple[bytes, bytes, bytes]
 ) -> Iterator[pa.RecordBatch]:
-    file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
-    create_dir = cache(file_system.create_dir)
-    opening, separator, closing = frame
-    pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values()))
-    files = []
-    for path, texts in groupby(pieces, key=itemgetter(0)):
-        target = f"{root}/{path}"
-        if not file_system.get_file_info(target).is_file:
-            create_dir(posixpath.dirname(target))
-            draft = f"{posixpath.dirname(target)}/{_DRAFT}{uuid.uuid4().hex}"
-            with file_system.open_output_stream(draft, buffer_size=1 << 16) as out:
-                out.write(opening)
-                for position, (_, text) in enumerate(texts):
-                    out.write(separator + text if position else text)
-                out.write(closing)
-            file_system.move(draft, target)
-        files.append(file_system.get_file_info(target))
-    yield _listing(files, root)
-
-
-def _read_partition(
-    batches: Iterator[pa.RecordBatch], uri: str, step: int
+    folder, (opening, separator, closing) = _Folder(uri), frame
+
+    def framed(pieces: Iterator[tuple]) -> Iterator[bytes]:
+        yield opening
+        for position, (_, text) in enumerate(pieces):
+            yield separator + text if position else text
+        yield closing
+
+    files = groupby(_rows(batches), key=itemgetter(0))
+    written = (folder.create(path, framed(pieces)) for path, pieces in files)
+    return _pages(written, _LISTING, NAMES_PER_PAGE)
+
+
+def _copy_partition(
+    batches: Iterator[pa.RecordBatch], source: str, uri: str
+) -> Iterator[pa.RecordBatch]:
+    origin, folder = _Folder(source), _Folder(uri)
+
+    def checked(path: str, sha256: str | None) -> Iterator[bytes]:
+        digest = hashlib.sha256()
+        try:
+            with origin.open(path) as file:
+                for chunk in _chunks(file):
+                    digest.update(chunk)
+                    yield chunk
+        except FileNotFoundError:
+            raise _Changed from None
+        if sha256 not in (None, digest.hexdigest()):
+            raise _Changed
+
+    def copies() -> Iterator[dict]:
+        for path, source_path, sha256 in _rows(batches):
+            with suppress(_Changed):
+                yield folder.create(path, checked(source_path, sha256))
+
+    return _pages(copies(), _LISTING, NAMES_PER_PAGE)
+
+
+def _list_partition(
+    batches: Iterator[pa.RecordBatch], uri: str, page: int
 ) -> Iterator[pa.RecordBatch]:
-    file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
-    for path, start in (row for batch in batches for row in zip(*batch.to_pydict().values())):
-        with io.BufferedReader(file_system.open_input_file(f"{root}/{path}")) as file:
-            for piece in _pieces(file, start, step):
-                head, body = (text.decode(errors="replace") for text in piece)
-                yield pa.record_batch({"file_path": [path], "head": [head], "body": [body]})
-
-
-def _pieces(file: io.BufferedReader, start: int, step: int) -> Iterator[tuple[bytes, bytes]]:
-    """A range of bytes has the lines that begin after its start, up to and including its end."""
-    zipped = file.peek(2).startswith(_GZIP_MAGIC)
-    if zipped and start:
-        return
-    text = gzip.GzipFile(fileobj=file) if zipped else file
-    head = next((line for line in text if line.decode("utf-8-sig", "replace").strip()), b"")
-    head_end = text.tell()
-    text.seek(start)
-    if start:
-        text.readline()
-    while (at := text.tell()) <= start + step:
-        body = text.read(start + step - at if step < _WHOLE else -1) + text.readline()
-        yield head if at >= head_end else b"", body
-        if not zipped or not text.peek(1):
-            return
-        start = text.tell()
-
-
-def _list_partition(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
-    is_draft = re.compile(re.escape(_DRAFT) + "[0-9a-f]{32}").fullmatch
-
-    def walk(found: list[pyarrow.fs.FileInfo]) -> Iterator[pa.RecordBatch]:
-        yield _listing([f for f in found if f.is_file and not is_draft(f.base_name)], root)
-        for folder in (f.path for f in found if f.type == pyarrow.fs.FileType.Directory):
-            yield from walk(file_system.get_file_info(pyarrow.fs.FileSelector(folder)))
-
-    for batch in batches:
-        paths = [f"{root}/{name}" for name in batch["name"].to_pylist()]
-        yield from walk(file_system.get_file_info(paths))
-
-
-def _listing(files: list[pyarrow.fs.FileInfo], root: str) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "file_path": pa.array([file.path[len(root) + 1 :] for file in files], pa.string()),
-            "size_bytes": pa.array([file.size for file in files], pa.int64()),
-        }
+    folder, is_draft = _Folder(uri), re.compile(re.escape(_DRAFT) + "[0-9a-f]{32}").fullmatch
+    found = (
+        {"file_path": posixpath.join(parent, name), "size_bytes": size}
+        for (parent,) in _rows(batches)
+        for name, size in folder.children(parent)
+        if not is_draft(name)
     )
+    return _pages(found, _LISTING, page)
+
+
+def _inspect_partition(
+    batches: Iterator[pa.RecordBatch], uri: str, digests: bool
+) -> Iterator[pa.RecordBatch]:
+    folder = _Folder(uri)
+
+    def inspected(path: str) -> dict:
+        found = {"file_path": path}
+        try:
+            with folder.open(path) as file:
+                for name, value in _findings(file, digests):
+                    found[name] = value
+        except FileNotFoundError:
+            found["problem"] = NOT_FOUND
+        except OSError as error:
+            found["problem"] = f"{'damaged gzip' if found.get('zipped') else 'unreadable'}: {error}"
+        return found
+
+    return _pages((inspected(path) for (path,) in _rows(batches)), _FINDINGS, 100)
+
+
+def _findings(file: pa.NativeFile, digests: bool) -> Iterator[tuple[str, object]]:
+    """What there is to say of a file, one fact at a time, since a damaged one fails part-way."""
+    yield "size_bytes", file.size()
+    if digests:
+        yield "sha256", hashlib.file_digest(file, "sha256").hexdigest()
+    zipped = file.read_at(len(_GZIP_MAGIC), 0) == _GZIP_MAGIC
+    yield "zipped", zipped
+    file.seek(0)
+    text = io.BufferedReader(pa.CompressedInputStream(file, "gzip") if zipped else file)
+    lines = iter(partial(text.readline, _CHUNK_BYTES), b"")
+    decoded = (line.decode("utf-8-sig", "replace").rstrip("\r\n") for line in lines)
+    yield "header", next((line for line in decoded if max(line, default=" ") > " "), "")
+    while zipped and text.read(_CHUNK_BYTES):
+        pass

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,10 +36,26 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
-def create_marker(spark: SparkSession, file: str) -> None:
-    """Create an empty file, failing if it exists."""
+def create_marker(spark: SparkSession, file: str, text: str = "") -> None:
+    """Create a small file that appears with all its text at once, failing if it exists."""
     file_system, path = _resolve(spark, file)
-    file_system.create(path, False).close()
+    if not text:
+        file_system.create(path, False).close()
+        return
+    _, draft = _resolve(spark, f"{file.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    with closing(file_system.create(draft, False)) as out:
+        out.write(text.encode())
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(file)
+
+
+def read_marker(spark: SparkSession, file: str) -> str | None:
+    """The text of a small file, or none if it is missing."""
+    file_system, path = _resolve(spark, file)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as content:
+        return content.readAllBytes().decode()
 
 
 def locate(spark: SparkSession, folder: str) -> tuple[str, str, str]:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radiotrace.functions.text import is_one_json_value, parse_json
 from radiotrace.scaling.buckets import on_all_cores
+from radiotrace.sources.files import source_file_path
+from radiotrace.sources.folders import create_folder
 
 # Declared level by level, so that one odd list or entry does not spoil the rest of its answer.
 RESPONSE_SCHEMA = "files map<string, string>"
@@ -14,6 +16,17 @@ LIST_SCHEMA = "array<string>"
 ENTRY_SCHEMA = "id string, name string"
 
 
+def read_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers saved as files below a folder; each was ``fetched_at`` when it was written."""
+    create_folder(spark, folder)
+    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
+    return reader.text(folder, wholetext=True).select(
+        source_file_path(spark, folder).alias("response_id"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def offered_files(responses: DataFrame) -> DataFrame:
     """Each named entry as ``file_type``, ``file_id`` and ``file_name``, beside its response."""
     kept = [column for column in responses.columns if column != "body"]

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from radiotrace.scaling.joins import shuffle_partitions
 from radiotrace.schemas import TABLES
 
+BATCH_BYTES_PER_TASK = 128 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``NAME.parquet``, a file or a folder."""
@@ -28,17 +31,37 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    batch_bytes: int | None = None,
+    max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """Read a table as a stream that takes each of its files once, however old the file is."""
-    reader = spark.readStream.schema(TABLES[name]).options(**stream_options(max_files_per_batch))
+    options = stream_options(spark, batch_bytes, max_files_per_batch)
+    reader = spark.readStream.schema(TABLES[name]).options(**options)
     # A stream refuses the path of a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def stream_options(max_files_per_batch: int | None) -> dict[str, str]:
-    """File-stream options. By default Spark would skip a file a week older than the newest."""
-    options = {"maxFileAge": "36500d"}
+def stream_options(
+    spark: SparkSession, batch_bytes: int | None = None, max_files_per_batch: int | None = None
+) -> dict[str, str]:
+    """File-stream options. By default Spark would skip a file a week older than the newest.
+
+    It would also take any backlog as one batch, all of which a failure undoes. Here a batch holds
+    whole files of at most ``batch_bytes`` in all, or one larger file. Spark allows just one limit,
+    so ``max_files_per_batch`` replaces that one.
+    """
+    if batch_bytes and max_files_per_batch:
+        raise ValueError("A batch can be limited in bytes or in files, but not in both.")
+    limit = {"maxBytesPerTrigger": str(batch_bytes or usual_batch_bytes(spark))}
     if max_files_per_batch:
-        options["maxFilesPerTrigger"] = str(max_files_per_batch)
-    return options
+        limit = {"maxFilesPerTrigger": str(max_files_per_batch)}
+    return {"maxFileAge": "36500d", **limit}
+
+
+def usual_batch_bytes(spark: SparkSession) -> int:
+    """Enough input to keep the cluster busy, yet little enough to redo after a failure."""
+    n_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return n_tasks * BATCH_BYTES_PER_TASK

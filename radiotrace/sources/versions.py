@@ -90,6 +90,10 @@ class GrowingTable:
         with self.versions.write("increment") as path:
             rows.select(*self._empty.columns).write.parquet(path)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Start afresh from the given rows, such as a digest of ``read()``."""
+        publish(rows.select(*self._empty.columns), self.versions.folder)
+
 
 def publish(table: DataFrame, folder: str) -> DataFrame:
     """Write a table as the new content of a folder, and return what was written."""

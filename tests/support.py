@@ -113,6 +113,11 @@ def records(data_dir, name):
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 
 
+def files_in(folder):
+    """The files below a folder, each with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def write_tables(data_dir, **tables):
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), Path(data_dir, f"{name}.parquet"))

@@ -11,11 +11,12 @@ import pytest
 
 from radiotrace.queries import files
 from radiotrace.schemas import DETECTIONS
+from radiotrace.session import settings
 from radiotrace.sources import csv_files, geojson, kml
 from radiotrace.sources.exchange import export_detections, import_detections
-from radiotrace.sources.files import list_files, read_documents
+from radiotrace.sources.files import read_documents
 from radiotrace.sources.manifests import manifest_problems, offered_files
-from tests.support import assert_rows, records, table, utc
+from tests.support import assert_rows, records, rows_of, table, utc
 
 
 def documents(spark, bodies):
@@ -70,8 +71,8 @@ def test_raw_files_read_the_same_from_disk(spark, tmp_path, piece_bytes):
         writer.trigger(availableNow=True).queryName("raw_rows").start().awaitTermination()
         parsed = spark.table("raw_rows")
     else:
-        listed = list_files(spark, str(tmp_path))
-        parsed = csv_files.read_raw_logs(listed, str(tmp_path), piece_bytes)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": str(piece_bytes)}):
+            parsed = csv_files.read_raw_folder(spark, str(tmp_path)).toArrow()
     assert_rows(parsed, [(name, *row) for name in contents for row in RAW_ROWS])
 
 
@@ -92,6 +93,16 @@ def test_health_columns_are_found_by_each_files_own_header(spark):
     assert_rows(problems, [("node-health.2", "lacks column Longitude")])
 
 
+def test_health_files_read_the_same_from_disk(spark, season_dir, tmp_path):
+    rows = records(season_dir, "station_downloads")
+    bodies = {f"2023-05-{row['file_name']}": row["body"] for row in rows if row["body"] is not None}
+    for number, (name, body) in enumerate(bodies.items()):
+        (tmp_path / name).write_bytes(gzip.compress(body.encode()) if number % 2 else body.encode())
+    expected = rows_of(csv_files.parse_health_files(documents(spark, bodies)))
+    assert expected
+    assert_rows(csv_files.read_health_folder(spark, str(tmp_path), ["2023-05"]), expected)
+
+
 def roster_by_csv_module(sheets):
     csv.field_size_limit(2**30)
     kinds = {"date": date.fromisoformat, "double": float, "string": lambda text: text}
