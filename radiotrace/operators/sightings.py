@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from radiotrace.functions.clock import clock_micros, local_date, round_clock, shifted
 from radiotrace.functions.signal import activity, n_nodes, n_pings
-from radiotrace.scaling.joins import join_lookup
+from radiotrace.scaling.joins import fits_broadcast, join_lookup
 from radiotrace.schemas import DETECTION_COLUMNS
 from radiotrace.session import staged
 
@@ -94,22 +94,24 @@ def look_up(
 ) -> DataFrame:
     """Answer requests of ``tag_id`` and ``check_date`` with the final window as of that date.
 
-    Each window is found once, however many requests end in it.
+    Only the requested tags are aggregated, and each window is found once, however many requests
+    end in it.
 
     Returns:
         The request's columns with each distinct ping of the window: its ``time_round``, whether it
         ``is_last``, and its node's strongest signal (``node_rssi``), ``lon`` and ``lat``. A request
         that no ping answers has one row, of nulls.
     """
+    asked = staged(requests.selectExpr("tag_id", "check_date", "true AS asked").dropna().distinct())
+    tags = asked.select("tag_id").distinct()
+    if fits_broadcast(tags):
+        pings = pings.join(F.broadcast(tags), "tag_id", "left_semi")
     heard = pings.groupBy("tag_id", F.col("local_date").alias("check_date")).agg(
         F.expr("max(ping_time) AS last")
     )
     so_far = Window.partitionBy("tag_id").orderBy("check_date")
     ends = staged(
-        requests.selectExpr("tag_id", "check_date", "true AS asked")
-        .dropna()
-        .distinct()
-        .join(heard, ["tag_id", "check_date"], "full")
+        asked.join(heard.join(tags, "tag_id", "left_semi"), ["tag_id", "check_date"], "full")
         .withColumn("latest_ping", F.max("last").over(so_far))
         .where("asked AND latest_ping IS NOT NULL")
         .drop("asked", "last")
@@ -128,11 +130,11 @@ def look_up(
     nodes = windows.groupBy(*at_node).agg(F.expr("max(rssi) AS node_rssi"))
     nodes = nodes.join(node_map.select("node_id", "lon", "lat"), "node_id", "left")
     answers = join_lookup(windows, nodes, at_node, spread_by="ping_time")
-    return (
-        requests.join(ends, ["tag_id", "check_date"], "left")
-        .join(answers, ["tag_id", "latest_ping"], "left")
-        .select(*requests.columns, *answers.drop("tag_id", "latest_ping").columns)
-    )
+    # Every request after a tag's last ping ends in the same window, so both keys can be hot.
+    wrapped = requests.select("tag_id", "check_date", F.struct("*").alias("request"))
+    ended = join_lookup(wrapped, ends, ["tag_id", "check_date"], "left", spread_by="request")
+    answered = join_lookup(ended, answers, ["tag_id", "latest_ping"], "left", spread_by="request")
+    return answered.select("request.*", *answers.drop("tag_id", "latest_ping").columns)
 
 
 def _rounded_if_final(now: Column, last: Column, unit: str) -> Column:

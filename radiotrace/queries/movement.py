@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from radiotrace.operators import company, movement, sightings
 from radiotrace.operators.daylight import night_pings_by_station
 from radiotrace.operators.positions import check_stations
-from radiotrace.queries.inputs import read_active_tags, read_tracked
+from radiotrace.plans import look_ups
+from radiotrace.queries.inputs import open_store, read_active_tags, read_tracked
 from radiotrace.schemas import DETECTION_COLUMNS
 from radiotrace.session import work_folder
 from radiotrace.sources.tables import read_table, read_tables
@@ -120,3 +121,34 @@ def tag_lookup(
     pings = read_tracked(spark, data_dir, study, reuse=True)
     answers = sightings.look_up(pings, requests, node_map, study.zone, window)
     return publish(answers, f"{folder or work_folder(spark)}/look_ups")
+
+
+def indexed_last_observation(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = Study(),
+    window: str = "1 hours",
+    tags: Sequence[str] | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Each tag's final window from the folder's store, opening only the dates of the last pings."""
+    store = open_store(spark, data_dir, folder or work_folder(spark))
+    store.take_in_history()
+    roster = read_table(spark, data_dir, "tag_roster")
+    final = look_ups.final_windows(store, roster, study, window, tags)
+    return final.select(*DETECTION_COLUMNS, "nest_id", "time_round")
+
+
+def indexed_tag_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = Study(),
+    window: str = "1 hours",
+    folder: str | None = None,
+) -> DataFrame:
+    """Answer the field checks from the folder's store, opening only the dates with an answer."""
+    store = open_store(spark, data_dir, folder or work_folder(spark))
+    store.take_in_history()
+    roster, checks, node_map = read_tables(spark, data_dir, "tag_roster", "field_checks", "node_map")
+    requests = checks.select("check_id", "tag_id", "check_date")
+    return look_ups.answer_requests(store, roster, requests, node_map, study, window)

@@ -1,4 +1,9 @@
-"""The season's store of clean detections: Parquet, divided by UTC date."""
+"""The season's store of clean detections: Parquet, divided by UTC date.
+
+Within a file the rows are in order of tag and time, so a look-up of a tag skips the other tags' row
+groups and pages by their statistics. Where a row group's range of ids holds the tag but its rows do
+not, the dictionary of the ids tells, or their Bloom filter if they were too many for a dictionary.
+"""
 
 from __future__ import annotations
 
@@ -9,22 +14,30 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiotrace.functions.clock import utc_date
+from radiotrace.functions.clock import local_date, utc_date
 from radiotrace.functions.signal import ping_extents
-from radiotrace.scaling.joins import broadcast_limit, rows_not_in, table_bytes
+from radiotrace.scaling.joins import broadcast_limit, join_lookup, rows_not_in, table_bytes
 from radiotrace.scaling.pruning import distinct_dates, on_dates
 from radiotrace.schemas import DETECTION_COLUMNS, DETECTIONS
-from radiotrace.session import side_by_side, staging
+from radiotrace.session import checkpoint, listing_on_all_cores, side_by_side, staging
 from radiotrace.sources.folders import child_names, create_marker
 from radiotrace.sources.tables import empty_table
 from radiotrace.sources.versions import Version, Versions
 
 _SCHEMA = f"{DETECTIONS}, utc_date date, version int"
-_SUMMARY = (
+_ENTRY = ["tag_id", "utc_date", "version"]
+_INDEX = (
     "tag_id string, utc_date date, version int, "
-    "first_ping timestamp, latest_ping timestamp, count bigint"
+    "first_ping timestamp, latest_ping timestamp, count bigint, checksum bigint"
 )
 _REPLACED_DATES = "_replaced_dates"
+# Up to so many tags are named in the scan, which can then skip the rows of others.
+_TAGS_TO_NAME = 500
+_BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#tag_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#tag_id": "8",
+}
 
 
 class DetectionStore:
@@ -53,33 +66,53 @@ class DetectionStore:
         current = self.versions.current()
         if not current and self.history is not None:
             return _dated(self.history)
-        return self._still_valid(self._load([version.path for version in current]), current)
+        rows = self._load([version.path for version in current])
+        return self._still_valid(rows, current).drop("version")
 
-    def extents(self) -> DataFrame:
-        """Each tag's ``first_ping``, ``latest_ping`` and ``count``, without a pass over history.
+    def index(self) -> DataFrame:
+        """Where each tag's pings are, without a pass over history.
 
-        A version is summed up by tag and date the first time that this is asked, and the summary is
-        kept in its folder. Versions never change, so a late ping or a backfill cannot outdate it.
+        An entry has the ``first_ping``, ``latest_ping``, ``count`` and ``checksum`` of the rows of
+        one ``tag_id`` on one ``utc_date`` in one ``version``. A version is indexed the first time
+        that this is asked, and the index is kept in its folder. Versions never change, so a late
+        ping or a backfill cannot outdate it.
         """
         current = self.versions.current()
         if not current:
-            return self.read().groupBy("tag_id").agg(*ping_extents())
-        paths = side_by_side(self.spark, [partial(self._summary_of, v) for v in current])
-        summaries = self.spark.read.schema(_SUMMARY).parquet(*paths)
-        return (
-            self._still_valid(summaries, current)
-            .groupBy("tag_id")
-            .agg(
-                F.expr("min(first_ping) AS first_ping"),
-                F.expr("max(latest_ping) AS latest_ping"),
-                F.expr("sum(count) AS count"),
-            )
-        )
+            return _indexed(self.read().withColumn("version", F.lit(0)))
+        paths = side_by_side(self.spark, [partial(self._index_of, v) for v in current])
+        return self._still_valid(self.spark.read.schema(_INDEX).parquet(*paths), current)
+
+    def extents(self) -> DataFrame:
+        """Each tag's ``first_ping``, ``latest_ping`` and ``count``, from the index."""
+        return extents_of(self.index())
+
+    def read_indexed(self, entries: DataFrame) -> DataFrame:
+        """The rows behind some entries of the ``index``. No other folder is opened or listed."""
+        wanted = checkpoint(entries.select(*_ENTRY, "count").distinct())
+        # The calendar and the bundling of versions bound the number of folders.
+        folder = F.expr("concat('version=', version, '/utc_date=', utc_date)")
+        folders, size = wanted.select(F.collect_set(folder), table_bytes(wanted)).first()
+        if self.versions.current():
+            rows = self._load([f"{self.versions.folder}/{name}" for name in folders])
+        else:
+            rows = self.read().withColumn("version", F.lit(0))
+        tags = [tag for (tag,) in wanted.select("tag_id").distinct().take(_TAGS_TO_NAME + 1)]
+        if len(tags) <= _TAGS_TO_NAME:
+            rows = rows.where(F.col("tag_id").isin(tags))
+        known = {"small": size <= broadcast_limit(self.spark), "counts": wanted}
+        chosen = join_lookup(rows, wanted, _ENTRY, "left_semi", spread_by="ping_time", **known)
+        return chosen.drop("version")
 
     def read_parts(self, paths: Sequence[str]) -> DataFrame:
         """The rows of some additions, given the paths that ``add`` returned."""
         return self._load(paths).drop("version")
 
+    def take_in_history(self) -> None:
+        """Copy the ``history`` in now, unless the store has been written to."""
+        if self.history is not None and not self.versions.current():
+            self.replace(self.history)
+
     def add(self, detections: DataFrame) -> str:
         """Store the distinct rows that are not held yet, and return the path that they are in.
 
@@ -87,10 +120,8 @@ class DetectionStore:
         cost follows the new data and not the history.
         """
         with staging(self.spark) as stage:
-            steps = [partial(stage, detections.select(*DETECTION_COLUMNS))]
-            if self.history is not None and not self.versions.current():
-                steps.append(partial(self.replace, self.history))
-            offered, *_ = side_by_side(self.spark, steps)
+            steps = [partial(stage, detections.select(*DETECTION_COLUMNS)), self.take_in_history]
+            offered, _ = side_by_side(self.spark, steps)
             with self.versions.write("increment") as path:
                 _write_by_date(rows_not_in(offered, _possible_copies(self.read(), offered)), path)
         self._bundle_additions()
@@ -124,14 +155,13 @@ class DetectionStore:
             with self.versions.write("bundle") as path:
                 _write_by_date(self._still_valid(self._load(additions), current), path)
 
-    def _summary_of(self, version: Version) -> str:
-        """The path of a version's extents. Readers that race each write their own."""
-        folder = f"{version.path}/_extents"
+    def _index_of(self, version: Version) -> str:
+        """The path of a version's index. Readers that race each write their own."""
+        folder = f"{version.path}/_index"
         name = min(child_names(self.spark, f"{folder}/finished"), default=None)
         if name is None:
-            name, rows = uuid.uuid4().hex, self._load([version.path])
-            summary = rows.groupBy("tag_id", "utc_date", "version").agg(*ping_extents())
-            summary.write.parquet(f"{folder}/{name}")
+            name = uuid.uuid4().hex
+            _indexed(self._load([version.path])).write.parquet(f"{folder}/{name}")
             create_marker(self.spark, f"{folder}/finished/{name}")
         return f"{folder}/{name}"
 
@@ -146,13 +176,37 @@ class DetectionStore:
         if rewritten_in:
             by_date = ", ".join(f"DATE '{day}', {number}" for day, number in rewritten_in.items())
             rows = rows.where(f"version >= coalesce(map({by_date})[utc_date], 0)")
-        return rows.drop("version")
+        return rows
 
     def _load(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return empty_table(self.spark, _SCHEMA)
         reader = self.spark.read.schema(_SCHEMA).option("basePath", self.versions.folder)
-        return reader.parquet(*paths).select(*DETECTION_COLUMNS, "utc_date", "version")
+        with listing_on_all_cores(self.spark):
+            return reader.parquet(*paths).select(*DETECTION_COLUMNS, "utc_date", "version")
+
+
+def extents_of(index: DataFrame) -> DataFrame:
+    """The ``first_ping``, ``latest_ping`` and ``count`` of each tag in a store's index."""
+    return index.groupBy("tag_id").agg(
+        F.expr("min(first_ping) AS first_ping"),
+        F.expr("max(latest_ping) AS latest_ping"),
+        F.expr("sum(count) AS count"),
+    )
+
+
+def by_local_date(index: DataFrame, zone: str) -> DataFrame:
+    """Each entry of an index once for each ``local_date`` on which it has a ping.
+
+    A UTC date meets at most two local ones, so these are the dates of its first and latest ping.
+    """
+    dates = F.array(local_date("first_ping", zone), local_date("latest_ping", zone))
+    return index.withColumn("local_date", F.explode(F.array_distinct(dates)))
+
+
+def _indexed(rows: DataFrame) -> DataFrame:
+    checksum = F.sum(F.hash(*DETECTION_COLUMNS)).alias("checksum")
+    return rows.groupBy(*_ENTRY).agg(*ping_extents(), checksum)
 
 
 def _possible_copies(stored: DataFrame, detections: DataFrame) -> DataFrame:
@@ -168,8 +222,8 @@ def _possible_copies(stored: DataFrame, detections: DataFrame) -> DataFrame:
 def _write_by_date(detections: DataFrame, path: str) -> None:
     # Rebalancing gives each date few files, yet splits a date that is too large for one task.
     balanced = _dated(detections).hint("rebalance", "utc_date")
-    ordered = balanced.sortWithinPartitions("utc_date", "ping_time", "tag_id")
-    ordered.write.partitionBy("utc_date").parquet(path)
+    ordered = balanced.sortWithinPartitions("utc_date", "tag_id", "ping_time")
+    ordered.write.options(**_BLOOM_FILTER).partitionBy("utc_date").parquet(path)
 
 
 def _dated(detections: DataFrame) -> DataFrame:
