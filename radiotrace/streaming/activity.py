@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from radiotrace.functions.clock import local_date, micros
+from radiotrace.functions.clock import local_date, shifted
 from radiotrace.functions.signal import is_low
+from radiotrace.operators.roster import active_entries
 from radiotrace.operators.stationarity import runs_of_days
-from radiotrace.streaming.job import StatefulJob
-from radiotrace.streaming.tag_state import fold_by_tag
+from radiotrace.scaling.joins import fits_broadcast, join_lookup
+from radiotrace.session import side_by_side, staging
+from radiotrace.streaming.job import StreamingJob
 from radiotrace.streaming.upserts import UpsertTable
-from radiotrace.streaming.warm_up import SUMMARY, split_at_warm_up, summarise_pings
 from radiotrace.study import Study
 
 _DAY = ["local_date", "tag_id"]
 
 
-class LiveDailyActivity(StatefulJob):
+class LiveDailyActivity(StreamingJob):
     """Pings, nodes and signal spread per tag and day, restated when late pings come in.
 
-    Spark's state holds only each tag's warm-up, and passes on every tracked ping exactly once. A
+    A tag's earliest ping can only move back in time, so a ping that is past the warm-up stays so,
+    and is summed at once. Only those within it are kept, until a late, older ping releases them. A
     day's row has its nodes, mean and sum of squared deviations, which are enough to add more.
     """
 
@@ -35,26 +35,38 @@ class LiveDailyActivity(StatefulJob):
             "nodes array<string>, mean double, squares double"
         )
         self.days = UpsertTable(roster.sparkSession, f"{folder}/days", _DAY, schema)
+        pings = "tag_id string, ping_time timestamp, node_id string, rssi double"
+        self.warm_ups = UpsertTable(roster.sparkSession, f"{folder}/warm_ups", ["tag_id"], pings)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        pings = stream.withColumn("day", F.unix_date(local_date("ping_time", self.study.zone)))
-        pings = pings.selectExpr(
-            "tag_id", "node_id", "day", "0 AS window", "unix_micros(ping_time) AS at", "rssi"
-        )
-        steps = (
-            partial(step, warm_up=micros(self.study.warm_up))
-            for step in (summarise_pings, split_at_warm_up)
-        )
-        return fold_by_tag(pings, self.roster, self.study, SUMMARY, *steps).selectExpr(
-            "tag_id",
-            "date_from_unix_date(int(day)) AS local_date",
-            "n AS n_pings",
-            "array(node_id) AS nodes",
-            "mean",
-            "n * variance AS squares",
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        active = active_entries(self.roster, self.study.season).select("tag_id").distinct()
+        heard = batch.groupBy("tag_id").agg(
+            F.expr("min(ping_time) AS earliest"), F.expr("count(*) AS count")
         )
+        with staging(batch.sparkSession) as stage:
+            tags = stage(heard.join(active, "tag_id", "left_semi"))
+            held = self.warm_ups.before(batch_id, tags)
+            firsts = held.groupBy("tag_id").agg(F.expr("min(ping_time) AS first"))
+            limits = tags.join(firsts, "tag_id", "left").withColumn(
+                "warm_until", shifted(F.least("earliest", "first"), self.study.warm_up)
+            )
+            known = {"small": fits_broadcast(tags, times=2), "counts": tags}
+            pings = batch.select(*held.columns).union(held)
+            pings = join_lookup(pings, limits, ["tag_id"], spread_by="ping_time", **known)
+            unsettled = F.expr("earliest <= warm_until")
+
+            def keep_warm_ups() -> None:
+                within = pings.where("ping_time <= warm_until").where(unsettled)
+                self.warm_ups.replace(batch_id, within, limits.where(unsettled))
+
+            def add_to_days() -> None:
+                tracked = pings.where("ping_time > warm_until")
+                self.apply(stage(_sums_by_node(tracked, self.study.zone)), batch_id)
+
+            side_by_side(batch.sparkSession, [keep_warm_ups, add_to_days])
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Add the sums of newly tracked pings to their days."""
         parts = self.days.before(batch_id, changes).select(*changes.columns).union(changes)
         self.days.replace(batch_id, _pooled(parts), changes)
 
@@ -95,6 +107,19 @@ class StationaryAlerts(LiveDailyActivity):
         )
 
 
+def _sums_by_node(pings: DataFrame, zone: str) -> DataFrame:
+    return (
+        pings.groupBy("tag_id", local_date("ping_time", zone).alias("local_date"), "node_id")
+        .agg(
+            F.expr("count(*) AS n_pings"),
+            F.expr("array(node_id) AS nodes"),
+            F.expr("avg(rssi) AS mean"),
+            F.expr("count(*) * var_pop(rssi) AS squares"),
+        )
+        .drop("node_id")
+    )
+
+
 def _pooled(parts: DataFrame) -> DataFrame:
     """Combine the parts of each day. Going through the pooled mean avoids cancellation."""
     day = f"OVER (PARTITION BY {', '.join(_DAY)})"

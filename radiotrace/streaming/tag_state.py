@@ -15,6 +15,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from radiotrace.operators.roster import active_entries
 from radiotrace.scaling.buckets import shipped
+from radiotrace.scaling.joins import fits_broadcast
 from radiotrace.study import Study
 
 
@@ -57,14 +58,15 @@ def fold_by_tag(
         return rows.withColumns({c: F.col(c).cast(new) for c, kind in rows.dtypes if kind == old})
 
     active = active_entries(roster, study.season).selectExpr("binary(tag_id) AS tag_id")
-    folded = (
-        recast(pings, "string", "binary")
-        .mapInArrow(summaries, result)
-        .join(active, "tag_id", "left_semi")
-        .groupBy("tag_id")
-        .applyInPandasWithState(
-            update, result, "rows array<binary>", "append", GroupStateTimeout.NoTimeout
-        )
+    pings = recast(pings, "string", "binary")
+    # Other tags are dropped first if that takes no shuffle, and otherwise once they are summed up.
+    if fits_broadcast(active):
+        chosen = pings.join(F.broadcast(active), "tag_id", "left_semi")
+        summed = chosen.mapInArrow(summaries, result)
+    else:
+        summed = pings.mapInArrow(summaries, result).join(active, "tag_id", "left_semi")
+    folded = summed.groupBy("tag_id").applyInPandasWithState(
+        update, result, "rows array<binary>", "append", GroupStateTimeout.NoTimeout
     )
     return recast(folded, "binary", "string")
 

@@ -2,96 +2,131 @@
 
 from __future__ import annotations
 
+import json
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from radiotrace.sources.folders import child_names, create_folder, create_marker
+from radiotrace.session import listing_on_all_cores
+from radiotrace.sources.folders import child_names, create_marker, read_marker
 from radiotrace.sources.tables import empty_table
 
-KEY_BUCKETS = 16
+
+class _Layout(NamedTuple):
+    """A table after some batch: its number of buckets, and the edition that holds each part."""
+
+    n_buckets: int
+    editions: dict[str, str]
+
+
+def buckets_for(n_rows: float) -> int:
+    """A power of two that grows with the root of a table's size, and is 1 for a tiny table.
+
+    So the number of files and the rows that a changed key drags along both stay moderate.
+    """
+    return 1 << math.ceil(math.log2(max(min(n_rows / 128, math.sqrt(8 * n_rows)), 1)))
 
 
 class UpsertTable:
     """A Parquet table in which each micro-batch replaces all the rows of some keys.
 
-    It is divided by the first column of the key: by its value if that is a date, and otherwise into
-    ``n_buckets`` by its hash. A batch reads and rewrites only the parts that it touches. It writes
-    them as a new edition beside the old one, and a marker then publishes them all at once.
+    It is divided by the first column of the key: by its value if that is a date, and otherwise by
+    its hash into ``buckets_for`` its size. A batch reads and rewrites only the parts that it
+    touches, except when the table has outgrown its buckets. It writes them as a new edition beside
+    the old one, and a marker that names each part's edition then publishes them all at once.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key: Sequence[str],
-        schema: str,
-        n_buckets: int = KEY_BUCKETS,
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], schema: str) -> None:
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.schema = schema
         fields = StructType.fromDDL(schema)
         self.columns = fields.names
-        by_date = fields[key[0]].dataType == DateType()
-        self._part = f"string({key[0] if by_date else f'pmod(hash({key[0]}), {n_buckets})'})"
+        self._by_date = fields[key[0]].dataType == DateType()
 
     def read(self) -> DataFrame:
         """The current rows."""
-        names = child_names(self.spark, self.folder)
-        parts = [name.removeprefix("part=") for name in names if name.startswith("part=")]
-        return self._load(parts, self._published())
+        layout = self._latest_before(math.inf)
+        return self._load(layout, layout.editions)
 
     def before(self, batch_id: int, keys: DataFrame) -> DataFrame:
         """The rows of some keys as a batch found them, even if it is replayed after writing."""
-        earlier = {edition: by for edition, by in self._published().items() if by < batch_id}
-        rows = self._load(self._parts_of(keys) if earlier else [], earlier)
-        return rows.join(keys, self.key, "left_semi")
+        layout = self._found_by(batch_id)
+        return self._load(layout, self._touched(layout, keys)).join(keys, self.key, "left_semi")
 
     def replace(self, batch_id: int, rows: DataFrame, keys: DataFrame) -> None:
         """Make ``rows`` the only rows of the ``keys``, unless this batch has done so already."""
-        published = self._published()
-        last_batch = max(published.values(), default=-1)
-        if last_batch > batch_id:
+        if self._left_by(batch_id + 1):
             raise RuntimeError(f"{self.folder} is ahead of its stream's progress.")
-        if last_batch == batch_id:
+        if self._left_by(batch_id):
             return
-        touched = self._parts_of(keys) if published else []
-        edition = f"{batch_id}-{uuid.uuid4().hex}"
+        layout = self._found_by(batch_id)
+        touched = self._touched(layout, keys)
+        n_buckets = self._buckets_needed(layout, touched, keys)
+        if n_buckets > layout.n_buckets:
+            touched = set(layout.editions)
+        edition = f"batch-{batch_id}-{uuid.uuid4().hex[:12]}"
         (
-            self._load(touched, published)
+            self._load(layout, touched)
             .join(keys, self.key, "left_anti")
             .unionByName(rows.select(*self.columns))
-            .withColumns({"part": F.expr(self._part), "edition": F.lit(edition)})
+            .withColumn("part", self._part(n_buckets))
             .hint("rebalance", "part")
-            .write.partitionBy("part", "edition")
-            .parquet(self.folder, mode="append")
+            .write.partitionBy("part")
+            .parquet(f"{self.folder}/{edition}")
         )
-        # A part that has lost all its rows needs an edition as well.
-        for part in touched:
-            create_folder(self.spark, f"{self.folder}/part={part}/edition={edition}")
-        create_marker(self.spark, f"{self.folder}/_finished/{edition}")
-
-    def _published(self) -> dict[str, int]:
-        """The finished editions, each with the batch that wrote it."""
-        editions = child_names(self.spark, f"{self.folder}/_finished")
-        return {edition: int(edition.partition("-")[0]) for edition in editions}
-
-    def _parts_of(self, keys: DataFrame) -> list[str]:
-        """The calendar or the number of buckets bounds this list."""
-        return keys.selectExpr(f"collect_set({self._part})").collect()[0][0]
-
-    def _load(self, parts: Sequence[str], published: dict[str, int]) -> DataFrame:
-        batch_of = {f"edition={edition}": batch for edition, batch in published.items()}
-        paths = [
-            f"{folder}/{max(editions, key=batch_of.get)}"
-            for folder in (f"{self.folder}/part={part}" for part in parts)
-            if (editions := batch_of.keys() & child_names(self.spark, folder))
-        ]
+        names = child_names(self.spark, f"{self.folder}/{edition}")
+        editions = {part: old for part, old in layout.editions.items() if part not in touched}
+        editions |= {name.removeprefix("part="): edition for name in names if "part=" in name}
+        create_marker(self.spark, self._marker(batch_id), json.dumps([n_buckets, editions]))
+
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.folder}/_finished/{batch_id}"
+
+    def _left_by(self, batch_id: int) -> _Layout | None:
+        text = read_marker(self.spark, self._marker(batch_id))
+        return _Layout(*json.loads(text)) if text else None
+
+    def _found_by(self, batch_id: int) -> _Layout:
+        """A running stream opens one marker, and lists none."""
+        return self._left_by(batch_id - 1) or self._latest_before(batch_id)
+
+    def _latest_before(self, batch_id: float) -> _Layout:
+        names = child_names(self.spark, f"{self.folder}/_finished")
+        batches = [int(name) for name in names if not name.startswith(".")]
+        earlier = [batch for batch in batches if batch < batch_id]
+        return self._left_by(max(earlier)) if earlier else _Layout(1, {})
+
+    def _part(self, n_buckets: int) -> Column:
+        first = self.key[0]
+        return F.expr(first if self._by_date else f"pmod(hash({first}), {n_buckets})").cast("string")
+
+    def _touched(self, layout: _Layout, keys: DataFrame) -> set[str]:
+        """The calendar or the number of buckets bounds this set."""
+        if not layout.editions:
+            return set()
+        return set(keys.select(F.collect_set(self._part(layout.n_buckets))).first()[0])
+
+    def _buckets_needed(self, layout: _Layout, touched: set[str], keys: DataFrame) -> int:
+        """The size is judged from the keys in a few buckets, which the hash makes a fair sample."""
+        if self._by_date or (layout.editions and not touched):
+            return layout.n_buckets
+        n_sampled = min(layout.n_buckets, 8)
+        sample = self._load(layout, map(str, range(n_sampled))).select(self.key[0])
+        arriving = keys.select(self.key[0]).where(self._part(layout.n_buckets) < n_sampled)
+        n_keys = sample.union(arriving).distinct().count() * layout.n_buckets / n_sampled
+        return max(layout.n_buckets, buckets_for(n_keys))
+
+    def _load(self, layout: _Layout, parts: Iterable[str]) -> DataFrame:
+        editions = layout.editions
+        paths = [f"{self.folder}/{editions[part]}/part={part}" for part in parts if part in editions]
         if not paths:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        with listing_on_all_cores(self.spark):
+            return self.spark.read.schema(self.schema).parquet(*paths)
