@@ -48,16 +48,6 @@ def inventory(landed: DataFrame) -> DataFrame:
     )
 
 
-def pending_files(offers: DataFrame, held: DataFrame) -> DataFrame:
-    """The offered names that no held ``file_path`` ends in, with their id and kind."""
-    return (
-        offers.groupBy("file_name")
-        .agg(F.expr("min(file_id) AS file_id"))
-        .join(held.select(base_name("file_path").alias("file_name")), "file_name", "left_anti")
-        .withColumn("kind", file_kind("file_name"))
-    )
-
-
 def days_without_raw_file(offers: DataFrame) -> DataFrame:
     """Per station, each run of dates without a raw file between two dates that have one."""
     return (

@@ -73,6 +73,18 @@ def flag_deployed(detections: DataFrame, roster: DataFrame, study: Study) -> Dat
     )
 
 
+def deployed_spans(roster: DataFrame, study: Study) -> DataFrame:
+    """All that an ingest needs of a roster: when each ``tag_id`` was worn, as disjoint spans."""
+    return merge_intervals(_worn_in_season(roster, study), "tag_id")
+
+
+def flag_within(detections: DataFrame, spans: DataFrame) -> DataFrame:
+    """``flag_deployed`` by a written table of some ``deployed_spans``."""
+    small = fits_broadcast(spans, times=2)
+    joined = join_spans(detections, spans, "tag_id", "ping_time", "left", small=small)
+    return joined.selectExpr(*detections.columns, "start IS NOT NULL AS deployed")
+
+
 def credit_deployments(detections: DataFrame, roster: DataFrame, zone: str) -> DataFrame:
     """Per roster entry of any season, the pings made while that bird wore the tag.
 
@@ -130,8 +142,12 @@ def _worn(entries: DataFrame) -> DataFrame:
     ).where("tag_id IS NOT NULL AND start < stop")
 
 
+def _worn_in_season(roster: DataFrame, study: Study) -> DataFrame:
+    return _worn(with_deployment_times(in_season(roster, study.season), study.zone))
+
+
 def _join_deployed_time(rows: DataFrame, roster: DataFrame, study: Study, how: str) -> DataFrame:
-    worn = _worn(with_deployment_times(in_season(roster, study.season), study.zone))
+    worn = _worn_in_season(roster, study)
     spans = merge_intervals(worn, "tag_id")
     small = fits_broadcast(worn.select(*_SIZE_OF_A_SPAN))
     return join_spans(rows, spans, "tag_id", "ping_time", how, small=small)

@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from radiotrace.functions.text import file_kind
 from radiotrace.operators.cleaning import storable_detections
-from radiotrace.operators.deliveries import DATA_FOLDER, pending_files
+from radiotrace.operators.deliveries import DATA_FOLDER
+from radiotrace.plans.ledger import FileLedger, landing_path
 from radiotrace.scaling.joins import join_lookup
 from radiotrace.schemas import DETECTION_COLUMNS, RAW_DETECTIONS, TABLES, require_schema
-from radiotrace.session import checkpoint, staging
+from radiotrace.session import shared_folder, staging
 from radiotrace.sources import csv_files
-from radiotrace.sources.files import folder_and_name, list_files, path_in_folder, write_files
-from radiotrace.sources.manifests import manifest_problems, offered_files
+from radiotrace.sources.downloads import TableDownloads
+from radiotrace.sources.files import inspect_files
+from radiotrace.sources.folders import temporary_folder
+from radiotrace.sources.lines import file_batches
 from radiotrace.sources.problems import report_problems
 from radiotrace.sources.store import DetectionStore
 from radiotrace.sources.versions import GrowingTable
@@ -39,39 +41,23 @@ def sync_files(
 ) -> DataFrame:
     """Land the offered files that are not held yet, unchanged, as ``FOLDER/data/KIND/NAME``.
 
-    Unreadable answers are listed in ``FOLDER/unreadable_listings``. For names that no file can
-    have, see ``path_in_folder``.
+    This is a sync of the folder's ``FileLedger`` that lands every download, whatever it holds. For
+    names that no file can have, see ``path_in_folder``.
 
     Args:
-        responses: The vendor's listings, ``response_id`` and ``body``.
-        landed: The ``file_path`` of files held elsewhere. Those in the folder count as held too.
+        responses: The vendor's listings, ``response_id``, ``fetched_at`` and ``body``.
+        landed: ``file_path`` and ``size_bytes`` of files held elsewhere than in the folder.
         downloads: ``file_name`` and ``body`` of what could be fetched.
 
     Returns:
         Each file that was pending, with its ``status``: ``landed``, ``no_kind``, or ``missing`` if
         there was no download. The last two are pending again in the next run.
     """
-    data = f"{folder}/{DATA_FOLDER}"
-    report_problems(manifest_problems(responses), f"{folder}/unreadable_listings")
-    pending = checkpoint(
-        pending_files(offered_files(responses), landed)
-        .withColumn("file_path", path_in_folder("kind", "file_name"))
-        .join(list_files(landed.sparkSession, data), "file_path", "left_anti")
-    )
-    fetched = downloads.selectExpr("file_name", "body AS text").where("text IS NOT NULL")
-    written = write_files(fetched.join(pending.where("kind IS NOT NULL"), "file_name"), data)
-    status = (
-        F.when(F.isnull("kind"), "no_kind")
-        .when(F.isnull("size_bytes"), "missing")
-        .otherwise("landed")
-    )
-    return pending.join(written, "file_path", "left").select(
-        "file_name",
-        "file_id",
-        "kind",
-        F.concat(F.lit(f"{DATA_FOLDER}/"), "file_path").alias("target_path"),
-        status.alias("status"),
-    )
+    ledger = FileLedger(landed.sparkSession, folder)
+    ledger.take_in(elsewhere=landed)
+    tried = ledger.sync(responses, TableDownloads(downloads), screen=False)
+    target = landing_path().alias("target_path")
+    return tried.select("file_name", "file_id", "kind", target, "status")
 
 
 def sync_then_ingest(
@@ -86,26 +72,53 @@ def sync_then_ingest(
     """Land the new files, then merge the raw ones into the store. Returns the rows added."""
     sync_files(responses, landed, downloads, folder)
     added: list[str] = []
-    merge_landed(store.spark, folder, lambda raw: added.append(ingest(raw, roster, store, study)))
+    ledger = FileLedger(store.spark, folder)
+    merge_landed(ledger, lambda raw: added.append(ingest(raw, roster, store, study)))
     return store.read_parts(added).select(*DETECTION_COLUMNS)
 
 
-def merge_landed(spark: SparkSession, folder: str, merge: Callable[[DataFrame], None]) -> None:
-    """Call ``merge`` on the detections of the landed raw files that are not done, if there are any.
+def merge_landed(
+    ledger: FileLedger, merge: Callable[[DataFrame], None], batch_bytes: int | None = None
+) -> None:
+    """Call ``merge`` on the detections of each batch of the ledger's raw files that are not done.
 
     Landing does not mark a file as done. That happens only after its rows are merged, so a run that
-    stops between the two is completed by the next.
+    stops between the two is completed by the next. A file that cannot be read is listed in
+    ``FOLDER/unreadable_files``, and is not done.
     """
-    data = f"{folder}/{DATA_FOLDER}"
-    done = GrowingTable(spark, f"{folder}/merged_files", "file_path string")
-    new_files = checkpoint(
-        list_files(spark, data)
-        .where(folder_and_name("file_path")["folder"] == "raw")
-        .join(done.read(), "file_path", "left_anti")
-    )
-    if not new_files.isEmpty():
-        merge(csv_files.read_raw_logs(new_files, data))
-        done.append(new_files)
+    done = GrowingTable(ledger.spark, f"{ledger.folder}/merged_files", "file_path string")
+    new_files = ledger.files_in("raw").join(done.read(), "file_path", "left_anti")
+    data = f"{ledger.folder}/{DATA_FOLDER}"
+    unreadable = merge_raw_files(new_files, data, merge, done.append, batch_bytes)
+    report_problems(unreadable, f"{ledger.folder}/unreadable_files")
+
+
+def merge_raw_files(
+    files: DataFrame,
+    folder: str,
+    merge: Callable[[DataFrame], None],
+    mark_done: Callable[[DataFrame], None] | None = None,
+    batch_bytes: int | None = None,
+) -> DataFrame:
+    """Call ``merge`` on the detections of some raw files, a batch of whole files at a time.
+
+    A file that cannot be read to its end gives no row, since the strongest reading of a ping may be
+    in the part that is lost.
+
+    Args:
+        files: Each one's ``file_path`` within the folder.
+        mark_done: Is called with each batch's files once they are merged.
+
+    Returns:
+        ``file_path`` and ``problem`` of the files that were left out.
+    """
+    spark, inspected = files.sparkSession, inspect_files(files, folder)
+    for batch in file_batches(inspected.where("problem IS NULL"), batch_bytes):
+        with temporary_folder(spark, shared_folder(spark)) as scratch:
+            merge(csv_files.read_raw_logs(batch, folder, scratch))
+        if mark_done:
+            mark_done(batch)
+    return inspected.where("problem IS NOT NULL").select("file_path", "problem")
 
 
 def ingest_health(downloads: DataFrame, history: DataFrame, folder: str) -> DataFrame:

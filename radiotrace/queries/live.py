@@ -1,6 +1,7 @@
 """The streaming jobs, run over the files of a data folder until they have caught up.
 
-Run again with the same ``folder``, a query takes only the files that were added since.
+Run again with the same ``folder``, a query takes only the files that were added since. A backlog
+is taken, and committed, in batches of at most ``batch_bytes``; by default that follows the cluster.
 """
 
 from __future__ import annotations
@@ -9,11 +10,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from radiotrace.plans.ledger import FileLedger
 from radiotrace.queries.inputs import open_store
 from radiotrace.session import work_folder
+from radiotrace.sources.downloads import TableDownloads
 from radiotrace.sources.tables import read_table, read_tables, stream_table
 from radiotrace.streaming.activity import LiveDailyActivity, StationaryAlerts
-from radiotrace.streaming.feeds import FileRouter, RosterStreamFeed, StoreFeed
+from radiotrace.streaming.feeds import FileRouter, LedgerFeed, RosterStreamFeed, StoreFeed
 from radiotrace.streaming.nodes import NodeStatusBoard
 from radiotrace.streaming.sightings import LastSeenBoard, LiveSignalMap, SilenceAlerts
 from radiotrace.study import Study
@@ -22,58 +25,96 @@ LAST_INGEST = datetime(2023, 6, 20, 13, tzinfo=timezone.utc)
 
 
 def ingest_stream(
-    spark: SparkSession, data_dir: str, study: Study = Study(), folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = Study(),
+    folder: str | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Keep the store current as raw detections arrive, however late, and return what it holds."""
     folder = folder or work_folder(spark)
     roster = read_table(spark, data_dir, "tag_roster")
     store = open_store(spark, data_dir, folder, drop_repeats=True)
     feed = StoreFeed(store, roster, f"{folder}/store_feed", study)
-    return feed.catch_up(stream_table(spark, data_dir, "raw_detections")).read()
+    return feed.catch_up(stream_table(spark, data_dir, "raw_detections", batch_bytes)).read()
 
 
 def ingest_live_roster(
-    spark: SparkSession, data_dir: str, study: Study = Study(), folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = Study(),
+    folder: str | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Ingest while the roster grows: a ping of a bird not entered yet waits, and is not lost."""
     folder = folder or work_folder(spark)
     entries = stream_table(spark, data_dir, "tag_roster")
     store = open_store(spark, data_dir, folder, drop_repeats=True)
     feed = RosterStreamFeed(store, entries, f"{folder}/live_roster_feed", study)
-    return feed.catch_up(stream_table(spark, data_dir, "raw_detections")).read()
+    return feed.catch_up(stream_table(spark, data_dir, "raw_detections", batch_bytes)).read()
 
 
-def stream_file_routing(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def file_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    batch_bytes: int | None = None,
+) -> DataFrame:
+    """Keep a ledger of all files offered or held; land new ones, and quarantine the unreadable."""
+    held, bodies = read_tables(spark, data_dir, "landed_files", "station_downloads")
+    feed = LedgerFeed(FileLedger(spark, folder or work_folder(spark)), TableDownloads(bodies), held)
+    entries = feed.catch_up(stream_table(spark, data_dir, "file_manifests", batch_bytes)).read()
+    return entries.select("file_name", "kind", "first_offered", "status", "n_bytes")
+
+
+def stream_file_routing(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    batch_bytes: int | None = None,
+) -> DataFrame:
     """Route each arriving station file to the folder of its kind, and list what these hold."""
     router = FileRouter(spark, f"{folder or work_folder(spark)}/routed")
-    return router.catch_up(stream_table(spark, data_dir, "station_downloads")).read()
+    return router.catch_up(stream_table(spark, data_dir, "station_downloads", batch_bytes)).read()
 
 
 def stream_daily_activity(
-    spark: SparkSession, data_dir: str, study: Study = Study(), folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = Study(),
+    folder: str | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Keep daily activity current, restating past days when late pings come in."""
     roster = read_table(spark, data_dir, "tag_roster")
     job = LiveDailyActivity(roster, f"{folder or work_folder(spark)}/live_activity", study)
-    return job.catch_up(stream_table(spark, data_dir, "detection_store")).read()
+    return job.catch_up(stream_table(spark, data_dir, "detection_store", batch_bytes)).read()
 
 
 def stream_stationary_alerts(
-    spark: SparkSession, data_dir: str, study: Study = Study(), folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = Study(),
+    folder: str | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Keep a possible-death alert for each run of three or more low days."""
     roster = read_table(spark, data_dir, "tag_roster")
     job = StationaryAlerts(roster, f"{folder or work_folder(spark)}/stationary_alerts", study)
-    return job.catch_up(stream_table(spark, data_dir, "detection_store")).read()
+    return job.catch_up(stream_table(spark, data_dir, "detection_store", batch_bytes)).read()
 
 
 def stream_last_seen(
-    spark: SparkSession, data_dir: str, study: Study = Study(), folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = Study(),
+    folder: str | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Keep a board of when and where each tag still out was last heard."""
     roster = read_table(spark, data_dir, "tag_roster")
     job = LastSeenBoard(roster, f"{folder or work_folder(spark)}/last_seen", study)
-    return job.catch_up(stream_table(spark, data_dir, "detection_store")).read()
+    return job.catch_up(stream_table(spark, data_dir, "detection_store", batch_bytes)).read()
 
 
 def stream_signal_map(
@@ -82,12 +123,13 @@ def stream_signal_map(
     study: Study = Study(),
     window: str = "1 hours",
     folder: str | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Keep each tag's search map on its newest window."""
     roster, node_map = read_tables(spark, data_dir, "tag_roster", "node_map")
     map_folder = f"{folder or work_folder(spark)}/signal_map"
     job = LiveSignalMap(roster, node_map, map_folder, study, window)
-    return job.catch_up(stream_table(spark, data_dir, "detection_store")).read()
+    return job.catch_up(stream_table(spark, data_dir, "detection_store", batch_bytes)).read()
 
 
 def stream_silence_alerts(
@@ -96,14 +138,20 @@ def stream_silence_alerts(
     study: Study = Study(),
     until: datetime | None = LAST_INGEST,
     folder: str | None = None,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """Keep an alert for each time that a tag was silent for over a day."""
     roster = read_table(spark, data_dir, "tag_roster")
     job = SilenceAlerts(roster, f"{folder or work_folder(spark)}/silence_alerts", study, until)
-    return job.catch_up(stream_table(spark, data_dir, "detection_store")).read()
+    return job.catch_up(stream_table(spark, data_dir, "detection_store", batch_bytes)).read()
 
 
-def stream_node_status(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_node_status(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    batch_bytes: int | None = None,
+) -> DataFrame:
     """Keep each receiver's latest report, battery level and position current."""
     job = NodeStatusBoard(spark, f"{folder or work_folder(spark)}/node_status")
-    return job.catch_up(stream_table(spark, data_dir, "node_health")).read()
+    return job.catch_up(stream_table(spark, data_dir, "node_health", batch_bytes)).read()

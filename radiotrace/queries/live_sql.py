@@ -1,8 +1,20 @@
 """What the streaming queries must hold once all rows have arrived, in DuckDB SQL."""
 
-from radiotrace.queries.inputs_sql import KIND, LOW_DAY, TRACKED
+from radiotrace.queries.inputs_sql import BASE_NAME, KIND, LOW_DAY, OFFERS, TRACKED
 from radiotrace.queries.movement_sql import LAST_OBSERVATION, LAST_SEEN
 
+FILE_LEDGER = f"""
+WITH {OFFERS},
+offered AS (SELECT file_name, min(fetched_at) AS first_offered FROM offers GROUP BY ALL),
+held AS (SELECT {BASE_NAME} AS file_name, max(size_bytes) AS size FROM landed_files GROUP BY ALL)
+SELECT file_name, {KIND} AS kind, first_offered,
+    CASE WHEN size IS NOT NULL THEN 'held' WHEN kind IS NULL THEN 'no_kind'
+        WHEN body IS NULL THEN 'missing'
+        WHEN body = '' OR kind <> 'gps' AND NOT contains(split_part(body, chr(10), 1), 'NodeId')
+        THEN 'quarantined' ELSE 'landed' END AS status,
+    coalesce(size, if(kind IS NULL, NULL, strlen(body))) AS n_bytes
+FROM offered FULL JOIN held USING (file_name) LEFT JOIN station_downloads USING (file_name)"""
+
 ROUTED_FILES = f"""
 SELECT file_name, coalesce({KIND}, 'unrouted') AS folder, strlen(body) AS n_bytes
 FROM station_downloads WHERE body IS NOT NULL"""

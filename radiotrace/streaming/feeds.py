@@ -9,17 +9,30 @@ from pyspark.sql import functions as F
 
 from radiotrace.functions.text import file_kind
 from radiotrace.operators.cleaning import storable_detections, strongest_per_file, valid_readings
-from radiotrace.operators.roster import flag_deployed
+from radiotrace.plans.ingest import merge_raw_files
+from radiotrace.plans.ledger import FileLedger
+from radiotrace.plans.waiting import WaitingRoom
 from radiotrace.schemas import DETECTION_COLUMNS, RAW_DETECTIONS, TABLES, require_schema
-from radiotrace.session import staging
-from radiotrace.sources.files import folder_and_name, list_files, path_in_folder, write_files
+from radiotrace.sources.downloads import Downloads
+from radiotrace.sources.files import (
+    NOT_FOUND,
+    folder_and_name,
+    list_files,
+    path_in_folder,
+    source_file_path,
+    write_files,
+)
+from radiotrace.sources.problems import report_problems
 from radiotrace.sources.store import DetectionStore
+from radiotrace.sources.tables import empty_table, stream_options
 from radiotrace.sources.versions import GrowingTable
 from radiotrace.streaming.job import StreamingJob
 from radiotrace.study import Study
 
 UNROUTED = "unrouted"
 
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class StoreFeed(StreamingJob):
     """Adds the clean detections of arriving raw files to a store.
@@ -47,8 +60,8 @@ class StoreFeed(StreamingJob):
 class LiveRosterFeed(StreamingJob):
     """Like ``StoreFeed``, for a roster that changes as birds are tagged all season.
 
-    Every batch calls ``load_roster``. A clean detection that fits no deployment is kept in
-    ``FOLDER/waiting``, and moves to the store once the roster has one for it.
+    Every batch calls ``load_roster``. A clean detection that fits no deployment is kept in the
+    folder's ``WaitingRoom``, and moves to the store once the roster has one for it.
     """
 
     def __init__(
@@ -56,10 +69,12 @@ class LiveRosterFeed(StreamingJob):
     ) -> None:
         super().__init__(folder)
         self.store = store
-        self.waiting = DetectionStore(store.spark, f"{folder}/waiting")
+        self.waiting = WaitingRoom(store, folder, study)
         self.load_roster = load_roster
-        self.study = study
-        self._roster_applied = None
+
+    def resume(self) -> None:
+        if self.waiting.is_in_use:
+            self.waiting.apply_roster(self.load_roster())
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return require_schema(stream, RAW_DETECTIONS)
@@ -69,29 +84,9 @@ class LiveRosterFeed(StreamingJob):
 
     def take(self, raw: DataFrame) -> None:
         """Store or hold back the clean detections of some whole raw files."""
-        roster = self.load_roster()
-        self.admit_waiting(roster)
+        self.waiting.apply_roster(self.load_roster())
         readings = valid_readings(raw).dropna(subset=["ping_time", "tag_id"])
-        with staging(self.store.spark) as stage:
-            judged = stage(flag_deployed(strongest_per_file(readings), roster, self.study))
-            self.store.add(judged.where("deployed"))
-            self.waiting.add(judged.where("NOT deployed"))
-
-    def admit_waiting(self, roster: DataFrame) -> None:
-        """Store the waiting rows that the roster covers, unless it is the same as last time.
-
-        They are stored before they stop waiting, so a crash in between loses none.
-        """
-        entries = roster.select(F.xxhash64(F.to_json(F.struct("*"))).alias("entry"))
-        fingerprint = entries.selectExpr("sum(CAST(entry AS decimal(38)))").collect()
-        if fingerprint != self._roster_applied:
-            with staging(self.store.spark) as stage:
-                judged = flag_deployed(self.waiting.read(), roster, self.study)
-                admitted = stage(judged.where("deployed"))
-                if not admitted.isEmpty():
-                    self.store.add(admitted)
-                    self.waiting.amend(judged.where("NOT deployed"), admitted.limit(0), admitted)
-        self._roster_applied = fingerprint
+        self.waiting.store_or_hold(strongest_per_file(readings))
 
     def read(self) -> DataFrame:
         """Every distinct detection, with its ``status``: ``stored`` or ``waiting``."""
@@ -129,6 +124,82 @@ class RosterStreamFeed(LiveRosterFeed):
         super().update(batch.where("entry IS NULL").drop("entry"), batch_id)
 
 
+class RawFolderFeed(LiveRosterFeed):
+    """A ``LiveRosterFeed`` on a folder of raw CSV files, which an unreadable file does not stop.
+
+    Run it on its own ``arrivals``. A file that cannot be read to its end gives no row. It is listed
+    in ``FOLDER/unreadable_files``, and is tried again with every batch and at every start, until it
+    has been mended or removed.
+    """
+
+    def __init__(
+        self,
+        raw: str,
+        store: DetectionStore,
+        load_roster: Callable[[], DataFrame],
+        folder: str,
+        study: Study,
+        batch_bytes: int | None = None,
+    ) -> None:
+        super().__init__(store, load_roster, folder, study)
+        self.raw = raw
+        self.batch_bytes = batch_bytes
+        schema = "file_path string, problem string"
+        self.unreadable = GrowingTable(store.spark, f"{folder}/unreadable_files", schema)
+
+    def arrivals(self) -> DataFrame:
+        """The stream of new files. One whose name starts with ``_`` or ``.`` is still being written."""
+        spark = self.store.spark
+        reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
+        reader = reader.options(recursiveFileLookup=True, **stream_options(spark, self.batch_bytes))
+        return reader.load(self.raw).select(source_file_path(spark, self.raw).alias("file_path"))
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def resume(self) -> None:
+        super().resume()
+        if not self.unreadable.read().isEmpty():
+            self._take_files(empty_table(self.store.spark, "file_path string"))
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        self._take_files(batch)
+
+    def _take_files(self, files: DataFrame) -> None:
+        again = self.unreadable.read().where(F.col("problem") != NOT_FOUND).select("file_path")
+        due = again.union(files).distinct()
+        left_out = merge_raw_files(due, self.raw, self.take, batch_bytes=self.batch_bytes)
+        report_problems(left_out, self.unreadable.versions.folder)
+
+
+class LedgerFeed(StreamingJob):
+    """Syncs a ledger with each batch of the vendor's listings, and retries its files at a start.
+
+    Args:
+        held: ``file_path`` and ``size_bytes`` of files kept elsewhere. Only a new ledger reads it.
+    """
+
+    def __init__(
+        self, ledger: FileLedger, downloads: Downloads, held: DataFrame | None = None
+    ) -> None:
+        super().__init__(f"{ledger.folder}/ledger_feed")
+        self.ledger = ledger
+        self.downloads = downloads
+        self.held = held
+
+    def resume(self) -> None:
+        if self.ledger.is_begun:
+            self.ledger.sync(None, self.downloads)
+        else:
+            self.ledger.take_in(self.held)
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        self.ledger.sync(batch, self.downloads)
+
+    def read(self) -> DataFrame:
+        return self.ledger.read()
+
+
 class FileRouter(StreamingJob):
     """Writes each arriving ``body`` unchanged as ``FOLDER/data/KIND/NAME``."""
 

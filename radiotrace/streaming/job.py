@@ -27,6 +27,9 @@ class StreamingJob(ABC):
         """The part of the work that runs as a streaming query, before ``update``."""
         return stream
 
+    def resume(self) -> None:
+        """Do what is due at every start, even if nothing has arrived."""
+
     @abstractmethod
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch."""
@@ -45,6 +48,7 @@ class StreamingJob(ABC):
         return self._writer(stream).trigger(processingTime=interval).start()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        self.resume()
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)

@@ -2,7 +2,6 @@
 
 import json
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from radiotrace.plans.reports import morning_run
 from radiotrace.schemas import DETECTIONS, RAW_DETECTIONS
 from radiotrace.sources.store import DetectionStore
 from radiotrace.sources.versions import read_published
-from tests.support import STUDY, assert_rows, local, roster_of, rows_of, table, utc
+from tests.support import STUDY, assert_rows, files_in, local, roster_of, rows_of, table, utc
 
 NOON = local("2023-06-10 12:00")
 NEXT_NOON = local("2023-06-11 12:00")
@@ -28,10 +27,6 @@ def raw_of(spark, *rows):
     return table(spark, RAW_DETECTIONS, [usual | row for row in rows])
 
 
-def files_in(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
-
-
 @pytest.fixture
 def roster(spark):
     return roster_of(spark, {"tag_id": "A"}, {"tag_id": "A"})

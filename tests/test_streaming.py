@@ -9,14 +9,22 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from radiotrace.plans.ledger import FileLedger
 from radiotrace.queries import ingest_sql, live_sql
 from radiotrace.queries.inputs import open_store
 from radiotrace.sources import csv_files
+from radiotrace.sources.downloads import TableDownloads
 from radiotrace.sources.store import DetectionStore
-from radiotrace.sources.tables import read_table, stream_table
+from radiotrace.sources.tables import read_table, read_tables, stream_table
 from radiotrace.streaming import upserts
 from radiotrace.streaming.activity import LiveDailyActivity, StationaryAlerts
-from radiotrace.streaming.feeds import FileRouter, LiveRosterFeed, RosterStreamFeed, StoreFeed
+from radiotrace.streaming.feeds import (
+    FileRouter,
+    LedgerFeed,
+    LiveRosterFeed,
+    RosterStreamFeed,
+    StoreFeed,
+)
 from radiotrace.streaming.nodes import NodeStatusBoard
 from radiotrace.streaming.sightings import LastSeenBoard, LiveSignalMap, SilenceAlerts
 from radiotrace.streaming.upserts import UpsertTable
@@ -65,6 +73,9 @@ def make_job(kind, spark, data_dir, folder):
     if kind is StoreFeed:
         store = open_store(spark, data_dir, folder, drop_repeats=True)
         return StoreFeed(store, roster, folder, STUDY)
+    if kind is LedgerFeed:
+        held, bodies = read_tables(spark, data_dir, "landed_files", "station_downloads")
+        return LedgerFeed(FileLedger(spark, folder), TableDownloads(bodies), held)
     if kind is LiveSignalMap:
         return LiveSignalMap(roster, read_table(spark, data_dir, "node_map"), folder, STUDY)
     if kind is SilenceAlerts:
@@ -76,6 +87,7 @@ def make_job(kind, spark, data_dir, folder):
 
 JOBS = {
     StoreFeed: ("raw_detections", ingest_sql.MERGED_STORE),
+    LedgerFeed: ("file_manifests", live_sql.FILE_LEDGER),
     FileRouter: ("station_downloads", live_sql.ROUTED_FILES),
     LiveDailyActivity: ("detection_store", live_sql.ACTIVITY_OF_ALL_DAYS),
     StationaryAlerts: ("detection_store", live_sql.STATIONARY_ALERTS),
@@ -115,10 +127,13 @@ def test_shuffled_arrival_with_restarts_and_a_replayed_batch(spark, awkward_dir,
     for part in rest:
         inbox.deliver(part)
     restarted().catch_up(inbox.stream())
-    assert_matches_sql(restarted().catch_up(inbox.stream()).read(), statement, awkward_dir)
+    final = restarted().catch_up(inbox.stream()).read()
+    if kind is LedgerFeed:
+        final = final.drop("file_id", "file_path", "sha256", "reason")
+    assert_matches_sql(final, statement, awkward_dir)
 
 
-@pytest.mark.parametrize("unfinished", ["days", "alerts"])
+@pytest.mark.parametrize("unfinished", ["warm_ups", "days", "alerts"])
 def test_a_crash_between_two_tables_doubles_nothing(spark, tmp_path, monkeypatch, unfinished):
     job = StationaryAlerts(roster_of(spark, {"tag_id": "A"}), str(tmp_path / "out"), STUDY, 1)
     inbox = Inbox(spark, tmp_path / "in", "detection_store")
@@ -126,10 +141,10 @@ def test_a_crash_between_two_tables_doubles_nothing(spark, tmp_path, monkeypatch
     assert_rows(job.days.read().select("n_pings"), [(1,)])
     create_marker = upserts.create_marker
 
-    def fail_for_one_table(session, file):
+    def fail_for_one_table(session, file, text):
         if f"/{unfinished}/" in file:
             raise OSError("power cut")
-        create_marker(session, file)
+        create_marker(session, file, text)
 
     # The older ping moves the warm-up, which releases the one at 10:00.
     late = pings_of("A", local("2023-06-10 08:00"), local("2023-06-10 13:00"))
@@ -204,6 +219,16 @@ def test_what_a_batch_reads_and_writes_does_not_grow_with_history(spark, tmp_pat
     assert days.read().count() == 42
 
 
+def test_a_board_gains_buckets_as_it_grows_so_a_batch_rewrites_little_of_it(spark, tmp_path):
+    board = UpsertTable(spark, str(tmp_path), ["tag_id"], "tag_id string, batch int")
+    for batch, n_tags in enumerate((10, 30_000, 50)):
+        tags = spark.range(5 * batch, n_tags).selectExpr("string(id) AS tag_id", f"{batch} AS batch")
+        board.replace(batch, tags, tags)
+    rewritten = (pq.read_metadata(file) for file in tmp_path.glob("batch-2-*/*/*.parquet"))
+    assert sum(file.num_rows for file in rewritten) < 3000
+    assert_rows(board.read().groupBy("batch").count(), [(0, 5), (1, 29_955), (2, 40)])
+
+
 def test_a_tag_entered_while_the_feed_runs_loses_no_ping(spark, tmp_path):
     sheet, raw = tmp_path / "tags.csv", tmp_path / "raw"
     raw.mkdir()
