@@ -13,8 +13,8 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 
 from radiotrace.operators import sightings
-from radiotrace.operators.tracking import tracked_pings
-from radiotrace.plans import maps, routine, upkeep
+from radiotrace.plans import look_ups, maps, routine, upkeep
+from radiotrace.plans.ledger import FileLedger
 from radiotrace.plans.reports import write_daily_overview, write_daily_report
 from radiotrace.queries.catalog import named_queries
 from radiotrace.schemas import DETECTION_COLUMNS
@@ -23,7 +23,7 @@ from radiotrace.sources import csv_files
 from radiotrace.sources.exchange import export_detections, import_detections
 from radiotrace.sources.store import DetectionStore
 from radiotrace.sources.versions import newest_content, publish
-from radiotrace.streaming.feeds import LiveRosterFeed
+from radiotrace.streaming.feeds import RawFolderFeed
 from radiotrace.study import Study
 
 # A query without --out only gives a preview.
@@ -40,6 +40,8 @@ _OPTIONS = {
     "store": {"help": "folder of the detection store"},
     "history": {"help": "exported CSV of earlier detections that a new store starts from"},
     "every": {"help": "keep running, and look for new files this often, such as '5 minutes'"},
+    "batch_bytes": {"type": int, "help": "bytes of input to take, and commit, at a time"},
+    "rescan": {"action": "store_true", "help": "also find files that were put into data by hand"},
     "out": {"help": "folder to write the result to"},
     "tables": {"help": "folder of Parquet tables"},
     "folder": {"help": "folder in which a query keeps what it writes, from run to run"},
@@ -61,11 +63,25 @@ def run(spark: SparkSession, study: Study, project: str, history: str | None = N
     routine.run_study_folder(spark, project, study, _earlier_detections(spark, history))
 
 
-def sync(spark: SparkSession, study: Study, project: str, history: str | None = None) -> None:
+def sync(
+    spark: SparkSession,
+    study: Study,
+    project: str,
+    history: str | None = None,
+    rescan: bool = False,
+    batch_bytes: int | None = None,
+) -> None:
     """Land the offered files that a study's folder lacks, and add their detections to its store."""
     store = DetectionStore(spark, f"{project}/store", _earlier_detections(spark, history))
     roster = csv_files.read_roster_sheets(spark, f"{project}/roster")
-    routine.sync_folder(store, roster, project, study)
+    routine.sync_folder(store, roster, project, study, rescan, batch_bytes)
+
+
+def pending(spark: SparkSession, project: str, out: str | None = None) -> None:
+    """Show, or write, the offered files that a study's folder still lacks, and why."""
+    entries = FileLedger(spark, project).read().where("status NOT IN ('held', 'landed')")
+    shown = entries.select("file_name", "first_offered", "status", "reason", "file_path")
+    _show_or_write(shown.orderBy("file_name"), out)
 
 
 def ingest_files(
@@ -76,17 +92,16 @@ def ingest_files(
     store: str,
     history: str | None = None,
     every: str | None = None,
+    batch_bytes: int | None = None,
 ) -> None:
     """Add the detections of new raw files to the store; those of tags not yet entered wait."""
     load_roster = partial(csv_files.read_roster_sheets, spark, roster)
     target = DetectionStore(spark, store, _earlier_detections(spark, history))
-    feed = LiveRosterFeed(target, load_roster, f"{store}/_feed", study)
-    feed.admit_waiting(load_roster())
-    arrivals = csv_files.stream_raw_folder(spark, raw)
+    feed = RawFolderFeed(raw, target, load_roster, f"{store}/_feed", study, batch_bytes)
     if every:
-        feed.follow(arrivals, every).awaitTermination()
+        feed.follow(feed.arrivals(), every).awaitTermination()
     else:
-        feed.catch_up(arrivals)
+        feed.catch_up(feed.arrivals())
 
 
 def locate_nodes(
@@ -113,8 +128,7 @@ def report(
     window: str = "1 hours",
 ) -> None:
     """Write the daily report by species."""
-    *inputs, extents = _report_inputs(spark, store, roster, nodes)
-    write_daily_report(*inputs, out, study, window, extents)
+    write_daily_report(*_report_inputs(spark, store, roster, nodes), out, study, window)
 
 
 def overview(
@@ -127,8 +141,7 @@ def overview(
     window: str = "6 hours",
 ) -> None:
     """Write the daily overview of all species."""
-    *inputs, extents = _report_inputs(spark, store, roster, nodes)
-    write_daily_overview(*inputs, out, study, window, extents)
+    write_daily_overview(*_report_inputs(spark, store, roster, nodes), out, study, window)
 
 
 def find(
@@ -142,9 +155,8 @@ def find(
     out: str | None = None,
 ) -> None:
     """Show, or write, when some tags were last heard, their final pings and the best nodes then."""
-    stored, entries, node_map, extents = _report_inputs(spark, store, roster, nodes)
-    pings = tracked_pings(stored, entries, study, tags=tags, extents=extents)
-    final = checkpoint(sightings.final_window(pings, study.zone, window))
+    stored, entries, node_map = _report_inputs(spark, store, roster, nodes)
+    final = checkpoint(look_ups.final_windows(stored, entries, study, window, tags))
     latest = sightings.latest_pings(final).select("tag_id", "local_time", "node_id", "rssi")
     tables = {
         "last_seen": latest.orderBy("tag_id", "node_id"),
@@ -152,10 +164,7 @@ def find(
         "pings": final.select(*DETECTION_COLUMNS, "local_time").orderBy("tag_id", "ping_time"),
     }
     for name, rows in tables.items():
-        if out:
-            publish(rows, f"{out}/{name}")
-        else:
-            _print_all(rows)
+        _show_or_write(rows, out and f"{out}/{name}")
 
 
 def look_up(
@@ -169,10 +178,9 @@ def look_up(
     window: str = "1 hours",
 ) -> None:
     """For each tag and date on a list, write the tag's final window of pings as of that date."""
-    stored, entries, node_map, extents = _report_inputs(spark, store, roster, nodes)
-    pings = tracked_pings(stored, entries, study, reuse=True, extents=extents)
+    stored, entries, node_map = _report_inputs(spark, store, roster, nodes)
     asked = csv_files.read_requests(spark, requests)
-    publish(sightings.look_up(pings, asked, node_map, study.zone, window), out)
+    publish(look_ups.answer_requests(stored, entries, asked, node_map, study, window), out)
 
 
 def backfill(
@@ -216,7 +224,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="radiotrace", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    daily = (run, sync, ingest_files, locate_nodes, report, overview, find, look_up)
+    daily = (run, sync, pending, ingest_files, locate_nodes, report, overview, find, look_up)
     for job in (*daily, backfill, compact, export):
         _add_command(commands, job.__name__.replace("_", "-"), job)
     query = commands.add_parser("query", help="Run a ready-made query on a folder of tables.")
@@ -235,7 +243,7 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
     for parameter in inspect.signature(function).parameters.values():
         if parameter.name in _OPTIONS:
             details = {**_OPTIONS[parameter.name], "required": parameter.default is parameter.empty}
-            command.add_argument(f"--{parameter.name}", **details)
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **details)
         elif parameter.name == "study":
             for setting, details in _STUDY_OPTIONS.items():
                 command.add_argument(f"--{setting.replace('_', '-')}", **details)
@@ -252,14 +260,19 @@ def _earlier_detections(spark: SparkSession, history: str | None) -> DataFrame |
     return import_detections(spark, newest_content(spark, history)).distinct() if history else None
 
 
-def _report_inputs(spark: SparkSession, store: str, roster: str, nodes: str) -> list[DataFrame]:
-    """The stored rows, the roster, the node map and the store's extents."""
-    detections, entries = DetectionStore(spark, store), csv_files.read_roster_sheets(spark, roster)
-    return [detections.read(), entries, maps.read_node_map(spark, nodes), detections.extents()]
+def _report_inputs(
+    spark: SparkSession, store: str, roster: str, nodes: str
+) -> tuple[DetectionStore, DataFrame, DataFrame]:
+    """The store, the roster as it stands now, and the node map."""
+    entries = checkpoint(csv_files.read_roster_sheets(spark, roster))
+    return DetectionStore(spark, store), entries, maps.read_node_map(spark, nodes)
 
 
-def _print_all(rows: DataFrame) -> None:
-    """Print every row, holding only one partition at a time."""
+def _show_or_write(rows: DataFrame, out: str | None) -> None:
+    """Publish the rows, or print them all while holding only one partition at a time."""
+    if out:
+        publish(rows, out)
+        return
     print("", *rows.columns, "", sep="|")
     for row in rows.selectExpr(*(f"string({name})" for name in rows.columns)).toLocalIterator():
         print("", *row, "", sep="|")

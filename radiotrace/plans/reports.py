@@ -1,7 +1,8 @@
 """The daily reports, written as the tables behind their charts and maps.
 
 A report's tables appear together under ``FOLDER/report_day=DATE``. Running a day again replaces
-them all at once, and leaves other days alone.
+them all at once, and leaves other days alone. Reports on a ``DetectionStore`` also keep
+``FOLDER/daily_table``, from which the next one takes every day that has not changed since.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from radiotrace.operators.sightings import (
     signal_map,
 )
 from radiotrace.operators.tracking import tracked_pings, with_local_clock
+from radiotrace.plans.daily_table import refresh_daily_table
 from radiotrace.plans.ingest import ingest
 from radiotrace.session import side_by_side, staged
 from radiotrace.sources.store import DetectionStore
@@ -35,7 +37,7 @@ _DETAILS = ("species", "nest_id")
 
 
 def write_daily_report(
-    stored: DataFrame,
+    stored: DetectionStore | DataFrame,
     roster: DataFrame,
     node_map: DataFrame,
     folder: str,
@@ -46,10 +48,10 @@ def write_daily_report(
     """Write the update that the field crews read each morning, and return its tables.
 
     ``yesterday``, ``daily`` and ``hourly`` are divided by species. ``last_seen`` and ``signal_map``
-    say where to look for each tag, from its final window of the given width. Given the store's
-    ``extents``, this reads the stored rows once.
+    say where to look for each tag, from its final window of the given width. Of a store only the
+    days that changed are read; a plain table is read once, given its tags' ``extents``.
     """
-    daily, pings = _read_once(tracked_pings(stored, roster, study, extents=extents), study)
+    daily, pings = _days_and_pings(stored, roster, folder, study, extents)
     final = final_window(pings, study.zone, window)
     tables = {
         "yesterday": status_of_yesterday(pings, active_tags(roster, study.season), study),
@@ -60,11 +62,11 @@ def write_daily_report(
         ),
         "signal_map": signal_map(final, node_map),
     }
-    return _write_report(stored.sparkSession, tables, folder, study.report_day)
+    return _write_report(roster.sparkSession, tables, folder, study.report_day)
 
 
 def write_daily_overview(
-    stored: DataFrame,
+    stored: DetectionStore | DataFrame,
     roster: DataFrame,
     node_map: DataFrame,
     folder: str,
@@ -77,7 +79,7 @@ def write_daily_overview(
     They are ``daily`` and ``hourly`` activity by nest and tag, the ``tag_list``, the activity in
     each tag's ``last`` window, and that window's ``signal_map``.
     """
-    daily, pings = _read_once(tracked_pings(stored, roster, study, extents=extents), study)
+    daily, pings = _days_and_pings(stored, roster, folder, study, extents)
     final = final_window(pings, study.zone, window)
     tables = {
         "daily": daily.drop("species"),
@@ -86,7 +88,7 @@ def write_daily_overview(
         "last": final_window_activity(final, "nest_id"),
         "signal_map": signal_map(final, node_map),
     }
-    return _write_report(stored.sparkSession, tables, folder, study.report_day)
+    return _write_report(roster.sparkSession, tables, folder, study.report_day)
 
 
 def morning_run(
@@ -123,12 +125,26 @@ def stack_sections(sections: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
 
 
-def _read_once(pings: DataFrame, study: Study) -> tuple[DataFrame, DataFrame]:
+def _days_and_pings(
+    stored: DetectionStore | DataFrame,
+    roster: DataFrame,
+    folder: str,
+    study: Study,
+    extents: DataFrame | None,
+) -> tuple[DataFrame, DataFrame]:
     """The activity of all days but the report day, and the pings of days that need a closer look.
 
-    Those are the recent days and each tag's last one. A single aggregate leaves their pings apart
-    and reduces every other day to one row.
+    Those are the recent days and each tag's last one.
     """
+    if not isinstance(stored, DetectionStore):
+        return _read_once(tracked_pings(stored, roster, study, extents=extents), study)
+    days, _, pings = refresh_daily_table(stored, roster, f"{folder}/daily_table", study)
+    detailed = days.join(active_tags(roster, study.season), "tag_id")
+    return detailed.select(*_DETAILS, *days.columns), pings
+
+
+def _read_once(pings: DataFrame, study: Study) -> tuple[DataFrame, DataFrame]:
+    """One aggregate leaves the pings of some days apart, and reduces every other day to a row."""
     recent = F.col("local_date").between(study.days_back(study.recent_days), study.yesterday)
     closer = recent | (F.col("local_date") == local_date("latest_ping", study.zone))
     apart = [F.when(closer, F.col(name)).alias(name) for name in ("ping_time", "node_id", "rssi")]

@@ -7,50 +7,53 @@ The study keeps these in the folder:
 - ``roster``: CSV sheets
 - ``areas``: GeoJSON files
 
-The routine adds ``data`` (the landed files, by kind), ``store``, ``nodes`` and ``reports``.
+The routine adds ``data`` (the landed files, by kind), ``quarantine`` (the unreadable downloads), the
+``ledger`` of both, ``store``, ``nodes`` and ``reports``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from radiotrace.functions.text import base_name
 from radiotrace.operators.deliveries import DATA_FOLDER
-from radiotrace.plans.ingest import merge_landed, sync_files
+from radiotrace.plans.ingest import merge_landed
+from radiotrace.plans.ledger import FileLedger
 from radiotrace.plans.maps import publish_node_survey, read_areas
 from radiotrace.plans.reports import write_daily_report
 from radiotrace.session import checkpoint
 from radiotrace.sources import csv_files
-from radiotrace.sources.files import list_files, read_pieces
+from radiotrace.sources.downloads import FolderDownloads
+from radiotrace.sources.manifests import read_listings
 from radiotrace.sources.store import DetectionStore
 from radiotrace.streaming.feeds import LiveRosterFeed
 from radiotrace.study import Study
 
 
-def sync_folder(store: DetectionStore, roster: DataFrame, folder: str, study: Study) -> None:
-    """Land the offered downloads that are new, and store their detections.
+def sync_folder(
+    store: DetectionStore,
+    roster: DataFrame,
+    folder: str,
+    study: Study,
+    rescan: bool = False,
+    batch_bytes: int | None = None,
+) -> FileLedger:
+    """Land the offered downloads that are new, store their detections, and return the ledger.
 
-    Downloads that are landed already are not opened. Of several with one name, the first counts.
-    Pings of a bird that the roster lacks wait until it has been entered.
+    Downloads that are landed already are not opened. An unreadable one is quarantined, and is tried
+    again by the next sync. Pings of a bird that the roster lacks wait until it has been entered.
+
+    Args:
+        rescan: Also look for files that were put into ``data`` by hand since the first sync.
+        batch_bytes: About so many bytes of raw files are merged, and marked as done, at a time.
     """
-    spark = store.spark
-    listings, downloads = f"{folder}/listings", f"{folder}/downloads"
-    responses = read_pieces(list_files(spark, listings), listings, piece_bytes=None)
-    name = base_name("file_path").alias("file_name")
-    held = checkpoint(list_files(spark, f"{folder}/{DATA_FOLDER}"))
-    new = (
-        list_files(spark, downloads)
-        .groupBy(name)
-        .agg(F.expr("min(struct(file_path, size_bytes)) AS file"))
-        .join(held.select(name), "file_name", "left_anti")
-    )
-    fetched = read_pieces(new.select("file.*"), downloads, piece_bytes=None).select(name, "body")
-    responses = checkpoint(responses.withColumnRenamed("file_path", "response_id"))
-    sync_files(responses, held, fetched, folder)
+    ledger = FileLedger(store.spark, folder)
+    ledger.take_in(rescan=rescan)
+    responses = read_listings(store.spark, f"{folder}/listings")
+    ledger.sync(responses, FolderDownloads(f"{folder}/downloads"))
     feed = LiveRosterFeed(store, lambda: roster, f"{store.versions.folder}/_feed", study)
-    feed.admit_waiting(roster)
-    merge_landed(spark, folder, feed.take)
+    feed.resume()
+    merge_landed(ledger, feed.take, batch_bytes)
+    return ledger
 
 
 def run_study_folder(
@@ -64,11 +67,10 @@ def run_study_folder(
         history: Earlier detections that a new store starts from.
     """
     store = DetectionStore(spark, f"{folder}/store", history)
-    roster = csv_files.read_roster_sheets(spark, f"{folder}/roster")
-    sync_folder(store, roster, folder, study)
+    roster = checkpoint(csv_files.read_roster_sheets(spark, f"{folder}/roster"))
+    health_files = sync_folder(store, roster, folder, study).files_in("node_health")
     months = study.survey_months
-    health = csv_files.read_health_folder(spark, f"{folder}/{DATA_FOLDER}/node_health", months)
+    health = csv_files.read_health_folder(spark, f"{folder}/{DATA_FOLDER}", months, health_files)
     areas = read_areas(spark, f"{folder}/areas")
     nodes = publish_node_survey(checkpoint(health), areas, months, f"{folder}/nodes")
-    reports = f"{folder}/reports"
-    return write_daily_report(store.read(), roster, nodes, reports, study, extents=store.extents())
+    return write_daily_report(store, roster, nodes, f"{folder}/reports", study)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from radiotrace.functions.signal import ACTIVITY_COLUMNS
 from radiotrace.plans import reports
+from radiotrace.plans.daily_table import refresh_daily_table
+from radiotrace.plans.ingest import ingest
 from radiotrace.queries.inputs import open_store
 from radiotrace.session import work_folder
 from radiotrace.sources.tables import read_tables
+from radiotrace.sources.versions import Versions
 from radiotrace.study import Study
 
 _INPUTS = ("detection_store", "tag_roster", "node_map")
@@ -58,6 +62,24 @@ def daily_overview(
     )
 
 
+def daily_report_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = Study(report_day=date(2023, 7, 10)),
+    first_report_day: date = Study.report_day,
+    folder: str | None = None,
+) -> DataFrame:
+    """Ingest, refresh the last report's daily table, and list the days added or restated."""
+    folder = folder or work_folder(spark)
+    raw, roster = read_tables(spark, data_dir, "raw_detections", "tag_roster")
+    store, table = open_store(spark, data_dir, folder, drop_repeats=True), f"{folder}/daily_table"
+    store.take_in_history()
+    if not Versions(spark, table).current():
+        refresh_daily_table(store, roster, table, replace(study, report_day=first_report_day))
+    ingest(raw, roster, store, study)
+    return refresh_daily_table(store, roster, table, study).changes
+
+
 def ingest_then_report(
     spark: SparkSession,
     data_dir: str,

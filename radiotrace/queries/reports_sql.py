@@ -30,3 +30,14 @@ SELECT a.species, a.tag_id, a.nest_id, coalesce(n_pings, 0) AS n_pings,
     coalesce(n_nodes, 0) AS n_nodes, max_rssi AS closest_node_rssi,
     coalesce(closest_node, 'NA') AS closest_node
 FROM active a LEFT JOIN tag_days d ON a.tag_id = d.tag_id AND local_date = '2023-07-09'"""
+
+RESTATED_DAYS = f"""
+WITH merged AS ({MERGED_STORE}), earlier AS (SELECT DISTINCT * FROM detection_store),
+first_report AS (
+    WITH {TRACKED.replace("detection_store", "earlier")}
+    SELECT tag_id, local_date, n_pings AS n FROM tag_days WHERE local_date <> '2023-06-20'),
+second_report AS (
+    WITH {TRACKED.replace("detection_store", "merged")}
+    SELECT * FROM tag_days WHERE local_date <> '2023-07-10')
+SELECT tag_id, local_date, coalesce(n, 0) AS n_before, n_pings, n_nodes, sd_rssi
+FROM second_report LEFT JOIN first_report USING (tag_id, local_date) WHERE n_before <> n_pings"""

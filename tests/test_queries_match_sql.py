@@ -71,6 +71,7 @@ STATEMENTS = {
     ingest.unknown_tags: ingest_sql.UNKNOWN_TAGS,
     live.ingest_live_roster: ingest_sql.STORED_AND_WAITING,
     live.ingest_stream: ingest_sql.MERGED_STORE,
+    live.file_ledger: live_sql.FILE_LEDGER,
     live.stream_file_routing: live_sql.ROUTED_FILES,
     live.stream_daily_activity: live_sql.ACTIVITY_OF_ALL_DAYS,
     live.stream_stationary_alerts: live_sql.STATIONARY_ALERTS,
@@ -90,6 +91,8 @@ STATEMENTS = {
     movement.tag_co_presence: movement_sql.TAG_CO_PRESENCE,
     movement.tag_groups: movement_sql.TAG_GROUPS,
     movement.tag_lookup: movement_sql.TAG_LOOK_UPS,
+    movement.indexed_last_observation: movement_sql.LAST_OBSERVATION,
+    movement.indexed_tag_lookup: movement_sql.TAG_LOOK_UPS,
     movement.night_roosts: movement_sql.NIGHT_ROOSTS,
     nodes.node_survey: nodes_sql.SURVEYED_PLACEMARKS,
     nodes.study_area_export: nodes_sql.STUDY_AREA_VERTICES,
@@ -103,6 +106,7 @@ STATEMENTS = {
     nodes.station_position_audit: nodes_sql.STATION_POSITION_AUDIT,
     reports.daily_report: reports_sql.DAILY_REPORT,
     reports.daily_overview: reports_sql.DAILY_OVERVIEW,
+    reports.daily_report_refresh: reports_sql.RESTATED_DAYS,
     reports.ingest_then_report: reports_sql.STATUS_AFTER_INGEST,
     roster.active_tag_list: roster_sql.ACTIVE_TAG_LIST,
     roster.deployment_intervals: roster_sql.DEPLOYMENT_INTERVALS,
