@@ -13,16 +13,6 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
 BATCH_BYTES = 7 << 20
-SPARK_HASH_SEED = 42
-
-# The five primes of XXH64.
-_PRIMES = (
-    0x9E3779B185EBCA87,
-    0xC2B2AE3D27D4EB4F,
-    0x165667B19E3779F9,
-    0x85EBCA77C2B2AE63,
-    0x27D4EB2F165667C5,
-)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -51,23 +41,6 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def hash_longs(*columns: np.ndarray) -> np.ndarray:
-    """What Spark's ``xxhash64`` gives for columns of longs."""
-
-    def rotated(values: np.ndarray, bits: int) -> np.ndarray:
-        return values << np.uint64(bits) | values >> np.uint64(64 - bits)
-
-    first, second, third, fourth, fifth = map(np.uint64, _PRIMES)
-    state = np.array([SPARK_HASH_SEED], np.uint64)
-    for column in columns:
-        lane = rotated(column.view(np.uint64) * second, 31) * first
-        state = rotated(state + (fifth + np.uint64(8)) ^ lane, 27) * first + fourth
-        for shift, factor in ((33, second), (29, third)):
-            state = (state ^ state >> np.uint64(shift)) * factor
-        state ^= state >> np.uint64(32)
-    return state.view(np.int64)
-
-
 def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of some strings end to end, and their bounds. A null has no bytes."""
     strings = strings.cast(pa.large_binary()).fill_null(b"")
