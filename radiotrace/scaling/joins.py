@@ -45,7 +45,6 @@ def join_lookup(
     condition: Column | None = None,
     small: bool | None = None,
     counts: DataFrame | None = None,
-    strategy: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key, without piling up hot keys.
 
@@ -61,7 +60,6 @@ def join_lookup(
             By default the lookup itself is measured.
         counts: The keys with the ``count`` of their rows, if that is known. It spares the salted
             join a pass over ``rows``.
-        strategy: A hint for the salted join, such as ``shuffle_hash`` to spare sorting ``rows``.
     """
     if small is None:
         small = fits_broadcast(lookup)
@@ -74,7 +72,6 @@ def join_lookup(
     copies = _join(lookup, hot, keys, "left").withColumn(
         "_salt", F.expr("explode(sequence(0, nvl(_n_salts, 1) - 1))")
     )
-    copies = copies.hint(strategy) if strategy else copies
     joined = _join(
         salted.drop("_n_salts"), copies.drop("_n_salts"), [*keys, "_salt"], how, condition
     )
