@@ -50,7 +50,7 @@ _SEGMENTS = pa.schema(
         "word_ids": pa.binary(),
     }
 )
-_NGRAMS = pa.schema({"part": pa.int64(), "segment": pa.int64(), "keys": _LONGS, "counts": _LONGS})
+_NGRAMS = pa.schema({"part": pa.int32(), "segment": pa.int64(), "keys": _LONGS, "counts": _LONGS})
 _JOINED = _NGRAMS.remove(2)
 _SUMS = pa.schema(
     {"doc_id": pa.int64(), "n_words": pa.int64(), "log10_score": pa.float64(), "n_known": _LONGS}
@@ -110,11 +110,12 @@ def score_documents(
         with settings(spark, _SETTINGS):
             found = [stage(_with_counts(corpus, counts, n, n_parts)) for n in range(order, 0, -1)]
             score = partial(_score_segment, order=order, total=total, own=counts is None)
-            sums = staged(
-                corpus.groupBy("segment")
-                .cogroup(reduce(DataFrame.union, found).groupBy("segment"))
-                .applyInArrow(lambda rows, joined: score(rows, joined), from_arrow_schema(_SUMS))
+            texts, their_counts = (
+                rows.repartition(n_parts, "segment").groupBy("segment")
+                for rows in (corpus, reduce(DataFrame.union, found))
             )
+            together, schema = texts.cogroup(their_counts), from_arrow_schema(_SUMS)
+            sums = staged(together.applyInArrow(lambda rows, joined: score(rows, joined), schema))
     return sums.withColumn("perplexity", F.expr("pow(10, -log10_score / nullif(n_words, 0))"))
 
 
@@ -166,7 +167,7 @@ def _with_counts(corpus: DataFrame, counts: DataFrame | None, n: int, n_parts: i
     """Join the n-grams to the count table. Their order stays, so only the counts need return."""
     rows, given = _ngrams(corpus, n, n_parts), counts is not None
     if given:
-        part = f"shiftright(shiftright(key, 32) * {n_parts}, 32)"
+        part = f"int(shiftright(shiftright(key, 32) * {n_parts}, 32))"
         table = counts.where(F.col("n") == n).selectExpr(part, "NULL", "array(key)", "array(count)")
         rows = rows.union(table)
 
@@ -179,7 +180,8 @@ def _with_counts(corpus: DataFrame, counts: DataFrame | None, n: int, n_parts: i
         columns = [partition["part"], partition["segment"], joined]
         return pa.table(columns, schema=_JOINED).filter(asking)
 
-    joined = rows.groupBy("part").applyInArrow(count_and_join, from_arrow_schema(_JOINED))
+    parts = rows.repartitionById(n_parts, "part").groupBy("part")
+    joined = parts.applyInArrow(count_and_join, from_arrow_schema(_JOINED))
     return joined.withColumn("n", F.lit(n))
 
 
