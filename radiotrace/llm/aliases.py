@@ -2,8 +2,8 @@
 
 They are the connected components of those links, found by alternating two rewirings until every
 component is a star around its lowest address (Kiveris and others, 2014). Each is an aggregate and a
-join, so a hub with links from a third of all pages never has them gathered in one task. Neither adds
-links, and a chain of redirects takes a number of rounds that grows with the log of its length.
+join, so a hub with links from a third of all pages never has them gathered in one task. Neither
+adds links, and the rounds that a chain of redirects takes grow with the log of its length.
 """
 
 from __future__ import annotations

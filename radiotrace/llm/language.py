@@ -66,9 +66,9 @@ class LanguageModel(NamedTuple):
 
     Attributes:
         coverage: For each language, the share of a new text's words that it can expect to know.
-        features: Each one's ``key``, its ``n`` (one more than any n-gram's for a word), and lists of
-            the ``languages`` that have it and their ``gains``: the log of its frequency over that
-            of a missing feature.
+        features: Each one's ``key``, its ``n`` (one more than any n-gram's for a word), and lists
+            of the ``languages`` that have it and their ``gains``: the log of its frequency over
+            that of a missing feature.
     """
 
     languages: list[str]
@@ -141,8 +141,8 @@ def identify(
     """Add ``lang_pred`` and a ``score`` from 0 to 1, judged by the whole text and nothing else.
 
     The score is the best language's share of the evidence, times the share of the words about
-    which the model knows anything. It is lowered further if more words had to back off than is usual
-    for that language, which gives away a language that was never learned.
+    which the model knows anything. It is lowered further if more words had to back off than is
+    usual for that language, which gives away a language that was never learned.
 
     A null text, one without letters, and any text under a model that learned nothing get ``und``
     and 0. Ties, as for an unknown script, go to the more common language. Every row is kept, input
@@ -270,7 +270,7 @@ def _common_evidence(entries: _Entries, texts: pa.Array) -> pa.Array:
     lowered = pa.array(words.lowered(), pa.string())
     by_word = _word_evidence(entries, lowered, shortest=_WHOLE_WORD)
     rare = by_word[words.ids, _N_KNOWN] == 0
-    pairs, counts = np.unique(owners(words.bounds)[rare] << 32 | words.ids[rare], return_counts=True)
+    pairs, counts = np.unique((owners(words.bounds) << 32 | words.ids)[rare], return_counts=True)
     bounds = bounds_of(np.bincount(pairs >> 32, minlength=len(texts)))
     others = lists_of(lowered.take(pairs.astype(np.int32)), bounds), lists_of(counts, bounds)
     evidence = vectors_of(_sum_by_text(by_word, words, has_letter))
@@ -314,7 +314,7 @@ def _add_rare_words(texts: DataFrame, model: LanguageModel, stage: Stage) -> Dat
 
 def _sum_by_text(by_word: np.ndarray, words: Words, has_letter: np.ndarray) -> np.ndarray:
     text = owners(words.bounds)
-    sums = [np.bincount(text, column[words.ids], len(has_letter)) for column in by_word.T[_N_KNOWN:]]
+    sums = [np.bincount(text, slot[words.ids], len(has_letter)) for slot in by_word.T[_N_KNOWN:]]
     return np.column_stack([has_letter, np.diff(words.bounds), *sums]).astype(float)
 
 

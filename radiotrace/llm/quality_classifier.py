@@ -144,12 +144,15 @@ def _statistics(batch: pa.RecordBatch) -> np.ndarray:
     return matrix_of(batch["statistics"], len(STATISTICS))
 
 
-def _fourier_map(examples: DataFrame, n_frequencies: int, bandwidth: float, seed: int) -> FourierMap:
+def _fourier_map(
+    examples: DataFrame, n_frequencies: int, bandwidth: float, seed: int
+) -> FourierMap:
     width = len(STATISTICS)
     moments = (f"nvl({f}(statistics[{i}]), 0)" for f in ("avg", "stddev_pop") for i in range(width))
     centre, spread = np.reshape(examples.selectExpr(*moments).first(), (2, width))
     scale = np.maximum(spread, _LEAST_SPREAD) * bandwidth * np.sqrt(width)
-    return FourierMap(centre, scale, np.random.default_rng(seed).normal(size=(width, n_frequencies)))
+    frequencies = np.random.default_rng(seed).normal(size=(width, n_frequencies))
+    return FourierMap(centre, scale, frequencies)
 
 
 def _normal_equations(examples: DataFrame, features: FourierMap) -> np.ndarray:

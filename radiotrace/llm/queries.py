@@ -1,8 +1,8 @@
 """Each operator applied to a whole table of a folder, with a digest of its outcome per row.
 
 The tables are ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``pages``
-(page_id, url, html), ``conversations`` (conv_id, turn, role, text), ``labels`` (doc_id, quality) and
-``embeddings`` (vec_id, embedding), each as ``NAME.parquet``.
+(page_id, url, html), ``conversations`` (conv_id, turn, role, text), ``labels`` (doc_id, quality)
+and ``embeddings`` (vec_id, embedding), each as ``NAME.parquet``.
 """
 
 from __future__ import annotations

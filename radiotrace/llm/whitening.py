@@ -31,7 +31,7 @@ class Whitening(NamedTuple):
     """What ``fit`` learned from ``n_rows`` vectors. All variances have the divisor ``n_rows``.
 
     Attributes:
-        components: Unit vectors as rows, by falling deviation. Each one's largest entry is positive.
+        components: Unit vectors as rows, by falling deviation. The largest entry is positive.
         deviations: The standard deviation along each component.
         total_variance: The sum of the variances of all dimensions.
         n_steps: The number of Lanczos steps that it took.
@@ -55,7 +55,7 @@ class Whitening(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """Some rows as given, their entries of the finished u (one per row of ``left``) and the next."""
+    """Some rows, their entries of each finished u (a row of ``left``), and those of the next u."""
 
     rows: np.ndarray
     left: np.ndarray
@@ -126,13 +126,10 @@ def identity_error(whitened: DataFrame, model: Whitening, vector: str = "whitene
         return 0.0
 
     def moments(batch: pa.RecordBatch) -> np.ndarray:
-        with_ones = np.c_[np.ones(len(batch)), matrix_of(batch[0], size)]
+        with_ones = np.insert(matrix_of(batch["x"], size), 0, 1, axis=1)
         return with_ones.T @ with_ones
 
-    def of_present(batch: pa.RecordBatch) -> np.ndarray:
-        return moments(batch.drop_null())
-
-    sums = summed(whitened.select(column(vector).alias("x")), of_present, (size + 1, size + 1))
+    sums = summed(whitened.select(column(vector).alias("x")), moments, (size + 1, size + 1))
     if not sums[0, 0]:
         return 0.0
     means = sums / sums[0, 0]
