@@ -83,5 +83,4 @@ def delays_by_file(
         F.expr("count(*) AS n_rows"),
         F.expr(f"count_if(delay_s > {late_after.total_seconds()}D) AS n_late"),
         F.expr("count_if(delay_s < 0) AS n_ahead"),
-        sizes=files,
     ).select("file_name", "landed_at", "n_rows", "n_late", "n_ahead", "median_delay_s")

@@ -122,7 +122,6 @@ def fix_quality(health: DataFrame, far_m: float = 50.0) -> DataFrame:
         F.expr("count(error_m) AS n_fixes"),
         F.expr("max(error_m) AS max_error_m"),
         F.count_if(F.col("error_m") > far_m).alias("n_far"),
-        sizes=centres,
         spread_by="report",
     ).select("node_id", "n_reports", "n_fixes", "median_error_m", "max_error_m", "n_far")
 

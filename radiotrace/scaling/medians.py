@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiotrace.scaling.joins import join_lookup
-from radiotrace.session import staged
+from radiotrace.session import checkpoint, staged
 
 MAX_VALUES_PER_GROUP = 250_000
 
 _QUANTILES = 1000
 _ACCURACY = 10 * _QUANTILES
+# Among fewer values than this, the sketch's error is less than half a rank, so it keeps them all.
+_KEPT_WHOLE = _ACCURACY // 2
 
 
 def exact_medians(
@@ -21,34 +23,53 @@ def exact_medians(
     key: str,
     medians: Mapping[str, str],
     *others: Column,
-    sizes: DataFrame | None = None,
     spread_by: str | None = None,
     max_values: int = MAX_VALUES_PER_GROUP,
 ) -> DataFrame:
     """Group by a non-null key and take exact medians, which skip nulls and average the middle pair.
 
-    No task holds more than ``max_values`` values of a group. A larger group first gets a narrow
-    bracket around its middle; then only the values inside are sorted, and the rest are counted.
+    One pass sketches every group in bounded memory, and settles all that are small enough to be
+    kept whole. For a larger group the sketch gives a narrow bracket around its middle. A second
+    pass then sorts only the values inside, never more than ``max_values``, and counts the rest.
 
     Args:
         medians: For each result column, the double column whose median it is.
         others: Further aggregates.
-        sizes: The key and ``count`` of every group, if the caller has them already.
         spread_by: Columns that vary within a group even if its values do not; by default all.
     """
-    sizes = rows.groupBy(key).count() if sizes is None else sizes
-    large = sizes.where(f"count > {max_values:d}").select(key)
-    spread_by = spread_by or ", ".join(rows.columns)
-    bracketed, needs_brackets = rows, not large.isEmpty()
-    tallies, results = [], {}
+    shares = [0.5 - 2 / _QUANTILES, 0.5, 0.5 + 0.25 / _KEPT_WHOLE, 0.5 + 2 / _QUANTILES]
+    sketches = (
+        F.percentile_approx(value, shares, _ACCURACY).alias(name) for name, value in medians.items()
+    )
+    groups = checkpoint(rows.groupBy(key).agg(*sketches, *others, F.expr("count(*) AS _size")))
+    large = groups.where(F.col("_size") >= _KEPT_WHOLE)
+    results = {name: F.expr(f"{name}[1] / 2 + {name}[2] / 2") for name in medians}
+    if not large.isEmpty():
+        spread_by = spread_by or ", ".join(rows.columns)
+        found = _medians_within_brackets(rows, large, key, medians, spread_by, max_values)
+        groups = groups.join(found, key, "left")
+        results = {name: F.coalesce(f"_found.{name}", small) for name, small in results.items()}
+    return groups.withColumns(results).drop("_size", "_found")
+
+
+def _medians_within_brackets(
+    rows: DataFrame,
+    large: DataFrame,
+    key: str,
+    medians: Mapping[str, str],
+    spread_by: str,
+    max_values: int,
+) -> DataFrame:
+    """The key and, as the struct ``_found``, the medians of each large group."""
+    too_wide = not large.where(_exceeds("_size", max_values)).isEmpty()
+    bracketed, tallies, results = rows, [], []
     for name, value in medians.items():
         low, high = f"_low_{name}", f"_high_{name}"
-        if needs_brackets:
-            brackets = _brackets(rows, large, key, value, spread_by, max_values)
-            bounds = brackets.toDF(key, low, high)
-            bracketed = join_lookup(bracketed, bounds, [key], "left", spread_by=spread_by)
-        else:
-            low = high = "double(NULL)"
+        brackets = large.selectExpr(key, f"{name}[0] AS _low", f"{name}[3] AS _high")
+        if too_wide:
+            brackets = _narrowed(rows, brackets, key, value, spread_by, max_values)
+        bounds, sizes = brackets.toDF(key, low, high), large.selectExpr(key, "_size AS count")
+        bracketed = join_lookup(bracketed, bounds, [key], spread_by=spread_by, counts=sizes)
         inside = f"if({value} <= {low} OR {value} >= {high}, NULL, {value})"
         tallies.append(
             f"struct(count({value}) AS n, count_if({value} <= {low}) AS n_below,"
@@ -56,8 +77,14 @@ def exact_medians(
             f" max({low}) AS low, max({high}) AS high) AS {name}"
         )
         lower, upper = (_value_at(name, f"({name}.n - {i}) div 2") for i in (1, 0))
-        results[name] = F.expr(f"if({name}.n > 0, {lower} / 2 + {upper} / 2, NULL)")
-    return bracketed.groupBy(key).agg(*map(F.expr, tallies), *others).withColumns(results)
+        results.append(f"if({name}.n > 0, {lower} / 2 + {upper} / 2, NULL) AS {name}")
+    tallied = bracketed.groupBy(key).agg(*map(F.expr, tallies))
+    return tallied.selectExpr(key, f"struct({', '.join(results)}) AS _found")
+
+
+def _exceeds(n_sketched: str, max_values: int) -> Column:
+    """Whether a bracket may hold too many values. It spans under five steps of its sketch."""
+    return F.col(n_sketched) * 5 / _QUANTILES > max_values
 
 
 def _value_at(tally: str, rank: str) -> str:
@@ -69,8 +96,8 @@ def _value_at(tally: str, rank: str) -> str:
     )
 
 
-def _brackets(
-    rows: DataFrame, keys: DataFrame, key: str, value: str, spread_by: str, max_values: int
+def _narrowed(
+    rows: DataFrame, brackets: DataFrame, key: str, value: str, spread_by: str, max_values: int
 ) -> DataFrame:
     """Bounds that hold each key's middle values, with at most ``max_values`` strictly between.
 
@@ -86,7 +113,6 @@ def _brackets(
     # A step beyond either end finds no quantile, and then the old bound stays.
     low = f"least(floor({lower_middle}) - 1, {_QUANTILES})"
     high = f"greatest(ceil({upper_middle}) + 1, 0)"
-    brackets = staged(keys.selectExpr(key, "double('-inf') AS _low", "double('inf') AS _high"))
     while True:
         narrowed = staged(
             join_lookup(rows, brackets, [key], spread_by=spread_by)
@@ -107,6 +133,5 @@ def _brackets(
             )
         )
         brackets = narrowed.drop("n_inside")
-        # A new bracket spans fewer than five steps of the old one.
-        if narrowed.where(F.col("n_inside") * 5 / _QUANTILES > max_values).isEmpty():
+        if narrowed.where(_exceeds("n_inside", max_values)).isEmpty():
             return brackets

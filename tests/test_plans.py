@@ -15,6 +15,7 @@ from radiotrace.queries import activity, movement, nodes
 from radiotrace.scaling.joins import join_lookup
 from radiotrace.session import settings, shared_folder, work_folder
 from radiotrace.sources.store import DetectionStore
+from radiotrace.sources.tables import read_table
 from tests.support import STUDY, every_step_scalable, plan_of, roster_of, table, utc
 
 
@@ -29,6 +30,19 @@ def test_yesterday_reads_all_history_only_for_two_columns(spark, season_dir):
     assert "ReadSchema: struct<ping_time:timestamp,tag_id:string>" in whole
 
 
+def test_medians_of_ordinary_groups_take_one_scan(spark, season_dir):
+    health, n_read = read_table(spark, season_dir, "node_health"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    watched = health.mapInArrow(counted, health.schema).where("node_id IS NOT NULL")
+    assert positions.median_positions(watched).count() > 0
+    assert n_read.value == health.count()
+
+
 def test_a_look_up_of_tags_reaches_every_scan(spark, season_dir):
     scans = store_scans(movement.last_seen(spark, season_dir, tags=["A", "B"]))
     assert scans and all("In(tag_id, [A,B])" in scan for scan in scans)
@@ -76,6 +90,7 @@ def test_a_report_reads_the_store_once_and_a_status_only_its_dates(spark, tmp_pa
         (activity.twilight_calendar, r"station_id"),
         (movement.tag_groups, r"slot\S+ node_id\S+ _salt"),
         (movement.tag_co_presence, r"slot\S+ node_id\S+ _salt"),
+        (movement.tag_lookup, r"tag_id\S+ latest_ping\S+ _salt"),
         (nodes.node_networks, r"ping_time\S+ tag_id\S+ _salt"),
         (nodes.node_fix_quality, r"node_id\S+ _salt"),
     ],

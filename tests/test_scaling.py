@@ -59,16 +59,19 @@ def test_medians_are_exact_for_groups_of_any_size(spark, max_values):
     rng = random.Random(1)
     groups = {
         "large and even": [rng.lognormvariate(0, 3) for _ in range(60_000)],
-        "odd": [rng.gauss(0, 1) for _ in range(2_501)],
-        "middle pair far apart": [rng.random() + i % 2 * 1e6 for i in range(3_000)],
-        "ties at the middle": [float(rng.randint(1, 3)) for _ in range(3_000)],
+        "odd": [rng.gauss(0, 1) for _ in range(5_501)],
+        "middle pair far apart": [rng.random() + i % 2 * 1e6 for i in range(6_000)],
+        "ties at the middle": [float(rng.randint(1, 3)) for _ in range(6_000)],
         "mostly null": [None] * 50 + [1.0, 2.0],
         "all null": [None] * 5,
         "single": [-4.0],
+        "large but mostly null": [None] * 6_000 + [1.0, 2.0, 4.0, 8.0],
+        "large and all null": [None] * 6_000,
+        **{f"{n} values": [rng.random() for _ in range(n)] for n in [*range(2, 40), 4_998, 4_999]},
     }
     rows = [(name, x) for name, values in groups.items() for x in values]
     result = exact_medians(
-        table(spark, "name string, x double", rows).selectExpr("*", "-x AS y"),
+        table(spark, "name string, x double", rows).repartition(3).selectExpr("*", "-x AS y"),
         "name",
         {"mid_x": "x", "mid_y": "y"},
         F.max("x"),
