@@ -6,8 +6,8 @@ bases without reading a ping. A day whose basis is unchanged is finished, and is
 others are read. That one rule covers new and late files, a late first ping that moves the warm-up,
 backfills and compactions, and tags that the roster has gained or lost.
 
-The pings of the days that a report shows in detail, the recent ones and each tag's last, are carried
-over in the same way. Otherwise every tag that fell silent would cost a read of its last date daily.
+The pings of the days that a report shows in detail, the recent ones and each tag's last, are
+carried over likewise. Otherwise every tag that fell silent would have its last date read daily.
 """
 
 from __future__ import annotations

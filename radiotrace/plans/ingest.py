@@ -91,6 +91,8 @@ def merge_landed(
     data = f"{ledger.folder}/{DATA_FOLDER}"
     unreadable = merge_raw_files(new_files, data, merge, done.append, batch_bytes)
     report_problems(unreadable, f"{ledger.folder}/unreadable_files")
+    if len(done.versions.current()) > ledger.condense_every:
+        done.replace(done.read())
 
 
 def merge_raw_files(

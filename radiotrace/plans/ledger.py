@@ -32,7 +32,12 @@ from radiotrace.sources.versions import GrowingTable
 
 QUARANTINE_FOLDER = "quarantine"
 
-_OFFER = {"file_name": "string", "kind": "string", "file_id": "string", "first_offered": "timestamp"}
+_OFFER = {
+    "file_name": "string",
+    "kind": "string",
+    "file_id": "string",
+    "first_offered": "timestamp",
+}
 _OUTCOME = {
     "status": "string",
     "n_bytes": "bigint",
@@ -152,7 +157,7 @@ class FileLedger:
         )
 
     def _due(self, offers: DataFrame) -> DataFrame:
-        """The entries that are pending or that the offers change, each with what it was ``before``."""
+        """The entries that are pending or that the offers change, with their state ``before``."""
         earliest = offers.groupBy("file_name").agg(
             F.expr("min(file_id) AS offered_id"), F.expr("min(fetched_at) AS offered_at")
         )

@@ -7,8 +7,8 @@ The study keeps these in the folder:
 - ``roster``: CSV sheets
 - ``areas``: GeoJSON files
 
-The routine adds ``data`` (the landed files, by kind), ``quarantine`` (the unreadable downloads), the
-``ledger`` of both, ``store``, ``nodes`` and ``reports``.
+The routine adds ``data`` (the landed files, by kind), ``quarantine`` (the unreadable downloads),
+the ``ledger`` of both, ``store``, ``nodes`` and ``reports``.
 """
 
 from __future__ import annotations

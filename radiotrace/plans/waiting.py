@@ -3,7 +3,7 @@
 Foreign and misread tags wait for ever, so these rows only grow, and must not be judged again each
 time the roster is read. The deployments that they were last judged by are therefore kept beside
 them. No waiting row lies in one of those, so only a deployment that is new or has changed can admit
-any, and only rows of its own tag, which the index finds.
+any, and only rows of its own tag, which the index finds. Only their dates are rewritten.
 """
 
 from __future__ import annotations
@@ -75,10 +75,12 @@ class WaitingRoom:
             side_by_side(self.store.spark, adds)
 
     def _admit(self, spans: DataFrame, stage: Stage) -> list[str]:
-        reach = spans.groupBy("tag_id").agg(F.expr("min(start) AS start"), F.expr("max(stop) AS stop"))
+        reach = spans.groupBy("tag_id").agg(
+            F.expr("min(start) AS start"), F.expr("max(stop) AS stop")
+        )
         overlaps = "unix_micros(latest_ping) >= start AND unix_micros(first_ping) < stop"
-        candidates = self._rows.read_indexed(self._rows.index().join(reach, "tag_id").where(overlaps))
-        admitted = stage(flag_within(candidates, spans).where("deployed"))
+        entries = self._rows.index().join(reach, "tag_id").where(overlaps)
+        admitted = stage(flag_within(self._rows.read_indexed(entries), spans).where("deployed"))
         dates = distinct_dates(admitted, "utc_date")
         if not dates:
             return []

@@ -149,6 +149,6 @@ def indexed_tag_lookup(
     """Answer the field checks from the folder's store, opening only the dates with an answer."""
     store = open_store(spark, data_dir, folder or work_folder(spark))
     store.take_in_history()
-    roster, checks, node_map = read_tables(spark, data_dir, "tag_roster", "field_checks", "node_map")
+    roster, checks, nodes = read_tables(spark, data_dir, "tag_roster", "field_checks", "node_map")
     requests = checks.select("check_id", "tag_id", "check_date")
-    return look_ups.answer_requests(store, roster, requests, node_map, study, window)
+    return look_ups.answer_requests(store, roster, requests, nodes, study, window)

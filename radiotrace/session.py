@@ -110,7 +110,7 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 def listing_on_all_cores(spark: SparkSession) -> AbstractContextManager:
-    """Have readers that are opened in the block list their paths in a task per core, not per path."""
+    """Have readers opened in the block list their paths in a task per core, not one per path."""
     n_tasks = str(spark.sparkContext.defaultParallelism)
     return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_tasks})
 

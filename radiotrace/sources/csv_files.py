@@ -178,7 +178,7 @@ def _read_readable(
     unreadable, sound = (inspected.where(f"problem IS {test}") for test in ("NOT NULL", "NULL"))
     n_unreadable, example = unreadable.selectExpr("count(*)", "min(file_path)").first()
     if n_unreadable:
-        _log.warning("Left out %d unreadable files in %s, such as %s", n_unreadable, folder, example)
+        _log.warning("Skipped %d unreadable files in %s, such as %s", n_unreadable, folder, example)
     batches = file_batches(sound)
     if len(batches) <= 1:
         return read(sound, folder)

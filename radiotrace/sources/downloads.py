@@ -21,7 +21,7 @@ class Downloads(Protocol):
         """
 
     def deliver(self, examined: DataFrame, folder: str) -> DataFrame:
-        """Put examined files at their new ``file_path`` in a folder, and list those that arrived."""
+        """Put examined files at their ``file_path`` in a folder, and list those that arrived."""
 
 
 class TableDownloads:

@@ -143,8 +143,8 @@ def inspect_files(files: DataFrame, folder: str, digests: bool = False) -> DataF
     """
     uri = _uri(files.sparkSession, folder)
     inspect = partial(shipped(_inspect_partition), uri=uri, digests=digests)
-    findings = _dealt_out(files.select("file_path")).mapInArrow(inspect, from_arrow_schema(_FINDINGS))
-    return checkpoint(findings)
+    paths = _dealt_out(files.select("file_path"))
+    return checkpoint(paths.mapInArrow(inspect, from_arrow_schema(_FINDINGS)))
 
 
 def read_documents(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:

@@ -18,7 +18,7 @@ from radiotrace.sources.tables import empty_table, usual_batch_bytes
 
 FILES_PER_BATCH = 20_000
 # Spark's CSV reader only skips the header and hands on whole lines, so one parser cuts all cells.
-WHOLE_LINES = {"header": "true", "lineSep": "\n", "sep": "￿", "quote": "￾"}
+WHOLE_LINES = {"header": "true", "lineSep": "\n", "sep": "\uffff", "quote": "\ufffe"}
 
 _PLAIN_PATH = r"\A(?:[A-Za-z0-9][\w .+=()-]*+(?:/|\z))++\z"
 # The endings by which Spark picks a codec, or takes a file to be still in transit.
@@ -57,7 +57,8 @@ def read_lines(batch: DataFrame, folder: str, scratch: str | None = None) -> Dat
     path, zipped = F.col("file_path"), F.col("zipped")
     rightly_named = F.when(zipped, path.endswith(".gz")).otherwise(~path.rlike(_TELLING_ENDING))
     ordinary = path.rlike(_PLAIN_PATH) & rightly_named
-    paths, n_odd = batch.select(F.collect_list(F.when(ordinary, path)), F.count_if(~ordinary)).first()
+    in_place = F.collect_list(F.when(ordinary, path))
+    paths, n_odd = batch.select(in_place, F.count_if(~ordinary)).first()
     scans = [empty_table(spark, "file_name string, line string")]
     if paths:
         scans.append(scan([f"{folder}/{path}" for path in paths], source_file_path(spark, folder)))

@@ -148,7 +148,7 @@ class RawFolderFeed(LiveRosterFeed):
         self.unreadable = GrowingTable(store.spark, f"{folder}/unreadable_files", schema)
 
     def arrivals(self) -> DataFrame:
-        """The stream of new files. One whose name starts with ``_`` or ``.`` is still being written."""
+        """The stream of new files. A name that starts with ``_`` or ``.`` marks a draft."""
         spark = self.store.spark
         reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
         reader = reader.options(recursiveFileLookup=True, **stream_options(spark, self.batch_bytes))

@@ -104,8 +104,8 @@ class UpsertTable:
         return self._left_by(max(earlier)) if earlier else _Layout(1, {})
 
     def _part(self, n_buckets: int) -> Column:
-        first = self.key[0]
-        return F.expr(first if self._by_date else f"pmod(hash({first}), {n_buckets})").cast("string")
+        first = F.col(self.key[0])
+        return (first if self._by_date else F.pmod(F.hash(first), n_buckets)).cast("string")
 
     def _touched(self, layout: _Layout, keys: DataFrame) -> set[str]:
         """The calendar or the number of buckets bounds this set."""
@@ -124,8 +124,8 @@ class UpsertTable:
         return max(layout.n_buckets, buckets_for(n_keys))
 
     def _load(self, layout: _Layout, parts: Iterable[str]) -> DataFrame:
-        editions = layout.editions
-        paths = [f"{self.folder}/{editions[part]}/part={part}" for part in parts if part in editions]
+        filled = layout.editions.keys() & parts
+        paths = [f"{self.folder}/{layout.editions[part]}/part={part}" for part in filled]
         if not paths:
             return empty_table(self.spark, self.schema)
         with listing_on_all_cores(self.spark):

@@ -77,7 +77,7 @@ def store(spark, tmp_path):
     """Tag A is heard twice daily from 2 to 19 June, B until the 5th and C until the 9th."""
     heard = [(tag, day) for tag, last in zip("ABC", (19, 5, 9)) for day in range(2, last + 1)]
     detections = DetectionStore(spark, f"{tmp_path}/store")
-    detections.replace(pings(spark, *((*day, time) for day in heard for time in ("08:00", "12:00"))))
+    detections.replace(pings(spark, *((*day, at) for day in heard for at in ("08:00", "12:00"))))
     detections.index()
     return detections
 
@@ -98,7 +98,8 @@ def test_finding_a_tag_opens_only_the_dates_of_its_last_day(spark, store, roster
 
 def test_requests_open_only_the_dates_of_their_answers(spark, store, roster, opened):
     asked = [("A", june(11)), ("B", june(30)), ("B", june(1)), ("C", june(8)), (None, None)]
-    requests, nodes = table(spark, "tag_id string, check_date date", asked), table(spark, "node_map", [])
+    requests = table(spark, "tag_id string, check_date date", asked)
+    nodes = table(spark, "node_map", [])
     answers = rows_of(look_ups.answer_requests(store, roster, requests, nodes, STUDY, "1 hours"))
     assert opened() == [5, 11]
     everything = tracked_pings(store.read(), roster, STUDY)
@@ -128,7 +129,7 @@ def test_one_tag_is_found_without_reading_the_others_row_groups(spark, tmp_path)
     assert 0 < rows_scanned(store.read().where("tag_id = '00060000'")) < 6000
     # This id lies within a row group's range, and there is no dictionary, so only its filter tells.
     assert rows_scanned(store.read().where("tag_id = '00060001'")) == 0
-    chunks = f"parquet_metadata('{tmp_path}/*/utc_date=*/*.parquet') WHERE path_in_schema = 'tag_id'"
+    chunks = f"parquet_metadata('{tmp_path}/*/utc*/*.parquet') WHERE path_in_schema = 'tag_id'"
     filtered = "bloom_filter_offset > 0 AND NOT contains(encodings, 'DICTIONARY')"
     assert duckdb.sql(f"SELECT DISTINCT {filtered} FROM {chunks}").fetchall() == [(True,)]
 
@@ -145,7 +146,8 @@ def test_each_morning_reads_only_what_changed_and_equals_a_table_made_afresh(
         files = opened()
         afresh = except_report_day(tracked_pings(store.read(), entries, study), study)
         assert_rows(days, rows_of(activity_by_day(afresh)))
-        return files, rows_of(changes.selectExpr("tag_id", "day(local_date)", "n_before", "n_pings"))
+        counts = changes.selectExpr("tag_id", "day(local_date)", "n_before", "n_pings")
+        return files, rows_of(counts)
 
     assert morning(19, roster)[0] == list(range(2, 20))
 
@@ -158,7 +160,8 @@ def test_each_morning_reads_only_what_changed_and_equals_a_table_made_afresh(
     assert morning(20, roster) == ([1, 2], [("B", 2, 1, 2)])
 
     # One tag is recovered, and another entered.
-    edited = roster_of(spark, {"tag_id": "A"}, {"tag_id": "B", "recovered_on": "?"}, {"tag_id": "C"})
+    recovered = {"tag_id": "B", "recovered_on": "2023-06-06 9:00"}
+    edited = roster_of(spark, {"tag_id": "A"}, recovered, {"tag_id": "C"})
     files, changes = morning(20, edited)
     assert files == list(range(2, 10))
     withdrawn = [("B", day, 2, 0) for day in range(2, 6)]
@@ -183,7 +186,7 @@ def test_a_failed_refresh_leaves_the_earlier_table(spark, store, roster, tmp_pat
     assert_rows(changes, [("A", june(20), 0, 1, 1, None)])
 
 
-def test_a_rerun_of_the_refresh_writes_nothing_and_lists_the_same_days(spark, awkward_dir, tmp_path):
+def test_a_repeated_refresh_writes_nothing_and_lists_the_same_days(spark, awkward_dir, tmp_path):
     reports.daily_report_refresh(spark, awkward_dir, folder=str(tmp_path))
     written = files_in(tmp_path / "daily_table")
     again = reports.daily_report_refresh(spark, awkward_dir, folder=str(tmp_path))
@@ -193,14 +196,15 @@ def test_a_rerun_of_the_refresh_writes_nothing_and_lists_the_same_days(spark, aw
 
 def test_a_report_carried_over_equals_one_from_all_history(spark, awkward_dir, tmp_path):
     stored, *others = read_tables(spark, awkward_dir, "detection_store", "tag_roster", "node_map")
-    late = "ping_time > TIMESTAMP '2023-06-19 12:00:00Z' AND tag_id < 'A' OR hash(ping_time) % 40 = 0"
+    late = "ping_time > '2023-06-19 12:00:00Z' AND tag_id < 'A' OR hash(ping_time) % 40 = 0"
     store = DetectionStore(spark, f"{tmp_path}/store")
     store.replace(stored.distinct().where(f"NOT ({late})"))
     yesterday = replace(STUDY, report_day=STUDY.yesterday, warm_up=timedelta(hours=2))
     write_daily_report(store, *others, f"{tmp_path}/kept", yesterday)
     store.add(stored.where(late))
     carried_over = write_daily_report(store, *others, f"{tmp_path}/kept", STUDY)
-    for name, rows in write_daily_report(stored.distinct(), *others, f"{tmp_path}/new", STUDY).items():
+    afresh = write_daily_report(stored.distinct(), *others, f"{tmp_path}/new", STUDY)
+    for name, rows in afresh.items():
         assert carried_over[name].dtypes == rows.dtypes
         assert_rows(carried_over[name], rows_of(rows))
 
@@ -218,7 +222,7 @@ def restarted(spark, tmp_path):
     return reopen
 
 
-def test_a_roster_with_the_same_deployments_reads_no_waiting_row(spark, restarted, opened, tmp_path):
+def test_a_roster_of_the_same_deployments_reads_no_waiting_row(spark, restarted, opened, tmp_path):
     written = files_in(tmp_path)
     retyped = roster_of(spark, {"tag_id": "A", "notes": "seen"}, {"tag_id": "A"}, {"tag_id": None})
     assert restarted().apply_roster(retyped).isEmpty()

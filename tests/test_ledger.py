@@ -1,4 +1,4 @@
-"""Landing, quarantine and the ledger. All station files here are made up, some damaged on purpose."""
+"""Landing, quarantine and the ledger. The station files are made up, some damaged on purpose."""
 
 import gzip
 import hashlib
@@ -189,7 +189,7 @@ def test_a_folder_feed_commits_a_backlog_in_parts_and_retries_a_damaged_file(spa
 def test_every_kind_of_damage_is_found(spark, tmp_path):
     packed = gzip.compress(raw_file("n", 100))
     contents = {
-        "plain": "﻿ \r\n".encode() + raw_file("n"),
+        "plain": "\ufeff \r\n".encode() + raw_file("n"),
         "two members": packed + packed,
         "cut off": packed[:-1],
         "wrong checksum": packed[:-8] + bytes(4) + packed[-4:],
@@ -210,8 +210,8 @@ def test_a_download_that_changes_or_goes_while_it_is_landed_is_not_copied(spark,
     examined = downloads.examine(table(spark, "file_name string", zip("abc")))
     put(tmp_path / "in", {"a": b"first and more"})
     (tmp_path / "in/b").unlink()
-    arrived = downloads.deliver(examined.selectExpr("*", "file_name AS file_path"), f"{tmp_path}/out")
-    assert_rows(arrived, [("c", 5)])
+    routed = examined.selectExpr("*", "file_name AS file_path")
+    assert_rows(downloads.deliver(routed, f"{tmp_path}/out"), [("c", 5)])
     assert contents_of(tmp_path / "out") == [("c", b"first")]
 
 

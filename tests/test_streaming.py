@@ -222,7 +222,8 @@ def test_what_a_batch_reads_and_writes_does_not_grow_with_history(spark, tmp_pat
 def test_a_board_gains_buckets_as_it_grows_so_a_batch_rewrites_little_of_it(spark, tmp_path):
     board = UpsertTable(spark, str(tmp_path), ["tag_id"], "tag_id string, batch int")
     for batch, n_tags in enumerate((10, 30_000, 50)):
-        tags = spark.range(5 * batch, n_tags).selectExpr("string(id) AS tag_id", f"{batch} AS batch")
+        ids = spark.range(5 * batch, n_tags)
+        tags = ids.selectExpr("string(id) AS tag_id", f"{batch} AS batch")
         board.replace(batch, tags, tags)
     rewritten = (pq.read_metadata(file) for file in tmp_path.glob("batch-2-*/*/*.parquet"))
     assert sum(file.num_rows for file in rewritten) < 3000
