@@ -38,9 +38,7 @@ def publish_node_survey(
     spark = health.sparkSession
     with Versions(spark, folder).write() as path:
         write_kml(surveyed_nodes(health, areas, months), path)
-    return parse_kml(read_documents(spark, path)).selectExpr(
-        "name AS node_id", "name", "description", "lon", "lat"
-    )
+    return parse_kml(read_documents(spark, path)).drop("file_name")
 
 
 def publish_study_areas(areas: DataFrame, folder: str) -> DataFrame:

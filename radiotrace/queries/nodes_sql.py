@@ -13,8 +13,13 @@ fixes AS (
     SELECT node_id, report_time, longitude AS x, latitude AS y FROM node_health
     WHERE node_id IS NOT NULL AND abs(x) <= 180 AND abs(y) <= 90 AND NOT (x = 0 AND y = 0))"""
 
-SURVEYED_PLACEMARKS = f"""
-WITH {_SURVEYED} SELECT node_id, node_id AS name, node_id AS description, lon, lat FROM surveyed"""
+SURVEYED_PLACEMARKS = rf"""
+WITH {_SURVEYED}
+SELECT node_id,
+    regexp_replace(node_id, '[\x00-\x08\v\f\x0E-\x1F\x{{FFFE}}\x{{FFFF}}]', chr(65533), 'g')
+        AS name,
+    name AS description, lon, lat
+FROM surveyed"""
 
 STUDY_AREA_VERTICES = """
 SELECT station_id, area_id, feature_type, r::INTEGER AS ring_no, v::INTEGER AS vertex_no,

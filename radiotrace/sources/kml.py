@@ -25,8 +25,9 @@ _CLOSING = "\n</Folder></Document>\n</kml>\n"
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 _NOT_XML = r"[^\t\n\r\x20-\ud7ff\ue000-\ufffd\x{10000}-\x{10FFFF}]"
 
-# A placemark whose name XML cannot hold has this, and the name's UTF-8 in hex, as its id.
+# A placemark whose name would not read back has this, and the name's UTF-8 in hex, as its id.
 _EXACT_NAME = "exact-name-"
+_EMPTY_OR_PADDED = r"\A\s|\s\z|\A\z"
 
 # Spark's XML reader checks neither the root's name nor what follows the root.
 _ASIDE = r"<!--.*?-->|<\?.*?\?>"
@@ -38,14 +39,15 @@ def write_kml(nodes: DataFrame, folder: str, per_file: int = PLACEMARKS_PER_FILE
     """Write ``node_id``, ``lon`` and ``lat`` as point placemarks into an unused folder.
 
     Every task writes its own documents, each small enough for a map tool to open. Control
-    characters that XML cannot hold are shown as U+FFFD, and ``parse_kml`` restores them.
+    characters that XML cannot hold are shown as U+FFFD. ``parse_kml`` restores every id exactly.
 
     Returns:
         The files written.
     """
     label = F.regexp_replace("node_id", _NOT_XML, "\ufffd")
     exact = F.concat(F.lit(f' id="{_EXACT_NAME}'), F.hex("node_id"), F.lit('"'))
-    attributes = F.when(F.col("node_id").rlike(_NOT_XML), exact).otherwise("")
+    inexact = F.col("node_id").rlike(f"{_NOT_XML}|{_EMPTY_OR_PADDED}")
+    attributes = F.when(inexact, exact).otherwise("")
     for character, escape in _ESCAPES.items():
         label = F.replace(label, F.lit(character), F.lit(escape))
     placemarks = (
@@ -66,12 +68,13 @@ def parse_kml(documents: DataFrame) -> DataFrame:
     """The point placemarks of the well-formed ``.kml`` documents.
 
     Returns:
-        ``file_name``, ``name`` and ``description`` as written, ``node_id`` (the trimmed name, null
-        if empty), ``lon`` and ``lat``.
+        ``file_name``, ``name`` and ``description`` as written, ``node_id`` (the id that
+        ``write_kml`` was given, or else the trimmed name, null if empty), ``lon`` and ``lat``.
     """
-    spelled = F.regexp_extract("_id", rf"\A{_EXACT_NAME}(\p{{XDigit}}+)\z", 1)
-    exact = F.when(spelled != "", F.unhex(spelled).cast("string"))
-    node_id = _stripped("name")
+    spelled = rf"\A{_EXACT_NAME}(\p{{XDigit}}*)\z"
+    exact = F.unhex(F.regexp_extract("_id", spelled, 1)).cast("string")
+    name = _stripped("name")
+    node_id = F.when(F.col("_id").rlike(spelled), exact).when(name != "", name)
     coordinates = F.split("Point.coordinates", ",")
     lon, lat = (parse_number(_stripped(F.get(coordinates, i))) for i in (0, 1))
     return (
@@ -80,8 +83,7 @@ def parse_kml(documents: DataFrame) -> DataFrame:
         .selectExpr("file_name", "inline(if(kml.damage IS NULL, kml.Document, NULL))")
         .selectExpr("file_name", "inline(Folder)")
         .selectExpr("file_name", "inline(Placemark)")
-        .withColumns({label: F.coalesce(exact, label) for label in ("name", "description")})
-        .withColumns({"node_id": F.when(node_id != "", node_id), "lon": lon, "lat": lat})
+        .withColumns({"node_id": node_id, "lon": lon, "lat": lat})
         .where("lon IS NOT NULL AND lat IS NOT NULL")
         .select("file_name", "node_id", "name", "description", "lon", "lat")
     )

@@ -289,11 +289,12 @@ def test_an_end_tag_inside_cdata_or_a_comment_does_not_end_a_kml_document(spark)
 
 
 def test_ids_that_xml_cannot_hold_come_back_from_well_formed_kml(spark, tmp_path):
-    ids = ["a\x00", "a\x01", "a\ufffd", "<\uffff"]
+    ids = ["a\x00", "a\x01", "a\ufffd", "<\uffff", "", " a\n"]
+    shown = ["a\ufffd"] * 3 + ["<\ufffd", "", " a\n"]
     kml.write_kml(table(spark, "node_map", [(node, 1, 1.0, 2.0) for node in ids]), str(tmp_path))
     assert all(ElementTree.parse(file) for file in tmp_path.glob("*.kml"))
     read_back = kml.parse_kml(read_documents(spark, str(tmp_path)))
-    assert_rows(read_back.select("node_id", "description"), zip(ids, ids))
+    assert_rows(read_back.select("node_id", "name", "description"), zip(ids, shown, shown))
 
 
 def test_text_as_a_height_costs_no_vertex_and_text_as_a_position_is_reported(spark):
