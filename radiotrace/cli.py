@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from radiotrace.operators import sightings
 from radiotrace.plans import look_ups, maps, routine, upkeep
+from radiotrace.plans.daily_table import refresh_daily_table
 from radiotrace.plans.ledger import FileLedger
-from radiotrace.plans.reports import write_daily_overview, write_daily_report
+from radiotrace.plans.reports import DAILY_TABLE, write_daily_overview, write_daily_report
 from radiotrace.queries.catalog import named_queries
 from radiotrace.schemas import DETECTION_COLUMNS
 from radiotrace.session import build_session, checkpoint
@@ -38,10 +39,11 @@ _OPTIONS = {
     "areas": {"help": "GeoJSON file of study areas, or a folder of them"},
     "nodes": {"help": "KML file of node positions, or the folder that 'locate-nodes' wrote"},
     "store": {"help": "folder of the detection store"},
+    "reports": {"help": "folder that 'report' writes to"},
     "history": {"help": "exported CSV of earlier detections that a new store starts from"},
     "every": {"help": "keep running, and look for new files this often, such as '5 minutes'"},
     "batch_bytes": {"type": int, "help": "bytes of input to take, and commit, at a time"},
-    "rescan": {"action": "store_true", "help": "also find files that were put into data by hand"},
+    "rescan": {"action": "store_true", "help": "first find changes made to data by hand"},
     "out": {"help": "folder to write the result to"},
     "tables": {"help": "folder of Parquet tables"},
     "folder": {"help": "folder in which a query keeps what it writes, from run to run"},
@@ -144,6 +146,13 @@ def overview(
     write_daily_overview(*_report_inputs(spark, store, roster, nodes), out, study, window)
 
 
+def restated(spark: SparkSession, study: Study, store: str, roster: str, reports: str) -> None:
+    """Bring the reports' daily table up to date, and show the days that were added or changed."""
+    inputs = DetectionStore(spark, store), checkpoint(csv_files.read_roster_sheets(spark, roster))
+    changes = refresh_daily_table(*inputs, f"{reports}/{DAILY_TABLE}", study).changes
+    _show_or_write(changes.orderBy("local_date", "tag_id"), None)
+
+
 def find(
     spark: SparkSession,
     study: Study,
@@ -225,7 +234,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="radiotrace", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     daily = (run, sync, pending, ingest_files, locate_nodes, report, overview, find, look_up)
-    for job in (*daily, backfill, compact, export):
+    for job in (*daily, restated, backfill, compact, export):
         _add_command(commands, job.__name__.replace("_", "-"), job)
     query = commands.add_parser("query", help="Run a ready-made query on a folder of tables.")
     names = query.add_subparsers(required=True, metavar="NAME")

@@ -90,14 +90,17 @@ class FileLedger:
 
         Args:
             elsewhere: ``file_path`` and ``size_bytes`` of files that are kept outside the folder.
-            rescan: List ``data`` although the ledger is begun, to find files put there by hand.
+            rescan: List ``data`` although the ledger is begun. Files that were put there by hand
+                become held, and those that have gone from it become pending again.
         """
-        rescan = rescan or not self.is_begun
-        if elsewhere is None and not rescan:
-            return
         held = empty_table(self.spark, "file_name string, size_bytes bigint, file_path string")
-        if rescan:
+        if not self.is_begun:
+            held = self._listed()
+        elif rescan:
             held = self._listed()
+            self._reopen_all_but(held)
+        elif elsewhere is None:
+            return
         if elsewhere is not None:
             held = held.union(elsewhere.select(base_name("file_path"), "size_bytes", F.lit(None)))
         # Of several copies, the one that is filed under its kind is the one to read.
@@ -156,6 +159,16 @@ class FileLedger:
             F.concat(F.lit(f"{DATA_FOLDER}/"), "file_path").alias("file_path"),
         )
 
+    def _reopen_all_but(self, listed: DataFrame) -> None:
+        here = self.read().where(f"{_FINAL} AND file_path IS NOT NULL")
+        self._record(
+            here.join(listed, "file_path", "left_anti").selectExpr(
+                *_OFFER,
+                "if(kind IS NULL, 'no_kind', 'missing') AS status",
+                "concat('gone from ', file_path) AS reason",
+            )
+        )
+
     def _due(self, offers: DataFrame) -> DataFrame:
         """The entries that are pending or that the offers change, with their state ``before``."""
         earliest = offers.groupBy("file_name").agg(

@@ -33,6 +33,8 @@ from radiotrace.sources.store import DetectionStore
 from radiotrace.sources.versions import Versions
 from radiotrace.study import Study
 
+DAILY_TABLE = "daily_table"
+
 _DETAILS = ("species", "nest_id")
 
 
@@ -138,7 +140,7 @@ def _days_and_pings(
     """
     if not isinstance(stored, DetectionStore):
         return _read_once(tracked_pings(stored, roster, study, extents=extents), study)
-    days, _, pings = refresh_daily_table(stored, roster, f"{folder}/daily_table", study)
+    days, _, pings = refresh_daily_table(stored, roster, f"{folder}/{DAILY_TABLE}", study)
     detailed = days.join(active_tags(roster, study.season), "tag_id")
     return detailed.select(*_DETAILS, *days.columns), pings
 

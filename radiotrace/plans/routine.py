@@ -43,7 +43,7 @@ def sync_folder(
     again by the next sync. Pings of a bird that the roster lacks wait until it has been entered.
 
     Args:
-        rescan: Also look for files that were put into ``data`` by hand since the first sync.
+        rescan: First look for files that were put into ``data``, or removed from it, by hand.
         batch_bytes: About so many bytes of raw files are merged, and marked as done, at a time.
     """
     ledger = FileLedger(store.spark, folder)

@@ -169,7 +169,8 @@ class RawFolderFeed(LiveRosterFeed):
         again = self.unreadable.read().where(F.col("problem") != NOT_FOUND).select("file_path")
         due = again.union(files).distinct()
         left_out = merge_raw_files(due, self.raw, self.take, batch_bytes=self.batch_bytes)
-        report_problems(left_out, self.unreadable.versions.folder)
+        if not left_out.union(self.unreadable.read()).isEmpty():
+            report_problems(left_out, self.unreadable.versions.folder)
 
 
 class LedgerFeed(StreamingJob):

@@ -54,7 +54,7 @@ def project(spark, study_files, tmp_path):
     return run
 
 
-def test_a_report_is_replaced_when_run_again_after_a_late_file(spark, project, tmp_path):
+def test_a_report_is_replaced_when_run_again_after_a_late_file(spark, project, tmp_path, capsys):
     def report(day):
         inputs = {"store": "store", "roster": "roster", "nodes": "nodes"}
         project("report", f"--report-day={day}", out="out", **inputs)
@@ -78,6 +78,8 @@ def test_a_report_is_replaced_when_run_again_after_a_late_file(spark, project, t
         read_report(spark, str(tmp_path / "out"), REPORT_DAY, "signal_map"),
         [("00000071", "004500", -80.0, 1.5, 1.0, 1)],
     )
+    project("restated", f"--report-day={REPORT_DAY}", store="store", roster="roster", reports="out")
+    assert capsys.readouterr().out.splitlines()[1].startswith("|00000071|2024-06-02|1|2|2|")
 
 
 def test_the_overview_and_the_look_up_of_a_tag(spark, project, tmp_path, capsys):

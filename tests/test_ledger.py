@@ -131,6 +131,24 @@ def test_the_data_folder_is_listed_once_and_only_changes_are_written(spark, tmp_
     assert len({file.rpartition("/")[0] for file in ledger.read().inputFiles()}) == 2
 
 
+def test_a_rescan_notices_files_that_were_moved_or_lost(spark, tmp_path):
+    put(tmp_path / "data", {"lost.raw": b"1", "moved.raw": b"2"})
+    ledger = FileLedger(spark, str(tmp_path))
+    ledger.take_in(elsewhere=table(spark, "landed_files", [("archive/old.raw", MAY, 3)]))
+    for name in ("lost.raw", "moved.raw"):
+        (tmp_path / "data" / name).unlink()
+    put(tmp_path / "data", {"raw/moved.raw": b"2"})
+    ledger.take_in(rescan=True)
+    assert_rows(
+        ledger.read().selectExpr("file_name", "status", "nvl(file_path, reason)"),
+        [
+            ("lost.raw", "missing", "gone from data/lost.raw"),
+            ("moved.raw", "held", "data/raw/moved.raw"),
+            ("old.raw", "held", None),
+        ],
+    )
+
+
 def test_a_sync_that_stopped_before_its_entries_is_completed(spark, tmp_path, monkeypatch):
     def power_cut(*_):
         raise OSError("power cut")

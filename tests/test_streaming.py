@@ -225,8 +225,9 @@ def test_a_board_gains_buckets_as_it_grows_so_a_batch_rewrites_little_of_it(spar
         ids = spark.range(5 * batch, n_tags)
         tags = ids.selectExpr("string(id) AS tag_id", f"{batch} AS batch")
         board.replace(batch, tags, tags)
-    rewritten = (pq.read_metadata(file) for file in tmp_path.glob("batch-2-*/*/*.parquet"))
-    assert sum(file.num_rows for file in rewritten) < 3000
+    tiny, grown, touched = (list(tmp_path.glob(f"batch-{i}-*/*/*.parquet")) for i in range(3))
+    assert (len(tiny), len(grown)) == (1, 256) and len(touched) <= 40
+    assert sum(pq.read_metadata(file).num_rows for file in touched) < 40 * 128
     assert_rows(board.read().groupBy("batch").count(), [(0, 5), (1, 29_955), (2, 40)])
 
 
