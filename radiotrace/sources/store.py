@@ -160,8 +160,8 @@ class DetectionStore:
         folder = f"{version.path}/_index"
         name = min(child_names(self.spark, f"{folder}/finished"), default=None)
         if name is None:
-            name = uuid.uuid4().hex
-            _indexed(self._load([version.path])).write.parquet(f"{folder}/{name}")
+            name, entries = uuid.uuid4().hex, _indexed(self._load([version.path]))
+            entries.sortWithinPartitions("tag_id").write.parquet(f"{folder}/{name}")
             create_marker(self.spark, f"{folder}/finished/{name}")
         return f"{folder}/{name}"
 
