@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from radiotrace.llm.positional_index import build_index, indexed_documents, search, words_of
 from radiotrace.llm.rows import let, text_key, text_or_empty
 from radiotrace.scaling.joins import join_lookup
-from radiotrace.session import shared_folder, staged
+from radiotrace.session import Stage, shared_folder, staged, staging
 from radiotrace.sources.folders import temporary_folder
 
 WINDOW_WORDS = 10
@@ -31,7 +31,11 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
 
 
 def contamination(
-    index: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 2
+    index: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    slop: int = 2,
+    stage: Stage = staged,
 ) -> DataFrame:
     """Say for every row of an indexed corpus how much of it is benchmark text.
 
@@ -45,7 +49,7 @@ def contamination(
         window; ``item_ids``, the items of those windows; ``contaminated``, whether there are any;
         and ``n_near``, the words inside an occurrence with up to ``slop`` words inserted.
     """
-    matches = search(index, benchmark_windows(benchmark, window), slop)
+    matches = search(index, benchmark_windows(benchmark, window), slop, stage=stage)
     earlier = (
         Window.partitionBy("segment", "document")
         .orderBy("start")
@@ -89,8 +93,9 @@ def drop_contaminated(
     Each row is judged by its whole text. Null and empty texts stay, and an empty table gives none.
     """
     spark = docs.sparkSession
-    with temporary_folder(spark, shared_folder(spark)) as folder:
-        report = contamination(build_index(docs, f"{folder}/index"), benchmark, window, slop=0)
+    with temporary_folder(spark, shared_folder(spark)) as folder, staging(spark) as stage:
+        index = build_index(docs, f"{folder}/index")
+        report = contamination(index, benchmark, window, slop=0, stage=stage)
         verdicts = staged(report.groupBy("text_key", "contaminated").count())
     rows = docs.select(F.struct("*").alias("record"), text_key().alias("text_key"))
     quoting = verdicts.where("contaminated").select("text_key")

@@ -36,7 +36,7 @@ from radiotrace.llm.arrays import (
 from radiotrace.llm.rows import doc_id, text_key, text_or_empty
 from radiotrace.llm.words import SEGMENT_BYTES, segments, words_where
 from radiotrace.scaling.joins import fits_broadcast, join_lookup
-from radiotrace.session import staged
+from radiotrace.session import Stage, staged
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASES_PER_BLOCK = 200_000
@@ -85,7 +85,11 @@ def indexed_documents(index: DataFrame) -> DataFrame:
 
 
 def search(
-    index: DataFrame, phrases: DataFrame, slop: int = 0, block_size: int = PHRASES_PER_BLOCK
+    index: DataFrame,
+    phrases: DataFrame,
+    slop: int = 0,
+    block_size: int = PHRASES_PER_BLOCK,
+    stage: Stage = staged,
 ) -> DataFrame:
     """Find where a document holds the words of a phrase in order, with at most ``slop`` between.
 
@@ -95,13 +99,14 @@ def search(
 
     Args:
         phrases: A long ``phrase_id``, which need not be unique, and a non-empty array ``terms``.
+        stage: Where the tables go that the result reads.
 
     Returns:
         ``segment`` and ``document`` as in ``indexed_documents``, ``phrase_id``, the span of words
         from ``start`` up to ``end``, and ``gaps``, the number of other words in it: 0 for an exact
         match. There is one row, the tightest, for each matching occurrence of the rarest term.
     """
-    phrases = staged(phrases.selectExpr("phrase_id", "array_join(terms, ' ') AS phrase").distinct())
+    phrases = stage(phrases.selectExpr("phrase_id", "array_join(terms, ' ') AS phrase").distinct())
     n_blocks = max(1, math.ceil(phrases.count() / block_size))
     terms = phrases.selectExpr(
         "*",
@@ -109,15 +114,15 @@ def search(
         "explode(split(phrase, ' ')) AS term",
     )
     directories = index.sparkSession.range(n_blocks).selectExpr("'' AS term", "id AS block")
-    wanted = staged(terms.select("term", "block").distinct().union(directories))
+    wanted = stage(terms.select("term", "block").distinct().union(directories))
     by_term = partial(join_lookup, keys=["term"], small=fits_broadcast(wanted))
 
-    frequencies = staged(
+    frequencies = stage(
         by_term(index.select("segment", "term", "n"), wanted, how="left_semi", spread_by="segment")
         .groupBy("term")
         .agg(F.expr("sum(n) AS frequency"), F.expr("count(*) AS count"))
     )
-    rarest = staged(
+    rarest = stage(
         by_term(terms, frequencies, how="left", spread_by="phrase")
         .groupBy("block", "phrase_id", "phrase")
         .agg(F.expr("min_by(term, struct(nvl(frequency, 0), term)) AS term"))

@@ -3,6 +3,7 @@
 import hashlib
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -74,7 +75,10 @@ def test_proximity_keeps_the_order_and_stays_in_one_document(spark, tmp_path):
 
 
 def test_the_filter_drops_just_the_quoting_rows(spark, no_broadcast):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("radiotrace-*"))
     kept = drop_contaminated(documents(spark, ROWS), table(spark, BENCHMARK, ITEMS)).toArrow()
+    assert len(set(shared.glob("radiotrace-*")) - before) == 1
     clean = [row for row, verdict in zip(ROWS, scanned(ROWS, ITEMS)) if not verdict[-1]]
     assert_rows(kept.select(["doc_id", "text"]), clean)
     assert_extras_kept(kept)
