@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -47,8 +48,12 @@ def lottery(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
 
 
-def sample_texts(docs: DataFrame, size: int) -> DataFrame:
-    """The ``text`` of about ``size`` rows, and never of more. One table always gives the same."""
+def sample_texts(docs: DataFrame, size: int, longest: float = math.inf) -> DataFrame:
+    """The ``text`` of about ``size`` rows, and never of more. One table always gives the same.
+
+    A text of more than ``longest`` bytes is never drawn.
+    """
     draw = lottery(text_or_empty(), *{"doc_id"}.intersection(docs.columns))
     drawn = docs.select(text_or_empty().alias("text"), draw.alias("draw"))
-    return drawn.where(F.col("draw") * docs.count() < size).orderBy("draw").limit(size).drop("draw")
+    chosen = (F.col("draw") * docs.count() < size) & (F.octet_length("text") <= longest)
+    return drawn.where(chosen).orderBy("draw").limit(size).drop("draw")

@@ -29,6 +29,9 @@ from radiotrace.llm.bpe import broadcast_vocabulary, encode_words
 from radiotrace.llm.rows import sample_texts, text_or_empty
 from radiotrace.llm.vocabulary import Vocabulary, pre_tokens
 
+# One task learns the frequent pre-tokens, from texts of at most so many bytes in all.
+SAMPLE_BYTES = 128 << 20
+
 # A key is a pre-token's bytes, padded with zeros, and their number. Longer ones are never stored.
 _KEY_BYTES = 24
 
@@ -99,7 +102,7 @@ def count_tokens(
             lengths = sizes(encode_words(vocabulary, words))
             yield pa.record_batch({"word": words.cast(pa.binary()), "length": lengths})
 
-    sample = sample_texts(docs, sample_size).coalesce(1)
+    sample = sample_texts(docs, sample_size, SAMPLE_BYTES / max(sample_size, 1)).coalesce(1)
     known = sample.mapInArrow(frequent_words, "word binary, length long").toArrow()
     table = LengthTable.empty(table_slots)
     table.put(known["word"].combine_chunks(), known["length"].to_numpy())
