@@ -1,7 +1,8 @@
 """Preparing text corpora for training language models.
 
 The operators take DataFrames. Documents have an integer ``doc_id`` and a ``text``; either may be
-null or repeated. Nothing else in the library depends on this package.
+null or repeated. Embeddings have an integer ``vec_id`` and an array of numbers. Nothing else in the
+library depends on this package.
 """
 
 import sys

@@ -148,7 +148,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Beside it are the component's share of the variance, the check of the whole result against the
     identity, and ``deviation``: the vector's exact squared distance from the mean, times ``n``
-    squared, or null if that does not fit a long.
+    squared, or null if that does not fit a long. A vector gives no rows if ``whitening.fit`` cannot
+    use it, or if an entry is too large for the grid.
     """
     on_far_grid = F.transform(on_grid(F.col("embedding"), GRID_SCALE), lambda x: x + GRID_OFFSET)
     embeddings = read_table_as_stored(spark, data_dir, "embeddings")
