@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # These only affect speed. Results are the same in any session, whatever its time zone.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
@@ -33,6 +35,8 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# Threads that changed one setting at the same time would restore each other's value.
+_one_listing = threading.Lock()
 
 
 def build_session(
@@ -109,10 +113,12 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-def listing_on_all_cores(spark: SparkSession) -> AbstractContextManager:
+@contextmanager
+def listing_on_all_cores(spark: SparkSession) -> Iterator[None]:
     """Have readers opened in the block list their paths in a task per core, not one per path."""
-    n_tasks = str(spark.sparkContext.defaultParallelism)
-    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": n_tasks})
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with _one_listing, settings(spark, {setting: str(spark.sparkContext.defaultParallelism)}):
+        yield
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
