@@ -155,7 +155,8 @@ def identify(
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     entries, complete = _entries_that_fit(model, broadcast_bytes)
-    shared = docs.sparkSession.sparkContext.broadcast(entries)
+    # Unlike a task, a broadcast value cannot bring a class of this package with it.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(entries))
     width = _GAINS + 2 * len(model.languages)
     limit = _SLICE_BYTES * 8 // max(len(model.languages), 8)
     judge = partial(_verdicts, model.languages, model.coverage)
@@ -164,11 +165,14 @@ def identify(
         returns = "lang_pred string, score double"
         return sliced_udf(lambda batch: judge(evidence_of(batch)), returns, limit, 1)(source)
 
+    def with_entries(routine: Callable) -> Callable:
+        return lambda texts: routine(_Entries(*shared.value), texts)
+
     if complete:
-        found = verdict(lambda texts: _all_evidence(shared.value, texts), text_or_empty())
+        found = verdict(with_entries(_all_evidence), text_or_empty())
         return docs.withColumns({name: found[name] for name in ("lang_pred", "score")})
     returns = "evidence array<double>, words array<string>, counts array<long>"
-    split = sliced_udf(lambda texts: _common_evidence(shared.value, texts), returns, limit, 1)
+    split = sliced_udf(with_entries(_common_evidence), returns, limit, 1)
     key = text_key().alias("text_key")
     with staging(docs.sparkSession) as stage:
         texts = docs.select(key, split(text_or_empty()).alias("split"))
