@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from radiotrace.functions.text import base_name, file_kind
 from radiotrace.operators.deliveries import DATA_FOLDER
-from radiotrace.session import checkpoint, staging
+from radiotrace.scaling.joins import fits_broadcast
+from radiotrace.session import Stage, checkpoint, staging
 from radiotrace.sources.downloads import Downloads
 from radiotrace.sources.files import folder_and_name, list_files, path_in_folder
 from radiotrace.sources.manifests import manifest_problems, offered_files
@@ -72,8 +73,7 @@ class FileLedger:
 
     def read(self) -> DataFrame:
         """One row per ``file_name``. Its ``file_path`` is null unless it is below the folder."""
-        latest = F.max_by(F.struct(*_COLUMNS[1:]), "revision").alias("entry")
-        return self._entries.read().groupBy("file_name").agg(latest).select("file_name", "entry.*")
+        return _latest(self._entries.read())
 
     def files_in(self, kind: str) -> DataFrame:
         """What ``list_files`` would say of the ``data`` folder, for the subfolder of one kind."""
@@ -139,7 +139,7 @@ class FileLedger:
             report_problems(manifest_problems(responses), f"{self.folder}/unreadable_listings")
             offers = offered_files(responses)
         with staging(self.spark) as stage:
-            due = stage(self._due(offers))
+            due = stage(self._due(offers, stage))
             pending = due.where(f"NOT {_FINAL}").drop(*_OUTCOME)
             fetched = stage(_routed(downloads.examine(pending.where("kind IS NOT NULL")), screen))
             arrived = downloads.deliver(fetched.where("sha256 IS NOT NULL"), self.folder)
@@ -169,11 +169,15 @@ class FileLedger:
             )
         )
 
-    def _due(self, offers: DataFrame) -> DataFrame:
+    def _due(self, offers: DataFrame, stage: Stage) -> DataFrame:
         """The entries that are pending or that the offers change, with their state ``before``."""
-        earliest = offers.groupBy("file_name").agg(
-            F.expr("min(file_id) AS offered_id"), F.expr("min(fetched_at) AS offered_at")
-        )
+        firsts = F.expr("min(file_id) AS offered_id"), F.expr("min(fetched_at) AS offered_at")
+        earliest, entries = stage(offers.groupBy("file_name").agg(*firsts)), self._entries.read()
+        once_pending = entries.where(f"NOT {_FINAL}").select("file_name")
+        names = earliest.select("file_name").union(once_pending)
+        # A small batch of listings must not cost a shuffle of the whole ledger.
+        if fits_broadcast(names):
+            entries = entries.join(F.broadcast(names), "file_name", "left_semi")
         merged = {
             "before": F.struct(*_COLUMNS),
             "kind": file_kind("file_name"),
@@ -182,7 +186,7 @@ class FileLedger:
         }
         same_offer = "file_id <=> before.file_id AND first_offered <=> before.first_offered"
         return (
-            self.read()
+            _latest(entries)
             .join(earliest, "file_name", "full")
             .withColumns(merged)
             .where(f"NOT ({_FINAL} AND {same_offer})")
@@ -207,6 +211,11 @@ def landing_path() -> Column:
     return path_in_folder(F.concat(F.lit(f"{DATA_FOLDER}/"), file_kind("file_name")), "file_name")
 
 
+def _latest(revisions: DataFrame) -> DataFrame:
+    entry = F.max_by(F.struct(*_COLUMNS[1:]), "revision").alias("entry")
+    return revisions.groupBy("file_name").agg(entry).select("file_name", "entry.*")
+
+
 def _routed(examined: DataFrame, screen: bool) -> DataFrame:
     """Add the ``reason`` to quarantine a download, if there is one, and its new ``file_path``."""
     reason = F.col("problem")
