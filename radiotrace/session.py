@@ -33,6 +33,8 @@ RECOMMENDED_SETTINGS = {
 _STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a feed compiles more classes than the usual 100, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 # Threads that changed one setting at the same time would restore each other's value.

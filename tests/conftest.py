@@ -16,7 +16,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "3g",
             # The tests run thousands of tiny jobs, for which Spark's defaults are too generous.
-            "spark.driver.extraJavaOptions": "-Xmn600m",
+            "spark.driver.extraJavaOptions": "-Xmn600m -Djdk.lang.Process.launchMechanism=vfork",
             "spark.buffer.pageSize": "1m",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.shuffle.partitions": "8",
