@@ -170,7 +170,8 @@ def identify(
 
     if complete:
         found = verdict(with_entries(_all_evidence), text_or_empty())
-        return docs.withColumns({name: found[name] for name in ("lang_pred", "score")})
+        # Through a plain column, a later filter on the verdict would compute it a second time.
+        return docs.select("*", F.inline(F.array(found)))
     returns = "evidence array<double>, words array<string>, counts array<long>"
     split = sliced_udf(with_entries(_common_evidence), returns, limit, 1)
     key = text_key().alias("text_key")

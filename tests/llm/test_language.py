@@ -58,7 +58,7 @@ def test_texts_without_letters_or_in_an_unknown_script(spark, model):
 def test_the_filter_keeps_confident_and_wanted_languages(spark, model):
     docs = documents(spark, [(1, "bouba"), (1, "bouba"), (2, "takete"), (3, "漢字"), (4, None)])
     kept = language.keep_languages(docs, model)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and plan_of(kept).count(") ArrowEvalPython") == 1
     assert_rows(kept.select("doc_id"), [(1,), (1,), (2,)])
     assert_rows(language.keep_languages(docs, model, ["spiky"]).select("doc_id"), [(2,)])
 
