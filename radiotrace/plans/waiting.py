@@ -3,17 +3,24 @@
 Foreign and misread tags wait for ever, so these rows only grow, and must not be judged again each
 time the roster is read. The deployments that they were last judged by are therefore kept beside
 them. No waiting row lies in one of those, so only a deployment that is new or has changed can admit
-any, and only rows of its own tag, which the index finds. Only their dates are rewritten.
+any, and only rows of its own tag, which the index finds.
+
+Admitted rows are not cut out of their files at once, which would mean copying the foreign tags of
+the same dates for every bird entered. They are noted in a table of their own, and a date is swept
+once half its rows have left. So sweeping never copies more rows than have been admitted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiotrace.operators.roster import deployed_spans, flag_within
+from radiotrace.scaling.joins import rows_not_in
 from radiotrace.scaling.pruning import distinct_dates, on_dates
 from radiotrace.schemas import DETECTION_COLUMNS
 from radiotrace.session import Stage, side_by_side, staging
@@ -25,12 +32,16 @@ _SPANS = "tag_id string, start bigint, stop bigint"
 
 
 class WaitingRoom:
-    """The rows held back from a store, in ``FOLDER/waiting``, and their ``FOLDER/deployments``."""
+    """The rows held back from a store, in ``FOLDER/waiting``, and their ``FOLDER/deployments``.
+
+    Those that have moved on to the store, but are not swept out yet, are in ``FOLDER/admitted``.
+    """
 
     def __init__(self, store: DetectionStore, folder: str, study: Study) -> None:
         self.store = store
         self.study = study
         self._rows = DetectionStore(store.spark, f"{folder}/waiting")
+        self._admitted = DetectionStore(store.spark, f"{folder}/admitted")
         self._spans = GrowingTable(store.spark, f"{folder}/deployments", _SPANS)
 
     @property
@@ -40,7 +51,9 @@ class WaitingRoom:
 
     def read(self) -> DataFrame:
         """The detections that are waiting."""
-        return self._rows.read()
+        dates = distinct_dates(self._admitted.read(), "utc_date")
+        untouched = self._rows.read().where(~F.col("utc_date").isin(dates) | F.isnull("utc_date"))
+        return untouched.union(self._left_on(dates))
 
     def apply_roster(self, roster: DataFrame) -> DataFrame:
         """Move the waiting rows that a roster covers to the store, and return those new to it.
@@ -50,7 +63,7 @@ class WaitingRoom:
         crash at any point loses none. A deployment that was cut short removes no stored row; that
         is what a backfill does.
         """
-        added = []
+        added, flags = [], ("present", "applied")
         with staging(self.store.spark) as stage:
             spans = stage(
                 deployed_spans(roster, self.study)
@@ -61,7 +74,11 @@ class WaitingRoom:
             )
             gained, lost = spans.selectExpr("any(NOT applied)", "any(NOT present)").first()
             if gained and self.is_in_use:
-                added = self._admit(spans.where("NOT applied").drop("present", "applied"), stage)
+                added = self._admit(spans.where("NOT applied").drop(*flags), stage)
+            if lost and self._admitted.versions.current():
+                # A row that is no longer covered must be able to wait again if it is sent again.
+                judged = flag_within(self._admitted.read(), spans.where("present").drop(*flags))
+                self._sweep(distinct_dates(judged.where("NOT deployed"), "utc_date"))
             if gained or lost:
                 self._spans.replace(spans.where("present"))
         return self.store.read_parts(added).select(*DETECTION_COLUMNS)
@@ -79,12 +96,29 @@ class WaitingRoom:
             F.expr("min(start) AS start"), F.expr("max(stop) AS stop")
         )
         overlaps = "unix_micros(latest_ping) >= start AND unix_micros(first_ping) < stop"
-        entries = self._rows.index().join(reach, "tag_id").where(overlaps)
+        index = self._rows.index()
+        entries = index.join(reach, "tag_id").where(overlaps)
         admitted = stage(flag_within(self._rows.read_indexed(entries), spans).where("deployed"))
         dates = distinct_dates(admitted, "utc_date")
         if not dates:
             return []
         added = self.store.add(admitted)
-        others = flag_within(on_dates(self.read(), "utc_date", dates), spans).where("NOT deployed")
-        self._rows.amend(others, admitted.limit(0), admitted)
+        self._admitted.add(admitted)
+        self._sweep(self._half_emptied(on_dates(index, "utc_date", dates), dates))
         return [added]
+
+    def _half_emptied(self, entries: DataFrame, dates: Sequence[date]) -> list[date]:
+        held = entries.groupBy("utc_date").agg(F.expr("sum(count) AS n_held"))
+        gone = on_dates(self._admitted.read(), "utc_date", dates).groupBy("utc_date").count()
+        return distinct_dates(held.join(gone, "utc_date").where("2 * count >= n_held"), "utc_date")
+
+    def _left_on(self, dates: Sequence[date]) -> DataFrame:
+        tables = self._rows.read(), self._admitted.read()
+        return rows_not_in(*(on_dates(rows, "utc_date", dates) for rows in tables))
+
+    def _sweep(self, dates: Sequence[date]) -> None:
+        """The notes go last, since a note whose row has gone does no harm."""
+        if dates:
+            gone = on_dates(self._admitted.read(), "utc_date", dates)
+            self._rows.amend(self._left_on(dates), gone.limit(0), gone)
+            self._admitted.amend(gone.limit(0), gone.limit(0), gone)

@@ -1,6 +1,7 @@
 """Look-ups, reports and roster changes read only what they need of a store, and stay right."""
 
 import json
+import random
 import re
 from dataclasses import replace
 from datetime import date, timedelta
@@ -255,6 +256,35 @@ def test_an_entry_that_comes_back_admits_its_pings_despite_a_crash(spark, restar
     assert restarted().read().where("tag_id = 'A'").isEmpty()
 
 
+def test_a_date_is_rewritten_only_once_half_its_rows_have_left(spark, restarted, tmp_path):
+    def enter(tags):
+        restarted().apply_roster(roster_of(spark, *({"tag_id": tag} for tag in tags)))
+        return restarted().read().where("utc_date = '2023-06-04'").select("tag_id")
+
+    restarted().store_or_hold(pings(spark, *((tag, 4, "12:00") for tag in "CDE")))
+    waiting = versions.Versions(spark, f"{tmp_path}/feed/waiting")
+    written = waiting.current()
+    assert_rows(enter("AC"), [("D",), ("E",), ("foreign",)])
+    assert waiting.current() == written
+    assert_rows(enter("ACD"), [("E",), ("foreign",)])
+    assert len(waiting.current()) == len(written) + 1
+    assert DetectionStore(spark, f"{tmp_path}/feed/admitted").read().isEmpty()
+
+
+def test_a_waiting_room_follows_a_plain_model_as_entries_come_and_go(spark, tmp_path):
+    chance, stored, waiting = random.Random(0), set(), set()
+    heard = [(tag, day) for tag in ("A", "B", "x", "y", "z") for day in (2, 3, 4)]
+    for listed in ("", "A", "B", "AB"):
+        room = WaitingRoom(DetectionStore(spark, f"{tmp_path}/kept"), f"{tmp_path}/feed", STUDY)
+        room.apply_roster(roster_of(spark, *({"tag_id": tag} for tag in listed)))
+        sent = chance.sample(heard, 11)
+        room.store_or_hold(pings(spark, *((*ping, "12:00") for ping in sent)))
+        covered = {(tag, day) for tag, day in waiting.union(sent) if tag in listed}
+        stored, waiting = stored | covered, waiting.union(sent) - covered
+        for rows, expected in ((room.store.read(), stored), (room.read(), waiting)):
+            assert_rows(rows.selectExpr("tag_id", "day(utc_date)"), sorted(expected))
+
+
 def test_a_backlog_is_committed_in_batches_of_bounded_size(spark, awkward_dir, tmp_path):
     [reports_of_nodes] = read_tables(spark, awkward_dir, "node_health")
     reports_of_nodes.repartition(6).write.parquet(f"{tmp_path}/node_health.parquet")
