@@ -26,7 +26,12 @@ from radiotrace.scaling.joins import fits_broadcast
 from radiotrace.session import Stage, checkpoint, staging
 from radiotrace.sources.downloads import Downloads
 from radiotrace.sources.files import folder_and_name, list_files, path_in_folder
-from radiotrace.sources.manifests import manifest_problems, offered_files
+from radiotrace.sources.manifests import (
+    LISTING_IDENTITY,
+    manifest_problems,
+    offered_files,
+    unread_listings,
+)
 from radiotrace.sources.problems import report_problems
 from radiotrace.sources.tables import empty_table
 from radiotrace.sources.versions import GrowingTable
@@ -65,6 +70,7 @@ class FileLedger:
         self.folder = folder
         self.condense_every = condense_every
         self._entries = GrowingTable(spark, f"{folder}/ledger", f"{_SCHEMA}, revision int")
+        self._listings = GrowingTable(spark, f"{folder}/ledger/_listings", LISTING_IDENTITY)
 
     @property
     def is_begun(self) -> bool:
@@ -150,6 +156,22 @@ class FileLedger:
             _log.warning("%d downloads are unreadable; see %s/ledger", n_set_aside, self.folder)
         return tried.select(*_COLUMNS)
 
+    def sync_saved(self, listings: str, downloads: Downloads) -> DataFrame:
+        """``sync`` with those answers in a folder of ``listings`` that are new or have changed.
+
+        What earlier answers offered is in the ledger, so they are not opened again. An answer
+        counts as read only after its offers have been entered.
+        """
+        with staging(self.spark) as stage:
+            responses = stage(unread_listings(listings, self._listings.read()))
+            if responses.isEmpty():
+                return self.sync(None, downloads)
+            tried = self.sync(responses, downloads)
+            self._listings.append(responses)
+        if len(self._listings.versions.current()) > self.condense_every:
+            self._listings.replace(self._listings.read().distinct())
+        return tried
+
     def _listed(self) -> DataFrame:
         spelled = F.col("file_path").rlike(r"\A[^/]*\.renamed/")
         name = F.when(spelled, folder_and_name("file_path")["file_name"])

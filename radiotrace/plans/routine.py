@@ -23,7 +23,6 @@ from radiotrace.plans.reports import write_daily_report
 from radiotrace.session import checkpoint
 from radiotrace.sources import csv_files
 from radiotrace.sources.downloads import FolderDownloads
-from radiotrace.sources.manifests import read_listings
 from radiotrace.sources.store import DetectionStore
 from radiotrace.streaming.feeds import LiveRosterFeed
 from radiotrace.study import Study
@@ -39,8 +38,9 @@ def sync_folder(
 ) -> FileLedger:
     """Land the offered downloads that are new, store their detections, and return the ledger.
 
-    Downloads that are landed already are not opened. An unreadable one is quarantined, and is tried
-    again by the next sync. Pings of a bird that the roster lacks wait until it has been entered.
+    Listings that were read before and downloads that are landed already are not opened. An
+    unreadable download is quarantined, and is tried again by the next sync. Pings of a bird that
+    the roster lacks wait until it has been entered.
 
     Args:
         rescan: First look for files that were put into ``data``, or removed from it, by hand.
@@ -48,8 +48,7 @@ def sync_folder(
     """
     ledger = FileLedger(store.spark, folder)
     ledger.take_in(rescan=rescan)
-    responses = read_listings(store.spark, f"{folder}/listings")
-    ledger.sync(responses, FolderDownloads(f"{folder}/downloads"))
+    ledger.sync_saved(f"{folder}/listings", FolderDownloads(f"{folder}/downloads"))
     feed = LiveRosterFeed(store, lambda: roster, f"{store.versions.folder}/_feed", study)
     feed.resume()
     merge_landed(ledger, feed.take, batch_bytes)

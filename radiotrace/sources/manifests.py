@@ -14,17 +14,36 @@ from radiotrace.sources.folders import create_folder
 RESPONSE_SCHEMA = "files map<string, string>"
 LIST_SCHEMA = "array<string>"
 ENTRY_SCHEMA = "id string, name string"
+# What tells one saved answer from another, and from a later one saved under the same name.
+LISTING_IDENTITY = "response_id string, fetched_at timestamp, size_bytes bigint"
+
+_TIMES_TO_NAME = 200
 
 
 def read_listings(spark: SparkSession, folder: str) -> DataFrame:
     """The answers saved as files below a folder; each was ``fetched_at`` when it was written."""
     create_folder(spark, folder)
     reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True)
-    return reader.text(folder, wholetext=True).select(
-        source_file_path(spark, folder).alias("response_id"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("body"),
-    )
+    texts = reader.text(folder, wholetext=True)
+    return texts.select(*_identity(spark, folder), F.col("value").alias("body"))
+
+
+def unread_listings(folder: str, read: DataFrame, times_to_name: int = _TIMES_TO_NAME) -> DataFrame:
+    """Like ``read_listings``, without opening the answers whose ``LISTING_IDENTITY`` is ``read``.
+
+    Spark skips files by a filter on the time at which they were written. The filter names the
+    oldest times of unread files, and if there are more, lets all later files pass. So none is missed
+    whatever its time, though an answer may be read again.
+    """
+    spark, listings = read.sparkSession, read_listings(read.sparkSession, folder)
+    saved = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    unread = saved.select(*_identity(spark, folder)).join(read, read.columns, "left_anti")
+    oldest = unread.selectExpr("unix_micros(fetched_at) AS time").distinct().orderBy("time")
+    times = [f"timestamp_micros({time})" for (time,) in oldest.take(times_to_name)]
+    tests = [f"fetched_at IN ({', '.join(times)})" if times else "false"]
+    if len(times) == times_to_name:
+        tests.append(f"fetched_at > {times[-1]}")
+    return listings.where(" OR ".join(tests))
 
 
 def offered_files(responses: DataFrame) -> DataFrame:
@@ -52,5 +71,13 @@ def manifest_problems(responses: DataFrame) -> DataFrame:
     return responses.where(_lists().isNull()).select("response_id", problem.alias("problem"))
 
 
+def _identity(spark: SparkSession, folder: str) -> list[Column]:
+    return [
+        source_file_path(spark, folder).alias("response_id"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+    ]
+
+
 def _lists() -> Column:
     return F.when(is_one_json_value("body"), parse_json("body", RESPONSE_SCHEMA)["files"])

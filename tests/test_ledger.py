@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import json
+import os
 from functools import partial
 
 import pytest
@@ -14,6 +15,7 @@ from radiotrace.plans.ledger import FileLedger
 from radiotrace.sources import csv_files, files
 from radiotrace.sources.downloads import FolderDownloads, TableDownloads
 from radiotrace.sources.lines import file_batches, read_lines
+from radiotrace.sources.manifests import read_listings, unread_listings
 from radiotrace.sources.store import DetectionStore
 from radiotrace.sources.versions import GrowingTable, read_published
 from radiotrace.streaming.feeds import RawFolderFeed
@@ -131,6 +133,46 @@ def test_the_data_folder_is_listed_once_and_only_changes_are_written(spark, tmp_
     assert len({file.rpartition("/")[0] for file in ledger.read().inputFiles()}) == 2
 
 
+def save_listings(folder, **offers):
+    """Save answers, each from the second at which it was written and the one file it offers."""
+    for name, (second, offered) in offers.items():
+        put(folder, {name: listing([offered]).encode()})
+        os.utime(folder / name, (second, second))
+    return str(folder)
+
+
+@pytest.mark.parametrize(("times_to_name", "expected"), [(9, "bdf"), (2, "bdef")])
+def test_listings_that_were_read_are_not_opened(spark, tmp_path, times_to_name, expected):
+    folder = save_listings(tmp_path, **{name: (i + 1, "x") for i, name in enumerate("abcdef")})
+    read = read_listings(spark, folder).where("response_id IN ('a', 'c', 'e')").drop("body")
+    unread = unread_listings(folder, read, times_to_name)
+    assert sorted(row.response_id for row in unread.collect()) == list(expected)
+    scan = unread._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == len(expected)
+
+
+def test_a_listing_counts_if_it_is_backdated_overwritten_or_was_read_before_a_crash(
+    spark, tmp_path, monkeypatch
+):
+    def power_cut(*_):
+        raise OSError("power cut")
+
+    def sync(**offers):
+        ledger = FileLedger(spark, str(tmp_path), condense_every=1)
+        downloads = fetched(spark, {f"{name}.raw": "NodeId" for name in "abc"})
+        tried = ledger.sync_saved(save_listings(tmp_path / "listings", **offers), downloads)
+        return sorted(row.file_name for row in tried.collect())
+
+    assert sync() == []
+    assert sync(latest=(50, "a.raw"), other=(50, "never.raw")) == ["a.raw", "never.raw"]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(FileLedger, "_record", power_cut)
+        sync(latest=(60, "b.raw"), restored=(10, "c.raw"))
+    assert sync() == ["b.raw", "c.raw", "never.raw"]
+    written = files_in(tmp_path)
+    assert sync() == ["never.raw"] and files_in(tmp_path) == written
+
+
 def test_a_rescan_notices_files_that_were_moved_or_lost(spark, tmp_path):
     put(tmp_path / "data", {"lost.raw": b"1", "moved.raw": b"2"})
     ledger = FileLedger(spark, str(tmp_path))
