@@ -17,8 +17,13 @@ _BYTES_PER_ROW = 16
 _BYTES_PER_COLUMN = 8
 # A salt takes only part of a partition, so that two of them in one partition do no harm.
 _SALTS_PER_PARTITION = 8
-_BITMAP_ROWS = 1 << 12
-_WORDS_PER_ROW = 1 << 8
+# A Bloom filter is a table whose rows hold so many 64-bit words. A key sets three bits of one word.
+_WORDS_PER_ROW = 1 << 6
+_FILTER_BYTES_PER_KEY = 2
+_SMALLEST_FILTER = 1 << 20
+_LARGEST_FILTER = 128 << 20
+# Beyond this a filter lets most rows through.
+_MOST_KEYS_PER_BYTE = 4
 
 
 def fits_broadcast(table: DataFrame, times: int = 1) -> bool:
@@ -78,19 +83,29 @@ def join_lookup(
     return joined.drop("_salt")
 
 
-def probably_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+def probably_in(
+    rows: DataFrame, others: DataFrame, key: str, max_bytes: int = _LARGEST_FILTER
+) -> DataFrame:
     """The rows whose key is in ``others``, and some more, without a shuffle of ``rows``.
 
-    This thins rows before an exact join. The keys are hashed into a bitmap of 8 MB whatever their
-    number, so it can always be broadcast; the more keys there are, the more other rows get through.
+    This thins rows before an exact join, by a broadcast Bloom filter. It is sized from the count of
+    ``others`` so that about one other row in a hundred gets through, but never above ``max_bytes``.
+    Where so small a filter would stop less than half, none is built and all rows are returned.
     """
-    row = F.expr(f"pmod(shiftright(xxhash64({key}), 32), {_BITMAP_ROWS})")
-    word = F.expr(f"int(pmod(shiftright(xxhash64({key}), 6), {_WORDS_PER_ROW}))")
-    bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
-    blank = rows.sparkSession.range(0, _BITMAP_ROWS, 1, 1).selectExpr("id", "0", "0L")
+    n_keys = others.count()
+    if n_keys > max_bytes * _MOST_KEYS_PER_BYTE:
+        return rows
+    n_bytes = min(max(n_keys * _FILTER_BYTES_PER_KEY, _SMALLEST_FILTER), max_bytes)
+    n_rows = max(n_bytes // (8 * _WORDS_PER_ROW), 1)
+    # Each of these takes its own part of the hash.
+    row = F.expr(f"pmod(shiftright(xxhash64({key}), 32), {n_rows})")
+    word = F.expr(f"int(pmod(shiftright(xxhash64({key}), 18), {_WORDS_PER_ROW}))")
+    places = (f"int(shiftright(xxhash64({key}), {shift}) & 63)" for shift in (0, 6, 12))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    blank = rows.sparkSession.range(0, n_rows, 1, 1).selectExpr("id", "0", "0L")
     dense = f"transform(sequence(0, {_WORDS_PER_ROW - 1}), word -> nvl(sparse[word], 0L))"
     bitmap = (
-        others.select(row.alias("_row"), word.alias("word"), bit.alias("bits"))
+        others.select(row.alias("_row"), word.alias("word"), bits.alias("bits"))
         .union(blank)
         .groupBy("_row", "word")
         .agg(F.expr("bit_or(bits) AS bits"))
@@ -98,7 +113,7 @@ def probably_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS sparse"))
         .selectExpr("_row", f"{dense} AS _words")
     )
-    is_set = (row == F.col("_row")) & (bit.bitwiseAND(F.get("_words", word)) != 0)
+    is_set = (row == F.col("_row")) & (bits.bitwiseAND(F.get("_words", word)) == bits)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 

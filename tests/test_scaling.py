@@ -244,3 +244,18 @@ def test_a_bitmap_keeps_every_wanted_row_and_few_others(spark):
     kept = probably_in(rows, wanted, "id").selectExpr("count_if(id % 10 = 0)", "count(*)")
     [(n_wanted, n_kept)] = kept.collect()
     assert n_wanted == 10_000 and n_kept < 10_100
+
+
+@pytest.mark.parametrize(
+    ("n_keys", "max_bytes", "most_let_through"),
+    [(600_000, 1 << 30, 0.015), (2_400_000, 1 << 30, 0.015), (20_000, 10_240, 0.25), (0, 1, 0)],
+)
+def test_a_filter_grows_with_its_keys_up_to_its_bound(spark, n_keys, max_bytes, most_let_through):
+    kept = probably_in(spark.range(-100_000, n_keys), spark.range(n_keys), "id", max_bytes)
+    n_wanted, n_others = kept.selectExpr("count_if(id >= 0)", "count_if(id < 0)").first()
+    assert n_wanted == n_keys and n_others <= most_let_through * 100_000
+
+
+def test_no_filter_is_broadcast_for_more_keys_than_it_could_tell_apart(spark):
+    rows = spark.range(100)
+    assert probably_in(rows, spark.range(5000), "id", max_bytes=1024) is rows
