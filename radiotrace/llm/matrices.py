@@ -81,9 +81,17 @@ class Blocks:
         rows: A table with at least one row.
         pack: Makes a block of a batch of rows.
         n_cells: The size of the whole matrix, by which many small partitions are merged.
+        replay: Cache only the snapshots, and have each pass repeat the steps since the last one.
+            This suits steps that cost less than storing their outcome.
     """
 
-    def __init__(self, rows: DataFrame, pack: Callable[[pa.RecordBatch], Any], n_cells: int):
+    def __init__(
+        self,
+        rows: DataFrame,
+        pack: Callable[[pa.RecordBatch], Any],
+        n_cells: int,
+        replay: bool = False,
+    ) -> None:
         use_small_batches()
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,25 +102,29 @@ class Blocks:
         n_tasks = max(self._spark.sparkContext.defaultParallelism, n_cells // CELLS_PER_TASK)
         batches = rows.coalesce(n_tasks).mapInArrow(packed, "batch binary")
         self._blocks = batches.rdd.map(lambda row: pack(pickle.loads(row.batch)))
+        self._cached = self._blocks
         self._snapshot = ExitStack()
+        self._replay = replay
         self._n_steps = 0
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
+        self._cached.unpersist()
         self._snapshot.close()
 
     def advance(self, step: Callable[[Any], Any], measure: Callable[[Any], tuple]) -> tuple:
         """Replace each block by ``step`` of it, and sum ``measure`` over the new blocks."""
-        previous, self._blocks = self._blocks, self._blocks.map(step)
-        if self._n_steps % STEPS_PER_SNAPSHOT == 0:
+        previous, self._blocks = self._cached, self._blocks.map(step)
+        if snapshot_due := self._n_steps % STEPS_PER_SNAPSHOT == 0:
             self._take_snapshot()
+        if snapshot_due or not self._replay:
+            self._cached = self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._n_steps += 1
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
         total = self._blocks.map(measure).treeReduce(_add_up, depth=self._tree_depth())
-        previous.unpersist()
+        if previous is not self._cached:
+            previous.unpersist()
         return total
 
     def to_table(self, unpack: Callable[[Any], pa.RecordBatch], schema: str) -> DataFrame:

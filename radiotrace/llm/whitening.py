@@ -8,6 +8,7 @@ so that X V = U B for a small bidiagonal B, whose SVD gives the components and t
 Every u has an entry per row, and is kept on the executors beside the rows; every v has an entry
 per dimension, and is kept on the driver. Each new vector on either side is reorthogonalised against
 all earlier ones. A step is one pass over the cached rows, and there is at most one per dimension.
+A pass only reads: it works out the few u since the last snapshot again instead of storing them.
 """
 
 from __future__ import annotations
@@ -54,10 +55,21 @@ class Whitening(NamedTuple):
         return is_finite(vector) & (F.size(vector) == len(self.mean))
 
 
+class _Rows:
+    """Rows that are stored as they were given, and are ``centred`` each time they are loaded."""
+
+    def __init__(self, given: np.ndarray, mean: np.ndarray) -> None:
+        self._stored = given, mean
+        self.centred = given - mean
+
+    def __reduce__(self) -> tuple:
+        return type(self), self._stored
+
+
 class _Block(NamedTuple):
     """Some rows, their entries of each finished u (a row of ``left``), and those of the next u."""
 
-    rows: np.ndarray
+    rows: _Rows
     left: np.ndarray
     draft: np.ndarray | None
 
@@ -83,8 +95,8 @@ def fit(vectors: DataFrame, n_components: int, vector: str = "embedding") -> Whi
     mean, total_variance = _mean_and_total_variance(rows)
     # Rounding alone, of the mean and in the products, gives deviations of up to this size.
     noise = width * _EPSILON * (np.linalg.norm(mean) + np.sqrt(total_variance))
-    with Blocks(rows, partial(_pack, width=width), n_rows * width) as blocks:
-        bidiagonal, right = _bidiagonalise(blocks, mean, n_rows * total_variance, n_components)
+    with Blocks(rows, partial(_pack, mean=mean), n_rows * width, replay=True) as blocks:
+        bidiagonal, right = _bidiagonalise(blocks, width, n_rows * total_variance, n_components)
     _, singular, rotation = np.linalg.svd(bidiagonal)
     deviations = singular[:n_components] / np.sqrt(n_rows)
     deviations = deviations[deviations > noise]
@@ -149,10 +161,10 @@ def _mean_and_total_variance(rows: DataFrame) -> tuple[np.ndarray, float]:
 
 
 def _bidiagonalise(
-    blocks: Blocks, mean: np.ndarray, squared_norm: float, n_components: int
+    blocks: Blocks, width: int, squared_norm: float, n_components: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """B, and the v as rows. ``squared_norm`` is the sum of the squares of all centred entries."""
-    width, chance = len(mean), np.random.default_rng(0)
+    chance = np.random.default_rng(0)
     negligible = width * _EPSILON * np.sqrt(squared_norm)
     right, alphas, betas = np.zeros((0, width)), [], []
     following, overlaps, alpha, beta = np.zeros(width), np.zeros(0), 0.0, 0.0
@@ -162,8 +174,7 @@ def _bidiagonalise(
         v = following / np.linalg.norm(following)
         right = np.vstack([right, v])
         overlaps, square, pulled_back = blocks.advance(
-            partial(_times_v, mean=mean, v=v, overlaps=overlaps, alpha=alpha, beta=beta),
-            partial(_times_u, mean=mean),
+            partial(_times_v, v=v, overlaps=overlaps, alpha=alpha, beta=beta), _times_u
         )
         alpha = np.sqrt(max(square - overlaps @ overlaps, 0.0))
         alpha = alpha if alpha > negligible else 0.0
@@ -199,26 +210,27 @@ def _orthogonalised(vector: np.ndarray, basis: np.ndarray) -> np.ndarray:
     return vector
 
 
-def _pack(batch: pa.RecordBatch, width: int) -> _Block:
-    rows = matrix_of(batch["x"], width)
+def _pack(batch: pa.RecordBatch, mean: np.ndarray) -> _Block:
+    rows = matrix_of(batch["x"], len(mean))
     with np.errstate(over="ignore"):
         narrow = rows.astype(np.float32)
-    return _Block(narrow if np.array_equal(narrow, rows) else rows, np.zeros((0, len(rows))), None)
+    given = narrow if np.array_equal(narrow, rows) else rows
+    return _Block(_Rows(given, mean), np.zeros((0, len(rows))), None)
 
 
 def _times_v(
-    block: _Block, mean: np.ndarray, v: np.ndarray, overlaps: np.ndarray, alpha: float, beta: float
+    block: _Block, v: np.ndarray, overlaps: np.ndarray, alpha: float, beta: float
 ) -> _Block:
     """Finish the last u, now that its ``overlaps`` and norm are known, and draft the next."""
     rows, left, draft = block
-    product = (rows - mean) @ v
+    product = rows.centred @ v
     if draft is None:
         return _Block(rows, left, product)
-    u = (draft - overlaps @ left) / alpha if alpha else np.zeros(len(rows))
+    u = (draft - overlaps @ left) / alpha if alpha else np.zeros(len(draft))
     return _Block(rows, np.vstack([left, u]), product - beta * u)
 
 
-def _times_u(block: _Block, mean: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+def _times_u(block: _Block) -> tuple[np.ndarray, float, np.ndarray]:
     """A block's share of the draft's products with the earlier u, with itself and with X."""
     rows, left, draft = block
-    return left @ draft, draft @ draft, draft @ (rows - mean)
+    return left @ draft, draft @ draft, draft @ rows.centred

@@ -87,9 +87,10 @@ def test_without_variance_there_are_no_components(spark, tmp_path, rows):
     assert queries.whitened_embeddings(spark, str(tmp_path)).collect() == []
 
 
-def test_blocks_survive_the_loss_of_their_cache_and_leave_nothing_behind(spark):
-    before = set(os.listdir(shared_folder(spark)))
-    with Blocks(spark.range(0, 100, 1, 2), lambda batch: batch["id"].to_numpy(), 100) as blocks:
+@pytest.mark.parametrize("replay", [False, True])
+def test_blocks_survive_the_loss_of_their_cache_and_leave_nothing_behind(spark, replay):
+    before, rows = set(os.listdir(shared_folder(spark))), spark.range(0, 100, 1, 2)
+    with Blocks(rows, lambda batch: batch["id"].to_numpy(), 100, replay) as blocks:
         for n_steps in range(1, STEPS_PER_SNAPSHOT + 3):
             [total] = blocks.advance(lambda block: block + 1, lambda block: (block.sum(),))
             assert total == 4950 + 100 * n_steps
