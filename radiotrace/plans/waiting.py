@@ -7,7 +7,8 @@ any, and only rows of its own tag, which the index finds.
 
 Admitted rows are not cut out of their files at once, which would mean copying the foreign tags of
 the same dates for every bird entered. They are noted in a table of their own, and a date is swept
-once half its rows have left. So sweeping never copies more rows than have been admitted.
+once half its rows have left, so that it copies no more rows than were admitted. Only a deployment
+that is withdrawn from under its admitted rows has their dates swept sooner.
 """
 
 from __future__ import annotations

@@ -32,8 +32,8 @@ def unread_listings(folder: str, read: DataFrame, times_to_name: int = _TIMES_TO
     """Like ``read_listings``, without opening the answers whose ``LISTING_IDENTITY`` is ``read``.
 
     Spark skips files by a filter on the time at which they were written. The filter names the
-    oldest times of unread files, and if there are more, lets all later files pass. So none is missed
-    whatever its time, though an answer may be read again.
+    oldest times of unread files, and if there are more, lets all later files pass. So none is
+    missed whatever its time, though an answer may be read again.
     """
     spark, listings = read.sparkSession, read_listings(read.sparkSession, folder)
     saved = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
