@@ -153,7 +153,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     on_far_grid = F.transform(on_grid(F.col("embedding"), GRID_SCALE), lambda x: x + GRID_OFFSET)
     embeddings = read_table_as_stored(spark, data_dir, "embeddings")
-    points = embeddings.select("vec_id", on_far_grid.alias("x"))
+    points = staged(embeddings.select("vec_id", on_far_grid.alias("x")))
     model = whitening.fit(points, n_components=32, vector="x")
     points = points.where(model.accepts(F.col("x")))
     whitened = whitening.whiten(points, model, vector="x")
