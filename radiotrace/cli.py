@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from radiotrace.operators import sightings
 from radiotrace.plans import look_ups, maps, routine, upkeep
 from radiotrace.plans.daily_table import refresh_daily_table
+from radiotrace.plans.file_audit import audit_files
 from radiotrace.plans.ledger import FileLedger
 from radiotrace.plans.reports import DAILY_TABLE, write_daily_overview, write_daily_report
 from radiotrace.queries.catalog import named_queries
 from radiotrace.schemas import DETECTION_COLUMNS
 from radiotrace.session import build_session, checkpoint
 from radiotrace.sources import csv_files
+from radiotrace.sources.downloads import FolderDownloads
 from radiotrace.sources.exchange import export_detections, import_detections
 from radiotrace.sources.store import DetectionStore
 from radiotrace.sources.versions import newest_content, publish
@@ -44,6 +46,8 @@ _OPTIONS = {
     "every": {"help": "keep running, and look for new files this often, such as '5 minutes'"},
     "batch_bytes": {"type": int, "help": "bytes of input to take, and commit, at a time"},
     "rescan": {"action": "store_true", "help": "first find changes made to data by hand"},
+    "repair": {"action": "store_true", "help": "restore faulty files from their downloads"},
+    "days": {"type": int, "help": "check a share a day, so that so many days cover all files"},
     "out": {"help": "folder to write the result to"},
     "tables": {"help": "folder of Parquet tables"},
     "folder": {"help": "folder in which a query keeps what it writes, from run to run"},
@@ -86,6 +90,20 @@ def pending(spark: SparkSession, project: str, out: str | None = None) -> None:
     _show_or_write(shown.orderBy("file_name"), out)
 
 
+def audit(
+    spark: SparkSession,
+    study: Study,
+    project: str,
+    repair: bool = False,
+    days: int = 1,
+    out: str | None = None,
+) -> None:
+    """Show, or write, the files of a study's folder that are gone, changed or unreadable."""
+    downloads = FolderDownloads(f"{project}/downloads") if repair else None
+    found = audit_files(FileLedger(spark, project), downloads, study.report_day.toordinal(), days)
+    _show_or_write(found.where("finding <> 'sound'").orderBy("file_name"), out)
+
+
 def ingest_files(
     spark: SparkSession,
     study: Study,
@@ -234,7 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="radiotrace", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     daily = (run, sync, pending, ingest_files, locate_nodes, report, overview, find, look_up)
-    for job in (*daily, restated, backfill, compact, export):
+    for job in (*daily, restated, audit, backfill, compact, export):
         _add_command(commands, job.__name__.replace("_", "-"), job)
     query = commands.add_parser("query", help="Run a ready-made query on a folder of tables.")
     names = query.add_subparsers(required=True, metavar="NAME")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from radiotrace.functions.text import file_kind
 from radiotrace.operators.cleaning import storable_detections
@@ -56,7 +57,7 @@ def sync_files(
     ledger = FileLedger(landed.sparkSession, folder)
     ledger.take_in(elsewhere=landed)
     tried = ledger.sync(responses, TableDownloads(downloads), screen=False)
-    target = landing_path().alias("target_path")
+    target = F.coalesce("file_path", landing_path()).alias("target_path")
     return tried.select("file_name", "file_id", "kind", target, "status")
 
 

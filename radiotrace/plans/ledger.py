@@ -11,6 +11,7 @@ the ledger is begun. From then on a sync asks the ledger what is new. A file's `
 
 Only ``held`` and ``landed`` are final; every sync tries the other files again. Files are put in
 place before they are entered, and never overwritten, so a sync that stopped is simply repeated.
+Where other bytes already lie under a download's name, it lands in ``data/KIND.DIGEST`` instead.
 """
 
 from __future__ import annotations
@@ -25,7 +26,13 @@ from radiotrace.operators.deliveries import DATA_FOLDER
 from radiotrace.scaling.joins import fits_broadcast
 from radiotrace.session import Stage, checkpoint, staging
 from radiotrace.sources.downloads import Downloads
-from radiotrace.sources.files import folder_and_name, list_files, path_in_folder
+from radiotrace.sources.files import (
+    NOT_FOUND,
+    folder_and_name,
+    inspect_files,
+    list_files,
+    path_in_folder,
+)
 from radiotrace.sources.manifests import (
     LISTING_IDENTITY,
     manifest_problems,
@@ -54,6 +61,8 @@ _OUTCOME = {
 _COLUMNS = [*_OFFER, *_OUTCOME]
 _SCHEMA = ", ".join(f"{name} {kind}" for name, kind in (_OFFER | _OUTCOME).items())
 _FINAL = "nvl(status IN ('held', 'landed'), false)"
+# So many hex digits of a digest name the folder of a file that must not meet its namesakes.
+_DIGEST_DIGITS = 16
 
 _log = logging.getLogger(__name__)
 
@@ -81,14 +90,19 @@ class FileLedger:
         """One row per ``file_name``. Its ``file_path`` is null unless it is below the folder."""
         return _latest(self._entries.read())
 
+    def on_disk(self) -> DataFrame:
+        """The entries of the held and landed files that are below the folder."""
+        return self.read().where(f"{_FINAL} AND file_path IS NOT NULL")
+
     def files_in(self, kind: str) -> DataFrame:
-        """What ``list_files`` would say of the ``data`` folder, for the subfolder of one kind."""
+        """What ``list_files`` would say of the ``data`` folder, for the files filed as one kind."""
+        of_kind = rf"\A{kind}(\.[0-9a-f]{{{_DIGEST_DIGITS}}})?\z"
         return (
             self.read()
             .where(F.col("file_path").startswith(f"{DATA_FOLDER}/"))
             .selectExpr(f"substring(file_path, {len(DATA_FOLDER) + 2})", "n_bytes")
             .toDF("file_path", "size_bytes")
-            .where(folder_and_name("file_path")["folder"] == kind)
+            .where(folder_and_name("file_path")["folder"].rlike(of_kind))
         )
 
     def take_in(self, elsewhere: DataFrame | None = None, rescan: bool = False) -> None:
@@ -146,10 +160,7 @@ class FileLedger:
             offers = offered_files(responses)
         with staging(self.spark) as stage:
             due = stage(self._due(offers, stage))
-            pending = due.where(f"NOT {_FINAL}").drop(*_OUTCOME)
-            fetched = stage(_routed(downloads.examine(pending.where("kind IS NOT NULL")), screen))
-            arrived = downloads.deliver(fetched.where("sha256 IS NOT NULL"), self.folder)
-            tried = checkpoint(_outcomes(pending, fetched, arrived))
+            tried = self._fetch(due.where(f"NOT {_FINAL}"), downloads, screen, stage)
             entries = tried.unionByName(due.where(_FINAL))
             self._record(entries.where(~F.struct(*_COLUMNS).eqNullSafe(F.col("before"))))
         if n_set_aside := tried.where("status = 'quarantined'").count():
@@ -172,6 +183,34 @@ class FileLedger:
             self._listings.replace(self._listings.read().distinct())
         return tried
 
+    def restore(self, faulty: DataFrame, downloads: Downloads) -> DataFrame:
+        """Land some files afresh, given by their entries, and return the new entries of those.
+
+        A file without a sound download keeps its entry, since a poor copy is better than none.
+        """
+        entries = faulty.select(*_COLUMNS, F.struct(*_COLUMNS).alias("before"))
+        with staging(self.spark) as stage:
+            tried = self._fetch(entries, downloads, True, stage)
+        restored = tried.where("status = 'landed'").select(*_COLUMNS)
+        self._record(restored)
+        return restored
+
+    def enter_digests(self, entries: DataFrame, sha256: str) -> None:
+        """Give those of some entries that have no digest yet the one in their column ``sha256``."""
+        lacking = entries.where("sha256 IS NULL")
+        self._record(lacking.withColumn("sha256", F.col(sha256)).select(*_COLUMNS))
+
+    def _fetch(
+        self, entries: DataFrame, downloads: Downloads, screen: bool, stage: Stage
+    ) -> DataFrame:
+        """Land or quarantine the downloads of some entries, and give each entry its new outcome."""
+        wanted = entries.drop(*_OUTCOME)
+        routed = stage(_routed(downloads.examine(wanted.where("kind IS NOT NULL")), screen))
+        in_place = inspect_files(routed.where("reason IS NULL"), self.folder, digests=True)
+        fetched = _clear_of(routed, in_place.where(~F.col("problem").eqNullSafe(NOT_FOUND)))
+        arrived = downloads.deliver(fetched.where("sha256 IS NOT NULL"), self.folder)
+        return checkpoint(_outcomes(wanted, fetched, arrived))
+
     def _listed(self) -> DataFrame:
         spelled = F.col("file_path").rlike(r"\A[^/]*\.renamed/")
         name = F.when(spelled, folder_and_name("file_path")["file_name"])
@@ -182,9 +221,9 @@ class FileLedger:
         )
 
     def _reopen_all_but(self, listed: DataFrame) -> None:
-        here = self.read().where(f"{_FINAL} AND file_path IS NOT NULL")
+        gone = self.on_disk().join(listed, "file_path", "left_anti")
         self._record(
-            here.join(listed, "file_path", "left_anti").selectExpr(
+            gone.selectExpr(
                 *_OFFER,
                 "if(kind IS NULL, 'no_kind', 'missing') AS status",
                 "concat('gone from ', file_path) AS reason",
@@ -245,12 +284,22 @@ def _routed(examined: DataFrame, screen: bool) -> DataFrame:
         foreign = (file_kind("file_name") != "gps") & ~F.col("header").contains("NodeId")
         unfit = F.when(F.col("size_bytes") == 0, "empty").when(foreign, "no NodeId in the header")
         reason = F.coalesce(reason, unfit)
-    aside = F.concat(F.lit(f"{QUARANTINE_FOLDER}/"), F.substring("sha256", 1, 16))
+    aside = F.concat(F.lit(f"{QUARANTINE_FOLDER}/"), F.substring("sha256", 1, _DIGEST_DIGITS))
     place = F.when(reason.isNull(), landing_path()).otherwise(path_in_folder(aside, "file_name"))
     routed = examined.withColumns({"reason": reason, "file_path": place})
     return routed.drop("header", "size_bytes")
 
 
+def _clear_of(routed: DataFrame, in_place: DataFrame) -> DataFrame:
+    """Send a download elsewhere if the file that is already in its place has other bytes."""
+    occupants = in_place.selectExpr("file_path", "nvl(sha256, '') AS occupant")
+    digest = F.substring("sha256", 1, _DIGEST_DIGITS)
+    beside = F.concat(F.lit(f"{DATA_FOLDER}/"), file_kind("file_name"), F.lit("."), digest)
+    place = F.when(F.expr("occupant <> sha256"), path_in_folder(beside, "file_name"))
+    compared = routed.join(occupants, "file_path", "left")
+    return compared.withColumn("file_path", F.coalesce(place, "file_path")).drop("occupant")
+
+
 def _outcomes(pending: DataFrame, fetched: DataFrame, arrived: DataFrame) -> DataFrame:
     status = (
         "CASE WHEN kind IS NULL THEN 'no_kind' WHEN size_bytes IS NULL THEN 'missing'"
