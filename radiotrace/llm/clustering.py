@@ -21,9 +21,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from radiotrace.llm.arrays import sliced_udf
 from radiotrace.llm.matrices import Blocks, matrix_of, on_grid
 from radiotrace.llm.rows import column
 from radiotrace.sources.tables import empty_table
@@ -34,19 +35,31 @@ ASSIGNMENTS = "vec_id long, cluster int, distance long"
 _SLACK = 1e-9
 
 
+class ClusterModel(NamedTuple):
+    """One row of integers per cluster, on the grid that has ``scale`` cells to the unit."""
+
+    centroids: np.ndarray
+    scale: int
+
+
 class Clustering(NamedTuple):
     """The outcome of ``k_means``, in units of the grid.
 
     Attributes:
         assignments: Each ``vec_id`` with its ``cluster`` and squared ``distance`` to the centroid.
-        centroids: One row of integers per cluster.
+        model: What ``assign`` needs to put other vectors into the same clusters.
         rescanned: For each assignment of the vectors, how many were compared with all centroids.
     """
 
     assignments: DataFrame
-    centroids: np.ndarray
+    model: ClusterModel
     rescanned: list[int]
 
+    @property
+    def centroids(self) -> np.ndarray:
+        """One row of integers per cluster."""
+        return self.model.centroids
+
 
 class _Block(NamedTuple):
     """Some vectors, a heap of ``(expiry, row)`` per cluster, and what the last round changed."""
@@ -79,15 +92,15 @@ def k_means(
     """
     if k < 1 or width < 1 or rounds < 0:
         raise ValueError("k and width must be positive, and rounds must not be negative.")
-    largest = math.isqrt(((1 << 63) - 1) // width) // 2
     points = vectors.select(
         F.col("vec_id").cast("long"), on_grid(column(vector), scale).alias("point")
-    ).where((F.size("point") == width) & F.forall("point", lambda x: F.abs(x) <= largest))
+    ).where(_is_usable(F.col("point"), width))
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     first = points.orderBy(draw.asc_nulls_last(), "point").take(k)
     centroids = np.array([row.point for row in first], np.int64).reshape(-1, width)
     if not first:
-        return Clustering(empty_table(vectors.sparkSession, ASSIGNMENTS), centroids, [])
+        no_rows = empty_table(vectors.sparkSession, ASSIGNMENTS)
+        return Clustering(no_rows, ClusterModel(centroids, scale), [])
 
     sums, sizes = np.zeros(centroids.shape, object), np.zeros(len(centroids), np.int64)
     drift, rescanned = np.zeros(len(centroids)), []
@@ -103,7 +116,29 @@ def k_means(
                 break
             centroids, drift = moved, drift + _drift(centroids, moved)
         assignments = blocks.to_table(partial(_assignments, centroids=centroids), ASSIGNMENTS)
-    return Clustering(assignments, centroids, rescanned)
+    return Clustering(assignments, ClusterModel(centroids, scale), rescanned)
+
+
+def assign(vectors: DataFrame, model: ClusterModel, vector: str = "embedding") -> DataFrame:
+    """Add each vector's nearest ``cluster``, on a tie the lowest, and its squared ``distance``.
+
+    Every row is kept, without a shuffle, and input columns of the two names are replaced. Both are
+    null for a vector that ``k_means`` would leave out, and for all if the model has no cluster. An
+    empty table gives no rows.
+    """
+    centroids, width = model.centroids, model.centroids.shape[1]
+
+    def nearest(batch: pa.Array) -> pa.Array:
+        present, points = np.asarray(batch.is_valid()), matrix_of(batch, width)
+        clusters, _ = _scan(points, centroids)
+        distances = ((points - centroids[clusters]) ** 2).sum(axis=1)
+        found = pa.StructArray.from_arrays([clusters, distances], ["cluster", "distance"])
+        return found.take(pa.array(present.cumsum() - 1, mask=~present))
+
+    point = on_grid(column(vector), model.scale)
+    usable = F.when(_is_usable(point, width) & F.lit(len(centroids) > 0), point)
+    found = sliced_udf(nearest, "cluster long, distance long")(usable)
+    return vectors.withColumns({"cluster": found.cluster.cast("int"), "distance": found.distance})
 
 
 def cluster_summary(assignments: DataFrame) -> DataFrame:
@@ -115,6 +150,11 @@ def cluster_summary(assignments: DataFrame) -> DataFrame:
     )
 
 
+def _is_usable(point: Column, width: int) -> Column:
+    largest = math.isqrt(((1 << 63) - 1) // width) // 2
+    return (F.size(point) == width) & F.forall(point, lambda x: F.abs(x) <= largest)
+
+
 def _drift(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """How much the gaps of each cluster can have shrunk."""
     moves = np.sqrt(((after - before) ** 2).sum(axis=1))

@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from radiotrace.llm import queries
-from radiotrace.llm.clustering import cluster_summary, k_means
+from radiotrace.llm.clustering import ClusterModel, assign, cluster_summary, k_means
 from radiotrace.llm.queries_sql import EMBEDDING_CLUSTERS
 from tests.llm.corpus import EMBEDDINGS, assert_matches_sql, embeddings, unusable_vectors
-from tests.support import arrow_table, assert_rows
+from tests.support import arrow_table, assert_rows, plan_of
 
 
 def lloyd(rows, k, rounds):
@@ -71,6 +71,31 @@ def test_one_cluster_more_clusters_than_vectors_and_no_rounds(spark, k, rounds):
     assert_like_lloyd(spark, [(1, [-1.0]), (2, [-4.0]), (3, [127.0])], k, rounds)
 
 
+def test_the_fitted_vectors_are_assigned_as_the_fit_left_them(spark):
+    points = np.random.default_rng(0).normal(size=(300, 3))
+    vectors = embeddings(spark, list(enumerate(points.tolist())))
+    found = k_means(vectors, k=7, width=3, rounds=4, scale=4)
+    assigned = assign(vectors, found.model).select(found.assignments.columns)
+    assert sorted(assigned.collect()) == sorted(found.assignments.collect())
+    assert "Exchange" not in plan_of(assigned)
+
+
+def test_new_vectors_keep_their_rows_whatever_they_hold(spark):
+    model = ClusterModel(np.array([[0, 0], [4, 0], [4, 0]]), scale=2)
+    usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [2.4, -0.1])]
+    unusable = [*unusable_vectors(2), (2, [1e12, 0.0])]
+    vectors = embeddings(spark, usable + unusable)
+    assert "cluster" in vectors.columns
+    left_out = [(vec_id, None, None) for vec_id, _ in unusable]
+    assert_rows(
+        assign(vectors, model).select("vec_id", "cluster", "distance"),
+        [(1, 0, 4), (1, 0, 4), (None, 1, 1), *left_out],
+    )
+    without_clusters = assign(vectors, k_means(vectors.limit(0), k=3, width=2).model)
+    assert [row.cluster for row in without_clusters.collect()] == [None] * len(usable + unusable)
+    assert assign(vectors.limit(0), model).collect() == []
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     pq.write_table(arrow_table(EMBEDDINGS, []), tmp_path / "embeddings.parquet")
     assert queries.embedding_clusters(spark, str(tmp_path)).collect() == []
