@@ -46,6 +46,7 @@ _OPTIONS = {
     "every": {"help": "keep running, and look for new files this often, such as '5 minutes'"},
     "batch_bytes": {"type": int, "help": "bytes of input to take, and commit, at a time"},
     "rescan": {"action": "store_true", "help": "first find changes made to data by hand"},
+    "flat": {"action": "store_true", "help": "downloads has no subfolders, so do not list it"},
     "repair": {"action": "store_true", "help": "restore faulty files from their downloads"},
     "days": {"type": int, "help": "check a share a day, so that so many days cover all files"},
     "out": {"help": "folder to write the result to"},
@@ -64,9 +65,11 @@ _STUDY_OPTIONS = {
 }
 
 
-def run(spark: SparkSession, study: Study, project: str, history: str | None = None) -> None:
+def run(
+    spark: SparkSession, study: Study, project: str, history: str | None = None, flat: bool = False
+) -> None:
     """Do the whole routine in a study's folder: sync, ingest, locate the nodes and report."""
-    routine.run_study_folder(spark, project, study, _earlier_detections(spark, history))
+    routine.run_study_folder(spark, project, study, _earlier_detections(spark, history), flat)
 
 
 def sync(
@@ -76,11 +79,12 @@ def sync(
     history: str | None = None,
     rescan: bool = False,
     batch_bytes: int | None = None,
+    flat: bool = False,
 ) -> None:
     """Land the offered files that a study's folder lacks, and add their detections to its store."""
     store = DetectionStore(spark, f"{project}/store", _earlier_detections(spark, history))
     roster = csv_files.read_roster_sheets(spark, f"{project}/roster")
-    routine.sync_folder(store, roster, project, study, rescan, batch_bytes)
+    routine.sync_folder(store, roster, project, study, rescan, batch_bytes, flat)
 
 
 def pending(spark: SparkSession, project: str, out: str | None = None) -> None:
@@ -213,8 +217,8 @@ def look_up(
 def backfill(
     spark: SparkSession, study: Study, raw: str, roster: str, store: str, out: str
 ) -> None:
-    """Correct the store after a roster edit, and write the list of changes."""
-    inputs = csv_files.read_raw_folder(spark, raw), csv_files.read_roster_sheets(spark, roster)
+    """Correct the store after a roster edit, and list the changes. RAW may be a study's folder."""
+    inputs = routine.held_detections(spark, raw), csv_files.read_roster_sheets(spark, roster)
     upkeep.backfill(DetectionStore(spark, store), *inputs, out, study)
 
 

@@ -35,6 +35,7 @@ def sync_folder(
     study: Study,
     rescan: bool = False,
     batch_bytes: int | None = None,
+    flat: bool = False,
 ) -> FileLedger:
     """Land the offered downloads that are new, store their detections, and return the ledger.
 
@@ -45,18 +46,35 @@ def sync_folder(
     Args:
         rescan: First look for files that were put into ``data``, or removed from it, by hand.
         batch_bytes: About so many bytes of raw files are merged, and marked as done, at a time.
+        flat: ``downloads`` has no subfolders, so it need not be listed; see ``FolderDownloads``.
     """
     ledger = FileLedger(store.spark, folder)
     ledger.take_in(rescan=rescan)
-    ledger.sync_saved(f"{folder}/listings", FolderDownloads(f"{folder}/downloads"))
+    ledger.sync_saved(f"{folder}/listings", FolderDownloads(f"{folder}/downloads", flat))
     feed = LiveRosterFeed(store, lambda: roster, f"{store.versions.folder}/_feed", study)
     feed.resume()
     merge_landed(ledger, feed.take, batch_bytes)
     return ledger
 
 
+def held_detections(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw detections of a study's folder, or of a plain folder of raw files.
+
+    A study's files are those in its ledger. So ``data`` is not listed, and a file that was restored
+    is read in place of its faulty copy.
+    """
+    ledger = FileLedger(spark, folder)
+    if not ledger.is_begun:
+        return csv_files.read_raw_folder(spark, folder)
+    return csv_files.read_raw_folder(spark, f"{folder}/{DATA_FOLDER}", ledger.files_in("raw"))
+
+
 def run_study_folder(
-    spark: SparkSession, folder: str, study: Study, history: DataFrame | None = None
+    spark: SparkSession,
+    folder: str,
+    study: Study,
+    history: DataFrame | None = None,
+    flat: bool = False,
 ) -> dict[str, DataFrame]:
     """Sync and ingest, survey the nodes, and write the daily report, whose tables are returned.
 
@@ -64,10 +82,11 @@ def run_study_folder(
 
     Args:
         history: Earlier detections that a new store starts from.
+        flat: See ``sync_folder``.
     """
     store = DetectionStore(spark, f"{folder}/store", history)
     roster = checkpoint(csv_files.read_roster_sheets(spark, f"{folder}/roster"))
-    health_files = sync_folder(store, roster, folder, study).files_in("node_health")
+    health_files = sync_folder(store, roster, folder, study, flat=flat).files_in("node_health")
     months = study.survey_months
     health = csv_files.read_health_folder(spark, f"{folder}/{DATA_FOLDER}", months, health_files)
     areas = read_areas(spark, f"{folder}/areas")

@@ -136,9 +136,14 @@ def read_raw_logs(batch: DataFrame, folder: str, scratch: str | None = None) ->
     return _raw_rows(_with_cells(read_lines(batch, folder, scratch)))
 
 
-def read_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The detections in all the readable files below a folder. Others are warned of."""
-    return _read_readable(list_files(spark, folder), folder, read_raw_logs)
+def read_raw_folder(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
+    """The detections in all the readable files below a folder. Others are warned of.
+
+    Args:
+        files: The folder's files, if they are known without listing it.
+    """
+    files = list_files(spark, folder) if files is None else files
+    return _read_readable(files, folder, read_raw_logs)
 
 
 def read_health_folder(

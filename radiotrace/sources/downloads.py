@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from radiotrace.functions.text import base_name
-from radiotrace.sources.files import copy_files, inspect_files, list_files, write_files
+from radiotrace.sources.files import (
+    NOT_FOUND,
+    copy_files,
+    inspect_files,
+    is_one_segment,
+    list_files,
+    write_files,
+)
 
 
 class Downloads(Protocol):
@@ -50,21 +57,33 @@ class FolderDownloads:
     """The files anywhere below a folder. Of several with one name, the first by path counts.
 
     Only wanted files are opened, and they are copied as bytes, whatever their encoding or packing.
+
+    Args:
+        flat: The files lie directly in the folder. Wanted ones are then opened by name and nothing
+            is listed, so a sync costs the same however many old downloads there are.
     """
 
-    def __init__(self, folder: str) -> None:
+    def __init__(self, folder: str, flat: bool = False) -> None:
         self.folder = folder
+        self.flat = flat
 
     def examine(self, wanted: DataFrame) -> DataFrame:
-        name = base_name("file_path")
-        files = (
-            list_files(wanted.sparkSession, self.folder)
-            .groupBy(name.alias("file_name"))
-            .agg(F.expr("min(file_path) AS file_path"))
-            .join(wanted, "file_name", "left_semi")
+        return (
+            inspect_files(self._paths_of(wanted), self.folder, digests=True)
+            .where(~F.col("problem").eqNullSafe(NOT_FOUND))
+            .withColumn("file_name", base_name("file_path"))
+            .withColumnRenamed("file_path", "source_path")
         )
-        found = inspect_files(files, self.folder, digests=True).withColumn("file_name", name)
-        return found.withColumnRenamed("file_path", "source_path")
 
     def deliver(self, examined: DataFrame, folder: str) -> DataFrame:
         return copy_files(examined, self.folder, folder)
+
+    def _paths_of(self, wanted: DataFrame) -> DataFrame:
+        if self.flat:
+            return wanted.where(is_one_segment("file_name")).selectExpr("file_name AS file_path")
+        return (
+            list_files(wanted.sparkSession, self.folder)
+            .groupBy(base_name("file_path").alias("file_name"))
+            .agg(F.expr("min(file_path) AS file_path"))
+            .join(wanted, "file_name", "left_semi")
+        )

@@ -54,9 +54,13 @@ def path_in_folder(folder: Column | str, name: Column | str) -> Column:
     A name that cannot be one segment of a path, such as ``../x``, must not lead anywhere else. It
     is spelled in hex below ``FOLDER.renamed`` instead.
     """
-    unfit = F.rlike(name, F.lit(_NO_SEGMENT)) | (F.octet_length(name) > _LONGEST_SEGMENT)
-    spelled = F.concat(F.lit(_RENAMED), to_hex_path(name))
-    return F.concat(folder, F.when(unfit, spelled).otherwise(F.concat(F.lit("/"), name)))
+    plain, spelled = F.concat(F.lit("/"), name), F.concat(F.lit(_RENAMED), to_hex_path(name))
+    return F.concat(folder, F.when(is_one_segment(name), plain).otherwise(spelled))
+
+
+def is_one_segment(name: Column | str) -> Column:
+    """Whether a file directly inside a folder can have this name."""
+    return ~F.rlike(name, F.lit(_NO_SEGMENT)) & (F.octet_length(name) <= _LONGEST_SEGMENT)
 
 
 def folder_and_name(file_path: str) -> dict[str, Column]:

@@ -8,6 +8,7 @@ import pytest
 from radiotrace.cli import main
 from radiotrace.plans.file_audit import audit_files
 from radiotrace.plans.ledger import FileLedger
+from radiotrace.plans.routine import held_detections
 from radiotrace.sources import csv_files
 from radiotrace.sources.store import DetectionStore
 from tests.support import assert_rows
@@ -47,6 +48,8 @@ def test_each_fault_is_named_and_restored_if_its_download_is_sound(spark, tmp_pa
     left = audit_files(ledger).where("finding <> 'sound'")
     assert_rows(left.select("file_name"), [("lost.raw",), ("refused.raw",)])
     assert {name: (tmp_path / "data/raw" / name).read_bytes() for name in spoiled} == spoiled
+    reread = held_detections(spark, str(tmp_path)).where("node_id = 'edited.raw'")
+    assert_rows(reread.select("tag_rssi"), [(-60.0,)] * 3)
 
 
 def test_the_pings_of_a_damaged_held_file_are_stored_once_it_is_repaired(spark, tmp_path, capsys):

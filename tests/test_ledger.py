@@ -13,6 +13,7 @@ from radiotrace.plans import ledger as ledger_module
 from radiotrace.plans.ingest import merge_landed
 from radiotrace.plans.ledger import FileLedger
 from radiotrace.sources import csv_files, files
+from radiotrace.sources import downloads as downloads_module
 from radiotrace.sources.downloads import FolderDownloads, TableDownloads
 from radiotrace.sources.lines import file_batches, read_lines
 from radiotrace.sources.manifests import read_listings, unread_listings
@@ -98,6 +99,22 @@ def test_a_sync_lands_bytes_as_they_are_and_goes_on_past_unreadable_files(spark,
         assert (entry.n_bytes, entry.sha256) == (len(content), hashlib.sha256(content).hexdigest())
 
 
+def test_flat_downloads_are_found_without_a_listing_and_only_inside(spark, tmp_path, monkeypatch):
+    sound = {"new.raw": raw_file("new"), "_a b%20*.raw": raw_file("odd")}
+    folder = put(tmp_path / "downloads", sound | {"bad.raw": b"", "unwanted.raw": HEADER})
+    put(tmp_path, {"outside.raw": HEADER})
+    offered = offer(spark, [*sound, "bad.raw", "absent.raw", "../outside.raw", "raw" * 100])
+
+    def synced(flat):
+        ledger = FileLedger(spark, f"{tmp_path}/flat-{flat}")
+        return sorted(ledger.sync(offered, FolderDownloads(folder, flat)).collect())
+
+    by_listing = synced(flat=False)
+    monkeypatch.delattr(downloads_module, "list_files")
+    assert synced(flat=True) == by_listing
+    assert contents_of(tmp_path / "flat-True/data") == sorted(sound.items())
+
+
 def test_the_data_folder_is_listed_once_and_only_changes_are_written(spark, tmp_path, monkeypatch):
     listed = []
 
