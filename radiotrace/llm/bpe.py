@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from radiotrace.llm.arrays import (
     SLICE_BYTES,
@@ -33,6 +34,7 @@ from radiotrace.llm.vocabulary import NEVER, NO_TOKEN, Vocabulary, load_vocabula
 # A proposal for a word with more bytes is all but sure to fail, so it is taken as failed.
 _LONG_WORD = 256
 _STALE = -1
+_REMEMBERED_BYTES = 16 << 20
 
 
 def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -45,8 +47,10 @@ def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     Args:
         tokenizer: The path of the tokenizer's file; see ``load_vocabulary``.
     """
-    shared = broadcast_vocabulary(docs.sparkSession, tokenizer)
-    to_ids = sliced_udf(lambda texts: _encode_texts(Vocabulary(*shared.value), texts), "array<int>")
+    shared, seen = broadcast_vocabulary(docs.sparkSession, tokenizer), _SeenWords()
+    to_ids = sliced_udf(
+        lambda texts: _encode_texts(Vocabulary(*shared.value), texts, seen), "array<int>"
+    )
     return docs.withColumn("token_ids", to_ids(text_or_empty()))
 
 
@@ -58,20 +62,28 @@ def decode(rows: DataFrame, tokenizer: str | None = None) -> DataFrame:
     gives no rows.
     """
     shared = rows.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer).spellings)
-    spell = sliced_udf(lambda lists: _decode_lists(shared.value, lists), "string", SLICE_BYTES // 8)
-    return rows.withColumn("decoded", spell("token_ids"))
+    names, [(_, ids_type)] = ["token_ids", "decoded"], rows.select("token_ids").dtypes
+
+    # The ids are handed back with their text, so that nothing else reads the input column. Spark
+    # then runs a preceding ``encode`` in the same Python worker, and not in a second one per task.
+    def spell(lists: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([lists, _decode_lists(shared.value, lists)], names)
+
+    both = sliced_udf(spell, f"token_ids {ids_type}, decoded string", SLICE_BYTES // 8)
+    spelled = rows.withColumn("_spelled", both("token_ids"))
+    return spelled.withColumns({name: F.col("_spelled")[name] for name in names}).drop("_spelled")
 
 
 def encode_checked(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Like ``encode``, and add or replace ``lossless``: whether the tokens decode to the text.
 
-    This needs one Python worker per task, where ``decode`` after ``encode`` needs two.
+    Unlike with ``decode`` after ``encode``, the decoded texts never leave the Python worker.
     """
-    shared = broadcast_vocabulary(docs.sparkSession, tokenizer)
+    shared, seen = broadcast_vocabulary(docs.sparkSession, tokenizer), _SeenWords()
 
     def there_and_back(texts: pa.Array) -> pa.Array:
         vocabulary = Vocabulary(*shared.value)
-        ids = _encode_texts(vocabulary, texts)
+        ids = _encode_texts(vocabulary, texts, seen)
         lossless = pc.equal(_decode_lists(vocabulary.spellings, ids), texts)
         return pa.StructArray.from_arrays([ids, lossless], ["token_ids", "lossless"])
 
@@ -140,9 +152,29 @@ def compatible(vocabulary: Vocabulary, left: np.ndarray, right: np.ndarray) -> n
     return fits[which]
 
 
-def _encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+class _SeenWords:
+    """The tokens of the words that a task met first, among which are the frequent ones."""
+
+    def __init__(self) -> None:
+        self.words = pa.array([], pa.large_string())
+        self.tokens = pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
+        """Like ``encode_words``, for words that are distinct."""
+        matches = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        known, places = np.flatnonzero(matches >= 0), np.full(len(words), -1)
+        places[matches[known]] = known
+        new = np.flatnonzero(places < 0)
+        places[new], new_words = len(self.words) + np.arange(len(new)), words.take(new)
+        tokens = pa.concat_arrays([self.tokens, encode_words(vocabulary, new_words)])
+        if self.words.nbytes + self.tokens.nbytes < _REMEMBERED_BYTES:
+            self.words, self.tokens = pa.concat_arrays([self.words, new_words]), tokens
+        return tokens.take(places)
+
+
+def _encode_texts(vocabulary: Vocabulary, texts: pa.Array, seen: _SeenWords) -> pa.Array:
     words = pre_tokens(vocabulary, texts)
-    tokens, bounds = flat_lists(encode_words(vocabulary, words.distinct).take(words.ids))
+    tokens, bounds = flat_lists(seen.encode(vocabulary, words.distinct).take(words.ids))
     return lists_of(tokens, bounds[words.bounds])
 
 

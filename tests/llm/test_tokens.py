@@ -79,6 +79,28 @@ def test_checked_encoding_is_lossless_and_calls_python_once(spark, library):
     assert_rows(checked, [(i, ids_of(library, text), True) for i, text in ROWS])
 
 
+def test_decoding_shares_the_python_worker_of_encoding(spark):
+    both = bpe.decode(bpe.encode(documents(spark, ROWS))).select("token_ids", "decoded")
+    assert plan_of(both).count(") ArrowEvalPython") == 1
+    assert plan_of(both).count("in_slices(") == 2
+
+
+@pytest.mark.parametrize(("room", "last"), [(1 << 20, []), (20, [" roost"])])
+def test_a_task_encodes_a_word_once_while_it_has_room(vocabulary, library, monkeypatch, room, last):
+    encode_words, encoded, seen = bpe.encode_words, [], bpe._SeenWords()
+
+    def watched(tables, words):
+        encoded.append(words.to_pylist())
+        return encode_words(tables, words)
+
+    monkeypatch.setattr(bpe, "encode_words", watched)
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", room)
+    for text in ("fledglings disperse", "fledglings roost disperse", " roost disperse"):
+        ids = bpe._encode_texts(vocabulary, pa.array([text]), seen)
+        assert ids.to_pylist() == [ids_of(library, text)]
+    assert encoded == [["fledglings", " disperse"], [" roost"], last]
+
+
 def test_decoding_broken_and_unknown_ids(spark, library):
     chance = random.Random(0)
     lists = [[chance.randrange(300) for _ in range(6)] for _ in range(300)] + [[64, 60_000, 50_256]]
