@@ -69,7 +69,8 @@ def run(
     spark: SparkSession, study: Study, project: str, history: str | None = None, flat: bool = False
 ) -> None:
     """Do the whole routine in a study's folder: sync, ingest, locate the nodes and report."""
-    routine.run_study_folder(spark, project, study, _earlier_detections(spark, history), flat)
+    earlier = _earlier_detections(spark, history)
+    routine.run_study_folder(spark, project, study, earlier, flat, drop_repeats=True)
 
 
 def sync(
@@ -82,7 +83,8 @@ def sync(
     flat: bool = False,
 ) -> None:
     """Land the offered files that a study's folder lacks, and add their detections to its store."""
-    store = DetectionStore(spark, f"{project}/store", _earlier_detections(spark, history))
+    earlier = _earlier_detections(spark, history)
+    store = DetectionStore(spark, f"{project}/store", earlier, drop_repeats=True)
     roster = csv_files.read_roster_sheets(spark, f"{project}/roster")
     routine.sync_folder(store, roster, project, study, rescan, batch_bytes, flat)
 
@@ -120,7 +122,7 @@ def ingest_files(
 ) -> None:
     """Add the detections of new raw files to the store; those of tags not yet entered wait."""
     load_roster = partial(csv_files.read_roster_sheets, spark, roster)
-    target = DetectionStore(spark, store, _earlier_detections(spark, history))
+    target = DetectionStore(spark, store, _earlier_detections(spark, history), drop_repeats=True)
     feed = RawFolderFeed(raw, target, load_roster, f"{store}/_feed", study, batch_bytes)
     if every:
         feed.follow(feed.arrivals(), every).awaitTermination()
@@ -288,7 +290,7 @@ def _study_of_today(settings: dict) -> Study:
 
 
 def _earlier_detections(spark: SparkSession, history: str | None) -> DataFrame | None:
-    return import_detections(spark, newest_content(spark, history)).distinct() if history else None
+    return import_detections(spark, newest_content(spark, history)) if history else None
 
 
 def _report_inputs(

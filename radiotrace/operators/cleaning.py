@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from radiotrace.functions.signal import strongest_reading
 from radiotrace.operators.roster import flag_deployed, in_season, while_deployed
 from radiotrace.scaling.joins import fits_broadcast, join_lookup
+from radiotrace.scaling.partitions import tasks_for
 from radiotrace.schemas import DETECTION_COLUMNS
 from radiotrace.study import Study
 
@@ -31,19 +32,29 @@ def of_season_tags(raw: DataFrame, roster: DataFrame, season: int) -> DataFrame:
     return _join_season_tags(raw, roster, season, "left_semi")
 
 
-def strongest_per_file(readings: DataFrame) -> DataFrame:
-    """One reading per ping, node and file, since several radios of a station log the same ping."""
+def strongest_per_file(readings: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """One reading per ping, node and file, since several radios of a station log the same ping.
+
+    Most readings survive, so they are dealt out to tasks of bounded size before they are sorted.
+    A tag's hour stays together, which lets this shuffle and the result compress well.
+
+    Args:
+        n_rows: An upper bound on the number of readings. By default they are counted.
+    """
+    n_tasks = tasks_for(readings.sparkSession, readings.count() if n_rows is None else n_rows)
     return (
-        readings.groupBy(*_PING_AT_NODE, "file_name")
+        readings.withColumn("hour", F.expr("unix_seconds(ping_time) div 3600"))
+        .repartition(n_tasks, "tag_id", "hour", "file_name")
+        .groupBy("tag_id", "ping_time", "node_id", "file_name", "hour")
         .agg(*strongest_reading())
         .select("file_name", *DETECTION_COLUMNS)
     )
 
 
-def strongest_overall(readings: DataFrame) -> DataFrame:
+def strongest_overall(readings: DataFrame, n_rows: int | None = None) -> DataFrame:
     """One reading per timed ping and node, with the number of files that carried it."""
     return (
-        strongest_per_file(readings.where("ping_time IS NOT NULL"))
+        strongest_per_file(readings.where("ping_time IS NOT NULL"), n_rows)
         .groupBy(*_PING_AT_NODE)
         .agg(*strongest_reading(), F.expr("count(*) AS n_files"))
         .select(*DETECTION_COLUMNS, "n_files")
@@ -56,7 +67,8 @@ def storable_detections(raw: DataFrame, roster: DataFrame, study: Study) -> Data
     The deployment test cannot change which reading of a ping is strongest, so it runs first and
     thins the rows before they are shuffled.
     """
-    return strongest_per_file(while_deployed(valid_readings(raw), roster, study)).drop("file_name")
+    deployed = while_deployed(valid_readings(raw), roster, study)
+    return strongest_per_file(deployed, raw.count()).drop("file_name")
 
 
 def collapse_repeats(detections: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from radiotrace.functions.signal import ACTIVITY_COLUMNS
 from radiotrace.operators.activity import activity_by_day
 from radiotrace.operators.roster import active_entries
 from radiotrace.operators.tracking import tracked_pings
-from radiotrace.scaling.joins import join_lookup
+from radiotrace.scaling.joins import fits_broadcast, join_lookup, probably_in
 from radiotrace.schemas import DETECTION_COLUMNS, DETECTIONS
 from radiotrace.session import side_by_side, staging
 from radiotrace.sources.store import DetectionStore, by_local_date, extents_of
@@ -70,7 +70,7 @@ def refresh_daily_table(
         compared = stage(_compare(days, _present_days(index, roster, study)))
         differs = F.expr(f"stale OR basis IS NULL OR report_day <> DATE '{study.report_day}'")
         if not versions.current() or not compared.where(differs).isEmpty():
-            fresh = _read_stale(store, index, compared, study)
+            fresh = _read_stale(store, index, compared.where("stale"), study)
             _write_edition(compared, pings, fresh, versions, study)
     days, pings = _latest_edition(store.spark, versions)
     reported = days.where("local_date <> report_day")
@@ -130,20 +130,46 @@ def _compare(earlier: DataFrame, present: DataFrame) -> DataFrame:
 
 
 def _read_stale(
-    store: DetectionStore, index: DataFrame, compared: DataFrame, study: Study
+    store: DetectionStore, index: DataFrame, stale: DataFrame, study: Study
+) -> DataFrame:
+    """The stored pings of the stale days, and some of other days, with their ``local_date``."""
+    entries = by_local_date(index, study.zone).join(stale, _DAY, "left_semi")
+    stored = store.read_indexed(entries, exact=False)
+    return stored.withColumn("local_date", local_date("ping_time", study.zone))
+
+
+def _activity_on(pings: DataFrame, days: DataFrame) -> DataFrame:
+    """The ``new`` activity of some days. Other days of their tags may come too, but not in full.
+
+    Pings meet only their tag's warm-up, not the far larger table of days, so they are summed where
+    they are read.
+    """
+    tags = days.groupBy("tag_id", "warm_until").agg(F.expr("sum(count) AS count"))
+    activity = activity_by_day(_after_warm_up(pings, tags, ["tag_id"]))
+    return activity.select(*_DAY, F.struct(*ACTIVITY_COLUMNS).alias("new"))
+
+
+def _pings_on(pings: DataFrame, days: DataFrame) -> DataFrame:
+    """The tracked pings of exactly these days."""
+    days = days.select(*_DAY, "count", "warm_until")
+    small = fits_broadcast(days)
+    likely = pings if small else probably_in(pings, days, ", ".join(_DAY))
+    return _after_warm_up(likely, days, _DAY, small).select(*DETECTION_COLUMNS, "local_date")
+
+
+def _after_warm_up(
+    pings: DataFrame, ends: DataFrame, keys: list[str], small: bool | None = None
 ) -> DataFrame:
-    """The tracked pings of the stale days, with whether their day is ``detailed``."""
-    stale = compared.where("stale").select(*_DAY, "count", "warm_until", "detailed")
-    stored = store.read_indexed(by_local_date(index, study.zone).join(stale, _DAY, "left_semi"))
-    dated = stored.withColumn("local_date", local_date("ping_time", study.zone))
     tracked = F.expr("ping_time > warm_until")
-    return join_lookup(dated, stale, _DAY, spread_by="ping_time", condition=tracked, counts=stale)
+    return join_lookup(
+        pings, ends, keys, spread_by="ping_time", condition=tracked, small=small, counts=ends
+    )
 
 
 def _write_edition(
     compared: DataFrame, kept: DataFrame, fresh: DataFrame, versions: Versions, study: Study
 ) -> None:
-    restated = activity_by_day(fresh).select(*_DAY, F.struct(*ACTIVITY_COLUMNS).alias("new"))
+    restated = _activity_on(fresh, compared.where("stale"))
     reused = "basis IS NOT NULL AND NOT stale"
     days = compared.join(restated, _DAY, "left").selectExpr(
         *_DAY,
@@ -157,7 +183,7 @@ def _write_edition(
     )
     shown = compared.where(f"detailed AND {reused}").select(*_DAY, "count")
     kept = join_lookup(kept, shown, _DAY, "left_semi", spread_by="ping_time", counts=shown)
-    pings = kept.union(fresh.where("detailed").select(*DETECTION_COLUMNS, "local_date"))
+    pings = kept.union(_pings_on(fresh, compared.where("stale AND detailed")))
     with versions.write() as path:
         tables = {"days": days, "pings": pings.hint("rebalance")}
         writes = [partial(rows.write.parquet, f"{path}/{name}") for name, rows in tables.items()]

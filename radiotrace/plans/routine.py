@@ -75,6 +75,7 @@ def run_study_folder(
     study: Study,
     history: DataFrame | None = None,
     flat: bool = False,
+    drop_repeats: bool = False,
 ) -> dict[str, DataFrame]:
     """Sync and ingest, survey the nodes, and write the daily report, whose tables are returned.
 
@@ -83,8 +84,9 @@ def run_study_folder(
     Args:
         history: Earlier detections that a new store starts from.
         flat: See ``sync_folder``.
+        drop_repeats: See ``DetectionStore``.
     """
-    store = DetectionStore(spark, f"{folder}/store", history)
+    store = DetectionStore(spark, f"{folder}/store", history, drop_repeats=drop_repeats)
     roster = checkpoint(csv_files.read_roster_sheets(spark, f"{folder}/roster"))
     health_files = sync_folder(store, roster, folder, study, flat=flat).files_in("node_health")
     months = study.survey_months

@@ -82,12 +82,12 @@ def store_csv_export(spark: SparkSession, data_dir: str, folder: str | None = No
 
 def clean_detections(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The strongest valid reading per file, ping and node, for this season's tags."""
-    return cleaning.strongest_per_file(_season_readings(spark, data_dir, study))
+    return cleaning.strongest_per_file(*_season_readings(spark, data_dir, study))
 
 
 def strongest_across_files(spark: SparkSession, data_dir: str, study: Study = Study()) -> DataFrame:
     """The strongest valid reading per ping and node, however many files carried the ping."""
-    return cleaning.strongest_overall(_season_readings(spark, data_dir, study))
+    return cleaning.strongest_overall(*_season_readings(spark, data_dir, study))
 
 
 def ingest_audit(
@@ -104,6 +104,7 @@ def unknown_tags(spark: SparkSession, data_dir: str, study: Study = Study()) ->
     return cleaning.unlisted_tags(raw, roster, study.season)
 
 
-def _season_readings(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+def _season_readings(spark: SparkSession, data_dir: str, study: Study) -> tuple[DataFrame, int]:
+    """The valid readings of the season's tags, and an upper bound on their number."""
     raw, roster = read_tables(spark, data_dir, "raw_detections", "tag_roster")
-    return cleaning.of_season_tags(cleaning.valid_readings(raw), roster, study.season)
+    return cleaning.of_season_tags(cleaning.valid_readings(raw), roster, study.season), raw.count()

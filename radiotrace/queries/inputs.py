@@ -41,4 +41,4 @@ def open_store(
             account for the stored rows see the table as it is.
     """
     history = read_table(spark, data_dir, "detection_store")
-    return DetectionStore(spark, f"{folder}/store", history.distinct() if drop_repeats else history)
+    return DetectionStore(spark, f"{folder}/store", history, drop_repeats=drop_repeats)

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from radiotrace.scaling.partitions import in_ranges
 from radiotrace.session import checkpoint
 
 # What a row takes in Spark's binary format, apart from its text.
@@ -91,6 +92,7 @@ def probably_in(
     This thins rows before an exact join, by a broadcast Bloom filter. It is sized from the count of
     ``others`` so that about one other row in a hundred gets through, but never above ``max_bytes``.
     Where so small a filter would stop less than half, none is built and all rows are returned.
+    A ``key`` may be several columns with commas between, of the same types in both tables.
     """
     n_keys = others.count()
     if n_keys > max_bytes * _MOST_KEYS_PER_BYTE:
@@ -117,15 +119,18 @@ def probably_in(
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
-def rows_not_in(rows: DataFrame, others: DataFrame) -> DataFrame:
+def rows_not_in(rows: DataFrame, others: DataFrame, ranged_by: Sequence[str] = ()) -> DataFrame:
     """The distinct rows that ``others`` lacks, comparing all columns of ``rows`` with nulls equal.
 
     This is one aggregate, so copies collapse before the only shuffle. ``DataFrame.subtract`` would
     shuffle every copy for a join, and then shuffle again.
+
+    Args:
+        ranged_by: For written tables with few copies: shuffle first, ``in_ranges`` of these.
     """
+    both = rows.selectExpr("*", "false AS _known").union(others.selectExpr(*rows.columns, "true"))
     return (
-        rows.selectExpr("*", "false AS _known")
-        .union(others.selectExpr(*rows.columns, "true"))
+        (in_ranges(both, *ranged_by) if ranged_by else both)
         .groupBy(*rows.columns)
         .agg(F.expr("bool_or(_known) AS _known"))
         .where("NOT _known")

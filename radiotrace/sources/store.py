@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 
 from radiotrace.functions.clock import local_date, utc_date
 from radiotrace.functions.signal import ping_extents
-from radiotrace.scaling.joins import broadcast_limit, join_lookup, rows_not_in, table_bytes
+from radiotrace.scaling.joins import (
+    broadcast_limit,
+    join_lookup,
+    probably_in,
+    rows_not_in,
+    table_bytes,
+)
+from radiotrace.scaling.partitions import in_ranges
 from radiotrace.scaling.pruning import distinct_dates, on_dates
 from radiotrace.schemas import DETECTION_COLUMNS, DETECTIONS
 from radiotrace.session import checkpoint, listing_on_all_cores, side_by_side, staging
@@ -24,6 +31,8 @@ from radiotrace.sources.folders import child_names, create_marker
 from radiotrace.sources.tables import empty_table
 from radiotrace.sources.versions import Version, Versions
 
+STORED_ORDER = ("utc_date", "tag_id", "ping_time")
+
 _SCHEMA = f"{DETECTIONS}, utc_date date, version int"
 _ENTRY = ["tag_id", "utc_date", "version"]
 _INDEX = (
@@ -47,6 +56,7 @@ class DetectionStore:
         history: The rows that a store holds before its first write, such as a table kept by
             earlier tools. That write copies them in as they are, after which they are ignored.
         bundle_every: So many additions are merged into one, which keeps small files in check.
+        drop_repeats: Take a row that the ``history`` holds twice only once, at no further shuffle.
     """
 
     def __init__(
@@ -55,17 +65,19 @@ class DetectionStore:
         folder: str,
         history: DataFrame | None = None,
         bundle_every: int = 64,
+        drop_repeats: bool = False,
     ) -> None:
         self.spark = spark
         self.versions = Versions(spark, folder)
         self.history = history
         self.bundle_every = bundle_every
+        self.drop_repeats = drop_repeats
 
     def read(self) -> DataFrame:
         """All stored rows. Filters on their ``utc_date`` skip whole folders."""
         current = self.versions.current()
         if not current and self.history is not None:
-            return _dated(self.history)
+            return _dated(self.history.distinct() if self.drop_repeats else self.history)
         rows = self._load([version.path for version in current])
         return self._still_valid(rows, current).drop("version")
 
@@ -87,8 +99,12 @@ class DetectionStore:
         """Each tag's ``first_ping``, ``latest_ping`` and ``count``, from the index."""
         return extents_of(self.index())
 
-    def read_indexed(self, entries: DataFrame) -> DataFrame:
-        """The rows behind some entries of the ``index``. No other folder is opened or listed."""
+    def read_indexed(self, entries: DataFrame, exact: bool = True) -> DataFrame:
+        """The rows behind some entries of the ``index``. No other folder is opened or listed.
+
+        Args:
+            exact: If not, other rows of those folders may come along, but no row is ever shuffled.
+        """
         wanted = checkpoint(entries.select(*_ENTRY, "count").distinct())
         # The calendar and the bundling of versions bound the number of folders.
         folder = F.expr("concat('version=', version, '/utc_date=', utc_date)")
@@ -100,9 +116,13 @@ class DetectionStore:
         tags = [tag for (tag,) in wanted.select("tag_id").distinct().take(_TAGS_TO_NAME + 1)]
         if len(tags) <= _TAGS_TO_NAME:
             rows = rows.where(F.col("tag_id").isin(tags))
-        known = {"small": size <= broadcast_limit(self.spark), "counts": wanted}
-        chosen = join_lookup(rows, wanted, _ENTRY, "left_semi", spread_by="ping_time", **known)
-        return chosen.drop("version")
+        small = size <= broadcast_limit(self.spark)
+        if not small:
+            rows = probably_in(rows, wanted, ", ".join(_ENTRY))
+        if small or exact:
+            known = {"small": small, "counts": wanted}
+            rows = join_lookup(rows, wanted, _ENTRY, "left_semi", spread_by="ping_time", **known)
+        return rows.drop("version")
 
     def read_parts(self, paths: Sequence[str]) -> DataFrame:
         """The rows of some additions, given the paths that ``add`` returned."""
@@ -111,7 +131,9 @@ class DetectionStore:
     def take_in_history(self) -> None:
         """Copy the ``history`` in now, unless the store has been written to."""
         if self.history is not None and not self.versions.current():
-            self.replace(self.history)
+            rows = in_ranges(_dated(self.history), *STORED_ORDER)
+            with self.versions.write() as path:
+                _write_in_order(rows.distinct() if self.drop_repeats else rows, path)
 
     def add(self, detections: DataFrame) -> str:
         """Store the distinct rows that are not held yet, and return the path that they are in.
@@ -122,8 +144,14 @@ class DetectionStore:
         with staging(self.spark) as stage:
             steps = [partial(stage, detections.select(*DETECTION_COLUMNS)), self.take_in_history]
             offered, _ = side_by_side(self.spark, steps)
-            with self.versions.write("increment") as path:
-                _write_by_date(rows_not_in(offered, _possible_copies(self.read(), offered)), path)
+            return self.add_written(offered)
+
+    def add_written(self, detections: DataFrame) -> str:
+        """Like ``add``, for rows that are read from files and so need not be set down first."""
+        self.take_in_history()
+        held = _possible_copies(self.read(), detections)
+        with self.versions.write("increment") as path:
+            _write_in_order(rows_not_in(_dated(detections), held, STORED_ORDER), path)
         self._bundle_additions()
         return path
 
@@ -210,19 +238,22 @@ def _indexed(rows: DataFrame) -> DataFrame:
 
 
 def _possible_copies(stored: DataFrame, detections: DataFrame) -> DataFrame:
-    """The stored rows on the dates of the detections and, if these are few, of their tags."""
+    """The stored rows that share date and tag with a detection, and perhaps a few more."""
     touched = _dated(detections).select("utc_date", "tag_id").distinct()
     [(dates, size)] = touched.select(F.collect_set("utc_date"), table_bytes(touched)).collect()
     same_dates = on_dates(stored, "utc_date", dates)
     if size <= broadcast_limit(stored.sparkSession):
         return same_dates.join(F.broadcast(touched), touched.columns, "left_semi")
-    return same_dates
+    return probably_in(same_dates, touched, "utc_date, tag_id")
 
 
 def _write_by_date(detections: DataFrame, path: str) -> None:
     # Rebalancing gives each date few files, yet splits a date that is too large for one task.
-    balanced = _dated(detections).hint("rebalance", "utc_date")
-    ordered = balanced.sortWithinPartitions("utc_date", "tag_id", "ping_time")
+    _write_in_order(_dated(detections).hint("rebalance", "utc_date"), path)
+
+
+def _write_in_order(dated: DataFrame, path: str) -> None:
+    ordered = dated.sortWithinPartitions(*STORED_ORDER)
     ordered.write.options(**_BLOOM_FILTER).partitionBy("utc_date").parquet(path)
 
 
