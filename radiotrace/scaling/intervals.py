@@ -40,14 +40,29 @@ def flatten_intervals(intervals: DataFrame, key: str, claim: str) -> DataFrame:
 
     Comparing every span with every interval would be quadratic for a key with many. Instead each
     interval stakes its claim on the few aligned power-of-two blocks that tile it, and each span
-    looks up the blocks that hold its start: a segment tree, as one aggregate and one equi-join.
+    looks up the blocks that hold its start: a segment tree, as one aggregate and one equi-join. The
+    tree is over a key's ends, numbered from 1, so a key with few intervals has few levels.
+
+    Spark's estimates of size overlook that rows are exploded here, so the joins forbid a broadcast.
     """
-    levels = f"explode(sequence(0, {_LEVELS})) AS level"
+    in_order = Window.partitionBy(key).orderBy("start")
+    ends = (
+        intervals.selectExpr(key, "explode(array(start, stop)) AS start")
+        .distinct()
+        .withColumn("stop", F.lead("start").over(in_order))
+        .withColumn("place", F.row_number().over(in_order))
+    )
+    placed = intervals.where("start < stop").select(key, claim, "start", "stop")
+    for end, place in (("start", "low"), ("stop", "high")):
+        places = ends.selectExpr(key, f"start AS {end}", f"place AS {place}")
+        placed = placed.join(places.hint("merge"), [key, end])
+
+    def levels(number: str) -> str:
+        return f"explode(sequence(0, length(bin({number})) - 1)) AS level"
+
     claims = (
-        intervals.selectExpr(key, claim, "start", "stop", levels)
-        .selectExpr(
-            "*", "-shiftright(-start, level) AS first", "shiftright(stop, level) - 1 AS last"
-        )
+        placed.selectExpr("*", levels("high - low"))
+        .selectExpr("*", "-shiftright(-low, level) AS first", "shiftright(high, level) - 1 AS last")
         .where("first <= last")
         .selectExpr(
             key,
@@ -59,16 +74,11 @@ def flatten_intervals(intervals: DataFrame, key: str, claim: str) -> DataFrame:
         .groupBy(key, "level", "block")
         .agg(F.max(claim).alias(claim))
     )
-    spans = (
-        intervals.selectExpr(key, "explode(array(start, stop)) AS start")
-        .distinct()
-        .withColumn("stop", F.lead("start").over(Window.partitionBy(key).orderBy("start")))
-        .where("stop IS NOT NULL")
-    )
     return (
-        spans.selectExpr("*", levels)
-        .selectExpr("*", "shiftright(start, level) AS block")
-        .join(claims, [key, "level", "block"])
+        ends.where("stop IS NOT NULL")
+        .selectExpr("*", levels("place"))
+        .selectExpr("*", "shiftright(place, level) AS block")
+        .join(claims.hint("merge"), [key, "level", "block"])
         .groupBy(key, "start", "stop")
         .agg(F.max(claim).alias(claim))
     )

@@ -16,7 +16,7 @@ from radiotrace.scaling.polygons import points_in_areas
 from radiotrace.scaling.proximity import cluster_points
 from radiotrace.session import settings
 from tests import brute_force
-from tests.support import assert_rows, rows_of, table, utc
+from tests.support import assert_rows, plan_of, rows_of, table, utc
 
 
 @pytest.fixture
@@ -138,6 +138,14 @@ def test_each_instant_finds_the_highest_claim_that_covers_it(spark, small):
     )
 
 
+def test_intervals_are_flattened_without_a_broadcast(spark):
+    claims = [("a", 0, intervals.FOREVER, 1), ("a", 5, 9, 2), ("b", 7, 7, 3), (None, 1, 2, 4)]
+    given = table(spark, "key string, start long, stop long, claim int", claims)
+    spans = intervals.flatten_intervals(given, "key", "claim")
+    assert_rows(spans, [("a", 0, 5, 1), ("a", 5, 9, 2), ("a", 9, intervals.FOREVER, 1)])
+    assert "Broadcast" not in plan_of(spans)
+
+
 @pytest.fixture(scope="module")
 def wandering():
     """A bird that never leaves its node, one that does now and then, and a restless one."""
