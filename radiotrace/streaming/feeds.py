@@ -12,6 +12,7 @@ from radiotrace.operators.cleaning import storable_detections, strongest_per_fil
 from radiotrace.plans.ingest import merge_raw_files
 from radiotrace.plans.ledger import FileLedger
 from radiotrace.plans.waiting import WaitingRoom
+from radiotrace.scaling.partitions import in_ranges
 from radiotrace.schemas import DETECTION_COLUMNS, RAW_DETECTIONS, TABLES, require_schema
 from radiotrace.sources.downloads import Downloads
 from radiotrace.sources.files import (
@@ -86,16 +87,16 @@ class LiveRosterFeed(StreamingJob):
         """Store or hold back the clean detections of some whole raw files."""
         self.waiting.apply_roster(self.load_roster())
         readings = valid_readings(raw).dropna(subset=["ping_time", "tag_id"])
-        self.waiting.store_or_hold(strongest_per_file(readings))
+        self.waiting.store_or_hold(strongest_per_file(readings, raw.count()))
 
     def read(self) -> DataFrame:
         """Every distinct detection, with its ``status``: ``stored`` or ``waiting``."""
+        stored = self.store.read().selectExpr(*DETECTION_COLUMNS, "true AS stored")
+        waiting = self.waiting.read().selectExpr(*DETECTION_COLUMNS, "false")
         return (
-            self.store.read()
-            .withColumn("status", F.lit("stored"))
-            .union(self.waiting.read().withColumn("status", F.lit("waiting")))
+            in_ranges(stored.union(waiting), "tag_id", "ping_time")
             .groupBy(*DETECTION_COLUMNS)
-            .agg(F.expr("min(status) AS status"))
+            .agg(F.expr("if(any(stored), 'stored', 'waiting') AS status"))
         )
 
 

@@ -71,3 +71,12 @@ def test_days_too_many_to_broadcast_are_summed_where_they_are_read(spark, study_
     assert len(shuffles_of_pings(plans)) == 1
     # Each tag's first ping is in its warm-up, and four are on the report day.
     assert days.groupBy().sum("n_pings").first()[0] == N_PINGS - 4 * 5
+
+
+def test_a_live_roster_shuffles_a_ping_to_clean_store_and_list_it(spark, study_dir):
+    with every_step_scalable(spark) as plans:
+        result = live.ingest_live_roster(spark, study_dir)
+    assert len(shuffles_of_pings(plans)) == 4
+    assert [n_tasks for _, n_tasks in shuffles_of_pings([plan_of(result)])] == [600 / TASK_SIZE]
+    assert "Sort" not in plan_of(result)
+    assert_matches_sql(result, ingest_sql.STORED_AND_WAITING, study_dir)
