@@ -29,7 +29,7 @@ from radiotrace.scaling.joins import fits_broadcast, join_lookup
 from radiotrace.scaling.sequences import numbered
 from radiotrace.session import staged
 from radiotrace.sources.files import inspect_files, list_files, read_documents, source_file_name
-from radiotrace.sources.lines import WHOLE_LINES, file_batches, read_lines
+from radiotrace.sources.lines import WHOLE_LINES, file_batches, read_lines, split_off_crowd
 from radiotrace.sources.tables import stream_options
 
 Layout = Sequence[tuple[str, str, str]]
@@ -184,9 +184,12 @@ def _read_readable(
     n_unreadable, example = unreadable.selectExpr("count(*)", "min(file_path)").first()
     if n_unreadable:
         _log.warning("Skipped %d unreadable files in %s, such as %s", n_unreadable, folder, example)
-    batches = file_batches(sound)
+    crowd, others = split_off_crowd(sound)
+    batches = file_batches(others)
     if len(batches) <= 1:
         return read(sound, folder)
+    if crowd is not None:
+        batches.append(crowd)
     return reduce(DataFrame.union, (staged(read(batch, folder)) for batch in batches))
 
 
@@ -195,7 +198,10 @@ def _read_health_logs(batch: DataFrame, folder: str) -> DataFrame:
     layouts = _with_places(headers, HEALTH_LAYOUT).select("file_name", "places")
     small = fits_broadcast(batch.select("file_path", "header"))
     rows = _with_cells(read_lines(batch, folder))
-    placed = join_lookup(rows, layouts, ["file_name"], spread_by="record", small=small)
+    # Sizes stand in for counts of rows, or every file would be opened once more to find hot ones.
+    sizes = batch.selectExpr("file_path AS file_name", "size_bytes + 1 AS count")
+    known = {"small": small, "counts": sizes}
+    placed = join_lookup(rows, layouts, ["file_name"], spread_by="record", **known)
     return _at_places(placed, HEALTH_LAYOUT)
 
 

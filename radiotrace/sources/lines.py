@@ -2,6 +2,9 @@
 
 Spark hides some names, takes others for patterns, and picks a codec by a name's ending. A file that
 it would hide or mistake is first copied under a name that it cannot; all others are read in place.
+
+That reader costs the driver time for every file, which for a crowd of small ones is far more than
+their rows cost. Tasks fetch the text of those instead, and Spark cuts it into the same lines.
 """
 
 from __future__ import annotations
@@ -13,13 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radiotrace.session import listing_on_all_cores, work_folder
-from radiotrace.sources.files import copy_files, from_hex_path, source_file_path, to_hex_path
+from radiotrace.sources.files import (
+    copy_files,
+    from_hex_path,
+    read_blocks,
+    source_file_path,
+    to_hex_path,
+)
 from radiotrace.sources.tables import empty_table, usual_batch_bytes
 
 FILES_PER_BATCH = 20_000
+FILES_IN_A_CROWD = 500
 # Spark's CSV reader only skips the header and hands on whole lines, so one parser cuts all cells.
 WHOLE_LINES = {"header": "true", "lineSep": "\n", "sep": "\uffff", "quote": "\ufffe"}
 
+_SMALL_FILE_BYTES = 4 << 20
 _PLAIN_PATH = r"\A(?:[A-Za-z0-9][\w .+=()-]*+(?:/|\z))++\z"
 # The endings by which Spark picks a codec, or takes a file to be still in transit.
 _TELLING_ENDING = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd|_COPYING_)\z"
@@ -38,6 +49,14 @@ def file_batches(
     return [files.where(f"pmod(xxhash64(file_path), {n_batches}) = {i}") for i in range(n_batches)]
 
 
+def split_off_crowd(files: DataFrame) -> tuple[DataFrame | None, DataFrame]:
+    """The small files if they are a crowd, of which a batch may hold any number; and the others."""
+    small = F.col("size_bytes") <= _SMALL_FILE_BYTES
+    if files.where(small).count() < FILES_IN_A_CROWD:
+        return None, files
+    return files.where(small), files.where(~small)
+
+
 def read_lines(batch: DataFrame, folder: str, scratch: str | None = None) -> DataFrame:
     """Each ``line`` after the header, with its file's path within the folder as ``file_name``.
 
@@ -48,6 +67,7 @@ def read_lines(batch: DataFrame, folder: str, scratch: str | None = None) -> Dat
         scratch: A new folder for any copies, which must last as long as the result is read.
     """
     spark = batch.sparkSession
+    crowd, batch = split_off_crowd(batch)
 
     def scan(paths: list[str], name: Column) -> DataFrame:
         reader = spark.read.options(**WHOLE_LINES, recursiveFileLookup=True)
@@ -60,6 +80,9 @@ def read_lines(batch: DataFrame, folder: str, scratch: str | None = None) -> Dat
     in_place = F.collect_list(F.when(ordinary, path))
     paths, n_odd = batch.select(in_place, F.count_if(~ordinary)).first()
     scans = [empty_table(spark, "file_name string, line string")]
+    if crowd is not None:
+        lines = read_blocks(crowd, folder).select("file_path", F.explode(F.split("text", "\n")))
+        scans.append(lines.where(F.col("col").rlike(r"[^\x00- ]")))
     if paths:
         scans.append(scan([f"{folder}/{path}" for path in paths], source_file_path(spark, folder)))
     if n_odd:

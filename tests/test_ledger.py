@@ -305,6 +305,21 @@ def test_only_names_that_spark_would_mistake_are_read_from_a_copy(spark, tmp_pat
     assert "Scan csv" in plan_of(lines) and "Arrow" not in plan_of(lines)
 
 
+def test_a_crowd_of_small_files_gives_the_same_lines_without_a_scan_of_each(spark, tmp_path):
+    dirty = b"\xef\xbb\xbf \r\n\nheader\r\n a,\"b\\\r\n\t\n#\xff\xc3\xa9\rc\nlast"
+    few = {"dirty": dirty, "_packed": gzip.compress(dirty) * 2, "empty": b"", "bare": b"header"}
+    few |= {"long": raw_file("n", 3000), "large": b"header\n" + (b"x" * 5000 + b"\n") * 900}
+    many = {f"{number}.csv": b"header\nline" for number in range(600)}
+
+    def lines_of(contents):
+        folder = put(tmp_path / f"{len(contents)} files", contents)
+        return read_lines(files.inspect_files(files.list_files(spark, folder), folder), folder)
+
+    lines = lines_of(few | many)
+    assert [path.rpartition("/")[2] for path in lines.inputFiles()] == ["large"]
+    assert_rows(lines, [*lines_of(few).collect(), *((name, "line") for name in many)])
+
+
 def test_a_folder_is_listed_in_pages_and_dealt_into_batches(spark, tmp_path):
     contents = {f"{number}": b"12" for number in range(95)} | {"a/b/_deep": b""}
     folder = put(tmp_path, contents)
