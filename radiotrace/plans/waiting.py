@@ -8,7 +8,8 @@ any, and only rows of its own tag, which the index finds.
 Admitted rows are not cut out of their files at once, which would mean copying the foreign tags of
 the same dates for every bird entered. They are noted in a table of their own, and a date is swept
 once half its rows have left, so that it copies no more rows than were admitted. Only a deployment
-that is withdrawn from under its admitted rows has their dates swept sooner.
+that is withdrawn from under its admitted rows has their dates swept sooner. Rows whose date is
+swept as they are admitted need no note.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from radiotrace.scaling.joins import rows_not_in
 from radiotrace.scaling.pruning import distinct_dates, on_dates
 from radiotrace.schemas import DETECTION_COLUMNS
 from radiotrace.session import Stage, side_by_side, staging
-from radiotrace.sources.store import DetectionStore
+from radiotrace.sources.store import STORED_ORDER, DetectionStore
 from radiotrace.sources.versions import GrowingTable
 from radiotrace.study import Study
 
@@ -54,7 +55,7 @@ class WaitingRoom:
         """The detections that are waiting."""
         dates = distinct_dates(self._admitted.read(), "utc_date")
         untouched = self._rows.read().where(~F.col("utc_date").isin(dates) | F.isnull("utc_date"))
-        return untouched.union(self._left_on(dates))
+        return untouched.union(self._left_on(self._rows.read(), dates))
 
     def apply_roster(self, roster: DataFrame) -> DataFrame:
         """Move the waiting rows that a roster covers to the store, and return those new to it.
@@ -79,7 +80,8 @@ class WaitingRoom:
             if lost and self._admitted.versions.current():
                 # A row that is no longer covered must be able to wait again if it is sent again.
                 judged = flag_within(self._admitted.read(), spans.where("present").drop(*flags))
-                self._sweep(distinct_dates(judged.where("NOT deployed"), "utc_date"))
+                dates = distinct_dates(judged.where("NOT deployed"), "utc_date")
+                self._sweep(self._rows.read(), dates)
             if gained or lost:
                 self._spans.replace(spans.where("present"))
         return self.store.read_parts(added).select(*DETECTION_COLUMNS)
@@ -88,8 +90,8 @@ class WaitingRoom:
         """Store the detections that the roster last applied covers, and let the others wait."""
         with staging(self.store.spark) as stage:
             judged = stage(flag_within(detections, self._spans.read()))
-            destinations = {"deployed": self.store, "NOT deployed": self._rows}
-            adds = [partial(rows.add, judged.where(test)) for test, rows in destinations.items()]
+            places = {"deployed": self.store, "NOT deployed": self._rows}
+            adds = [partial(rows.add_written, judged.where(test)) for test, rows in places.items()]
             side_by_side(self.store.spark, adds)
 
     def _admit(self, spans: DataFrame, stage: Stage) -> list[str]:
@@ -103,23 +105,36 @@ class WaitingRoom:
         dates = distinct_dates(admitted, "utc_date")
         if not dates:
             return []
-        added = self.store.add(admitted)
-        self._admitted.add(admitted)
-        self._sweep(self._half_emptied(on_dates(index, "utc_date", dates), dates))
+        added = self.store.add_written(admitted)
+        gone = admitted.drop("deployed").union(_outside(self._admitted.read(), spans))
+        emptied = _half_emptied(*(on_dates(rows, "utc_date", dates) for rows in (index, gone)))
+        if others := sorted(set(dates) - set(emptied)):
+            self._admitted.add_written(on_dates(admitted, "utc_date", others))
+        if emptied:
+            self._sweep(_outside(on_dates(self._rows.read(), "utc_date", emptied), spans), emptied)
         return [added]
 
-    def _half_emptied(self, entries: DataFrame, dates: Sequence[date]) -> list[date]:
-        held = entries.groupBy("utc_date").agg(F.expr("sum(count) AS n_held"))
-        gone = on_dates(self._admitted.read(), "utc_date", dates).groupBy("utc_date").count()
-        return distinct_dates(held.join(gone, "utc_date").where("2 * count >= n_held"), "utc_date")
+    def _left_on(self, held: DataFrame, dates: Sequence[date]) -> DataFrame:
+        tables = held, self._admitted.read()
+        return rows_not_in(*(on_dates(rows, "utc_date", dates) for rows in tables), STORED_ORDER)
 
-    def _left_on(self, dates: Sequence[date]) -> DataFrame:
-        tables = self._rows.read(), self._admitted.read()
-        return rows_not_in(*(on_dates(rows, "utc_date", dates) for rows in tables))
+    def _sweep(self, held: DataFrame, dates: Sequence[date]) -> None:
+        """Leave on some dates only the rows of ``held`` that are not noted as admitted.
 
-    def _sweep(self, dates: Sequence[date]) -> None:
-        """The notes go last, since a note whose row has gone does no harm."""
+        The notes go last, since a note whose row has gone does no harm.
+        """
         if dates:
+            before = on_dates(self._rows.read(), "utc_date", dates)
             gone = on_dates(self._admitted.read(), "utc_date", dates)
-            self._rows.amend(self._left_on(dates), gone.limit(0), gone)
+            self._rows.amend(self._left_on(held, dates), gone.limit(0), before)
             self._admitted.amend(gone.limit(0), gone.limit(0), gone)
+
+
+def _outside(detections: DataFrame, spans: DataFrame) -> DataFrame:
+    return flag_within(detections, spans).where("NOT deployed").drop("deployed")
+
+
+def _half_emptied(entries: DataFrame, gone: DataFrame) -> list[date]:
+    held = entries.groupBy("utc_date").agg(F.expr("sum(count) AS n_held"))
+    counted = held.join(gone.groupBy("utc_date").count(), "utc_date")
+    return distinct_dates(counted.where("2 * count >= n_held"), "utc_date")

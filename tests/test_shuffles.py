@@ -80,3 +80,12 @@ def test_a_live_roster_shuffles_a_ping_to_clean_store_and_list_it(spark, study_d
     assert [n_tasks for _, n_tasks in shuffles_of_pings([plan_of(result)])] == [600 / TASK_SIZE]
     assert "Sort" not in plan_of(result)
     assert_matches_sql(result, ingest_sql.STORED_AND_WAITING, study_dir)
+
+
+def test_rows_that_are_swept_out_at_once_are_not_noted_first(spark, study_dir, tmp_path):
+    pings, roster = read_tables(spark, study_dir, "detection_store", "tag_roster")
+    room = WaitingRoom(DetectionStore(spark, f"{study_dir}/store"), study_dir, STUDY)
+    room.store_or_hold(pings)
+    assert room.apply_roster(roster.where("tag_id <> 'D'")).count() == N_PINGS * 3 / 4
+    assert room.read().groupBy("tag_id").count().collect() == [("D", N_PINGS / 4)]
+    assert not list(tmp_path.glob("admitted/*/utc_date=*"))
