@@ -89,3 +89,7 @@ def test_rows_that_are_swept_out_at_once_are_not_noted_first(spark, study_dir, t
     assert room.apply_roster(roster.where("tag_id <> 'D'")).count() == N_PINGS * 3 / 4
     assert room.read().groupBy("tag_id").count().collect() == [("D", N_PINGS / 4)]
     assert not list(tmp_path.glob("admitted/*/utc_date=*"))
+
+
+def test_an_ingest_sizes_its_tasks_by_the_number_of_pings(spark, study_dir):
+    assert_lean(spark, study_dir, ingest.ingest_detections, ingest_sql.MERGED_STORE, 3)
