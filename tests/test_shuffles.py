@@ -93,3 +93,7 @@ def test_rows_that_are_swept_out_at_once_are_not_noted_first(spark, study_dir, t
 
 def test_an_ingest_sizes_its_tasks_by_the_number_of_pings(spark, study_dir):
     assert_lean(spark, study_dir, ingest.ingest_detections, ingest_sql.MERGED_STORE, 3)
+
+
+def test_a_streamed_ingest_sizes_its_tasks_by_the_batch(spark, study_dir):
+    assert_lean(spark, study_dir, live.ingest_stream, ingest_sql.MERGED_STORE, 3)
