@@ -97,3 +97,7 @@ def test_an_ingest_sizes_its_tasks_by_the_number_of_pings(spark, study_dir):
 
 def test_a_streamed_ingest_sizes_its_tasks_by_the_batch(spark, study_dir):
     assert_lean(spark, study_dir, live.ingest_stream, ingest_sql.MERGED_STORE, 3)
+
+
+def test_the_morning_run_sizes_its_tasks_by_the_number_of_pings(spark, study_dir):
+    assert_lean(spark, study_dir, reports.ingest_then_report, reports_sql.STATUS_AFTER_INGEST, 3)
