@@ -101,3 +101,7 @@ def test_a_streamed_ingest_sizes_its_tasks_by_the_batch(spark, study_dir):
 
 def test_the_morning_run_sizes_its_tasks_by_the_number_of_pings(spark, study_dir):
     assert_lean(spark, study_dir, reports.ingest_then_report, reports_sql.STATUS_AFTER_INGEST, 3)
+
+
+def test_an_append_by_date_sizes_its_tasks_by_the_number_of_pings(spark, study_dir):
+    assert_lean(spark, study_dir, ingest.store_append_by_date, ingest_sql.STORE_GROWTH_BY_DATE, 3)
