@@ -57,7 +57,11 @@ def assert_lean(spark, study_dir, query, sql, n_shuffles):
 
 
 def test_a_refresh_shuffles_pings_only_to_store_them(spark, study_dir):
-    assert_lean(spark, study_dir, reports.daily_report_refresh, reports_sql.RESTATED_DAYS, 3)
+    with every_step_scalable(spark) as plans:
+        result = reports.daily_report_refresh(spark, study_dir)
+    # Each of the two reports also evens out the files of the few pings that it shows in detail.
+    assert sorted(n_tasks for _, n_tasks in shuffles_of_pings(plans)) == [1, 1, 10, 10, 16]
+    assert_matches_sql(result, reports_sql.RESTATED_DAYS, study_dir)
 
 
 def test_days_too_many_to_broadcast_are_summed_where_they_are_read(spark, study_dir):
