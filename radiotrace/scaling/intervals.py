@@ -7,6 +7,8 @@ then matches at most one span, so the join multiplies nothing and needs no aggre
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,18 +95,23 @@ def join_spans(
     So the comparisons per row are bounded by the calendar and not by the number of spans.
 
     Args:
-        small: Whether the spans are known to fit in a broadcast.
+        small: Whether the spans are known to fit in a broadcast. If not, each chapter carries its
+            spans, so that the rows are shuffled only once, into tasks of bounded size.
     """
-    spans = spans.selectExpr("*", f"start div {DAY} AS _chapter")
-    chapters = spans.groupBy(key, "_chapter").agg(
-        F.expr("min(start) AS _from"), F.expr("max(stop) AS _to")
-    )
     at = f"unix_micros({instant})"
-    for lookup, keys, holds in (
-        (chapters, [key], f"{at} >= _from AND {at} < _to"),
-        (spans, [key, "_chapter"], f"{at} >= start AND {at} < stop"),
-    ):
-        rows = join_lookup(
-            rows, lookup, keys, how, spread_by=instant, condition=F.expr(holds), small=small
-        )
-    return rows.drop("_chapter", "_from", "_to")
+    in_chapter = F.expr(f"{at} >= _from AND {at} < _to")
+    join = partial(join_lookup, how=how, spread_by=instant, small=small)
+    span = F.struct(*spans.drop(key).columns)
+    spans = spans.selectExpr("*", f"start div {DAY} AS _chapter")
+    by_chapter = spans.groupBy(key, "_chapter")
+    bounds = F.expr("min(start) AS _from"), F.expr("max(stop) AS _to")
+    if small:
+        in_span = F.expr(f"{at} >= start AND {at} < stop")
+        rows = join(rows, by_chapter.agg(*bounds), [key], condition=in_chapter)
+        rows = join(rows, spans, [key, "_chapter"], condition=in_span)
+    else:
+        chapters = by_chapter.agg(*bounds, F.collect_list(span).alias("_spans"))
+        rows = join(rows, chapters, [key], condition=in_chapter, n_rows=rows.count())
+        holding = F.expr(f"filter(_spans, span -> {at} >= span.start AND {at} < span.stop)")
+        rows = rows.select("*", F.inline(holding) if how == "inner" else F.inline_outer(holding))
+    return rows.drop("_chapter", "_from", "_to", "_spans")

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiotrace.scaling.partitions import in_ranges
+from radiotrace.scaling.partitions import in_ranges, tasks_for
 from radiotrace.session import checkpoint
 
 # What a row takes in Spark's binary format, apart from its text.
@@ -51,6 +51,7 @@ def join_lookup(
     condition: Column | None = None,
     small: bool | None = None,
     counts: DataFrame | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has few rows per key, without piling up hot keys.
 
@@ -66,15 +67,23 @@ def join_lookup(
             By default the lookup itself is measured.
         counts: The keys with the ``count`` of their rows, if that is known. It spares the salted
             join a pass over ``rows``.
+        n_rows: An upper bound on the number of ``rows``. The salted join then sorts them in tasks
+            of bounded size, however few shuffle partitions the session has.
     """
     if small is None:
         small = fits_broadcast(lookup)
     if small:
         return _join(rows, F.broadcast(lookup), keys, how, condition)
-    hot = F.broadcast(_hot_keys(rows.groupBy(*keys).count() if counts is None else counts, keys))
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    if n_rows is not None:
+        n_tasks = max(n_tasks, tasks_for(rows.sparkSession, n_rows))
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    hot = F.broadcast(_hot_keys(counts, keys, n_tasks))
     salted = _join(rows, hot, keys, "left", null_safe=True).withColumn(
         "_salt", F.expr(f"pmod(xxhash64({spread_by}), nvl(_n_salts, 1))")
     )
+    if n_rows is not None:
+        salted = salted.repartition(n_tasks, *keys, "_salt")
     copies = _join(lookup, hot, keys, "left").withColumn(
         "_salt", F.expr("explode(sequence(0, nvl(_n_salts, 1) - 1))")
     )
@@ -143,10 +152,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(counts: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
     """The keys that need several salts. Each has a fixed share of the rows, so they are few."""
     shares = F.col("count") / counts.agg(F.sum("count")).scalar()
-    n_salts = F.ceil(shares * shuffle_partitions(counts.sparkSession) * _SALTS_PER_PARTITION)
+    n_salts = F.ceil(shares * n_tasks * _SALTS_PER_PARTITION)
     n_salts = F.least(n_salts, "count").alias("_n_salts")
     return checkpoint(counts.select(*keys, n_salts).where("_n_salts > 1"))
 

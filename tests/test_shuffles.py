@@ -4,11 +4,13 @@ import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from radiotrace.plans.daily_table import refresh_daily_table
 from radiotrace.plans.waiting import WaitingRoom
 from radiotrace.queries import ingest, ingest_sql, live, reports, reports_sql
 from radiotrace.scaling import partitions
+from radiotrace.scaling.intervals import FOREVER, join_spans
 from radiotrace.session import settings
 from radiotrace.sources.store import DetectionStore
 from radiotrace.sources.tables import read_tables
@@ -18,6 +20,7 @@ from tests.support import (
     every_step_scalable,
     plan_of,
     roster_rows,
+    table,
     utc,
     write_tables,
 )
@@ -109,3 +112,17 @@ def test_the_morning_run_sizes_its_tasks_by_the_number_of_pings(spark, study_dir
 
 def test_an_append_by_date_sizes_its_tasks_by_the_number_of_pings(spark, study_dir):
     assert_lean(spark, study_dir, ingest.store_append_by_date, ingest_sql.STORE_GROWTH_BY_DATE, 3)
+
+
+def test_a_hot_key_is_spread_over_more_tasks_than_the_session_has(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 500)
+    rows = table(spark, "tag_id string, t long", [("A", t) for t in range(20_000)])
+    rows = rows.withColumn("ping_time", F.timestamp_micros("t"))
+    spans = table(spark, "tag_id string, start long, stop long", [("A", 0, 5), ("A", 9, FOREVER)])
+    joined = join_spans(rows, spans, "tag_id", "ping_time", "inner", small=False)
+    sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 - 4 and max(sizes) < 3 * 500
+
+
+def test_an_ingest_meets_a_large_roster_in_one_bounded_shuffle(spark, study_dir, no_broadcast):
+    assert_lean(spark, study_dir, ingest.ingest_detections, ingest_sql.MERGED_STORE, 4)
