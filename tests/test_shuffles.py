@@ -126,3 +126,7 @@ def test_a_hot_key_is_spread_over_more_tasks_than_the_session_has(spark, no_broa
 
 def test_an_ingest_meets_a_large_roster_in_one_bounded_shuffle(spark, study_dir, no_broadcast):
     assert_lean(spark, study_dir, ingest.ingest_detections, ingest_sql.MERGED_STORE, 4)
+
+
+def test_a_batch_meets_a_large_roster_in_one_bounded_shuffle(spark, study_dir, no_broadcast):
+    assert_lean(spark, study_dir, live.ingest_stream, ingest_sql.MERGED_STORE, 4)
