@@ -45,8 +45,10 @@ def tracked_pings(
         store, roster = store.where(chosen), roster.where(chosen)
     extents = store.groupBy("tag_id").agg(*ping_extents()) if extents is None else extents
     small = fits_broadcast(active_entries(roster, study.season).select("tag_id", *TAG_DETAILS))
+    n_rows = None
     if not small:
         extents = checkpoint(extents)
+        n_rows = extents.selectExpr("nvl(sum(count), 0)").first()[0]
     per_tag = extents.select(
         "tag_id", shifted("first_ping", study.warm_up).alias("warm_until"), "latest_ping"
     ).join(active_tags(roster, study.season), "tag_id")
@@ -58,6 +60,7 @@ def tracked_pings(
         condition=F.expr("ping_time > warm_until"),
         small=small,
         counts=extents,
+        n_rows=n_rows,
     )
     return with_local_clock(pings.drop("warm_until"), study.zone)
 

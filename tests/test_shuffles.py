@@ -130,3 +130,7 @@ def test_an_ingest_meets_a_large_roster_in_one_bounded_shuffle(spark, study_dir,
 
 def test_a_batch_meets_a_large_roster_in_one_bounded_shuffle(spark, study_dir, no_broadcast):
     assert_lean(spark, study_dir, live.ingest_stream, ingest_sql.MERGED_STORE, 4)
+
+
+def test_the_morning_run_bounds_both_joins_to_a_large_roster(spark, study_dir, no_broadcast):
+    assert_lean(spark, study_dir, reports.ingest_then_report, reports_sql.STATUS_AFTER_INGEST, 5)
