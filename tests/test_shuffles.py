@@ -134,3 +134,7 @@ def test_a_batch_meets_a_large_roster_in_one_bounded_shuffle(spark, study_dir, n
 
 def test_the_morning_run_bounds_both_joins_to_a_large_roster(spark, study_dir, no_broadcast):
     assert_lean(spark, study_dir, reports.ingest_then_report, reports_sql.STATUS_AFTER_INGEST, 5)
+
+
+def test_an_append_meets_a_large_roster_in_one_bounded_shuffle(spark, study_dir, no_broadcast):
+    assert_lean(spark, study_dir, ingest.store_append_by_date, ingest_sql.STORE_GROWTH_BY_DATE, 4)
