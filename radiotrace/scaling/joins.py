@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radiotrace.scaling.partitions import in_ranges, tasks_for
+from radiotrace.scaling.partitions import distinct_in_ranges, tasks_for
 from radiotrace.session import checkpoint
 
 # What a row takes in Spark's binary format, apart from its text.
@@ -135,16 +135,15 @@ def rows_not_in(rows: DataFrame, others: DataFrame, ranged_by: Sequence[str] = (
     shuffle every copy for a join, and then shuffle again.
 
     Args:
-        ranged_by: For written tables with few copies: shuffle first, ``in_ranges`` of these.
+        ranged_by: For written tables with few copies: no aggregate, but ``distinct_in_ranges`` of
+            these columns, which leaves each task's rows in their order.
     """
     both = rows.selectExpr("*", "false AS _known").union(others.selectExpr(*rows.columns, "true"))
-    return (
-        (in_ranges(both, *ranged_by) if ranged_by else both)
-        .groupBy(*rows.columns)
-        .agg(F.expr("bool_or(_known) AS _known"))
-        .where("NOT _known")
-        .drop("_known")
-    )
+    if ranged_by:
+        distinct = distinct_in_ranges(both, *ranged_by, highest="_known")
+    else:
+        distinct = both.groupBy(*rows.columns).agg(F.expr("bool_or(_known) AS _known"))
+    return distinct.where("NOT _known").drop("_known")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

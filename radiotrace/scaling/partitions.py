@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 750_000
 _ROWS_WORTH_A_TASK = 25_000
@@ -27,3 +28,25 @@ def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
     The rows are counted and sampled first, so they should be cheap to read.
     """
     return rows.repartitionByRange(tasks_for(rows.sparkSession, rows.count()), *order)
+
+
+def distinct_in_ranges(rows: DataFrame, *order: str, highest: str | None = None) -> DataFrame:
+    """The distinct rows, nulls equal, ``in_ranges`` of the ``order`` and sorted by it in each task.
+
+    One sort brings copies together and also serves a write in that order, so a task holds its rows
+    once. With ``distinct`` it would hold them in two hash tables as well.
+
+    Args:
+        highest: A column that is not compared. Of equal rows, the one with its highest value stays.
+    """
+    others = [name for name in rows.columns if name not in (*order, highest)]
+    copies = Window.partitionBy(*order, *others).orderBy(F.desc(highest) if highest else F.lit(0))
+    # Adding zero turns -0.0 into 0.0, as grouping does, so it does not matter which copy stays.
+    numbers = {name: F.col(name) + 0 for name, kind in rows.dtypes if kind in ("float", "double")}
+    return (
+        in_ranges(rows, *order)
+        .withColumn("_copy_no", F.row_number().over(copies))
+        .where("_copy_no = 1")
+        .drop("_copy_no")
+        .withColumns(numbers)
+    )

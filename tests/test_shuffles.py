@@ -3,6 +3,7 @@
 import re
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,8 +19,10 @@ from tests.support import (
     STUDY,
     assert_matches_sql,
     every_step_scalable,
+    in_order,
     plan_of,
     roster_rows,
+    rows_of,
     table,
     utc,
     write_tables,
@@ -59,6 +62,12 @@ def assert_lean(spark, study_dir, query, sql, n_shuffles):
     assert_matches_sql(result, sql, study_dir)
 
 
+def holders_of_stored_pings(plans):
+    """For each write to the store, the operators that hold a task's range of pings in memory."""
+    writes = [plan.partition("Exchange")[0] for plan in plans if "rangepartitioning" in plan]
+    return [re.findall(r"(HashAggregate|Sort) \(", last_stage) for last_stage in writes]
+
+
 def test_a_refresh_shuffles_pings_only_to_store_them(spark, study_dir):
     with every_step_scalable(spark) as plans:
         result = reports.daily_report_refresh(spark, study_dir)
@@ -138,3 +147,26 @@ def test_the_morning_run_bounds_both_joins_to_a_large_roster(spark, study_dir, n
 
 def test_an_append_meets_a_large_roster_in_one_bounded_shuffle(spark, study_dir, no_broadcast):
     assert_lean(spark, study_dir, ingest.store_append_by_date, ingest_sql.STORE_GROWTH_BY_DATE, 4)
+
+
+def test_an_append_holds_the_pings_of_a_task_only_once(spark, study_dir, tmp_path):
+    with every_step_scalable(spark) as plans:
+        result = ingest.store_append_by_date(spark, study_dir, folder=study_dir)
+    assert holders_of_stored_pings(plans) == [["Sort"], ["Sort"]]
+    assert_matches_sql(result, ingest_sql.STORE_GROWTH_BY_DATE, study_dir)
+    files = [pq.ParquetFile(path).read() for path in tmp_path.glob("store/*/*/*.parquet")]
+    keys = [[(row["tag_id"], row["ping_time"]) for row in file.to_pylist()] for file in files]
+    assert keys and keys == [sorted(in_file) for in_file in keys]
+
+
+def test_an_addition_equates_nulls_nans_and_signed_zeros(spark, tmp_path):
+    def pings(*readings):
+        return [(utc("2023-06-03"), radio, "A", rssi, "n") for radio, rssi in readings]
+
+    nan = float("nan")
+    held = pings((None, -70.0), (1, nan), (1, 0.0), (3, -70.0))
+    offered = pings((None, -70.0), (1, nan), (1, -0.0), (0, -70.0), (None, nan), (2, -0.0))
+    store = DetectionStore(spark, str(tmp_path), table(spark, "detection_store", held))
+    added = store.read_parts([store.add(table(spark, "detection_store", offered * 3))])
+    expected = in_order(pings((0, -70.0), (None, nan), (2, 0.0)))
+    assert repr(rows_of(added.drop("utc_date"))) == repr(expected)
