@@ -23,7 +23,7 @@ from radiotrace.scaling.joins import (
     rows_not_in,
     table_bytes,
 )
-from radiotrace.scaling.partitions import in_ranges
+from radiotrace.scaling.partitions import distinct_in_ranges, in_ranges
 from radiotrace.scaling.pruning import distinct_dates, on_dates
 from radiotrace.schemas import DETECTION_COLUMNS, DETECTIONS
 from radiotrace.session import checkpoint, listing_on_all_cores, side_by_side, staging
@@ -131,9 +131,10 @@ class DetectionStore:
     def take_in_history(self) -> None:
         """Copy the ``history`` in now, unless the store has been written to."""
         if self.history is not None and not self.versions.current():
-            rows = in_ranges(_dated(self.history), *STORED_ORDER)
+            deal_out = distinct_in_ranges if self.drop_repeats else in_ranges
+            rows = deal_out(_dated(self.history), *STORED_ORDER)
             with self.versions.write() as path:
-                _write_in_order(rows.distinct() if self.drop_repeats else rows, path)
+                _write_in_order(rows, path)
 
     def add(self, detections: DataFrame) -> str:
         """Store the distinct rows that are not held yet, and return the path that they are in.

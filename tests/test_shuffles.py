@@ -21,6 +21,7 @@ from tests.support import (
     every_step_scalable,
     in_order,
     plan_of,
+    records,
     roster_rows,
     rows_of,
     table,
@@ -170,3 +171,11 @@ def test_an_addition_equates_nulls_nans_and_signed_zeros(spark, tmp_path):
     added = store.read_parts([store.add(table(spark, "detection_store", offered * 3))])
     expected = in_order(pings((0, -70.0), (None, nan), (2, 0.0)))
     assert repr(rows_of(added.drop("utc_date"))) == repr(expected)
+
+
+def test_a_stream_holds_the_pings_of_a_task_only_once(spark, study_dir, tmp_path):
+    write_tables(tmp_path, detection_store=records(study_dir, "detection_store") * 2)
+    with every_step_scalable(spark) as plans:
+        result = live.ingest_stream(spark, study_dir)
+    assert holders_of_stored_pings(plans) == [["Sort"], ["Sort"]]
+    assert_matches_sql(result, ingest_sql.MERGED_STORE, study_dir)
